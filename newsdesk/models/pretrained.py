@@ -1,0 +1,56 @@
+"""Tagging headlines with a language model that runs in Python, such as one of spaCy's."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DUTCH_MODEL = "nl_core_news_sm"
+
+Model = Callable[[list[str]], Iterable[Iterable[tuple[str, str]]]]
+"""Takes texts and gives each one's ``(label, lemma)`` pairs in text order."""
+
+
+def tag_with_model(rows: DataFrame, load_model: Callable[[], Model]) -> DataFrame:
+    """Add ``entities``: the ``label, lemma`` structs that a model finds in ``headline``.
+
+    Each task loads the model once and feeds it batches of texts. No other column leaves the JVM,
+    nothing is shuffled, and a text that a batch holds many times is tagged once.
+    """
+
+    @F.pandas_udf("array<struct<label:string,lemma:string>>")
+    def find_names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load_model()
+        for batch in batches:
+            texts = batch.dropna().unique().tolist()
+            found = {
+                text: [{"label": label, "lemma": lemma} for label, lemma in names]
+                for text, names in zip(texts, model(texts), strict=True)
+            }
+            yield pd.Series([found.get(text, []) for text in batch], dtype=object)
+
+    return rows.withColumn("entities", find_names("headline"))
+
+
+def spacy_model(name: str = DUTCH_MODEL) -> Callable[[], Model]:
+    """A loader for a spaCy model, which must be installed on the executors."""
+    return partial(_load_spacy, name)
+
+
+def _load_spacy(name: str) -> Model:
+    try:
+        import spacy
+    except ImportError as error:
+        raise RuntimeError(f"tagging with {name} needs spaCy on every executor") from error
+    language = spacy.load(name)
+
+    def model(texts: list[str]) -> Iterator[list[tuple[str, str]]]:
+        language.max_length = max([language.max_length, *map(len, texts)])
+        for document in language.pipe(texts):
+            yield [(span.label_, span.lemma_) for span in document.ents]
+
+    return model

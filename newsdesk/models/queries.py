@@ -1 +1,70 @@
-"""x"""
+"""The models over a dataset folder. Each function takes ``(spark, data_dir)``."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsdesk.functions.entities import entities_by_label
+from newsdesk.models.headlines import (
+    fit_country_model,
+    fit_likes_model,
+    predict_country,
+    predict_likes,
+)
+from newsdesk.models.pretrained import spacy_model, tag_with_model
+from newsdesk.models.tagger import NameTagger
+from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, HEADLINES, OUTLETS
+from newsdesk.sources.dataset import read_table, spread
+
+TRAINING_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
+
+
+def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a name tagger from the hand-marked examples and apply it to the held-out ones."""
+    annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
+    tagger = NameTagger.fit(annotated.where(~F.col("held_out")))
+    tagged = tagger.tag(annotated.where("held_out"), "example_id")
+    spans = F.transform("entities", lambda entity: entity.dropFields("lemma"))
+    return tagged.select("example_id", spans.alias("spans"))
+
+
+def tag_entities_with_model(
+    spark: SparkSession, data_dir: str, spacy_name: str | None = None
+) -> DataFrame:
+    """Give every headline the seven entity lists that a statistical model finds in it.
+
+    The model is the installed spaCy model ``spacy_name``. Without one, it is a tagger that is first
+    trained on the dataset's hand-marked examples.
+    """
+    headlines = read_table(spark, data_dir, HEADLINES)
+    if spacy_name:
+        tagged = tag_with_model(spread(headlines), spacy_model(spacy_name))
+    else:
+        annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
+        tagged = NameTagger.fit(annotated.where(~F.col("held_out"))).tag(headlines, "id")
+    return tagged.withColumns(entities_by_label(F.col("entities"))).select("id", *ENTITY_LABELS)
+
+
+def predict_headline_likes(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """Learn from the headlines before ``training_end`` how many likes the later ones will get."""
+    earlier, later = _split_headlines(spark, data_dir, training_end)
+    return predict_likes(fit_likes_model(earlier), later)
+
+
+def classify_headline_country(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """Learn from the headlines before ``training_end`` which country the later ones come from."""
+    earlier, later = _split_headlines(spark, data_dir, training_end)
+    outlets = read_table(spark, data_dir, OUTLETS)
+    return predict_country(fit_country_model(earlier, outlets), later, outlets)
+
+
+def _split_headlines(spark: SparkSession, data_dir: str, at: datetime) -> tuple[DataFrame, DataFrame]:
+    headlines = spread(read_table(spark, data_dir, HEADLINES))
+    return headlines.where(F.col("date") < at), headlines.where(F.col("date") >= at)

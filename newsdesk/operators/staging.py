@@ -14,12 +14,13 @@ BROADCAST_LIMIT_SETTING = "spark.newsdesk.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+_RUNAWAY_ESTIMATE = 10**100
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -74,3 +75,15 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     does not look behind a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _without_runaway_estimate(checkpointed: DataFrame) -> DataFrame:
+    """Forget a size estimate that has outgrown any real size.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop the number's digits thus multiply with each pass, until planning takes hours.
+    """
+    frame, spark = checkpointed._jdf, checkpointed.sparkSession
+    if frame.queryExecution().analyzed().stats().sizeInBytes() < _RUNAWAY_ESTIMATE:
+        return checkpointed
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)

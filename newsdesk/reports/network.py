@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.entities import entity_key, split_entity_key
 from newsdesk.functions.times import micros, micros_between, time_slot
+from newsdesk.graph.communities import louvain
 from newsdesk.graph.components import connected_components
 from newsdesk.graph.pagerank import pagerank
 from newsdesk.operators.mentions import mentions
@@ -45,6 +46,22 @@ def entity_centrality(headlines: DataFrame) -> DataFrame:
     return ranked.select(*split_entity_key("node"), "n_neighbours", "score")
 
 
+def entity_communities(headlines: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Put every name that shares a headline with another in one closely knit group.
+
+    A ``community`` is called after its member with the highest ``strength``, which is a name's
+    number of shared headlines summed over its neighbours.
+    """
+    members = materialize(louvain(co_mentions(headlines), resolution))
+    groups = members.groupBy("community").agg(
+        F.max_by("node", F.struct("strength", "node")).alias("leader"),
+        F.count("*").alias("n_members"),
+    )
+    return members.join(broadcast_if_small(groups), "community").select(
+        *split_entity_key("node"), "strength", F.col("leader").alias("community"), "n_members"
+    )
+
+
 def outlet_agenda_similarity(headlines: DataFrame) -> DataFrame:
     """For accounts with a name in common, the cosine of their headline counts per name."""
     profiles = (
