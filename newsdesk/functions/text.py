@@ -48,7 +48,7 @@ def strip_smileys(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Leave one plain space between words and none around the text."""
-    return F.trim(F.regexp_replace(text, f"[{_SPACE}]{{2,}}|[{_SPACE}&&[^ ]]", " "))
+    return F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " "))
 
 
 def strip_editorial_markers(text: Column, markers: str = MARKERS) -> Column:
@@ -60,9 +60,14 @@ def strip_editorial_markers(text: Column, markers: str = MARKERS) -> Column:
     return F.regexp_replace(text, markers, "")
 
 
+SITE_NOISE_STEPS = (strip_urls, strip_mentions, strip_reserved, strip_smileys, collapse_whitespace)
+
+
 def strip_site_noise(text: Column) -> Column:
     """Remove links, mentions, reserved words and smileys, and tidy the spacing."""
-    return collapse_whitespace(strip_smileys(strip_reserved(strip_mentions(strip_urls(text)))))
+    for step in SITE_NOISE_STEPS:
+        text = step(text)
+    return text
 
 
 def clean_headline(text: Column, markers: str = MARKERS) -> Column:

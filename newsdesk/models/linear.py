@@ -6,21 +6,28 @@ and adds ``predicted``; it is a plain Spark ML model that can be saved and loade
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.staging import materialize_and_measure
+from newsdesk.operators.staging import materialize, materialize_and_measure
+
+log = logging.getLogger(__name__)
 
 # A model knows the most frequent terms only, which bounds its size whatever the data's.
 MAX_TERMS = 1 << 18
+# Up to this many examples, even a term that occurs only once is worth knowing.
+FEW_ROWS = 5_000
 # The optimizer runs a job per step, so a task should have enough rows to be worth starting.
 MIN_ROWS_PER_TASK = 20_000
+OPTIMIZER_STEPS = 25
 
 
 def feature(name: str, *values: Column | str) -> Column:
@@ -28,40 +35,57 @@ def feature(name: str, *values: Column | str) -> Column:
     return F.concat(F.lit(f"{name}="), F.concat_ws("|", *values))
 
 
-def fit_classifier(examples: DataFrame, penalty: float, steps: int = 30) -> PipelineModel:
-    """Fit a logistic regression to a string target.
+def fit_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
+    """Fit a logistic regression to a string target. Without examples it predicts null.
 
     ``penalty`` weighs squared coefficients against the summed loss, so it fades as data grows.
     """
-    vectorizer, vectors, n_rows = _vectorize(examples)
-    indexer = StringIndexer(inputCol="target", outputCol="label").fit(vectors)
-    regression = LogisticRegression(
-        family="multinomial", regParam=penalty / n_rows, standardization=False, maxIter=steps
-    ).fit(indexer.transform(vectors))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([vectorizer, regression, namer])
-
-
-def fit_regressor(examples: DataFrame, penalty: float, steps: int = 30) -> PipelineModel:
-    """Fit a ridge regression to a numeric target; ``penalty`` is as in :func:`fit_classifier`."""
-    vectorizer, vectors, n_rows = _vectorize(examples)
-    regression = LinearRegression(
-        labelCol="target",
-        predictionCol="predicted",
-        solver="l-bfgs",
-        regParam=penalty / n_rows,
-        standardization=False,
-        maxIter=steps,
-    ).fit(vectors)
-    return PipelineModel([vectorizer, regression])
-
-
-def _vectorize(examples: DataFrame) -> tuple[CountVectorizerModel, DataFrame, int]:
+
+    def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
+        indexer = StringIndexer(inputCol="target", outputCol="label").fit(vectors)
+        # A two-class model holds on to the session, which Spark 4.1 cannot send to a task once it
+        # has observed a metric. Declaring a third class, which is never predicted, avoids that.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(indexer.labels), 3)}}
+        labelled = indexer.transform(vectors).withMetadata("label", classes)
+        regression = LogisticRegression(family="multinomial", **settings)
+        namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+        return [regression.fit(labelled), namer]
+
+    return _fit(examples, penalty, fit, untrained="CAST(NULL AS STRING)")
+
+
+def fit_regressor(examples: DataFrame, penalty: float) -> PipelineModel:
+    """Fit a ridge regression to a numeric target. Without examples it predicts zero."""
+
+    def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
+        regression = LinearRegression(
+            labelCol="target", predictionCol="predicted", solver="l-bfgs", **settings
+        )
+        return [regression.fit(vectors)]
+
+    return _fit(examples, penalty, fit, untrained="CAST(0 AS DOUBLE)")
+
+
+def _fit(
+    examples: DataFrame,
+    penalty: float,
+    fit: Callable[[DataFrame, dict], list[Transformer]],
+    untrained: str,
+) -> PipelineModel:
     rows, measured = materialize_and_measure(examples.select("terms", "target"))
-    if not measured["n_rows"]:
-        raise ValueError("there are no examples to learn from")
-    rows = rows.coalesce(math.ceil(measured["n_rows"] / MIN_ROWS_PER_TASK))
+    n_rows = measured["n_rows"]
+    if not n_rows:
+        log.warning("there are no examples to learn from; the model predicts a constant")
+        constant = SQLTransformer(statement=f"SELECT *, {untrained} AS predicted FROM __THIS__")
+        return PipelineModel([constant])
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=MAX_TERMS,
+        minDF=2 if n_rows > FEW_ROWS else 1,
+        binary=True,
     ).fit(rows)
-    return vectorizer, vectorizer.transform(rows), measured["n_rows"]
+    vectors = materialize(vectorizer.transform(rows).select("features", "target"))
+    settings = {"regParam": penalty / n_rows, "standardization": False, "maxIter": OPTIMIZER_STEPS}
+    n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+    return PipelineModel([vectorizer, *fit(vectors.coalesce(n_tasks), settings)])

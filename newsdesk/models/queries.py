@@ -16,6 +16,7 @@ from newsdesk.models.headlines import (
 )
 from newsdesk.models.pretrained import spacy_model, tag_with_model
 from newsdesk.models.tagger import NameTagger
+from newsdesk.models.topics import TopicModel
 from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, HEADLINES, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
 
@@ -65,6 +66,12 @@ def classify_headline_country(
     return predict_country(fit_country_model(earlier, outlets), later, outlets)
 
 
+def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the headlines' topics without labels, and follow each account's mix by week."""
+    headlines = spread(read_table(spark, data_dir, HEADLINES))
+    return TopicModel.fit(headlines).weekly_mix(headlines)
+
+
 def _split_headlines(spark: SparkSession, data_dir: str, at: datetime) -> tuple[DataFrame, DataFrame]:
     headlines = spread(read_table(spark, data_dir, HEADLINES))
     return headlines.where(F.col("date") < at), headlines.where(F.col("date") >= at)

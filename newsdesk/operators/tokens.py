@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import TOKEN, spaced_tokens
+from newsdesk.session import task_count
 
 
 def token_rows(texts: DataFrame, key: str) -> DataFrame:
@@ -16,7 +17,7 @@ def token_rows(texts: DataFrame, key: str) -> DataFrame:
     """
     pieces = (
         texts.select(key, "headline")
-        .repartition(key)
+        .repartition(task_count(texts.sparkSession), key)
         .select(key, F.posexplode(spaced_tokens(F.col("headline"))).alias("pos", "piece"))
     )
     token = F.regexp_extract("piece", TOKEN, 0)

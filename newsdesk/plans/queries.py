@@ -60,6 +60,12 @@ def ingest_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.headlines.read_batches(batch.label)
 
 
+def batch_count_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed lines as one increment and return how many rows each polled account got."""
+    store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))
+    return load_increment(store, *read_load_inputs(spark, data_dir)).added_per_account()
+
+
 def run_update_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed lines cycle by cycle and return each cycle's total and country report."""
     store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))

@@ -25,6 +25,8 @@ CYCLE_REPORTS = TableSpec(
 
 
 class Store:
+    """The tables under ``root``. Opening a store reads and writes nothing."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -47,3 +49,8 @@ class Store:
         """Create the headline and outlet tables where they are missing."""
         self.headlines.create()
         self.outlets.create()
+
+    def compact(self) -> None:
+        """Merge the batches that many small loads have left. No load may run meanwhile."""
+        for table in (self.headlines, self.quarantine, self.load_log):
+            table.compact()

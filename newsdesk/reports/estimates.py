@@ -66,7 +66,8 @@ def approx_frequent_entities(headlines: DataFrame, share: float = 0.001) -> Data
             F.count("*").alias("n_mentions"),
         )
     )
-    merged = parts.agg(
+    # Merging no sketches fails. Grouped by a constant, an empty input gives no row instead.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_mentions").alias("n_mentions"),
     )

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import MARKER_WORDS, strip_site_noise
+from newsdesk.functions.text import (
+    MARKER_WORDS,
+    SITE_NOISE_STEPS,
+    strip_editorial_markers,
+    strip_site_noise,
+)
 from newsdesk.functions.times import MICROS_PER_SECOND, micros_between
 from newsdesk.operators.constraints import check_not_null, duplicate_keys
 from newsdesk.operators.decode import decode_lines
@@ -112,6 +117,24 @@ def landing_quality_by_cycle(lines: DataFrame) -> DataFrame:
     return counted.withColumn("n_repeats", F.expr("n_lines - n_rejected - n_first"))
 
 
+def cleaning_step_effects(fetched: DataFrame) -> DataFrame:
+    """For each cleaning step in order: the posts it changes and the characters it removes."""
+    steps = [*SITE_NOISE_STEPS, strip_editorial_markers]
+    texts = fetched.select(F.col("rendered_content").alias("text_0"))
+    effects = []
+    for step_no, step in enumerate(steps, start=1):
+        before, after = F.col(f"text_{step_no - 1}"), F.col(f"text_{step_no}")
+        texts = texts.withColumn(f"text_{step_no}", step(before))
+        effect = F.struct(
+            F.lit(step_no).alias("step_no"),
+            F.lit(step.__name__).alias("step"),
+            F.count_if(before != after).alias("n_changed"),
+            F.zeroifnull(F.sum(F.length(before) - F.length(after))).alias("n_chars_removed"),
+        )
+        effects.append(effect)
+    return texts.agg(F.array(*effects).alias("effects")).select(F.inline("effects"))
+
+
 def marker_damage_audit(fetched: DataFrame) -> DataFrame:
     """The words that lose a part, but not all of themselves, when marker words are deleted."""
     marker = f"(?i){MARKER_WORDS}"

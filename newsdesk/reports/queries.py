@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.reports import (
     content,
@@ -40,6 +41,22 @@ def daily_country_report(
     return volume.daily_country_report(headlines, read_table(spark, data_dir, OUTLETS), day, zone)
 
 
+def published_on(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, zone: str = volume.LOCAL_ZONE
+) -> DataFrame:
+    """List the headlines of one local day with their outlet, which is null if none is listed."""
+    headlines = volume.published_on(read_table(spark, data_dir, HEADLINES), day, zone)
+    outlets = read_table(spark, data_dir, OUTLETS)
+    located = join_outlets(headlines, outlets, "outlet", "country", how="left")
+    return located.select("id", "date", "account", "outlet", "country", "headline")
+
+
+def count_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all stored headlines per outlet country."""
+    headlines = read_table(spark, data_dir, HEADLINES)
+    return volume.count_by_country(headlines, read_table(spark, data_dir, OUTLETS))
+
+
 def daily_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the country report of every Brussels day, with a trailing seven-day total."""
     headlines = read_table(spark, data_dir, HEADLINES)
@@ -113,6 +130,11 @@ def landing_quality_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.landing_quality_by_cycle(spread(read_table(spark, data_dir, LANDED_POSTS)))
 
 
+def cleaning_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many posts each cleaning step changes, and how much text it removes."""
+    return polling.cleaning_step_effects(spread(read_table(spark, data_dir, FETCHED_POSTS)))
+
+
 def marker_damage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ordinary words that deleting editorial markers mutilates."""
     return polling.marker_damage_audit(spread(read_table(spark, data_dir, FETCHED_POSTS)))

@@ -65,16 +65,18 @@ def outlet_volume_rollup(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Totals by country, category and importance; ``depth`` is the number of those grouped by."""
     levels = ["country", "category", "importance"]
     counted = outlets.join(headlines.groupBy("account").count(), "account", "left")
-    return (
-        counted.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("n_outlets"),
-            F.count("count").alias("n_active"),
-            F.zeroifnull(F.sum("count")).alias("n_headlines"),
-        )
-        .select("depth", *levels, "n_outlets", "n_active", "n_headlines")
+    counts = [
+        F.count("*").alias("n_outlets"),
+        F.count("count").alias("n_active"),
+        F.zeroifnull(F.sum("count")).alias("n_headlines"),
+    ]
+    subtotals = counted.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *counts
     )
+    # Unlike a rollup, a plain aggregate gives the total row even if there are no outlets.
+    total = counted.agg(F.lit(0).alias("depth"), *counts)
+    rows = subtotals.unionByName(total, allowMissingColumns=True)
+    return rows.select("depth", *levels, "n_outlets", "n_active", "n_headlines")
 
 
 def publishing_rhythm(headlines: DataFrame, outlets: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -95,6 +97,16 @@ def newest_headline_per_account(headlines: DataFrame) -> DataFrame:
     return last_per_group(shown, ["account"], ["date", "id"]).orderBy("account")
 
 
+def account_growth(headlines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per account: its rows, how many of them an ``earlier`` state lacked, and its latest date."""
+    compared = headlines.join(earlier.select("id", F.lit(True).alias("was_stored")), "id", "left")
+    return compared.groupBy("account").agg(
+        F.count("*").alias("n_headlines"),
+        F.count_if(F.col("was_stored").isNull()).alias("n_added"),
+        F.max("date").alias("latest"),
+    )
+
+
 def unlisted_accounts(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Stored accounts without an outlet; ``listed_as`` is an outlet that differs only in case."""
     stored = headlines.groupBy("account").agg(

@@ -23,6 +23,9 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    def named(self, name: str) -> TableSpec:
+        return replace(self, name=name)
+
 
 # The seven entity lists of a headline, each with the tagger's label for the names it holds.
 ENTITY_LABELS = {

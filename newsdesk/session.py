@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default encoding, this one has the statistics that let a time filter skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more than the default hundred classes, so the next would start cold again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,6 +58,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/newsdesk/{purpose}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for ahead of work that costs far more than its input's size suggests.
+
+    Left to itself, adaptive execution would merge such input into too few.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master

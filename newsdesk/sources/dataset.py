@@ -1,16 +1,20 @@
-"""A dataset: a folder that holds each input table as ``<name>.parquet``, a file or a folder."""
+"""A dataset: a folder that holds each table as ``<name>.parquet``, or as a store keeps it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.schemas import TableSpec
+from newsdesk.sources.table import Table
 
 ROW_ORIGIN = ("row_index", "file_path")
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read one table of a dataset with its declared schema."""
+    stored = Table(spark, data_dir, spec)
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
 
 

@@ -80,6 +80,11 @@ class Table:
         """Start a new version that holds only ``rows``, which may derive from the old version."""
         self._commit(self.stage(rows), self._current()[0] + 1, 1, label)
 
+    def compact(self) -> None:
+        """Rewrite many small batches as one, in a new version."""
+        if len(self.labels()) > 1:
+            self.replace(self.read(), "compact")
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them yet, and return that folder."""
         staged = self._new_staging_folder()
@@ -126,10 +131,24 @@ class UpsertTable(Table):
     Appending is thus an upsert whose cost follows the batch and not the table.
     """
 
+    max_batches = 100
+
     def read(self) -> DataFrame:
         newest = last_per_group(self.read_with_partitions(), self.spec.key, ["batch"])
         return newest.select(*self.spec.columns)
 
+    def append(self, rows: DataFrame, label: str = "append") -> None:
+        """Upsert rows. Now and then the batches are merged, so that reading stays cheap."""
+        super().append(rows, label)
+        if len(self.labels()) >= self.max_batches:
+            self.compact()
+
+    def compact(self) -> None:
+        """The merged batch takes the newest label, so that a replay is still recognised."""
+        labels = self.labels()
+        if len(labels) > 1:
+            self.replace(self.read(), labels[-1])
+
 
 def _label(batch_folder: str) -> str:
     return batch_folder.partition("-")[2]

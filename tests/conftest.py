@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from newsdesk.operators.tagging import Gazetteer
+from newsdesk.schemas import GAZETTEER
 from newsdesk.session import build_session
+from tests.awkward import awkward_tables, write_dataset
+from tests.rows import NAMES, frame
 
 settings.register_profile(
     "spark",
@@ -38,6 +42,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_dataset(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def gazetteer(spark):
+    return Gazetteer.index(frame(spark, GAZETTEER, NAMES))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
