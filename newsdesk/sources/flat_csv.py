@@ -22,6 +22,8 @@ ROWS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
