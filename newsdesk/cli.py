@@ -5,20 +5,25 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdesk.catalog import QUERIES
+from newsdesk.models.pretrained import PretrainedTagger
+from newsdesk.models.tagger import NameTagger
 from newsdesk.operators.flat_form import flatten_list_columns
-from newsdesk.operators.tagging import Gazetteer
+from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.load import Batch, backfill, load_increment
 from newsdesk.plans.maintenance import import_legacy, retag
 from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
 from newsdesk.plans.store import Store
 from newsdesk.reports.volume import daily_country_report
-from newsdesk.schemas import GAZETTEER, LANDED_POSTS, LEGACY_HEADLINES
+from newsdesk.schemas import ANNOTATED_HEADLINES, GAZETTEER, LANDED_POSTS, LEGACY_HEADLINES, OUTLETS
 from newsdesk.session import build_session
 from newsdesk.sources.csv_tree import read_outlet_lists
 from newsdesk.sources.dataset import spread
@@ -51,7 +56,7 @@ def _outlets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the unfinished poll cycles one by one and show their country reports."""
-    return run_cycles(*_load_inputs(spark, args)).orderBy(["cycle_no", "country"], ascending=[0, 1])
+    return run_cycles(*_load_inputs(spark, args)).orderBy(F.desc("cycle_no"), "country")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,21 +76,28 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         lines = stream_timelines(spark, args.landed)
     else:
         lines = spark.readStream.schema(LANDED_POSTS.ddl).parquet(args.landed)
-    names = _gazetteer(spark, args)
-    query = start_ingest(store, store.outlets.read(), names, lines, args.checkpoint, args.every)
+    tagger = _tagger(spark, args)
+    query = start_ingest(store, store.outlets.read(), tagger, lines, args.checkpoint, args.every)
     query.awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count one day's headlines per country."""
     store = _open(spark, args)
-    headlines, outlets = store.headlines.read_with_partitions(), store.outlets.read()
-    return daily_country_report(headlines, outlets, args.day, args.zone).orderBy("country")
+    day = args.day or datetime.now(ZoneInfo(args.zone)).date()
+    headlines = store.headlines.read_around(day, args.zone)
+    return daily_country_report(headlines, store.outlets.read(), day, args.zone).orderBy("country")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a name tagger from hand-marked headlines and save it for later loads."""
+    annotated = spark.read.schema(ANNOTATED_HEADLINES.ddl).parquet(args.examples)
+    NameTagger.fit(annotated.where(~F.col("held_out"))).save(args.target)
 
 
 def _retag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Replace the stored entity lists with those that a gazetteer gives."""
-    return retag(_open(spark, args), _gazetteer(spark, args)).groupBy("changed").count()
+    """Replace the stored entity lists with those that a tagger gives."""
+    return retag(_open(spark, args), _tagger(spark, args)).groupBy("changed").count()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +109,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the unknown headlines of a database table, or of its Parquet dump."""
     store = _open(spark, args)
     if args.source.startswith("jdbc:"):
-        legacy = Database(spark, args.source).read(LEGACY_HEADLINES.named(args.table))
+        legacy = _database(spark, args.source, args).read(LEGACY_HEADLINES.named(args.table))
     else:
         legacy = spark.read.schema(LEGACY_HEADLINES.ddl).parquet(args.source)
     report = import_legacy(store, legacy)
@@ -105,14 +117,18 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the headlines, with lists as text, to CSV files or to a database table."""
-    headlines = _open(spark, args).headlines.read()
-    if args.target.startswith("jdbc:"):
-        database, table = Database(spark, args.target), LEGACY_HEADLINES.named(args.table)
-        database.create_table(table)
-        database.append_new(flatten_list_columns(headlines), table)
-    else:
-        write_flat_headlines(headlines, args.target)
+    """Write the headlines, with lists as text, to CSV files or, with the outlets, to a database."""
+    store = _open(spark, args)
+    if not args.target.startswith("jdbc:"):
+        write_flat_headlines(store.headlines.read(), args.target)
+        return
+    database = _database(spark, args.target, args)
+    for spec, rows in [
+        (OUTLETS, store.outlets.read()),
+        (LEGACY_HEADLINES.named(args.table), flatten_list_columns(store.headlines.read())),
+    ]:
+        database.create_table(spec)
+        database.append_new(rows, spec)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -131,23 +147,32 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Store:
     return store
 
 
-def _gazetteer(spark: SparkSession, args: argparse.Namespace) -> Gazetteer:
+def _tagger(spark: SparkSession, args: argparse.Namespace) -> Tagger:
+    if args.spacy:
+        return PretrainedTagger.spacy(args.spacy)
+    if args.trained:
+        return NameTagger.load(spark, args.trained)
     return Gazetteer.index(spark.read.schema(GAZETTEER.ddl).parquet(args.gazetteer))
 
 
+def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
+    lines = args.login.read_text(encoding="utf-8").splitlines() if args.login else []
+    return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
+
+
 def _load_inputs(
     spark: SparkSession, args: argparse.Namespace
-) -> tuple[Store, DataFrame, DataFrame, Gazetteer]:
+) -> tuple[Store, DataFrame, DataFrame, Tagger]:
     store = _open(spark, args)
     if args.format == "timelines":
         lines = read_timelines(spark, [args.landed])
     else:
         lines = spark.read.schema(LANDED_POSTS.ddl).parquet(args.landed)
-    return store, spread(lines), store.outlets.read(), _gazetteer(spark, args)
+    return store, spread(lines), store.outlets.read(), _tagger(spark, args)
 
 
 def _summary(batch: Batch) -> DataFrame:
-    print(f"{batch.n_added} headlines added, {batch.n_rejected} lines rejected")
+    print(f"{batch.n_added} headlines added, {batch.delivery.n_rejected} lines rejected")
     return batch.added_per_account().orderBy("n_added", ascending=False)
 
 
@@ -158,8 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     lists.add_argument("--quote", default="'", help="quote character (default: %(default)s)")
     landed.add_argument("landed", help="folder of landed lines")
     landed.add_argument("--format", choices=["timelines", "parquet"], default="timelines")
-    names.add_argument("--gazetteer", required=True, help="Parquet table of known names")
+    tagger = names.add_mutually_exclusive_group(required=True)
+    tagger.add_argument("--gazetteer", help="find the names in this Parquet table")
+    tagger.add_argument("--trained", help="find names with the tagger that train saved here")
+    tagger.add_argument("--spacy", help="find names with this installed spaCy model")
     table.add_argument("--table", default="headlines", help="name of the database table")
+    table.add_argument("--login", type=Path, help="file with lines user=... and password=...")
 
     parser = argparse.ArgumentParser(prog="newsdesk")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -167,8 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
@@ -183,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report, store)
     report.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     report.add_argument("--zone", default="UTC", help="time zone (default: %(default)s)")
+    train = command(_train)
+    train.add_argument("examples", help="Parquet table of hand-marked headlines")
+    train.add_argument("target", help="new folder for the tagger")
     command(_retag, store, names)
     command(_compact, store)
     command(_import, store, table).add_argument("source", help="JDBC address or Parquet path")

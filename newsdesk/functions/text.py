@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # Words that outlets put in a post to flag it, in the order in which they are tried.
 MARKER_WORDS = "liveblog|live|breaking|premium"
-# All editorial markers: a note in square brackets, one of those words, or a vertical bar.
-MARKERS = rf"(?i)\[[^\]]*+\]|{MARKER_WORDS}|[|]"
+# A note in square brackets. Group 1 takes the rest of the text after a bracket that never closes,
+# so that it is not searched again from every later bracket.
+NOTE = r"\[[^\]]*+\]|(\[[^\]]*+)"
 
 # Words that the social site adds to a shared post, and ASCII smileys. Both must stand alone.
 RESERVED_WORDS = "RT|FAV"
@@ -51,13 +52,15 @@ def collapse_whitespace(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " "))
 
 
-def strip_editorial_markers(text: Column, markers: str = MARKERS) -> Column:
-    """Delete markers in one pass, also inside words: "Oliver" becomes "Or".
+def strip_editorial_markers(text: Column, marker_words: str = MARKER_WORDS) -> Column:
+    """Delete bracketed notes, vertical bars and marker words, also in "Oliver", which leaves "Or".
 
     That damage defines the stored headlines, so it is the default. Pass a pattern with word
     boundaries to avoid it in a new store.
     """
-    return F.regexp_replace(text, markers, "")
+    # A note leaves a bar behind, so that the letters around it cannot join into a marker word.
+    barred = F.regexp_replace(text, NOTE, "|$1")
+    return F.regexp_replace(barred, f"(?i){marker_words}|[|]", "")
 
 
 SITE_NOISE_STEPS = (strip_urls, strip_mentions, strip_reserved, strip_smileys, collapse_whitespace)
@@ -70,12 +73,12 @@ def strip_site_noise(text: Column) -> Column:
     return text
 
 
-def clean_headline(text: Column, markers: str = MARKERS) -> Column:
+def clean_headline(text: Column, marker_words: str = MARKER_WORDS) -> Column:
     """Turn a post's text into its stored headline.
 
     Hashtags, numbers and emoji stay. So do the spaces around a deleted marker.
     """
-    return strip_editorial_markers(strip_site_noise(text), markers)
+    return strip_editorial_markers(strip_site_noise(text), marker_words)
 
 
 def tokens(text: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,15 @@ def calendar_day(instant: Column | str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(day_no.cast("int"))
 
 
+def day_bounds(day: date, zone: str = "UTC") -> tuple[datetime, datetime]:
+    """The UTC instants at which a calendar day in a time zone, and the day after it, begin."""
+    start, end = (
+        datetime.combine(first, time.min, ZoneInfo(zone)).astimezone(timezone.utc)
+        for first in (day, day + timedelta(days=1))
+    )
+    return start, end
+
+
 def hour_of_day(instant: Column | str, zone: str = "UTC") -> Column:
     return F.pmod(time_slot(_wall_clock(instant, zone), timedelta(hours=1)), 24).cast("int")
 

@@ -2,9 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.staging import (
+    broadcast_within_limit,
+    materialize,
+    materialize_and_measure,
+    total_bytes,
+)
+
+_BYTES_PER_NODE = 48
+
+
+@dataclass(frozen=True)
+class WeightedGraph:
+    """A graph laid out for many passes: nodes are numbers and each node's arcs lie together."""
+
+    nodes: DataFrame
+    """``node, name, n_neighbours, strength``. Numbers rise with names, so ties break alike."""
+    arcs: DataFrame
+    """``src, dst, weight``, both ways round."""
+    n_nodes: int
+    total_strength: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> WeightedGraph:
+        named = materialize(both_directions(edges))
+        numbered = (
+            named.groupBy(F.col("src").alias("name"))
+            .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
+            .orderBy("name")
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        nodes, measured = materialize_and_measure(
+            numbered, total=F.sum("strength"), n_bytes=total_bytes(numbered)
+        )
+        numbers = broadcast_within_limit(nodes.select("name", "node"), measured["n_bytes"])
+        # With a node's arcs in one task, a sum over them is finished before the shuffle.
+        # Unlike a repartition, a rebalance still spreads a hub's arcs over several tasks.
+        arcs = materialize(contract(named, numbers).hint("rebalance", "src"))
+        return cls(nodes, arcs, measured["n_rows"], measured["total"])
+
+    def lookup(self, per_node: DataFrame) -> DataFrame:
+        """Prepare a table with at most three numbers per node for a join with the arcs."""
+        return broadcast_within_limit(per_node, self.n_nodes * _BYTES_PER_NODE)
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Replace ``a, b`` by two rows of ``src, dst``, reading the edges once."""

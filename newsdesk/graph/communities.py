@@ -2,43 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.graph.arcs import both_directions, compose, contract
-from newsdesk.operators.staging import (
-    broadcast_within_limit,
-    materialize,
-    materialize_and_measure,
-    total_bytes,
-)
+from newsdesk.graph.arcs import WeightedGraph, compose, contract
+from newsdesk.operators.staging import materialize, materialize_and_measure
+
+log = logging.getLogger(__name__)
 
 
 def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -> DataFrame:
-    """Give every node with an edge its ``strength`` and ``community``, so that modularity is high.
+    """Give every ``name`` its ``strength`` and a ``community``, so that modularity is high.
 
     Nodes move to the neighbouring community that suits them best. Then each community becomes one
     node, and that repeats until a level adds less than ``min_gain`` to the modularity. A higher
-    ``resolution`` gives smaller communities. With whole weights the result is deterministic.
+    ``resolution`` gives smaller communities. With whole weights the grouping is deterministic.
     """
-    arcs = materialize(both_directions(edges))
-    summed = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    first_nodes, graph = materialize_and_measure(
-        summed, total=F.sum("strength"), size=total_bytes(summed)
-    )
-    if not graph["n_rows"]:
-        return first_nodes.withColumn("community", F.col("node"))
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
+    graph = WeightedGraph.of(edges)
+    if not graph.n_nodes:
+        return graph.nodes.select("name", "strength", F.col("node").alias("community"))
 
-    # No table of a later level is larger than the first nodes with a community beside each.
-    search = _LocalSearch(graph["total"], 2 * graph["size"], resolution, min_gain)
-    nodes, levels = first_nodes, []
+    search = _LocalSearch(graph, resolution, min_gain)
+    arcs, nodes, levels = graph.arcs, graph.nodes.select("node", "strength"), []
     while True:
         members, gain = search.run(arcs, nodes)
-        levels.append(search.lookup(members.select("node", "community")))
+        levels.append(graph.lookup(members.select("node", "community")))
+        log.info("level %d adds %.4f to the modularity", len(levels), gain)
         if gain < min_gain:
-            return first_nodes.join(compose(levels).toDF("node", "community"), "node")
+            placed = graph.nodes.join(compose(levels).toDF("node", "community"), "node")
+            return placed.select("name", "strength", "community")
         between = contract(arcs, levels[-1]).groupBy("src", "dst")
         arcs = materialize(between.agg(F.sum("weight").alias("weight")))
         merged = members.groupBy(F.col("community").alias("node"))
@@ -46,17 +43,14 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -
 
 
 class _LocalSearch:
-    """The moves within one level."""
+    """The moves within one level. No level has more nodes than the graph it started from."""
 
-    def __init__(self, total: int, n_bytes: int, resolution: float, min_gain: float) -> None:
-        self.total = total
-        self.n_bytes = n_bytes
+    def __init__(self, graph: WeightedGraph, resolution: float, min_gain: float) -> None:
+        self.lookup = graph.lookup
+        self.total = graph.total_strength
         self.resolution = resolution
         self.min_gain = min_gain
 
-    def lookup(self, per_node: DataFrame) -> DataFrame:
-        return broadcast_within_limit(per_node, self.n_bytes)
-
     def run(self, arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Return the best assignment seen and the modularity it gains over leaving nodes alone.
 
@@ -70,6 +64,7 @@ class _LocalSearch:
                 self._sweep(arcs, members, to_heavier), fit=F.sum("fit") / self.total
             )
             tried.append((round(measured["fit"], 9), members))
+            log.debug("sweep %d starts from a fit of %.4f", len(tried), measured["fit"])
             members = moved.drop("fit")
             if len(tried) > 2 and tried[-1][0] - tried[-3][0] < self.min_gain:
                 break
@@ -79,11 +74,11 @@ class _LocalSearch:
     def _sweep(self, arcs: DataFrame, members: DataFrame, to_heavier: bool) -> DataFrame:
         """Move every node once. ``fit`` is its part in the modularity before the move."""
         neighbours = self.lookup(members.select(F.col("node").alias("dst"), "community"))
-        links = arcs.join(neighbours, "dst").select(F.col("src").alias("node"), "community", "weight")
-        staying = members.select("node", "community", F.lit(0))
+        links = arcs.join(neighbours, "dst").select("src", "community", "weight")
+        staying = members.select("node", "community", F.lit(0).alias("weight"))
         volumes = self.lookup(members.groupBy("community").agg(F.sum("strength").alias("volume")))
         options = (
-            links.union(staying)
+            staying.union(links)
             .groupBy("node", "community")
             .agg(F.sum("weight").alias("link"))
             .join(self.lookup(members.withColumnRenamed("community", "home")), "node")

@@ -7,17 +7,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.graph.arcs import both_directions
-from newsdesk.operators.staging import (
-    broadcast_within_limit,
-    materialize,
-    materialize_and_measure,
-    total_bytes,
-)
+from newsdesk.graph.arcs import WeightedGraph
+from newsdesk.operators.staging import materialize_and_measure
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
-    """Give every node ``n_neighbours`` and a ``score`` within ``tolerance`` of the exact one.
+    """Give every ``name`` its ``n_neighbours`` and a ``score`` within ``tolerance`` of the exact.
 
     The error is the residual passed through the same non-negative operator that turns the restart
     share into the solution. So once no node's residual exceeds ``tolerance`` times that share, no
@@ -25,22 +20,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    arcs = materialize(both_directions(edges))
-    degrees = arcs.groupBy(F.col("src").alias("node")).agg(
-        F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")
-    )
-    blank = degrees.withColumns({"score": F.lit(0.0), "previous": F.lit(0.0)})
-    state, graph = materialize_and_measure(blank, total=F.sum("strength"), size=total_bytes(blank))
-    if not graph["n_rows"]:
-        return state.select("node", "n_neighbours", "score")
-
-    restart = (1 - damping) / graph["n_rows"]
-    state = state.withColumn("score", restart + damping * F.col("strength") / graph["total"])
-    carried = [F.max(column).alias(column) for column in state.columns if column != "node"]
+    graph = WeightedGraph.of(edges)
+    if not graph.n_nodes:
+        return graph.nodes.select("name", "n_neighbours", F.lit(0.0).alias("score"))
+
+    restart = (1 - damping) / graph.n_nodes
+    guess = restart + damping * F.col("strength") / graph.total_strength
+    state = graph.nodes.select("node", "strength", guess.alias("score"), guess.alias("previous"))
+    carried = [F.max(column).alias(column) for column in ("strength", "score", "previous")]
     for boost in _chebyshev_weights(damping):
-        rates = state.select(F.col("node").alias("src"), F.expr("score / strength").alias("rate"))
-        flows = arcs.join(broadcast_within_limit(rates, graph["size"]), "src").select(
-            F.col("dst").alias("node"), F.expr("rate * weight").alias("flow")
+        rates = state.select(F.col("node").alias("dst"), F.expr("score / strength").alias("rate"))
+        flows = graph.arcs.join(graph.lookup(rates), "dst").select(
+            F.col("src").alias("node"), F.expr("rate * weight").alias("flow")
         )
         stepped = (
             flows.unionByName(state, allowMissingColumns=True)
@@ -54,7 +45,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         )
         if measured["residual"] <= tolerance * restart:
             break
-    return state.select("node", "n_neighbours", F.col("step").alias("score"))
+    scores = state.select("node", F.col("step").alias("score"))
+    return graph.nodes.join(graph.lookup(scores), "node").select("name", "n_neighbours", "score")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

@@ -17,13 +17,13 @@ COUNTRY_PENALTY = 3.0
 
 
 def fit_likes_model(headlines: DataFrame) -> PipelineModel:
-    """Learn ln(1 + likes) from what is known when a post goes out: content, account, time, media."""
+    """Learn ln(1 + likes) from what is known as a post goes out: content, account, time, media."""
     examples = headlines.select(_post_terms().alias("terms"), _log_likes().alias("target"))
     return fit_regressor(examples.dropna(subset="target"), LIKES_PENALTY)
 
 
 def predict_likes(model: PipelineModel, headlines: DataFrame) -> DataFrame:
-    """``id, actual, predicted``, both as ln(1 + likes); ``actual`` is null without a valid count."""
+    """``id, actual, predicted`` as ln(1 + likes); ``actual`` is null without a valid count."""
     scored = model.transform(headlines.withColumn("terms", _post_terms()))
     return scored.select("id", _log_likes().alias("actual"), "predicted")
 
@@ -42,6 +42,21 @@ def predict_country(model: PipelineModel, headlines: DataFrame, outlets: DataFra
     return located.select("id", "country", F.col("predicted").alias("predicted_country"))
 
 
+def place_unlisted(model: PipelineModel, headlines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Give each account without an outlet the ``country`` that most of its headlines suggest.
+
+    ``share`` is the part of its ``n_headlines`` that agree; a low one calls for a human look.
+    """
+    unlisted = headlines.join(outlets.select("account"), "account", "left_anti")
+    scored = model.transform(unlisted.withColumn("terms", _content_terms()))
+    votes = scored.groupBy("account", "predicted").agg(F.count("*").alias("n"))
+    return votes.groupBy("account").agg(
+        F.min_by("predicted", F.struct(-F.col("n"), "predicted")).alias("country"),
+        F.sum("n").alias("n_headlines"),
+        (F.max("n") / F.sum("n")).alias("share"),
+    )
+
+
 def _content_terms() -> Column:
     is_empty = feature("empty", F.col("headline") == "")
     return F.concat(words(F.lower("headline")), entity_keys(), F.array(is_empty))

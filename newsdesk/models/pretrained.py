@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
@@ -15,30 +16,36 @@ Model = Callable[[list[str]], Iterable[Iterable[tuple[str, str]]]]
 """Takes texts and gives each one's ``(label, lemma)`` pairs in text order."""
 
 
-def tag_with_model(rows: DataFrame, load_model: Callable[[], Model]) -> DataFrame:
-    """Add ``entities``: the ``label, lemma`` structs that a model finds in ``headline``.
-
-    Each task loads the model once and feeds it batches of texts. No other column leaves the JVM,
-    nothing is shuffled, and a text that a batch holds many times is tagged once.
-    """
-
-    @F.pandas_udf("array<struct<label:string,lemma:string>>")
-    def find_names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_model()
-        for batch in batches:
-            texts = batch.dropna().unique().tolist()
-            found = {
-                text: [{"label": label, "lemma": lemma} for label, lemma in names]
-                for text, names in zip(texts, model(texts), strict=True)
-            }
-            yield pd.Series([found.get(text, []) for text in batch], dtype=object)
-
-    return rows.withColumn("entities", find_names("headline"))
-
-
-def spacy_model(name: str = DUTCH_MODEL) -> Callable[[], Model]:
-    """A loader for a spaCy model, which must be installed on the executors."""
-    return partial(_load_spacy, name)
+@dataclass(frozen=True)
+class PretrainedTagger:
+    load_model: Callable[[], Model]
+
+    @classmethod
+    def spacy(cls, name: str = DUTCH_MODEL) -> PretrainedTagger:
+        """A spaCy model, which must be installed on the executors."""
+        return cls(partial(_load_spacy, name))
+
+    def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        """Add ``entities``: the ``label, lemma`` structs that the model finds in ``headline``.
+
+        Each task loads the model once and feeds it batches of texts. No other column leaves the
+        JVM, and a text that a batch holds many times is tagged once. Nothing is shuffled, so the
+        ``key`` that other taggers need goes unused.
+        """
+        load_model = self.load_model
+
+        @F.pandas_udf("array<struct<label:string,lemma:string>>")
+        def find_names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = load_model()
+            for batch in batches:
+                texts = batch.dropna().unique().tolist()
+                found = {
+                    text: [{"label": label, "lemma": lemma} for label, lemma in names]
+                    for text, names in zip(texts, model(texts), strict=True)
+                }
+                yield pd.Series([found.get(text, []) for text in batch], dtype=object)
+
+        return rows.withColumn("entities", find_names("headline"))
 
 
 def _load_spacy(name: str) -> Model:

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.functions.entities import entities_by_label
 from newsdesk.models.headlines import (
     fit_country_model,
     fit_likes_model,
+    place_unlisted,
     predict_country,
     predict_likes,
 )
-from newsdesk.models.pretrained import spacy_model, tag_with_model
+from newsdesk.models.pretrained import DUTCH_MODEL, PretrainedTagger
 from newsdesk.models.tagger import NameTagger
 from newsdesk.models.topics import TopicModel
-from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, HEADLINES, OUTLETS
+from newsdesk.operators.enrich import with_entity_lists
+from newsdesk.operators.tagging import Gazetteer
+from newsdesk.reports.gazetteer import evaluate_gazetteer, score_spans
+from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, GAZETTEER, HEADLINES, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
 
+log = logging.getLogger(__name__)
+
 TRAINING_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
@@ -27,26 +34,39 @@ def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a name tagger from the hand-marked examples and apply it to the held-out ones."""
     annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
     tagger = NameTagger.fit(annotated.where(~F.col("held_out")))
-    tagged = tagger.tag(annotated.where("held_out"), "example_id")
+    tagged = tagger.tag(annotated.where("held_out"), ["example_id"])
     spans = F.transform("entities", lambda entity: entity.dropFields("lemma"))
     return tagged.select("example_id", spans.alias("spans"))
 
 
+def compare_taggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the gazetteer and the learned tagger on the held-out examples, to choose one."""
+    annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
+    held_out = annotated.where(F.col("held_out") & F.col("spans").isNotNull())
+    tagged = NameTagger.fit(annotated.where(~F.col("held_out"))).tag(held_out, ["example_id"])
+    learned = score_spans(tagged.select("example_id", F.inline("entities")), held_out)
+    listed = evaluate_gazetteer(held_out, Gazetteer.index(read_table(spark, data_dir, GAZETTEER)))
+    return learned.select(F.lit("learned").alias("tagger"), "*").union(
+        listed.select(F.lit("gazetteer"), "*")
+    )
+
+
 def tag_entities_with_model(
-    spark: SparkSession, data_dir: str, spacy_name: str | None = None
+    spark: SparkSession, data_dir: str, spacy_name: str = DUTCH_MODEL
 ) -> DataFrame:
     """Give every headline the seven entity lists that a statistical model finds in it.
 
-    The model is the installed spaCy model ``spacy_name``. Without one, it is a tagger that is first
-    trained on the dataset's hand-marked examples.
+    The model is the spaCy package ``spacy_name``. Where that is not installed, it is a tagger that
+    is first trained on the dataset's hand-marked examples.
     """
     headlines = read_table(spark, data_dir, HEADLINES)
-    if spacy_name:
-        tagged = tag_with_model(spread(headlines), spacy_model(spacy_name))
+    if find_spec(spacy_name):
+        tagged = with_entity_lists(spread(headlines), PretrainedTagger.spacy(spacy_name))
     else:
+        log.warning("%s is not installed; training a tagger on the hand-marked names", spacy_name)
         annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
-        tagged = NameTagger.fit(annotated.where(~F.col("held_out"))).tag(headlines, "id")
-    return tagged.withColumns(entities_by_label(F.col("entities"))).select("id", *ENTITY_LABELS)
+        tagged = with_entity_lists(headlines, NameTagger.fit(annotated.where(~F.col("held_out"))))
+    return tagged.select("id", *ENTITY_LABELS)
 
 
 def predict_headline_likes(
@@ -66,12 +86,21 @@ def classify_headline_country(
     return predict_country(fit_country_model(earlier, outlets), later, outlets)
 
 
+def place_unlisted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a country for each stored account that the outlet list lacks, from its headlines."""
+    headlines = spread(read_table(spark, data_dir, HEADLINES))
+    outlets = read_table(spark, data_dir, OUTLETS)
+    return place_unlisted(fit_country_model(headlines, outlets), headlines, outlets)
+
+
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the headlines' topics without labels, and follow each account's mix by week."""
     headlines = spread(read_table(spark, data_dir, HEADLINES))
     return TopicModel.fit(headlines).weekly_mix(headlines)
 
 
-def _split_headlines(spark: SparkSession, data_dir: str, at: datetime) -> tuple[DataFrame, DataFrame]:
+def _split_headlines(
+    spark: SparkSession, data_dir: str, at: datetime
+) -> tuple[DataFrame, DataFrame]:
     headlines = spread(read_table(spark, data_dir, HEADLINES))
     return headlines.where(F.col("date") < at), headlines.where(F.col("date") >= at)

@@ -7,6 +7,7 @@ and their shape, such as ``Xx`` for a capitalised word, and by the same of their
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -33,8 +34,8 @@ class NameTagger:
 
     @classmethod
     def fit(cls, annotated: DataFrame) -> NameTagger:
-        """Learn from all examples with marks. Marks with other labels or bad offsets are ignored."""
-        key = "example_id"
+        """Learn from all marked examples. Marks with other labels or bad offsets are ignored."""
+        key = ["example_id"]
         examples = annotated.where(F.col("spans").isNotNull())
         marks = _usable_marks(examples)
         tokens = materialize(_with_marks(_describe_tokens(examples, key), marks))
@@ -44,19 +45,20 @@ class NameTagger:
         spans = _describe_spans(tokens, key, F.min("label").alias("target"))
         return cls(boundaries, fit_classifier(spans, LABEL_PENALTY), learn_lemma_rules(marks))
 
-    def tag(self, texts: DataFrame, key: str) -> DataFrame:
-        """Give each row's unique ``key`` and ``entities``, the names found in its ``headline``.
+    def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        """Add ``entities``, the names found in ``headline``. ``key`` must identify a row.
 
         They are ``start_pos, end_pos, label, lemma`` structs in text order and do not overlap.
         """
-        tokens = _describe_tokens(texts, key)
+        tokens = _describe_tokens(rows, key)
         scored = self.boundaries.transform(tokens.withColumn("terms", _token_terms()))
-        spans = _describe_spans(scored.select(*tokens.columns, F.col("predicted").alias("role")), key)
+        roles = scored.select(*tokens.columns, F.col("predicted").alias("role"))
+        spans = _describe_spans(roles, key)
         labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
         names = add_lemmas(labelled, broadcast_if_small(self.lemma_rules))
         name = F.struct("start_pos", "end_pos", "label", "lemma")
-        found = names.groupBy(key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
-        every_text = texts.select(key).join(found, key, "left")
+        found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
+        every_text = rows.join(found, list(key), "left")
         return every_text.withColumn("entities", F.coalesce("entities", F.array()))
 
     def save(self, folder: str) -> None:
@@ -75,7 +77,7 @@ class NameTagger:
 
 
 def _usable_marks(examples: DataFrame) -> DataFrame:
-    """``example_id, start_pos, end_pos, label, lemma, surface`` of the marks that can be learned."""
+    """``example_id, start_pos, end_pos, label, lemma, surface`` of the marks fit to learn from."""
     start, end = F.col("start_pos"), F.col("end_pos")
     return (
         examples.select("example_id", "headline", F.inline("spans"))
@@ -103,9 +105,9 @@ def _with_marks(tokens: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.select(*tokens.columns, role.alias("role"), "mark.label")
 
 
-def _describe_tokens(texts: DataFrame, key: str) -> DataFrame:
+def _describe_tokens(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per token, with the ``word`` and ``shape`` of itself and of two neighbours a side."""
-    in_order = Window.partitionBy(key).orderBy("pos")
+    in_order = Window.partitionBy(*key).orderBy("pos")
     token = F.col("token")
     shape = (
         F.when(token.rlike(r"\A\p{Ll}"), "x")
@@ -162,9 +164,9 @@ def _token_terms() -> Column:
     )
 
 
-def _describe_spans(tokens: DataFrame, key: str, *extra: Column) -> DataFrame:
+def _describe_spans(tokens: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """Join tokens into spans by their ``role``, with the ``terms`` that tell a span's label."""
-    in_order = Window.partitionBy(key).orderBy("pos")
+    in_order = Window.partitionBy(*key).orderBy("pos")
     span_no = F.count_if(F.col("role") != _INSIDE).over(in_order)
     member = F.struct(
         "pos",
@@ -174,7 +176,7 @@ def _describe_spans(tokens: DataFrame, key: str, *extra: Column) -> DataFrame:
     spans = (
         tokens.withColumn("span_no", span_no)
         .where(F.col("role") != _OUTSIDE)
-        .groupBy(key, "span_no")
+        .groupBy(*key, "span_no")
         .agg(
             F.min("start_pos").alias("start_pos"),
             F.max("end_pos").alias("end_pos"),
@@ -194,9 +196,8 @@ def _describe_spans(tokens: DataFrame, key: str, *extra: Column) -> DataFrame:
         *[feature("last_ending", _ending(last["word"], length)) for length in (1, 2, 3, 4, 5)],
     )
     inner_words = F.transform("members.word", lambda word: feature("word", word))
-    return spans.withColumns(
-        {"terms": F.concat(terms, inner_words), "surface": F.ltrim(F.array_join("members.text", ""))}
-    )
+    surface = F.ltrim(F.array_join("members.text", ""))
+    return spans.withColumns({"terms": F.concat(terms, inner_words), "surface": surface})
 
 
 def _ending(word: Column | str, length: int = 3) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.entities import entities_by_label
-from newsdesk.functions.text import MARKERS, clean_headline
-from newsdesk.operators.tagging import Gazetteer, tag_entities
-from newsdesk.schemas import HEADLINES
+from newsdesk.functions.text import MARKER_WORDS, clean_headline
+from newsdesk.operators.tagging import Tagger
+from newsdesk.schemas import ENTITY_LABELS, HEADLINES
 
 # Post columns that are stored unchanged under another name.
 STORED_NAMES = {
@@ -23,18 +23,24 @@ STORED_NAMES = {
 
 
 def enrich_posts(
-    posts: DataFrame, gazetteer: Gazetteer, key: Sequence[str] = ("id",), markers: str = MARKERS
+    posts: DataFrame, tagger: Tagger, key: Sequence[str] = ("id",), marker_words: str = MARKER_WORDS
 ) -> DataFrame:
     """Turn posts into the 18 stored columns, one row for one.
 
     The text is cleaned first and names are found in the result. Absent media is stored as the JSON
     text ``null``. ``key`` must identify a row of ``posts``.
     """
-    cleaned = (
-        posts.withColumnsRenamed(STORED_NAMES)
-        .withColumn("headline", clean_headline(F.col("rendered_content"), markers))
-        .withColumn("media", F.coalesce("media", F.lit("null")))
+    cleaned = posts.withColumnsRenamed(STORED_NAMES).withColumns(
+        {
+            "headline": clean_headline(F.col("rendered_content"), marker_words),
+            "media": F.coalesce("media", F.lit("null")),
+        }
     )
-    keep = [name for name in cleaned.columns if name in HEADLINES.columns and name not in key]
-    tagged = tag_entities(cleaned, gazetteer, key, keep)
-    return tagged.withColumns(entities_by_label(F.col("entities"))).select(*HEADLINES.columns)
+    needed = [name for name in cleaned.columns if name in HEADLINES.columns or name in key]
+    return with_entity_lists(cleaned.select(*needed), tagger, key).select(*HEADLINES.columns)
+
+
+def with_entity_lists(rows: DataFrame, tagger: Tagger, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Add or replace the seven entity lists with the names that a tagger finds in ``headline``."""
+    tagged = tagger.tag(rows.drop(*ENTITY_LABELS), key)
+    return tagged.withColumns(entities_by_label(F.col("entities"))).drop("entities")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def join_outlets(rows: DataFrame, outlets: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def join_outlets(
+    rows: DataFrame, outlets: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add outlet ``columns`` by exact account. Unlisted accounts drop out of an inner join.
 
     There is no broadcast hint on purpose. Spark checks the stored outlet table's size and

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import clean_headline
-from newsdesk.operators import enrich, marks, tagging
+from newsdesk.operators import enrich, marks
 from newsdesk.operators.decode import accepted_posts, decode_lines, rejected_lines
 from newsdesk.operators.staging import broadcast_if_small
 from newsdesk.operators.tagging import Gazetteer
@@ -39,7 +39,7 @@ def clean_headline_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gazetteer's names in the stored headlines."""
     gazetteer = Gazetteer.index(read_table(spark, data_dir, GAZETTEER))
-    return tagging.extract_entities(spread(read_table(spark, data_dir, HEADLINES)), gazetteer)
+    return gazetteer.find(spread(read_table(spark, data_dir, HEADLINES)))
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:

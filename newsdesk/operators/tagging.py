@@ -4,17 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import tokens
 from newsdesk.operators.staging import broadcast_within_limit, materialize_and_measure, total_bytes
 
 
+class Tagger(Protocol):
+    """Whatever finds names for a load: a gazetteer, a learned tagger or a pretrained model."""
+
+    def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        """Add ``entities``: structs with the ``label`` and ``lemma`` of the names in ``headline``.
+
+        The array is in text order, and empty for a null text or one without names. ``key`` must
+        identify a row.
+        """
+
+
 @dataclass(frozen=True)
 class Gazetteer:
-    """Known names, tokenized once and ready to be joined to any number of batches."""
+    """Known names, tokenized once and ready to be joined to any number of batches.
+
+    Case matters and spacing does not. A match is dropped if an overlapping one is longer, or as
+    long and earlier.
+    """
 
     phrases: DataFrame
     """``phrase, n_tokens, label, lemma``, where a phrase is a name's tokens joined by spaces."""
@@ -25,9 +41,10 @@ class Gazetteer:
     @classmethod
     def index(cls, entries: DataFrame) -> Gazetteer:
         """Index ``surface, label, lemma`` rows. Of surfaces with equal tokens the smallest wins."""
+        phrase, n_tokens = F.array_join("tokens", " "), F.size("tokens")
         named = (
             entries.withColumn("tokens", tokens(F.col("surface")))
-            .groupBy(F.array_join("tokens", " ").alias("phrase"), F.size("tokens").alias("n_tokens"))
+            .groupBy(phrase.alias("phrase"), n_tokens.alias("n_tokens"))
             .agg(F.min_by(F.struct("label", "lemma"), "surface").alias("entry"))
             .where(F.col("n_tokens") > 0)
             .select("phrase", "n_tokens", "entry.*")
@@ -42,61 +59,53 @@ class Gazetteer:
             longest=measured["longest"] or 1,
         )
 
-
-def tag_entities(
-    rows: DataFrame,
-    gazetteer: Gazetteer,
-    key: Sequence[str] = ("id",),
-    keep: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add ``entities``: the names in ``headline`` as ``pos, n_tokens, label, lemma`` structs.
-
-    Case matters and spacing does not. A match is dropped if an overlapping one is longer, or as
-    long and earlier. The array is in text order, and empty for a null text or one without names.
-
-    ``key`` must identify a row. ``keep`` lists the other columns to return, by default all.
-
-    The input is read once. Its tokens are unfolded and looked up, with the kept columns riding on
-    the first token, so only rows and matches reach the one shuffle, which is by the unique key.
-    """
-    if keep is None:
-        keep = [column for column in rows.columns if column not in key]
-    unfolded = rows.select(
-        *key, F.struct(*keep).alias("kept"), tokens(F.col("headline")).alias("tokens")
-    ).select("*", F.posexplode_outer("tokens").alias("pos", "token"))
-    starts = unfolded.select(
-        *key,
-        F.when(F.zeroifnull("pos") == 0, F.col("kept")).alias("kept"),
-        "pos",
-        "token",
-        F.slice("tokens", F.col("pos") + 1, gazetteer.longest).alias("ahead"),
-    )
-    carries_row, is_match = F.col("kept").isNotNull(), F.col("label").isNotNull()
-    candidates = (
-        starts.join(gazetteer.openers, "token", "left")
-        .where(F.col("n_tokens").isNotNull() | carries_row)
-        .withColumn("phrase", F.array_join(F.slice("ahead", 1, F.col("n_tokens")), " "))
-    )
-    match = F.when(is_match, F.struct("pos", "n_tokens", "label", "lemma"))
-    regrouped = (
-        candidates.join(gazetteer.phrases, ["phrase", "n_tokens"], "left")
-        .where(is_match | carries_row)
-        .groupBy(*key)
-        .agg(
-            F.first("kept", ignorenulls=True).alias("kept"),
-            F.sort_array(F.collect_list(match)).alias("matches"),
+    def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        """Add ``entities`` as :class:`Tagger` describes, each also with ``pos`` and ``n_tokens``.
+
+        The input is read once. Each row rides on its first token while the tokens are looked up,
+        so only rows and matches reach the one shuffle, which is by the unique key.
+        """
+        others = F.struct(*[column for column in rows.columns if column not in key])
+        return self._match(rows, key, others).select(*key, "rider.*", "entities")
+
+    def find(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+        """Give one row per name found: ``key, pos, n_tokens, label, lemma``."""
+        found = self._match(rows, key, F.lit(None)).select(*key, F.inline_outer("entities"))
+        return found.where(F.col("pos").isNotNull())
+
+    def _match(self, rows: DataFrame, key: Sequence[str], rider: Column) -> DataFrame:
+        """``key, rider, entities`` for every row that has a match or whose rider is not null."""
+        starts = (
+            rows.select(*key, rider.alias("rider"), tokens(F.col("headline")).alias("tokens"))
+            .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
+            .select(
+                *key,
+                F.when(F.zeroifnull("pos") == 0, F.col("rider")).alias("rider"),
+                "pos",
+                "token",
+                F.slice("tokens", F.col("pos") + 1, self.longest).alias("ahead"),
+            )
         )
-    )
-    entities = _drop_overlapped(F.col("matches"), gazetteer.longest)
-    return regrouped.select(*key, "kept.*", entities.alias("entities"))
-
-
-def extract_entities(
-    rows: DataFrame, gazetteer: Gazetteer, key: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Give one row per name found: ``key, pos, n_tokens, label, lemma``."""
-    tagged = tag_entities(rows, gazetteer, key, keep=())
-    return tagged.select(*key, F.inline_outer("entities")).where(F.col("pos").isNotNull())
+        has_rider, is_match = F.col("rider").isNotNull(), F.col("label").isNotNull()
+        matched = (
+            starts.join(self.openers, "token", "left")
+            .where(F.col("n_tokens").isNotNull() | has_rider)
+            .withColumn("phrase", F.array_join(F.slice("ahead", 1, F.col("n_tokens")), " "))
+            .join(self.phrases, ["phrase", "n_tokens"], "left")
+            .where(is_match | has_rider)
+        )
+        # A window sorts once, where a list aggregate sorts both before and after its shuffle.
+        in_order = Window.partitionBy(*key).orderBy("pos", "n_tokens")
+        whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        match = F.when(is_match, F.struct("pos", "n_tokens", "label", "lemma"))
+        regrouped = matched.select(
+            *key,
+            "rider",
+            F.row_number().over(in_order).alias("place"),
+            F.collect_list(match).over(whole_text).alias("matches"),
+        )
+        entities = _drop_overlapped(F.col("matches"), self.longest).alias("entities")
+        return regrouped.where(F.col("place") == 1).select(*key, "rider", entities)
 
 
 def _drop_overlapped(matches: Column, longest: int) -> Column:

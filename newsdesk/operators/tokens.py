@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,18 +11,18 @@ from newsdesk.functions.text import TOKEN, spaced_tokens
 from newsdesk.session import task_count
 
 
-def token_rows(texts: DataFrame, key: str) -> DataFrame:
+def token_rows(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Unfold ``headline`` into ``key, pos, token, start_pos, end_pos``.
 
     Offsets count code points from 0 and the end is exclusive. The texts are shuffled and not their
     many tokens, and the result stays partitioned by ``key`` for further windows and aggregates.
     """
     pieces = (
-        texts.select(key, "headline")
-        .repartition(task_count(texts.sparkSession), key)
-        .select(key, F.posexplode(spaced_tokens(F.col("headline"))).alias("pos", "piece"))
+        texts.select(*key, "headline")
+        .repartition(task_count(texts.sparkSession), *key)
+        .select(*key, F.posexplode(spaced_tokens(F.col("headline"))).alias("pos", "piece"))
     )
     token = F.regexp_extract("piece", TOKEN, 0)
-    end_pos = F.sum(F.length("piece")).over(Window.partitionBy(key).orderBy("pos")).cast("int")
-    ended = pieces.select(key, "pos", token.alias("token"), end_pos.alias("end_pos"))
+    end_pos = F.sum(F.length("piece")).over(Window.partitionBy(*key).orderBy("pos")).cast("int")
+    ended = pieces.select(*key, "pos", token.alias("token"), end_pos.alias("end_pos"))
     return ended.withColumn("start_pos", F.col("end_pos") - F.length("token"))

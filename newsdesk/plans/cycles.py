@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.times import calendar_day
-from newsdesk.operators.tagging import Gazetteer
-from newsdesk.plans.load import load_increment
+from newsdesk.operators.tagging import Tagger
+from newsdesk.plans.delivery import Delivery
+from newsdesk.plans.load import commit_batch, prepare_increment
 from newsdesk.plans.store import Store
 from newsdesk.reports.volume import daily_country_report
 
+_LABEL_PREFIX = "cycle-"
 
-def run_cycles(
-    store: Store, lines: DataFrame, outlets: DataFrame, gazetteer: Gazetteer
-) -> DataFrame:
-    """Load the cycles in ``lines`` that the store has not finished, in ascending order.
+
+def run_cycles(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> DataFrame:
+    """Load the cycles in ``lines`` that follow the store's last finished one, in ascending order.
 
     Marks move between cycles, never within one. Returns the store's cycle reports: per cycle the
     rows it added and, as they stood right after it, the country counts of the UTC day it ended on.
@@ -24,18 +24,16 @@ def run_cycles(
     cycles that have landed in full. A restart goes on wherever the last run stopped.
     """
     store.create_tables()
-    finished = set(store.cycle_reports.labels())
-    calendar = lines.groupBy("cycle_no").agg(calendar_day(F.max("fetched_at")))
-    for cycle_no, day in sorted(calendar.collect()):
-        label = f"cycle-{cycle_no}"
-        if label in finished:
-            continue
+    if finished := store.cycle_reports.labels():
+        lines = lines.where(F.col("cycle_no") > int(finished[-1].removeprefix(_LABEL_PREFIX)))
+    for cycle_no, delivery in Delivery.per_cycle(lines):
+        label, day = f"{_LABEL_PREFIX}{cycle_no}", delivery.fetched_on
         if label in store.headlines.labels():
             n_added = store.headlines.read_batches(label).count()
         else:
-            cycle = lines.where(F.col("cycle_no") == cycle_no)
-            n_added = load_increment(store, cycle, outlets, gazetteer, label).n_added
-        report = daily_country_report(store.headlines.read_with_partitions(), outlets, day)
+            batch = prepare_increment(store, delivery, outlets, tagger, label)
+            n_added = commit_batch(store, batch).n_added
+        report = daily_country_report(store.headlines.read_around(day), outlets, day)
         context = {"cycle_no": F.lit(cycle_no), "day": F.lit(day), "n_added": F.lit(n_added)}
         store.cycle_reports.append(report.withColumns(context), label)
     return store.cycle_reports.read()

@@ -1,7 +1,7 @@
 """Loading landed lines into a store.
 
-    decode -> quarantine bad lines -> admit by account -> first sighting of each id
-           -> drop stored ids -> clean and tag -> validate -> append as one batch -> log
+    decode -> admit by account -> first sighting of each id -> drop stored ids -> clean and tag
+           -> validate -> quarantine bad lines -> append as one batch -> report
 
 The kinds of load differ only in which posts they admit. A batch joins the table in one step, so
 after a crash the same load is simply run again: no half-written row can have moved a mark.
@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import split_known_keys, validate
-from newsdesk.operators.decode import accepted_posts, decode_lines, rejected_lines
+from newsdesk.operators.decode import accepted_posts, rejected_lines
 from newsdesk.operators.enrich import enrich_posts
-from newsdesk.operators.marks import latest_per_account, posts_since_mark, seed_marks
+from newsdesk.operators.marks import posts_since_mark, seed_marks
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import broadcast_if_small, broadcast_limit, materialize_and_measure
-from newsdesk.operators.tagging import Gazetteer
+from newsdesk.operators.staging import broadcast_if_small, broadcast_limit
+from newsdesk.operators.tagging import Gazetteer, Tagger
+from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
-from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS, QUARANTINE
+from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
 
 log = logging.getLogger(__name__)
@@ -41,10 +42,9 @@ class Batch:
     """The checked headline rows that one load adds."""
 
     label: str
-    rows: DataFrame
+    delivery: Delivery
     accounts: DataFrame
-    n_lines: int
-    n_rejected: int
+    rows: DataFrame
     n_added: int
 
     def added_per_account(self) -> DataFrame:
@@ -63,88 +63,72 @@ def read_load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     )
 
 
-def load_increment(
-    store: Store,
-    lines: DataFrame,
-    outlets: DataFrame,
-    gazetteer: Gazetteer,
-    label: str | None = None,
-) -> Batch:
-    """Add each stored account's posts since its mark. An empty store gets every eligible outlet's."""
-    return commit_batch(store, prepare_increment(store, lines, outlets, gazetteer, label))
+def load_increment(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:
+    """Add each stored account's posts since its mark, or to an empty store all eligible posts."""
+    return commit_batch(store, prepare_increment(store, Delivery.of(lines), outlets, tagger))
 
 
 def prepare_increment(
-    store: Store,
-    lines: DataFrame,
-    outlets: DataFrame,
-    gazetteer: Gazetteer,
-    label: str | None = None,
+    store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str | None = None
 ) -> Batch:
     """Work out what :func:`load_increment` would add, without adding it."""
-    stored = store.headlines.read()
-    marks = seed_marks(outlets) if stored.isEmpty() else latest_per_account(stored)
-    return prepare_batch(store, stored, lines, broadcast_if_small(marks), gazetteer, label=label)
+    marks = broadcast_if_small(polled_marks(store, outlets))
+    return prepare_batch(store, delivery, marks, tagger, label=label)
+
 
+def polled_marks(store: Store, outlets: DataFrame) -> DataFrame:
+    """``account, since`` of the stored accounts or, while there are none, of the eligible ones."""
+    return store.headlines.marks() if store.headlines.has_rows() else seed_marks(outlets)
 
-def backfill(store: Store, lines: DataFrame, outlets: DataFrame, gazetteer: Gazetteer) -> Batch:
+
+def backfill(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:
     """Add the history of eligible outlets without stored rows, which increments never reach."""
-    stored = store.headlines.read()
-    marks = seed_marks(outlets).join(stored.select("account").distinct(), "account", "left_anti")
-    batch = prepare_batch(store, stored, lines, broadcast_if_small(marks), gazetteer)
+    marks = seed_marks(outlets).join(store.headlines.marks(), "account", "left_anti")
+    batch = prepare_batch(store, Delivery.of(lines), broadcast_if_small(marks), tagger)
     return commit_batch(store, batch)
 
 
 def prepare_batch(
     store: Store,
-    stored: DataFrame,
-    lines: DataFrame,
+    delivery: Delivery,
     accounts: DataFrame,
-    gazetteer: Gazetteer,
+    tagger: Tagger,
     admit: Admit = posts_since_mark,
     label: str | None = None,
 ) -> Batch:
-    """Quarantine the bad lines and turn the admitted posts that ``stored`` lacks into rows.
+    """Turn the admitted posts that the store lacks into checked rows.
 
     Of lines that share an id the first to land wins, so text and counts stay as first seen. Only
     the winners are cleaned and tagged.
     """
-    label = label or f"load-{uuid.uuid4().hex[:12]}"
-    decoded, seen = materialize_and_measure(
-        decode_lines(lines), n_rejected=F.count("reason"), low=F.min("id"), high=F.max("id")
-    )
-    if seen["n_rejected"]:
-        _quarantine(store, rejected_lines(decoded), label)
-
-    posts = accepted_posts(decoded)
-    # Ids rise with time, so file statistics let this range skip most of a large store.
-    known = stored.select("id").where(F.col("id").between(seen["low"], seen["high"]))
-    if seen["n_rows"] * _BYTES_PER_ID <= broadcast_limit(store.spark):
+    posts = accepted_posts(delivery.decoded)
+    known = store.headlines.ids_near(delivery.id_ranges)
+    if delivery.n_lines * _BYTES_PER_ID <= broadcast_limit(store.spark):
         # The ids of a small batch go to the store, so that the store's need not be shuffled.
         known = known.join(F.broadcast(posts.select("id")), "id", "left_semi")
     first_seen = first_per_group(admit(posts, accounts), ["id"], ["cycle_no", "line_id"])
     _, new = split_known_keys(first_seen, known, ["id"])
-    rows, n_added = validate(enrich_posts(new, gazetteer), HEADLINES)
-    return Batch(label, rows, accounts, seen["n_rows"], seen["n_rejected"], n_added)
+    rows, n_added = validate(enrich_posts(new, tagger), HEADLINES)
+    return Batch(label or f"load-{uuid.uuid4().hex[:12]}", delivery, accounts, rows, n_added)
 
 
 def commit_batch(store: Store, batch: Batch) -> Batch:
-    """Append a batch and log what it added per account. An empty batch writes nothing."""
+    """Quarantine the bad lines, append the rows, and record their number per account.
+
+    The quarantine is keyed by line and comes first, so a crash in between loses or doubles no bad
+    line. A batch without rows leaves the headline table alone.
+    """
+    delivery = batch.delivery
+    if delivery.n_rejected:
+        store.quarantine.append(rejected_lines(delivery.decoded).hint("rebalance"), batch.label)
     if batch.n_added:
         store.headlines.append(batch.rows, batch.label)
-        entries = batch.added_per_account().withColumn("label", F.lit(batch.label))
-        store.load_log.append(entries, batch.label)
+        store.headlines.summarize()
     log.info(
         "%s: %d lines, %d rejected, %d headlines added",
         batch.label,
-        batch.n_lines,
-        batch.n_rejected,
+        delivery.n_lines,
+        delivery.n_rejected,
         batch.n_added,
     )
     return batch
-
-
-def _quarantine(store: Store, rejected: DataFrame, label: str) -> None:
-    distinct = rejected.dropDuplicates(list(QUARANTINE.key))
-    _, unseen = split_known_keys(distinct, store.quarantine.read(), QUARANTINE.key)
-    store.quarantine.append(unseen, label)

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.entities import entities_by_label
 from newsdesk.operators.constraints import split_known_keys, validate
+from newsdesk.operators.enrich import with_entity_lists
 from newsdesk.operators.flat_form import count_unreadable_lists, restore_list_columns
 from newsdesk.operators.mentions import positioned_mentions
 from newsdesk.operators.outlets import join_outlets
-from newsdesk.operators.tagging import Gazetteer, tag_entities
+from newsdesk.operators.tagging import Tagger
 from newsdesk.plans.store import Store
 from newsdesk.schemas import ENTITY_LABELS, HEADLINES, TableSpec
 from newsdesk.sources.table import Table
@@ -55,15 +55,14 @@ def import_legacy(store: Store, legacy: DataFrame) -> ImportReport:
     return ImportReport(label, n_added, n_unreadable)
 
 
-def retag(store: Store, gazetteer: Gazetteer, source: DataFrame | None = None) -> DataFrame:
-    """Write a new version of the headline table with the lists that ``gazetteer`` gives.
+def retag(store: Store, tagger: Tagger, source: DataFrame | None = None) -> DataFrame:
+    """Write a new version of the headline table with the lists that ``tagger`` gives.
 
     The rows come from ``source``, by default the table itself. Returns each row's id and new lists,
     and ``changed``: whether any of them differs from the old one.
     """
     old = store.headlines.read() if source is None else source
-    tagged = tag_entities(old.drop(*ENTITY_LABELS), gazetteer)
-    store.headlines.replace(tagged.withColumns(entities_by_label(F.col("entities"))), "retag")
+    store.headlines.replace(with_entity_lists(old, tagger), "retag")
     lists = F.struct(*ENTITY_LABELS)
     compared = store.headlines.read().join(old.select("id", lists.alias("old_lists")), "id")
     return compared.select("id", *ENTITY_LABELS, (lists != F.col("old_lists")).alias("changed"))

@@ -1,6 +1,6 @@
 """Setting up a store from outlet lists, and merging later lists into it.
 
-``lists`` is what :mod:`newsdesk.sources.csv_tree` reads: the outlet columns and each row's ``path``.
+``lists`` is what :mod:`newsdesk.sources.csv_tree` reads: the outlet columns and a ``path``.
 """
 
 from __future__ import annotations

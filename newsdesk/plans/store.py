@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdesk.schemas import HEADLINES, OUTLETS, QUARANTINE, TableSpec
+from newsdesk.schemas import OUTLETS, QUARANTINE, TableSpec
 from newsdesk.session import work_folder
-from newsdesk.sources.table import Table
+from newsdesk.sources.headline_table import HeadlineTable
+from newsdesk.sources.table import Table, UpsertTable
 
 REFUSED_LISTS = TableSpec(
     "refused_lists", {"path": "string", "reason": "string"}, key=("path", "reason")
 )
-LOAD_LOG = TableSpec("load_log", {"label": "string", "account": "string", "n_added": "bigint"})
 CYCLE_REPORTS = TableSpec(
     "cycle_reports",
     {
@@ -30,11 +30,10 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.headlines = Table(spark, root, HEADLINES)
+        self.headlines = HeadlineTable(spark, root)
         self.outlets = Table(spark, root, OUTLETS)
-        self.quarantine = Table(spark, root, QUARANTINE)
+        self.quarantine = UpsertTable(spark, root, QUARANTINE)
         self.refused_lists = Table(spark, root, REFUSED_LISTS)
-        self.load_log = Table(spark, root, LOAD_LOG)
         self.cycle_reports = Table(spark, root, CYCLE_REPORTS)
 
     @classmethod
@@ -52,5 +51,5 @@ class Store:
 
     def compact(self) -> None:
         """Merge the batches that many small loads have left. No load may run meanwhile."""
-        for table in (self.headlines, self.quarantine, self.load_log):
-            table.compact()
+        self.headlines.compact()
+        self.quarantine.compact()

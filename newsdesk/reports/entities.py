@@ -16,7 +16,9 @@ from newsdesk.operators.spans import number_runs, slot_spans, span_totals
 _ENTITY = ["kind", "lemma"]
 
 
-def top_entities_by_country_week(headlines: DataFrame, outlets: DataFrame, k: int = 10) -> DataFrame:
+def top_entities_by_country_week(
+    headlines: DataFrame, outlets: DataFrame, k: int = 10
+) -> DataFrame:
     """The ``k`` names of each kind in most headlines, per UTC week and outlet country."""
     group = ["week", "country", "kind"]
     located = join_outlets(headlines, outlets, "country")

@@ -71,7 +71,8 @@ def approx_frequent_entities(headlines: DataFrame, share: float = 0.001) -> Data
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_mentions").alias("n_mentions"),
     )
-    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    most_that_can_pass = F.lit(math.ceil(2 / share))
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_can_pass)
     return (
         merged.select("n_mentions", F.inline(heaviest))
         .where(F.col("count") >= 0.75 * share * F.col("n_mentions"))

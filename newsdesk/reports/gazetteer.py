@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.mentions import mentions
-from newsdesk.operators.tagging import Gazetteer, extract_entities
+from newsdesk.operators.tagging import Gazetteer
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS
 
@@ -40,11 +40,11 @@ def gazetteer_gaps(headlines: DataFrame, entries: DataFrame, min_accounts: int =
 def evaluate_gazetteer(annotated: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Score dictionary tagging on all examples that somebody marked."""
     examples = annotated.where(F.col("spans").isNotNull())
-    offsets = token_rows(examples, "example_id")
+    offsets = token_rows(examples, ["example_id"])
     starts = offsets.select("example_id", "pos", "start_pos")
     ends = offsets.select("example_id", F.col("pos").alias("last"), "end_pos")
     found = (
-        extract_entities(examples, gazetteer, ["example_id"])
+        gazetteer.find(examples, ["example_id"])
         .withColumn("last", F.expr("pos + n_tokens - 1"))
         .join(starts, ["example_id", "pos"])
         .join(ends, ["example_id", "last"])

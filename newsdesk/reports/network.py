@@ -1,21 +1,16 @@
-"""What shared names connect: names to names, outlets to outlets, headlines to stories."""
+"""What shared names connect: names to names, and outlets to outlets."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.entities import entity_key, split_entity_key
-from newsdesk.functions.times import micros, micros_between, time_slot
 from newsdesk.graph.communities import louvain
-from newsdesk.graph.components import connected_components
 from newsdesk.graph.pagerank import pagerank
 from newsdesk.operators.mentions import mentions
-from newsdesk.operators.pairs import co_mentions, name_sets, pair_tiles, unfold_tiles
+from newsdesk.operators.pairs import co_mentions
 from newsdesk.operators.similarity import cosine_similarities
-from newsdesk.operators.spans import slot_spans
 from newsdesk.operators.staging import broadcast_if_small, materialize
 
 
@@ -43,7 +38,7 @@ def entity_co_mentions(headlines: DataFrame, min_together: int = 2) -> DataFrame
 def entity_centrality(headlines: DataFrame) -> DataFrame:
     """The PageRank of each name, with the number of shared headlines as the weight of a link."""
     ranked = pagerank(co_mentions(headlines))
-    return ranked.select(*split_entity_key("node"), "n_neighbours", "score")
+    return ranked.select(*split_entity_key("name"), "n_neighbours", "score")
 
 
 def entity_communities(headlines: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -54,11 +49,11 @@ def entity_communities(headlines: DataFrame, resolution: float = 1.0) -> DataFra
     """
     members = materialize(louvain(co_mentions(headlines), resolution))
     groups = members.groupBy("community").agg(
-        F.max_by("node", F.struct("strength", "node")).alias("leader"),
+        F.max_by("name", F.struct("strength", "name")).alias("leader"),
         F.count("*").alias("n_members"),
     )
     return members.join(broadcast_if_small(groups), "community").select(
-        *split_entity_key("node"), "strength", F.col("leader").alias("community"), "n_members"
+        *split_entity_key("name"), "strength", F.col("leader").alias("community"), "n_members"
     )
 
 
@@ -70,43 +65,3 @@ def outlet_agenda_similarity(headlines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     return cosine_similarities(profiles).withColumnsRenamed({"a": "account_a", "b": "account_b"})
-
-
-def story_clusters(headlines: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
-    """Give every headline its story: the smallest id in it, its size and its number of accounts.
-
-    Two headlines are linked if they share two names and lie within ``max_gap``. A story is all that
-    chains of links connect.
-    """
-    components = connected_components(_story_links(headlines, max_gap)).toDF("id", "component")
-    members = materialize(headlines.select("id", "account").join(components, "id", "left"))
-    linked = members.dropna(subset="component")
-    stories = linked.groupBy("component").agg(
-        F.min("id").alias("story_id"),
-        F.count("*").alias("n_headlines"),
-        F.count_distinct("account").alias("n_accounts"),
-    )
-    in_stories = linked.join(broadcast_if_small(stories), "component").drop("component", "account")
-    alone = members.where(F.col("component").isNull()).select("id", "id", F.lit(1), F.lit(1))
-    return in_stories.union(alone)
-
-
-def _story_links(headlines: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Edges that connect exactly what the links connect, without comparing headlines in pairs.
-
-    Headlines that share a pair of names and a time slot as wide as ``max_gap`` are all linked, so
-    each gets one edge to the slot's smallest id. Two slots of a pair are linked if and only if the
-    end of one is close enough to the start of the next, which takes one more edge.
-    """
-    sightings = unfold_tiles(pair_tiles(name_sets(headlines, "id", "date")).hint("rebalance"))
-    in_order = Window.partitionBy("a", "b").orderBy("first_date")
-    is_close = micros_between(F.lag("last_date").over(in_order), "first_date") <= micros(max_gap)
-    slots = broadcast_if_small(
-        slot_spans(sightings, ["a", "b"], max_gap, F.min("id").alias("hub"))
-        .withColumn("previous_hub", F.when(is_close, F.lag("hub").over(in_order)))
-        .where((F.col("n_headlines") > 1) | F.col("previous_hub").isNotNull())
-        .select("a", "b", time_slot("first_date", max_gap).alias("slot"), "hub", "previous_hub")
-    )
-    within = sightings.withColumn("slot", time_slot("date", max_gap)).join(slots, ["a", "b", "slot"])
-    edges = within.select("hub", "id").union(slots.select("hub", "previous_hub")).toDF("a", "b")
-    return edges.where(F.col("a") != F.col("b")).distinct()

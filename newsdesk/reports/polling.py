@@ -72,7 +72,7 @@ def new_posts_per_account(fetched: DataFrame, headlines: DataFrame) -> DataFrame
 
 
 def posts_missed_by_polling(fetched: DataFrame, headlines: DataFrame) -> DataFrame:
-    """Unstored posts of stored accounts that a walk stopping at the first old post never reaches."""
+    """Unstored posts of stored accounts that a walk down to the first old post never reaches."""
     walked = walk_timelines(fetched, latest_per_account(headlines))
     posts = (
         walked.dropna(subset=["id", "date", "since"])
@@ -147,5 +147,7 @@ def marker_damage_audit(fetched: DataFrame) -> DataFrame:
         .withColumn("remainder", F.regexp_replace("word", marker, ""))
         .where(~F.col("remainder").isin("", F.col("word")))
         .groupBy("word", "remainder")
-        .agg(F.count_distinct("id").alias("n_posts"), F.count_distinct("account").alias("n_accounts"))
+        .agg(
+            F.count_distinct("id").alias("n_posts"), F.count_distinct("account").alias("n_accounts")
+        )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.reports import (
+    audits,
     content,
     engagement,
     entities,
@@ -17,6 +18,7 @@ from newsdesk.reports import (
     gazetteer,
     network,
     polling,
+    stories,
     volume,
 )
 from newsdesk.schemas import (
@@ -25,6 +27,7 @@ from newsdesk.schemas import (
     GAZETTEER,
     HEADLINES,
     LANDED_POSTS,
+    LEGACY_HEADLINES,
     OUTLETS,
 )
 from newsdesk.sources.dataset import read_table, spread
@@ -130,6 +133,24 @@ def landing_quality_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.landing_quality_by_cycle(spread(read_table(spark, data_dir, LANDED_POSTS)))
 
 
+def reconcile_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every landed line: would an increment add it, and if not, why not?"""
+    lines = spread(read_table(spark, data_dir, LANDED_POSTS))
+    headlines = read_table(spark, data_dir, HEADLINES)
+    return audits.reconcile_landed_lines(lines, headlines, read_table(spark, data_dir, OUTLETS))
+
+
+def edited_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the posts whose headline an outlet changed after it was first fetched."""
+    return audits.edited_headlines(spread(read_table(spark, data_dir, FETCHED_POSTS)))
+
+
+def legacy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show before an import where the older store disagrees with the current one."""
+    legacy = read_table(spark, data_dir, LEGACY_HEADLINES)
+    return audits.legacy_conflicts(legacy, read_table(spark, data_dir, HEADLINES))
+
+
 def cleaning_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many posts each cleaning step changes, and how much text it removes."""
     return polling.cleaning_step_effects(spread(read_table(spark, data_dir, FETCHED_POSTS)))
@@ -241,7 +262,7 @@ def outlet_agenda_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group headlines across outlets into stories, through the names they share."""
-    return network.story_clusters(read_table(spark, data_dir, HEADLINES))
+    return stories.story_clusters(read_table(spark, data_dir, HEADLINES))
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:

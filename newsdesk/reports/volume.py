@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
-from zoneinfo import ZoneInfo
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import ascii_lower
-from newsdesk.functions.times import calendar_day, hour_of_day, micros_between, whole_seconds
+from newsdesk.functions.times import (
+    calendar_day,
+    day_bounds,
+    hour_of_day,
+    micros_between,
+    whole_seconds,
+)
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.ranking import last_per_group
 from newsdesk.operators.spans import longest_gaps
@@ -17,21 +22,9 @@ from newsdesk.operators.spans import longest_gaps
 LOCAL_ZONE = "Europe/Brussels"
 
 
-def published_on(headlines: DataFrame, day: date | None = None, zone: str = "UTC") -> DataFrame:
-    """Keep the headlines of one calendar day in a time zone, by default today's.
-
-    The day becomes a range of instants that reaches the scan. Rows that come with the store's
-    ``day`` partition column are read from the one or two folders that the range touches.
-    """
-    clock = ZoneInfo(zone)
-    day = day or datetime.now(clock).date()
-    start, end = (
-        datetime.combine(bound, time.min, clock).astimezone(timezone.utc)
-        for bound in (day, day + timedelta(days=1))
-    )
-    if "day" in headlines.columns:
-        last_day = (end - timedelta.resolution).date()
-        headlines = headlines.where(F.col("day").between(start.date(), last_day))
+def published_on(headlines: DataFrame, day: date, zone: str = "UTC") -> DataFrame:
+    """Keep the headlines of one calendar day, as a range of instants that reaches the scan."""
+    start, end = day_bounds(day, zone)
     return headlines.where((F.col("date") >= start) & (F.col("date") < end))
 
 
@@ -42,8 +35,9 @@ def count_by_country(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
 
 
 def daily_country_report(
-    headlines: DataFrame, outlets: DataFrame, day: date | None = None, zone: str = "UTC"
+    headlines: DataFrame, outlets: DataFrame, day: date, zone: str = "UTC"
 ) -> DataFrame:
+    """Count the headlines published on one calendar day per outlet country."""
     return count_by_country(published_on(headlines, day, zone), outlets)
 
 
@@ -79,8 +73,10 @@ def outlet_volume_rollup(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
     return rows.select("depth", *levels, "n_outlets", "n_active", "n_headlines")
 
 
-def publishing_rhythm(headlines: DataFrame, outlets: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each outlet category's headlines per local weekday (1 is Monday) and hour, and their share."""
+def publishing_rhythm(
+    headlines: DataFrame, outlets: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Each category's headlines per local weekday (1 is Monday) and hour, and their share."""
     weekday_no = (F.weekday(calendar_day("date", zone)) + 1).alias("weekday_no")
     hourly = (
         join_outlets(headlines, outlets, "category")

@@ -23,6 +23,10 @@ class FileSystem:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with at least one wildcard."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -21,6 +21,8 @@ COLUMN_TYPES = {
     "postgresql": {"bigint": "BIGINT", "int": "INT", "string": "TEXT", "timestamp": "TIMESTAMPTZ"},
     "derby": {"bigint": "BIGINT", "int": "INT", "string": "CLOB", "timestamp": "TIMESTAMP"},
 }
+# Derby cannot index its long text type, so a text in a key gets the longest short one.
+KEY_TYPES = {"CLOB": "VARCHAR(32672)"}
 ROWS_PER_ROUND_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
@@ -58,8 +60,8 @@ class Database:
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None)
-            if not found.next():
+            catalog = connection.getMetaData()
+            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
                 statement = create_table_statement(spec, self.url.split(":")[1])
                 connection.createStatement().executeUpdate(statement)
 
@@ -98,7 +100,8 @@ class Database:
         return reader.load().select(*spec.columns)
 
     def _insert(self, rows: DataFrame, spec: TableSpec) -> None:
-        ranges = rows.repartitionByRange(self.connections, *spec.key).sortWithinPartitions(*spec.key)
+        key = spec.key
+        ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
         writer = ranges.write.option("batchsize", ROWS_PER_ROUND_TRIP)
         writer.jdbc(self.url, f'"{spec.name}"', mode="append", properties=self.properties)
 
@@ -113,10 +116,12 @@ class Database:
 
 
 def create_table_statement(spec: TableSpec, dialect: str) -> str:
-    types = COLUMN_TYPES[dialect]
-    columns = [
-        f'"{name}" {types[sql_type]}{" NOT NULL" if name in spec.required else ""}'
-        for name, sql_type in spec.columns.items()
-    ]
+    def column(name: str) -> str:
+        sql_type = COLUMN_TYPES[dialect][spec.columns[name]]
+        if name in spec.key:
+            sql_type = KEY_TYPES.get(sql_type, sql_type)
+        return f'"{name}" {sql_type}{" NOT NULL" if name in spec.required else ""}'
+
+    columns = ", ".join(map(column, spec.columns))
     key = ", ".join(f'"{name}"' for name in spec.key)
-    return f'CREATE TABLE "{spec.name}" ({", ".join(columns)}, PRIMARY KEY ({key}))'
+    return f'CREATE TABLE "{spec.name}" ({columns}, PRIMARY KEY ({key}))'

@@ -12,6 +12,7 @@ A table has one writer at a time, on a file system that renames folders atomical
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,33 +49,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned frame."""
-        return self.read_with_partitions().select(*self.spec.columns)
+        return self.read_with_partitions().drop(*self._partitions)
 
     def read_with_partitions(self) -> DataFrame:
         """The rows with their ``batch`` and, if any, ``day``. A filter on those skips folders."""
         version, batches = self._current()
-        schema = f"{self.spec.ddl}, batch string{', day date' if self.spec.day_of else ''}"
-        folders = [self._version_folder(version)] if batches else []
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._scan(version, [""] if batches else [])
 
     def read_batches(self, *labels: str) -> DataFrame:
         """The rows that were appended under ``labels``, without listing the rest of the table."""
         version, batches = self._current()
-        base = self._version_folder(version)
-        folders = [f"{base}/{batch}" for batch in batches if _label(batch) in labels]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", base)
-        return reader.parquet(*folders).select(*self.spec.columns)
+        chosen = [batch for batch in batches if _label(batch) in labels]
+        return self._scan(version, chosen).drop(*self._partitions)
 
     def append(self, rows: DataFrame, label: str = "append") -> None:
         """Add rows as one batch, matching columns by name."""
         self.publish(self.stage(rows), label)
 
-    def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append unless the table has a batch with this label, as it does on a replay."""
-        if label not in self.labels():
-            self.append(rows, label)
+    def append_once(self, rows: DataFrame, label: str) -> bool:
+        """Append unless a batch has this label already, as on a replay. Tells whether it did."""
+        if label in self.labels():
+            return False
+        self.append(rows, label)
+        return True
 
     def replace(self, rows: DataFrame, label: str = "replace") -> None:
         """Start a new version that holds only ``rows``, which may derive from the old version."""
@@ -92,8 +89,10 @@ class Table:
         typed = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type})" for name, sql_type in columns])
         if self.spec.day_of:
             # Rebalancing gives each day a few full files, and a very busy day several writers.
-            dated = typed.withColumn("day", calendar_day(self.spec.day_of))
-            dated.hint("rebalance", "day").write.partitionBy("day").parquet(staged)
+            # Files sorted by key let a search for a range of keys skip most of their pages.
+            dated = typed.withColumn("day", calendar_day(self.spec.day_of)).hint("rebalance", "day")
+            ordered = dated.sortWithinPartitions("day", *self.spec.key)
+            ordered.write.partitionBy("day").parquet(staged)
         else:
             typed.write.parquet(staged)
         return staged
@@ -103,6 +102,19 @@ class Table:
         version, batches = self._current()
         self._commit(staged, version, len(batches) + 1, label)
 
+    @property
+    def _partitions(self) -> dict[str, str]:
+        return {"batch": "string", "day": "date"} if self.spec.day_of else {"batch": "string"}
+
+    def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
+        """Read some folders inside a version, with the partition columns."""
+        base = self._version_folder(version)
+        partitions = ", ".join(f"{name} {sql_type}" for name, sql_type in self._partitions.items())
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {partitions}")
+        if folders:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders])
+
     def _commit(self, staged: str, version: int, batch_no: int, label: str) -> None:
         self._files.move(staged, f"{self._version_folder(version)}/batch={batch_no:09d}-{label}")
 
@@ -128,19 +140,26 @@ class Table:
 class UpsertTable(Table):
     """A keyed table in which a newer batch's row takes the place of older ones with its key.
 
-    Appending is thus an upsert whose cost follows the batch and not the table.
+    Appending is thus an upsert whose cost follows the batch and not the table. With
+    ``max_batches`` the batches are merged whenever there are that many, so reading stays cheap.
     """
 
-    max_batches = 100
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, max_batches: int | None = None
+    ) -> None:
+        super().__init__(spark, root, spec)
+        self.max_batches = max_batches
 
     def read(self) -> DataFrame:
-        newest = last_per_group(self.read_with_partitions(), self.spec.key, ["batch"])
-        return newest.select(*self.spec.columns)
+        return self.newest(self.read_with_partitions())
+
+    def newest(self, history: DataFrame) -> DataFrame:
+        """Reduce rows of :meth:`read_with_partitions` to the newest for each key."""
+        return last_per_group(history, self.spec.key, ["batch"]).drop(*self._partitions)
 
     def append(self, rows: DataFrame, label: str = "append") -> None:
-        """Upsert rows. Now and then the batches are merged, so that reading stays cheap."""
         super().append(rows, label)
-        if len(self.labels()) >= self.max_batches:
+        if self.max_batches and len(self.labels()) >= self.max_batches:
             self.compact()
 
     def compact(self) -> None:

@@ -42,7 +42,7 @@ class BurstDetector:
     def __init__(
         self, spark: SparkSession, root: str, max_gap: timedelta = timedelta(minutes=10)
     ) -> None:
-        self.runs = UpsertTable(spark, root, POSTING_RUNS)
+        self.runs = UpsertTable(spark, root, POSTING_RUNS, runner.BATCHES_PER_COMPACTION)
         self.max_gap = max_gap
 
     def start(
@@ -60,14 +60,24 @@ class BurstDetector:
         )
         if not seen["n_rows"]:
             return
-        in_reach = F.unix_micros("last_date") >= seen["start"] - micros(self.max_gap)
-        old = materialize(self.bursts(min_headlines=1).where(in_reach))
+        old = materialize(self._runs_ending_from(seen["start"] - micros(self.max_gap)))
         merged = (
             number_runs(slots.unionByName(old), ["account"], self.max_gap)
             .groupBy("account", "run_no")
             .agg(*span_totals())
         )
         key = list(POSTING_RUNS.key)
-        compared = merged.join(old.select(*key, F.col("n_headlines").alias("n_old")), key, "full")
-        changed = compared.fillna(0).where(F.col("n_headlines") != F.col("n_old"))
+        before = old.withColumnsRenamed({"last_date": "old_last_date", "n_headlines": "n_old"})
+        changed = (
+            merged.join(before, key, "full")
+            .fillna(0)
+            .where(F.col("n_headlines") != F.col("n_old"))
+            .withColumn("last_date", F.coalesce("last_date", "old_last_date"))
+        )
         self.runs.append_once(changed, label)
+
+    def _runs_ending_from(self, unix_micros: int) -> DataFrame:
+        """A run's end never moves back, so the scan can drop old rows before they are merged."""
+        in_reach = F.col("last_date") >= F.timestamp_micros(F.lit(unix_micros))
+        current = self.runs.newest(self.runs.read_with_partitions().where(in_reach))
+        return current.where(F.col("n_headlines") > 0)

@@ -60,7 +60,7 @@ def start_daily_counts(
         .groupBy(calendar_day("date").alias("day"), "country")
         .agg(F.count("*").alias("n_headlines"))
     )
-    return runner.start(counts, table.append_once, checkpoint, every)
+    return _start_upserts(counts, table, checkpoint, every)
 
 
 def start_entity_windows(
@@ -84,7 +84,7 @@ def start_entity_windows(
         .where(F.col("n_headlines") >= min_headlines)
         .withColumn("window_start", F.col("window.start"))
     )
-    return runner.start(windows, table.append_once, checkpoint, every)
+    return _start_upserts(windows, table, checkpoint, every)
 
 
 def start_latest_engagement(
@@ -112,4 +112,15 @@ def start_latest_engagement(
         *[f"last.{column}" for column in COUNT_COLUMNS],
         (F.col("last.likes").cast("bigint") - F.col("first.likes")).alias("likes_gained"),
     )
-    return runner.start(latest, table.append_once, checkpoint, every)
+    return _start_upserts(latest, table, checkpoint, every)
+
+
+def _start_upserts(
+    totals: DataFrame, table: UpsertTable, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    def upsert(changed: DataFrame, label: str) -> None:
+        if not table.append_once(changed, label):
+            # The table has this replayed batch, but Spark's state advances only if it is computed.
+            changed.write.format("noop").mode("append").save()
+
+    return runner.start(totals, upsert, checkpoint, every)

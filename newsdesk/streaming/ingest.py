@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from newsdesk.operators.marks import plan_accounts
 from newsdesk.operators.staging import broadcast_if_small
-from newsdesk.operators.tagging import Gazetteer
-from newsdesk.plans.load import commit_batch, prepare_batch
+from newsdesk.operators.tagging import Tagger
+from newsdesk.plans.delivery import Delivery
+from newsdesk.plans.load import commit_batch, polled_marks, prepare_batch
 from newsdesk.plans.store import Store
 from newsdesk.schemas import TableSpec
 from newsdesk.sources.table import Table
@@ -20,7 +20,7 @@ POLLED_ACCOUNTS = TableSpec("polled_accounts", {"account": "string"}, key=("acco
 def start_ingest(
     store: Store,
     outlets: DataFrame,
-    gazetteer: Gazetteer,
+    tagger: Tagger,
     lines: DataFrame,
     checkpoint: str,
     every: str | None = None,
@@ -35,12 +35,12 @@ def start_ingest(
     """
     polled = Table(store.spark, checkpoint, POLLED_ACCOUNTS)
     if not polled.exists():
-        polled.append(plan_accounts(store.headlines.read(), outlets).where("polled"))
+        polled.append(polled_marks(store, outlets))
     accounts = broadcast_if_small(polled.read())
 
-    def load(batch: DataFrame, label: str) -> None:
-        stored = store.headlines.read()
-        commit_batch(store, prepare_batch(store, stored, batch, accounts, gazetteer, _polled, label))
+    def load(arrived: DataFrame, label: str) -> None:
+        batch = prepare_batch(store, Delivery.of(arrived), accounts, tagger, _polled, label)
+        commit_batch(store, batch)
 
     return runner.start(lines, load, checkpoint, every)
 

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# A table that every micro-batch reads and writes is compacted when it has this many batches.
+BATCHES_PER_COMPACTION = 100
+
 
 def start(
     stream: DataFrame,

@@ -50,12 +50,14 @@ class MarkFilter:
     def __init__(self, spark: SparkSession, root: str, first_marks: DataFrame) -> None:
         """``first_marks`` has ``account, since``; it is ignored if ``root`` holds marks already."""
         self.passed = Table(spark, root, PASSED_POSTS)
-        self.marks = UpsertTable(spark, root, MARKS)
+        self.marks = UpsertTable(spark, root, MARKS, runner.BATCHES_PER_COMPACTION)
         if not self.marks.exists():
             unseen = {"cycle_no": F.lit(None), "latest": F.lit(None)}
             self.marks.append(first_marks.withColumns(unseen), "start")
 
-    def start(self, fetched: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, fetched: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         columns = [name for name in PASSED_POSTS.columns if name != "since"]
         dated = fetched.dropna(subset=["id", "date"]).select(*columns)
         return runner.start(dated, self.handle, checkpoint, every)
@@ -72,7 +74,7 @@ class MarkFilter:
         self.marks.append_once(last_per_group(cycles, ["account"], ["cycle_no"]), label)
 
     def _marks_by_cycle(self, posts: DataFrame) -> DataFrame:
-        """A post that fails is older than the mark, so the mark is a running maximum of all dates."""
+        """A post that fails is older than the mark, so the mark is the dates' running maximum."""
         dates = posts.select("account", "cycle_no", F.col("date").alias("latest"))
         cycles = (
             dates.unionByName(self.marks.read(), allowMissingColumns=True)

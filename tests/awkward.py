@@ -17,10 +17,10 @@ ACCOUNTS = ["krant"] * 4 + ["Krant", "KRANT", "007", "_radio", "wereld", "los",
 LEMMAS = ["Gent"] * 4 + ["gent", "", "a:b", "Den Haag", 'q"\\{,}', "NULL", "😀", "～", None]
 WORDS = [
     *[name["surface"] for name in NAMES],
-    *["Den Haag", "Sint - Jan", "Universiteit", "STORMwind", "vaccin", "Oliver", "LIVEblog"],
+    *["Den\N{NBSP}Haag", "Sint - Jan", "Universiteit", "STORMwind", "vaccin", "Oliver", "LIVEblog"],
     *["#Storm", "#storm#x", "a#b", "#İΣ", "#𝐀", "𝐀#b", "RT", "FAV", ":-)", ";D)", "@wie", "|"],
     *["[a b]", "[open", "https://t.example/x", "--x.example/a", "WWW.a", '"', ",", "\\", "😀"],
-    *["\n", "\r\n", "\r", "\t", "\x0b", " ", "\x85", "Premiums", "breakinglive"],
+    *["\n", "\r\n", "\r", "\t", "\x0b", "\N{LINE SEPARATOR}", "\x85", "Premiums", "breakinglive"],
 ]
 WORDINGS = ["Een twee, drie vier!", "een TWEE drie  vier", "één twee drie vier", "te kort", ""]
 MEDIA = [
@@ -29,12 +29,15 @@ MEDIA = [
     *['{"type": "photo"}', '[{"type": "none"}]', "[null]", '[{"type": null}]'],
 ]
 LIST_TEXTS = [
-    *[None, "{}", "{a}", '{"a b",NULL,null,"NULL",""}', '{"\\"\\\\\\x"}', '{"a\nb"}', "{é }"],
+    *[None, "{}", "{a}", '{"a b",NULL,null,"NULL",""}', '{"\\"\\\\\\x"}', '{"a\nb"}'],
+    "{é\N{NBSP}}",
     *["", "{", "{a,}", "{,}", "{a b}", '{"a"b}', "{{a}}", " {a}", "{a}\n", '{"a}', "a"],
 ]
 HEADER = "outlet,outlet_id,account,category,importance,country\n"
 FILES = {
-    "a/1.csv": HEADER + "'De, ''Krant''',1,krant,daily,national,zuid\r\n\r\nNieuw,x,nieuw,tv,local,z",
+    "a/1.csv": (
+        HEADER + "'De, ''Krant''',1,krant,daily,national,zuid\r\n\r\nNieuw,x,nieuw,tv,local,z"
+    ),
     "a/B.csv": HEADER + 'Eerder,-2,nieuw,tv,local,z,extra\n"Q",,q, tv ,local,z\n',
     "_b/.c.csv.gz": HEADER + "007,,007,daily,national,noord\n",
     "b/é+%41:[x].csv.bak": HEADER + "Los,99999999999999999999,los,tv,local,z\n",
@@ -54,7 +57,9 @@ def awkward_tables(seed=7):
         return chance.choices(values, k=chance.randint(0, most))
 
     def text():
-        return pick(WORDINGS) if chance.random() < 0.3 else pick([" ", " ", ""]).join(some(WORDS, 8))
+        if chance.random() < 0.3:
+            return pick(WORDINGS)
+        return pick([" ", " ", ""]).join(some(WORDS, 8))
 
     def count():
         return pick([None, 0, 0, 1, 2, 7, -3, MAX_INT])

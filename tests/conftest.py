@@ -23,13 +23,13 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC, so that a result which depends on it shows."""
+    """A session that retries a task once, in a time zone that no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,6 +1,7 @@
 """Builders for small tables. All posts, outlets and names here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -92,6 +93,32 @@ NAMES = [
 ]
 
 
+def marked_examples(n_examples):
+    """Headlines about invented towns and people, with their names marked, and a few odd rows."""
+    chance = random.Random(1)
+
+    def word(ending=""):
+        syllables = chance.choices(["ba", "lo", "mer", "stu", "kwi", "ren"], k=4)
+        return "".join(syllables).title() + ending
+
+    def example(n):
+        town = chance.choice(["Gent", *map(word, ["dam", "dam", "gem", "gem"])])
+        before, name, label, after = chance.choice(
+            [
+                ("Brand in ", town, "GPE", " geblust"),
+                ("😀 ", town, "GPE", " viert feest"),
+                ("Volgens ", f"{word()} de {word('mans')}", "PERSON", ": geen nieuws"),
+            ]
+        )
+        span = {"start_pos": len(before), "end_pos": len(before + name), "label": label}
+        return n, n % 4 == 0, before + name + after, [{**span, "lemma": name}]
+
+    bad_marks = [None, {"label": "GPE"}, {"start_pos": 2, "end_pos": 99, "label": "GPE"}]
+    odd = [(-1, False, "Gent", None), (-2, False, "geen", bad_marks), (-3, True, "", [])]
+    rows = [*map(example, range(n_examples)), *odd]
+    return [dict(zip(["example_id", "held_out", "headline", "spans"], row)) for row in rows]
+
+
 def write_files(folder, contents):
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

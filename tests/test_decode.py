@@ -15,7 +15,7 @@ def with_raw(key, text):
 # Made up for the test: each line is corrupted on purpose, or only looks as if it were.
 VERDICTS = {
     "bad_json": [
-        *[None, "", " ", "null", "3", '"x"', "[]", f"[{GOOD}]", GOOD[:-1], "﻿" + GOOD],
+        *[None, "", " ", "null", "3", '"x"', "[]", f"[{GOOD}]", GOOD[:-1], "\N{BOM}" + GOOD],
         *[GOOD + tail for tail in ("x", ",", ",1", "]", ",1]", "}", GOOD, "," + GOOD, "\x0b")],
         GOOD.replace('"', "'"),
         *[with_raw("extra", text) for text in ("NaN", "01", "+1", "1.", '"\t"', r'"\x"', "[1,]")],
@@ -38,7 +38,7 @@ VERDICTS = {
     ],
     None: [
         f" \t{GOOD}\r\n",
-        GOOD.replace('"id"', r'"id"'),
+        GOOD.replace('"id"', r'"\u0069d"'),
         '{"id": "first", "likeCount": {}, ' + GOOD[1:],
         with_raw("extra", '{"id": "x", "id": 1e400}'),
         with_raw("likeCount", "-0"),

@@ -27,7 +27,8 @@ def test_on_awkward_rows_and_with_nothing_small_enough_to_broadcast(
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
-    return write_dataset(spark, tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
+    tables = dict.fromkeys(awkward_tables(), [])
+    return write_dataset(spark, tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.mark.parametrize(
@@ -41,6 +42,7 @@ def empty_dir(spark, tmp_path_factory):
         "ingest_increment",
         "outlet_agenda_similarity",
         "outlet_volume_rollup",
+        "run_update_cycles",
         "story_clusters",
         "stream_ingest",
     ],

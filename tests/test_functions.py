@@ -50,7 +50,8 @@ def test_local_days_and_hours_follow_daylight_saving(spark):
     ]
 
     def day_and_hour(value):
-        return F.struct(calendar_day(value, zone).alias("day"), hour_of_day(value, zone).alias("hour"))
+        day, hour = calendar_day(value, zone), hour_of_day(value, zone)
+        return F.struct(day.alias("day"), hour.alias("hour"))
 
     clocks = [value.astimezone(ZoneInfo(zone)) for value in values]
     expected = [{"day": clock.date(), "hour": clock.hour} for clock in clocks]

@@ -32,7 +32,8 @@ def test_the_walk_stops_at_an_old_post_where_the_filter_looks_past_it(spark):
 def test_both_rules_agree_on_a_feed_that_is_newest_first(spark, hours):
     posts = timeline(spark, [at(hours=hour) for hour in sorted(hours, reverse=True)])
     walked = take_until_stale(posts, mark_at_ten(spark))
-    assert tuples(walked, "feed_pos") == tuples(posts_since_mark(posts, mark_at_ten(spark)), "feed_pos")
+    filtered = posts_since_mark(posts, mark_at_ten(spark))
+    assert tuples(walked, "feed_pos") == tuples(filtered, "feed_pos")
 
 
 def test_listed_accounts_are_polled_only_while_the_store_is_empty(spark):

@@ -1,11 +1,15 @@
 """What the store's jobs do when they are run again, fail, or are cut short."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from newsdesk.models.pretrained import PretrainedTagger
 from newsdesk.operators.constraints import ConstraintViolation
+from newsdesk.operators.enrich import enrich_posts
 from newsdesk.plans import load
 from newsdesk.plans.cycles import run_cycles
+from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import backfill, load_increment, prepare_increment
 from newsdesk.plans.maintenance import import_legacy, retag
 from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
@@ -48,32 +52,55 @@ def ids(store):
 
 def test_an_increment_reports_what_it_adds_and_adds_it_once(store, inputs):
     batch = load_increment(store, *inputs)
-    assert (batch.n_lines, batch.n_rejected, batch.n_added) == (9, 1, 4)
+    assert (batch.delivery.n_lines, batch.delivery.n_rejected, batch.n_added) == (9, 1, 4)
     added = tuples(store.headlines.read_batches(batch.label), "id", "headline")
     assert added == [(3, "at the mark"), (5, "first seen"), (6, "late"), (8, "newest")]
 
     assert load_increment(store, *inputs).n_added == 0
     assert store.headlines.labels() == ["start", batch.label]
-    assert tuples(store.load_log.read(), "account", "n_added") == [("krant", 4), ("stil", 0)]
+    assert tuples(batch.added_per_account()) == [("krant", 4), ("stil", 0)]
+    recorded = [(batch.label, "krant", 4), ("start", "krant", 1), ("start", "stil", 1)]
+    assert tuples(store.headlines.added_per_batch()) == recorded
     assert tuples(store.quarantine.read()) == [(7, "krant", "bad_json", "{")]
 
 
 def test_half_written_rows_move_no_mark(spark, store, inputs):
-    store.headlines.stage(prepare_increment(store, *inputs).rows.where("headline = 'newest'"))
+    lines, outlets, gazetteer = inputs
+    batch = prepare_increment(store, Delivery.of(lines), outlets, gazetteer)
+    store.headlines.stage(batch.rows.where("headline = 'newest'"))
     restarted = Store(spark, store.root)
     load_increment(restarted, *inputs)
     assert ids(restarted) == [1, 2, 3, 5, 6, 8]
 
 
-def test_a_load_that_fails_its_checks_writes_no_headline(store, inputs, monkeypatch):
-    enrich = load.enrich_posts
-    monkeypatch.setattr(load, "enrich_posts", lambda *args: enrich(*args).withColumn("id", F.lit(9)))
+def test_tasks_that_are_lost_and_run_again_change_no_row_and_no_count(store, inputs):
+    def model_that_dies_once(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return [[("GPE", text)] for text in texts]
+
+    lines, outlets, _ = inputs
+    batch = load_increment(store, lines, outlets, PretrainedTagger(lambda: model_that_dies_once))
+    assert batch.n_added == 4 and ids(store) == [1, 2, 3, 5, 6, 8]
+
+
+def test_a_stored_id_is_known_under_any_account_and_date(spark, store, inputs):
+    lines = frame(spark, LANDED_POSTS, [line(1, "krant", payload(2, at(days=400)))])
+    assert load_increment(store, lines, *inputs[1:]).n_added == 0
+
+
+def test_a_load_that_fails_its_checks_writes_nothing(store, inputs, monkeypatch):
+    def enrich_with_one_id(*args):
+        return enrich_posts(*args).withColumn("id", F.lit(9))
+
+    monkeypatch.setattr(load, "enrich_posts", enrich_with_one_id)
     with pytest.raises(ConstraintViolation):
         run_cycles(store, *inputs)
-    assert ids(store) == [1, 2] and not store.cycle_reports.exists()
+    assert ids(store) == [1, 2]
+    assert not store.quarantine.exists() and not store.cycle_reports.exists()
 
 
-def test_cycles_go_on_after_a_crash_between_a_load_and_its_report(spark, store, inputs, monkeypatch):
+def test_cycles_go_on_after_a_crash_between_load_and_report(spark, store, inputs, monkeypatch):
     def crash(*_):
         raise InterruptedError
 
@@ -137,7 +164,8 @@ def test_setup_refuses_bad_files_whole_and_can_be_repeated(spark, store, tmp_pat
 
 
 def test_merging_the_same_lists_again_writes_nothing(spark, store, tmp_path):
-    store.outlets.append(frame(spark, OUTLETS, [outlet("a", outlet_id=1), outlet("b"), outlet("c")]))
+    listed = [outlet("a", outlet_id=1), outlet("b"), outlet("c")]
+    store.outlets.append(frame(spark, OUTLETS, listed))
     body = "".join(f"{name.upper()},,{name},daily,national,noord\n" for name in "abd")
     lists = outlet_lists(spark, tmp_path / "lists", new=body)
     assert tuples(merge_outlet_lists(store, lists), "account", "outlet_id", "outcome") == [

@@ -25,7 +25,7 @@ def test_all_roots_are_searched_for_names_that_contain_csv(spark, tmp_path):
 
 def test_odd_records_are_read_by_position(spark):
     body = "'a\nb''c',1, x ,d,e,'f'\r\n\r\n\n  \n,,\r\n#g, 2,'',h\r\ni\\,+3,j,k,l,m,extra"
-    files = table(spark, OUTLET_FILES.ddl, [("a/b.csv", f"﻿{HEADER}{body}")])
+    files = table(spark, OUTLET_FILES.ddl, [("a/b.csv", f"\N{BOM}{HEADER}{body}")])
     lists = read_packed_outlet_lists(files)
     assert tuples(lists, *OUTLETS.columns) == [
         (None, None, None, None, None, None),
@@ -55,7 +55,7 @@ def test_timelines_take_the_account_from_their_folder(spark, tmp_path):
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     chance = random.Random(1)
-    pieces = [*'a ,"\\\n\r\t#\x00\x85﻿😀', '""', "\r\n", "null", "\\N"]
+    pieces = [*'a ,"\\\n\r\t#\x00\x85\N{BOM}😀', '""', "\r\n", "null", "\\N"]
     texts = [None, *("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(5000))]
     rows = [headline(n, text=text, media=texts[-n]) for n, text in enumerate(texts)]
     headlines = frame(spark, HEADLINES, rows)

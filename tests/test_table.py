@@ -65,8 +65,7 @@ def test_a_created_table_is_plain_parquet_partitioned_by_day(spark, tmp_path):
 
 
 def test_upserts_survive_compaction_and_replay(spark, tmp_path):
-    target = UpsertTable(spark, str(tmp_path), NOTES)
-    target.max_batches = 3
+    target = UpsertTable(spark, str(tmp_path), NOTES, max_batches=3)
     for n in range(3):
         target.append_once(notes(spark, (0, f"v{n}"), (n + 1, "x")), f"batch-{n}")
     target.append_once(notes(spark, (0, "replayed")), "batch-2")

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from newsdesk.operators.enrich import enrich_posts
-from newsdesk.operators.tagging import Gazetteer, extract_entities
+from newsdesk.operators.tagging import Gazetteer
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS, FETCHED_POSTS, GAZETTEER, HEADLINES
 from tests.rows import frame, records, table, tuples
@@ -48,7 +48,9 @@ def brute_force(words, names):
     return [
         (start, length)
         for start, length in matches
-        if not any(s < start + length and start < s + n and (n, -s) > (length, -start) for s, n in matches)
+        if not any(
+            s < start + length and start < s + n and (n, -s) > (length, -start) for s, n in matches
+        )
     ]
 
 
@@ -61,7 +63,7 @@ def test_overlaps_are_settled_as_by_brute_force(spark, longest):
     entries = table(spark, GAZETTEER.ddl, [(" ".join(name), "GPE", "x") for name in names])
     rows = table(spark, "id int, headline string", list(enumerate(map(" ".join, texts))))
     expected = [(n, *match) for n, words in enumerate(texts) for match in brute_force(words, names)]
-    found = extract_entities(rows, Gazetteer.index(entries))
+    found = Gazetteer.index(entries).find(rows)
     assert tuples(found, "id", "pos", "n_tokens") == sorted(expected)
 
 
@@ -73,7 +75,7 @@ def test_an_empty_gazetteer_finds_nothing_and_keeps_every_row(spark):
 
 def test_token_offsets_count_code_points(spark):
     texts = table(spark, "id int, headline string", [(1, " 😀  Sint-Jan "), (2, " ")])
-    assert tuples(token_rows(texts, "id"), "start_pos", "end_pos", "token") == [
+    assert tuples(token_rows(texts, ["id"]), "start_pos", "end_pos", "token") == [
         (1, 2, "😀"),
         (4, 8, "Sint"),
         (8, 9, "-"),

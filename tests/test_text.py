@@ -48,7 +48,8 @@ def test_cleaning_examples(spark):
 
 
 def test_cleaning_equals_the_plain_steps_on_random_texts(spark):
-    pieces = [*"a1.-/ :;=)D[]|@_é😀\n\x0b\x85  K", " ", ".nl/", "www.", "HTTP://"]
+    pieces = [*"a1.-/ :;=)D[]|@_é😀\n\x0b\x85\xa0\N{EM SPACE}\N{KELVIN SIGN}", " ", " ", " "]
+    pieces += [".nl/", "www.", "HTTP://", "K"]
     pieces += ["RT", "FAV", "li", "ve", "LIVE", "blog", "brea", "king", "ing", "premium"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 14))) for _ in range(20_000)]
@@ -65,14 +66,21 @@ def test_cleaning_a_huge_word_takes_linear_time(spark, unit):
 
 def test_other_markers_can_spare_ordinary_words(spark):
     def careful(text):
-        return clean_headline(text, markers=r"(?i)\blive\b")
+        return clean_headline(text, marker_words=r"\blive\b")
 
     assert evaluate(spark, careful, ["LIVE Liverpool"]) == [" Liverpool"]
 
 
 def test_tokens_are_alphanumeric_runs_and_single_other_characters(spark):
-    found = evaluate(spark, tokens, ["Sint-Jan's 2e!! 😀", "café", " ", None])
-    assert found == [["Sint", "-", "Jan", "'", "s", "2e", "!", "!", "😀"], ["cafe", "́"], [], None]
+    accent = "\N{COMBINING ACUTE ACCENT}"
+    expected = {
+        "Sint-Jan's 2e!! 😀": ["Sint", "-", "Jan", "'", "s", "2e", "!", "!", "😀"],
+        "caf\xe9": ["caf\xe9"],
+        f"cafe{accent}": ["cafe", accent],
+        " \N{NBSP}": [],
+        None: None,
+    }
+    assert evaluate(spark, tokens, list(expected)) == list(expected.values())
 
 
 @given(st.lists(st.text(st.characters(codec="utf-8")), min_size=20))
