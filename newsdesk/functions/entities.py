@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from newsdesk.schemas import ENTITY_LABELS
 
 
-def entities_by_label(entities: Column) -> dict[str, Column]:
-    """Sort an array of ``(label, lemma)`` structs into the seven lists, by column name.
+def entities_by_label(entities: str) -> dict[str, Column]:
+    """Sort a column of ``(label, lemma)`` arrays into the seven lists, by list name.
 
     The lists keep text order and repeats. Names with any other label are left out.
     """
-
-    def lemmas(label: str) -> Column:
-        return F.filter(entities, lambda entity: entity["label"] == label)["lemma"]
-
-    return {kind: lemmas(label) for kind, label in ENTITY_LABELS.items()}
+    return {
+        kind: F.expr(f"filter({entities}, entity -> entity.label = '{label}').lemma")
+        for kind, label in ENTITY_LABELS.items()
+    }
 
 
 def entity_count() -> Column:

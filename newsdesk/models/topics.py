@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.times import week_start
-from newsdesk.operators.staging import materialize_and_measure
+from newsdesk.operators.staging import materialize
 
 MAX_WORDS = 20_000
 # A word in more than this share of the headlines is a stock phrase and says nothing on the topic.
@@ -27,6 +27,8 @@ STOCK_WORD_SHARE = 0.02
 STOCK_WORD_HEADLINES = 12
 # All words of a text count, but together no more than this, so that long texts do not dominate.
 MAX_TEXT_WEIGHT = 3.0
+# A topic with less than this part of an even share holds leftovers, and is shared out again.
+MIN_TOPIC_SIZE = 0.3
 SMOOTHING = 0.1
 NO_TOPIC = 0
 
@@ -41,20 +43,24 @@ class TopicModel:
     def fit(
         cls,
         headlines: DataFrame,
-        n_topics: int = 16,
+        max_topics: int = 16,
         passes: int = 25,
         stock_word_share: float = STOCK_WORD_SHARE,
         seed: int = 1,
     ) -> TopicModel:
-        texts, measured = materialize_and_measure(headlines.select(_all_words().alias("words")))
-        most = max(stock_word_share * measured["n_rows"], STOCK_WORD_HEADLINES)
-        words = _choose_vocabulary(headlines, most)
+        """Learn from the distinct texts, so that much-copied news does not make its own topic."""
+        texts = materialize(headlines.select("headline").distinct())
+        most = max(stock_word_share * texts.count(), STOCK_WORD_HEADLINES)
+        words = _choose_vocabulary(texts, most)
         # Topics start nearly alike, so that they part along the data's strongest contrasts.
-        jitter = np.random.default_rng(seed).uniform(0.8, 1.2, (len(words), n_topics))
+        jitter = np.random.default_rng(seed).uniform(0.8, 1.2, (len(words), max_topics))
         model = cls(words["word"].combine_chunks(), words["count"].to_numpy()[:, None] * jitter)
-        for _ in range(passes if len(words) else 0):
-            model = model._refit(texts)
-        return model
+        if not len(words):
+            return model
+        numbered = materialize(texts.select(model._word_numbers().alias("numbers")))
+        for _ in range(passes):
+            model = model._refit(numbered)
+        return model._without_leftovers()._refit(numbered)
 
     def top_words(self, n_words: int = 8) -> list[str]:
         """Each topic's most frequent words, topic 1 first."""
@@ -65,12 +71,12 @@ class TopicModel:
         """Add each headline's ``topic_no``, from 1, or ``NO_TOPIC`` if it has no known word."""
 
         @F.arrow_udf("int")
-        def likeliest(words: pa.Array) -> pa.Array:
-            text, _, chances = self._chances(words)
-            has_words = np.bincount(text, minlength=len(words)) > 0
+        def likeliest(numbers: pa.Array) -> pa.Array:
+            text, _, chances = self._chances(numbers)
+            has_words = np.bincount(text, minlength=len(numbers)) > 0
             return pa.array(np.where(has_words, chances.argmax(axis=1) + 1, NO_TOPIC), pa.int32())
 
-        return headlines.withColumn("topic_no", likeliest(_all_words()))
+        return headlines.withColumn("topic_no", likeliest(self._word_numbers()))
 
     def weekly_mix(self, headlines: DataFrame) -> DataFrame:
         """Each account's headlines per UTC week and topic, with shares that sum to 1."""
@@ -83,52 +89,72 @@ class TopicModel:
         top_words = F.get(F.lit(["", *self.top_words()]), "topic_no")
         return counts.withColumns({"share": F.col("n_headlines") / total, "top_words": top_words})
 
-    def _refit(self, texts: DataFrame) -> TopicModel:
+    def _word_numbers(self) -> Column:
+        """The places in the vocabulary of a headline's known words."""
+        vocabulary = self.vocabulary
+
+        @F.arrow_udf("array<int>")
+        def look_up(words: pa.Array) -> pa.Array:
+            numbers = pc.index_in(pc.list_flatten(words), value_set=vocabulary)
+            text = _list_numbers(words)[np.asarray(numbers.is_valid())]
+            starts = np.searchsorted(text, np.arange(len(words) + 1))
+            return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), numbers.drop_null())
+
+        return look_up(_lower_case_words(F.lower("headline")))
+
+    def _without_leftovers(self) -> TopicModel:
+        """Keep the topics of some size, the largest first."""
+        sizes = self.counts.sum(axis=0)
+        kept = np.argsort(-sizes)[: np.count_nonzero(sizes >= MIN_TOPIC_SIZE * sizes.mean())]
+        return TopicModel(self.vocabulary, self.counts[:, kept])
+
+    def _refit(self, numbered: DataFrame) -> TopicModel:
         summed = (
-            texts.mapInArrow(self._expected_counts, "cell bigint, count double")
+            numbered.mapInArrow(self._expected_counts, "cell bigint, count double")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
             .toArrow()
         )
-        counts = np.zeros_like(self.counts)
+        counts = np.zeros(self.counts.shape)
         counts.flat[summed["cell"].to_numpy()] = summed["count"].to_numpy()
         return TopicModel(self.vocabulary, counts)
 
     def _expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros_like(self.counts)
+        counts = np.zeros(self.counts.shape)
         for batch in batches:
-            text, word, chances = self._chances(batch["words"])
+            text, word, chances = self._chances(batch["numbers"])
             np.add.at(counts, word, chances[text] * _word_weights(text))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 
-    def _chances(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _chances(self, numbers: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text and word number of every known word, and each text's chance of each topic."""
-        numbers = pc.index_in(pc.list_flatten(words), value_set=self.vocabulary)
-        lengths = pc.list_value_length(words).fill_null(0).to_numpy()
-        text = np.repeat(np.arange(len(words)), lengths)[np.asarray(numbers.is_valid())]
-        word = numbers.drop_null().to_numpy()
-
+        text, word = _list_numbers(numbers), pc.list_flatten(numbers).to_numpy()
         smoothed = self.counts + SMOOTHING
         topic_sizes = smoothed.sum(axis=0) + SMOOTHING
-        scores = np.tile(np.log(topic_sizes), (len(words), 1))
+        scores = np.tile(np.log(topic_sizes), (len(numbers), 1))
         np.add.at(scores, text, np.log(smoothed / topic_sizes)[word] * _word_weights(text))
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         return text, word, chances / chances.sum(axis=1, keepdims=True)
 
 
+def _list_numbers(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list that holds it."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def _word_weights(text: np.ndarray) -> np.ndarray:
     return np.minimum(1, MAX_TEXT_WEIGHT / np.bincount(text)[text])[:, None]
 
 
-def _choose_vocabulary(headlines: DataFrame, most_headlines: float) -> pa.Table:
+def _choose_vocabulary(texts: DataFrame, most_headlines: float) -> pa.Table:
     """The commonest words that are no stock phrases, with the number of headlines each is in.
 
     Only words written in lower case count here. That leaves out names, which would make topics of
     single people and places.
     """
     return (
-        headlines.select(F.explode(_lower_case_words(F.col("headline"))).alias("word"))
+        texts.select(F.explode(_lower_case_words(F.col("headline"))).alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count").between(2, most_headlines))
@@ -138,9 +164,5 @@ def _choose_vocabulary(headlines: DataFrame, most_headlines: float) -> pa.Table:
     )
 
 
-def _all_words() -> Column:
-    return _lower_case_words(F.lower("headline"))
-
-
 def _lower_case_words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{Ll}{3,}+(?!\p{L})"), 0))

@@ -43,4 +43,4 @@ def enrich_posts(
 def with_entity_lists(rows: DataFrame, tagger: Tagger, key: Sequence[str] = ("id",)) -> DataFrame:
     """Add or replace the seven entity lists with the names that a tagger finds in ``headline``."""
     tagged = tagger.tag(rows.drop(*ENTITY_LABELS), key)
-    return tagged.withColumns(entities_by_label(F.col("entities"))).drop("entities")
+    return tagged.withColumns(entities_by_label("entities")).drop("entities")

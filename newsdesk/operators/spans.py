@@ -12,9 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.times import micros, micros_between, time_slot
-
-_GAP_SEARCH_SLOT = timedelta(hours=1)
+from newsdesk.functions.times import calendar_day, micros, micros_between, time_slot, whole_seconds
 
 
 def slot_spans(rows: DataFrame, key: Sequence[str], width: timedelta, *extra: Column) -> DataFrame:
@@ -49,14 +47,20 @@ def span_totals() -> list[Column]:
 
 
 def longest_gaps(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each key its ``last_date`` and ``longest_gap`` in microseconds, null for one row."""
-    slot = time_slot("date", _GAP_SEARCH_SLOT)
-    instants = rows.groupBy(*key, "date").agg(F.when(F.count("*") > 1, 0).alias("gap"))
-    previous = F.lag("date").over(Window.partitionBy(*key, slot).orderBy("date"))
-    within = instants.withColumn("gap", F.greatest("gap", micros_between(previous, "date")))
-    spans = slot_spans(within, key, _GAP_SEARCH_SLOT, F.max("gap").alias("gap"))
-    previous = F.lag("last_date").over(Window.partitionBy(*key).orderBy("first_date"))
-    between = spans.withColumn("gap", F.greatest("gap", micros_between(previous, "first_date")))
-    return between.groupBy(*key).agg(
-        F.max("last_date").alias("last_date"), F.max("gap").alias("longest_gap")
-    )
+    """Give each key its ``last_date`` and ``longest_gap_seconds``, which is null for one row.
+
+    A gap inside one second rounds down to 0. Longer ones are sought among a day's seconds and then
+    among the days.
+    """
+    no_gap = F.when(F.count("*") > 1, 0).alias("gap")
+    seconds = slot_spans(rows, key, timedelta(seconds=1), no_gap)
+    days = _merge_spans(seconds.withColumn("day", calendar_day("first_date")), [*key, "day"])
+    longest = whole_seconds(F.col("gap")).alias("longest_gap_seconds")
+    return _merge_spans(days, key).select(*key, "last_date", longest)
+
+
+def _merge_spans(spans: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One span per group, whose ``gap`` is the longest within or between the group's spans."""
+    previous = F.lag("last_date").over(Window.partitionBy(*group).orderBy("first_date"))
+    gaps = spans.withColumn("gap", F.greatest("gap", micros_between(previous, "first_date")))
+    return gaps.groupBy(*group).agg(*span_totals(), F.max("gap").alias("gap"))

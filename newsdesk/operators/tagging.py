@@ -104,27 +104,24 @@ class Gazetteer:
             F.row_number().over(in_order).alias("place"),
             F.collect_list(match).over(whole_text).alias("matches"),
         )
-        entities = _drop_overlapped(F.col("matches"), self.longest).alias("entities")
+        entities = _without_overlaps("matches", self.longest).alias("entities")
         return regrouped.where(F.col("place") == 1).select(*key, "rider", entities)
 
 
-def _drop_overlapped(matches: Column, longest: int) -> Column:
-    """Settle overlaps among matches sorted by position.
+def _without_overlaps(matches: str, longest: int) -> Column:
+    """Settle overlaps in a column of matches sorted by position.
 
     At most ``longest`` matches start on a token and a rival starts fewer than ``longest`` tokens
     away, so each match looks at a bounded stretch of the array however long the text is.
     """
     reach = longest * longest
-
-    def survives(match: Column, index: Column) -> Column:
-        start, length = match["pos"], match["n_tokens"]
-
-        def beats(rival: Column) -> Column:
-            overlaps = (rival["pos"] < start + length) & (start < rival["pos"] + rival["n_tokens"])
-            as_long_and_earlier = (rival["n_tokens"] == length) & (rival["pos"] < start)
-            return overlaps & ((rival["n_tokens"] > length) | as_long_and_earlier)
-
-        nearby = F.slice(matches, F.greatest(index + 1 - reach, F.lit(1)), 2 * reach + 1)
-        return ~F.exists(nearby, beats)
-
-    return F.filter(matches, survives)
+    return F.expr(
+        f"""
+        filter({matches}, (own, i) -> NOT exists(
+            slice({matches}, greatest(i + 1 - {reach}, 1), {2 * reach + 1}),
+            rival -> rival.pos < own.pos + own.n_tokens
+                AND own.pos < rival.pos + rival.n_tokens
+                AND (rival.n_tokens > own.n_tokens
+                    OR rival.n_tokens = own.n_tokens AND rival.pos < own.pos)))
+        """
+    )

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import (
     ConstraintViolation,
-    duplicate_keys,
     lacks_value,
     split_known_keys,
     validate,
 )
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import broadcast_if_small
+from newsdesk.operators.staging import (
+    broadcast_within_limit,
+    materialize,
+    materialize_and_measure,
+    total_bytes,
+)
 from newsdesk.schemas import FETCHED_POSTS, REQUIRED_POST_COLUMNS
 from newsdesk.sources.table import Table
 
@@ -63,23 +67,25 @@ def append_fetches(posts: Table, fetched: DataFrame, headlines: DataFrame) -> Da
     All fetches are screened in one job. Only the clash with earlier cycles depends on earlier
     verdicts, so only that is checked cycle by cycle.
     """
-    screened = broadcast_if_small(_screen_fetches(fetched, headlines))
-    passed = screened.where(F.col("status").isNull())
-    for (cycle_no,) in sorted(passed.select("cycle_no").distinct().collect()):
-        candidates = fetched.where(F.col("cycle_no") == cycle_no).join(passed, _FETCH, "left_semi")
-        known, _ = split_known_keys(candidates, posts.read(), ["id"])
-        posts.append_once(candidates.join(known, "fetch_id", "left_anti"), f"cycle-{cycle_no}")
-
-    stored = posts.read()
-    written = stored.groupBy(*_FETCH).agg(F.count("*").alias("n_written"))
-    clashes = (
-        fetched.join(stored.select("id", F.col("cycle_no").alias("stored_in")), "id")
-        .where(F.col("stored_in") < F.col("cycle_no"))
-        .select(*_FETCH, F.lit("known_id").alias("clash"))
-        .distinct()
+    lone_ids = materialize(_lone_ids(fetched))
+    screened = _screen_fetches(fetched, lone_ids, headlines)
+    passes = F.col("status").isNull()
+    screened, seen = materialize_and_measure(
+        screened,
+        n_bytes=total_bytes(screened),
+        cycles=F.collect_set(F.when(passes, F.col("cycle_no"))),
     )
+    for cycle_no in sorted(seen["cycles"]):
+        in_cycle = F.col("cycle_no") == cycle_no
+        clashing = _clashing_fetches(lone_ids.where(in_cycle), posts)
+        accepted = screened.where(passes & in_cycle).join(clashing, _FETCH, "left_anti")
+        accepted = broadcast_within_limit(accepted, seen["n_bytes"])
+        rows = fetched.where(in_cycle).join(accepted, _FETCH, "left_semi")
+        posts.append_once(rows, f"cycle-{cycle_no}")
+
+    written = posts.read().groupBy(*_FETCH).agg(F.count("*").alias("n_written"))
     return (
-        screened.join(clashes, _FETCH, "left")
+        screened.join(_clashing_fetches(lone_ids, posts), _FETCH, "left")
         .join(written, _FETCH, "left")
         .select(
             *_FETCH,
@@ -90,15 +96,36 @@ def append_fetches(posts: Table, fetched: DataFrame, headlines: DataFrame) -> Da
     )
 
 
-def _screen_fetches(fetched: DataFrame, headlines: DataFrame) -> DataFrame:
+def _lone_ids(fetched: DataFrame) -> DataFrame:
+    """``cycle_no, id, fetch_id`` of the ids that stand in just one row of their cycle.
+
+    Any other id fails its fetch anyway, so a much-repeated one never reaches a join.
+    """
+    counted = fetched.dropna(subset="id").groupBy("cycle_no", "id")
+    ids = counted.agg(F.count("*").alias("n_rows"), F.min("fetch_id").alias("fetch_id"))
+    return ids.where(F.col("n_rows") == 1).drop("n_rows")
+
+
+def _screen_fetches(fetched: DataFrame, lone_ids: DataFrame, headlines: DataFrame) -> DataFrame:
     """Give each fetch its size, and a status if it fails whatever earlier cycles appended."""
-    repeats = duplicate_keys(fetched, ["cycle_no", "id"]).withColumnRenamed("n_rows", "repeated")
-    flagged = fetched.join(broadcast_if_small(repeats), ["cycle_no", "id"], "left").join(
-        headlines.select("id", F.lit(True).alias("stored")), "id", "left"
+    sizes = fetched.groupBy(*_FETCH).agg(
+        F.count("*").alias("n_rows"), F.bool_or(lacks_value(POSTS.required)).alias("has_null")
+    )
+    ids = (
+        lone_ids.join(headlines.select("id", F.lit(True).alias("stored")), "id", "left")
+        .groupBy(*_FETCH)
+        .agg(F.count("*").alias("n_lone"), F.count("stored").alias("n_stored"))
     )
     status = (
-        F.when(F.bool_or(lacks_value(POSTS.required)), "null_required")
-        .when(F.count("repeated") > 0, "repeated_id")
-        .when(F.count("stored") > 0, "known_id")
+        F.when(F.col("has_null"), "null_required")
+        .when(F.zeroifnull("n_lone") < F.col("n_rows"), "repeated_id")
+        .when(F.col("n_stored") > 0, "known_id")
     )
-    return flagged.groupBy(*_FETCH).agg(F.count("*").alias("n_rows"), status.alias("status"))
+    return sizes.join(ids, _FETCH, "left").select(*_FETCH, "n_rows", status.alias("status"))
+
+
+def _clashing_fetches(lone_ids: DataFrame, posts: Table) -> DataFrame:
+    """The fetches with an id that an earlier cycle appended."""
+    appended = posts.read().select("id", F.col("cycle_no").alias("appended_in"))
+    clashes = lone_ids.join(appended, "id").where(F.col("appended_in") < F.col("cycle_no"))
+    return clashes.select(*_FETCH, F.lit("known_id").alias("clash")).distinct()

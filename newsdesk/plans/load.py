@@ -22,7 +22,13 @@ from newsdesk.operators.decode import accepted_posts, rejected_lines
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.operators.marks import posts_since_mark, seed_marks
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import broadcast_if_small, broadcast_limit
+from newsdesk.operators.staging import (
+    broadcast_if_small,
+    broadcast_limit,
+    broadcast_within_limit,
+    materialize_and_measure,
+    total_bytes,
+)
 from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
@@ -72,13 +78,16 @@ def prepare_increment(
     store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str | None = None
 ) -> Batch:
     """Work out what :func:`load_increment` would add, without adding it."""
-    marks = broadcast_if_small(polled_marks(store, outlets))
-    return prepare_batch(store, delivery, marks, tagger, label=label)
+    return prepare_batch(store, delivery, polled_marks(store, outlets), tagger, label=label)
 
 
 def polled_marks(store: Store, outlets: DataFrame) -> DataFrame:
     """``account, since`` of the stored accounts or, while there are none, of the eligible ones."""
-    return store.headlines.marks() if store.headlines.has_rows() else seed_marks(outlets)
+    stored = store.headlines.marks()
+    marks, measured = materialize_and_measure(stored, n_bytes=total_bytes(stored))
+    if not measured["n_rows"]:
+        return broadcast_if_small(seed_marks(outlets))
+    return broadcast_within_limit(marks, measured["n_bytes"])
 
 
 def backfill(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:

@@ -58,7 +58,8 @@ def entity_coverage_spells(
 ) -> DataFrame:
     """Cut each name's coverage at silences over ``max_gap``; keep the spells of several accounts.
 
-    ``first_account`` opened the spell, ``lead_seconds`` ahead of the next account.
+    ``first_account`` opened the spell, ``lead_seconds`` ahead of the next account. The windows see
+    one row per account and time slot, however often a name is mentioned.
     """
     spell = [*_ENTITY, "run_no"]
     dated = mentions(headlines, "id", "account", "date")

@@ -129,7 +129,7 @@ def account_freshness(
         "account",
         "last_date",
         whole_seconds(micros_between("last_date", newest)).alias("silent_seconds"),
-        whole_seconds(F.col("longest_gap")).alias("longest_gap_seconds"),
+        "longest_gap_seconds",
     )
     limit = F.greatest("longest_gap_seconds", F.lit(int(patience.total_seconds())))
     status = (

@@ -27,9 +27,11 @@ def with_row_origin(scanned: DataFrame) -> DataFrame:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal the rows of a few files out to all cores, ahead of costly work on each row.
+    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
 
-    An input with at least as many files as there are cores is left as it is.
+    An input with a file per core, or with more than one split per core, is left as it is. So this
+    never shuffles more than the cores can read in one go.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if len(scanned.inputFiles()) < cores else scanned
+    is_small = len(scanned.inputFiles()) < cores and scanned.rdd.getNumPartitions() <= cores
+    return scanned.repartition(cores) if is_small else scanned

@@ -7,7 +7,6 @@ the cost of a load follows its own size and not the store's.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -33,6 +32,8 @@ SUMMARY = TableSpec(
 
 
 class HeadlineTable(Table):
+    """The headlines in ``<root>/headlines``, with one summary per version in ``_summary``."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, HEADLINES)
 
@@ -56,9 +57,6 @@ class HeadlineTable(Table):
             summary.append(rollup, str(len(batches)))
         return summary
 
-    def has_rows(self) -> bool:
-        return self.exists() and self.summarize().read().first() is not None
-
     def marks(self) -> DataFrame:
         """``account, since``: the date of each account's latest stored headline."""
         return self.summarize().read().groupBy("account").agg(F.max("latest").alias("since"))
@@ -77,15 +75,14 @@ class HeadlineTable(Table):
         """
         if not ranges:
             return self._no_rows().select("id")
-        wanted = F.from_json(F.lit(json.dumps(ranges)), "array<array<bigint>>")
-        meets = F.exists(wanted, lambda ids: (ids[0] <= F.col("high")) & (F.col("low") <= ids[1]))
+        wanted = ", ".join(f"array({low}L, {high}L)" for low, high in ranges)
         folder = F.format_string("batch=%s/day=%s", "source_batch", F.col("day").cast("string"))
         folders = (
             self.summarize()
             .read()
             .groupBy(folder.alias("folder"))
             .agg(F.min("min_id").alias("low"), F.max("max_id").alias("high"))
-            .where(meets)
+            .where(f"exists(array({wanted}), ids -> ids[0] <= high AND low <= ids[1])")
         )
         near = self._scan(self._current()[0], [row.folder for row in folders.collect()])
         lows, highs = zip(*ranges, strict=True)

@@ -16,6 +16,8 @@ from newsdesk.session import is_local
 
 log = logging.getLogger(__name__)
 
+URL_SETTING = "spark.newsdesk.jdbcUrl"
+
 # Each database's names for the column types, by the scheme of its JDBC address.
 COLUMN_TYPES = {
     "postgresql": {"bigint": "BIGINT", "int": "INT", "string": "TEXT", "timestamp": "TIMESTAMPTZ"},
@@ -42,11 +44,17 @@ class Database:
         self.properties = dict(properties or {})
         self.connections = connections
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Database:
+        """The database that the session names in ``URL_SETTING``, or else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. It opens no port, so only a local session can use it."""
         if not is_local(spark):
-            raise RuntimeError("executors cannot reach an embedded database; pass a JDBC address")
+            raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

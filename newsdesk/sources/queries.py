@@ -27,8 +27,8 @@ def export_flat_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Write the legacy headlines to a database, by default an embedded one, and read them back."""
-    database = database or Database.embedded(spark)
+    """Write the legacy headlines to a database, by default the session's, and read them back."""
+    database = database or Database.of_session(spark)
     database.create_table(LEGACY_HEADLINES)
     database.append_new(read_table(spark, data_dir, LEGACY_HEADLINES), LEGACY_HEADLINES)
     return database.read(LEGACY_HEADLINES)

@@ -154,7 +154,7 @@ def test_an_unlisted_account_is_placed_by_its_headlines(spark, data_dir, posts):
 
 def test_topics_part_the_subjects_and_every_headline_is_counted(spark, posts):
     headlines = frame(spark, HEADLINES, posts).coalesce(2)
-    model = TopicModel.fit(headlines, n_topics=2, stock_word_share=1)
+    model = TopicModel.fit(headlines, max_topics=2, stock_word_share=1)
     assert {frozenset(words.split()) for words in model.top_words(5)} == set(
         map(frozenset, SUBJECTS.values())
     )
