@@ -31,6 +31,8 @@ from newsdesk.sources.flat_csv import write_flat_headlines
 from newsdesk.sources.jdbc import Database
 from newsdesk.sources.timelines import read_timelines, stream_timelines
 from newsdesk.streaming.ingest import start_ingest
+from newsdesk.streaming.monitors import Monitors
+from newsdesk.streaming.runner import await_all
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -81,6 +83,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep tables of daily counts, names in the news and posting bursts up to date."""
+    monitors = Monitors(_open(spark, args))
+    await_all(monitors.start(args.every))
+    print(f"the tables in {monitors.root} are up to date")
+    return monitors.daily_counts.read().orderBy(F.desc("day"), "country")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count one day's headlines per country."""
     store = _open(spark, args)
@@ -177,7 +187,8 @@ def _summary(batch: Batch) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, lists, landed, names, table = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    store, lists, landed, names, table, pace = shared
     store.add_argument("store", help="folder of the store")
     lists.add_argument("lists", nargs="+", help="CSV files, or folders to search for them")
     lists.add_argument("--quote", default="'", help="quote character (default: %(default)s)")
@@ -189,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     tagger.add_argument("--spacy", help="find names with this installed spaCy model")
     table.add_argument("--table", default="headlines", help="name of the database table")
     table.add_argument("--login", type=Path, help="file with lines user=... and password=...")
+    pace.add_argument("--every", help='such as "10 seconds"; without it, catch up and stop')
 
     parser = argparse.ArgumentParser(prog="newsdesk")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -206,9 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_update, store, landed, names)
     command(_load, store, landed, names)
     command(_backfill, store, landed, names)
-    stream = command(_stream, store, landed, names)
+    stream = command(_stream, store, landed, names, pace)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    stream.add_argument("--every", help='such as "10 seconds"; without it, catch up and stop')
+    command(_watch, store, pace)
     report = command(_report, store)
     report.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     report.add_argument("--zone", default="UTC", help="time zone (default: %(default)s)")

@@ -43,7 +43,7 @@ def append_checked(
     """
     if on_conflict not in ("error", "skip"):
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
-    spec = table.spec
+    spec, based_on = table.spec, table.snapshot()
     if on_conflict == "skip":
         unique = first_per_group(rows.select(*spec.columns), spec.key, list(spec.columns))
         _, rows = split_known_keys(unique, table.read(), spec.key)
@@ -53,7 +53,7 @@ def append_checked(
         if clash := known.first():
             raise ConstraintViolation(f"{spec.name}: key already stored, such as {clash.asDict()}")
     if n_rows:
-        table.append(checked, label)
+        table.append(checked, label, based_on)
     return n_rows
 
 

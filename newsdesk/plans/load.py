@@ -34,6 +34,7 @@ from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
 from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
+from newsdesk.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ class Batch:
     accounts: DataFrame
     rows: DataFrame
     n_added: int
+    based_on: Snapshot
 
     def added_per_account(self) -> DataFrame:
         """``account, n_added`` for every polled account, zero included."""
@@ -110,6 +112,8 @@ def prepare_batch(
     Of lines that share an id the first to land wins, so text and counts stay as first seen. Only
     the winners are cleaned and tagged.
     """
+    label = label or f"load-{uuid.uuid4().hex[:12]}"
+    based_on = store.headlines.snapshot()
     posts = accepted_posts(delivery.decoded)
     known = store.headlines.ids_near(delivery.id_ranges)
     if delivery.n_lines * _BYTES_PER_ID <= broadcast_limit(store.spark):
@@ -118,7 +122,7 @@ def prepare_batch(
     first_seen = first_per_group(admit(posts, accounts), ["id"], ["cycle_no", "line_id"])
     _, new = split_known_keys(first_seen, known, ["id"])
     rows, n_added = validate(enrich_posts(new, tagger), HEADLINES)
-    return Batch(label or f"load-{uuid.uuid4().hex[:12]}", delivery, accounts, rows, n_added)
+    return Batch(label, delivery, accounts, rows, n_added, based_on)
 
 
 def commit_batch(store: Store, batch: Batch) -> Batch:
@@ -131,7 +135,7 @@ def commit_batch(store: Store, batch: Batch) -> Batch:
     if delivery.n_rejected:
         store.quarantine.append(rejected_lines(delivery.decoded).hint("rebalance"), batch.label)
     if batch.n_added:
-        store.headlines.append(batch.rows, batch.label)
+        store.headlines.append(batch.rows, batch.label, batch.based_on)
         store.headlines.summarize()
     log.info(
         "%s: %d lines, %d rejected, %d headlines added",

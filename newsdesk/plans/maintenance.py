@@ -46,10 +46,11 @@ class ImportReport:
 def import_legacy(store: Store, legacy: DataFrame) -> ImportReport:
     """Add the rows of an older store, whose lists are text, unless their id is stored already."""
     label = f"import-{uuid.uuid4().hex[:12]}"
+    based_on = store.headlines.snapshot()
     _, unknown = split_known_keys(legacy, store.headlines.read(), HEADLINES.key)
     rows, n_added = validate(restore_list_columns(unknown), HEADLINES)
     if n_added:
-        store.headlines.append(rows, label)
+        store.headlines.append(rows, label, based_on)
     n_unreadable = count_unreadable_lists(legacy)
     log.info("%s: %d headlines added, %d list texts unreadable", label, n_added, n_unreadable)
     return ImportReport(label, n_added, n_unreadable)

@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that let a time filter skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep state for every post and window, which would outgrow the default in-memory store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more than the default hundred classes, so the next would start cold again.
     "spark.sql.codegen.cache.maxEntries": "2000",

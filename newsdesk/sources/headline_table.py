@@ -43,7 +43,7 @@ class HeadlineTable(Table):
         The summary derives from published rows alone. It can lag after a crash, which the next
         call makes good, but it cannot run ahead. Its labels count the batches covered.
         """
-        version, batches = self._current()
+        version, batches = self.snapshot()
         summary = Table(self.spark, f"{self.path}/_summary", SUMMARY.named(f"of-version-{version}"))
         covered = max(map(int, summary.labels()), default=0)
         if covered < len(batches):
@@ -84,7 +84,7 @@ class HeadlineTable(Table):
             .agg(F.min("min_id").alias("low"), F.max("max_id").alias("high"))
             .where(f"exists(array({wanted}), ids -> ids[0] <= high AND low <= ids[1])")
         )
-        near = self._scan(self._current()[0], [row.folder for row in folders.collect()])
+        near = self._scan(self.snapshot().version, [row.folder for row in folders.collect()])
         lows, highs = zip(*ranges, strict=True)
         return near.select("id").where(F.col("id").between(min(lows), max(highs)))
 
@@ -92,7 +92,7 @@ class HeadlineTable(Table):
         """The rows of the UTC days that a local day touches, without listing any other's files."""
         start, end = day_bounds(day, zone)
         touched = {str(instant.date()) for instant in (start, end - timedelta.resolution)}
-        version, _ = self._current()
+        version = self.snapshot().version
         pattern = f"{self._version_folder(version)}/batch=*/day="
         found = [path for name in touched for path in self._files.glob(pattern + name)]
         folders = ["/".join(path.split("/")[-2:]) for path in found]

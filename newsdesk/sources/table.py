@@ -6,13 +6,16 @@ Spark writes a batch under ``<path>/_staging``, which readers skip, and one rena
 the table. A job that dies while writing therefore changes nothing. The newest version folder is an
 ordinary partitioned dataset that any Parquet reader can open. Nothing is overwritten or deleted.
 
-A table has one writer at a time, on a file system that renames folders atomically.
+A table has one writer at a time, on a file system that renames folders atomically. As a guard
+against runs that overlap by mistake, a write that depends on the table's rows is refused if they
+changed meanwhile.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,17 @@ from newsdesk.schemas import TableSpec
 from newsdesk.sources.files import FileSystem
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job wrote to the table in the meantime. Nothing was published; run again."""
+
+
+class Snapshot(NamedTuple):
+    """A table's state: the number of its version and that version's batch folders."""
+
+    version: int
+    batches: list[str]
+
+
 class Table:
     """An append-only table in the folder ``<root>/<spec.name>``."""
 
@@ -32,8 +46,15 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self._files = FileSystem(spark, self.path)
 
+    def snapshot(self) -> Snapshot:
+        """The newest version that has any batch."""
+        for name in reversed(self._files.names(self.path, "version=")):
+            if batches := self._files.names(f"{self.path}/{name}", "batch="):
+                return Snapshot(int(name.removeprefix("version=")), batches)
+        return Snapshot(0, [])
+
     def exists(self) -> bool:
-        return bool(self._current()[1])
+        return bool(self.snapshot().batches)
 
     def create(self) -> None:
         """Make the table, unless it exists, with one file that holds its columns and no rows."""
@@ -45,7 +66,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of the table's batches, oldest first."""
-        return [_label(batch) for batch in self._current()[1]]
+        return [_label(batch) for batch in self.snapshot().batches]
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned frame."""
@@ -53,18 +74,28 @@ class Table:
 
     def read_with_partitions(self) -> DataFrame:
         """The rows with their ``batch`` and, if any, ``day``. A filter on those skips folders."""
-        version, batches = self._current()
+        version, batches = self.snapshot()
         return self._scan(version, [""] if batches else [])
 
     def read_batches(self, *labels: str) -> DataFrame:
         """The rows that were appended under ``labels``, without listing the rest of the table."""
-        version, batches = self._current()
+        version, batches = self.snapshot()
         chosen = [batch for batch in batches if _label(batch) in labels]
         return self._scan(version, chosen).drop(*self._partitions)
 
-    def append(self, rows: DataFrame, label: str = "append") -> None:
-        """Add rows as one batch, matching columns by name."""
-        self.publish(self.stage(rows), label)
+    def read_stream(self, version: int) -> DataFrame:
+        """Follow one version as a stream: the rows it has, and then each batch that is appended."""
+        stream = self.spark.readStream.schema(self._schema).parquet(self._version_folder(version))
+        return stream.drop(*self._partitions)
+
+    def append(
+        self, rows: DataFrame, label: str = "append", based_on: Snapshot | None = None
+    ) -> None:
+        """Add rows as one batch, matching columns by name.
+
+        Rows that were checked against the table name the snapshot that they are ``based_on``.
+        """
+        self.publish(self.stage(rows), label, based_on)
 
     def append_once(self, rows: DataFrame, label: str) -> bool:
         """Append unless a batch has this label already, as on a replay. Tells whether it did."""
@@ -75,7 +106,9 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "replace") -> None:
         """Start a new version that holds only ``rows``, which may derive from the old version."""
-        self._commit(self.stage(rows), self._current()[0] + 1, 1, label)
+        before = self.snapshot()
+        staged = self.stage(rows)
+        self._commit(staged, self._unchanged_since(before).version + 1, 1, label)
 
     def compact(self) -> None:
         """Rewrite many small batches as one, in a new version."""
@@ -97,20 +130,23 @@ class Table:
             typed.write.parquet(staged)
         return staged
 
-    def publish(self, staged: str, label: str) -> None:
+    def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> None:
         """Make a folder that :meth:`stage` returned the table's next batch."""
-        version, batches = self._current()
+        version, batches = self._unchanged_since(based_on)
         self._commit(staged, version, len(batches) + 1, label)
 
     @property
     def _partitions(self) -> dict[str, str]:
         return {"batch": "string", "day": "date"} if self.spec.day_of else {"batch": "string"}
 
+    @property
+    def _schema(self) -> str:
+        return ", ".join([self.spec.ddl, *map(" ".join, self._partitions.items())])
+
     def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
         """Read some folders inside a version, with the partition columns."""
         base = self._version_folder(version)
-        partitions = ", ".join(f"{name} {sql_type}" for name, sql_type in self._partitions.items())
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {partitions}")
+        reader = self.spark.read.schema(self._schema)
         if folders:
             reader = reader.option("basePath", base)
         return reader.parquet(*[f"{base}/{folder}" for folder in folders])
@@ -118,13 +154,11 @@ class Table:
     def _commit(self, staged: str, version: int, batch_no: int, label: str) -> None:
         self._files.move(staged, f"{self._version_folder(version)}/batch={batch_no:09d}-{label}")
 
-    def _current(self) -> tuple[int, list[str]]:
-        """The number and the batch folders of the newest version that has any."""
-        for name in reversed(self._files.names(self.path, "version=")):
-            batches = self._files.names(f"{self.path}/{name}", "batch=")
-            if batches:
-                return int(name.removeprefix("version=")), batches
-        return 0, []
+    def _unchanged_since(self, earlier: Snapshot | None) -> Snapshot:
+        current = self.snapshot()
+        if earlier not in (None, current):
+            raise ConcurrentWrite(f"{self.path} changed while this job was running")
+        return current
 
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/version={version:06d}"
@@ -157,8 +191,8 @@ class UpsertTable(Table):
         """Reduce rows of :meth:`read_with_partitions` to the newest for each key."""
         return last_per_group(history, self.spec.key, ["batch"]).drop(*self._partitions)
 
-    def append(self, rows: DataFrame, label: str = "append") -> None:
-        super().append(rows, label)
+    def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> None:
+        super().publish(staged, label, based_on)
         if self.max_batches and len(self.labels()) >= self.max_batches:
             self.compact()
 

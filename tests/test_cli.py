@@ -6,11 +6,12 @@ import pytest
 
 from newsdesk.cli import main
 from newsdesk.plans.store import Store
-from newsdesk.schemas import ANNOTATED_HEADLINES, GAZETTEER, OUTLETS
+from newsdesk.schemas import ANNOTATED_HEADLINES, GAZETTEER, HEADLINES, OUTLETS
 from newsdesk.sources.flat_csv import read_flat_headlines
 from newsdesk.sources.jdbc import Database
+from newsdesk.streaming.monitors import Monitors
 from tests.awkward import HEADER
-from tests.rows import NAMES, at, frame, marked_examples, payload, tuples, write_files
+from tests.rows import NAMES, at, frame, headline, marked_examples, payload, tuples, write_files
 
 
 @pytest.fixture
@@ -80,6 +81,16 @@ def test_a_load_can_use_a_tagger_that_was_trained_and_saved_earlier(spark, tmp_p
     assert tuples(store.headlines.read(), "locations") == [([],)]
 
 
+def test_the_monitors_follow_the_store_also_across_a_compaction(spark, store, run):
+    for id, between in enumerate(["watch @store", "watch @store", "compact @store"]):
+        store.headlines.append(frame(spark, HEADLINES, [headline(id, places=["Zee"])]))
+        run(between)
+    assert "|2024-04-08|  noord|          3|" in run("watch @store")
+    monitors = Monitors(store)
+    assert tuples(monitors.entity_windows.read(), "lemma", "n_headlines") == [("Zee", 3)] * 2
+    assert tuples(monitors.burst_detector.bursts()) == [("krant", at(), at(), 3)]
+
+
 def test_a_missing_store_is_named(run):
     with pytest.raises(SystemExit, match="no store at"):
         run("report @nowhere")

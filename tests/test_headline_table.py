@@ -23,7 +23,7 @@ def days_read(rows):
 
 
 def test_a_search_for_ids_reads_only_the_days_that_may_hold_them(headlines):
-    near = headlines.ids_near([(9, 10), (45, 45), (800, 1000)])
+    near = headlines.ids_near([(-(2**63), -1), (9, 10), (45, 45), (800, 2**63 - 1)])
     assert days_read(near) == ["04-01", "04-08", "04-09", "04-12"]
     assert {(9,), (10,), (45,), (900,)} <= set(tuples(near))
     assert tuples(headlines.ids_near([(60, 70)])) == tuples(headlines.ids_near([])) == []

@@ -10,12 +10,13 @@ from newsdesk.operators.enrich import enrich_posts
 from newsdesk.plans import load
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.delivery import Delivery
-from newsdesk.plans.load import backfill, load_increment, prepare_increment
+from newsdesk.plans.load import backfill, commit_batch, load_increment, prepare_increment
 from newsdesk.plans.maintenance import import_legacy, retag
 from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
 from newsdesk.plans.store import Store
 from newsdesk.schemas import ENTITY_LABELS, HEADLINES, LANDED_POSTS, LEGACY_HEADLINES, OUTLETS
 from newsdesk.sources.csv_tree import read_outlet_lists
+from newsdesk.sources.table import ConcurrentWrite
 from tests.awkward import HEADER
 from tests.rows import at, frame, headline, line, outlet, payload, tuples, write_files
 
@@ -73,6 +74,15 @@ def test_half_written_rows_move_no_mark(spark, store, inputs):
     assert ids(restarted) == [1, 2, 3, 5, 6, 8]
 
 
+def test_of_two_overlapping_loads_the_slower_is_refused(store, inputs):
+    lines, outlets, gazetteer = inputs
+    slower = prepare_increment(store, Delivery.of(lines), outlets, gazetteer)
+    load_increment(store, *inputs)
+    with pytest.raises(ConcurrentWrite):
+        commit_batch(store, slower)
+    assert ids(store) == [1, 2, 3, 5, 6, 8]
+
+
 def test_tasks_that_are_lost_and_run_again_change_no_row_and_no_count(store, inputs):
     def model_that_dies_once(texts):
         if TaskContext.get().attemptNumber() == 0:

@@ -9,7 +9,7 @@ from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.plans import queries
 from newsdesk.plans.checked_append import append_checked
 from newsdesk.schemas import HEADLINES, REQUIRED_POST_COLUMNS, TableSpec
-from newsdesk.sources.table import Table, UpsertTable
+from newsdesk.sources.table import ConcurrentWrite, Table, UpsertTable
 from tests.compare import run_sql
 from tests.rows import at, frame, headline, table, tuples
 
@@ -53,6 +53,19 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(stored):
     assert (tuples(before), tuples(stored.read())) == ([(1, "a")], [(1, "A")])
 
 
+def test_a_rewrite_cannot_lose_a_batch_that_came_meanwhile(spark, tmp_path, stored, monkeypatch):
+    other = Table(spark, str(tmp_path), NOTES)
+
+    def stage_slowly(rows):
+        other.append(notes(spark, (2, "b")))
+        return other.stage(rows)
+
+    monkeypatch.setattr(stored, "stage", stage_slowly)
+    with pytest.raises(ConcurrentWrite):
+        stored.replace(stored.read())
+    assert tuples(stored.read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_created_table_is_plain_parquet_partitioned_by_day(spark, tmp_path):
     headlines = Table(spark, str(tmp_path), HEADLINES)
     headlines.create()
