@@ -7,14 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.staging import (
-    broadcast_within_limit,
-    materialize,
-    materialize_and_measure,
-    total_bytes,
-)
-
-_BYTES_PER_NODE = 48
+from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup, total_bytes
+from newsdesk.operators.staging import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -40,15 +34,15 @@ class WeightedGraph:
         nodes, measured = materialize_and_measure(
             numbered, total=F.sum("strength"), n_bytes=total_bytes(numbered)
         )
-        numbers = broadcast_within_limit(nodes.select("name", "node"), measured["n_bytes"])
+        numbers = Lookup(nodes.select("name", "node"), measured["n_bytes"]).hinted()
         # With a node's arcs in one task, a sum over them is finished before the shuffle.
         # Unlike a repartition, a rebalance still spreads a hub's arcs over several tasks.
         arcs = materialize(contract(named, numbers).hint("rebalance", "src"))
         return cls(nodes, arcs, measured["n_rows"], measured["total"])
 
     def lookup(self, per_node: DataFrame) -> DataFrame:
-        """Prepare a table with at most three numbers per node for a join with the arcs."""
-        return broadcast_within_limit(per_node, self.n_nodes * _BYTES_PER_NODE)
+        """Prepare a table of numbers, at most one row per node, for a join with the arcs."""
+        return Lookup(per_node, self.n_nodes * len(per_node.columns) * BYTES_PER_FIELD).hinted()
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

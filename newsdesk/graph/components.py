@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.graph.arcs import both_directions, compose, contract
-from newsdesk.operators.staging import broadcast_if_small, materialize, materialize_and_measure
+from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.staging import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = _rank("dst", len(levels)) < _rank("src", len(levels))
         offers = arcs.select("src", F.when(lower, F.col("dst")).otherwise(F.col("src")).alias("to"))
         leader = F.min_by("to", _rank("to", len(levels))).alias("leader")
-        levels.append(broadcast_if_small(offers.groupBy("src").agg(leader)))
+        levels.append(Lookup.of(offers.groupBy("src").agg(leader)).hinted())
         arcs, measured = materialize_and_measure(contract(arcs, levels[-1]).distinct())
         if not measured["n_rows"]:
             return compose(levels).toDF("node", "component")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
 from newsdesk.models.linear import feature, fit_classifier
-from newsdesk.operators.staging import broadcast_if_small, materialize
+from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.staging import materialize
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS
 
@@ -55,7 +56,7 @@ class NameTagger:
         roles = scored.select(*tokens.columns, F.col("predicted").alias("role"))
         spans = _describe_spans(roles, key)
         labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
-        names = add_lemmas(labelled, broadcast_if_small(self.lemma_rules))
+        names = add_lemmas(labelled, Lookup.of(self.lemma_rules).hinted())
         name = F.struct("start_pos", "end_pos", "label", "lemma")
         found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
         every_text = rows.join(found, list(key), "left")

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.staging import broadcast_if_small
+from newsdesk.operators.lookup import Lookup
 
 # The mark of an account without stored posts, and the reach of the outlets that are not polled.
 BEGINNING = datetime(1900, 1, 1, tzinfo=timezone.utc)
@@ -45,16 +45,16 @@ def plan_accounts(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
-def posts_since_mark(posts: DataFrame, marks: DataFrame) -> DataFrame:
+def posts_since_mark(posts: DataFrame, marks: Lookup) -> DataFrame:
     """Keep the posts dated at or after their account's mark; accounts without one drop out.
 
     The mark itself is included, so that a second post from the same second is not lost.
     """
-    marked = posts.join(marks.select("account", "since"), "account")
+    marked = marks.join_to(posts, ["account"])
     return marked.where(F.col("date") >= F.col("since")).select(*posts.columns)
 
 
-def walk_timelines(fetched: DataFrame, marks: DataFrame) -> DataFrame:
+def walk_timelines(fetched: DataFrame, marks: Lookup) -> DataFrame:
     """Add ``since`` and ``reached``: would a walk down the row's fetch have taken the row?
 
     The walk stops at the first post older than the account's mark, so an old pinned post hides all
@@ -62,18 +62,15 @@ def walk_timelines(fetched: DataFrame, marks: DataFrame) -> DataFrame:
     mark. Each stop is found by an aggregate, so no timeline is sorted in one task.
     """
     timeline = ["account", "fetch_id"]
-    marked = fetched.join(broadcast_if_small(marks), "account", "left")
+    marked = marks.join_to(fetched, ["account"], "left")
     stale = marked.where(F.col("date") < F.coalesce("since", F.lit(BEGINNING)))
     stops = stale.groupBy(*timeline).agg(F.min("feed_pos").alias("stop_pos"))
     before_stop = F.col("stop_pos").isNull() | (F.col("feed_pos") < F.col("stop_pos"))
-    return (
-        marked.join(broadcast_if_small(stops), timeline, "left")
-        .withColumn("reached", F.col("date").isNotNull() & before_stop)
-        .drop("stop_pos")
-    )
+    walked = Lookup.of(stops).join_to(marked, timeline, "left")
+    return walked.withColumn("reached", F.col("date").isNotNull() & before_stop).drop("stop_pos")
 
 
-def take_until_stale(fetched: DataFrame, marks: DataFrame) -> DataFrame:
+def take_until_stale(fetched: DataFrame, marks: Lookup) -> DataFrame:
     """The rows that :func:`walk_timelines` reaches, copies counting once."""
     reached = walk_timelines(fetched, marks).where("reached")
     return reached.select("fetch_id", "feed_pos", "account", "id", "date").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions.text import clean_headline
 from newsdesk.operators import enrich, marks
 from newsdesk.operators.decode import accepted_posts, decode_lines, rejected_lines
-from newsdesk.operators.staging import broadcast_if_small
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.schemas import FETCHED_POSTS, GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS, QUARANTINE
 from newsdesk.session import work_folder
@@ -56,7 +56,7 @@ def latest_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fetched posts dated at or after their account's mark, whatever the feed order."""
-    stored_marks = broadcast_if_small(latest_per_account(spark, data_dir))
+    stored_marks = Lookup.of(latest_per_account(spark, data_dir))
     return marks.posts_since_mark(read_table(spark, data_dir, FETCHED_POSTS), stored_marks)
 
 
@@ -68,5 +68,5 @@ def plan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_until_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top of each fetched timeline, down to its first post that predates the mark."""
-    stored_marks = latest_per_account(spark, data_dir)
+    stored_marks = Lookup.of(latest_per_account(spark, data_dir))
     return marks.take_until_stale(read_table(spark, data_dir, FETCHED_POSTS), stored_marks)

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.staging import broadcast_if_small, materialize_and_measure
+from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.staging import materialize_and_measure
 
 OWNERS_PER_BLOCK = 256
 FEATURES_PER_BLOCK = 20_000
@@ -46,7 +47,7 @@ def cosine_similarities(profiles: DataFrame) -> DataFrame:
     pairs = products.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
     )
-    squares = broadcast_if_small(profiles.groupBy("owner").agg(F.sum(F.pow("weight", 2))))
+    squares = Lookup.of(profiles.groupBy("owner").agg(F.sum(F.pow("weight", 2)))).hinted()
     cosine = F.col("dot") / F.sqrt(F.col("square_a") * F.col("square_b"))
     return (
         pairs.join(squares.toDF("a", "square_a"), "a")

@@ -1,19 +1,14 @@
-"""Computing something once: for a later step, for a second reader, or for a broadcast."""
+"""Computing something once: for a later step or for a second reader."""
 
 from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
 
 from newsdesk.session import shared_folder
 
-BROADCAST_LIMIT_SETTING = "spark.newsdesk.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-_BYTES_PER_FIELD = 16
 _RUNAWAY_ESTIMATE = 10**100
 
 
@@ -34,40 +29,6 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return kept, observation.get
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare a computed table, such as one row per account, for a join with a large one.
-
-    It is materialized and measured, and marked for broadcast only if it is under the limit. A
-    larger one joins through a shuffle. Because it was materialized that shuffle is a fresh one,
-    which adaptive execution needs in order to split a hot key over several tasks.
-    """
-    kept, measured = materialize_and_measure(rows, n_bytes=total_bytes(rows))
-    return broadcast_within_limit(kept, measured["n_bytes"])
-
-
-def broadcast_within_limit(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark rows for broadcast if ``n_bytes``, a measured bound on their size, allows it."""
-    return F.broadcast(rows) if n_bytes <= broadcast_limit(rows.sparkSession) else rows
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that estimates how much memory the rows take."""
-
-    def content(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            return F.zeroifnull(F.octet_length(field.name))
-        if isinstance(field.dataType, AtomicType):
-            return F.lit(0)
-        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
-
-    fields = rows.schema.fields
-    return F.zeroifnull(F.sum(sum(map(content, fields), F.lit(_BYTES_PER_FIELD * len(fields)))))
-
-
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

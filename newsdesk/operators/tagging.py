@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import tokens
-from newsdesk.operators.staging import broadcast_within_limit, materialize_and_measure, total_bytes
+from newsdesk.operators.lookup import Lookup, total_bytes
+from newsdesk.operators.staging import materialize_and_measure
 
 
 class Tagger(Protocol):
@@ -54,8 +55,8 @@ class Gazetteer:
         )
         openers = phrases.select(F.substring_index("phrase", " ", 1).alias("token"), "n_tokens")
         return cls(
-            phrases=broadcast_within_limit(phrases, measured["n_bytes"]),
-            openers=broadcast_within_limit(openers.distinct(), measured["n_bytes"]),
+            phrases=Lookup(phrases, measured["n_bytes"]).hinted(),
+            openers=Lookup(openers.distinct(), measured["n_bytes"]).hinted(),
             longest=measured["longest"] or 1,
         )
 

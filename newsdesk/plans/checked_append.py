@@ -14,13 +14,9 @@ from newsdesk.operators.constraints import (
     split_known_keys,
     validate,
 )
+from newsdesk.operators.lookup import Lookup, total_bytes
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import (
-    broadcast_within_limit,
-    materialize,
-    materialize_and_measure,
-    total_bytes,
-)
+from newsdesk.operators.staging import materialize, materialize_and_measure
 from newsdesk.schemas import FETCHED_POSTS, REQUIRED_POST_COLUMNS
 from newsdesk.sources.table import Table
 
@@ -78,9 +74,9 @@ def append_fetches(posts: Table, fetched: DataFrame, headlines: DataFrame) -> Da
     for cycle_no in sorted(seen["cycles"]):
         in_cycle = F.col("cycle_no") == cycle_no
         clashing = _clashing_fetches(lone_ids.where(in_cycle), posts)
-        accepted = screened.where(passes & in_cycle).join(clashing, _FETCH, "left_anti")
-        accepted = broadcast_within_limit(accepted, seen["n_bytes"])
-        rows = fetched.where(in_cycle).join(accepted, _FETCH, "left_semi")
+        passed = screened.where(passes & in_cycle).select(*_FETCH)
+        accepted = passed.join(clashing, _FETCH, "left_anti")
+        rows = Lookup(accepted, seen["n_bytes"]).join_to(fetched.where(in_cycle), _FETCH)
         posts.append_once(rows, f"cycle-{cycle_no}")
 
     written = posts.read().groupBy(*_FETCH).agg(F.count("*").alias("n_written"))

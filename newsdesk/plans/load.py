@@ -20,15 +20,9 @@ from pyspark.sql import functions as F
 from newsdesk.operators.constraints import split_known_keys, validate
 from newsdesk.operators.decode import accepted_posts, rejected_lines
 from newsdesk.operators.enrich import enrich_posts
+from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup
 from newsdesk.operators.marks import posts_since_mark, seed_marks
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import (
-    broadcast_if_small,
-    broadcast_limit,
-    broadcast_within_limit,
-    materialize_and_measure,
-    total_bytes,
-)
 from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
@@ -38,9 +32,7 @@ from newsdesk.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
 
-_BYTES_PER_ID = 32
-
-Admit = Callable[[DataFrame, DataFrame], DataFrame]
+Admit = Callable[[DataFrame, Lookup], DataFrame]
 """Takes the decoded posts and the polled accounts, and returns the posts to consider."""
 
 
@@ -50,14 +42,14 @@ class Batch:
 
     label: str
     delivery: Delivery
-    accounts: DataFrame
+    accounts: Lookup
     rows: DataFrame
     n_added: int
     based_on: Snapshot
 
     def added_per_account(self) -> DataFrame:
         """``account, n_added`` for every polled account, zero included."""
-        polled = self.accounts.select("account", F.lit(0).alias("n"))
+        polled = self.accounts.rows.select("account", F.lit(0).alias("n"))
         added = self.rows.select("account", F.lit(1).alias("n"))
         return polled.union(added).groupBy("account").agg(F.sum("n").alias("n_added"))
 
@@ -83,26 +75,22 @@ def prepare_increment(
     return prepare_batch(store, delivery, polled_marks(store, outlets), tagger, label=label)
 
 
-def polled_marks(store: Store, outlets: DataFrame) -> DataFrame:
+def polled_marks(store: Store, outlets: DataFrame) -> Lookup:
     """``account, since`` of the stored accounts or, while there are none, of the eligible ones."""
-    stored = store.headlines.marks()
-    marks, measured = materialize_and_measure(stored, n_bytes=total_bytes(stored))
-    if not measured["n_rows"]:
-        return broadcast_if_small(seed_marks(outlets))
-    return broadcast_within_limit(marks, measured["n_bytes"])
+    stored = Lookup.of(store.headlines.marks())
+    return stored if stored.n_bytes else Lookup.of(seed_marks(outlets))
 
 
 def backfill(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:
     """Add the history of eligible outlets without stored rows, which increments never reach."""
     marks = seed_marks(outlets).join(store.headlines.marks(), "account", "left_anti")
-    batch = prepare_batch(store, Delivery.of(lines), broadcast_if_small(marks), tagger)
-    return commit_batch(store, batch)
+    return commit_batch(store, prepare_batch(store, Delivery.of(lines), Lookup.of(marks), tagger))
 
 
 def prepare_batch(
     store: Store,
     delivery: Delivery,
-    accounts: DataFrame,
+    accounts: Lookup,
     tagger: Tagger,
     admit: Admit = posts_since_mark,
     label: str | None = None,
@@ -116,9 +104,10 @@ def prepare_batch(
     based_on = store.headlines.snapshot()
     posts = accepted_posts(delivery.decoded)
     known = store.headlines.ids_near(delivery.id_ranges)
-    if delivery.n_lines * _BYTES_PER_ID <= broadcast_limit(store.spark):
+    own_ids = Lookup(posts.select("id"), delivery.n_lines * BYTES_PER_FIELD)
+    if own_ids.is_small:
         # The ids of a small batch go to the store, so that the store's need not be shuffled.
-        known = known.join(F.broadcast(posts.select("id")), "id", "left_semi")
+        known = own_ids.join_to(known, ["id"], "left_semi")
     first_seen = first_per_group(admit(posts, accounts), ["id"], ["cycle_no", "line_id"])
     _, new = split_known_keys(first_seen, known, ["id"])
     rows, n_added = validate(enrich_posts(new, tagger), HEADLINES)

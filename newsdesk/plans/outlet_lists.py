@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import lacks_value
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import broadcast_if_small, materialize, materialize_and_measure
+from newsdesk.operators.staging import materialize, materialize_and_measure
 from newsdesk.plans.checked_append import append_checked
 from newsdesk.plans.store import Store
 from newsdesk.schemas import OUTLETS
@@ -63,8 +64,8 @@ def refused_lists(lists: DataFrame) -> DataFrame:
 def _admit(store: Store, lists: DataFrame) -> DataFrame:
     """Record the refused files and return one row per account, from the smallest accepted path."""
     lists = materialize(lists)
-    refused = broadcast_if_small(refused_lists(lists))
-    if n_refused := append_checked(store.refused_lists, refused, on_conflict="skip"):
+    refused = Lookup.of(refused_lists(lists))
+    if n_refused := append_checked(store.refused_lists, refused.rows, on_conflict="skip"):
         log.warning("refused %d outlet lists; see %s", n_refused, store.refused_lists.path)
-    accepted = lists.join(refused, "path", "left_anti")
+    accepted = refused.join_to(lists, ["path"], "left_anti")
     return first_per_group(accepted, ["account"], ["path"]).select(*OUTLETS.columns)

@@ -77,7 +77,7 @@ def backfill_new_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))
     batch = backfill(store, *read_load_inputs(spark, data_dir))
     added = store.headlines.read_batches(batch.label)
-    with_empty = added.unionByName(batch.accounts.select("account"), allowMissingColumns=True)
+    with_empty = added.unionByName(batch.accounts.rows, allowMissingColumns=True)
     return with_empty.groupBy("account").agg(
         F.count("id").alias("n_added"),
         F.sum(entity_count()).alias("n_entities"),

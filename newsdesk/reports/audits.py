@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newsdesk.functions.text import clean_headline
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.flat_form import restore_list_columns
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.marks import plan_accounts
-from newsdesk.operators.staging import broadcast_if_small, materialize
+from newsdesk.operators.staging import materialize
 from newsdesk.schemas import HEADLINES
 
 
@@ -28,7 +29,7 @@ def reconcile_landed_lines(lines: DataFrame, headlines: DataFrame, outlets: Data
     )
     judged = materialize(
         decode_lines(lines)
-        .join(broadcast_if_small(marks), "account", "left")
+        .join(Lookup.of(marks).hinted(), "account", "left")
         .select("cycle_no", "line_id", "account", "id", stop.alias("stop"))
     )
     stops = ("rejected", "unpolled", "before_mark")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.times import calendar_day, month_start
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.mentions import mentions
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.quantiles import exact_quantiles
 from newsdesk.operators.ranking import last_per_group, top_per_group
-from newsdesk.operators.staging import broadcast_if_small, materialize
+from newsdesk.operators.staging import materialize
 from newsdesk.operators.strict_json import json_type, with_parsed_json
 from newsdesk.schemas import COUNT_COLUMNS
 
@@ -73,7 +74,7 @@ def entity_engagement(headlines: DataFrame, min_headlines: int = 5) -> DataFrame
     """Per name, the mean of its headlines' likes relative to their own account's mean."""
     liked = headlines.where(F.col("likes").isNotNull())
     usual = liked.groupBy("account").agg(F.avg("likes").alias("usual")).where(F.col("usual") > 0)
-    compared = liked.join(broadcast_if_small(usual), "account")
+    compared = Lookup.of(usual).join_to(liked, ["account"])
     return (
         mentions(compared, "likes", F.expr("likes / usual").alias("relative"))
         .groupBy("kind", "lemma")

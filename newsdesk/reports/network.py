@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from newsdesk.functions.entities import entity_key, split_entity_key
 from newsdesk.graph.communities import louvain
 from newsdesk.graph.pagerank import pagerank
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.mentions import mentions
 from newsdesk.operators.pairs import co_mentions
 from newsdesk.operators.similarity import cosine_similarities
-from newsdesk.operators.staging import broadcast_if_small, materialize
+from newsdesk.operators.staging import materialize
 
 
 def entity_co_mentions(headlines: DataFrame, min_together: int = 2) -> DataFrame:
     """Pairs of names that share headlines; ``lift`` is how much more often than by chance."""
     pairs = co_mentions(headlines).where(F.col("weight") >= min_together)
     totals = mentions(headlines).groupBy(entity_key("kind", "lemma").alias("name")).count()
-    totals = broadcast_if_small(totals.where(F.col("count") >= min_together))
+    totals = Lookup.of(totals.where(F.col("count") >= min_together)).hinted()
     n_headlines = headlines.agg(F.count("*")).scalar()
     expected = F.col("n_a").cast("double") * F.col("n_b")
     return (
@@ -52,7 +53,8 @@ def entity_communities(headlines: DataFrame, resolution: float = 1.0) -> DataFra
         F.max_by("name", F.struct("strength", "name")).alias("leader"),
         F.count("*").alias("n_members"),
     )
-    return members.join(broadcast_if_small(groups), "community").select(
+    named = Lookup.of(groups).join_to(members, ["community"])
+    return named.select(
         *split_entity_key("name"), "strength", F.col("leader").alias("community"), "n_members"
     )
 

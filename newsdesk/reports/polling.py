@@ -14,10 +14,11 @@ from newsdesk.functions.text import (
 from newsdesk.functions.times import MICROS_PER_SECOND, micros_between
 from newsdesk.operators.constraints import check_not_null, duplicate_keys
 from newsdesk.operators.decode import decode_lines
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.marks import latest_per_account, posts_since_mark, walk_timelines
 from newsdesk.operators.quantiles import exact_quantiles
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import broadcast_if_small, evaluate_once, materialize
+from newsdesk.operators.staging import evaluate_once, materialize
 from newsdesk.schemas import REQUIRED_POST_COLUMNS
 
 
@@ -42,14 +43,14 @@ def split_known_ids(fetched: DataFrame, headlines: DataFrame) -> DataFrame:
     """Rate each fetched post ``no_id``, ``known`` or ``new``, with a known id's stored account."""
     stored = headlines.select("id", F.col("account").alias("stored_account"))
     # Looking up distinct ids first keeps the store out of the join that a much-repeated id skews.
-    known = broadcast_if_small(fetched.select("id").distinct().join(stored, "id"))
+    known = Lookup.of(fetched.select("id").distinct().join(stored, "id"))
     status = (
         F.when(F.col("id").isNull(), "no_id")
         .when(F.col("stored_account").isNotNull(), "known")
         .otherwise("new")
     )
     posts = fetched.select("fetch_id", "feed_pos", "id").distinct()
-    return posts.join(known, "id", "left").select(
+    return known.join_to(posts, ["id"], "left").select(
         "fetch_id", "feed_pos", "id", status.alias("status"), "stored_account"
     )
 
@@ -59,7 +60,7 @@ def new_posts_per_account(fetched: DataFrame, headlines: DataFrame) -> DataFrame
 
     ``n_new_total`` counts an id once, under however many accounts it was fetched.
     """
-    marks = broadcast_if_small(latest_per_account(headlines))
+    marks = Lookup.of(latest_per_account(headlines))
     sightings = posts_since_mark(fetched, marks).groupBy("account", "id").count()
     stored = headlines.select("id", F.lit(True).alias("stored"))
     is_new = F.col("id").isNotNull() & F.col("stored").isNull()
@@ -68,12 +69,12 @@ def new_posts_per_account(fetched: DataFrame, headlines: DataFrame) -> DataFrame
         F.sum("count").alias("n_fetched"), F.count_if("is_new").alias("n_new")
     )
     total = posts.where("is_new").agg(F.count_distinct("id")).scalar()
-    return marks.join(counts, "account", "left").fillna(0).withColumn("n_new_total", total)
+    return marks.rows.join(counts, "account", "left").fillna(0).withColumn("n_new_total", total)
 
 
 def posts_missed_by_polling(fetched: DataFrame, headlines: DataFrame) -> DataFrame:
     """Unstored posts of stored accounts that a walk down to the first old post never reaches."""
-    walked = walk_timelines(fetched, latest_per_account(headlines))
+    walked = walk_timelines(fetched, Lookup.of(latest_per_account(headlines)))
     posts = (
         walked.dropna(subset=["id", "date", "since"])
         .groupBy("account", "id", "since")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.times import micros, micros_between, time_slot
 from newsdesk.graph.components import connected_components
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.pairs import name_sets, pair_tiles, unfold_tiles
-from newsdesk.operators.staging import broadcast_if_small, materialize
+from newsdesk.operators.staging import materialize
 
 
 def story_clusters(headlines: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
@@ -29,7 +30,7 @@ def story_clusters(headlines: DataFrame, max_gap: timedelta = timedelta(hours=6)
         F.count("*").alias("n_headlines"),
         F.count_distinct("account").alias("n_accounts"),
     )
-    in_stories = members.join(broadcast_if_small(stories), "component").drop("component", "account")
+    in_stories = Lookup.of(stories).join_to(members, ["component"]).drop("component", "account")
     return in_stories.union(sets.where(~can_link).select("id", "id", F.lit(1), F.lit(1)))
 
 
@@ -48,8 +49,7 @@ def _with_components(sets: DataFrame, max_gap: timedelta) -> DataFrame:
     placed = nodes.join(connected_components(_links(nodes, max_gap)), "node", "left").select(
         "names", "slot", F.coalesce("component", "node").alias("component")
     )
-    joined = sets.join(broadcast_if_small(placed), ["names", "slot"])
-    return joined.select("id", "account", "component")
+    return Lookup.of(placed).join_to(sets, ["names", "slot"]).select("id", "account", "component")
 
 
 def _links(nodes: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -63,7 +63,7 @@ def _links(nodes: DataFrame, max_gap: timedelta) -> DataFrame:
     sightings = unfold_tiles(pair_tiles(nodes).hint("rebalance"))
     in_order = Window.partitionBy("a", "b").orderBy("slot")
     is_close = micros_between(F.lag("last_date").over(in_order), "first_date") <= micros(max_gap)
-    hubs = broadcast_if_small(
+    hubs = Lookup.of(
         sightings.groupBy(*group)
         .agg(
             F.min("node").alias("hub"),
@@ -75,6 +75,6 @@ def _links(nodes: DataFrame, max_gap: timedelta) -> DataFrame:
         .where((F.col("n_nodes") > 1) | F.col("previous_hub").isNotNull())
         .select(*group, "hub", "previous_hub")
     )
-    within = sightings.join(hubs, group).select("hub", "node")
-    edges = within.union(hubs.select("hub", "previous_hub")).toDF("a", "b")
+    within = hubs.join_to(sightings, group).select("hub", "node")
+    edges = within.union(hubs.rows.select("hub", "previous_hub")).toDF("a", "b")
     return edges.where(F.col("a") != F.col("b")).distinct()

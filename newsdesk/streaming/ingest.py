@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from newsdesk.operators.staging import broadcast_if_small
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.tagging import Tagger
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import commit_batch, polled_marks, prepare_batch
@@ -35,8 +35,8 @@ def start_ingest(
     """
     polled = Table(store.spark, checkpoint, POLLED_ACCOUNTS)
     if not polled.exists():
-        polled.append(polled_marks(store, outlets))
-    accounts = broadcast_if_small(polled.read())
+        polled.append(polled_marks(store, outlets).rows)
+    accounts = Lookup.of(polled.read())
 
     def load(arrived: DataFrame, label: str) -> None:
         batch = prepare_batch(store, Delivery.of(arrived), accounts, tagger, _polled, label)
@@ -45,5 +45,5 @@ def start_ingest(
     return runner.start(lines, load, checkpoint, every)
 
 
-def _polled(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    return posts.join(accounts, "account", "left_semi")
+def _polled(posts: DataFrame, accounts: Lookup) -> DataFrame:
+    return accounts.join_to(posts, ["account"], "left_semi")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.marks import BEGINNING
 from newsdesk.operators.ranking import last_per_group
-from newsdesk.operators.staging import broadcast_if_small, materialize_and_measure
+from newsdesk.operators.staging import materialize_and_measure
 from newsdesk.schemas import TableSpec
 from newsdesk.sources.table import Table, UpsertTable
 from newsdesk.streaming import runner
@@ -67,11 +68,11 @@ class MarkFilter:
         posts, seen = materialize_and_measure(batch.distinct(), first_cycle=F.min("cycle_no"))
         if not seen["n_rows"]:
             return
-        cycles = broadcast_if_small(self._marks_by_cycle(posts))
-        passing = posts.join(cycles, ["account", "cycle_no"]).where(F.col("date") >= F.col("since"))
+        cycles = Lookup.of(self._marks_by_cycle(posts))
+        passing = cycles.join_to(posts, ["account", "cycle_no"]).where("date >= since")
         copies = self.passed.read().where(F.col("cycle_no") >= seen["first_cycle"])
         self.passed.append_once(passing.join(copies, list(PASSED_POSTS.key), "left_anti"), label)
-        self.marks.append_once(last_per_group(cycles, ["account"], ["cycle_no"]), label)
+        self.marks.append_once(last_per_group(cycles.rows, ["account"], ["cycle_no"]), label)
 
     def _marks_by_cycle(self, posts: DataFrame) -> DataFrame:
         """A post that fails is older than the mark, so the mark is the dates' running maximum."""

@@ -3,7 +3,7 @@
 import pytest
 
 from newsdesk.catalog import QUERIES
-from newsdesk.operators.staging import BROADCAST_LIMIT_SETTING
+from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
 from newsdesk.sql_definitions import definition, has_definition
 from tests.awkward import awkward_tables, write_dataset
 from tests.compare import assert_matches_sql

@@ -9,7 +9,7 @@ import pytest
 
 from newsdesk.graph.components import connected_components
 from newsdesk.operators import similarity
-from newsdesk.operators.staging import BROADCAST_LIMIT_SETTING
+from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
 from newsdesk.reports.network import entity_centrality, entity_communities
 from newsdesk.schemas import HEADLINES
 from tests.rows import frame, headline, table, tuples

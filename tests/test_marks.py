@@ -3,6 +3,7 @@ from datetime import timedelta, timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.marks import BEGINNING, plan_accounts, posts_since_mark, take_until_stale
 from newsdesk.schemas import FETCHED_POSTS, HEADLINES, OUTLETS
 from tests.rows import at, frame, headline, outlet, table, tuples
@@ -17,7 +18,7 @@ def timeline(spark, dates):
 
 
 def mark_at_ten(spark):
-    return table(spark, "account string, since timestamp", [("krant", at(hours=10))])
+    return Lookup.of(table(spark, "account string, since timestamp", [("krant", at(hours=10))]))
 
 
 def test_the_walk_stops_at_an_old_post_where_the_filter_looks_past_it(spark):

@@ -10,7 +10,6 @@ from newsdesk.catalog import QUERIES
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from newsdesk.schemas import FETCHED_POSTS, LANDED_POSTS
 from newsdesk.sources.dataset import read_table
 
@@ -57,12 +56,3 @@ def test_the_day_report_pushes_its_range_down_and_reads_two_columns(spark, awkwa
 )
 def test_rankings_are_cut_in_every_task_before_the_shuffle(spark, awkward_dir, plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(QUERIES[name](spark, awkward_dir)))
-
-
-@pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (1000, False)])
-def test_a_computed_table_is_broadcast_only_if_it_measures_small(
-    spark, configure, plan, n_rows, is_broadcast
-):
-    configure({BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    joined = spark.range(5).join(broadcast_if_small(spark.range(n_rows)), "id")
-    assert ("BroadcastExchange" in plan(joined)) == is_broadcast
