@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.catalog import QUERIES
+from newsdesk.functions.times import day_bounds
 from newsdesk.models.pretrained import PretrainedTagger
 from newsdesk.models.tagger import NameTagger
 from newsdesk.operators.flat_form import flatten_list_columns
@@ -34,6 +36,8 @@ from newsdesk.streaming.ingest import start_ingest
 from newsdesk.streaming.monitors import Monitors
 from newsdesk.streaming.runner import await_all
 
+_QUERY_OPTIONS = ("day", "zone", "terms", "training_end")
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -143,7 +147,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a named query over a store or a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{args.name} takes no {', '.join(unknown)}")
+    result = query(spark, args.data, **given)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -186,6 +194,16 @@ def _summary(batch: Batch) -> DataFrame:
     return batch.added_per_account().orderBy("n_added", ascending=False)
 
 
+def _zone(name: str) -> str:
+    if name not in available_timezones():
+        raise argparse.ArgumentTypeError(f"{name} is no time zone; try one like Europe/Brussels")
+    return name
+
+
+def _instant(day: str) -> datetime:
+    return day_bounds(date.fromisoformat(day))[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
     store, lists, landed, names, table, pace = shared
@@ -223,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, store, pace)
     report = command(_report, store)
     report.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
-    report.add_argument("--zone", default="UTC", help="time zone (default: %(default)s)")
+    report.add_argument("--zone", type=_zone, default="UTC", help="time zone (default: UTC)")
     train = command(_train)
     train.add_argument("examples", help="Parquet table of hand-marked headlines")
     train.add_argument("target", help="new folder for the tagger")
@@ -235,4 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("data", help="folder that holds the tables")
     query.add_argument("--output", help="write the result to this new Parquet folder")
+    query.add_argument("--day", type=date.fromisoformat, help="for reports on one day")
+    query.add_argument("--zone", type=_zone, help="for reports by local day or hour")
+    query.add_argument("--terms", nargs="+", help="for keyword_share_by_week")
+    query.add_argument("--training-end", type=_instant, help="for models; YYYY-MM-DD, in UTC")
     return parser

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.times import parse_iso8601
 from newsdesk.operators.staging import evaluate_once
-from newsdesk.operators.strict_json import JSON_NULL, json_type, json_value, with_parsed_json
+from newsdesk.operators.strict_json import JSON_NULL, with_parsed_json
 from newsdesk.schemas import POST_COLUMNS, POST_KEYS, REQUIRED_POST_COLUMNS
 
+_UNTYPED_POST = ", ".join(f"{key} variant" for key in POST_KEYS)
+
 # The JSON types that convert to each column type without loss.
 _FITTING_TYPES = {
     "string": ["STRING"],
@@ -35,16 +37,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     Only bad lines keep their payload. The step needs no shuffle and also works on a stream.
     """
-    parsed = with_parsed_json(lines, "payload", "post")
-    types = [json_type("post", f"$.{key}").alias(name) for key, (name, _) in POST_KEYS.items()]
-    parsed = evaluate_once(parsed, "types", F.struct(*types))
-    parsed = evaluate_once(parsed, "date", F.try_variant_get("post", "$.date", "string"))
-    values = {
-        name: F.try_variant_get("post", f"$.{key}", sql_type)
-        for key, (name, sql_type) in POST_KEYS.items()
-    }
-    values["date"] = parse_iso8601(F.col("date"))
-    values["media"] = _media_text()
+    parsed = with_parsed_json(lines, "payload", "post", _UNTYPED_POST)
+    values = {name: _typed(key, sql_type) for key, (name, sql_type) in POST_KEYS.items()}
     judged = evaluate_once(parsed.withColumns(values), "reason", _reason())
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     return judged.withColumn("payload", payload).select(*lines.columns, "reason", *POST_COLUMNS)
@@ -62,8 +56,17 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
     return bad.select("line_id", "account", "reason", "payload")
 
 
-def _type(column: str) -> Column:
-    return F.col(f"types.{column}")
+def _raw(key: str) -> Column:
+    """The JSON value under a key, as a variant. It is SQL null only if the key is absent."""
+    return F.col(f"post.{key}")
+
+
+def _typed(key: str, sql_type: str) -> Column:
+    if key == "media":
+        return _media_text()
+    if sql_type == "timestamp":
+        return parse_iso8601(_raw(key).try_cast("string"))
+    return _raw(key).try_cast(sql_type)
 
 
 def _media_text() -> Column:
@@ -71,29 +74,26 @@ def _media_text() -> Column:
 
     Only a bare string comes from the variant, because the copy would lose its quotes.
     """
+    media = _raw("media")
     copied = F.from_json("payload", "media string")["media"]
-    quoted = F.to_json(json_value("post", "$.media"))
-    return F.when(_type("media") == "STRING", quoted).when(_type("media") != JSON_NULL, copied)
+    text = F.when(F.schema_of_variant(media) == "STRING", F.to_json(media)).otherwise(copied)
+    return F.when(~F.is_variant_null(media), text)
 
 
 def _reason() -> Column:
-    is_object = F.col("post").isNotNull() & F.col("payload").rlike(r"\A\s*+\{")
-    missing = [_type(column).isNull() for column in POST_COLUMNS]
-    unfilled = [_type(column) == JSON_NULL for column in REQUIRED_POST_COLUMNS]
-    misfits = [_misfits(column) for column in POST_COLUMNS if column not in ("date", "media")]
+    required = [key for key, (name, _) in POST_KEYS.items() if name in REQUIRED_POST_COLUMNS]
+    typed = [key for key in POST_KEYS if key not in ("date", "media")]
     return (
-        F.when(~is_object, "bad_json")
-        .when(reduce(or_, missing), "missing_key")
+        F.when(F.col("post").isNull(), "bad_json")
+        .when(reduce(or_, [_raw(key).isNull() for key in POST_KEYS]), "missing_key")
         .when(F.col("date").isNull(), "bad_date")
-        .when(reduce(or_, unfilled), "null_required")
-        .when(reduce(or_, misfits), "bad_type")
+        .when(reduce(or_, [F.is_variant_null(_raw(key)) for key in required]), "null_required")
+        .when(reduce(or_, map(_misfits, typed)), "bad_type")
     )
 
 
-def _misfits(column: str) -> Column:
-    sql_type = POST_COLUMNS[column]
-    wrong_type = ~_type(column).isin(JSON_NULL, *_FITTING_TYPES[sql_type])
-    if sql_type != "int":
-        return wrong_type
-    overflowed = (_type(column) != JSON_NULL) & F.col(column).isNull()
-    return wrong_type | overflowed
+def _misfits(key: str) -> Column:
+    """A cast alone would take "1" or 1.0 for an integer, and the type alone misses an overflow."""
+    column, sql_type = POST_KEYS[key]
+    fits = F.schema_of_variant(_raw(key)).isin(_FITTING_TYPES[sql_type]) & F.col(column).isNotNull()
+    return ~(F.is_variant_null(_raw(key)) | fits)

@@ -10,8 +10,8 @@ from newsdesk.operators.staging import evaluate_once
 JSON_NULL = "VOID"
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the variant that ``text`` holds, or null unless it is one JSON value.
+def with_parsed_json(rows: DataFrame, text: str, name: str, sql_type: str = "variant") -> DataFrame:
+    """Add column ``name``: what ``text`` holds, or null unless that is one JSON value of the type.
 
     Spark's parser stops at the end of the first value and ignores what follows. So the text is
     parsed as the first element of an array whose second element is the text's own hash: that
@@ -25,11 +25,7 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = evaluate_once(rows, name, F.try_parse_json(sealed))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return evaluate_once(parsed, name, F.when(intact, json_value(name, "$[0]")))
-
-
-def json_value(parsed: Column | str, path: str) -> Column:
-    return F.try_variant_get(parsed, path, "variant")
+    return evaluate_once(parsed, name, F.when(intact, F.try_variant_get(name, "$[0]", sql_type)))
 
 
 def json_type(parsed: Column | str, path: str) -> Column:
@@ -37,4 +33,4 @@ def json_type(parsed: Column | str, path: str) -> Column:
 
     Only a number that fits 64 bits and has no fraction or exponent is a ``BIGINT``.
     """
-    return F.schema_of_variant(json_value(parsed, path))
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))

@@ -122,7 +122,8 @@ def commit_batch(store: Store, batch: Batch) -> Batch:
     """
     delivery = batch.delivery
     if delivery.n_rejected:
-        store.quarantine.append(rejected_lines(delivery.decoded).hint("rebalance"), batch.label)
+        rejected = rejected_lines(delivery.decoded).hint("rebalance")
+        store.quarantine.append_once(rejected, batch.label)
     if batch.n_added:
         store.headlines.append(batch.rows, batch.label, batch.based_on)
         store.headlines.summarize()

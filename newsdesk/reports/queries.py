@@ -60,10 +60,12 @@ def count_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.count_by_country(headlines, read_table(spark, data_dir, OUTLETS))
 
 
-def daily_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the country report of every Brussels day, with a trailing seven-day total."""
+def daily_country_history(
+    spark: SparkSession, data_dir: str, zone: str = volume.LOCAL_ZONE
+) -> DataFrame:
+    """Give the country report of every local day, with a trailing seven-day total."""
     headlines = read_table(spark, data_dir, HEADLINES)
-    return volume.daily_country_history(headlines, read_table(spark, data_dir, OUTLETS))
+    return volume.daily_country_history(headlines, read_table(spark, data_dir, OUTLETS), zone)
 
 
 def outlet_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +74,12 @@ def outlet_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.outlet_volume_rollup(headlines, read_table(spark, data_dir, OUTLETS))
 
 
-def publishing_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which Brussels hours of the week each category of outlet publishes."""
+def publishing_rhythm(
+    spark: SparkSession, data_dir: str, zone: str = volume.LOCAL_ZONE
+) -> DataFrame:
+    """Show at which local hours of the week each category of outlet publishes."""
     headlines = read_table(spark, data_dir, HEADLINES)
-    return volume.publishing_rhythm(headlines, read_table(spark, data_dir, OUTLETS))
+    return volume.publishing_rhythm(headlines, read_table(spark, data_dir, OUTLETS), zone)
 
 
 def newest_headline_per_account(spark: SparkSession, data_dir: str) -> DataFrame:

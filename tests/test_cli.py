@@ -91,6 +91,12 @@ def test_the_monitors_follow_the_store_also_across_a_compaction(spark, store, ru
     assert tuples(monitors.burst_detector.bursts()) == [("krant", at(), at(), 3)]
 
 
+def test_a_query_takes_the_options_that_it_has_and_no_others(awkward_dir, run):
+    assert "|noordzee|" in run(f"query keyword_share_by_week {awkward_dir} --terms noordzee")
+    with pytest.raises(SystemExit, match="takes no training_end"):
+        run(f"query publishing_rhythm {awkward_dir} --zone UTC --training-end 2024-04-01")
+
+
 def test_a_missing_store_is_named(run):
     with pytest.raises(SystemExit, match="no store at"):
         run("report @nowhere")
