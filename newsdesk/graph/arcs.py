@@ -40,9 +40,9 @@ class WeightedGraph:
         arcs = materialize(contract(named, numbers).hint("rebalance", "src"))
         return cls(nodes, arcs, measured["n_rows"], measured["total"])
 
-    def lookup(self, per_node: DataFrame) -> DataFrame:
-        """Prepare a table of numbers, at most one row per node, for a join with the arcs."""
-        return Lookup(per_node, self.n_nodes * len(per_node.columns) * BYTES_PER_FIELD).hinted()
+    def lookup(self, per_node: DataFrame) -> Lookup:
+        """Bound a table of numbers with at most one row per node, without measuring it."""
+        return Lookup(per_node, self.n_nodes * len(per_node.columns) * BYTES_PER_FIELD)
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -63,13 +63,14 @@ def contract(arcs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def compose(levels: list[DataFrame]) -> DataFrame:
+def compose(levels: list[Lookup]) -> Lookup:
     """Follow the node-to-group tables of successive contractions, giving ``node, group``.
 
     The small, late tables are joined first, so the largest takes part in one join only.
     """
-    resolved = levels[-1].toDF("node", "group")
+    resolved = Lookup(levels[-1].rows.toDF("node", "group"), levels[-1].n_bytes)
     for level in reversed(levels[:-1]):
-        joined = level.toDF("node", "via").join(resolved.toDF("via", "group"), "via", "left")
-        resolved = joined.select("node", F.coalesce("group", "via").alias("group"))
+        joined = resolved.join_to(level.rows.toDF("member", "node"), ["node"], "left")
+        groups = joined.select("member", F.coalesce("group", "node"))
+        resolved = Lookup(groups.toDF("node", "group"), level.n_bytes)
     return resolved

@@ -34,9 +34,9 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -
         levels.append(graph.lookup(members.select("node", "community")))
         log.info("level %d adds %.4f to the modularity", len(levels), gain)
         if gain < min_gain:
-            placed = graph.nodes.join(compose(levels).toDF("node", "community"), "node")
-            return placed.select("name", "strength", "community")
-        between = contract(arcs, levels[-1]).groupBy("src", "dst")
+            placed = compose(levels).join_to(graph.nodes, ["node"])
+            return placed.select("name", "strength", F.col("group").alias("community"))
+        between = contract(arcs, levels[-1].hinted()).groupBy("src", "dst")
         arcs = materialize(between.agg(F.sum("weight").alias("weight")))
         merged = members.groupBy(F.col("community").alias("node"))
         nodes = materialize(merged.agg(F.sum("strength").alias("strength")))
@@ -46,11 +46,14 @@ class _LocalSearch:
     """The moves within one level. No level has more nodes than the graph it started from."""
 
     def __init__(self, graph: WeightedGraph, resolution: float, min_gain: float) -> None:
-        self.lookup = graph.lookup
+        self.graph = graph
         self.total = graph.total_strength
         self.resolution = resolution
         self.min_gain = min_gain
 
+    def lookup(self, per_node: DataFrame) -> DataFrame:
+        return self.graph.lookup(per_node).hinted()
+
     def run(self, arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Return the best assignment seen and the modularity it gains over leaving nodes alone.
 

@@ -9,13 +9,15 @@ from newsdesk.graph.arcs import both_directions, compose, contract
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.staging import materialize, materialize_and_measure
 
+HOPS_PER_PASS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node with an edge its ``component``, which is the id of one of its members.
 
-    In each pass a node joins whichever of itself and its neighbours ranks lowest, and the graph is
-    contracted. Ranks are drawn anew each time, so the graph shrinks by a constant factor per pass
-    even along a long chain.
+    In each pass a node points to whichever of itself and its neighbours ranks lowest, follows those
+    pointers for a few hops, and the graph is contracted. Ranks are drawn anew each time, so the
+    graph shrinks by a constant factor per pass even along a long chain.
     """
     arcs = materialize(both_directions(edges))
     levels: list[DataFrame] = []
@@ -23,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = _rank("dst", len(levels)) < _rank("src", len(levels))
         offers = arcs.select("src", F.when(lower, F.col("dst")).otherwise(F.col("src")).alias("to"))
         leader = F.min_by("to", _rank("to", len(levels))).alias("leader")
-        levels.append(Lookup.of(offers.groupBy("src").agg(leader)).hinted())
-        arcs, measured = materialize_and_measure(contract(arcs, levels[-1]).distinct())
+        leaders = Lookup.of(offers.groupBy("src").agg(leader))
+        levels.append(Lookup.of(compose([leaders] * HOPS_PER_PASS).rows))
+        arcs, measured = materialize_and_measure(contract(arcs, levels[-1].hinted()).distinct())
         if not measured["n_rows"]:
-            return compose(levels).toDF("node", "component")
+            return compose(levels).rows.toDF("node", "component")
 
 
 def _rank(node: str, pass_no: int) -> Column:

@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     carried = [F.max(column).alias(column) for column in ("strength", "score", "previous")]
     for boost in _chebyshev_weights(damping):
         rates = state.select(F.col("node").alias("dst"), F.expr("score / strength").alias("rate"))
-        flows = graph.arcs.join(graph.lookup(rates), "dst").select(
+        flows = graph.arcs.join(graph.lookup(rates).hinted(), "dst").select(
             F.col("src").alias("node"), F.expr("rate * weight").alias("flow")
         )
         stepped = (
@@ -46,7 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         if measured["residual"] <= tolerance * restart:
             break
     scores = state.select("node", F.col("step").alias("score"))
-    return graph.nodes.join(graph.lookup(scores), "node").select("name", "n_neighbours", "score")
+    scored = graph.lookup(scores).join_to(graph.nodes, ["node"])
+    return scored.select("name", "n_neighbours", "score")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

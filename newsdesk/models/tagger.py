@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
 from newsdesk.models.linear import feature, fit_classifier
-from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.staging import materialize
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS
@@ -59,7 +59,7 @@ class NameTagger:
         names = add_lemmas(labelled, Lookup.of(self.lemma_rules).hinted())
         name = F.struct("start_pos", "end_pos", "label", "lemma")
         found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
-        every_text = rows.join(found, list(key), "left")
+        every_text = rows.join(by_shuffle(found), list(key), "left")
         return every_text.withColumn("entities", F.coalesce("entities", F.array()))
 
     def save(self, folder: str) -> None:
@@ -102,7 +102,7 @@ def _with_marks(tokens: DataFrame, marks: DataFrame) -> DataFrame:
     )
     continues = F.col("mark") == F.lag("mark").over(Window.partitionBy("example_id").orderBy("pos"))
     role = F.when(F.col("mark").isNull(), _OUTSIDE).when(continues, _INSIDE).otherwise(_BEGIN)
-    marked = tokens.join(covered, ["example_id", "start_pos"], "left")
+    marked = tokens.join(by_shuffle(covered), ["example_id", "start_pos"], "left")
     return marked.select(*tokens.columns, role.alias("role"), "mark.label")
 
 

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.staging import materialize_and_measure
 from newsdesk.schemas import TableSpec
 
@@ -37,10 +38,19 @@ def split_known_keys(
     rows: DataFrame, stored: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Return the rows whose key is stored already, and the others."""
-    keys = stored.select(*key)
+    keys = by_shuffle(stored.select(*key))
     return rows.join(keys, list(key), "left_semi"), rows.join(keys, list(key), "left_anti")
 
 
+def flag_known_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_known``: whether ``stored``, in which the key is unique, has the row's key.
+
+    Unlike an anti join this stays above an aggregate of ``rows``, which may have tamed a hot key.
+    """
+    keys = by_shuffle(stored.select(*key, F.lit(True).alias("is_known")))
+    return rows.join(keys, list(key), "left").fillna({"is_known": False})
+
+
 def validate(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, int]:
     """Freeze a batch, and raise if it lacks a required value or repeats a key.
 

@@ -1,4 +1,9 @@
-"""Joining a large table to a computed one, when a single key may hold much of the large one."""
+"""Choosing how to join by measured sizes.
+
+Spark's own estimate scales the size of compressed files and ignores what an ``explode`` adds, so it
+can take a table of gigabytes for one fit to broadcast. A join side that grows with the data is
+therefore either measured, as a :class:`Lookup`, or marked with :func:`by_shuffle`.
+"""
 
 from __future__ import annotations
 
@@ -63,15 +68,20 @@ class Lookup:
         every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
         salted = with_pieces(facts).withColumn("salt", own_piece).drop("n_pieces")
         copied = with_pieces(self.rows).withColumn("salt", every_piece).drop("n_pieces")
-        return salted.join(copied, [*key, "salt"], how).drop("salt")
+        return salted.join(by_shuffle(copied), [*key, "salt"], how).drop("salt")
 
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small.
+        """The rows, marked for a broadcast if they are small and else for a shuffle.
 
         This is for joins whose other side is too costly to read twice. Past the limit they leave a
         hot key to adaptive execution, which splits it as long as the next step shuffles anyway.
         """
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else by_shuffle(self.rows)
+
+
+def by_shuffle(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which neither side may be broadcast."""
+    return rows.hint("merge")
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.staging import materialize
 
 
@@ -41,9 +42,8 @@ def exact_quantiles(
         for position in positions.values()
     ]
     in_slice = Window.partitionBy(*group, "slice").orderBy(value)
-    ranked = sliced.join(slices.where(reduce(or_, is_wanted)), [*group, "slice"]).withColumn(
-        "end", F.col("start") + F.sum("n").over(in_slice)
-    )
+    wanted = Lookup.of(slices.where(reduce(or_, is_wanted))).join_to(sliced, [*group, "slice"])
+    ranked = wanted.withColumn("end", F.col("start") + F.sum("n").over(in_slice))
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(index < F.col("end"), F.col(value))).cast("double")

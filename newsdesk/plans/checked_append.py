@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import (
     ConstraintViolation,
+    flag_known_keys,
     lacks_value,
     split_known_keys,
     validate,
 )
-from newsdesk.operators.lookup import Lookup, total_bytes
+from newsdesk.operators.lookup import Lookup, by_shuffle, total_bytes
 from newsdesk.operators.ranking import first_per_group
 from newsdesk.operators.staging import materialize, materialize_and_measure
 from newsdesk.schemas import FETCHED_POSTS, REQUIRED_POST_COLUMNS
@@ -75,14 +76,14 @@ def append_fetches(posts: Table, fetched: DataFrame, headlines: DataFrame) -> Da
         in_cycle = F.col("cycle_no") == cycle_no
         clashing = _clashing_fetches(lone_ids.where(in_cycle), posts)
         passed = screened.where(passes & in_cycle).select(*_FETCH)
-        accepted = passed.join(clashing, _FETCH, "left_anti")
+        accepted = passed.join(by_shuffle(clashing), _FETCH, "left_anti")
         rows = Lookup(accepted, seen["n_bytes"]).join_to(fetched.where(in_cycle), _FETCH)
         posts.append_once(rows, f"cycle-{cycle_no}")
 
     written = posts.read().groupBy(*_FETCH).agg(F.count("*").alias("n_written"))
     return (
-        screened.join(_clashing_fetches(lone_ids, posts), _FETCH, "left")
-        .join(written, _FETCH, "left")
+        screened.join(by_shuffle(_clashing_fetches(lone_ids, posts)), _FETCH, "left")
+        .join(by_shuffle(written), _FETCH, "left")
         .select(
             *_FETCH,
             "n_rows",
@@ -108,20 +109,21 @@ def _screen_fetches(fetched: DataFrame, lone_ids: DataFrame, headlines: DataFram
         F.count("*").alias("n_rows"), F.bool_or(lacks_value(POSTS.required)).alias("has_null")
     )
     ids = (
-        lone_ids.join(headlines.select("id", F.lit(True).alias("stored")), "id", "left")
+        flag_known_keys(lone_ids, headlines, ["id"])
         .groupBy(*_FETCH)
-        .agg(F.count("*").alias("n_lone"), F.count("stored").alias("n_stored"))
+        .agg(F.count("*").alias("n_lone"), F.bool_or("is_known").alias("has_known"))
     )
     status = (
         F.when(F.col("has_null"), "null_required")
         .when(F.zeroifnull("n_lone") < F.col("n_rows"), "repeated_id")
-        .when(F.col("n_stored") > 0, "known_id")
+        .when(F.col("has_known"), "known_id")
     )
-    return sizes.join(ids, _FETCH, "left").select(*_FETCH, "n_rows", status.alias("status"))
+    screened = sizes.join(by_shuffle(ids), _FETCH, "left")
+    return screened.select(*_FETCH, "n_rows", status.alias("status"))
 
 
 def _clashing_fetches(lone_ids: DataFrame, posts: Table) -> DataFrame:
     """The fetches with an id that an earlier cycle appended."""
     appended = posts.read().select("id", F.col("cycle_no").alias("appended_in"))
-    clashes = lone_ids.join(appended, "id").where(F.col("appended_in") < F.col("cycle_no"))
+    clashes = lone_ids.join(by_shuffle(appended), "id").where("appended_in < cycle_no")
     return clashes.select(*_FETCH, F.lit("known_id").alias("clash")).distinct()

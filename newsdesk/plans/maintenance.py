@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.constraints import split_known_keys, validate
 from newsdesk.operators.enrich import with_entity_lists
 from newsdesk.operators.flat_form import count_unreadable_lists, restore_list_columns
+from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.mentions import positioned_mentions
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.tagging import Tagger
@@ -65,8 +66,8 @@ def retag(store: Store, tagger: Tagger, source: DataFrame | None = None) -> Data
     old = store.headlines.read() if source is None else source
     store.headlines.replace(with_entity_lists(old, tagger), "retag")
     lists = F.struct(*ENTITY_LABELS)
-    compared = store.headlines.read().join(old.select("id", lists.alias("old_lists")), "id")
-    return compared.select("id", *ENTITY_LABELS, (lists != F.col("old_lists")).alias("changed"))
+    compared = store.headlines.read().join(by_shuffle(old.select("id", lists.alias("old"))), "id")
+    return compared.select("id", *ENTITY_LABELS, (lists != F.col("old")).alias("changed"))
 
 
 def build_mention_index(index: Table, headlines: DataFrame, outlets: DataFrame) -> None:

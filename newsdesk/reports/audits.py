@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import clean_headline
+from newsdesk.operators.constraints import flag_known_keys
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.flat_form import restore_list_columns
-from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.marks import plan_accounts
 from newsdesk.operators.staging import materialize
 from newsdesk.schemas import HEADLINES
@@ -37,13 +38,15 @@ def reconcile_landed_lines(lines: DataFrame, headlines: DataFrame, outlets: Data
         F.count("*").alias("n_lines"),
         *[F.count_if(F.col("stop") == name).alias(f"n_{name}") for name in stops],
     )
-    added = (
+    first_seen = (
         judged.where(F.col("stop").isNull())
         .groupBy("id")
         .agg(F.min_by("account", F.struct("cycle_no", "line_id")).alias("account"))
-        .join(headlines.select("id", F.lit(True).alias("stored")), "id", "left")
+    )
+    added = (
+        flag_known_keys(first_seen, headlines, ["id"])
         .groupBy("account")
-        .agg(F.count_if(F.col("stored").isNull()).alias("n_added"))
+        .agg(F.count_if(~F.col("is_known")).alias("n_added"))
     )
     n_known = F.expr("n_lines - n_rejected - n_unpolled - n_before_mark - n_added")
     counted = totals.join(added, "account", "left").fillna(0)
@@ -89,5 +92,5 @@ def legacy_conflicts(legacy: DataFrame, headlines: DataFrame) -> DataFrame:
         )
         for name in values
     ]
-    compared = older.join(headlines, "id").agg(F.array(*tallies).alias("tallies"))
+    compared = older.join(by_shuffle(headlines), "id").agg(F.array(*tallies).alias("tallies"))
     return compared.select(F.inline("tallies")).where(F.col("n_shared") > 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.mentions import mentions
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.operators.tokens import token_rows
@@ -40,14 +41,14 @@ def gazetteer_gaps(headlines: DataFrame, entries: DataFrame, min_accounts: int =
 def evaluate_gazetteer(annotated: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Score dictionary tagging on all examples that somebody marked."""
     examples = annotated.where(F.col("spans").isNotNull())
-    offsets = token_rows(examples, ["example_id"])
-    starts = offsets.select("example_id", "pos", "start_pos")
-    ends = offsets.select("example_id", F.col("pos").alias("last"), "end_pos")
+    offsets = by_shuffle(token_rows(examples, ["example_id"]))
     found = (
         gazetteer.find(examples, ["example_id"])
-        .withColumn("last", F.expr("pos + n_tokens - 1"))
-        .join(starts, ["example_id", "pos"])
-        .join(ends, ["example_id", "last"])
+        .withColumnRenamed("pos", "first")
+        .withColumn("pos", F.explode(F.array("first", F.expr("first + n_tokens - 1"))))
+        .join(offsets, ["example_id", "pos"])
+        .groupBy("example_id", "first", "label")
+        .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"))
     )
     return score_spans(found, examples)
 

@@ -12,9 +12,9 @@ from newsdesk.functions.text import (
     strip_site_noise,
 )
 from newsdesk.functions.times import MICROS_PER_SECOND, micros_between
-from newsdesk.operators.constraints import check_not_null, duplicate_keys
+from newsdesk.operators.constraints import check_not_null, duplicate_keys, flag_known_keys
 from newsdesk.operators.decode import decode_lines
-from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.marks import latest_per_account, posts_since_mark, walk_timelines
 from newsdesk.operators.quantiles import exact_quantiles
 from newsdesk.operators.ranking import first_per_group
@@ -43,7 +43,7 @@ def split_known_ids(fetched: DataFrame, headlines: DataFrame) -> DataFrame:
     """Rate each fetched post ``no_id``, ``known`` or ``new``, with a known id's stored account."""
     stored = headlines.select("id", F.col("account").alias("stored_account"))
     # Looking up distinct ids first keeps the store out of the join that a much-repeated id skews.
-    known = Lookup.of(fetched.select("id").distinct().join(stored, "id"))
+    known = Lookup.of(fetched.select("id").distinct().join(by_shuffle(stored), "id"))
     status = (
         F.when(F.col("id").isNull(), "no_id")
         .when(F.col("stored_account").isNotNull(), "known")
@@ -62,9 +62,8 @@ def new_posts_per_account(fetched: DataFrame, headlines: DataFrame) -> DataFrame
     """
     marks = Lookup.of(latest_per_account(headlines))
     sightings = posts_since_mark(fetched, marks).groupBy("account", "id").count()
-    stored = headlines.select("id", F.lit(True).alias("stored"))
-    is_new = F.col("id").isNotNull() & F.col("stored").isNull()
-    posts = materialize(sightings.join(stored, "id", "left").withColumn("is_new", is_new))
+    is_new = F.col("id").isNotNull() & ~F.col("is_known")
+    posts = materialize(flag_known_keys(sightings, headlines, ["id"]).withColumn("is_new", is_new))
     counts = posts.groupBy("account").agg(
         F.sum("count").alias("n_fetched"), F.count_if("is_new").alias("n_new")
     )
@@ -84,9 +83,7 @@ def posts_missed_by_polling(fetched: DataFrame, headlines: DataFrame) -> DataFra
             F.bool_or("reached").alias("reached"),
         )
     )
-    missed = posts.join(headlines.select("id", F.lit(True).alias("stored")), "id", "left").where(
-        ~F.col("reached") & F.col("stored").isNull()
-    )
+    missed = flag_known_keys(posts, headlines, ["id"]).where("NOT reached AND NOT is_known")
     too_old = F.col("date") < F.col("since")
     reason = F.when(too_old, "older_than_mark").otherwise("behind_stale_post")
     return missed.select("account", "id", "date", "n_fetches", reason.alias("reason"))

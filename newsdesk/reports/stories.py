@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.times import micros, micros_between, time_slot
 from newsdesk.graph.components import connected_components
-from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.pairs import name_sets, pair_tiles, unfold_tiles
 from newsdesk.operators.staging import materialize
 
@@ -46,7 +46,8 @@ def _with_components(sets: DataFrame, max_gap: timedelta) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
-    placed = nodes.join(connected_components(_links(nodes, max_gap)), "node", "left").select(
+    components = connected_components(_links(nodes, max_gap))
+    placed = nodes.join(by_shuffle(components), "node", "left").select(
         "names", "slot", F.coalesce("component", "node").alias("component")
     )
     return Lookup.of(placed).join_to(sets, ["names", "slot"]).select("id", "account", "component")

@@ -15,6 +15,7 @@ from newsdesk.functions.times import (
     micros_between,
     whole_seconds,
 )
+from newsdesk.operators.constraints import flag_known_keys
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.ranking import last_per_group
 from newsdesk.operators.spans import longest_gaps
@@ -95,10 +96,10 @@ def newest_headline_per_account(headlines: DataFrame) -> DataFrame:
 
 def account_growth(headlines: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per account: its rows, how many of them an ``earlier`` state lacked, and its latest date."""
-    compared = headlines.join(earlier.select("id", F.lit(True).alias("was_stored")), "id", "left")
+    compared = flag_known_keys(headlines, earlier, ["id"])
     return compared.groupBy("account").agg(
         F.count("*").alias("n_headlines"),
-        F.count_if(F.col("was_stored").isNull()).alias("n_added"),
+        F.count_if(~F.col("is_known")).alias("n_added"),
         F.max("date").alias("latest"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsdesk.operators.constraints import split_known_keys
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.marks import BEGINNING
 from newsdesk.operators.ranking import last_per_group
@@ -71,7 +72,8 @@ class MarkFilter:
         cycles = Lookup.of(self._marks_by_cycle(posts))
         passing = cycles.join_to(posts, ["account", "cycle_no"]).where("date >= since")
         copies = self.passed.read().where(F.col("cycle_no") >= seen["first_cycle"])
-        self.passed.append_once(passing.join(copies, list(PASSED_POSTS.key), "left_anti"), label)
+        _, unseen = split_known_keys(passing, copies, PASSED_POSTS.key)
+        self.passed.append_once(unseen, label)
         self.marks.append_once(last_per_group(cycles.rows, ["account"], ["cycle_no"]), label)
 
     def _marks_by_cycle(self, posts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

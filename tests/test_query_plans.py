@@ -5,10 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsdesk.catalog import QUERIES
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.enrich import enrich_posts
+from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from newsdesk.operators.ranking import first_per_group
 from newsdesk.schemas import FETCHED_POSTS, LANDED_POSTS
 from newsdesk.sources.dataset import read_table
@@ -45,6 +47,14 @@ def test_the_day_report_pushes_its_range_down_and_reads_two_columns(spark, awkwa
     assert "ReadSchema: struct<account:string,date:timestamp>" in text
 
 
+def test_rows_that_an_explode_multiplied_are_not_broadcast_on_an_estimate(spark, configure, plan):
+    configure({BROADCAST_LIMIT_SETTING: "100"})
+    facts = spark.range(1).select(F.explode(F.sequence("id", F.lit(10_000))).alias("id"))
+    large = Lookup.of(spark.range(1000))
+    for joined in (large.join_to(facts, ["id"]), facts.join(large.hinted(), "id")):
+        assert "SortMergeJoin [id" in plan(joined)
+
+
 @pytest.mark.parametrize(
     "name",
     [
