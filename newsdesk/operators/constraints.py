@@ -43,10 +43,7 @@ def split_known_keys(
 
 
 def flag_known_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``is_known``: whether ``stored``, in which the key is unique, has the row's key.
-
-    Unlike an anti join this stays above an aggregate of ``rows``, which may have tamed a hot key.
-    """
+    """Add ``is_known``: whether ``stored``, in which the key is unique, has the row's key."""
     keys = by_shuffle(stored.select(*key, F.lit(True).alias("is_known")))
     return rows.join(keys, list(key), "left").fillna({"is_known": False})
 

@@ -37,7 +37,8 @@ class Delivery:
     def per_cycle(cls, lines: DataFrame) -> Iterator[tuple[int, Delivery]]:
         """One delivery for each poll cycle, in ascending order.
 
-        A single pass sorts the lines into a folder per cycle, so no cycle scans another's.
+        A single pass sorts the lines into a folder per cycle, so no cycle scans another's. Only
+        one row of totals per cycle is collected.
         """
         folder = work_folder(lines.sparkSession, "cycles")
         decoded = decode_lines(lines)

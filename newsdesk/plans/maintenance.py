@@ -63,8 +63,9 @@ def retag(store: Store, tagger: Tagger, source: DataFrame | None = None) -> Data
     The rows come from ``source``, by default the table itself. Returns each row's id and new lists,
     and ``changed``: whether any of them differs from the old one.
     """
+    based_on = store.headlines.snapshot()
     old = store.headlines.read() if source is None else source
-    store.headlines.replace(with_entity_lists(old, tagger), "retag")
+    store.headlines.replace(with_entity_lists(old, tagger), "retag", based_on)
     lists = F.struct(*ENTITY_LABELS)
     compared = store.headlines.read().join(by_shuffle(old.select("id", lists.alias("old"))), "id")
     return compared.select("id", *ENTITY_LABELS, (lists != F.col("old")).alias("changed"))

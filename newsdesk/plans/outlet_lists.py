@@ -38,11 +38,11 @@ def merge_outlet_lists(store: Store, lists: DataFrame) -> DataFrame:
     Returns the merged table with an ``outcome`` per account: ``inserted``, ``updated`` or
     ``unchanged``. If nothing differs, nothing is written.
     """
-    before = store.outlets.read()
+    based_on, before = store.outlets.snapshot(), store.outlets.read()
     changes, measured = materialize_and_measure(_admit(store, lists).subtract(before))
     if measured["n_rows"]:
         untouched = before.join(changes, "account", "left_anti")
-        store.outlets.replace(untouched.unionByName(changes), "merge")
+        store.outlets.replace(untouched.unionByName(changes), "merge", based_on)
     old = before.select("account", F.struct(*_VALUES).alias("old"))
     outcome = (
         F.when(F.col("old").isNull(), "inserted")

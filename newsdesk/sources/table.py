@@ -104,16 +104,19 @@ class Table:
         self.append(rows, label)
         return True
 
-    def replace(self, rows: DataFrame, label: str = "replace") -> None:
+    def replace(
+        self, rows: DataFrame, label: str = "replace", based_on: Snapshot | None = None
+    ) -> None:
         """Start a new version that holds only ``rows``, which may derive from the old version."""
-        before = self.snapshot()
+        based_on = based_on or self.snapshot()
         staged = self.stage(rows)
-        self._commit(staged, self._unchanged_since(before).version + 1, 1, label)
+        self._commit(staged, self._unchanged_since(based_on).version + 1, 1, label)
 
     def compact(self) -> None:
         """Rewrite many small batches as one, in a new version."""
-        if len(self.labels()) > 1:
-            self.replace(self.read(), "compact")
+        before = self.snapshot()
+        if len(before.batches) > 1:
+            self.replace(self.read(), self._merged_label(before), before)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them yet, and return that folder."""
@@ -143,6 +146,9 @@ class Table:
     def _schema(self) -> str:
         return ", ".join([self.spec.ddl, *map(" ".join, self._partitions.items())])
 
+    def _merged_label(self, merged: Snapshot) -> str:
+        return "compact"
+
     def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
         """Read some folders inside a version, with the partition columns."""
         base = self._version_folder(version)
@@ -196,11 +202,9 @@ class UpsertTable(Table):
         if self.max_batches and len(self.labels()) >= self.max_batches:
             self.compact()
 
-    def compact(self) -> None:
-        """The merged batch takes the newest label, so that a replay is still recognised."""
-        labels = self.labels()
-        if len(labels) > 1:
-            self.replace(self.read(), labels[-1])
+    def _merged_label(self, merged: Snapshot) -> str:
+        """The newest label, so that a replay is still recognised after a compaction."""
+        return _label(merged.batches[-1])
 
 
 def _label(batch_folder: str) -> str:

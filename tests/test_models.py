@@ -14,8 +14,9 @@ from newsdesk.models.pretrained import PretrainedTagger
 from newsdesk.models.tagger import NameTagger
 from newsdesk.models.topics import NO_TOPIC, TopicModel
 from newsdesk.operators.enrich import enrich_posts
-from newsdesk.schemas import ANNOTATED_HEADLINES, FETCHED_POSTS, HEADLINES
+from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, FETCHED_POSTS, HEADLINES
 from tests.awkward import write_dataset
+from tests.compare import run_sql
 from tests.rows import NAMES, at, frame, headline, marked_examples, outlet, records, table, tuples
 
 ODD_TEXTS = ["", " ", "😀", "!?", "woord " * 3000]
@@ -58,19 +59,31 @@ def data_dir(spark, tmp_path_factory, posts):
     return write_dataset(spark, tmp_path_factory.mktemp("models"), tables)
 
 
-def test_the_tagger_finds_names_that_it_never_saw(spark, data_dir):
+def held_out_f1(spark, data_dir):
+    held_out = run_sql("FROM annotated_headlines WHERE held_out", data_dir).to_pylist()
+    unmarked = {row["example_id"] for row in held_out if row["spans"] is None}
+
     def spans(rows):
         return {
             (row["example_id"], span["start_pos"], span["end_pos"], span["label"])
             for row in rows
+            if row["example_id"] not in unmarked
             for span in row["spans"]
+            if span["label"] in ENTITY_LABELS.values()
         }
 
-    held_out = [example for example in marked_examples(400) if example["held_out"]]
     predicted = records(queries.train_entity_tagger(spark, data_dir))
     assert len(predicted) == len(held_out)
     found, marked = spans(predicted), spans(held_out)
-    assert 2 * len(found & marked) / (len(found) + len(marked)) > 0.95
+    return 2 * len(found & marked) / (len(found) + len(marked))
+
+
+def test_the_tagger_finds_names_that_it_never_saw(spark, data_dir):
+    assert held_out_f1(spark, data_dir) > 0.95
+
+
+def test_the_tagger_copes_with_the_annotators_mistakes_in_the_sample_tables(spark, data_root):
+    assert held_out_f1(spark, str(data_root / "sf0.01")) > 0.9
 
 
 def test_the_learned_tagger_beats_a_gazetteer_that_lacks_the_names(spark, data_dir):

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.catalog import QUERIES
+from newsdesk.operators.constraints import split_known_keys
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from newsdesk.operators.ranking import first_per_group
-from newsdesk.schemas import FETCHED_POSTS, LANDED_POSTS
+from newsdesk.schemas import FETCHED_POSTS, HEADLINES, LANDED_POSTS
 from newsdesk.sources.dataset import read_table
 
 
@@ -41,6 +42,13 @@ def test_tagging_reuses_the_shuffle_that_removed_repeated_ids(spark, awkward_dir
     assert text.count("BroadcastHashJoin") == 2 and "Python" not in text
 
 
+def test_repeats_of_an_id_are_merged_before_they_meet_the_stored_ids(spark, awkward_dir, plan):
+    posts = first_per_group(read_table(spark, awkward_dir, FETCHED_POSTS), ["id"], ["cycle_no"])
+    for part in split_known_keys(posts, read_table(spark, awkward_dir, HEADLINES), ["id"]):
+        text = plan(part)
+        assert text.index("SortMergeJoin") < text.index("partial_min_by")
+
+
 def test_the_day_report_pushes_its_range_down_and_reads_two_columns(spark, awkward_dir, plan):
     text = plan(QUERIES["daily_country_report"](spark, awkward_dir))
     assert "GreaterThanOrEqual(date," in text and "LessThan(date," in text
