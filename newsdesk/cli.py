@@ -78,10 +78,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the landing folder and append posts as they arrive."""
     store = _open(spark, args)
+    options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
     if args.format == "timelines":
-        lines = stream_timelines(spark, args.landed)
+        lines = stream_timelines(spark, args.landed, **options)
     else:
-        lines = spark.readStream.schema(LANDED_POSTS.ddl).parquet(args.landed)
+        lines = spark.readStream.schema(LANDED_POSTS.ddl).options(**options).parquet(args.landed)
     tagger = _tagger(spark, args)
     query = start_ingest(store, store.outlets.read(), tagger, lines, args.checkpoint, args.every)
     query.awaitTermination()
@@ -238,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, store, landed, names)
     stream = command(_stream, store, landed, names, pace)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     command(_watch, store, pace)
     report = command(_report, store)
     report.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")

@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that outlets put in a post to flag it, in the order in which they are tried.
-MARKER_WORDS = "liveblog|live|breaking|premium"
+# Words that outlets put in a post to flag it, in the order in which they are tried. The look at
+# their initials spares trying each word at every place.
+MARKER_WORDS = "(?=[lbp])(?:liveblog|live|breaking|premium)"
 # A note in square brackets. Group 1 takes the rest of the text after a bracket that never closes,
 # so that it is not searched again from every later bracket.
 NOTE = r"\[[^\]]*+\]|(\[[^\]]*+)"
@@ -49,7 +50,8 @@ def strip_smileys(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Leave one plain space between words and none around the text."""
-    return F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " "))
+    # Most spaces are single ones before an ASCII word. Not rewriting those saves much of the work.
+    return F.trim(F.regexp_replace(text, f"(?! ?[!-~])[{_SPACE}]+", " "))
 
 
 def strip_editorial_markers(text: Column, marker_words: str = MARKER_WORDS) -> Column:
@@ -108,4 +110,5 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _strip_whole_words(text: Column, pattern: str) -> Column:
-    return F.regexp_replace(text, f"(?<![^{_SPACE}])(?:{pattern})(?![^{_SPACE}])", "")
+    """The pattern is tried first, since it fails sooner than the test for a space before it."""
+    return F.regexp_replace(text, f"(?={pattern})(?<![^{_SPACE}])(?:{pattern})(?![^{_SPACE}])", "")

@@ -31,7 +31,7 @@ _BEGIN, _INSIDE, _OUTSIDE = "begin", "inside", "outside"
 class NameTagger:
     boundaries: PipelineModel
     labels: PipelineModel
-    lemma_rules: DataFrame
+    lemma_rules: Lookup
 
     @classmethod
     def fit(cls, annotated: DataFrame) -> NameTagger:
@@ -44,7 +44,8 @@ class NameTagger:
             tokens.withColumns({"terms": _token_terms(), "target": F.col("role")}), BOUNDARY_PENALTY
         )
         spans = _describe_spans(tokens, key, F.min("label").alias("target"))
-        return cls(boundaries, fit_classifier(spans, LABEL_PENALTY), learn_lemma_rules(marks))
+        labels = fit_classifier(spans, LABEL_PENALTY)
+        return cls(boundaries, labels, Lookup.of(learn_lemma_rules(marks)))
 
     def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
         """Add ``entities``, the names found in ``headline``. ``key`` must identify a row.
@@ -56,7 +57,7 @@ class NameTagger:
         roles = scored.select(*tokens.columns, F.col("predicted").alias("role"))
         spans = _describe_spans(roles, key)
         labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
-        names = add_lemmas(labelled, Lookup.of(self.lemma_rules).hinted())
+        names = add_lemmas(labelled, self.lemma_rules.hinted())
         name = F.struct("start_pos", "end_pos", "label", "lemma")
         found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
         every_text = rows.join(by_shuffle(found), list(key), "left")
@@ -66,14 +67,14 @@ class NameTagger:
         """Write the tagger to a new folder."""
         self.boundaries.save(f"{folder}/boundaries")
         self.labels.save(f"{folder}/labels")
-        self.lemma_rules.write.parquet(f"{folder}/lemma_rules")
+        self.lemma_rules.rows.write.parquet(f"{folder}/lemma_rules")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NameTagger:
         return cls(
             PipelineModel.load(f"{folder}/boundaries"),
             PipelineModel.load(f"{folder}/labels"),
-            spark.read.parquet(f"{folder}/lemma_rules"),
+            Lookup.of(spark.read.parquet(f"{folder}/lemma_rules")),
         )
 
 

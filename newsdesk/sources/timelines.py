@@ -19,9 +19,9 @@ def read_timelines(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, scans)
 
 
-def stream_timelines(spark: SparkSession, root: str) -> DataFrame:
-    """Follow the timelines under a root as a stream of landed lines."""
-    return _as_landed_lines(spark.readStream.schema(_SCHEMA).text(root))
+def stream_timelines(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """Follow the timelines under a root as a stream of landed lines, with any reader options."""
+    return _as_landed_lines(spark.readStream.schema(_SCHEMA).options(**options).text(root))
 
 
 def _as_landed_lines(text: DataFrame) -> DataFrame:

@@ -57,17 +57,19 @@ def test_cycles_a_new_outlet_and_the_reports(spark, tmp_path, store, run):
 
 def test_a_stream_is_exported_and_imported_again(spark, tmp_path, store, run):
     land(tmp_path, 1, "krant", payload(1, text="Den Haag"))
-    run("stream @store @landed --gazetteer @names --checkpoint @progress")
+    land(tmp_path, 2, "krant", payload(2, text="Gent"))
+    run("stream @store @landed --gazetteer @names --checkpoint @progress --files-per-batch 1")
+    assert tuples(store.headlines.added_per_batch(), "n_added") == [(1,), (1,)]
     run("export @store @flat")
     exported = read_flat_headlines(spark, str(tmp_path / "flat"))
-    assert tuples(exported, "locations") == [('{"Den Haag"}',)]
+    assert tuples(exported, "locations") == [('{"Den Haag"}',), ("{Gent}",)]
 
     database = Database.embedded(spark)
     run(f"export @store {database.url}")
     assert tuples(database.read(OUTLETS)) == tuples(store.outlets.read())
     other = Store(spark, str(tmp_path / "other"))
     other.create_tables()
-    assert run(f"import @other {database.url}") == "1 headlines added, 0 lists unreadable\n"
+    assert run(f"import @other {database.url}") == "2 headlines added, 0 lists unreadable\n"
     assert tuples(other.headlines.read()) == tuples(store.headlines.read())
 
 
