@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from zoneinfo import ZoneInfo, available_timezones
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from newsdesk.catalog import QUERIES
 from newsdesk.functions.times import day_bounds
-from newsdesk.models.pretrained import PretrainedTagger
 from newsdesk.models.tagger import NameTagger
 from newsdesk.operators.flat_form import flatten_list_columns
 from newsdesk.operators.tagging import Gazetteer, Tagger
@@ -35,8 +35,9 @@ from newsdesk.sources.timelines import read_timelines, stream_timelines
 from newsdesk.streaming.ingest import start_ingest
 from newsdesk.streaming.monitors import Monitors
 from newsdesk.streaming.runner import await_all
+from newsdesk.streaming.updates import keep_updating
 
-_QUERY_OPTIONS = ("day", "zone", "terms", "training_end")
+_QUERY_OPTIONS = ("day", "zone", "terms", "trained", "training_end")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -60,7 +61,17 @@ def _outlets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merge_outlet_lists(_open(spark, args), lists).groupBy("outcome").count()
 
 
-def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what has landed since the last update, then show the total and the day's report."""
+    store, pause = _open(spark, args), args.every and _duration(args.every)
+    lines, tagger = _follow_landed(spark, args), _tagger(spark, args)
+    for update in keep_updating(store, lines, store.outlets.read, tagger, pause):
+        print(f"{update.n_added} headlines added, {update.n_rejected} lines rejected")
+        print(f"headlines of {update.day}:")
+        update.countries.orderBy("country").show(args.show)
+
+
+def _cycles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the unfinished poll cycles one by one and show their country reports."""
     return run_cycles(*_load_inputs(spark, args)).orderBy(F.desc("cycle_no"), "country")
 
@@ -79,11 +90,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the landing folder and append posts as they arrive."""
     store = _open(spark, args)
     options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
-    if args.format == "timelines":
-        lines = stream_timelines(spark, args.landed, **options)
-    else:
-        lines = spark.readStream.schema(LANDED_POSTS.ddl).options(**options).parquet(args.landed)
-    tagger = _tagger(spark, args)
+    lines, tagger = _follow_landed(spark, args, **options), _tagger(spark, args)
     query = start_ingest(store, store.outlets.read(), tagger, lines, args.checkpoint, args.every)
     query.awaitTermination()
 
@@ -167,8 +174,6 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _tagger(spark: SparkSession, args: argparse.Namespace) -> Tagger:
-    if args.spacy:
-        return PretrainedTagger.spacy(args.spacy)
     if args.trained:
         return NameTagger.load(spark, args.trained)
     return Gazetteer.index(spark.read.schema(GAZETTEER.ddl).parquet(args.gazetteer))
@@ -190,6 +195,14 @@ def _load_inputs(
     return store, spread(lines), store.outlets.read(), _tagger(spark, args)
 
 
+def _follow_landed(spark: SparkSession, args: argparse.Namespace, **options: str) -> DataFrame:
+    # Spark would ignore a file that is moved in with a time a week older than the newest one's.
+    options["maxFileAge"] = "36500d"
+    if args.format == "timelines":
+        return stream_timelines(spark, args.landed, **options)
+    return spark.readStream.schema(LANDED_POSTS.ddl).options(**options).parquet(args.landed)
+
+
 def _summary(batch: Batch) -> DataFrame:
     print(f"{batch.n_added} headlines added, {batch.delivery.n_rejected} lines rejected")
     return batch.added_per_account().orderBy("n_added", ascending=False)
@@ -201,6 +214,12 @@ def _zone(name: str) -> str:
     return name
 
 
+def _duration(text: str) -> timedelta:
+    if not (parts := re.fullmatch(r"(\d+) (second|minute|hour|day)s?", text)):
+        raise SystemExit(f'{text} is no pause; try one like "10 seconds"')
+    return timedelta(**{f"{parts[2]}s": int(parts[1])})
+
+
 def _instant(day: str) -> datetime:
     return day_bounds(date.fromisoformat(day))[0]
 
@@ -216,10 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     tagger = names.add_mutually_exclusive_group(required=True)
     tagger.add_argument("--gazetteer", help="find the names in this Parquet table")
     tagger.add_argument("--trained", help="find names with the tagger that train saved here")
-    tagger.add_argument("--spacy", help="find names with this installed spaCy model")
     table.add_argument("--table", default="headlines", help="name of the database table")
     table.add_argument("--login", type=Path, help="file with lines user=... and password=...")
-    pace.add_argument("--every", help='such as "10 seconds"; without it, catch up and stop')
+    pace.add_argument(
+        "--every",
+        nargs="?",
+        const="10 seconds",
+        help='keep going at this pace (if none is named: "%(const)s"); otherwise catch up and stop',
+    )
 
     parser = argparse.ArgumentParser(prog="newsdesk")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -234,7 +257,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, store, lists)
     command(_outlets, store, lists)
-    command(_update, store, landed, names)
+    command(_update, store, landed, names, pace)
+    command(_cycles, store, landed, names)
     command(_load, store, landed, names)
     command(_backfill, store, landed, names)
     stream = command(_stream, store, landed, names, pace)
@@ -257,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result to this new Parquet folder")
     query.add_argument("--day", type=date.fromisoformat, help="for reports on one day")
     query.add_argument("--zone", type=_zone, help="for reports by local day or hour")
-    query.add_argument("--terms", nargs="+", help="for keyword_share_by_week")
+    query.add_argument("--terms", nargs="+", help="for keyword_share_by_week and search_headlines")
+    query.add_argument("--trained", help="for tag_entities_with_model: a folder that train saved")
     query.add_argument("--training-end", type=_instant, help="for models; YYYY-MM-DD, in UTC")
     return parser

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.lookup import by_shuffle
-from newsdesk.operators.staging import materialize_and_measure
+from newsdesk.operators.staging import materialize
 from newsdesk.schemas import TableSpec
 
 
@@ -49,17 +49,24 @@ def flag_known_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 
 def validate(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, int]:
-    """Freeze a batch, and raise if it lacks a required value or repeats a key.
-
-    Returns the frozen rows and their number, so that what is written is what was checked.
-    """
-    nulls = {column: F.count_if(F.col(column).isNull()) for column in spec.required}
-    frozen, measured = materialize_and_measure(rows.select(*spec.columns), **nulls)
-    unfilled = {column: measured[column] for column in spec.required if measured[column]}
-    if unfilled:
+    """Freeze a batch and :func:`check` it, so that what is written is what was checked."""
+    frozen = materialize(rows.select(*spec.columns))
+    return frozen, check(frozen, spec)
+
+
+def check(stored: DataFrame, spec: TableSpec) -> int:
+    """Count rows, and raise if one lacks a required value or repeats a key. It takes one pass."""
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"no_{name}") for name in spec.required]
+    per_key = stored.groupBy(*spec.key).agg(F.count("*").alias("n_rows"), *nulls)
+    key = F.to_json(F.struct(*spec.key)) if spec.key else F.lit(None)
+    is_repeated = (F.col("n_rows") > 1) & ~lacks_value(spec.key)
+    n_rows, repeated, *n_nulls = per_key.agg(
+        F.zeroifnull(F.sum("n_rows")),
+        F.min(F.when(is_repeated, key)),
+        *[F.sum(f"no_{name}") for name in spec.required],
+    ).collect()[0]
+    if unfilled := {name: count for name, count in zip(spec.required, n_nulls) if count}:
         raise ConstraintViolation(f"{spec.name}: rows without a required value: {unfilled}")
-    if spec.key and measured["n_rows"] > 1:
-        repeated = duplicate_keys(frozen, spec.key).first()
-        if repeated:
-            raise ConstraintViolation(f"{spec.name}: repeated key, such as {repeated.asDict()}")
-    return frozen, measured["n_rows"]
+    if repeated:
+        raise ConstraintViolation(f"{spec.name}: repeated key, such as {repeated}")
+    return n_rows

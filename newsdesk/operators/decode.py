@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions.times import parse_iso8601
 from newsdesk.operators.staging import evaluate_once
 from newsdesk.operators.strict_json import JSON_NULL, with_parsed_json
-from newsdesk.schemas import POST_COLUMNS, POST_KEYS, REQUIRED_POST_COLUMNS
+from newsdesk.schemas import LANDING_ORDER, POST_COLUMNS, POST_KEYS, REQUIRED_POST_COLUMNS
 
 _UNTYPED_POST = ", ".join(f"{key} variant" for key in POST_KEYS)
 
@@ -23,6 +23,9 @@ _FITTING_TYPES = {
     "array<string>": ["ARRAY<STRING>", f"ARRAY<{JSON_NULL}>"],
 }
 
+# JSON text up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'
+
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Parse each line's ``payload`` once and add ``reason`` and the eleven post columns.
@@ -47,7 +50,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def accepted_posts(decoded: DataFrame) -> DataFrame:
     """The good lines as posts, tagged with the polled account and not the payload's own user."""
     good = decoded.where(F.col("reason").isNull())
-    return good.select("line_id", "cycle_no", "account", *POST_COLUMNS)
+    order = [name for name in decoded.columns if name == LANDING_ORDER]
+    return good.select("line_id", "cycle_no", "account", *POST_COLUMNS, *order)
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
@@ -72,12 +76,23 @@ def _typed(key: str, sql_type: str) -> Column:
 def _media_text() -> Column:
     """A variant sorts keys and writes 2.0 as 2, so media is copied from the payload if present.
 
-    Only a bare string comes from the variant, because the copy would lose its quotes.
+    Only a bare string comes from the variant, because the copy would lose its quotes. The copy also
+    rounds fractions to doubles, so where there are any, numbers make the trip as marked strings.
     """
-    media = _raw("media")
-    copied = F.from_json("payload", "media string")["media"]
-    text = F.when(F.schema_of_variant(media) == "STRING", F.to_json(media)).otherwise(copied)
-    return F.when(~F.is_variant_null(media), text)
+
+    def copied(payload: Column) -> Column:
+        return F.from_json(payload, "media string")["media"]
+
+    media, payload = _raw("media"), F.col("payload")
+    kind, mark = F.schema_of_variant(media), F.sha2(payload, 256)
+    quoted = F.regexp_replace(payload, F.lit(_UP_TO_NUMBER), F.format_string('$1"%s$2"', mark))
+    exact = F.regexp_replace(copied(quoted), F.format_string('"?%s([^"]+)"?', mark), F.lit("$1"))
+    return (
+        F.when(F.is_variant_null(media), None)
+        .when(kind == "STRING", F.to_json(media))
+        .when(kind.rlike("DECIMAL|DOUBLE"), exact)
+        .otherwise(copied(payload))
+    )
 
 
 def _reason() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from typing import Literal
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import (
     ConstraintViolation,
+    check,
     flag_known_keys,
     lacks_value,
     split_known_keys,
-    validate,
 )
 from newsdesk.operators.lookup import Lookup, by_shuffle, total_bytes
 from newsdesk.operators.ranking import first_per_group
@@ -34,9 +35,9 @@ def append_checked(
 ) -> int:
     """Append one batch and return the number of rows added.
 
-    A missing required value raises :class:`ConstraintViolation` and writes nothing. So does a
+    A missing required value raises :class:`ConstraintViolation` and adds nothing. So does a
     repeated or stored key, unless ``on_conflict`` is ``"skip"``: then stored rows win, and of rows
-    that share a key the smallest does. An empty batch writes nothing.
+    that share a key the smallest does. An empty batch adds nothing.
     """
     if on_conflict not in ("error", "skip"):
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
@@ -44,13 +45,15 @@ def append_checked(
     if on_conflict == "skip":
         unique = first_per_group(rows.select(*spec.columns), spec.key, list(spec.columns))
         _, rows = split_known_keys(unique, table.read(), spec.key)
-    checked, n_rows = validate(rows, spec)
+    staged = table.stage(rows)
+    checked = table.read_staged(staged)
+    n_rows = check(checked, spec)
     if on_conflict == "error":
         known, _ = split_known_keys(checked.select(*spec.key), table.read(), spec.key)
         if clash := known.first():
             raise ConstraintViolation(f"{spec.name}: key already stored, such as {clash.asDict()}")
     if n_rows:
-        table.append(checked, label, based_on)
+        table.publish(staged, label, based_on)
     return n_rows
 
 
@@ -72,13 +75,15 @@ def append_fetches(posts: Table, fetched: DataFrame, headlines: DataFrame) -> Da
         n_bytes=total_bytes(screened),
         cycles=F.collect_set(F.when(passes, F.col("cycle_no"))),
     )
-    for cycle_no in sorted(seen["cycles"]):
+    appended = (label.partition("cycle-")[2] for label in posts.labels())
+    done = max(map(int, filter(None, appended)), default=-math.inf)
+    for cycle_no in sorted(cycle_no for cycle_no in seen["cycles"] if cycle_no > done):
         in_cycle = F.col("cycle_no") == cycle_no
         clashing = _clashing_fetches(lone_ids.where(in_cycle), posts)
         passed = screened.where(passes & in_cycle).select(*_FETCH)
         accepted = passed.join(by_shuffle(clashing), _FETCH, "left_anti")
         rows = Lookup(accepted, seen["n_bytes"]).join_to(fetched.where(in_cycle), _FETCH)
-        posts.append_once(rows, f"cycle-{cycle_no}")
+        posts.append(rows, f"cycle-{cycle_no}")
 
     written = posts.read().groupBy(*_FETCH).agg(F.count("*").alias("n_written"))
     return (

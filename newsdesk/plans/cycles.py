@@ -1,17 +1,19 @@
-"""The update loop: load poll cycle after poll cycle, and report on the day after each."""
+"""Working off a backlog: load poll cycle after poll cycle, and report on the day after each."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.tagging import Tagger
 from newsdesk.plans.delivery import Delivery
-from newsdesk.plans.load import commit_batch, prepare_increment
+from newsdesk.plans.load import commit_batch, load_increment, prepare_increment
 from newsdesk.plans.store import Store
 from newsdesk.reports.volume import daily_country_report
 
-_LABEL_PREFIX = "cycle-"
+log = logging.getLogger(__name__)
 
 
 def run_cycles(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> DataFrame:
@@ -20,20 +22,41 @@ def run_cycles(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagge
     Marks move between cycles, never within one. Returns the store's cycle reports: per cycle the
     rows it added and, as they stood right after it, the country counts of the UTC day it ended on.
 
-    A cycle is finished once its report is stored, and is then skipped for good, so pass only
-    cycles that have landed in full. A restart goes on wherever the last run stopped.
+    A cycle is finished once its report is stored, and a restart goes on from there. A label also
+    counts the lines up to its cycle. If more have landed in finished cycles since, those cycles are
+    first loaded again as one increment, which adds only what is new and changes no report.
     """
     store.create_tables()
+    n_lines = 0
     if finished := store.cycle_reports.labels():
-        lines = lines.where(F.col("cycle_no") > int(finished[-1].removeprefix(_LABEL_PREFIX)))
+        last_cycle, n_seen = map(int, finished[-1].removeprefix("cycle-").split("-lines-"))
+        earlier = lines.where(F.col("cycle_no") <= last_cycle)
+        if (n_lines := earlier.count()) != n_seen:
+            log.warning("finished cycles had %d lines and now have %d", n_seen, n_lines)
+            load_increment(store, earlier, outlets, tagger)
+        lines = lines.where(F.col("cycle_no") > last_cycle)
     for cycle_no, delivery in Delivery.per_cycle(lines):
-        label, day = f"{_LABEL_PREFIX}{cycle_no}", delivery.fetched_on
-        if label in store.headlines.labels():
-            n_added = store.headlines.read_batches(label).count()
-        else:
-            batch = prepare_increment(store, delivery, outlets, tagger, label)
-            n_added = commit_batch(store, batch).n_added
-        report = daily_country_report(store.headlines.read_around(day), outlets, day)
-        context = {"cycle_no": F.lit(cycle_no), "day": F.lit(day), "n_added": F.lit(n_added)}
-        store.cycle_reports.append(report.withColumns(context), label)
+        n_lines += delivery.n_lines
+        label = f"cycle-{cycle_no}-lines-{n_lines}"
+        _, report = load_and_report(store, delivery, outlets, tagger, label)
+        store.cycle_reports.append(report.withColumn("cycle_no", F.lit(cycle_no)), label)
     return store.cycle_reports.read()
+
+
+def load_and_report(
+    store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str
+) -> tuple[int, DataFrame]:
+    """Load a delivery, unless a run that was cut short did so under the same label.
+
+    Returns the number of rows that it added, and ``country, n_headlines, day, n_added`` for the UTC
+    day of its latest fetch.
+    """
+    stored = store.headlines.summary()
+    if label in stored.source.labels:
+        n_added, snapshot = store.headlines.read_batches(label).count(), stored.source
+    else:
+        batch = commit_batch(store, prepare_increment(stored, delivery, outlets, tagger, label))
+        n_added, snapshot = batch.n_added, batch.snapshot
+    day = delivery.fetched_on
+    report = daily_country_report(store.headlines.read_around(day, at=snapshot), outlets, day)
+    return n_added, report.withColumns({"day": F.lit(day), "n_added": F.lit(n_added)})

@@ -25,7 +25,7 @@ class Delivery:
     fetched_on: date | None
     """The UTC day of the latest fetch."""
     id_ranges: Sequence[Sequence[int]]
-    """The lowest and the highest id among the posts of each day of publication."""
+    """The lowest and the highest id among posts of about the same age: a few dozen at most."""
 
     @classmethod
     def of(cls, lines: DataFrame) -> Delivery:
@@ -55,13 +55,14 @@ class Delivery:
 
 def _describe(decoded: DataFrame, *group: str) -> DataFrame:
     good_id = F.when(F.col("reason").isNull(), F.col("id"))
-    days = decoded.groupBy(*group, calendar_day("date")).agg(
+    days_old = F.datediff(calendar_day("fetched_at"), calendar_day("date"))
+    ages = decoded.groupBy(*group, F.floor(2 * F.log2(days_old))).agg(
         F.count("*").alias("n_lines"),
         F.count("reason").alias("n_rejected"),
         F.max("fetched_at").alias("fetched_at"),
         F.when(F.count(good_id) > 0, F.array(F.min(good_id), F.max(good_id))).alias("ids"),
     )
-    return days.groupBy(*group).agg(
+    return ages.groupBy(*group).agg(
         F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
         F.zeroifnull(F.sum("n_rejected")).alias("n_rejected"),
         calendar_day(F.max("fetched_at")).alias("fetched_on"),

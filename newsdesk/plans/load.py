@@ -1,7 +1,7 @@
 """Loading landed lines into a store.
 
     decode -> admit by account -> first sighting of each id -> drop stored ids -> clean and tag
-           -> validate -> quarantine bad lines -> append as one batch -> report
+           -> write aside -> check -> quarantine bad lines -> publish as one batch -> report
 
 The kinds of load differ only in which posts they admit. A batch joins the table in one step, so
 after a crash the same load is simply run again: no half-written row can have moved a mark.
@@ -12,12 +12,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.operators.constraints import split_known_keys, validate
+from newsdesk.operators.constraints import check, split_known_keys
 from newsdesk.operators.decode import accepted_posts, rejected_lines
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup
@@ -26,8 +26,9 @@ from newsdesk.operators.ranking import first_per_group
 from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
-from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS
+from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, LANDING_ORDER, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
+from newsdesk.sources.headline_table import Summary
 from newsdesk.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
@@ -38,14 +39,23 @@ Admit = Callable[[DataFrame, Lookup], DataFrame]
 
 @dataclass(frozen=True)
 class Batch:
-    """The checked headline rows that one load adds."""
+    """The checked headline rows that one load adds.
+
+    Before its commit, ``folder`` is where they are staged and ``snapshot`` is the table that they
+    were checked against. Afterwards the folder is part of that table, and the snapshot shows them.
+    """
 
     label: str
     delivery: Delivery
     accounts: Lookup
-    rows: DataFrame
+    folder: str
     n_added: int
-    based_on: Snapshot
+    snapshot: Snapshot
+
+    @property
+    def rows(self) -> DataFrame:
+        reader = self.accounts.rows.sparkSession.read.schema(HEADLINES.ddl)
+        return reader.parquet(self.folder).select(*HEADLINES.columns)
 
     def added_per_account(self) -> DataFrame:
         """``account, n_added`` for every polled account, zero included."""
@@ -65,57 +75,64 @@ def read_load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def load_increment(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:
     """Add each stored account's posts since its mark, or to an empty store all eligible posts."""
-    return commit_batch(store, prepare_increment(store, Delivery.of(lines), outlets, tagger))
+    stored = store.headlines.summary()
+    return commit_batch(store, prepare_increment(stored, Delivery.of(lines), outlets, tagger))
 
 
 def prepare_increment(
-    store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str | None = None
+    stored: Summary,
+    delivery: Delivery,
+    outlets: DataFrame,
+    tagger: Tagger,
+    label: str | None = None,
 ) -> Batch:
     """Work out what :func:`load_increment` would add, without adding it."""
-    return prepare_batch(store, delivery, polled_marks(store, outlets), tagger, label=label)
+    return prepare_batch(stored, delivery, polled_marks(stored, outlets), tagger, label=label)
 
 
-def polled_marks(store: Store, outlets: DataFrame) -> Lookup:
+def polled_marks(stored: Summary, outlets: DataFrame) -> Lookup:
     """``account, since`` of the stored accounts or, while there are none, of the eligible ones."""
-    stored = Lookup.of(store.headlines.marks())
-    return stored if stored.n_bytes else Lookup.of(seed_marks(outlets))
+    marks = Lookup.of(stored.marks())
+    return marks if marks.n_bytes else Lookup.of(seed_marks(outlets))
 
 
 def backfill(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagger) -> Batch:
     """Add the history of eligible outlets without stored rows, which increments never reach."""
-    marks = seed_marks(outlets).join(store.headlines.marks(), "account", "left_anti")
-    return commit_batch(store, prepare_batch(store, Delivery.of(lines), Lookup.of(marks), tagger))
+    stored = store.headlines.summary()
+    marks = seed_marks(outlets).join(stored.marks(), "account", "left_anti")
+    return commit_batch(store, prepare_batch(stored, Delivery.of(lines), Lookup.of(marks), tagger))
 
 
 def prepare_batch(
-    store: Store,
+    stored: Summary,
     delivery: Delivery,
     accounts: Lookup,
     tagger: Tagger,
     admit: Admit = posts_since_mark,
     label: str | None = None,
 ) -> Batch:
-    """Turn the admitted posts that the store lacks into checked rows.
+    """Turn the admitted posts that the store lacks into staged and checked rows.
 
     Of lines that share an id the first to land wins, so text and counts stay as first seen. Only
     the winners are cleaned and tagged.
     """
     label = label or f"load-{uuid.uuid4().hex[:12]}"
-    based_on = store.headlines.snapshot()
     posts = accepted_posts(delivery.decoded)
-    known = store.headlines.ids_near(delivery.id_ranges)
+    known = stored.ids_near(delivery.id_ranges)
     own_ids = Lookup(posts.select("id"), delivery.n_lines * BYTES_PER_FIELD)
     if own_ids.is_small:
         # The ids of a small batch go to the store, so that the store's need not be shuffled.
         known = own_ids.join_to(known, ["id"], "left_semi")
-    first_seen = first_per_group(admit(posts, accounts), ["id"], ["cycle_no", "line_id"])
+    order = ["cycle_no", LANDING_ORDER if LANDING_ORDER in posts.columns else "line_id"]
+    first_seen = first_per_group(admit(posts, accounts), ["id"], order)
     _, new = split_known_keys(first_seen, known, ["id"])
-    rows, n_added = validate(enrich_posts(new, tagger), HEADLINES)
-    return Batch(label, delivery, accounts, rows, n_added, based_on)
+    staged = stored.headlines.stage(enrich_posts(new, tagger))
+    n_added = check(stored.headlines.read_staged(staged), HEADLINES)
+    return Batch(label, delivery, accounts, staged, n_added, stored.source)
 
 
 def commit_batch(store: Store, batch: Batch) -> Batch:
-    """Quarantine the bad lines, append the rows, and record their number per account.
+    """Quarantine the bad lines and publish the rows.
 
     The quarantine is keyed by line and comes first, so a crash in between loses or doubles no bad
     line. A batch without rows leaves the headline table alone.
@@ -125,8 +142,9 @@ def commit_batch(store: Store, batch: Batch) -> Batch:
         rejected = rejected_lines(delivery.decoded).hint("rebalance")
         store.quarantine.append_once(rejected, batch.label)
     if batch.n_added:
-        store.headlines.append(batch.rows, batch.label, batch.based_on)
-        store.headlines.summarize()
+        folder = f"{store.headlines.path}/{batch.snapshot.next_folder(batch.label)}"
+        snapshot = store.headlines.publish(batch.folder, batch.label, batch.snapshot)
+        batch = replace(batch, folder=folder, snapshot=snapshot)
     log.info(
         "%s: %d lines, %d rejected, %d headlines added",
         batch.label,

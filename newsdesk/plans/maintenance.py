@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.constraints import split_known_keys, validate
+from newsdesk.operators.constraints import check, split_known_keys
 from newsdesk.operators.enrich import with_entity_lists
 from newsdesk.operators.flat_form import count_unreadable_lists, restore_list_columns
 from newsdesk.operators.lookup import by_shuffle
@@ -49,9 +49,9 @@ def import_legacy(store: Store, legacy: DataFrame) -> ImportReport:
     label = f"import-{uuid.uuid4().hex[:12]}"
     based_on = store.headlines.snapshot()
     _, unknown = split_known_keys(legacy, store.headlines.read(), HEADLINES.key)
-    rows, n_added = validate(restore_list_columns(unknown), HEADLINES)
-    if n_added:
-        store.headlines.append(rows, label, based_on)
+    staged = store.headlines.stage(restore_list_columns(unknown))
+    if n_added := check(store.headlines.read_staged(staged), HEADLINES):
+        store.headlines.publish(staged, label, based_on)
     n_unreadable = count_unreadable_lists(legacy)
     log.info("%s: %d headlines added, %d list texts unreadable", label, n_added, n_unreadable)
     return ImportReport(label, n_added, n_unreadable)

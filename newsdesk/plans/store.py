@@ -22,6 +22,18 @@ CYCLE_REPORTS = TableSpec(
         "n_added": "bigint",
     },
 )
+UPDATE_REPORTS = TableSpec(
+    "update_reports",
+    {
+        "update_no": "int",
+        "country": "string",
+        "day": "date",
+        "n_headlines": "bigint",
+        "n_lines": "bigint",
+        "n_rejected": "bigint",
+        "n_added": "bigint",
+    },
+)
 
 
 class Store:
@@ -35,6 +47,7 @@ class Store:
         self.quarantine = UpsertTable(spark, root, QUARANTINE)
         self.refused_lists = Table(spark, root, REFUSED_LISTS)
         self.cycle_reports = Table(spark, root, CYCLE_REPORTS)
+        self.update_reports = Table(spark, root, UPDATE_REPORTS)
 
     @classmethod
     def scratch(cls, spark: SparkSession, headlines: DataFrame | None = None) -> Store:
@@ -50,6 +63,6 @@ class Store:
         self.outlets.create()
 
     def compact(self) -> None:
-        """Merge the batches that many small loads have left. No load may run meanwhile."""
+        """Rewrite the headlines and the quarantine in few files. No load may run meanwhile."""
         self.headlines.compact()
         self.quarantine.compact()

@@ -110,6 +110,9 @@ LANDED_POSTS = TableSpec(
     key=("line_id",),
 )
 
+# Lines whose ids do not rise in the order of landing have this further column, which does.
+LANDING_ORDER = "landing_order"
+
 QUARANTINE = TableSpec(
     "quarantine",
     {"line_id": "bigint", "account": "string", "reason": "string", "payload": "string"},

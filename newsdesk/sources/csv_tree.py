@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import posixpath
 import urllib.parse
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
-from pyarrow import fs
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.schemas import OUTLETS
 from newsdesk.session import work_folder
-from newsdesk.sources.files import FileSystem
+from newsdesk.sources.files import FileSystem, locate
 
 # Spark skips names that start with the first, and unpacks or skips those that end in the second.
 _HIDDEN_PREFIXES = ("_", ".")
@@ -30,31 +30,14 @@ def read_outlet_lists(
     """Read every file with ``.csv`` in its name under ``paths`` as ``path`` plus ``columns``.
 
     The first line of a file is its header and fields are taken by position, untrimmed. Empty and
-    missing fields are null, and so is an ``outlet_id`` that is no integer. As in any Spark scan,
-    files and folders whose name starts with ``_`` or ``.`` are skipped.
+    missing fields are null, and so is an ``outlet_id`` that is no integer. Files that a Spark scan
+    skips, because a name on their path starts with ``_`` or ``.``, are fetched by the executors.
     """
-    names = list(OUTLETS.columns)
-    records = spark.read.csv(
-        list(paths),
-        schema=", ".join(f"{name} string" for name in names),
-        header=True,
-        quote=quote,
-        escape=quote,
-        multiLine=True,
-        lineSep="\n",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv*",
-    )
-    # Spark would guess one line ending per file. Splitting at LF and dropping the CR by hand also
-    # reads a file that mixes the two.
-    fields = {name: F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit("")) for name in names}
-    number = fields["outlet_id"]
-    fields["outlet_id"] = F.when(number.rlike(r"\A[+-]?\d+\z"), number.try_cast("bigint"))
-    empty_line = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
-    path = _percent_decode(F.col("_metadata.file_path"))
-    return records.where(~empty_line).select(
-        path.alias("path"), *[fields[name].alias(name) for name in columns]
-    )
+    files = _scan(spark, paths)
+    if hidden := [found for path in paths for found in _hidden_lists(spark, path)]:
+        named = spark.createDataFrame(pa.table({"path": hidden}))
+        files = files.union(named.mapInArrow(_fetch, files.schema))
+    return _parse(files, quote, columns)
 
 
 def read_packed_outlet_lists(
@@ -62,8 +45,8 @@ def read_packed_outlet_lists(
 ) -> DataFrame:
     """Read outlet lists from a table of ``path, content`` rows, keeping the table's paths.
 
-    The executors unpack the files into the shared folder, where :func:`read_outlet_lists` reads
-    them. Names that Spark would skip, or that would lead out of that folder, are escaped on disk.
+    The executors unpack the files into the shared folder, and they are read from there. Names that
+    Spark would skip, or that would lead out of that folder, are escaped on disk.
     """
     spark = files.sparkSession
     folder = work_folder(spark, "outlet-lists")
@@ -71,12 +54,59 @@ def read_packed_outlet_lists(
     storage.make_folder(folder)
     files.select("path", "content").foreachPartition(partial(_unpack, storage.qualified(folder)))
     on_disk = F.split("path", f"/{posixpath.basename(folder)}/", 2)[1]
-    lists = read_outlet_lists(spark, [folder], quote, columns)
+    lists = _parse(_scan(spark, [folder]), quote, columns)
     return lists.withColumn("path", _percent_decode(F.replace(on_disk, F.lit(_GUARD))))
 
 
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, content``. A file whose fields may hold line breaks cannot be split anyway."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    path = _percent_decode(F.col("_metadata.file_path"))
+    return reader.text(list(paths), wholetext=True).select(path, "value").toDF("path", "content")
+
+
+def _parse(files: DataFrame, quote: str, columns: Sequence[str]) -> DataFrame:
+    """Spark's reader takes one line ending per file, so records are cut out before it sees them."""
+    mark = rf"\x{{{ord(quote):x}}}"
+    field = rf"(?:{mark}(?:[^{mark}]++|{mark}{mark})*+{mark}?+)?+(?:[^,\r\n]++|\r(?!\n))*+"
+    records = F.regexp_extract_all("content", F.lit(rf"({field}(?:,{field})*+)\r?\n?"), 1)
+    schema = ", ".join(f"{name} string" for name in OUTLETS.columns)
+    parsed = (
+        files.select("path", F.posexplode(F.array_remove(records, "")))
+        .where("pos > 0")
+        .select("path", F.from_csv("col", schema, {"quote": quote, "escape": quote}).alias("row"))
+    )
+    fields = {name: F.nullif(F.col("row")[name], F.lit("")) for name in OUTLETS.columns}
+    number = fields["outlet_id"]
+    fields["outlet_id"] = F.when(number.rlike(r"\A[+-]?\d+\z"), number.try_cast("bigint"))
+    return parsed.select("path", *[fields[name].alias(name) for name in columns])
+
+
+def _hidden_lists(spark: SparkSession, root: str) -> Iterator[str]:
+    storage = FileSystem(spark, root)
+    for path in storage.files_under(root):
+        *folders, name = path.removeprefix(f"{storage.qualified(root)}/").split("/")
+        below_root = [name] if path == storage.qualified(root) else [*folders, name]
+        if ".csv" in name and any(map(_is_hidden, below_root)):
+            yield path
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's own rule, which spares the folders of partitions."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            storage, inner = locate(path)
+            with storage.open_input_stream(inner) as stream:
+                content = stream.read().decode(errors="replace")
+            yield pa.record_batch({"path": [path], "content": [content]})
+
+
 def _unpack(folder: str, files: Iterable[Row]) -> None:
-    storage, root = fs.FileSystem.from_uri(urllib.parse.quote(folder, safe="/:@"))
+    storage, root = locate(folder)
     for path, content in files:
         target = posixpath.join(root, *map(_escape_name, path.split("/")))
         storage.create_dir(posixpath.dirname(target))

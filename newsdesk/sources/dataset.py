@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdesk.schemas import TableSpec
+from newsdesk.schemas import HEADLINES, TableSpec
+from newsdesk.sources.headline_table import HeadlineTable
 from newsdesk.sources.table import Table
 
 ROW_ORIGIN = ("row_index", "file_path")
@@ -18,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
 
 
+def read_headlines_around(spark: SparkSession, data_dir: str, day: date, zone: str) -> DataFrame:
+    """At least the headlines of one local day. Of a store, only that day's folders are listed."""
+    stored = HeadlineTable(spark, data_dir)
+    if (snapshot := stored.snapshot()).batches:
+        return stored.read_around(day, zone, snapshot)
+    return read_table(spark, data_dir, HEADLINES)
+
+
 def with_row_origin(scanned: DataFrame) -> DataFrame:
     """Add the ``ROW_ORIGIN`` columns, a key for Parquet rows that have none.
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,14 +23,31 @@ class FileSystem:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if it does not exist."""
-        if not self._fs.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(prefix))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern with at least one wildcard."""
-        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
+    def files_under(self, path: str) -> Iterator[str]:
+        """The absolute paths of all files at any depth, hidden ones too."""
+        for entry in self._fs.listStatus(self._path(path)):
+            found = entry.getPath().toString()
+            yield from self.files_under(found) if entry.isDirectory() else [found]
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def lines(self, path: str) -> list[str]:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
+    def write_lines(self, path: str, lines: Iterable[str]) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write("\n".join(lines).encode())
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -38,3 +60,9 @@ class FileSystem:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+
+
+def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """The same place for Arrow, which Python code in a task has to use in Hadoop's stead."""
+    uri = quote(qualified_path, safe="/:@").replace("s3a://", "s3://", 1)
+    return fs.FileSystem.from_uri(uri)

@@ -7,15 +7,20 @@ the cost of a load follows its own size and not the store's.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.functions.times import day_bounds
+from newsdesk.functions.times import calendar_day, day_bounds
+from newsdesk.operators.constraints import ConstraintViolation
+from newsdesk.operators.lookup import Lookup
 from newsdesk.schemas import HEADLINES, TableSpec
-from newsdesk.sources.table import Table
+from newsdesk.sources.table import Snapshot, Table, batch_name
+
+ROWS_PER_COMPACTED_FILE = 1_000_000
 
 SUMMARY = TableSpec(
     "summary",
@@ -37,63 +42,103 @@ class HeadlineTable(Table):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, HEADLINES)
 
-    def summarize(self) -> Table:
-        """Roll up the batches that the summary does not cover yet, and return it.
+    def summary(self) -> Summary:
+        """The table as it is now. A load takes this once and asks it all its questions."""
+        return Summary(self, self.snapshot())
 
-        The summary derives from published rows alone. It can lag after a crash, which the next
-        call makes good, but it cannot run ahead. Its labels count the batches covered.
-        """
-        version, batches = self.snapshot()
-        summary = Table(self.spark, f"{self.path}/_summary", SUMMARY.named(f"of-version-{version}"))
-        covered = max(map(int, summary.labels()), default=0)
-        if covered < len(batches):
-            rows = self._scan(version, batches[covered:])
-            rollup = rows.groupBy(F.col("batch").alias("source_batch"), "day", "account").agg(
-                F.count("*").alias("n_headlines"),
-                F.max("date").alias("latest"),
-                F.min("id").alias("min_id"),
-                F.max("id").alias("max_id"),
-            )
-            summary.append(rollup, str(len(batches)))
-        return summary
+    def added_per_batch(self) -> DataFrame:
+        """``label, account, n_added``: what each batch brought for each account."""
+        return self.read_appended().groupBy("label", "account").agg(F.count("*").alias("n_added"))
+
+    def read_around(self, day: date, zone: str = "UTC", at: Snapshot | None = None) -> DataFrame:
+        """The rows of the UTC days that a local day touches, without listing any other's files."""
+        start, end = day_bounds(day, zone)
+        touched = {instant.date() for instant in (start, end - timedelta.resolution)}
+        batches = (at or self.snapshot()).batches
+        folders = [f"{batch}/day={name}" for batch in batches for name in touched]
+        found = [folder for folder in folders if self._files.exists(f"{self.path}/{folder}")]
+        return self._resolve(self.read_with_partitions(found))
+
+    def _stage_compacted(self, snapshot: Snapshot) -> str:
+        """Write one file per day, or several full ones, and check it against the summary."""
+        totals, staged = Summary(self, snapshot).per_day_and_account(), self._new_staging_folder()
+        n_files = F.ceil(F.sum("n_headlines") / ROWS_PER_COMPACTED_FILE).alias("n_files")
+        days = Lookup.of(totals.groupBy("day").agg(n_files))
+        (
+            days.join_to(self.read_with_partitions(snapshot.batches), ["day"], "left")
+            .repartition("day", F.pmod(F.xxhash64("id"), "n_files"))
+            .select(*HEADLINES.columns, "day")
+            .sortWithinPartitions("day", "id")
+            .write.partitionBy("day")
+            .parquet(staged)
+        )
+        written = self.read_staged(staged).groupBy(calendar_day("date"), "account")
+        both = totals.union(written.agg(F.count("*"), F.max("date")))
+        if odd_one := both.groupBy(*totals.columns).count().where("count != 2").first():
+            raise ConstraintViolation(f"compacting would change {odd_one.account} on {odd_one.day}")
+        return staged
+
+
+class Summary(Table):
+    """The rollup of the headlines as they were in one snapshot, which it calls ``source``.
+
+    It derives from published rows alone, and opening it adds the batches that it lacks. Its labels
+    are the numbers of the last batch covered.
+    """
+
+    def __init__(self, headlines: HeadlineTable, source: Snapshot) -> None:
+        spec = SUMMARY.named(f"of-version-{source.version}")
+        super().__init__(headlines.spark, f"{headlines.path}/_summary", spec, headlines.max_batches)
+        self.headlines = headlines
+        self.source = source
+        self._folders = {batch_name(folder): folder for folder in source.batches}
+        own = self.snapshot()
+        covered = max(map(int, own.labels), default=0)
+        if lacking := [at for at, number in zip(source.batches, source.numbers) if number > covered]:
+            own = self.append(self._roll_up(lacking), str(source.numbers[-1]), own)
+        paths = [f"{self.path}/{folder}" for folder in own.batches]
+        rows = self._resolve(self.read_with_partitions(own.batches))
+        self._rows = self._in_one_task_if_small(rows, paths)
 
     def marks(self) -> DataFrame:
         """``account, since``: the date of each account's latest stored headline."""
-        return self.summarize().read().groupBy("account").agg(F.max("latest").alias("since"))
+        return self._rows.groupBy("account").agg(F.max("latest").alias("since"))
 
-    def added_per_batch(self) -> DataFrame:
-        """``label, account, n_added``: what each batch brought for each account."""
-        label = F.split("source_batch", "-", 2)[1].alias("label")
-        per_account = self.summarize().read().groupBy(label, "account")
-        return per_account.agg(F.sum("n_headlines").alias("n_added"))
+    def per_day_and_account(self) -> DataFrame:
+        return self._rows.groupBy("day", "account").agg(
+            F.sum("n_headlines").alias("n_headlines"), F.max("latest").alias("latest")
+        )
 
     def ids_near(self, ranges: Sequence[Sequence[int]]) -> DataFrame:
-        """Every stored ``id`` within one of the ``low, high`` ranges, and perhaps some others.
+        """Every stored ``id`` within one of a few ``low, high`` ranges, and perhaps some others.
 
         Only folders whose own range of ids meets one of them are read. Ids rise with time, which
         makes those few, but the result does not rely on it.
         """
-        if not ranges:
-            return self._no_rows().select("id")
-        wanted = ", ".join(f"array({low}L, {high}L)" for low, high in ranges)
-        folder = F.format_string("batch=%s/day=%s", "source_batch", F.col("day").cast("string"))
-        folders = (
-            self.summarize()
-            .read()
-            .groupBy(folder.alias("folder"))
+        if not ranges or not self.source.batches:
+            return self.headlines.read_with_partitions([]).select("id")
+        wanted = F.from_json(F.lit(json.dumps(ranges)), "array<array<bigint>>")
+        low, high = F.col("low"), F.col("high")
+        days = (
+            self._rows.groupBy("source_batch", F.col("day").cast("string"))
             .agg(F.min("min_id").alias("low"), F.max("max_id").alias("high"))
-            .where(f"exists(array({wanted}), ids -> ids[0] <= high AND low <= ids[1])")
+            .where(F.exists(wanted, lambda ids: (ids[0] <= high) & (low <= ids[1])))
         )
-        near = self._scan(self.snapshot().version, [row.folder for row in folders.collect()])
+        folders = [f"{self._folders[batch]}/day={day}" for batch, day, _, _ in days.collect()]
         lows, highs = zip(*ranges, strict=True)
-        return near.select("id").where(F.col("id").between(min(lows), max(highs)))
-
-    def read_around(self, day: date, zone: str = "UTC") -> DataFrame:
-        """The rows of the UTC days that a local day touches, without listing any other's files."""
-        start, end = day_bounds(day, zone)
-        touched = {str(instant.date()) for instant in (start, end - timedelta.resolution)}
-        version = self.snapshot().version
-        pattern = f"{self._version_folder(version)}/batch=*/day="
-        found = [path for name in touched for path in self._files.glob(pattern + name)]
-        folders = ["/".join(path.split("/")[-2:]) for path in found]
-        return self._scan(version, folders).drop(*self._partitions)
+        near = self.headlines.read_with_partitions(folders).select("id")
+        return near.where(F.col("id").between(min(lows), max(highs)))
+
+    def _resolve(self, batches: DataFrame) -> DataFrame:
+        """Forget the batches that were merged; their copy has a rollup of its own."""
+        return super()._resolve(batches).where(F.col("source_batch").isin(*self._folders))
+
+    def _roll_up(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.headlines.path}/{folder}" for folder in folders]
+        rows = self._in_one_task_if_small(self.headlines.read_with_partitions(folders), paths)
+        return rows.groupBy(F.col("batch").alias("source_batch"), "day", "account").agg(
+            F.count("*").alias("n_headlines"),
+            F.max("date").alias("latest"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+        )

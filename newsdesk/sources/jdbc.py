@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from newsdesk.operators.constraints import split_known_keys, validate
+from newsdesk.operators.constraints import ConstraintViolation, split_known_keys, validate
 from newsdesk.schemas import TableSpec
 from newsdesk.session import is_local
 
@@ -28,6 +29,13 @@ KEY_TYPES = {"CLOB": "VARCHAR(32672)"}
 ROWS_PER_ROUND_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
+# The class of SQL states that stands for a violated constraint.
+_CONSTRAINT_STATES = "23"
+
+
+class WriteFailed(RuntimeError):
+    """The database did not take a batch, and holds nothing of it."""
+
 
 class Database:
     """A database at a JDBC address. Its JDBC jar must be on the application's class path."""
@@ -61,35 +69,46 @@ class Database:
         )
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
+    def table_names(self) -> list[str]:
+        with self._connect() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            return [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
+
     def create_table(self, spec: TableSpec) -> None:
         """Create a table with its key and required columns, unless it exists."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            catalog = connection.getMetaData()
-            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
-                statement = create_table_statement(spec, self.url.split(":")[1])
-                connection.createStatement().executeUpdate(statement)
-
-    def append_new(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Check rows and insert those whose key the table lacks, matching columns by name.
-
-        Every connection commits its own range of keys. If an executor is lost just after its
-        commit, the repeated task runs into the primary key and fails the write; the next attempt
-        sends only what is still missing.
+        if spec.name not in self.table_names():
+            self._execute(create_table_statement(spec, self.url.split(":")[1]))
+
+    def append(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Insert all rows or none, matching columns by name, and return their number.
+
+        Connections commit one by one, so they fill a staging table. A single statement then moves
+        the rows on. A broken rule raises :class:`ConstraintViolation` and any other failure
+        :class:`WriteFailed`; either way the table is unchanged and the staging table gone.
         """
-        checked, _ = validate(rows, spec)
-        for attempt in range(1, WRITE_ATTEMPTS + 1):
-            _, missing = split_known_keys(checked, self.read(spec), spec.key)
-            try:
-                self._insert(missing, spec)
-                return
-            except Py4JJavaError:
-                if attempt == WRITE_ATTEMPTS:
-                    raise
-                log.warning("attempt %d to write %s failed", attempt, spec.name, exc_info=True)
+        checked, n_rows = validate(rows, spec)
+        if not n_rows:
+            return 0
+        staging = spec.named(f"staging_{uuid.uuid4().hex}")
+        columns = ", ".join(f'"{name}"' for name in spec.columns)
+        self.create_table(staging)
+        try:
+            self._fill(checked, staging)
+            source = f'SELECT {columns} FROM "{staging.name}"'
+            return self._execute(f'INSERT INTO "{spec.name}" ({columns}) {source}')
+        finally:
+            self._execute(f'DROP TABLE "{staging.name}"')
+
+    def append_new(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Like :meth:`append`, but skip the rows whose key the table has."""
+        _, missing = split_known_keys(rows, self.read(spec), spec.key)
+        return self.append(missing, spec)
+
+    def count(self, spec: TableSpec) -> int:
+        with self._connect() as connection:
+            found = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{spec.name}"')
+            found.next()
+            return found.getLong(1)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table, over several connections if its key is a number."""
@@ -107,6 +126,36 @@ class Database:
                 )
         return reader.load().select(*spec.columns)
 
+    def _fill(self, rows: DataFrame, staging: TableSpec) -> None:
+        """A task that is repeated after its commit runs into the key, so the rest is sent anew."""
+        missing = rows
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
+            try:
+                return self._insert(missing, staging)
+            except (Py4JJavaError, PySparkException) as error:
+                if attempt == WRITE_ATTEMPTS:
+                    raise WriteFailed(f"all {attempt} attempts to send the rows failed") from error
+                log.warning("attempt %d to fill %s failed", attempt, staging.name)
+            _, missing = split_known_keys(rows, self.read(staging), staging.key)
+
+    def _execute(self, statement: str) -> int:
+        """Run one statement as a transaction of its own."""
+        with self._connect() as connection:
+            try:
+                return connection.createStatement().executeLargeUpdate(statement)
+            except Py4JJavaError as error:
+                cause = error.java_exception
+                breaks_rule = (cause.getSQLState() or "").startswith(_CONSTRAINT_STATES)
+                kind = ConstraintViolation if breaks_rule else WriteFailed
+                raise kind(cause.getMessage()) from error
+
+    def _connect(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
     def _insert(self, rows: DataFrame, spec: TableSpec) -> None:
         key = spec.key
         ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)

@@ -1,11 +1,15 @@
 """Parquet tables that take a batch whole or not at all.
 
-    <path>/version=<n>/batch=<n>-<label>/[day=<date>/]part-*.parquet
+    <path>/version=<n>/segment=<n>/batch=<n>-<label>/[day=<date>/]part-*.parquet
 
 Spark writes a batch under ``<path>/_staging``, which readers skip, and one rename makes it part of
 the table. A job that dies while writing therefore changes nothing. The newest version folder is an
 ordinary partitioned dataset that any Parquet reader can open. Nothing is overwritten or deleted.
 
+When a segment is full, its small batches are copied into one under ``<path>/_merged``. The next
+segment starts with a note of the few folders that hold all earlier rows, so a job lists one segment
+and opens few files, however many batches the table has taken.
+
 A table has one writer at a time, on a file system that renames folders atomically. As a guard
 against runs that overlap by mistake, a write that depends on the table's rows is refused if they
 changed meanwhile.
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,33 +30,74 @@ from newsdesk.operators.ranking import last_per_group
 from newsdesk.schemas import TableSpec
 from newsdesk.sources.files import FileSystem
 
+BATCHES_PER_SEGMENT = 16
+# A batch of this size is never copied again.
+LARGE_BATCH_BYTES = 256 * 1024 * 1024
+# Below this size, summing up in one task is quicker than starting a shuffle.
+ONE_TASK_BYTES = 8 * 1024 * 1024
+
+_MERGED = "_merged/"
+_EARLIER_BATCHES = "_earlier_batches"
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job wrote to the table in the meantime. Nothing was published; run again."""
 
 
 class Snapshot(NamedTuple):
-    """A table's state: the number of its version and that version's batch folders."""
+    """A table's state. ``batches`` are the folders that hold each row once, oldest first."""
 
-    version: int
-    batches: list[str]
+    version: int = 0
+    segment: int = 0
+    batches: tuple[str, ...] = ()
+
+    @property
+    def labels(self) -> list[str]:
+        """A merged batch has the label of its newest part, so a replay is still recognised."""
+        return [batch_name(folder).partition("-")[2] for folder in self.batches]
+
+    @property
+    def numbers(self) -> list[int]:
+        return [int(batch_name(folder).partition("-")[0]) for folder in self.batches]
+
+    @property
+    def version_folder(self) -> str:
+        return f"version={self.version:06d}"
+
+    @property
+    def segment_folder(self) -> str:
+        return f"{self.version_folder}/segment={self.segment:06d}"
+
+    def next_folder(self, label: str) -> str:
+        return f"{self.segment_folder}/batch={max(self.numbers, default=0) + 1:09d}-{label}"
 
 
 class Table:
     """An append-only table in the folder ``<root>/<spec.name>``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        max_batches: int = BATCHES_PER_SEGMENT,
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self.max_batches = max_batches
         self._files = FileSystem(spark, self.path)
 
     def snapshot(self) -> Snapshot:
         """The newest version that has any batch."""
         for name in reversed(self._files.names(self.path, "version=")):
-            if batches := self._files.names(f"{self.path}/{name}", "batch="):
-                return Snapshot(int(name.removeprefix("version=")), batches)
-        return Snapshot(0, [])
+            newest = self._last_segment(int(name.removeprefix("version=")))
+            folder = f"{self.path}/{newest.segment_folder}"
+            earlier = self._files.lines(f"{folder}/{_EARLIER_BATCHES}") if newest.segment else []
+            own = [f"{newest.segment_folder}/{own}" for own in self._files.names(folder, "batch=")]
+            if earlier or own:
+                return newest._replace(batches=(*earlier, *own))
+        return Snapshot()
 
     def exists(self) -> bool:
         return bool(self.snapshot().batches)
@@ -65,43 +111,60 @@ class Table:
         self.publish(staged, "create")
 
     def labels(self) -> list[str]:
-        """The labels of the table's batches, oldest first."""
-        return [_label(batch) for batch in self.snapshot().batches]
+        return self.snapshot().labels
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned frame."""
-        return self.read_with_partitions().drop(*self._partitions)
+        return self._resolve(self.read_with_partitions())
 
-    def read_with_partitions(self) -> DataFrame:
-        """The rows with their ``batch`` and, if any, ``day``. A filter on those skips folders."""
-        version, batches = self.snapshot()
-        return self._scan(version, [""] if batches else [])
+    def read_with_partitions(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all or some of a snapshot's folders, with their ``batch`` and any ``day``."""
+        by_base: dict[str, list[str]] = {}
+        for folder in self.snapshot().batches if folders is None else folders:
+            by_base.setdefault(folder.partition("/segment=")[0], []).append(f"{self.path}/{folder}")
+        reader = self.spark.read.schema(self._schema)
+        scans = [
+            reader.option("basePath", f"{self.path}/{base}").parquet(*paths)
+            for base, paths in by_base.items()
+        ]
+        return reduce(DataFrame.union, scans or [reader.parquet()])
+
+    def read_appended(self) -> DataFrame:
+        """The rows with the ``label`` that each was appended under. This lists every batch."""
+        appended = self.snapshot()
+        folders = [f"{appended.version_folder}/segment=*"] if appended.batches else []
+        rows = self.read_with_partitions(folders)
+        return rows.select(*self.spec.columns, F.split("batch", "-", 2)[1].alias("label"))
 
     def read_batches(self, *labels: str) -> DataFrame:
-        """The rows that were appended under ``labels``, without listing the rest of the table."""
-        version, batches = self.snapshot()
-        chosen = [batch for batch in batches if _label(batch) in labels]
-        return self._scan(version, chosen).drop(*self._partitions)
+        """The rows that were appended under ``labels``, which is cheap if those are recent."""
+        now = self.snapshot()
+        labelled = zip(now.batches, now.labels)
+        found = {at: label for at, label in labelled if label in labels and _MERGED not in at}
+        if set(found.values()) != set(labels):
+            return self.read_appended().where(F.col("label").isin(*labels)).drop("label")
+        return self.read_with_partitions(list(found)).select(*self.spec.columns)
 
     def read_stream(self, version: int) -> DataFrame:
         """Follow one version as a stream: the rows it has, and then each batch that is appended."""
-        stream = self.spark.readStream.schema(self._schema).parquet(self._version_folder(version))
-        return stream.drop(*self._partitions)
+        folder = f"{self.path}/{Snapshot(version).version_folder}"
+        return self.spark.readStream.schema(self._schema).parquet(folder).select(*self.spec.columns)
 
     def append(
         self, rows: DataFrame, label: str = "append", based_on: Snapshot | None = None
-    ) -> None:
+    ) -> Snapshot:
         """Add rows as one batch, matching columns by name.
 
         Rows that were checked against the table name the snapshot that they are ``based_on``.
         """
-        self.publish(self.stage(rows), label, based_on)
+        return self.publish(self.stage(rows), label, based_on)
 
-    def append_once(self, rows: DataFrame, label: str) -> bool:
-        """Append unless a batch has this label already, as on a replay. Tells whether it did."""
-        if label in self.labels():
+    def append_once(self, rows: DataFrame, label: str, based_on: Snapshot | None = None) -> bool:
+        """Append unless a recent batch has this label, as on a replay. Tells whether it did."""
+        based_on = based_on or self.snapshot()
+        if label in based_on.labels:
             return False
-        self.append(rows, label)
+        self.append(rows, label, based_on)
         return True
 
     def replace(
@@ -109,14 +172,13 @@ class Table:
     ) -> None:
         """Start a new version that holds only ``rows``, which may derive from the old version."""
         based_on = based_on or self.snapshot()
-        staged = self.stage(rows)
-        self._commit(staged, self._unchanged_since(based_on).version + 1, 1, label)
+        self._publish_version(self.stage(rows), label, based_on)
 
     def compact(self) -> None:
-        """Rewrite many small batches as one, in a new version."""
+        """Rewrite the whole table as one batch, in a new version."""
         before = self.snapshot()
-        if len(before.batches) > 1:
-            self.replace(self.read(), self._merged_label(before), before)
+        if len(before.batches) > 1 or before.segment:
+            self._publish_version(self._stage_compacted(before), before.labels[-1], before)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them yet, and return that folder."""
@@ -133,32 +195,63 @@ class Table:
             typed.write.parquet(staged)
         return staged
 
-    def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> None:
-        """Make a folder that :meth:`stage` returned the table's next batch."""
-        version, batches = self._unchanged_since(based_on)
-        self._commit(staged, version, len(batches) + 1, label)
+    def read_staged(self, staged: str) -> DataFrame:
+        rows = self.spark.read.schema(self.spec.ddl).parquet(staged).select(*self.spec.columns)
+        return self._in_one_task_if_small(rows, [staged])
 
-    @property
-    def _partitions(self) -> dict[str, str]:
-        return {"batch": "string", "day": "date"} if self.spec.day_of else {"batch": "string"}
+    def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> Snapshot:
+        """Make a folder that :meth:`stage` returned the table's next batch."""
+        before = self._unchanged_since(based_on)
+        self._files.move(staged, f"{self.path}/{before.next_folder(label)}")
+        after = before._replace(batches=(*before.batches, before.next_folder(label)))
+        n_own = sum(folder.startswith(after.segment_folder) for folder in after.batches)
+        return self._start_segment(after) if n_own >= self.max_batches else after
 
     @property
     def _schema(self) -> str:
-        return ", ".join([self.spec.ddl, *map(" ".join, self._partitions.items())])
-
-    def _merged_label(self, merged: Snapshot) -> str:
-        return "compact"
-
-    def _scan(self, version: int, folders: Sequence[str]) -> DataFrame:
-        """Read some folders inside a version, with the partition columns."""
-        base = self._version_folder(version)
-        reader = self.spark.read.schema(self._schema)
-        if folders:
-            reader = reader.option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders])
-
-    def _commit(self, staged: str, version: int, batch_no: int, label: str) -> None:
-        self._files.move(staged, f"{self._version_folder(version)}/batch={batch_no:09d}-{label}")
+        day = ", day date" if self.spec.day_of else ""
+        return f"{self.spec.ddl}, segment string, batch string{day}"
+
+    def _resolve(self, batches: DataFrame) -> DataFrame:
+        """The rows that count among those of consecutive batches."""
+        return batches.select(*self.spec.columns)
+
+    def _stage_compacted(self, snapshot: Snapshot) -> str:
+        return self.stage(self._resolve(self.read_with_partitions(snapshot.batches)))
+
+    def _start_segment(self, full: Snapshot) -> Snapshot:
+        """Merge the newest batches. An older one joins them only once they outweigh it."""
+        kept, n_bytes = list(full.batches), 0
+        while kept:
+            size = self._files.size(f"{self.path}/{kept[-1]}")
+            is_older = not kept[-1].startswith(full.segment_folder)
+            if size >= LARGE_BATCH_BYTES or (is_older and size > n_bytes):
+                break
+            kept.pop()
+            n_bytes += size
+        if small := full.batches[len(kept) :]:
+            kept.append(_MERGED + full.next_folder(full.labels[-1]))
+            rows = self._resolve(self.read_with_partitions(small)).hint("rebalance")
+            self._files.move(self.stage(rows), f"{self.path}/{kept[-1]}")
+        opened = full._replace(segment=full.segment + 1, batches=tuple(kept))
+        staged = self._new_staging_folder()
+        self._files.write_lines(f"{staged}/{_EARLIER_BATCHES}", kept)
+        self._unchanged_since(full)
+        self._files.move(staged, f"{self.path}/{opened.segment_folder}")
+        return opened
+
+    def _last_segment(self, version: int) -> Snapshot:
+        """Segments are numbered without gaps, so doubling and halving a step finds the last."""
+        last, step = Snapshot(version), 1
+        while step:
+            further = Snapshot(version, last.segment + step)
+            is_there = self._files.exists(f"{self.path}/{further.segment_folder}")
+            last, step = (further, 2 * step) if is_there else (last, step // 2)
+        return last
+
+    def _publish_version(self, staged: str, label: str, based_on: Snapshot) -> None:
+        version = Snapshot(self._unchanged_since(based_on).version + 1)
+        self._files.move(staged, f"{self.path}/{version.next_folder(label)}")
 
     def _unchanged_since(self, earlier: Snapshot | None) -> Snapshot:
         current = self.snapshot()
@@ -166,8 +259,8 @@ class Table:
             raise ConcurrentWrite(f"{self.path} changed while this job was running")
         return current
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/version={version:06d}"
+    def _in_one_task_if_small(self, rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+        return rows.coalesce(1) if sum(map(self._files.size, paths)) < ONE_TASK_BYTES else rows
 
     def _new_staging_folder(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
@@ -180,32 +273,17 @@ class Table:
 class UpsertTable(Table):
     """A keyed table in which a newer batch's row takes the place of older ones with its key.
 
-    Appending is thus an upsert whose cost follows the batch and not the table. With
-    ``max_batches`` the batches are merged whenever there are that many, so reading stays cheap.
+    Appending is thus an upsert whose cost follows the batch and not the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, max_batches: int | None = None
-    ) -> None:
-        super().__init__(spark, root, spec)
-        self.max_batches = max_batches
-
-    def read(self) -> DataFrame:
-        return self.newest(self.read_with_partitions())
-
     def newest(self, history: DataFrame) -> DataFrame:
         """Reduce rows of :meth:`read_with_partitions` to the newest for each key."""
-        return last_per_group(history, self.spec.key, ["batch"]).drop(*self._partitions)
-
-    def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> None:
-        super().publish(staged, label, based_on)
-        if self.max_batches and len(self.labels()) >= self.max_batches:
-            self.compact()
+        return last_per_group(history, self.spec.key, ["batch"]).select(*self.spec.columns)
 
-    def _merged_label(self, merged: Snapshot) -> str:
-        """The newest label, so that a replay is still recognised after a compaction."""
-        return _label(merged.batches[-1])
+    def _resolve(self, batches: DataFrame) -> DataFrame:
+        return self.newest(batches)
 
 
-def _label(batch_folder: str) -> str:
-    return batch_folder.partition("-")[2]
+def batch_name(folder: str) -> str:
+    """The value that the ``batch`` column has for the rows of a folder."""
+    return folder.rpartition("/batch=")[2]

@@ -6,30 +6,63 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk.operators.lookup import Lookup
+from newsdesk.schemas import LANDING_ORDER
+
 # Declared, because an inferred schema would read the handle 007 as the number 7.
 _SCHEMA = "value string, cycle_no int, account string"
 
+_SPLIT = ["path", "split_start"]
+
 
 def read_timelines(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """Read the timelines under one or more roots as one table of landed lines."""
-    scans = [_as_landed_lines(spark.read.schema(_SCHEMA).text(root)) for root in roots]
-    return reduce(DataFrame.unionByName, scans)
+    scans = [_with_origin(spark.read.schema(_SCHEMA).text(root)) for root in roots]
+    return reduce(DataFrame.unionByName, map(as_landed_lines, scans))
 
 
 def stream_timelines(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """Follow the timelines under a root as a stream of landed lines, with any reader options."""
-    return _as_landed_lines(spark.readStream.schema(_SCHEMA).options(**options).text(root))
+    """Follow the timelines under a root. Each batch must go through :func:`as_landed_lines`."""
+    return _with_origin(spark.readStream.schema(_SCHEMA).options(**options).text(root))
+
+
+def as_landed_lines(lines: DataFrame) -> DataFrame:
+    """Give scanned lines their ``line_id`` and ``LANDING_ORDER``, unless they have an id already.
+
+    Lines land in the order of their file's time, its path and their number in it. A large file is
+    read in splits that do not know their first line's number, so a first pass counts their lines.
+    """
+    if "line_id" in lines.columns:
+        return lines
+    in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    counted = lines.withColumn("in_task", in_task)
+    before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split_start"))
+    splits = (
+        counted.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("n_lines"), F.max("in_task").alias("last"))
+        .select(*_SPLIT, (before - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("in_task") + F.col("shift")).alias("line_no")
+    return (
+        Lookup.of(splits)
+        .join_to(counted, _SPLIT, "left")
+        .select(
+            F.xxhash64("path", line_no).alias("line_id"),
+            *["account", "cycle_no", "fetched_at", "payload"],
+            F.struct("fetched_at", "path", line_no).alias(LANDING_ORDER),
+        )
+    )
 
 
-def _as_landed_lines(text: DataFrame) -> DataFrame:
-    """A split text file has no line numbers, so ``line_id`` is a hash that every run agrees on."""
+def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.xxhash64("cycle_no", "account", "value").alias("line_id"),
         "account",
         "cycle_no",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )

@@ -12,6 +12,7 @@ from newsdesk.plans.load import commit_batch, polled_marks, prepare_batch
 from newsdesk.plans.store import Store
 from newsdesk.schemas import TableSpec
 from newsdesk.sources.table import Table
+from newsdesk.sources.timelines import as_landed_lines
 from newsdesk.streaming import runner
 
 POLLED_ACCOUNTS = TableSpec("polled_accounts", {"account": "string"}, key=("account",))
@@ -35,12 +36,12 @@ def start_ingest(
     """
     polled = Table(store.spark, checkpoint, POLLED_ACCOUNTS)
     if not polled.exists():
-        polled.append(polled_marks(store, outlets).rows)
+        polled.append(polled_marks(store.headlines.summary(), outlets).rows)
     accounts = Lookup.of(polled.read())
 
     def load(arrived: DataFrame, label: str) -> None:
-        batch = prepare_batch(store, Delivery.of(arrived), accounts, tagger, _polled, label)
-        commit_batch(store, batch)
+        stored, delivery = store.headlines.summary(), Delivery.of(as_landed_lines(arrived))
+        commit_batch(store, prepare_batch(stored, delivery, accounts, tagger, _polled, label))
 
     return runner.start(lines, load, checkpoint, every)
 

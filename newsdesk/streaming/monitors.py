@@ -18,12 +18,12 @@ class Monitors:
     """
 
     def __init__(self, store: Store) -> None:
-        spark, max_batches = store.spark, runner.BATCHES_PER_COMPACTION
+        spark = store.spark
         self.store = store
         self.version = store.headlines.snapshot().version
         self.root = f"{store.root}/monitors/of-version-{self.version}"
-        self.daily_counts = UpsertTable(spark, self.root, counts.DAILY_COUNTS, max_batches)
-        self.entity_windows = UpsertTable(spark, self.root, counts.ENTITY_WINDOWS, max_batches)
+        self.daily_counts = UpsertTable(spark, self.root, counts.DAILY_COUNTS)
+        self.entity_windows = UpsertTable(spark, self.root, counts.ENTITY_WINDOWS)
         self.burst_detector = BurstDetector(spark, self.root)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:

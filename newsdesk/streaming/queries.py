@@ -29,7 +29,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines into a copy of the store and return the rows that were added."""
     store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))
     lines, outlets, gazetteer = read_load_inputs(spark, data_dir)
-    replay(lines, F.col("cycle_no"), partial(start_ingest, store, outlets, gazetteer))
+    order = [F.col("cycle_no"), F.col("line_id")]
+    replay(lines, order, partial(start_ingest, store, outlets, gazetteer))
     _copy, *streamed = store.headlines.labels()
     return store.headlines.read_batches(*streamed)
 
@@ -38,7 +39,8 @@ def stream_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the streamed posts that are no older than their account's latest of earlier cycles."""
     marks = latest_per_account(read_table(spark, data_dir, HEADLINES))
     job = MarkFilter(spark, work_folder(spark, "since-mark"), marks)
-    replay(read_table(spark, data_dir, FETCHED_POSTS), F.col("cycle_no"), job.start, n_deliveries=3)
+    order = [F.col("cycle_no"), F.col("fetch_id"), F.col("feed_pos")]
+    replay(read_table(spark, data_dir, FETCHED_POSTS), order, job.start, n_deliveries=3)
     return job.passed.read()
 
 
@@ -47,7 +49,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UpsertTable(spark, work_folder(spark, "counts"), counts.DAILY_COUNTS)
     start = partial(counts.start_daily_counts, table, read_table(spark, data_dir, OUTLETS))
     headlines = read_table(spark, data_dir, HEADLINES).select("account", "date")
-    replay(headlines, F.unix_seconds("date"), start)
+    replay(headlines, [F.unix_micros("date")], start)
     return table.read()
 
 
@@ -55,7 +57,7 @@ def stream_entity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch which names are in the news, over sliding six-hour windows."""
     table = UpsertTable(spark, work_folder(spark, "windows"), counts.ENTITY_WINDOWS)
     headlines = read_table(spark, data_dir, HEADLINES).drop("url", "headline", "links", "media")
-    replay(headlines, F.unix_seconds("date"), partial(counts.start_entity_windows, table))
+    replay(headlines, [F.unix_micros("date")], partial(counts.start_entity_windows, table))
     return table.read()
 
 
@@ -64,7 +66,8 @@ def stream_latest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UpsertTable(spark, work_folder(spark, "engagement"), counts.LATEST_ENGAGEMENT)
     fetched = read_table(spark, data_dir, FETCHED_POSTS)
     sightings = fetched.drop("url", "rendered_content", "tcooutlinks", "media")
-    replay(sightings, F.unix_micros("fetched_at"), partial(counts.start_latest_engagement, table))
+    order = [F.unix_micros("fetched_at"), F.col("fetch_id"), F.col("feed_pos")]
+    replay(sightings, order, partial(counts.start_latest_engagement, table))
     return table.read()
 
 
@@ -72,5 +75,5 @@ def stream_posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the bursts in which an account's posts follow each other within ten minutes."""
     job = BurstDetector(spark, work_folder(spark, "bursts"))
     headlines = read_table(spark, data_dir, HEADLINES).select("account", "date")
-    replay(headlines, F.unix_seconds("date"), job.start)
+    replay(headlines, [F.unix_micros("date")], job.start)
     return job.bursts()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +12,43 @@ from newsdesk.session import work_folder
 from newsdesk.sources.files import FileSystem
 
 
+class Inbox:
+    """A folder that ``stream`` follows, and rows that wait to land there by ``delivery`` number."""
+
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+        spark = rows.sparkSession
+        self.folder = work_folder(spark, "replay")
+        self._files = FileSystem(spark, self.folder)
+        numbered = rows.withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(f"{self.folder}/waiting")
+        self._files.make_folder(f"{self.folder}/inbox")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(f"{self.folder}/inbox")
+
+    def deliver(self) -> Iterator[int]:
+        """Land one delivery after the other, giving each one's number."""
+        waiting = self._files.names(f"{self.folder}/waiting", "delivery=")
+        for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
+            name = f"delivery={number}"
+            self._files.move(f"{self.folder}/waiting/{name}", f"{self.folder}/inbox/{name}")
+            yield number
+
+
 def replay(
     rows: DataFrame,
-    order: Column,
+    order: Sequence[Column],
     start: Callable[[DataFrame, str], StreamingQuery],
     n_deliveries: int = 2,
 ) -> None:
-    """Deliver ``rows`` as files in rising ranges of the number ``order``.
+    """Deliver ``rows`` as files, in rising ranges of the first integer in ``order`` that varies.
 
     After each delivery ``start(stream, checkpoint)`` must start the job, which works off the new
     files and stops. So every delivery but the first is read by a restarted job.
     """
-    spark = rows.sparkSession
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    if low is None:
-        return
-    folder = work_folder(spark, "replay")
-    delivery = F.width_bucket(order, F.lit(low), F.lit(high + 1), n_deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-
-    files = FileSystem(spark, folder)
-    waiting = files.names(f"{folder}/waiting", "delivery=")
-    for name in sorted(waiting, key=lambda name: int(name.removeprefix("delivery="))):
-        files.move(f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        start(reader.parquet(f"{folder}/inbox"), f"{folder}/checkpoint").awaitTermination()
+    bounds = rows.agg(*[F.array(F.min(number), F.max(number)) for number in order]).first()
+    varying = ((number, *ends) for number, ends in zip(order, bounds) if ends[0] != ends[1])
+    number, low, high = next(varying, (F.lit(0), 0, 0))
+    cuts = (low + (high - low) * part // n_deliveries for part in range(1, n_deliveries))
+    inbox = Inbox(rows, sum(((number > cut).cast("int") for cut in cuts), F.lit(0)))
+    for _ in inbox.deliver():
+        start(inbox.stream, f"{inbox.folder}/checkpoint").awaitTermination()

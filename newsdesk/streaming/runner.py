@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# A table that every micro-batch reads and writes is compacted when it has this many batches.
-BATCHES_PER_COMPACTION = 100
+from newsdesk.session import STATE_SETTINGS, unless_set
 
 
 def start(
@@ -21,7 +20,7 @@ def start(
 
     A replayed batch gets the label it had before, and no other batch of any stream has that label.
     With ``every``, such as ``"10 seconds"``, the stream keeps polling. Without it, the stream
-    works off what has arrived and stops.
+    works off what has arrived and stops. State goes to RocksDB unless the session names a store.
     """
 
     def labelled(rows: DataFrame, batch_no: int) -> None:
@@ -30,7 +29,13 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with unless_set(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+def batch_number(label: str) -> int:
+    """Which of its stream's batches a label stands for, counted from 0."""
+    return int(label.rpartition("-")[2])
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

@@ -42,6 +42,8 @@ MARKS = TableSpec(
     key=("account",),
 )
 
+_UP_TO = "-up-to-cycle-"
+
 
 class MarkFilter:
     """Writes the posts that pass to a table under ``root``, each with the mark it was held to.
@@ -52,7 +54,7 @@ class MarkFilter:
     def __init__(self, spark: SparkSession, root: str, first_marks: DataFrame) -> None:
         """``first_marks`` has ``account, since``; it is ignored if ``root`` holds marks already."""
         self.passed = Table(spark, root, PASSED_POSTS)
-        self.marks = UpsertTable(spark, root, MARKS, runner.BATCHES_PER_COMPACTION)
+        self.marks = UpsertTable(spark, root, MARKS)
         if not self.marks.exists():
             unseen = {"cycle_no": F.lit(None), "latest": F.lit(None)}
             self.marks.append(first_marks.withColumns(unseen), "start")
@@ -65,15 +67,28 @@ class MarkFilter:
         return runner.start(dated, self.handle, checkpoint, every)
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        """Filter one batch. The marks move last, so a replay judges by the same ones."""
-        posts, seen = materialize_and_measure(batch.distinct(), first_cycle=F.min("cycle_no"))
+        """Filter one batch. The marks move last, so a replay judges by the same ones.
+
+        Copies of a row share its cycle. Output is labelled with its last cycle, so that only what
+        reaches into the batch's first one is read to find them.
+        """
+        posts, seen = materialize_and_measure(
+            batch.distinct(), first_cycle=F.min("cycle_no"), last_cycle=F.max("cycle_no")
+        )
         if not seen["n_rows"]:
             return
         cycles = Lookup.of(self._marks_by_cycle(posts))
         passing = cycles.join_to(posts, ["account", "cycle_no"]).where("date >= since")
-        copies = self.passed.read().where(F.col("cycle_no") >= seen["first_cycle"])
+        written = self.passed.snapshot()
+        still_open = [
+            folder
+            for folder, its_label in zip(written.batches, written.labels)
+            if int(its_label.rpartition(_UP_TO)[2]) >= seen["first_cycle"]
+        ]
+        copies = self.passed.read_with_partitions(still_open)
+        copies = copies.where(F.col("cycle_no") >= seen["first_cycle"])
         _, unseen = split_known_keys(passing, copies, PASSED_POSTS.key)
-        self.passed.append_once(unseen, label)
+        self.passed.append_once(unseen, f"{label}{_UP_TO}{seen['last_cycle']}", written)
         self.marks.append_once(last_per_group(cycles.rows, ["account"], ["cycle_no"]), label)
 
     def _marks_by_cycle(self, posts: DataFrame) -> DataFrame:

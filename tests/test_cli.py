@@ -1,6 +1,7 @@
 """A store's life through the command line, from set-up to export."""
 
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 
@@ -9,6 +10,7 @@ from newsdesk.plans.store import Store
 from newsdesk.schemas import ANNOTATED_HEADLINES, GAZETTEER, HEADLINES, OUTLETS
 from newsdesk.sources.flat_csv import read_flat_headlines
 from newsdesk.sources.jdbc import Database
+from newsdesk.streaming import updates
 from newsdesk.streaming.monitors import Monitors
 from tests.awkward import HEADER
 from tests.rows import NAMES, at, frame, headline, marked_examples, payload, tuples, write_files
@@ -41,7 +43,7 @@ def land(tmp_path, cycle_no, account, *lines):
 def test_cycles_a_new_outlet_and_the_reports(spark, tmp_path, store, run):
     land(tmp_path, 1, "krant", payload(1, at(hours=23), "LIVE Gent"), "{")
     land(tmp_path, 1, "tv", payload(2, at(hours=1)))
-    run("update @store @landed --gazetteer @names")
+    run("cycles @store @landed --gazetteer @names")
     assert tuples(store.headlines.read(), "headline", "locations") == [(" Gent", ["Gent"])]
 
     write_files(tmp_path, {"lists/b.csv": HEADER + "TV,2,tv,tv,national,zuid\n"})
@@ -55,6 +57,26 @@ def test_cycles_a_new_outlet_and_the_reports(spark, tmp_path, store, run):
     assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [("noord", 1), ("zuid", 1)]
 
 
+def test_updates_go_on_until_stopped_and_take_late_lines(tmp_path, store, run, monkeypatch, capsys):
+    now, pauses = datetime.now(timezone.utc), []
+
+    def pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise InterruptedError
+        land(tmp_path, 1, "krant", payload(2, now), "{", "{")
+
+    land(tmp_path, 1, "krant", payload(1, now))
+    assert run("update @store @landed --gazetteer @names").startswith("1 headlines added, 0 lines")
+    monkeypatch.setattr(updates, "sleep", pause)
+    with pytest.raises(InterruptedError):
+        run("update @store @landed --gazetteer @names --every")
+    idle, _, late = capsys.readouterr().out.partition("1 headlines added, 2 lines rejected")
+    assert idle.startswith("0 headlines added") and "|  noord|          1|" in idle
+    assert "|  noord|          2|" in late and pauses == [10, 10]
+    assert store.quarantine.read().count() == 2
+
+
 def test_a_stream_is_exported_and_imported_again(spark, tmp_path, store, run):
     land(tmp_path, 1, "krant", payload(1, text="Den Haag"))
     land(tmp_path, 2, "krant", payload(2, text="Gent"))
@@ -83,6 +105,13 @@ def test_a_load_can_use_a_tagger_that_was_trained_and_saved_earlier(spark, tmp_p
     assert tuples(store.headlines.read(), "locations") == [([],)]
 
 
+def test_the_monitors_do_not_count_merged_batches_again(spark, store, run):
+    store.headlines.max_batches = 2
+    for id in range(3):
+        store.headlines.append(frame(spark, HEADLINES, [headline(id)]))
+    assert "|2024-04-08|  noord|          3|" in run("watch @store")
+
+
 def test_the_monitors_follow_the_store_also_across_a_compaction(spark, store, run):
     for id, between in enumerate(["watch @store", "watch @store", "compact @store"]):
         store.headlines.append(frame(spark, HEADLINES, [headline(id, places=["Zee"])]))

@@ -99,3 +99,10 @@ def test_media_keeps_any_json_value(spark):
     texts = ['"null"', r'"a\"b"', "2.0", "false", "[]", str(10**40), '[{"z":null,"a":[1.5,"é"]}]']
     posts = accepted_posts(decode(spark, [with_raw("media", text) for text in texts]))
     assert tuples(posts, "line_id", "media") == list(enumerate(texts))
+
+
+def test_media_keeps_numbers_that_no_double_can_hold(spark):
+    texts = ["9007199254740993.0", "0.12345678901234567890123", "1e400", "-1E-400"]
+    texts.append(r'[{"a 1.5 \"2\"":-0.10,"b":[7,"-3e9\\",true,1.00000000000000000001]}]')
+    posts = accepted_posts(decode(spark, [with_raw("media", text) for text in texts]))
+    assert tuples(posts, "line_id", "media") == list(enumerate(texts))

@@ -1,10 +1,12 @@
 """What the store's jobs do when they are run again, fail, or are cut short."""
 
+import os
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from newsdesk.models.pretrained import PretrainedTagger
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.plans import load
@@ -16,7 +18,9 @@ from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
 from newsdesk.plans.store import Store
 from newsdesk.schemas import ENTITY_LABELS, HEADLINES, LANDED_POSTS, LEGACY_HEADLINES, OUTLETS
 from newsdesk.sources.csv_tree import read_outlet_lists
+from newsdesk.sources.files import FileSystem
 from newsdesk.sources.table import ConcurrentWrite
+from newsdesk.sources.timelines import read_timelines
 from tests.awkward import HEADER
 from tests.rows import at, frame, headline, line, outlet, payload, tuples, write_files
 
@@ -67,7 +71,7 @@ def test_an_increment_reports_what_it_adds_and_adds_it_once(store, inputs):
 
 def test_half_written_rows_move_no_mark(spark, store, inputs):
     lines, outlets, gazetteer = inputs
-    batch = prepare_increment(store, Delivery.of(lines), outlets, gazetteer)
+    batch = prepare_increment(store.headlines.summary(), Delivery.of(lines), outlets, gazetteer)
     store.headlines.stage(batch.rows.where("headline = 'newest'"))
     restarted = Store(spark, store.root)
     load_increment(restarted, *inputs)
@@ -76,7 +80,7 @@ def test_half_written_rows_move_no_mark(spark, store, inputs):
 
 def test_of_two_overlapping_loads_the_slower_is_refused(store, inputs):
     lines, outlets, gazetteer = inputs
-    slower = prepare_increment(store, Delivery.of(lines), outlets, gazetteer)
+    slower = prepare_increment(store.headlines.summary(), Delivery.of(lines), outlets, gazetteer)
     load_increment(store, *inputs)
     with pytest.raises(ConcurrentWrite):
         commit_batch(store, slower)
@@ -84,13 +88,19 @@ def test_of_two_overlapping_loads_the_slower_is_refused(store, inputs):
 
 
 def test_tasks_that_are_lost_and_run_again_change_no_row_and_no_count(store, inputs):
-    def model_that_dies_once(texts):
+    lines, outlets, gazetteer = inputs
+
+    @F.udf("string")
+    def dies_once(text):
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("executor lost")
-        return [[("GPE", text)] for text in texts]
+        return text
 
-    lines, outlets, _ = inputs
-    batch = load_increment(store, lines, outlets, PretrainedTagger(lambda: model_that_dies_once))
+    class FlakyTagger:
+        def tag(self, rows, key):
+            return gazetteer.tag(rows, key).withColumn("headline", dies_once("headline"))
+
+    batch = load_increment(store, lines, outlets, FlakyTagger())
     assert batch.n_added == 4 and ids(store) == [1, 2, 3, 5, 6, 8]
 
 
@@ -126,6 +136,54 @@ def test_cycles_go_on_after_a_crash_between_load_and_report(spark, store, inputs
     assert len(store.headlines.labels()) == 1 and ids(store) == [1, 2, 3, 5, 8]
 
 
+def test_lines_that_land_in_a_finished_cycle_are_still_judged(spark, store, inputs):
+    lines, *others = inputs
+    reports = tuples(run_cycles(store, *inputs))
+    late = [line(10, "stil", payload(9, at(hours=11))), line(11, "stil", "[")]
+    assert tuples(run_cycles(store, lines.union(frame(spark, LANDED_POSTS, late)), *others)) == reports
+    assert ids(store) == [1, 2, 3, 5, 8, 9]
+    assert tuples(store.quarantine.read(), "line_id") == [(7,), (11,)]
+
+
+def test_a_load_lists_little_of_a_store_with_many_batches(spark, store, inputs, monkeypatch):
+    store.headlines.max_batches = 3
+    for n in range(100, 112):
+        store.headlines.append(frame(spark, HEADLINES, [headline(n, f"tv{n}")]))
+        store.headlines.summary()
+    listings, names = [], FileSystem.names
+
+    def counting(files, folder, prefix=""):
+        listings.append((folder.removeprefix(store.root), names(files, folder, prefix)))
+        return listings[-1][1]
+
+    monkeypatch.setattr(FileSystem, "names", counting)
+    lines = [line(1, "tv100", payload(105, at(hours=1))), line(2, "tv100", payload(7, at(hours=1)))]
+    assert load_increment(store, frame(spark, LANDED_POSTS, lines), *inputs[1:]).n_added == 1
+    assert max(len(found) for _, found in listings) < 3
+    assert max(Counter(folder for folder, _ in listings).values()) == 2
+    assert len(store.headlines.labels()) <= 3 and ids(store) == [1, 2, 7, *range(100, 112)]
+
+
+def test_posts_from_files_are_stored_as_first_seen_at_any_split_size(
+    spark, tmp_path, inputs, configure
+):
+    def posts(ids, text):
+        return [payload(id, text=text) for id in ids]
+
+    folder = tmp_path / "landed" / "cycle_no=1" / "account=krant"
+    older = [*posts(range(200), "first"), "{", "{", "{", *posts(range(200), "edited")]
+    write_files(folder, {"z": "\n".join(older), "a": "\n".join(posts(range(9), "later file"))})
+    os.utime(folder / "z", (1e9, 1e9))
+    quarantines = []
+    for split_size in ("3000", "128m"):
+        configure({"spark.sql.files.maxPartitionBytes": split_size})
+        store = Store(spark, str(tmp_path / split_size))
+        load_increment(store, read_timelines(spark, [str(tmp_path / "landed")]), *inputs[1:])
+        assert tuples(store.headlines.read(), "headline") == [("first",)] * 200
+        quarantines.append(tuples(store.quarantine.read()))
+    assert len(quarantines[0]) == 3 and quarantines[0] == quarantines[1]
+
+
 def test_a_backfill_loads_only_new_outlets_and_only_once(store, inputs):
     assert [backfill(store, *inputs).n_added for _ in range(2)] == [1, 0]
     assert ids(store) == [1, 2, 7]

@@ -2,13 +2,14 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.flat_form import flatten_list_columns, restore_list_columns
 from newsdesk.schemas import HEADLINES, LEGACY_HEADLINES, OUTLET_FILES, OUTLETS
 from newsdesk.sources.csv_tree import read_outlet_lists, read_packed_outlet_lists
 from newsdesk.sources.flat_csv import read_flat_headlines, write_flat_headlines
-from newsdesk.sources.jdbc import Database, create_table_statement
+from newsdesk.sources.jdbc import Database, WriteFailed, create_table_statement
 from newsdesk.sources.timelines import read_timelines
 from tests.awkward import HEADER
 from tests.rows import at, frame, headline, table, tuples, write_files
@@ -23,6 +24,23 @@ def test_all_roots_are_searched_for_names_that_contain_csv(spark, tmp_path):
     assert tuples(lists) == [(f"file:{tmp_path}/{name}", name, "Krant, De") for name in read]
 
 
+def test_names_that_spark_hides_are_read_too(spark, tmp_path):
+    names = [".a.csv", "_new.csv", "_old/b.csv", "_x=1/c.csv", "ok.csv"]
+    write_files(tmp_path / "_root", {name: f"{HEADER}{name}\r\n" for name in [*names, "_notes"]})
+    lists = read_outlet_lists(spark, [str(tmp_path / "_root")], columns=["outlet"])
+    assert tuples(lists) == [(f"file:{tmp_path}/_root/{name}", name) for name in names]
+
+
+def test_only_the_carriage_return_that_ends_a_record_is_dropped(spark):
+    body = "'a\r',1,b\r,c\rd,'e\r\n','f\r'\n'g\r'\r\nit's,2,,,,k\r\n"
+    lists = read_packed_outlet_lists(table(spark, OUTLET_FILES.ddl, [("a.csv", HEADER + body)]))
+    assert tuples(lists, *OUTLETS.columns) == [
+        ("a\r", 1, "b\r", "c\rd", "e\r\n", "f\r"),
+        ("g\r", None, None, None, None, None),
+        ("it's", 2, None, None, None, "k"),
+    ]
+
+
 def test_odd_records_are_read_by_position(spark):
     body = "'a\nb''c',1, x ,d,e,'f'\r\n\r\n\n  \n,,\r\n#g, 2,'',h\r\ni\\,+3,j,k,l,m,extra"
     files = table(spark, OUTLET_FILES.ddl, [("a/b.csv", f"\N{BOM}{HEADER}{body}")])
@@ -96,6 +114,31 @@ def test_a_bad_row_keeps_the_whole_batch_out_of_the_database(spark, database):
     assert database.read(LEGACY_HEADLINES).isEmpty()
 
 
+def test_one_connection_that_fails_for_good_leaves_nothing_behind(spark, database, monkeypatch):
+    database.append(flat(spark, [headline(100)]), LEGACY_HEADLINES)
+    insert, n_sent = database._insert, []
+
+    def refuse_one_row(rows, spec):
+        insert(rows.where("id != 7"), spec)
+        n_sent.append((database.count(spec), database.count(LEGACY_HEADLINES)))
+        insert(rows.where("id = 7").withColumn("url", F.lit(None).cast("string")), spec)
+
+    monkeypatch.setattr(database, "_insert", refuse_one_row)
+    with pytest.raises(WriteFailed):
+        database.append(flat(spark, map(headline, range(20))), LEGACY_HEADLINES)
+    assert n_sent == [(19, 1)] * 3
+    assert tuples(database.read(LEGACY_HEADLINES), "id") == [(100,)]
+    assert database.table_names() == [LEGACY_HEADLINES.name]
+
+
+def test_the_databases_key_refuses_a_batch_with_one_stored_id(spark, database):
+    assert database.append(flat(spark, [headline(7)]), LEGACY_HEADLINES) == 1
+    with pytest.raises(ConstraintViolation, match="duplicate key"):
+        database.append(flat(spark, map(headline, range(20))), LEGACY_HEADLINES)
+    assert database.count(LEGACY_HEADLINES) == 1
+    assert database.table_names() == [LEGACY_HEADLINES.name]
+
+
 def test_a_task_that_is_repeated_after_its_commit_does_no_harm(spark, database, monkeypatch):
     insert, clashes = database._insert, []
 

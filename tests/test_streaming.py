@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from newsdesk.operators.marks import BEGINNING
 from newsdesk.plans.store import Store
 from newsdesk.schemas import FETCHED_POSTS, HEADLINES, LANDED_POSTS, OUTLETS
+from newsdesk.session import STATE_SETTINGS
 from newsdesk.sources.table import UpsertTable
 from newsdesk.streaming import counts, runner
 from newsdesk.streaming.bursts import BurstDetector
 from newsdesk.streaming.ingest import start_ingest
+from newsdesk.streaming.replay import replay
 from newsdesk.streaming.since_mark import MarkFilter
+from newsdesk.streaming.updates import keep_updating
 from tests.rows import at, frame, headline, line, outlet, payload, table, tuples
 
 
@@ -129,6 +132,69 @@ def test_each_account_is_held_to_its_own_mark_from_earlier_cycles(spark, tmp_pat
     ]
 
 
+def test_a_batch_looks_for_copies_only_in_its_own_cycles_output(spark, tmp_path, monkeypatch):
+    job = MarkFilter(spark, str(tmp_path), table(spark, "account string, since timestamp", []))
+    read, n_read = job.passed.read_with_partitions, []
+
+    def counting(folders):
+        n_read.append(len(folders))
+        return read(folders)
+
+    monkeypatch.setattr(job.passed, "read_with_partitions", counting)
+    for batch_no, cycle_no in enumerate([1, 2, 3, 3]):
+        posts = [sighting(cycle_no, cycle_no=cycle_no, date=at(hours=cycle_no))]
+        job.handle(frame(spark, FETCHED_POSTS, posts), str(batch_no))
+    assert n_read == [0, 0, 0, 1] and read().count() == 3
+
+
+def test_state_goes_to_rocksdb_although_the_session_does_not_say_so(spark, tmp_path, deliver):
+    latest = UpsertTable(spark, str(tmp_path), counts.LATEST_ENGAGEMENT)
+    deliver(partial(counts.start_latest_engagement, latest), FETCHED_POSTS, [sighting(1)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_single_cycle_is_still_replayed_in_order_with_a_restart(spark):
+    lines = frame(spark, LANDED_POSTS, [line(2**62 + n, "krant", "{}") for n in range(4)])
+    batches = []
+
+    def start(stream, checkpoint):
+        return runner.start(stream, lambda rows, _: batches.append(tuples(rows)), checkpoint)
+
+    replay(lines, [lines.cycle_no, lines.line_id], start)
+    assert batches == [tuples(lines)[:2], tuples(lines)[2:]]
+
+
+def test_the_update_loop_judges_each_line_once_across_a_crash(
+    spark, tmp_path, gazetteer, monkeypatch
+):
+    store, inbox = Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
+    outlets = frame(spark, OUTLETS, [outlet("krant")])
+
+    def land(*lines):
+        frame(spark, LANDED_POSTS, lines).coalesce(1).write.mode("append").parquet(inbox)
+
+    def loop(target):
+        stream = spark.readStream.schema(LANDED_POSTS.ddl).parquet(inbox)
+        return keep_updating(target, stream, lambda: outlets, gazetteer, timedelta(0))
+
+    def crash(*_):
+        raise InterruptedError("power cut")
+
+    land(line(1, "krant", payload(1, at(days=-1))), line(2, "krant", "{"))
+    monkeypatch.setattr(store.update_reports, "append_once", crash)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        next(loop(store))
+    updates = loop(Store(spark, store.root))
+    assert [next(updates).n_lines for _ in range(2)] == [2, 0]
+    land(line(3, "krant", payload(2, at(hours=1))), line(4, "krant", payload(3, at(days=-2))))
+    assert tuples(next(updates).countries) == [("noord", 1)]
+    assert tuples(store.update_reports.read()) == [
+        (1, None, at().date(), 0, 2, 1, 1),
+        (2, "noord", at().date(), 1, 2, 0, 1),
+    ]
+
+
 def bursts_by_brute_force(posts):
     runs = []
     for (account, date), n in sorted(Counter(posts).items()):

@@ -69,7 +69,7 @@ def test_a_rewrite_cannot_lose_a_batch_that_came_meanwhile(spark, tmp_path, stor
 def test_a_created_table_is_plain_parquet_partitioned_by_day(spark, tmp_path):
     headlines = Table(spark, str(tmp_path), HEADLINES)
     headlines.create()
-    files = f"{headlines.path}/version=*/*/*/*.parquet"
+    files = f"{headlines.path}/version=*/*/*/*/*.parquet"
     assert duckdb.read_parquet(files, hive_partitioning=False).columns == list(HEADLINES.columns)
     headlines.append(frame(spark, HEADLINES, [headline(1), headline(2, date=at(microseconds=-1))]))
     headlines.create()
@@ -86,6 +86,34 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
     assert tuples(target.read()) == [(0, "v2"), (1, "x"), (2, "x"), (3, "x")]
 
 
+def test_small_batches_are_merged_and_a_heavier_old_one_is_left_alone(spark, tmp_path):
+    target = Table(spark, str(tmp_path), NOTES, max_batches=2)
+    target.append(spark.range(-9000, 0).selectExpr("id", "sha(string(id)) AS text"), "heavy")
+    (heavy,) = target.append(notes(spark, (0, "x")), "0").batches
+    early_reader = target.read()
+    for n in range(1, 8):
+        assert target.append(notes(spark, (n, "x")), str(n)) == target.snapshot()
+    assert target.snapshot().batches[0] == heavy and target.labels() == ["0", "6", "7"]
+    assert tuples(target.read(), "id") == [(n,) for n in range(-9000, 8)]
+    assert tuples(target.read_batches("3", "6", "7"), "id") == [(3,), (6,), (7,)]
+    assert early_reader.count() == 9001
+    assert len(duckdb.read_parquet(f"{target.path}/version=*/*/*/*.parquet")) == 9008
+
+
+def test_a_merge_that_is_cut_short_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    target, restarted = (Table(spark, str(tmp_path), NOTES, max_batches=2) for _ in range(2))
+    monkeypatch.setattr(target._files, "write_lines", crash)
+    target.append(notes(spark, (1, "a")))
+    with pytest.raises(InterruptedError):
+        target.append(notes(spark, (2, "b")))
+    assert tuples(restarted.read(), "id") == [(1,), (2,)]
+    assert len(restarted.append(notes(spark, (3, "c"))).batches) == 1
+    assert tuples(restarted.read(), "id") == [(1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize(
     "bad_row, on_conflict, complaint",
     [
