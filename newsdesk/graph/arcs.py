@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup, total_bytes
 from newsdesk.operators.staging import materialize, materialize_and_measure
 
+_RUNAWAY_ESTIMATE = 10**100
+
 
 @dataclass(frozen=True)
 class WeightedGraph:
@@ -34,7 +37,7 @@ class WeightedGraph:
         nodes, measured = materialize_and_measure(
             numbered, total=F.sum("strength"), n_bytes=total_bytes(numbered)
         )
-        numbers = Lookup(nodes.select("name", "node"), measured["n_bytes"]).hinted()
+        numbers = Lookup(nodes.select("name", "node"), measured["n_bytes"])
         # With a node's arcs in one task, a sum over them is finished before the shuffle.
         # Unlike a repartition, a rebalance still spreads a hub's arcs over several tasks.
         arcs = materialize(contract(named, numbers).hint("rebalance", "src"))
@@ -52,12 +55,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), "*").drop("a", "b")
 
 
-def contract(arcs: DataFrame, groups: DataFrame) -> DataFrame:
+def contract(arcs: DataFrame, groups: Lookup) -> DataFrame:
     """Rename both ends by a two-column table of node and group; arcs inside a group disappear."""
+    joined = arcs
+    for end in ("src", "dst"):
+        sizes = arcs.select(end, F.lit(1))
+        joined = groups.named(end, f"{end}_group").join_to(joined, [end], sizes=sizes)
     return (
-        arcs.join(groups.toDF("src", "src_group"), "src")
-        .join(groups.toDF("dst", "dst_group"), "dst")
-        .drop("src", "dst")
+        joined.drop("src", "dst")
         .withColumnsRenamed({"src_group": "src", "dst_group": "dst"})
         .where(F.col("src") != F.col("dst"))
     )
@@ -68,9 +73,22 @@ def compose(levels: list[Lookup]) -> Lookup:
 
     The small, late tables are joined first, so the largest takes part in one join only.
     """
-    resolved = Lookup(levels[-1].rows.toDF("node", "group"), levels[-1].n_bytes)
+    resolved = levels[-1].named("node", "group")
     for level in reversed(levels[:-1]):
         joined = resolved.join_to(level.rows.toDF("member", "node"), ["node"], "left")
         groups = joined.select("member", F.coalesce("group", "node"))
         resolved = Lookup(groups.toDF("node", "group"), level.n_bytes)
     return resolved
+
+
+def finish_pass(state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize and measure a loop's state, and forget a size estimate beyond any real size.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop the number's digits thus multiply with each pass, until planning takes hours.
+    """
+    kept, measured = materialize_and_measure(state, **metrics)
+    frame, spark = kept._jdf, kept.sparkSession
+    if frame.queryExecution().analyzed().stats().sizeInBytes() >= _RUNAWAY_ESTIMATE:
+        kept = DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+    return kept, measured

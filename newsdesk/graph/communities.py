@@ -8,8 +8,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.graph.arcs import WeightedGraph, compose, contract
-from newsdesk.operators.staging import materialize, materialize_and_measure
+from newsdesk.graph.arcs import WeightedGraph, compose, contract, finish_pass
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +35,10 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -
         if gain < min_gain:
             placed = compose(levels).join_to(graph.nodes, ["node"])
             return placed.select("name", "strength", F.col("group").alias("community"))
-        between = contract(arcs, levels[-1].hinted()).groupBy("src", "dst")
-        arcs = materialize(between.agg(F.sum("weight").alias("weight")))
+        between = contract(arcs, levels[-1]).groupBy("src", "dst")
+        arcs, _ = finish_pass(between.agg(F.sum("weight").alias("weight")))
         merged = members.groupBy(F.col("community").alias("node"))
-        nodes = materialize(merged.agg(F.sum("strength").alias("strength")))
+        nodes, _ = finish_pass(merged.agg(F.sum("strength").alias("strength")))
 
 
 class _LocalSearch:
@@ -51,9 +50,6 @@ class _LocalSearch:
         self.resolution = resolution
         self.min_gain = min_gain
 
-    def lookup(self, per_node: DataFrame) -> DataFrame:
-        return self.graph.lookup(per_node).hinted()
-
     def run(self, arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Return the best assignment seen and the modularity it gains over leaving nodes alone.
 
@@ -63,7 +59,7 @@ class _LocalSearch:
         members = nodes.withColumn("community", F.col("node"))
         tried: list[tuple[float, DataFrame]] = []
         for to_heavier in cycle([True, False]):
-            moved, measured = materialize_and_measure(
+            moved, measured = finish_pass(
                 self._sweep(arcs, members, to_heavier), fit=F.sum("fit") / self.total
             )
             tried.append((round(measured["fit"], 9), members))
@@ -76,18 +72,21 @@ class _LocalSearch:
 
     def _sweep(self, arcs: DataFrame, members: DataFrame, to_heavier: bool) -> DataFrame:
         """Move every node once. ``fit`` is its part in the modularity before the move."""
-        neighbours = self.lookup(members.select(F.col("node").alias("dst"), "community"))
-        links = arcs.join(neighbours, "dst").select("src", "community", "weight")
+        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+        strengths = members.select("node", "strength")
+
+        def attach(rows: DataFrame, table: DataFrame, sizes: DataFrame) -> DataFrame:
+            """Join by the table's first column. The heaviest nodes and communities are salted."""
+            return self.graph.lookup(table).join_to(rows, table.columns[:1], sizes=sizes)
+
+        neighbours = members.select(F.col("node").alias("dst"), "community")
+        links = attach(arcs, neighbours, strengths).select("src", "community", "weight")
         staying = members.select("node", "community", F.lit(0).alias("weight"))
-        volumes = self.lookup(members.groupBy("community").agg(F.sum("strength").alias("volume")))
-        options = (
-            staying.union(links)
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("link"))
-            .join(self.lookup(members.withColumnRenamed("community", "home")), "node")
-            .join(volumes, "community")
-            .join(volumes.toDF("home", "home_volume"), "home")
-        )
+        link = F.sum("weight").alias("link")
+        options = staying.union(links).groupBy("node", "community").agg(link)
+        homes = members.select("node", "strength", F.col("community").alias("home"))
+        options = attach(attach(options, homes, strengths), volumes, volumes)
+        options = attach(options, volumes.toDF("home", "home_volume"), volumes)
         is_home = F.col("community") == F.col("home")
         is_heavier = F.expr("(volume, community) > (home_volume, home)")
         others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)

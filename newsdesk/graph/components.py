@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.graph.arcs import both_directions, compose, contract
+from newsdesk.graph.arcs import both_directions, compose, contract, finish_pass
 from newsdesk.operators.lookup import Lookup
-from newsdesk.operators.staging import materialize, materialize_and_measure
+from newsdesk.operators.staging import materialize
 
 HOPS_PER_PASS = 3
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leader = F.min_by("to", _rank("to", len(levels))).alias("leader")
         leaders = Lookup.of(offers.groupBy("src").agg(leader))
         levels.append(Lookup.of(compose([leaders] * HOPS_PER_PASS).rows))
-        arcs, measured = materialize_and_measure(contract(arcs, levels[-1].hinted()).distinct())
+        arcs, measured = finish_pass(contract(arcs, levels[-1]).distinct())
         if not measured["n_rows"]:
             return compose(levels).rows.toDF("node", "component")
 

@@ -7,8 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.graph.arcs import WeightedGraph
-from newsdesk.operators.staging import materialize_and_measure
+from newsdesk.graph.arcs import WeightedGraph, finish_pass
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -28,18 +27,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     guess = restart + damping * F.col("strength") / graph.total_strength
     state = graph.nodes.select("node", "strength", guess.alias("score"), guess.alias("previous"))
     carried = [F.max(column).alias(column) for column in ("strength", "score", "previous")]
+    degrees = graph.nodes.select("node", "n_neighbours")
     for boost in _chebyshev_weights(damping):
         rates = state.select(F.col("node").alias("dst"), F.expr("score / strength").alias("rate"))
-        flows = graph.arcs.join(graph.lookup(rates).hinted(), "dst").select(
-            F.col("src").alias("node"), F.expr("rate * weight").alias("flow")
-        )
+        rated = graph.lookup(rates).join_to(graph.arcs, ["dst"], sizes=degrees)
+        flows = rated.select(F.col("src").alias("node"), F.expr("rate * weight").alias("flow"))
         stepped = (
             flows.unionByName(state, allowMissingColumns=True)
             .groupBy("node")
             .agg(*carried, (restart + damping * F.sum("flow")).alias("step"))
         )
         boosted = F.col("previous") + boost * (F.col("step") - F.col("previous"))
-        state, measured = materialize_and_measure(
+        state, measured = finish_pass(
             stepped.withColumns({"score": boosted, "previous": F.col("score")}),
             residual=F.max(F.abs(F.col("step") - F.col("previous"))),
         )

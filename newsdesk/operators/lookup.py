@@ -45,19 +45,25 @@ class Lookup:
         limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.n_bytes <= int(limit)
 
+    def named(self, *columns: str) -> Lookup:
+        return Lookup(self.rows.toDF(*columns), self.n_bytes)
+
     def join_to(
         self,
         facts: DataFrame,
         key: Sequence[str],
         how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+        sizes: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``facts`` with this table: by broadcast if it is small, else with hot keys salted.
 
-        Finding the hot keys takes one more pass over the key columns of ``facts``.
+        Finding the hot keys takes one more pass over the key columns of ``facts``, unless ``sizes``
+        has each key and, in its last column, a number in proportion to that key's rows.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(key), how)
-        hot = F.broadcast(_hot_keys(facts, key))
+        sizes = facts.select(*key, F.lit(1)) if sizes is None else sizes
+        hot = F.broadcast(_hot_keys(sizes.toDF(*key, "count"), key))
 
         def with_pieces(rows: DataFrame) -> DataFrame:
             sized = rows.withColumn("key_hash", _key_hash(key)).join(hot, "key_hash", "left")
@@ -73,8 +79,7 @@ class Lookup:
     def hinted(self) -> DataFrame:
         """The rows, marked for a broadcast if they are small and else for a shuffle.
 
-        This is for joins whose other side is too costly to read twice. Past the limit they leave a
-        hot key to adaptive execution, which splits it as long as the next step shuffles anyway.
+        This is for tables of a fixed size, and for joins in which no key can be hot.
         """
         return F.broadcast(self.rows) if self.is_small else by_shuffle(self.rows)
 
@@ -98,13 +103,13 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(sum(map(content, fields), F.lit(BYTES_PER_FIELD * len(fields)))))
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``key_hash, n_pieces`` of the keys that fill more than one piece.
 
-    There are fewer of them than there are pieces, whatever the size of ``facts``.
+    There are fewer of them than there are pieces, whatever the number of rows.
     """
-    all_pieces = _PIECES_PER_TASK * task_count(facts.sparkSession)
-    counts = facts.groupBy(_key_hash(key).alias("key_hash")).count()
+    all_pieces = _PIECES_PER_TASK * task_count(sizes.sparkSession)
+    counts = sizes.groupBy(_key_hash(key).alias("key_hash")).agg(F.sum("count").alias("count"))
     n_pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces).cast("int")
     return materialize(counts.select("key_hash", n_pieces.alias("n_pieces")).where("n_pieces > 1"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.staging import materialize_and_measure
+from newsdesk.session import task_count
 
 OWNERS_PER_BLOCK = 256
 FEATURES_PER_BLOCK = 20_000
@@ -36,14 +37,17 @@ def cosine_similarities(profiles: DataFrame) -> DataFrame:
         n_features=F.approx_count_distinct("feature"),
     )
     n_bands = max(math.ceil(measured["n_owners"] / OWNERS_PER_BLOCK), 1)
-    n_slices = max(math.ceil(measured["n_features"] / FEATURES_PER_BLOCK), 1)
+    n_tasks = task_count(profiles.sparkSession)
+    n_slices = math.ceil(max(measured["n_features"] / FEATURES_PER_BLOCK, 2 * n_tasks / n_bands**2))
     blocks = profiles.select(
         "*",
         F.pmod(F.xxhash64("feature"), n_slices).alias("slice"),
         F.pmod(F.xxhash64("owner"), n_bands).alias("band"),
         F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("partner"),
     ).withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
-    products = blocks.groupBy("low", "high", "slice").applyInPandas(_multiply, _PRODUCT_SCHEMA)
+    block = ["low", "high", "slice"]
+    dealt = blocks.repartition(n_tasks, *block).groupBy(*block)
+    products = dealt.applyInPandas(_multiply, _PRODUCT_SCHEMA)
     pairs = products.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
     )

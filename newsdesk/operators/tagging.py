@@ -15,7 +15,7 @@ from newsdesk.operators.staging import materialize_and_measure
 
 
 class Tagger(Protocol):
-    """Whatever finds names for a load: a gazetteer, a learned tagger or a pretrained model."""
+    """Whatever finds names for a load: a gazetteer, a learned tagger or one of your own."""
 
     def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
         """Add ``entities``: structs with the ``label`` and ``lemma`` of the names in ``headline``.

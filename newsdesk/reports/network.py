@@ -19,20 +19,18 @@ def entity_co_mentions(headlines: DataFrame, min_together: int = 2) -> DataFrame
     """Pairs of names that share headlines; ``lift`` is how much more often than by chance."""
     pairs = co_mentions(headlines).where(F.col("weight") >= min_together)
     totals = mentions(headlines).groupBy(entity_key("kind", "lemma").alias("name")).count()
-    totals = Lookup.of(totals.where(F.col("count") >= min_together)).hinted()
+    totals = Lookup.of(totals.where(F.col("count") >= min_together))
+    for side in ("a", "b"):
+        pairs = totals.named(side, f"n_{side}").join_to(pairs, [side], sizes=totals.rows)
     n_headlines = headlines.agg(F.count("*")).scalar()
     expected = F.col("n_a").cast("double") * F.col("n_b")
-    return (
-        pairs.join(totals.toDF("a", "n_a"), "a")
-        .join(totals.toDF("b", "n_b"), "b")
-        .select(
-            *split_entity_key("a", "_a"),
-            *split_entity_key("b", "_b"),
-            F.col("weight").alias("n_together"),
-            "n_a",
-            "n_b",
-            (F.col("weight").cast("double") * n_headlines / expected).alias("lift"),
-        )
+    return pairs.select(
+        *split_entity_key("a", "_a"),
+        *split_entity_key("b", "_b"),
+        F.col("weight").alias("n_together"),
+        "n_a",
+        "n_b",
+        (F.col("weight").cast("double") * n_headlines / expected).alias("lift"),
     )
 
 

@@ -6,10 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from newsdesk.graph.arcs import contract
 from newsdesk.graph.components import connected_components
 from newsdesk.operators import similarity
-from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
+from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from newsdesk.reports.network import entity_centrality, entity_communities
 from newsdesk.schemas import HEADLINES
 from tests.rows import frame, headline, table, tuples
@@ -78,3 +81,29 @@ def test_cosines_do_not_depend_on_how_the_matrix_is_cut_into_blocks(spark, monke
         for (i, a), (j, b) in combinations(enumerate(matrix), 2)
         if a @ b
     ]
+
+
+def test_the_cosines_of_few_owners_are_still_multiplied_in_several_tasks(spark, monkeypatch):
+    multiply = similarity._multiply
+
+    def name_the_task(key, cells):
+        return multiply(key, cells).assign(n_shared=1 << 4 * TaskContext.get().partitionId())
+
+    monkeypatch.setattr(similarity, "_multiply", name_the_task)
+    profiles = spark.range(600).selectExpr("hex(id % 2) owner", "hex(id DIV 2) feature", "1 weight")
+    assert similarity.cosine_similarities(profiles).first().n_shared.bit_count() > 3
+
+
+def test_a_hubs_arcs_are_spread_when_nothing_may_be_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.adaptive.enabled": "false"})
+    arcs = spark.range(1, 9001, numPartitions=32).selectExpr("id AS src", "0L AS dst")
+    renamed = contract(arcs, Lookup.of(spark.range(9001).selectExpr("id", "-id")))
+    sizes = [n for _, n in renamed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 3
+
+
+def test_communities_do_not_depend_on_broadcasts(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "-1"})
+    teams = [[f"{team}{n}" for n in range(4)] for team in "ab"]
+    found = entity_communities(headlines_naming(spark, [*teams * 2, ["a0", "b0"]]))
+    assert groups(tuples(found, "lemma", "community")) == set(map(frozenset, teams))
