@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from newsdesk.functions.entities import entity_keys
 from newsdesk.functions.text import words
 from newsdesk.functions.times import calendar_day, hour_of_day
-from newsdesk.models.linear import feature, fit_classifier, fit_regressor
+from newsdesk.models.linear import Fitting, feature, fit_classifier, fit_regressor
 from newsdesk.operators.outlets import join_outlets
 
-LIKES_PENALTY = 10.0
-COUNTRY_PENALTY = 3.0
+LIKES_FITTING = Fitting(penalty=10.0)
+COUNTRY_FITTING = Fitting(penalty=3.0)
 
 
-def fit_likes_model(headlines: DataFrame) -> PipelineModel:
+def fit_likes_model(headlines: DataFrame, fitting: Fitting = LIKES_FITTING) -> PipelineModel:
     """Learn ln(1 + likes) from what is known as a post goes out: content, account, time, media."""
     examples = headlines.select(_post_terms().alias("terms"), _log_likes().alias("target"))
-    return fit_regressor(examples.dropna(subset="target"), LIKES_PENALTY)
+    return fit_regressor(examples.dropna(subset="target"), fitting)
 
 
 def predict_likes(model: PipelineModel, headlines: DataFrame) -> DataFrame:
@@ -28,11 +28,13 @@ def predict_likes(model: PipelineModel, headlines: DataFrame) -> DataFrame:
     return scored.select("id", _log_likes().alias("actual"), "predicted")
 
 
-def fit_country_model(headlines: DataFrame, outlets: DataFrame) -> PipelineModel:
+def fit_country_model(
+    headlines: DataFrame, outlets: DataFrame, fitting: Fitting = COUNTRY_FITTING
+) -> PipelineModel:
     """Learn the outlet's country from a headline's words and names alone."""
     located = join_outlets(headlines, outlets, "country")
     examples = located.select(_content_terms().alias("terms"), F.col("country").alias("target"))
-    return fit_classifier(examples, COUNTRY_PENALTY)
+    return fit_classifier(examples, fitting)
 
 
 def predict_country(model: PipelineModel, headlines: DataFrame, outlets: DataFrame) -> DataFrame:

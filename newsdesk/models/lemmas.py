@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.lookup import Lookup
+from newsdesk.operators.staging import materialize
+
 ENDING_LENGTH = 4
 MIN_NAMES_PER_ENDING = 3
 
@@ -28,21 +31,21 @@ def learn_lemma_rules(marks: DataFrame) -> DataFrame:
     )
 
 
-def add_lemmas(names: DataFrame, rules: DataFrame) -> DataFrame:
+def add_lemmas(names: DataFrame, rules: Lookup) -> DataFrame:
     """Add ``lemma`` to rows with ``label, surface``. Without a rule it is the surface itself."""
 
-    def rules_for(scope: str, text: str, replacement: str) -> DataFrame:
-        scoped = rules.where(F.col("scope") == scope).select("label", "text", "replacement")
-        return scoped.toDF("label", text, replacement)
+    def apply(rows: DataFrame, scope: str, text: str, replacement: str) -> DataFrame:
+        scoped = rules.rows.where(F.col("scope") == scope).select("label", "text", "replacement")
+        lookup = Lookup(scoped.toDF("label", text, replacement), rules.n_bytes)
+        return lookup.join_to(rows, ["label", text], "left")
 
+    # The search for hot keys reads the names again, and finding them is costly.
+    found = names if rules.is_small else materialize(names)
+    found = found.withColumn("ending", F.right("surface", F.lit(ENDING_LENGTH)))
+    ruled = apply(apply(found, "whole", "surface", "known_lemma"), "ending", "ending", "new_ending")
     stem = F.left("surface", F.length("surface") - ENDING_LENGTH)
     lemma = F.coalesce("known_lemma", F.concat(stem, "new_ending"), "surface")
-    return (
-        names.withColumn("ending", F.right("surface", F.lit(ENDING_LENGTH)))
-        .join(rules_for("whole", "surface", "known_lemma"), ["label", "surface"], "left")
-        .join(rules_for("ending", "ending", "new_ending"), ["label", "ending"], "left")
-        .select(*names.columns, lemma.alias("lemma"))
-    )
+    return ruled.select(*names.columns, lemma.alias("lemma"))
 
 
 def _majorities(votes: DataFrame, min_votes: int) -> DataFrame:

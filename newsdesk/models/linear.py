@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -21,13 +22,22 @@ from newsdesk.operators.staging import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# A model knows the most frequent terms only, which bounds its size whatever the data's.
-MAX_TERMS = 1 << 18
-# Up to this many examples, even a term that occurs only once is worth knowing.
-FEW_ROWS = 5_000
 # The optimizer runs a job per step, so a task should have enough rows to be worth starting.
 MIN_ROWS_PER_TASK = 20_000
-OPTIMIZER_STEPS = 25
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted. The same rules hold for any number of examples and of terms."""
+
+    penalty: float
+    """Weighs squared coefficients against the summed loss, so it fades as data grows."""
+    n_slots: int = 1 << 20
+    """Every term is hashed to one of these, which bounds the model without dropping any term."""
+    tolerance: float = 1e-2
+    """Fitting ends once twenty steps together gain less than this share of the first loss."""
+    max_steps: int = 300
+    """A fit that is still gaining after this many steps ends with a warning."""
 
 
 def feature(name: str, *values: Column | str) -> Column:
@@ -35,11 +45,8 @@ def feature(name: str, *values: Column | str) -> Column:
     return F.concat(F.lit(f"{name}="), F.concat_ws("|", *values))
 
 
-def fit_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
-    """Fit a logistic regression to a string target. Without examples it predicts null.
-
-    ``penalty`` weighs squared coefficients against the summed loss, so it fades as data grows.
-    """
+def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
+    """Fit a logistic regression to a string target. Without examples it predicts null."""
 
     def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
         indexer = StringIndexer(inputCol="target", outputCol="label").fit(vectors)
@@ -51,10 +58,10 @@ def fit_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         return [regression.fit(labelled), namer]
 
-    return _fit(examples, penalty, fit, untrained="CAST(NULL AS STRING)")
+    return _fit(examples, fitting, fit, untrained="CAST(NULL AS STRING)")
 
 
-def fit_regressor(examples: DataFrame, penalty: float) -> PipelineModel:
+def fit_regressor(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a ridge regression to a numeric target. Without examples it predicts zero."""
 
     def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
@@ -63,29 +70,38 @@ def fit_regressor(examples: DataFrame, penalty: float) -> PipelineModel:
         )
         return [regression.fit(vectors)]
 
-    return _fit(examples, penalty, fit, untrained="CAST(0 AS DOUBLE)")
+    return _fit(examples, fitting, fit, untrained="CAST(0 AS DOUBLE)")
 
 
 def _fit(
     examples: DataFrame,
-    penalty: float,
+    fitting: Fitting,
     fit: Callable[[DataFrame, dict], list[Transformer]],
     untrained: str,
 ) -> PipelineModel:
-    rows, measured = materialize_and_measure(examples.select("terms", "target"))
+    slot = f"CAST(pmod(xxhash64(term), {fitting.n_slots}) AS STRING)"
+    hasher = _adding(f"transform(terms, term -> {slot}) AS slots")
+    rows, measured = materialize_and_measure(hasher.transform(examples).select("slots", "target"))
     n_rows = measured["n_rows"]
     if not n_rows:
         log.warning("there are no examples to learn from; the model predicts a constant")
-        constant = SQLTransformer(statement=f"SELECT *, {untrained} AS predicted FROM __THIS__")
-        return PipelineModel([constant])
+        return PipelineModel([_adding(f"{untrained} AS predicted")])
+    # This only closes the gaps between the slots in use, so that a small model is quick to fit.
     vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_TERMS,
-        minDF=2 if n_rows > FEW_ROWS else 1,
-        binary=True,
+        inputCol="slots", outputCol="features", vocabSize=fitting.n_slots, binary=True
     ).fit(rows)
     vectors = materialize(vectorizer.transform(rows).select("features", "target"))
-    settings = {"regParam": penalty / n_rows, "standardization": False, "maxIter": OPTIMIZER_STEPS}
-    n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
-    return PipelineModel([vectorizer, *fit(vectors.coalesce(n_tasks), settings)])
+    settings = {
+        "regParam": fitting.penalty / n_rows,
+        "standardization": False,
+        "tol": fitting.tolerance,
+        "maxIter": fitting.max_steps,
+    }
+    model, *rest = fit(vectors.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)), settings)
+    if model.summary.totalIterations >= fitting.max_steps:
+        log.warning("the fit did not converge in %d steps", fitting.max_steps)
+    return PipelineModel([hasher, vectorizer, model, *rest])
+
+
+def _adding(column: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

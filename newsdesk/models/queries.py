@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +14,15 @@ from newsdesk.models.headlines import (
     predict_country,
     predict_likes,
 )
-from newsdesk.models.pretrained import DUTCH_MODEL, PretrainedTagger
 from newsdesk.models.tagger import NameTagger
 from newsdesk.models.topics import TopicModel
 from newsdesk.operators.enrich import with_entity_lists
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.reports.gazetteer import evaluate_gazetteer, score_spans
 from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, GAZETTEER, HEADLINES, OUTLETS
+from newsdesk.session import work_folder
 from newsdesk.sources.dataset import read_table, spread
 
-log = logging.getLogger(__name__)
-
 TRAINING_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
@@ -52,21 +48,18 @@ def compare_taggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_entities_with_model(
-    spark: SparkSession, data_dir: str, spacy_name: str = DUTCH_MODEL
+    spark: SparkSession, data_dir: str, trained: str | None = None
 ) -> DataFrame:
-    """Give every headline the seven entity lists that a statistical model finds in it.
+    """Give every headline the seven entity lists that the tagger saved in ``trained`` finds.
 
-    The model is the spaCy package ``spacy_name``. Where that is not installed, it is a tagger that
-    is first trained on the dataset's hand-marked examples.
+    Without that folder, a tagger is first learned from the hand-marked examples and saved.
     """
-    headlines = read_table(spark, data_dir, HEADLINES)
-    if find_spec(spacy_name):
-        tagged = with_entity_lists(spread(headlines), PretrainedTagger.spacy(spacy_name))
-    else:
-        log.warning("%s is not installed; training a tagger on the hand-marked names", spacy_name)
+    if trained is None:
+        trained = work_folder(spark, "tagger")
         annotated = read_table(spark, data_dir, ANNOTATED_HEADLINES)
-        tagged = with_entity_lists(headlines, NameTagger.fit(annotated.where(~F.col("held_out"))))
-    return tagged.select("id", *ENTITY_LABELS)
+        NameTagger.fit(annotated.where(~F.col("held_out"))).save(trained)
+    texts = read_table(spark, data_dir, HEADLINES).select("id", "headline")
+    return with_entity_lists(texts, NameTagger.load(spark, trained)).select("id", *ENTITY_LABELS)
 
 
 def predict_headline_likes(

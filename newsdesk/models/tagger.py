@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
-from newsdesk.models.linear import feature, fit_classifier
+from newsdesk.models.linear import Fitting, feature, fit_classifier
 from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.staging import materialize
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS
 
-BOUNDARY_PENALTY = 3.0
-LABEL_PENALTY = 1.0
+BOUNDARY_FITTING = Fitting(penalty=3.0)
+LABEL_FITTING = Fitting(penalty=1.0)
 
 _BEGIN, _INSIDE, _OUTSIDE = "begin", "inside", "outside"
 
@@ -41,10 +41,10 @@ class NameTagger:
         marks = _usable_marks(examples)
         tokens = materialize(_with_marks(_describe_tokens(examples, key), marks))
         boundaries = fit_classifier(
-            tokens.withColumns({"terms": _token_terms(), "target": F.col("role")}), BOUNDARY_PENALTY
+            tokens.withColumns({"terms": _token_terms(), "target": F.col("role")}), BOUNDARY_FITTING
         )
         spans = _describe_spans(tokens, key, F.min("label").alias("target"))
-        labels = fit_classifier(spans, LABEL_PENALTY)
+        labels = fit_classifier(spans, LABEL_FITTING)
         return cls(boundaries, labels, Lookup.of(learn_lemma_rules(marks)))
 
     def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
@@ -57,7 +57,8 @@ class NameTagger:
         roles = scored.select(*tokens.columns, F.col("predicted").alias("role"))
         spans = _describe_spans(roles, key)
         labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
-        names = add_lemmas(labelled, self.lemma_rules.hinted())
+        labelled = labelled.select(*key, "start_pos", "end_pos", "label", "surface")
+        names = add_lemmas(labelled, self.lemma_rules)
         name = F.struct("start_pos", "end_pos", "label", "lemma")
         found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
         every_text = rows.join(by_shuffle(found), list(key), "left")

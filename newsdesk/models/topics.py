@@ -2,14 +2,16 @@
 
 A headline is too short for a blend of topics, as LDA assumes, so each has one. That is a mixture of
 unigrams (Nigam et al., 2000), fitted by expectation-maximisation. In each pass every task sums the
-expected word counts of its own headlines and Spark adds those up. Only the model, whose size the
-vocabulary bounds, goes back and forth.
+expected word counts of its own headlines and Spark adds those up. Only the model goes back and
+forth. Words are hashed to a fixed number of slots, which bounds it without dropping any word.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,10 @@ from pyspark.sql import functions as F
 from newsdesk.functions.times import week_start
 from newsdesk.operators.staging import materialize
 
-MAX_WORDS = 20_000
-# A word in more than this share of the headlines is a stock phrase and says nothing on the topic.
-# In a small store a share means little, so it must also be in more than this many.
+log = logging.getLogger(__name__)
+
+# A word in clearly more than this share of the texts is a stock phrase and tells no topic.
 STOCK_WORD_SHARE = 0.02
-STOCK_WORD_HEADLINES = 12
 # All words of a text count, but together no more than this, so that long texts do not dominate.
 MAX_TEXT_WEIGHT = 3.0
 # A topic with less than this part of an even share holds leftovers, and is shared out again.
@@ -35,37 +36,59 @@ NO_TOPIC = 0
 
 @dataclass(frozen=True)
 class TopicModel:
-    vocabulary: pa.Array
+    n_slots: int
+    slots: pa.Array
+    """The slots that hold a topical word."""
     counts: np.ndarray
-    """The expected count of each word (row) in each topic (column)."""
+    """The expected count of each of those slots (row) in each topic (column)."""
 
     @classmethod
     def fit(
         cls,
         headlines: DataFrame,
         max_topics: int = 16,
-        passes: int = 25,
         stock_word_share: float = STOCK_WORD_SHARE,
+        n_slots: int = 1 << 18,
+        tolerance: float = 0.01,
+        max_passes: int = 200,
         seed: int = 1,
     ) -> TopicModel:
-        """Learn from the distinct texts, so that much-copied news does not make its own topic."""
+        """Learn from the distinct texts, so that much-copied news does not make its own topic.
+
+        Fitting ends when a pass moves less than ``tolerance`` of the counts, and at most half as
+        much as the busiest pass did. The first passes also move little, but ever more.
+        """
         texts = materialize(headlines.select("headline").distinct())
-        most = max(stock_word_share * texts.count(), STOCK_WORD_HEADLINES)
-        words = _choose_vocabulary(texts, most)
+        used = _topical_slots(texts, n_slots, stock_word_share)
         # Topics start nearly alike, so that they part along the data's strongest contrasts.
-        jitter = np.random.default_rng(seed).uniform(0.8, 1.2, (len(words), max_topics))
-        model = cls(words["word"].combine_chunks(), words["count"].to_numpy()[:, None] * jitter)
-        if not len(words):
+        jitter = np.random.default_rng(seed).uniform(0.8, 1.2, (len(used), max_topics))
+        counts = used["count"].to_numpy()[:, None] * jitter
+        model = cls(n_slots, used["slot"].combine_chunks(), counts)
+        if not len(used):
             return model
         numbered = materialize(texts.select(model._word_numbers().alias("numbers")))
-        for _ in range(passes):
-            model = model._refit(numbered)
+        model, moves = model._refit(numbered), [0.0]
+        for _ in range(max_passes):
+            model, before = model._refit(numbered), model.counts
+            moves.append(np.abs(model.counts - before).sum() / 2 / before.sum())
+            if moves[-1] <= min(tolerance, max(moves) / 2):
+                break
+        else:
+            log.warning("the topics did not settle in %d passes", max_passes)
         return model._without_leftovers()._refit(numbered)
 
-    def top_words(self, n_words: int = 8) -> list[str]:
-        """Each topic's most frequent words, topic 1 first."""
+    def top_words(self, headlines: DataFrame, n_words: int = 8) -> list[str]:
+        """Each topic's heaviest slots, topic 1 first, named by their commonest word."""
         ranked = np.argsort(-self.counts, axis=0, kind="stable")[:n_words].T
-        return [" ".join(self.vocabulary.take(topic).to_pylist()) for topic in ranked]
+        heaviest = self.slots.to_numpy()[ranked]
+        names = dict(
+            _word_rows(headlines, self.n_slots)
+            .where(F.col("slot").isin(np.unique(heaviest).tolist()))
+            .groupBy("slot")
+            .agg(F.mode("word", deterministic=True))
+            .collect()
+        )
+        return [" ".join(names[slot] for slot in topic if slot in names) for topic in heaviest]
 
     def assign(self, headlines: DataFrame) -> DataFrame:
         """Add each headline's ``topic_no``, from 1, or ``NO_TOPIC`` if it has no known word."""
@@ -86,27 +109,28 @@ class TopicModel:
             .agg(F.count("*").alias("n_headlines"))
         )
         total = F.sum("n_headlines").over(Window.partitionBy("account", "week"))
-        top_words = F.get(F.lit(["", *self.top_words()]), "topic_no")
+        top_words = F.get(F.lit(["", *self.top_words(headlines)]), "topic_no")
         return counts.withColumns({"share": F.col("n_headlines") / total, "top_words": top_words})
 
     def _word_numbers(self) -> Column:
-        """The places in the vocabulary of a headline's known words."""
-        vocabulary = self.vocabulary
+        """The rows in ``counts`` of a headline's known words."""
+        known = self.slots
 
         @F.arrow_udf("array<int>")
-        def look_up(words: pa.Array) -> pa.Array:
-            numbers = pc.index_in(pc.list_flatten(words), value_set=vocabulary)
-            text = _list_numbers(words)[np.asarray(numbers.is_valid())]
-            starts = np.searchsorted(text, np.arange(len(words) + 1))
+        def look_up(slots: pa.Array) -> pa.Array:
+            numbers = pc.index_in(pc.list_flatten(slots), value_set=known)
+            text = _list_numbers(slots)[np.asarray(numbers.is_valid())]
+            starts = np.searchsorted(text, np.arange(len(slots) + 1))
             return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), numbers.drop_null())
 
-        return look_up(_lower_case_words(F.lower("headline")))
+        words = _uncapitalised_words(F.lower("headline"))
+        return look_up(F.transform(words, lambda word: _slot(word, self.n_slots)))
 
     def _without_leftovers(self) -> TopicModel:
         """Keep the topics of some size, the largest first."""
         sizes = self.counts.sum(axis=0)
         kept = np.argsort(-sizes)[: np.count_nonzero(sizes >= MIN_TOPIC_SIZE * sizes.mean())]
-        return TopicModel(self.vocabulary, self.counts[:, kept])
+        return replace(self, counts=self.counts[:, kept])
 
     def _refit(self, numbered: DataFrame) -> TopicModel:
         summed = (
@@ -117,7 +141,7 @@ class TopicModel:
         )
         counts = np.zeros(self.counts.shape)
         counts.flat[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-        return TopicModel(self.vocabulary, counts)
+        return replace(self, counts=counts)
 
     def _expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(self.counts.shape)
@@ -147,22 +171,28 @@ def _word_weights(text: np.ndarray) -> np.ndarray:
     return np.minimum(1, MAX_TEXT_WEIGHT / np.bincount(text)[text])[:, None]
 
 
-def _choose_vocabulary(texts: DataFrame, most_headlines: float) -> pa.Table:
-    """The commonest words that are no stock phrases, with the number of headlines each is in.
+def _topical_slots(texts: DataFrame, n_slots: int, stock_word_share: float) -> pa.Table:
+    """``slot, count`` of all words but stock ones, which pass their share by three standard errors.
 
-    Only words written in lower case count here. That leaves out names, which would make topics of
-    single people and places.
+    Capitalised words do not count here. That leaves out names, which would make topics of single
+    people and places.
     """
-    return (
-        texts.select(F.explode(_lower_case_words(F.col("headline"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(2, most_headlines))
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_WORDS)
-        .toArrow()
-    )
-
-
-def _lower_case_words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{Ll}{3,}+(?!\p{L})"), 0))
+    at_share = stock_word_share * texts.count()
+    counted = _word_rows(texts, n_slots).groupBy("slot").count()
+    topical = counted.where(F.col("count") <= at_share + 3 * math.sqrt(at_share))
+    return topical.toArrow().sort_by("slot")
+
+
+def _word_rows(texts: DataFrame, n_slots: int) -> DataFrame:
+    words = texts.select(F.explode(_uncapitalised_words(F.col("headline"))).alias("word"))
+    return words.withColumn("slot", _slot(F.col("word"), n_slots))
+
+
+def _slot(word: Column, n_slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(n_slots))
+
+
+def _uncapitalised_words(text: Column) -> Column:
+    """The words of three or more small letters, and those of scripts that have no capitals."""
+    pattern = r"(?<!\p{L})(?:\p{Ll}{3,}+|\p{Lo}[\p{Lo}\p{Lm}\p{M}]*+)(?!\p{L})"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))

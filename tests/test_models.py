@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.models import queries
+from newsdesk.models.headlines import fit_likes_model
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
-from newsdesk.models.pretrained import PretrainedTagger
+from newsdesk.models.linear import Fitting, fit_classifier
 from newsdesk.models.tagger import NameTagger
 from newsdesk.models.topics import NO_TOPIC, TopicModel
-from newsdesk.operators.enrich import enrich_posts
-from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, FETCHED_POSTS, HEADLINES
+from newsdesk.operators.lookup import Lookup
+from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, HEADLINES
 from tests.awkward import write_dataset
 from tests.compare import run_sql
 from tests.rows import NAMES, at, frame, headline, marked_examples, outlet, records, table, tuples
@@ -59,6 +60,11 @@ def data_dir(spark, tmp_path_factory, posts):
     return write_dataset(spark, tmp_path_factory.mktemp("models"), tables)
 
 
+@pytest.fixture(scope="module")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
 def held_out_f1(spark, data_dir):
     held_out = run_sql("FROM annotated_headlines WHERE held_out", data_dir).to_pylist()
     unmarked = {row["example_id"] for row in held_out if row["spans"] is None}
@@ -82,8 +88,8 @@ def test_the_tagger_finds_names_that_it_never_saw(spark, data_dir):
     assert held_out_f1(spark, data_dir) > 0.95
 
 
-def test_the_tagger_copes_with_the_annotators_mistakes_in_the_sample_tables(spark, data_root):
-    assert held_out_f1(spark, str(data_root / "sf0.01")) > 0.9
+def test_the_tagger_copes_with_the_annotators_mistakes_in_the_sample_tables(spark, sample_dir):
+    assert held_out_f1(spark, sample_dir) > 0.9
 
 
 def test_the_learned_tagger_beats_a_gazetteer_that_lacks_the_names(spark, data_dir):
@@ -93,13 +99,27 @@ def test_the_learned_tagger_beats_a_gazetteer_that_lacks_the_names(spark, data_d
     assert 0 < f1["gazetteer"] < 0.5 and f1["learned"] > 0.95
 
 
-def test_without_the_pretrained_model_a_learned_one_fills_the_lists(spark, data_dir, posts):
-    tagged = queries.tag_entities_with_model(spark, data_dir, "no_such_model")
+def test_a_saved_tagger_fills_the_lists_without_learning_again(
+    spark, data_dir, posts, tmp_path, monkeypatch
+):
+    NameTagger.fit(frame(spark, ANNOTATED_HEADLINES, marked_examples(200))).save(str(tmp_path))
+    monkeypatch.delattr(NameTagger, "fit")
+    tagged = queries.tag_entities_with_model(spark, data_dir, str(tmp_path))
     locations = dict(tuples(tagged, "id", "locations"))
     assert len(locations) == len(posts)
     assert (locations[-9], locations[-1]) == (["Zwaldam"], [])
 
 
+def test_the_default_tagger_finds_the_stored_lemmas_of_all_seven_lists(spark, sample_dir):
+    tagged = records(queries.tag_entities_with_model(spark, sample_dir))
+    stored = run_sql("FROM headlines", sample_dir).to_pylist()
+    for kind in ENTITY_LABELS:
+        found = {(row["id"], lemma) for row in tagged for lemma in row[kind]}
+        known = {(row["id"], lemma) for row in stored for lemma in row[kind] or [] if lemma}
+        assert all(lemma for _, lemma in found)
+        assert 2 * len(found & known) / (len(found) + len(known)) > 0.6, kind
+
+
 def test_a_tagger_without_examples_finds_nothing(spark):
     tagger = NameTagger.fit(frame(spark, ANNOTATED_HEADLINES, []))
     texts = table(spark, "id int, headline string", [(1, "Gent"), (2, None)])
@@ -117,21 +137,41 @@ def test_lemmas_come_from_the_majority_and_from_shared_endings(spark):
         ("NORP", "Nepalezen", "Nepalees"),
     ]
     names = table(spark, "label string, surface string", [name[:2] for name in expected])
-    assert tuples(add_lemmas(names, rules)) == expected
+    assert tuples(add_lemmas(names, Lookup.of(rules))) == expected
+
 
+def test_a_term_that_occurs_once_among_many_still_counts(spark):
+    examples = spark.range(30_000).select(
+        F.array(F.hex("id")).alias("terms"), (F.col("id") % 3).cast("string").alias("target")
+    )
+    model = fit_classifier(examples, Fitting(penalty=1))
+    assert model.transform(examples).where("predicted != target").isEmpty()
 
-def test_a_pretrained_model_sees_the_cleaned_text_and_fills_the_lists(spark):
-    def load_stand_in():
-        labels = {"Gent": "GPE", "maandag": "DATE"}
-        return lambda texts: [
-            [(labels[word], word.upper()) for word in text.split() if word in labels]
-            for text in texts
-        ]
 
-    texts = ["Gent Gent maandag", "[ Gent ]", None, "Gent Gent maandag"]
-    fetched = frame(spark, FETCHED_POSTS, [{"rendered_content": text} for text in texts])
-    enriched = enrich_posts(fetched, PretrainedTagger(load_stand_in))
-    assert tuples(enriched, "locations") == [([],)] * 2 + [(["GENT", "GENT"],)] * 2
+def test_a_fit_that_runs_out_of_steps_says_so(spark, posts, caplog):
+    fit_likes_model(frame(spark, HEADLINES, posts), Fitting(penalty=1, max_steps=2))
+    assert "did not converge in 2 steps" in caplog.text
+
+
+def test_likes_in_the_sample_tables_are_predicted_better_than_by_account(spark, sample_dir):
+    baselines = """
+        WITH earlier AS (
+            SELECT account, ln(1 + likes::DOUBLE) AS target
+            FROM headlines WHERE date < '2024-04-01' AND likes >= 0)
+        SELECT id, coalesce((SELECT avg(target) FROM earlier WHERE account = headlines.account),
+                            (SELECT avg(target) FROM earlier)) AS usual
+        FROM headlines
+    """
+    usual = dict(zip(*run_sql(baselines, sample_dir).to_pydict().values()))
+    rows = queries.predict_headline_likes(spark, sample_dir).dropna().collect()
+    ids, actual, predicted = zip(*rows)
+    assert math.dist(actual, predicted) < 0.9 * math.dist(actual, [usual[id] for id in ids])
+
+
+def test_countries_in_the_sample_tables_beat_any_constant_guess(spark, sample_dir):
+    rows = queries.classify_headline_country(spark, sample_dir).dropna().collect()
+    n_right = sum(row.country == row.predicted_country for row in rows)
+    assert n_right > max(Counter(row.country for row in rows).values()) + 0.1 * len(rows)
 
 
 def test_predicted_likes_beat_the_accounts_mean(spark, data_dir, posts):
@@ -168,10 +208,18 @@ def test_an_unlisted_account_is_placed_by_its_headlines(spark, data_dir, posts):
 def test_topics_part_the_subjects_and_every_headline_is_counted(spark, posts):
     headlines = frame(spark, HEADLINES, posts).coalesce(2)
     model = TopicModel.fit(headlines, max_topics=2, stock_word_share=1)
-    assert {frozenset(words.split()) for words in model.top_words(5)} == set(
+    assert {frozenset(words.split()) for words in model.top_words(headlines, 5)} == set(
         map(frozenset, SUBJECTS.values())
     )
     mix = model.weekly_mix(headlines)
     assert mix.agg(F.sum("n_headlines")).first()[0] == len(posts)
     assert tuples(mix.where("account = 'tv'"), "share") == [(1.0,), (1.0,)]
     assert tuples(mix.where("account = 'new'"), "topic_no", "share") == [(NO_TOPIC, 1.0)]
+
+
+def test_the_rarest_of_many_words_and_a_script_without_capitals_get_topics(spark):
+    word = F.translate((F.col("id") + 100).cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(25_000).withColumn("headline", F.when(F.col("id") > 0, word))
+    texts = texts.fillna("東京")
+    model = TopicModel.fit(texts, max_topics=2)
+    assert model.assign(texts).where(F.col("topic_no") == NO_TOPIC).isEmpty()
