@@ -98,6 +98,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{_ALPHANUMERIC}]+"), 0)
 
 
+def lower_words(text: Column) -> Column:
+    """List a text's words, each put in lower case on its own."""
+    return F.transform(words(text), lambda word: F.lower(word))
+
+
 def hashtags(text: Column) -> Column:
     """List a text's hashtags as written, without the ``#``. A ``#`` inside a word starts none."""
     tag = f"{_ALPHANUMERIC}_"

@@ -55,7 +55,7 @@ def approx_frequent_entities(headlines: DataFrame, share: float = 0.001) -> Data
     The frequent-items sketch is sized to miscount by under a quarter of that share, and the cut is
     made at three quarters. So every such name is returned, and none with less than half the share.
     """
-    tracked = F.lit(math.ceil(4 / share))
+    tracked = F.lit(math.ceil(8 / share))
     part = F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("part")
     parts = (
         mentions(headlines)

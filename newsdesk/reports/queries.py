@@ -16,8 +16,10 @@ from newsdesk.reports import (
     entities,
     estimates,
     gazetteer,
+    names,
     network,
     polling,
+    search,
     stories,
     volume,
 )
@@ -30,17 +32,18 @@ from newsdesk.schemas import (
     LEGACY_HEADLINES,
     OUTLETS,
 )
-from newsdesk.sources.dataset import read_table, spread
+from newsdesk.sources.dataset import read_headlines_around, read_table, spread
 
 REPORT_DAY = date(2024, 4, 8)
 SEARCH_TERMS = ("storm", "vaccin", "coalitie")
+SEARCHES = ("storm dijk", "Coalitie akkoord begroting", "patiënt wachtlijst")
 
 
 def daily_country_report(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, zone: str = "UTC"
 ) -> DataFrame:
     """Count the headlines published on one day per outlet country."""
-    headlines = read_table(spark, data_dir, HEADLINES)
+    headlines = read_headlines_around(spark, data_dir, day, zone)
     return volume.daily_country_report(headlines, read_table(spark, data_dir, OUTLETS), day, zone)
 
 
@@ -48,7 +51,7 @@ def published_on(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, zone: str = volume.LOCAL_ZONE
 ) -> DataFrame:
     """List the headlines of one local day with their outlet, which is null if none is listed."""
-    headlines = volume.published_on(read_table(spark, data_dir, HEADLINES), day, zone)
+    headlines = volume.published_on(read_headlines_around(spark, data_dir, day, zone), day, zone)
     outlets = read_table(spark, data_dir, OUTLETS)
     located = join_outlets(headlines, outlets, "outlet", "country", how="left")
     return located.select("id", "date", "account", "outlet", "country", "headline")
@@ -284,3 +287,16 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that make up a thousandth of all mentions, with estimated counts."""
     return estimates.approx_frequent_entities(read_table(spark, data_dir, HEADLINES))
+
+
+def search_headlines(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCHES
+) -> DataFrame:
+    """Search the store in free text, once for each of ``terms``, and score the matches."""
+    return search.search_headlines(spread(read_table(spark, data_dir, HEADLINES)), terms)
+
+
+def unify_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the spellings and labels of each name to a main form, and count them together."""
+    headlines = read_table(spark, data_dir, HEADLINES)
+    return names.unify_entity_names(headlines, read_table(spark, data_dir, GAZETTEER))

@@ -4,9 +4,12 @@ from datetime import date
 
 import pytest
 
-from newsdesk.schemas import HEADLINES
+from newsdesk.operators.constraints import ConstraintViolation
+from newsdesk.reports import queries
+from newsdesk.schemas import HEADLINES, OUTLETS
 from newsdesk.sources.headline_table import HeadlineTable
-from tests.rows import at, frame, headline, tuples
+from newsdesk.sources.table import Table
+from tests.rows import at, frame, headline, outlet, tuples
 
 
 @pytest.fixture
@@ -19,14 +22,15 @@ def headlines(spark, tmp_path):
 
 
 def days_read(rows):
-    return sorted({path.split("/day=2024-")[1][:5] for path in rows.inputFiles()})
+    return sorted({path.partition("/day=2024-")[2][:5] for path in rows.inputFiles()} - {""})
 
 
 def test_a_search_for_ids_reads_only_the_days_that_may_hold_them(headlines):
-    near = headlines.ids_near([(-(2**63), -1), (9, 10), (45, 45), (800, 2**63 - 1)])
+    summary = headlines.summary()
+    near = summary.ids_near([(-(2**63), -1), (9, 10), (45, 45), (800, 2**63 - 1)])
     assert days_read(near) == ["04-01", "04-08", "04-09", "04-12"]
     assert {(9,), (10,), (45,), (900,)} <= set(tuples(near))
-    assert tuples(headlines.ids_near([(60, 70)])) == tuples(headlines.ids_near([])) == []
+    assert tuples(summary.ids_near([(60, 70)])) == tuples(summary.ids_near([])) == []
 
 
 def test_a_day_report_reads_only_the_days_that_its_zone_touches(headlines):
@@ -36,10 +40,39 @@ def test_a_day_report_reads_only_the_days_that_its_zone_touches(headlines):
 
 
 def test_marks_come_from_the_summary_and_follow_every_kind_of_write(spark, headlines):
-    assert tuples(headlines.marks()) == [("krant", at(days=4)), ("oud", at(days=-7))]
+    assert tuples(headlines.summary().marks()) == [("krant", at(days=4)), ("oud", at(days=-7))]
     headlines.append(frame(spark, HEADLINES, [headline(901, "oud", at(days=9))]))
-    marks = headlines.marks()
+    marks = headlines.summary().marks()
     assert tuples(marks) == [("krant", at(days=4)), ("oud", at(days=9))]
     assert all("/_summary/" in path for path in marks.inputFiles())
     headlines.replace(headlines.read().where("id < 10"))
-    assert tuples(headlines.marks()) == [("krant", at())]
+    assert tuples(headlines.summary().marks()) == [("krant", at())]
+
+
+@pytest.mark.parametrize("query", [queries.daily_country_report, queries.published_on])
+def test_the_day_queries_open_two_days_of_a_store_at_most(spark, tmp_path, headlines, query):
+    Table(spark, str(tmp_path), OUTLETS).append(frame(spark, OUTLETS, [outlet("krant")]))
+    result = query(spark, str(tmp_path), date(2024, 4, 10), "Europe/Brussels")
+    assert days_read(result) == ["04-09", "04-10"] and not result.isEmpty()
+
+
+def test_compacting_leaves_one_file_per_day_and_the_same_rows_and_marks(spark, headlines):
+    for first in (100, 200):
+        more = [headline(first + n, "tv", at(days=n), persons=[None, ""]) for n in range(3)]
+        headlines.append(frame(spark, HEADLINES, more))
+    before = tuples(headlines.read()), tuples(headlines.summary().marks())
+    headlines.compact()
+    files = headlines.read().inputFiles()
+    assert len(files) == len(days_read(headlines.read())) == 6
+    assert (tuples(headlines.read()), tuples(headlines.summary().marks())) == before
+    headlines.compact()
+    assert sorted(headlines.read().inputFiles()) == sorted(files)
+
+
+def test_a_compaction_that_lost_a_row_is_not_published(spark, headlines, monkeypatch):
+    before = headlines.append(frame(spark, HEADLINES, [headline(100)]))
+    read_staged = headlines.read_staged
+    monkeypatch.setattr(headlines, "read_staged", lambda staged: read_staged(staged).where("id > 0"))
+    with pytest.raises(ConstraintViolation, match="krant on 2024-04-08"):
+        headlines.compact()
+    assert headlines.snapshot() == before
