@@ -44,7 +44,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece its place in a sequence. A document that mixing repeated is placed as often."""
+    """Give every piece its place in a sequence, once for each copy that mixing made."""
     return queries.packing_layout(docs)
 
 

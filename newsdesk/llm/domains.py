@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import flat_bytes
-from newsdesk.llm.expressions import array_literal, uniform
+from newsdesk.llm.arrays import flat_bytes, offsets_of, ranges
 from newsdesk.llm.optimize import minimize
 from newsdesk.llm.per_text import column_matrix, matrix_column, per_text
+from newsdesk.operators.staging import materialize
 
 MAX_EXAMPLES = 8_000
+PASSAGE_BYTES = 1024
 
+_EXAMPLE = ["domain", "key"]
 _FEATURE_BITS = 9
 N_FEATURES = 1 << _FEATURE_BITS
 
@@ -26,7 +30,7 @@ _MULTIPLIER = np.uint32(2654435761)
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression over the hashed byte trigrams of a whole text."""
+    """Softmax regression over the hashed byte trigrams of a text."""
 
     domains: tuple[str, ...]
     weights: np.ndarray
@@ -42,41 +46,48 @@ class DomainClassifier:
     ) -> DomainClassifier:
         """Learn from at most ``max_examples`` rows of ``text, domain``, shared evenly by domains.
 
-        Rows with a null or another domain are skipped. A domain without examples is left out.
+        They are chosen by a hash of their text, and copies count once. Rows with a null or another
+        domain are skipped. A domain without examples is left out.
         """
-        examples = examples.select("text", "domain").where(F.col("domain").isin(*domains))
-        counts = dict(sorted(examples.groupBy("domain").count().collect()))
+        keyed = examples.select("text", "domain", F.xxhash64("text").alias("key"))
+        keys = materialize(keyed.where(F.col("domain").isin(*domains)).groupBy(*_EXAMPLE).count())
+        counts = dict(sorted(keys.groupBy("domain").agg(F.sum("count")).collect()))
         if not counts:
             return cls((), np.zeros((N_FEATURES, 0)), np.zeros(0))
 
         def features(texts: pa.Array) -> pa.Array:
-            return matrix_column(_trigram_features(texts))
+            return matrix_column(_trigram_features(*flat_bytes(texts)))
 
-        # Thinning ahead of the limit keeps tasks from sending it their best rows in vain.
-        label = (F.array_position(F.lit(list(counts)), F.col("domain")) - 1).cast("int")
-        draw = uniform("text") * array_literal(list(counts.values()), "double")[label]
+        quota = max(max_examples // len(counts), 1)
+        chosen = [keys.where(keys.domain == name).orderBy("key").limit(quota) for name in counts]
         sample = (
-            examples.where(draw < max_examples / len(counts))
-            .select(
-                draw.alias("draw"),
-                label.alias("label"),
-                per_text(features, "array<float>", "text").alias("features"),
-            )
-            .dropDuplicates(["draw", "label"])
-            .orderBy("draw", "label")
-            .limit(max_examples)
+            keyed.join(F.broadcast(reduce(DataFrame.union, chosen)), _EXAMPLE, "left_semi")
+            .dropDuplicates(_EXAMPLE)
+            .select(*_EXAMPLE, per_text(features, "array<float>", "text").alias("features"))
             .toArrow()
+            .sort_by([(column, "ascending") for column in _EXAMPLE])
         )
-        known, labels = column_matrix(sample["features"], N_FEATURES), sample["label"].to_numpy()
+        known = column_matrix(sample["features"], N_FEATURES)
+        labels = pc.index_in(sample["domain"], pa.array(list(counts))).to_numpy()
         shares = np.array(list(counts.values())) / sum(counts.values())
         return cls(tuple(counts), *_fit_softmax(known, labels, shares, penalty))
 
     def posteriors(self, text: Column | str) -> Column:
-        """One probability for each of ``domains``. A null text is an empty one."""
+        """One probability for each of ``domains``. A null text is an empty one.
+
+        It is the mean over a text's passages. Judged whole, a text in two languages would go almost
+        entirely to the one that has a little more of it.
+        """
 
         def posteriors(texts: pa.Array) -> pa.Array:
-            logits = _trigram_features(texts) @ self.weights + self.bias
-            return matrix_column(np.exp(_log_softmax(logits)))
+            data, offsets = flat_bytes(texts)
+            n_parts = np.maximum(-(-np.diff(offsets) // PASSAGE_BYTES), 1)
+            owner = np.repeat(np.arange(len(texts)), n_parts)
+            within = np.diff(offsets)[owner] * ranges(0 * n_parts, n_parts) // n_parts[owner]
+            passages = _trigram_features(data, np.append(offsets[owner] + within, len(data)))
+            logits = passages @ self.weights + self.bias
+            chances = np.exp(_log_softmax(logits)) / n_parts[owner, None]
+            return matrix_column(np.add.reduceat(chances, offsets_of(n_parts)[:-1]))
 
         return per_text(posteriors, "array<double>", text)
 
@@ -99,14 +110,14 @@ def _fit_softmax(
     return fitted[:-1], fitted[-1] - centre @ fitted[:-1]
 
 
-def _trigram_features(texts: pa.Array) -> np.ndarray:
+def _trigram_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Square roots of trigram frequencies, so that every row has length 1 or, without any, 0."""
-    data, offsets = flat_bytes(texts)
+    n_rows = len(offsets) - 1
     padded = np.append(data, np.zeros(4, np.uint8))
     trigrams = np.ndarray(len(data), "<u4", padded, strides=(1,)) & 0xFFFFFF
-    cells = np.repeat(np.arange(len(texts)) * N_FEATURES, np.diff(offsets))
+    cells = np.repeat(np.arange(n_rows) * N_FEATURES, np.diff(offsets))
     cells += trigrams * _MULTIPLIER >> 32 - _FEATURE_BITS
-    unused = len(texts) * N_FEATURES
+    unused = n_rows * N_FEATURES
     for before_end in (1, 2):
         cells[offsets[offsets >= before_end] - before_end] = unused
     counts = np.bincount(cells, minlength=unused + 1)[:unused].reshape(-1, N_FEATURES)

@@ -39,7 +39,7 @@ def count_words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A fit. ``expected`` and ``targets`` are tokens per domain, and differ if those are out of reach."""
+    """A fit. The ``expected`` tokens per domain differ from ``targets`` that are out of reach."""
 
     first_rate: float
     max_rate: float
@@ -77,7 +77,7 @@ def fit_mixture(
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` for rows of ``n_tokens`` and ``posteriors`` over ``domains``.
+    """Fit rates from 0 to ``max_rate`` for rows of ``n_tokens, posteriors``.
 
     The domains share ``total_tokens``, by default the corpus's own size, in proportion to their
     ``weights``. A domain's squared error counts in inverse proportion to its supply, and gradients

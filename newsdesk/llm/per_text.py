@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from newsdesk.llm.arrays import flat_values, list_column, text_spans
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """Apply ``compute`` to a text column, a few megabytes at a time. Other columns stay in the JVM."""
+def per_text(compute: Callable[[pa.Array], pa.Array], sql_type: str, text: Column | str) -> Column:
+    """Apply ``compute`` to a few megabytes of text at a time. Other columns stay in the JVM."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
         spans = list(text_spans(texts)) or [(0, 0)]
         return pa.concat_arrays([compute(texts[low:high]) for low, high in spans])
 
     over_slices.__name__ = compute.__name__
-    return F.arrow_udf(over_slices, result_type)(text)
+    return F.arrow_udf(over_slices, sql_type)(text)
 
 
 def matrix_column(matrix: np.ndarray) -> pa.Array:

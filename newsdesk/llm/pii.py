@@ -21,9 +21,8 @@ from newsdesk.llm.transducers import MAY_BE_DISGUISED, Rewriting
 
 Span = tuple[int, int]
 
-SPANS_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+SPANS_TYPE = pa.list_(pa.struct(SPAN_FIELDS))
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

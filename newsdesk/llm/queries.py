@@ -63,7 +63,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as Simple-8b token files, and describe each document as they give it back."""
+    """Write the corpus as Simple-8b token files, and describe each document as read back."""
     folder, tokenizer = work_folder(spark, "tokens"), tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(read_table(spark, data_dir, DOCUMENTS), folder, tokenizer, 0)
     return token_files.read_token_files(spark, folder).select(

@@ -8,15 +8,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs as arrow_files
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.sources.files import FileSystem
+from newsdesk.sources.files import FileSystem, locate
 
 MANIFEST = "manifest"
 
@@ -48,16 +46,11 @@ def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a file that no other task or attempt writes, and give its name."""
     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
-    files, path = _locate(folder)
+    files, path = locate(folder)
     files.create_dir(path)
     return name, files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
 def open_file(path: str) -> pa.NativeFile:
-    files, path = _locate(path)
+    files, path = locate(path)
     return files.open_input_file(path)
-
-
-def _locate(path: str) -> tuple[arrow_files.FileSystem, str]:
-    """Hadoop leaves paths unescaped and has a scheme of its own for S3."""
-    return arrow_files.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))

@@ -1,7 +1,7 @@
 """Rewriting disguised text into plain text while remembering where each character came from.
 
 A transducer lists edits ``(start, end, replacement)`` in order. Applying them gives a new text and
-an alignment, and alignments compose, so a span found after several rewrites maps back to the source.
+an alignment. Alignments compose, so a span found after several rewrites maps back to the source.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ DIGIT_NAMES = (
 AT_NAMES = ("at", "apenstaartje", "arobase", "arroba")
 DOT_NAMES = ("dot", "punt", "punkt", "point", "punto")
 
+# An address that is spelled out in plain words must end in one of these, and not begin its domain
+# with an article.
+COMMON_ENDINGS = "com org net edu gov info io eu nl be de fr es uk".split()
+ARTICLES = ("a", "an", "the")
+
 # No identifier has fewer digits than the shortest IP address.
 MIN_DIGITS = 4
 
@@ -51,18 +56,24 @@ def _bracketed(inner: str) -> str:
 
 
 # Accented Latin letters are spelling, not disguise.
-_UNUSUAL = re.compile(r"[^\x00-\x7FÀ-ſ]")
+_UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-\u017F]")
+_VARIANT_SELECTORS = range(0xFE00, 0xFE10)
 
 _DIGIT = rf"(?:[0-9]|(?<![^\W\d]){_any_of(_DIGITS)}(?![^\W\d]))"
 _DOT_MARK = _bracketed(_any_of([*DOT_NAMES, r"\."]))
 _DIGIT_GAP = rf"(?: ?{_DOT_MARK} ?| {_any_of([*DOT_NAMES, 'dash'])} |[ ().-]{{0,3}})"
-_NUMBER = re.compile(rf"(?:\bplus ?|\+ )?{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{{MIN_DIGITS - 1},}}", re.I)
+_NUMBER = re.compile(
+    rf"(?:\bplus ?|\+ )?{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{{MIN_DIGITS - 1},}}", re.I
+)
 _NUMBER_PART = re.compile(rf" ?{_DOT_MARK} ?| ?({_any_of(_SPOKEN)}) ?|(?<=\+) ", re.I)
 
 _AT_MARK = _bracketed(_any_of([*AT_NAMES, "@"]))
 _SPOKEN_DOT = rf"(?: {_any_of(DOT_NAMES)} | ?{_DOT_MARK} ?)"
 _LABEL = r"[a-z0-9-]{1,63}"
-_SPOKEN_DOMAIN = rf"{_LABEL}(?:\.{_LABEL}){{0,8}}{_SPOKEN_DOT}{_LABEL}"
+_SPOKEN_DOMAIN = (
+    rf"(?!{_any_of(ARTICLES)} ){_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}"
+    rf"{_SPOKEN_DOT}{_any_of(COMMON_ENDINGS)}\b"
+)
 _ADDRESS = re.compile(
     rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_SPOKEN_DOT}[\w%+-]{{1,64}}){{0,4}}"
     rf"(?P<at>(?: ?{_AT_MARK} ?| @ |@)(?={_LABEL}(?:\.\w|{_SPOKEN_DOT}))"
@@ -84,7 +95,7 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
     """Replace lookalike, full-width and styled characters by ASCII, and drop invisible ones."""
     for match in _UNUSUAL.finditer(text):
         character = match[0]
-        if unicodedata.category(character) in ("Cf", "Me") or "︀" <= character <= "️":
+        if unicodedata.category(character) in ("Cf", "Me") or ord(character) in _VARIANT_SELECTORS:
             plain = ""
         elif character.isdecimal():
             plain = str(unicodedata.decimal(character))

@@ -2,7 +2,7 @@
 
 Each record is a gzip member of its own. A reading task gets a range of bytes, finds the first
 member that starts there (see :mod:`newsdesk.llm.gzip_members`) and owns all that start before the
-range ends. So no index is needed, and one huge archive is read by as many tasks as a thousand small.
+range ends. So no index is needed, and one huge archive is read by as many tasks as it takes.
 """
 
 from __future__ import annotations
