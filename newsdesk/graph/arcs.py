@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup, total_bytes
 from newsdesk.operators.staging import materialize, materialize_and_measure
 
-_RUNAWAY_ESTIMATE = 10**100
+# A size with a hundred digits or more, as Spark prints it.
+_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{3}")
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,6 @@ def finish_pass(state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[st
     """
     kept, measured = materialize_and_measure(state, **metrics)
     frame, spark = kept._jdf, kept.sparkSession
-    if frame.queryExecution().analyzed().stats().sizeInBytes() >= _RUNAWAY_ESTIMATE:
+    if _RUNAWAY_ESTIMATE.search(frame.queryExecution().analyzed().stats().simpleString()):
         kept = DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
     return kept, measured
