@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import covered, flat_values, offsets_of, spans_within, starts_run
-from newsdesk.llm.shards import SHARD_BYTES, Sharding, parcels, per_item, per_shard
+from newsdesk.llm.arrays import covered, offsets_of, spans_within, starts_run
+from newsdesk.llm.shards import SHARD_BYTES, Sharding, parcel_schema, parcels, per_shard, unpack
 from newsdesk.llm.words import Words, repeats_within_text, scramble
 from newsdesk.operators.lookup import by_shuffle
 from newsdesk.session import task_count
@@ -99,7 +99,8 @@ def _suspect_stretches(shards: DataFrame, sharding: Sharding, window: int) -> Da
         return owners.append_column("stretch", numbers).append_column("text", stretches)
 
     answers = sharding.census(shards, distinct_seeds)
-    schema = "shard int, doc_id long, stretch long, text binary"
+    # A join filters nullable keys, and would then not share this step with its other readers.
+    schema = "shard int not null, doc_id long, stretch long not null, text binary"
     return per_shard(shards, answers, cut_stretches, schema)
 
 
@@ -113,7 +114,8 @@ class _Windows:
         spaces = offsets_of(self.words.n_bytes + 1)
         self.keys = self.words.ngram_hashes(size)[self.firsts].view(np.int64)
         self.doc_ids = stretches["doc_id"].to_numpy()[texts]
-        self.places = (texts << _PLACE_BITS) + spaces[self.firsts] - spaces[self.words.bounds[texts]]
+        in_stretch = spaces[self.firsts] - spaces[self.words.bounds[texts]]
+        self.places = texts << _PLACE_BITS | in_stretch
         self.n_bytes = spaces[self.firsts + size] + 1 - spaces[self.firsts]
         _, earliest, kinds = np.unique(self.keys, return_index=True, return_inverse=True)
         self.earliest = earliest[kinds]
@@ -138,12 +140,11 @@ def _recurring_phrases(stretches: DataFrame, sharding: Sharding, window: int) ->
     def name_phrases(shard: pa.Table, traced: pa.Table) -> pa.Table:
         return _phrases_wanted(_Windows(shard, window), shard["shard"][0].as_py(), traced)
 
-    parcel = "shard int, bucket int, places array<long>"
     traced = (
         stretches.groupBy("shard")
-        .applyInArrow(post_windows, f"{parcel}, keys array<long>, doc_ids array<long>")
+        .applyInArrow(post_windows, parcel_schema("keys", "doc_ids", "places"))
         .groupBy("bucket")
-        .applyInArrow(_trace_windows, f"{parcel}, sources array<int>, source_places array<long>")
+        .applyInArrow(_trace_windows, parcel_schema("places", "sources", "source_places"))
     )
     schema = "shard int, source int, stretch long, start long, n_bytes long"
     wanted = per_shard(stretches, traced, name_phrases, schema)
@@ -156,13 +157,13 @@ def _recurring_phrases(stretches: DataFrame, sharding: Sharding, window: int) ->
 
 def _trace_windows(received: pa.Table) -> pa.Table:
     """Tell the shards that hold a window, other than the first, where it occurs first."""
-    keys = flat_values(received["keys"])
-    order = np.lexsort([flat_values(received["doc_ids"]), keys])
+    keys = unpack(received, "keys")
+    order = np.lexsort([unpack(received, "doc_ids"), keys])
     opens = starts_run(keys[order])
     sources = np.empty(len(keys), np.int64)
     sources[order] = order[opens][np.cumsum(opens) - 1]
     later = np.flatnonzero(sources != np.arange(len(keys)))
-    shards, places = per_item(received, "shard"), flat_values(received["places"])
+    shards, places = unpack(received, "shard"), unpack(received, "places")
     contents = {
         "places": places[later],
         "sources": shards[sources[later]],
@@ -180,11 +181,9 @@ def _phrases_wanted(found: _Windows, shard: int, traced: pa.Table) -> pa.Table:
     sources, places = np.full(len(found.keys), shard, np.int32), found.places.copy()
     is_wanted = np.zeros(len(found.keys), bool)
     is_wanted[found.earliest[found.doc_ids > found.doc_ids[found.earliest]]] = True
-    if traced.num_rows:
-        told = np.searchsorted(found.places, flat_values(traced["places"]))
-        sources[told] = flat_values(traced["sources"])
-        places[told] = flat_values(traced["source_places"])
-        is_wanted[told] = True
+    told = np.searchsorted(found.places, unpack(traced, "places"))
+    sources[told], places[told] = unpack(traced, "sources"), unpack(traced, "source_places")
+    is_wanted[told] = True
 
     kinds = found.earliest
     breaks = starts_run(found.places >> _PLACE_BITS) | starts_run(is_wanted[kinds])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import flat_values, list_column, list_sizes, starts_run
+from newsdesk.llm.arrays import starts_run
 from newsdesk.session import task_count
 
 SHARD_BYTES = 4 * 1024 * 1024
 
 _SHARDS_PER_BUCKET = 3
 _TAG_BITS = 32
+_NUMBER = np.dtype("<i8")
 
 
 @dataclass(frozen=True)
@@ -54,31 +56,28 @@ class Sharding:
 
         def count_in_shard(shard: pa.Table) -> pa.Table:
             keys, counts = np.unique(self._short(hashes_of(shard)), return_counts=True)
-            contents = {"tags": keys.astype(np.int32), "counts": counts}
+            contents = {"tags": keys.astype(np.uint32), "counts": counts}
             return parcels(shard, "shard", "bucket", keys >> _TAG_BITS, contents)
 
         def count_in_bucket(received: pa.Table) -> pa.Table:
-            tags = flat_values(received["tags"])
+            tags = unpack(received, "tags")
             order = np.argsort(tags)
             firsts = np.flatnonzero(starts_run(tags[order]))
-            totals = np.add.reduceat(flat_values(received["counts"])[order], firsts)
+            totals = np.add.reduceat(unpack(received, "counts")[order], firsts)
             totals = np.repeat(totals, np.diff(firsts, append=len(tags)))
             told = order[totals > 1]
             contents = {"tags": tags[told], "counts": totals[totals > 1]}
-            return parcels(received, "bucket", "shard", per_item(received, "shard")[told], contents)
+            return parcels(received, "bucket", "shard", unpack(received, "shard")[told], contents)
 
-        schema = "shard int, bucket int, tags array<int>, counts array<bigint>"
+        schema = parcel_schema("tags", "counts")
         sent = rows.groupBy("shard").applyInArrow(count_in_shard, schema)
         return sent.groupBy("bucket").applyInArrow(count_in_bucket, schema)
 
     def occurrences(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide count of each of a shard's hashes, from its part of the census."""
-        if not answers.num_rows:
-            return np.ones(len(hashes), np.int64)
-        buckets = per_item(answers, "bucket").astype(np.uint64)
-        known = buckets << _TAG_BITS | flat_values(answers["tags"]).view(np.uint32)
-        found = pc.index_in(self._short(hashes), pa.array(known))
-        return pa.array(flat_values(answers["counts"])).take(found).fill_null(1).to_numpy()
+        known = unpack(answers, "bucket") << _TAG_BITS | unpack(answers, "tags")
+        found = pc.index_in(self._short(hashes), pa.array(known.view(np.uint64)))
+        return pa.array(unpack(answers, "counts")).take(found).fill_null(1).to_numpy()
 
     def _short(self, hashes: np.ndarray) -> np.ndarray:
         return self.bucket_of(hashes) << _TAG_BITS | hashes.astype(np.uint32)
@@ -98,19 +97,37 @@ def parcels(
     addresses: np.ndarray,
     contents: dict[str, np.ndarray],
 ) -> pa.Table:
-    """One row per distinct address, with the sending group's number and its share of each array."""
+    """One row per distinct address, with the sending group's number and its share of each array.
+
+    A share holds the first bytes of all its numbers, then their second bytes, and so on. The
+    shuffle's compression then removes the high bytes, which are mostly alike.
+    """
     order = np.argsort(addresses, kind="stable")
     firsts = np.flatnonzero(starts_run(addresses[order]))
-    offsets = np.append(firsts, len(order))
+    spans = list(pairwise([*firsts.tolist(), len(order)]))
+
+    def shares(values: np.ndarray) -> pa.Array:
+        planes = values[order].astype(_NUMBER).view(np.uint8).reshape(-1, _NUMBER.itemsize).T
+        return pa.array([planes[:, low:high].tobytes() for low, high in spans], pa.binary())
+
     return pa.table(
         {
             sender: pa.repeat(group[sender][0], len(firsts)),
             receiver: addresses[order[firsts]].astype(np.int32),
-            **{name: list_column(values[order], offsets) for name, values in contents.items()},
+            **{name: shares(values) for name, values in contents.items()},
         }
     )
 
 
-def per_item(received: pa.Table, column: str) -> np.ndarray:
-    """A parcel's ``shard`` or ``bucket``, repeated for each item in it."""
-    return np.repeat(received[column].to_numpy(), list_sizes(received.columns[-1]))
+def parcel_schema(*contents: str) -> str:
+    return ", ".join(["shard int", "bucket int", *(f"{name} binary" for name in contents)])
+
+
+def unpack(received: pa.Table, column: str) -> np.ndarray:
+    """One of the arrays of all parcels together, or each item's ``shard`` or ``bucket``."""
+    if column in ("shard", "bucket"):
+        n_bytes = pc.binary_length(received.columns[-1]).to_numpy()
+        return np.repeat(received[column].to_numpy().astype(_NUMBER), n_bytes // _NUMBER.itemsize)
+    shares = (np.frombuffer(share, np.uint8) for share in [b"", *received[column].to_pylist()])
+    planes = np.hstack([share.reshape(_NUMBER.itemsize, -1) for share in shares])
+    return planes.T.ravel().view(_NUMBER)
