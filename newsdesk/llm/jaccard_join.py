@@ -1,7 +1,8 @@
 """An exact self-join on the Jaccard similarity of word shingles, by a token-group matrix.
 
 1. Exact copies become one text. A census finds the shingles that no other text has. They count
-   towards a set's size only, and a text with too many of them has no partner.
+   towards a set's size only, so a text with too many of them has no partner, and linked texts that
+   differ in nothing else are *twins* that one of them can stand for.
 2. The other texts are partitioned into bounded groups of similar ones. A group is stored as the
    union of its members' tokens: one row of the matrix.
 3. Two sets can only link if they share one of their rarest tokens, their *prefixes*. That names
@@ -21,6 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ from newsdesk.llm.arrays import list_column, offsets_of, ranges
 from newsdesk.llm.shards import SHARD_BYTES, Sharding, per_shard
 from newsdesk.llm.token_groups import Group, find_links, summarize_links
 from newsdesk.llm.words import Words, repeats_within_text
-from newsdesk.operators.lookup import Lookup, by_shuffle
+from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup, by_shuffle
 from newsdesk.operators.staging import materialize, materialize_and_measure
 
+_SETS_SCHEMA = """
+    text_id binary, twin_id binary, n_shingles long, anchor long, n_prefix long, tokens array<long>
+"""
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -103,23 +109,28 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         docs.select("doc_id", _text_id(), F.octet_length("text").alias("n_bytes")),
         n_bytes=F.zeroifnull(F.sum("n_bytes")),
     )
-    itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_id")
-    copies = (
-        rows.groupBy("text_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-        .select("text_id", "n_copies", itself.alias("first"))
-    )
     sharding = Sharding.plan(docs, measured["n_bytes"], settings.shard_bytes)
     sets = materialize(_shingle_sets(docs, sharding, settings))
-    texts = materialize(sets.drop("tokens", "n_prefix").join(by_shuffle(copies), "text_id"))
-    links = materialize(_links(materialize(_groups(sets, texts, settings)), settings.ratio))
+    texts = sets.drop("tokens", "n_prefix")
+    at_most = measured["n_rows"] * len(texts.columns) * 2 * BYTES_PER_FIELD
+    rows = materialize(Lookup(texts, at_most).join_to(rows.drop("n_bytes"), ["text_id"]))
 
-    is_empty = F.col("n_shingles") == 0
+    itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_id")
+    nodes = materialize(
+        rows.where("n_shingles > 0")
+        .groupBy("twin_id", "n_shingles", "anchor")
+        .agg(
+            F.min("node").alias("node"),
+            F.min(itself).alias("first"),
+            F.count("*").alias("n_copies"),
+        )
+        .where("anchor IS NOT NULL OR n_copies > 1")
+    )
+    links = materialize(_links(materialize(_groups(sets, nodes, settings)), settings.ratio))
     return (
-        Lookup.of(_components(texts, links))
-        .join_to(rows, ["text_id"])
-        .withColumn("n_links", F.when(is_empty, 0).otherwise(F.col("n_links")))
-        .withColumn("keeper", F.when(is_empty, itself).otherwise(F.col("keeper")))
+        Lookup.of(_components(nodes, links))
+        .join_to(rows, ["twin_id"], "left")
+        .withColumns({"n_links": F.zeroifnull("n_links"), "keeper": F.coalesce("keeper", itself)})
     )
 
 
@@ -152,13 +163,19 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
         common = listed[ranges(offsets[1:] - least_overlap, np.minimum(least_overlap, n_shared))]
         anchors = np.full(shard.num_rows, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(anchors, texts[common], hashes[common])
+        tokens, twin_ids = hashes[listed].view(np.int64), shard["text_id"].to_pylist()
+        links_twin = n_shared * ratio.denominator >= (2 * sizes - n_shared) * ratio.numerator
+        for text in np.flatnonzero(links_twin):
+            own = tokens[offsets[text] : offsets[text + 1]]
+            twin_ids[text] = xxhash.xxh3_128_digest(np.append(own, sizes[text]))
         return pa.table(
             {
                 "text_id": shard["text_id"],
+                "twin_id": pa.array(twin_ids, pa.binary()),
                 "n_shingles": sizes,
                 "anchor": pa.array(anchors.view(np.int64), mask=n_shared == 0),
                 "n_prefix": n_shared - least_overlap + 1,
-                "tokens": list_column(hashes[listed].view(np.int64), offsets),
+                "tokens": list_column(tokens, offsets),
             }
         )
 
@@ -169,23 +186,22 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
         .select("shard", F.explode_outer("texts").alias("text"))
     )
     answers = sharding.census(shards, lambda shard: shingles(shard)[1])
-    schema = "text_id binary, n_shingles long, anchor long, n_prefix long, tokens array<long>"
-    sets = per_shard(shards.select("*", _text_id()), answers, describe_sets, schema)
+    sets = per_shard(shards.select("*", _text_id()), answers, describe_sets, _SETS_SCHEMA)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _groups(sets: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _groups(sets: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The matrix. Texts with one anchor form a group, or several if they are many or long."""
-    members = texts.where(F.col("anchor").isNotNull())
+    members = nodes.where(F.col("anchor").isNotNull())
     fullness = F.greatest(
         F.count("*") / settings.group_members, F.sum("n_shingles") / settings.group_tokens
     )
     crowded = members.groupBy("anchor").agg(F.ceil(fullness).alias("n_parts")).where("n_parts > 1")
-    part = F.zeroifnull(F.pmod(F.xxhash64("text_id"), "n_parts")).alias("part")
+    part = F.zeroifnull(F.pmod(F.xxhash64("twin_id"), "n_parts")).alias("part")
     places = Lookup.of(crowded).join_to(members, ["anchor"], "left")
     return (
         Lookup.of(places.select("node", "n_copies", part))
-        .join_to(sets.where(F.col("anchor").isNotNull()).drop("text_id"), ["node"])
+        .join_to(sets.dropna(subset="anchor").drop("text_id", "twin_id"), ["node"])
         .groupBy("anchor", "part")
         .applyInArrow(token_groups.build_group, token_groups.GROUP_SCHEMA)
     )
@@ -225,20 +241,19 @@ def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """``text_id, n_shingles, n_links, keeper`` for every distinct text."""
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``twin_id, n_links, keeper`` for every node."""
     forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = materialize(
         connected_components(forest.distinct())
         .join(by_shuffle(degrees), "node")
-        .join(by_shuffle(texts.select("node", "first")), "node")
+        .join(by_shuffle(nodes.select("node", "first")), "node")
     )
     keepers = Lookup.of(linked.groupBy("component").agg(F.min("first").alias("keeper")))
     linked = keepers.join_to(linked.drop("first"), ["component"])
-    return texts.join(by_shuffle(linked), "node", "left").select(
-        "text_id",
-        "n_shingles",
+    return nodes.join(by_shuffle(linked), "node", "left").select(
+        "twin_id",
         (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
         F.coalesce("keeper", "first").alias("keeper"),
     )

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from newsdesk.llm import jaccard_join
 from newsdesk.llm.jaccard_join import (
     JaccardSettings,
     drop_near_duplicates,
@@ -35,13 +36,14 @@ def brute_force(rows, size=5, percent=80):
 
 
 def families():
-    """A chain whose ends are unlike, a crowd of near copies, and texts that only share a notice."""
+    """A chain with unlike ends, a crowd of near copies, a shared notice and two filled-in forms."""
     chain = [prose("chain", 200)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 3))
     crowd = [edited(prose("crowd", 120), seed, seed % 5) for seed in range(90)]
     notices = [f"{prose('notice', 40)} {prose(seed, seed % 12)}" for seed in range(60)]
-    texts = chain + crowd + notices
+    forms = [f"{prose(length, length)} number{n}" for length in (11, 12) for n in range(10)]
+    texts = chain + crowd + notices + forms
     return list(zip(random.Random(0).sample(range(800), len(texts)), texts))
 
 
@@ -65,6 +67,19 @@ def test_a_vocabulary_so_small_that_every_token_is_common(spark):
     assert bag(found) == brute_force(rows, size=2, percent=60)
 
 
+def test_many_texts_that_differ_in_one_word_of_their_own_form_one_set(spark, monkeypatch):
+    sizes, links = [], jaccard_join._links
+
+    def measuring(groups, threshold):
+        sizes.extend(len(group.nodes) for group in groups.collect())
+        return links(groups, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links", measuring)
+    rows = [(n, f"{prose('form', 60)} number{n}") for n in range(3000)]
+    found = near_duplicate_components(documents(spark, rows))
+    assert bag(found, "component_id", "n_links") == {(0, 2999): 3000} and sizes == [1]
+
+
 def test_exactly_four_fifths_links_and_just_under_does_not(spark):
     def counting(word, n_shingles):
         return " ".join(f"{word}{n}" for n in range(n_shingles + 4))
