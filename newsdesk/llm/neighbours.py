@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.llm.expressions import array_literal
+from newsdesk.llm.expressions import array_literal, uniform
 from newsdesk.session import task_count
 
-_RANGES_PER_TASK = 16
+_RANGES_PER_TASK = 32
+_MAX_GUEST_SHARE = 0.05
 
 
 def with_next(docs: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
@@ -49,7 +50,9 @@ def with_next(docs: DataFrame, describe: Callable[[Column], Column]) -> DataFram
 
 
 def _range_openers(docs: DataFrame, n_ranges: int) -> list[int | None]:
-    """The greatest id and up to ``n_ranges`` others, descending; only a null if there is no id."""
+    """The greatest id and about ``n_ranges`` others, descending; only a null if there is no id."""
     ids = docs.select("doc_id").dropna()
-    picked = ids.orderBy(F.xxhash64("doc_id")).limit(n_ranges).union(ids.agg(F.max("doc_id")))
-    return sorted({doc_id for (doc_id,) in picked.collect()}, reverse=True)
+    n_ids, greatest = ids.agg(F.count("*"), F.max("doc_id")).collect()[0]
+    share = min(n_ranges / max(n_ids, 1), _MAX_GUEST_SHARE)
+    picked = ids.where(uniform("doc_id") < share).distinct().limit(2 * n_ranges)
+    return sorted({greatest, *(doc_id for (doc_id,) in picked.collect())}, reverse=True)

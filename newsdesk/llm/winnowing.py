@@ -57,7 +57,7 @@ class Winnowing:
         def roll(hashes: Column, start: Column) -> Column:
             last = _rotate(F.element_at(hashes, -1), 1)
             without_first = last.bitwiseXOR(_rotate(words[start - 1], self.k))
-            return F.concat(hashes, F.array(without_first.bitwiseXOR(words[start + self.k - 1])))
+            return F.array_append(hashes, without_first.bitwiseXOR(words[start + (self.k - 1)]))
 
         def from_start(start: Column) -> Column:
             starts = F.sequence(start, F.least(start + _ROLL_LENGTH, n_grams) - 1)
