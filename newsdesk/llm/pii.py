@@ -119,4 +119,5 @@ def redact(text: str) -> str:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts with a digit, an at sign or a trace of disguise, and None for all others."""
-    return pc.if_else(pc.match_substring_regex(texts, MAY_BE_DISGUISED), texts, None).to_pylist()
+    is_suspect = pc.match_substring_regex(texts, MAY_BE_DISGUISED).to_pylist()
+    return [text.as_py() if suspect else None for text, suspect in zip(texts, is_suspect)]

@@ -35,10 +35,10 @@ DIGIT_NAMES = (
 AT_NAMES = ("at", "apenstaartje", "arobase", "arroba")
 DOT_NAMES = ("dot", "punt", "punkt", "point", "punto")
 
-# An address that is spelled out in plain words must end in one of these, and not begin its domain
-# with an article.
+# An address that is spelled out in plain words must end in one of these.
 COMMON_ENDINGS = "com org net edu gov info io eu nl be de fr es uk".split()
-ARTICLES = ("a", "an", "the")
+# These start no domain, and are not the digit 1 where no other digit is spelled out.
+ARTICLES = ("a", "an", "the", "een", "un")
 
 # No identifier has fewer digits than the shortest IP address.
 MIN_DIGITS = 4
@@ -108,7 +108,10 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
 def write_digits(text: str) -> Iterator[Edit]:
     """Turn "plus three two four 7 one" into "+32471", where enough digits follow one another."""
     for number in _NUMBER.finditer(text):
-        for part in _NUMBER_PART.finditer(text, *number.span()):
+        parts = list(_NUMBER_PART.finditer(text, *number.span()))
+        if len(parts) == 1 and parts[0][0].strip().lower() in ARTICLES:
+            continue
+        for part in parts:
             unnamed = "." if part[0].strip() else ""
             yield *part.span(), _SPOKEN.get(part[1].lower(), part[0]) if part[1] else unnamed
 

@@ -85,9 +85,9 @@ def test_ordinary_prose_is_left_alone(text):
 
 
 def test_a_plain_identifier_is_not_found_again_or_widened():
-    text = "Ｗrite at jo.72@mail.example.com or look at 192.0.2.17"
-    assert pii.redact(text) == "Ｗrite at [EMAIL] or look at [IP]"
-    assert len(pii.find_spans(text)) == 2
+    text = "Ｗrite at jo.72@mail.example.com or look at 192.0.2.17; +1 202 555 0123 un jour"
+    assert pii.redact(text) == "Ｗrite at [EMAIL] or look at [IP]; [PHONE] un jour"
+    assert len(pii.find_spans(text)) == 3
 
 
 @settings(max_examples=1000)
@@ -113,6 +113,12 @@ def test_redaction_changes_only_texts_with_personal_data(spark):
     assert bag(found) == bag(documents(spark, redacted + odd_rows()))
 
 
+def test_a_batch_of_several_slices_is_redacted_row_by_row(spark):
+    texts = spark.range(60, numPartitions=1).selectExpr("repeat('wörd ', 20000 + int(id)) AS lead")
+    docs = texts.selectExpr("lead", "lead || 'jo@example.org' AS text")
+    assert pii.redact_documents(docs).where("text = lead || '[EMAIL]'").count() == 60
+
+
 def test_odd_rows_have_no_spans_and_an_empty_table_no_rows(spark):
     spans = documents(spark, odd_rows()).select(pii.personal_spans("text"))
     assert spans.collect() == [([],)] * len(odd_rows())
