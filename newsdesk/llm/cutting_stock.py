@@ -42,51 +42,56 @@ def solve_relaxation(demand: np.ndarray, gap: float = 0.0) -> tuple[np.ndarray,
     capacity, present = len(demand), np.flatnonzero(demand)
     sizes, needed = present + 1, demand[present].astype(float)
     # Uneven traces of extra demand break the ties that could make the method circle for ever.
-    traces = np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
-    basis, amounts = _starting_basis(sizes, needed + traces, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis = _Basis(needed + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes)))
+
+    # Greedy patterns give a good start. Each uses up one size, whose own pattern it replaces.
+    usable = np.full(len(sizes), capacity)
+    for _ in sizes:
+        usable[basis.enter(_largest_first(sizes, usable, capacity))] = 0
+
     lower_bound = needed @ sizes / capacity
     while len(sizes):
-        prices = inverse.sum(axis=0)
-        columns = _best_patterns(sizes, prices, capacity).astype(float)
-        n_bins, best_value = prices @ needed, (columns @ prices).max()
-        lower_bound = max(lower_bound, n_bins / best_value)
+        columns = _best_patterns(sizes, basis.prices, capacity).astype(float)
+        n_bins = basis.prices @ needed
+        lower_bound = max(lower_bound, n_bins / (columns @ basis.prices).max())
         if n_bins <= lower_bound * (1 + max(gap, 10 * _EPSILON)):
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            values = columns @ prices
-            entering = values.argmax()
-            if values[entering] <= 1 + _EPSILON:
+            values = columns @ basis.prices
+            if values.max() <= 1 + _EPSILON:
                 break
-            used = np.flatnonzero(columns[entering])
-            direction = inverse[:, used] @ columns[entering, used]
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
-            pivot = direction[leaving]
-            row, amount = inverse[leaving] / pivot, amounts[leaving] / pivot
-            changed = np.flatnonzero(np.abs(direction) > _EPSILON)
-            inverse[changed] -= np.outer(direction[changed], row)
-            amounts = np.maximum(amounts - amount * direction, 0)
-            basis[leaving], inverse[leaving], amounts[leaving] = columns[entering], row, amount
-            prices = prices + (1 - values[entering]) * row
+            basis.enter(columns[values.argmax()])
     patterns = np.zeros((len(sizes), capacity), np.int64)
-    patterns[:, present] = basis
-    return patterns, np.maximum(np.linalg.solve(basis.T, needed), 0)
-
-
-def _starting_basis(
-    sizes: np.ndarray, needed: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one of its sizes runs out, which makes them independent."""
-    left, usable = needed.copy(), np.full(len(sizes), capacity)
-    basis, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
-    for row in range(len(sizes)):
-        basis[row] = _largest_first(sizes, usable, capacity)
-        used = np.flatnonzero(basis[row])
-        scarcest = used[(left[used] / basis[row, used]).argmin()]
-        amounts[row], usable[scarcest] = max(left[scarcest] / basis[row, scarcest], 0), 0
-        left -= amounts[row] * basis[row]
-    return basis, amounts
+    patterns[:, present] = basis.patterns
+    return patterns, np.maximum(basis.inverse @ needed, 0)
+
+
+class _Basis:
+    """One pattern per size and the ``amounts`` of them that meet the demand.
+
+    It starts with every item in a bin of its own. The inverse is only ever updated, never computed:
+    NumPy's threaded solver can hang in a process that has forked, as PySpark's has.
+    """
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.patterns = np.eye(len(demand), dtype=np.int64)
+        self.inverse = np.eye(len(demand))
+        self.amounts = demand
+        self.prices = np.ones(len(demand))
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use a pattern until another's amount falls to zero, and give the place that it takes."""
+        used = np.flatnonzero(pattern)
+        direction = self.inverse[:, used] @ pattern[used]
+        shrinking = np.flatnonzero(direction > 1e-7)
+        place = shrinking[(self.amounts[shrinking] / direction[shrinking]).argmin()]
+        row, amount = self.inverse[place] / direction[place], self.amounts[place] / direction[place]
+        changed = np.flatnonzero(np.abs(direction) > _EPSILON)
+        self.inverse[changed] -= np.outer(direction[changed], row)
+        self.amounts = np.maximum(self.amounts - amount * direction, 0)
+        self.patterns[place], self.inverse[place], self.amounts[place] = pattern, row, amount
+        self.prices = self.prices + (1 - self.prices @ pattern) * row
+        return place
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
