@@ -29,7 +29,7 @@ WITHOUT_SQL = [
 def write_dataset(spark, folder, rows):
     tables = [
         (DOCUMENTS, [(*row, ["en", None][n % 2], None, None) for n, row in enumerate(rows)]),
-        (LABELS, [(doc_id, int(doc_id != 911), None) for doc_id, _ in rows]),
+        (LABELS, [(doc_id, int(doc_id not in (32, 911, 912)), None) for doc_id, _ in rows]),
         (PAGES, [(doc_id, None, text) for doc_id, text in rows]),
     ]
     for spec, table in tables:
@@ -40,7 +40,7 @@ def write_dataset(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):
-    rows = [(n, prose(n % 20, 60)) for n in range(30)] + odd_rows()
+    rows = [(n, prose(n % 20, 60)) for n in range(30)] + [(32, "more " * 200)] + odd_rows()
     return write_dataset(spark, tmp_path_factory.mktemp("odd"), rows)
 
 
