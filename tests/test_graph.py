@@ -96,10 +96,11 @@ def test_the_cosines_of_few_owners_are_still_multiplied_in_several_tasks(spark,
 
 def test_a_hubs_arcs_are_spread_when_nothing_may_be_broadcast(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
     arcs = spark.range(1, 9001, numPartitions=32).selectExpr("id AS src", "0L AS dst")
     renamed = contract(arcs, Lookup.of(spark.range(9001).selectExpr("id", "-id")))
     sizes = [n for _, n in renamed.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 9000 and max(sizes) < 9000 / 3
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 5
 
 
 def test_communities_do_not_depend_on_broadcasts(spark, configure):

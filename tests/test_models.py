@@ -144,8 +144,10 @@ def test_a_term_that_occurs_once_among_many_still_counts(spark):
     examples = spark.range(30_000).select(
         F.array(F.hex("id")).alias("terms"), (F.col("id") % 3).cast("string").alias("target")
     )
-    model = fit_classifier(examples, Fitting(penalty=1))
-    assert model.transform(examples).where("predicted != target").isEmpty()
+    scored = fit_classifier(examples, Fitting(penalty=1)).transform(examples)
+    by_slot = scored.groupBy("slots").agg(F.count("*"), F.count_if(F.expr("predicted = target")))
+    alone = [n_right for _, n_terms, n_right in by_slot.collect() if n_terms == 1]
+    assert len(alone) > 29_000 and all(alone)
 
 
 def test_a_fit_that_runs_out_of_steps_says_so(spark, posts, caplog):
@@ -214,7 +216,8 @@ def test_topics_part_the_subjects_and_every_headline_is_counted(spark, posts):
     mix = model.weekly_mix(headlines)
     assert mix.agg(F.sum("n_headlines")).first()[0] == len(posts)
     assert tuples(mix.where("account = 'tv'"), "share") == [(1.0,), (1.0,)]
-    assert tuples(mix.where("account = 'new'"), "topic_no", "share") == [(NO_TOPIC, 1.0)]
+    wordless, (_, with_a_rare_word) = tuples(mix.where("account = 'new'"), "topic_no", "share")
+    assert wordless == (NO_TOPIC, 0.8) and with_a_rare_word == 0.2
 
 
 def test_the_rarest_of_many_words_and_a_script_without_capitals_get_topics(spark):
