@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import flat_bytes
+from newsdesk.llm.arrays import flat_bytes, starts_run
 from newsdesk.llm.optimize import minimize
 from newsdesk.llm.per_text import column_matrix, matrix_column, per_text
 from newsdesk.llm.words import Words, count_repeated_words, repeats_within_text
@@ -41,7 +41,7 @@ CHARACTER_CLASSES = (
     "|",
     "<>[]{}=_~^`\\/@+",
 )
-N_FEATURES = len(CHARACTER_CLASSES) + 1 + 7
+N_FEATURES = len(CHARACTER_CLASSES) + 1 + 8
 
 # Strengths are counted in levels of this width, up to a size that no ranking needs to tell apart.
 _LEVEL = 1 / 256
@@ -192,7 +192,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     by_class = np.bincount(cells, minlength=len(texts) * n_classes).reshape(-1, n_classes)
 
     words = Words(texts, lower_ascii=True)
-    distinct, _ = repeats_within_text(words.windows(1)[0], words.hashes())
+    owners, _ = words.windows(1)
+    distinct, _ = repeats_within_text(owners, words.hashes())
+    same_as_last = ~starts_run(words.hashes()) & ~starts_run(owners)
     n_words = np.maximum(words.counts, 1)
     return np.column_stack(
         [
@@ -202,6 +204,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             words.total_per_text(words.n_bytes <= 3) / n_words,
             words.total_per_text(words.n_bytes > 20) / n_words,
             words.total_per_text(distinct) / n_words,
+            words.total_per_text(same_as_last) / n_words,
             count_repeated_words(words, 2) / n_words,
             count_repeated_words(words, 8) / n_words,
         ]
