@@ -21,7 +21,8 @@ ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words, and so need fewer look-ups.
 SLICE_BYTES = 4 * 1024 * 1024
 
-_MEMO_ENTRIES = 1_000_000
+_MEMO_BYTES = 32 * 1024 * 1024
+_MEMO_SCHEMA = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 _PIECES_PER_CALL = 128
 
 # Bytes that are or can begin a white-space character in UTF-8.
@@ -71,7 +72,7 @@ class _PieceEncoder:
     tokenizer: Tokenizer
     begins_word: np.ndarray
     ends_word: np.ndarray
-    memo: dict[bytes, bytes]
+    memo: list[pa.RecordBatch]
 
     @classmethod
     def of(cls, tokenizer: Tokenizer) -> _PieceEncoder:
@@ -83,26 +84,35 @@ class _PieceEncoder:
             ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         else:
             begins[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
-        return cls(tokenizer, begins, ends, {})
+        return cls(tokenizer, begins, ends, [])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _piece_offsets(data, offsets)
         pieces = binary_column(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.memo) > _MEMO_ENTRIES:
-            self.memo.clear()
-        encoded = np.fromiter(map(self.memo.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        new = pieces.dictionary.take(unknown)
-        is_word = np.array(pc.match_substring_regex(new.view(pa.string()), r"^ \pL+$"), bool)
-        for chosen, encode_new in ((is_word, self._encode_words), (~is_word, self._encode_apart)):
-            column = binary_column(*encode_new(new.filter(chosen)))
-            encoded[unknown[chosen]] = column.to_numpy(zero_copy_only=False)
-        self.memo.update(zip(distinct[unknown], encoded[unknown]))
-        ids, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        known = self._recall(pieces.dictionary)
+        places = pc.index_in(pieces.dictionary, known["piece"]).take(pieces.indices)
+        ids, bounds = flat_bytes(known["ids"].combine_chunks().cast(pa.large_binary()).take(places))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
+    def _recall(self, distinct: pa.Array) -> pa.Table:
+        """``piece, ids`` for each of some pieces. Those that the memo lacks are added to it."""
+        while sum(part.nbytes for part in self.memo) > _MEMO_BYTES:
+            # The oldest parts hold the commonest pieces.
+            self.memo.pop()
+        remembered = pa.Table.from_batches(self.memo, _MEMO_SCHEMA)
+        known = remembered.filter(pc.is_in(remembered["piece"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
+        is_word = pc.match_substring_regex(new.view(pa.string()), r"^ \pL+$")
+        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+        added = [
+            pa.record_batch([pieces, binary_column(*encode(pieces))], schema=_MEMO_SCHEMA)
+            for pieces, encode in ((words, self._encode_words), (others, self._encode_apart))
+            if len(pieces)
+        ]
+        self.memo.extend(added)
+        return pa.Table.from_batches([*known.to_batches(), *added], _MEMO_SCHEMA)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode plain words as running text, which takes half as long, and cut between them."""
         data, offsets = flat_bytes(words)
