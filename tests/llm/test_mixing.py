@@ -11,6 +11,7 @@ from tests.llm.corpus import documents, odd_rows, words_of
 
 LETTERS = {"north": "abcde", "south": "klmno", "east": "uvwxy"}
 EXAMPLE_SCHEMA = "text string, domain string"
+MEMBER_SCHEMA = "n_tokens long, posteriors array<double>"
 
 
 def speak(domain, seed, n_words=60):
@@ -30,7 +31,7 @@ def soft_members(spark, sharpness):
     draw = np.random.default_rng(0)
     tokens, posteriors = draw.integers(0, 500, 600), draw.dirichlet(np.r_[6, 2, 1] / sharpness, 600)
     rows = list(zip(tokens.tolist(), posteriors.tolist()))
-    return spark.createDataFrame(rows, "n_tokens long, posteriors array<double>").coalesce(2).cache()
+    return spark.createDataFrame(rows, MEMBER_SCHEMA).coalesce(2).cache()
 
 
 def test_a_text_in_two_languages_belongs_to_both(spark, examples):
@@ -54,7 +55,7 @@ def test_rates_meet_the_targets_although_memberships_are_soft(spark):
 
 def test_a_target_out_of_reach_takes_all_there_is_and_warns(spark):
     rows = [(90, [1.0, 0.0]), (10, [0.0, 1.0])]
-    members = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>")
+    members = spark.createDataFrame(rows, MEMBER_SCHEMA)
     with pytest.warns(RuntimeWarning, match="30 tokens off"):
         mixture = mixing.fit_mixture(members, ("a", "b"), {"a": 1, "b": 1}, max_rate=2)
     assert mixture.expected == pytest.approx({"a": 50, "b": 20})

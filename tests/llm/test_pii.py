@@ -99,7 +99,9 @@ def test_alignments_keep_order_and_the_shortcut_skips_no_rewrite(text):
     assert plain.text == text or pc.match_substring_regex(pa.scalar(text), MAY_BE_DISGUISED).as_py()
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]"])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     pii.find_spans(unit * 100_000 + " jo@example.org")

@@ -1,6 +1,7 @@
 """The queries and the pipeline over whole datasets."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -95,10 +96,11 @@ def test_expected_tokens_have_the_target_shares(spark, sample_dir):
     assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=2e-4)
 
 
-def test_fingerprints_tell_a_half_edited_text_from_another_without_python(spark, sample_dir, capsys):
+def test_native_fingerprints_tell_a_half_edited_text_from_another(spark, sample_dir, capsys):
     result = queries.winnowed_likeness(spark, sample_dir)
     result.explain()
-    assert not {"Python", "Arrow", "SinglePartition"} & set(capsys.readouterr().out.split())
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|SinglePartition", plan)
     docs = read_table(spark, sample_dir, DOCUMENTS).orderBy(F.desc("doc_id")).collect()
     found = {row.doc_id: row for row in result.collect()}
     for doc, following in zip(docs, docs[1:] + docs[:1]):

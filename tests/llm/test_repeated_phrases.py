@@ -8,16 +8,16 @@ from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
 
 
 def brute_force(rows, size=13):
-    def windows(text):
-        words = words_of(text)
+    def windows(doc_id, text):
+        words = [] if doc_id is None else words_of(text)
         return enumerate(zip(*(words[ahead:] for ahead in range(size))))
 
     first, result = {}, Counter()
     for doc_id, text in rows:
-        for _, window in windows(text) if doc_id is not None else ():
+        for _, window in windows(doc_id, text):
             first[window] = min(first.get(window, doc_id), doc_id)
     for doc_id, text in rows:
-        starts = [at for at, window in windows(text) if doc_id is not None and first[window] < doc_id]
+        starts = [at for at, window in windows(doc_id, text) if first[window] < doc_id]
         removed = {at + ahead for at in starts for ahead in range(size)}
         kept = [word for at, word in enumerate(words_of(text)) if at not in removed]
         result[doc_id, " ".join(kept), len(kept) + len(removed), len(removed)] += 1

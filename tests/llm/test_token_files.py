@@ -51,7 +51,8 @@ def test_a_value_over_sixty_bits_is_escaped():
 
 
 def test_files_give_back_every_document_in_order(spark, tmp_path, tokenizer_path):
-    rows, folder = [(n * 7 % 61, prose(n, 9 * n)) for n in range(61)] + odd_rows(), f"{tmp_path}/a b"
+    rows = [(n * 7 % 61, prose(n, 9 * n)) for n in range(61)] + odd_rows()
+    folder = f"{tmp_path}/a b"
     write_token_files(documents(spark, rows), folder, tokenizer_path, 0, ids_per_file=3000)
     found = read_token_files(spark, folder).orderBy("start").collect()
 

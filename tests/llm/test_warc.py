@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from newsdesk.llm import warc
 from newsdesk.llm.gzip_members import MAGIC, GzipMembers
@@ -27,11 +28,12 @@ def read_in_splits(archive, split):
 
 @pytest.fixture(scope="module")
 def members():
-    """Made-up records whose stored payloads hold gzip magic, other gzip files and whole archives."""
+    """Made-up records whose payloads hold gzip magic, other gzip files and whole archives."""
     draw = random.Random(3)
     plain = [member(draw.randbytes(draw.randrange(6000))) for _ in range(90)]
     traps = [MAGIC * 50, gzip.compress(b"no record"), b"".join(plain[:3]), b"".join(plain[:60])]
-    return [*plain[:40], *[member(trap, level=0) for trap in traps], *plain[40:], member(traps[2], 0)]
+    stored = [member(trap, level=0) for trap in traps]
+    return [*plain[:40], *stored, *plain[40:], stored[2]]
 
 
 @pytest.mark.parametrize("split", [997, 20_000, 70_000, 10**9])
@@ -83,6 +85,23 @@ def test_pages_come_back_with_revisits_for_repeats(spark, tmp_path, configure, b
     assert headers[7]["warc-target-uri"] == "http://%C3%A9.example/a%20b%0D%0AX:%20y"
 
 
+def test_a_task_that_dies_halfway_doubles_no_record(spark, tmp_path, monkeypatch):
+    page_record = warc._page_record
+
+    def dies_once(page, date):
+        if page["page_id"] == 40 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return page_record(page, date)
+
+    monkeypatch.setattr(warc, "_page_record", dies_once)
+    pages = spark.range(60, numPartitions=2).selectExpr("id page_id", "'u' url", "hex(id) html")
+    warc.write_archives(pages, str(tmp_path), archive_bytes=2000)
+    archives = warc.written_archives(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("*.warc.gz"))) > archives.count()
+    records = warc.read_archives(archives).dropna(subset="page_id")
+    assert bag(records, "page_id") == bag(pages, "page_id")
+
+
 def test_a_crawlers_folder_is_read_without_a_manifest(spark, tmp_path, members):
     (tmp_path / "day").mkdir()
     (tmp_path / "day" / "split.warc.gz").write_bytes(b"".join(members) + b"cut off")
