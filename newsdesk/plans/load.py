@@ -10,6 +10,7 @@ after a crash the same load is simply run again: no half-written row can have mo
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -33,6 +34,9 @@ from newsdesk.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
 
+# The few bad lines among this many landed ones are picked out by one task, into one file.
+LINES_PER_QUARANTINE_FILE = 1_000_000
+
 Admit = Callable[[DataFrame, Lookup], DataFrame]
 """Takes the decoded posts and the polled accounts, and returns the posts to consider."""
 
@@ -139,7 +143,8 @@ def commit_batch(store: Store, batch: Batch) -> Batch:
     """
     delivery = batch.delivery
     if delivery.n_rejected:
-        rejected = rejected_lines(delivery.decoded).hint("rebalance")
+        n_files = math.ceil(delivery.n_lines / LINES_PER_QUARANTINE_FILE)
+        rejected = rejected_lines(delivery.decoded).coalesce(n_files)
         store.quarantine.append_once(rejected, batch.label)
     if batch.n_added:
         folder = f"{store.headlines.path}/{batch.snapshot.next_folder(batch.label)}"

@@ -94,7 +94,8 @@ class Summary(Table):
         self._folders = {batch_name(folder): folder for folder in source.batches}
         own = self.snapshot()
         covered = max(map(int, own.labels), default=0)
-        if lacking := [at for at, number in zip(source.batches, source.numbers) if number > covered]:
+        numbered = zip(source.batches, source.numbers)
+        if lacking := [folder for folder, number in numbered if number > covered]:
             own = self.append(self._roll_up(lacking), str(source.numbers[-1]), own)
         paths = [f"{self.path}/{folder}" for folder in own.batches]
         rows = self._resolve(self.read_with_partitions(own.batches))

@@ -72,7 +72,7 @@ def test_compacting_leaves_one_file_per_day_and_the_same_rows_and_marks(spark, h
 def test_a_compaction_that_lost_a_row_is_not_published(spark, headlines, monkeypatch):
     before = headlines.append(frame(spark, HEADLINES, [headline(100)]))
     read_staged = headlines.read_staged
-    monkeypatch.setattr(headlines, "read_staged", lambda staged: read_staged(staged).where("id > 0"))
+    monkeypatch.setattr(headlines, "read_staged", lambda path: read_staged(path).where("id > 0"))
     with pytest.raises(ConstraintViolation, match="krant on 2024-04-08"):
         headlines.compact()
     assert headlines.snapshot() == before

@@ -140,7 +140,8 @@ def test_lines_that_land_in_a_finished_cycle_are_still_judged(spark, store, inpu
     lines, *others = inputs
     reports = tuples(run_cycles(store, *inputs))
     late = [line(10, "stil", payload(9, at(hours=11))), line(11, "stil", "[")]
-    assert tuples(run_cycles(store, lines.union(frame(spark, LANDED_POSTS, late)), *others)) == reports
+    lines = lines.union(frame(spark, LANDED_POSTS, late))
+    assert tuples(run_cycles(store, lines, *others)) == reports
     assert ids(store) == [1, 2, 3, 5, 8, 9]
     assert tuples(store.quarantine.read(), "line_id") == [(7,), (11,)]
 

@@ -104,7 +104,8 @@ def test_a_post_is_missed_only_if_no_fetch_reaches_it(report):
         fetched(2, 4, None, at(hours=3)),
         fetched(3, 1, 14, at(days=-1), account="Krant"),
     ]
-    assert report(queries.posts_missed_by_polling, fetched_posts=posts, headlines=[headline(1)]) == [
+    missed = report(queries.posts_missed_by_polling, fetched_posts=posts, headlines=[headline(1)])
+    assert missed == [
         ("krant", 11, at(microseconds=-1), 1, "older_than_mark"),
         ("krant", 12, at(hours=1), 2, "behind_stale_post"),
     ]
