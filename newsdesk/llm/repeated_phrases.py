@@ -30,6 +30,7 @@ AUTOMATON_BYTES = 1024 * 1024
 
 # A place is a stretch's number in its shard, followed by this many bits for a byte in that stretch.
 _PLACE_BITS = 32
+_SHARDS_PER_SALT = 256
 
 
 def remove_repeated_phrases(
@@ -147,11 +148,24 @@ def _recurring_phrases(stretches: DataFrame, sharding: Sharding, window: int) ->
         .applyInArrow(_trace_windows, parcel_schema("places", "sources", "source_places"))
     )
     schema = "shard int, source int, stretch long, start long, n_bytes long"
-    wanted = per_shard(stretches, traced, name_phrases, schema)
+    return _read_phrases(per_shard(stretches, traced, name_phrases, schema), stretches)
+
+
+def _read_phrases(wanted: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Cut the wanted phrases out of their stretches.
+
+    Requests are salted by the shards that ask, so many tasks copy a passage that all of them want.
+    """
+    key, request = ["source", "stretch"], F.struct("shard", "start", "n_bytes")
     sources = stretches.withColumnsRenamed({"shard": "source", "doc_id": "first_id"})
     phrase = F.col("text").substr((F.col("start") + 1).cast("int"), F.col("n_bytes").cast("int"))
-    return wanted.join(by_shuffle(sources), ["source", "stretch"]).select(
-        "shard", "first_id", phrase.alias("phrase")
+    return (
+        wanted.groupBy(*key, F.floor(F.col("shard") / _SHARDS_PER_SALT).alias("salt"))
+        .agg(F.collect_list(request).alias("requests"))
+        .join(by_shuffle(sources), key)
+        .repartition(task_count(wanted.sparkSession), *key, "salt")
+        .select("*", F.inline("requests"))
+        .select("shard", "first_id", phrase.alias("phrase"))
     )
 
 
