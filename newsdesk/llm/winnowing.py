@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.llm.expressions import indices, let
@@ -81,6 +81,20 @@ class Winnowing:
         return F.transform(F.array_distinct(F.transform(starts, rightmost_least)), mark)
 
 
+def fingerprint_documents(
+    docs: DataFrame,
+    text: str = "text",
+    into: str = "fingerprint",
+    winnowing: Winnowing = Winnowing(),
+) -> DataFrame:
+    """Add, or replace, a column with the fingerprint of each whole text. Nothing is shuffled.
+
+    Equal texts have equal fingerprints, and a null text has an empty one. All rows and other
+    columns stay.
+    """
+    return docs.withColumn(into, winnowing.fingerprint(F.col(text)))
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes. Two empty ones are alike."""
 
