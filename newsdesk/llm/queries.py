@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm import mixing, packing, pii, quality, token_files, warc, winnowing
+from newsdesk.llm import mixing, packing, pii, quality, token_files, warc
 from newsdesk.llm.domains import DomainClassifier
 from newsdesk.llm.jaccard_join import near_duplicate_components
 from newsdesk.llm.line_rules import LineRules
-from newsdesk.llm.neighbours import with_next
 from newsdesk.llm.repeated_phrases import remove_repeated_phrases
 from newsdesk.llm.tables import DOCUMENTS, LABELS, PAGES
 from newsdesk.llm.tokenizing import tokenizer_file
@@ -97,32 +96,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def winnowed_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint against the next one's, and against a blend of the two texts."""
-    fingerprint = winnowing.Winnowing().fingerprint
-
-    def describe(text: Column) -> Column:
-        return F.struct(F.coalesce(text, F.lit("")).alias("text"), fingerprint(text).alias("marks"))
-
-    n_chars = F.length("own.text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.left("own.text", n_chars - half), F.left("next.text", half))
-    return (
-        with_next(read_table(spark, data_dir, DOCUMENTS), describe)
-        .withColumn("edited", edited)
-        .withColumn("edited_marks", fingerprint(F.col("edited")))
-        .select(
-            "doc_id",
-            n_chars.cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            winnowing.as_text(F.col("own.marks")).alias("fingerprint"),
-            winnowing.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
-            winnowing.likeness(F.col("own.marks"), F.col("edited_marks")).alias("near_edited"),
-            winnowing.likeness(F.col("own.marks"), F.col("next.marks")).alias("near_next"),
-        )
-    )
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a ranker that never saw the labels of the held-out fifth."""
     docs, labels = _documents(spark, data_dir), training_labels(spark, data_dir)

@@ -1,12 +1,9 @@
 """The queries and the pipeline over whole datasets."""
 
-import hashlib
-import re
 import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newsdesk.llm import pii, queries
@@ -22,7 +19,6 @@ WITHOUT_SQL = [
     "personal_data_spans",
     "token_file_round_trip",
     "line_rule_verdicts",
-    "winnowed_likeness",
     "quality_scores",
 ]
 
@@ -96,20 +92,6 @@ def test_expected_tokens_have_the_target_shares(spark, sample_dir):
     assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=2e-4)
 
 
-def test_native_fingerprints_tell_a_half_edited_text_from_another(spark, sample_dir, capsys):
-    result = queries.winnowed_likeness(spark, sample_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|SinglePartition", plan)
-    docs = read_table(spark, sample_dir, DOCUMENTS).orderBy(F.desc("doc_id")).collect()
-    found = {row.doc_id: row for row in result.collect()}
-    for doc, following in zip(docs, docs[1:] + docs[:1]):
-        half = len(doc.text) // 2
-        edited = doc.text[: len(doc.text) - half] + following.text[:half]
-        assert found[doc.doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert sum(row.near_edited > row.near_next for row in found.values()) > 0.97 * len(docs)
-
-
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     docs, kept = with_clashes(read_table(spark, sample_dir, DOCUMENTS)), {}
     for name, stage in corpus_pipeline.STAGES:

@@ -1,11 +1,9 @@
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.llm.neighbours import with_next
-from newsdesk.llm.winnowing import WORD, Winnowing, likeness, shared_marks
+from newsdesk.llm.winnowing import WORD, Winnowing, fingerprint_documents, likeness, shared_marks
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -57,19 +55,12 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert found == [1, pytest.approx(1 / 3, abs=0.03), 0, 1, 0]
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [
-        [(n**3, str(n)) for n in range(-300, 300)] + odd_rows(),
-        [(None, "a"), (None, "b"), (None, "c")],
-        [(5, "alone")],
-        [],
-    ],
-    ids=["many", "no ids", "one", "none"],
-)
-def test_each_row_meets_the_next_by_descending_id_and_the_last_the_first(spark, rows):
-    docs = documents(spark, rows)
-    ordered = docs.select("doc_id", F.xxhash64("text").alias("own"))
-    ring = ordered.orderBy(F.desc_nulls_last("doc_id"), "own").collect()
-    expected = [(*row, following.own) for row, following in zip(ring, ring[1:] + ring[:1])]
-    assert Counter(with_next(docs, F.xxhash64).collect()) == Counter(expected)
+def test_documents_are_fingerprinted_in_place_without_python(spark, capsys):
+    docs = documents(spark, odd_rows()).withColumn("fingerprint", F.lit("replaced"))
+    marked = fingerprint_documents(docs)
+    marked.explain()
+    assert "Python" not in capsys.readouterr().out and marked.columns == docs.columns
+    marks = {row.doc_id: row.fingerprint for row in marked.collect()}
+    assert marks[900] == marks[901] == marks[902] == []
+    assert marks[903] == marks[904] != [] != marks[906] == marks[907]
+    assert not fingerprint_documents(documents(spark, [])).collect()
