@@ -114,6 +114,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def percent_decode(text: Column) -> Column:
+    """Undo the escapes of an address. A plus sign stays, and so does a text with a bad escape."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def _strip_whole_words(text: Column, pattern: str) -> Column:
     """The pattern is tried first, since it fails sooner than the test for a space before it."""
     return F.regexp_replace(text, f"(?={pattern})(?<![^{_SPACE}])(?:{pattern})(?![^{_SPACE}])", "")

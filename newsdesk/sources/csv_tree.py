@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.functions.text import percent_decode
 from newsdesk.schemas import OUTLETS
 from newsdesk.session import work_folder
 from newsdesk.sources.files import FileSystem, locate
@@ -55,13 +56,13 @@ def read_packed_outlet_lists(
     files.select("path", "content").foreachPartition(partial(_unpack, storage.qualified(folder)))
     on_disk = F.split("path", f"/{posixpath.basename(folder)}/", 2)[1]
     lists = _parse(_scan(spark, [folder]), quote, columns)
-    return lists.withColumn("path", _percent_decode(F.replace(on_disk, F.lit(_GUARD))))
+    return lists.withColumn("path", percent_decode(F.replace(on_disk, F.lit(_GUARD))))
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``path, content``. A file whose fields may hold line breaks cannot be split anyway."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv*")
-    path = _percent_decode(F.col("_metadata.file_path"))
+    path = percent_decode(F.col("_metadata.file_path"))
     return reader.text(list(paths), wholetext=True).select(path, "value").toDF("path", "content")
 
 
@@ -119,7 +120,3 @@ def _escape_name(name: str) -> str:
     if not name or name.startswith(_HIDDEN_PREFIXES) or name.lower().endswith(_SPECIAL_SUFFIXES):
         return f"{_GUARD}{escaped}{_GUARD}"
     return escaped
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -97,6 +97,8 @@ class Table:
             own = [f"{newest.segment_folder}/{own}" for own in self._files.names(folder, "batch=")]
             if earlier or own:
                 return newest._replace(batches=(*earlier, *own))
+            if self._files.names(f"{self.path}/{name}", "batch="):
+                raise RuntimeError(f"this table predates segments; move its batches into {folder}")
         return Snapshot()
 
     def exists(self) -> bool:

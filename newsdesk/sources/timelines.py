@@ -6,27 +6,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk.functions.text import percent_decode
 from newsdesk.operators.lookup import Lookup
 from newsdesk.schemas import LANDING_ORDER
 
-# Declared, because an inferred schema would read the handle 007 as the number 7.
-_SCHEMA = "value string, cycle_no int, account string"
-
 _SPLIT = ["path", "split_start"]
 
 
 def read_timelines(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """Read the timelines under one or more roots as one table of landed lines."""
-    scans = [_with_origin(spark.read.schema(_SCHEMA).text(root)) for root in roots]
+    scans = [_with_origin(spark.read.text(root, recursiveFileLookup=True)) for root in roots]
     return reduce(DataFrame.unionByName, map(as_landed_lines, scans))
 
 
 def stream_timelines(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Follow the timelines under a root. Each batch must go through :func:`as_landed_lines`."""
-    return _with_origin(spark.readStream.schema(_SCHEMA).options(**options).text(root))
+    return _with_origin(spark.readStream.options(**options).text(root, recursiveFileLookup=True))
 
 
 def as_landed_lines(lines: DataFrame) -> DataFrame:
@@ -44,6 +42,8 @@ def as_landed_lines(lines: DataFrame) -> DataFrame:
         counted.groupBy(*_SPLIT)
         .agg(F.count("*").alias("n_lines"), F.max("in_task").alias("last"))
         .select(*_SPLIT, (before - F.col("last")).alias("shift"))
+        .withColumn("account", _folder_value("account"))
+        .withColumn("cycle_no", _folder_value("cycle_no").cast("int"))
     )
     line_no = (F.col("in_task") + F.col("shift")).alias("line_no")
     return (
@@ -59,10 +59,19 @@ def as_landed_lines(lines: DataFrame) -> DataFrame:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        "account",
-        "cycle_no",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("payload"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
+
+
+def _folder_value(name: str) -> Column:
+    """Read from the path, since Spark's own search for partitions fails while nothing has landed.
+
+    The path comes as an address, and a writer may have escaped the value before that.
+    """
+    path = percent_decode(F.col("path"))
+    values = F.regexp_extract_all(path, F.lit(f"/{name}=([^/]*)(?=/)"), 1)
+    lacking = F.raise_error(F.concat(path, F.lit(f" lies in no folder named {name}=...")))
+    return F.coalesce(percent_decode(F.try_element_at(values, F.lit(-1))), lacking)

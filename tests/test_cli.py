@@ -66,6 +66,8 @@ def test_updates_go_on_until_stopped_and_take_late_lines(tmp_path, store, run, m
             raise InterruptedError
         land(tmp_path, 1, "krant", payload(2, now), "{", "{")
 
+    (tmp_path / "landed").mkdir()
+    assert run("update @store @landed --gazetteer @names").startswith("0 headlines added")
     land(tmp_path, 1, "krant", payload(1, now))
     assert run("update @store @landed --gazetteer @names").startswith("1 headlines added, 0 lines")
     monkeypatch.setattr(updates, "sleep", pause)

@@ -43,8 +43,10 @@ def empty_dir(spark, tmp_path_factory):
         "outlet_agenda_similarity",
         "outlet_volume_rollup",
         "run_update_cycles",
+        "search_headlines",
         "story_clusters",
         "stream_ingest",
+        "unify_entity_names",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):

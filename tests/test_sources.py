@@ -71,6 +71,13 @@ def test_timelines_take_the_account_from_their_folder(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 3
 
 
+def test_odd_handles_are_read_as_written_or_as_spark_escapes_them(spark, tmp_path):
+    folders = ["a b+é", "100%", "c%2Fd%3De"]
+    write_files(tmp_path, {f"cycle_no=1/account={name}/x": "{}" for name in folders})
+    lines = read_timelines(spark, [str(tmp_path)])
+    assert tuples(lines, "account") == [("100%",), ("a b+é",), ("c/d=e",)]
+
+
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     chance = random.Random(1)
     pieces = [*'a ,"\\\n\r\t#\x00\x85\N{BOM}😀', '""', "\r\n", "null", "\\N"]

@@ -100,6 +100,12 @@ def test_small_batches_are_merged_and_a_heavier_old_one_is_left_alone(spark, tmp
     assert len(duckdb.read_parquet(f"{target.path}/version=*/*/*/*.parquet")) == 9008
 
 
+def test_a_table_from_before_segments_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "notes" / "version=000000" / "batch=000000001-first").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="segment=000000"):
+        Table(spark, str(tmp_path), NOTES).exists()
+
+
 def test_a_merge_that_is_cut_short_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     def crash(*_):
         raise InterruptedError
