@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import flat_bytes, starts_run
+from newsdesk.llm.arrays import flat_bytes, offsets_of, starts_run
 from newsdesk.llm.optimize import minimize
 from newsdesk.llm.per_text import column_matrix, matrix_column, per_text
 from newsdesk.llm.words import Words, count_repeated_words, repeats_within_text
@@ -172,13 +172,11 @@ def quantile_cut(scored: DataFrame, labels: DataFrame, reject_share: float | Non
     levels, n_rows, n_good, n_bad = (column.to_numpy() for column in counts.columns)
     share_below = np.append(0, np.cumsum(n_rows)) / max(n_rows.sum(), 1)
     if reject_share is None:
-        mistakes = np.append(0, np.cumsum(n_good - n_bad))[: max(len(levels), 1)]
-        best = np.flatnonzero(mistakes == mistakes.min())
-        gaps = np.diff(levels, prepend=levels[:1], append=levels[-1:]) if len(levels) else [0]
-        reject_share = share_below[max(best, key=lambda candidate: gaps[candidate])]
+        reject_share = share_below[_levels_to_reject(levels, n_good, n_bad)]
     n_below = np.searchsorted(share_below, reject_share, "right") - 1
-    around = np.array([-_MAX_STRENGTH - 2, *levels * _LEVEL, _MAX_STRENGTH + 2])[n_below:]
-    return Cut(float(around[0] + _LEVEL + around[1]) / 2, float(share_below[n_below]))
+    floors = [-_MAX_STRENGTH - 2, *(levels * _LEVEL).tolist(), _MAX_STRENGTH + 2]
+    midway = (floors[n_below] + _LEVEL + floors[n_below + 1]) / 2
+    return Cut(midway, float(share_below[n_below]))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -211,6 +209,14 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _levels_to_reject(levels: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray) -> int:
+    """The cut with the fewest mistakes, and of those the one in the widest gap. One level stays."""
+    if not len(levels):
+        return 0
+    mistakes = offsets_of(n_good - n_bad)[:-1]
+    return int(np.lexsort([-np.diff(levels, prepend=levels[0]), mistakes])[0])
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     """``doc_id, is_good`` for the documents whose labels all agree."""
     return (
