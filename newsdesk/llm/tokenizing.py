@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from newsdesk.llm.arrays import binary_column, flat_bytes, offsets_of
+from newsdesk.llm.words import hash_spans
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -22,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 * 1024 * 1024
 
 _MEMO_BYTES = 32 * 1024 * 1024
-_MEMO_SCHEMA = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
+_MEMO_SLOTS = 1 << 22
+_MEMO_SCHEMA = pa.schema({"slot": pa.int32(), "piece": pa.binary(), "ids": pa.binary()})
 _PIECES_PER_CALL = 128
 
 # Bytes that are or can begin a white-space character in UTF-8.
@@ -90,28 +92,36 @@ class _PieceEncoder:
         data, offsets = flat_bytes(texts)
         cuts = _piece_offsets(data, offsets)
         pieces = binary_column(data, cuts).dictionary_encode()
-        known = self._recall(pieces.dictionary)
-        places = pc.index_in(pieces.dictionary, known["piece"]).take(pieces.indices)
-        ids, bounds = flat_bytes(known["ids"].combine_chunks().cast(pa.large_binary()).take(places))
+        ids, bounds = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _recall(self, distinct: pa.Array) -> pa.Table:
-        """``piece, ids`` for each of some pieces. Those that the memo lacks are added to it."""
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece. Those that the memo lacks are added to it.
+
+        Hashed slots narrow the memo down cheaply; only what is left is compared byte for byte.
+        """
         while sum(part.nbytes for part in self.memo) > _MEMO_BYTES:
             # The oldest parts hold the commonest pieces.
             self.memo.pop()
-        remembered = pa.Table.from_batches(self.memo, _MEMO_SCHEMA)
-        known = remembered.filter(pc.is_in(remembered["piece"], distinct))
-        new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
-        is_word = pc.match_substring_regex(new.view(pa.string()), r"^ \pL+$")
-        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
-        added = [
-            pa.record_batch([pieces, binary_column(*encode(pieces))], schema=_MEMO_SCHEMA)
-            for pieces, encode in ((words, self._encode_words), (others, self._encode_apart))
-            if len(pieces)
-        ]
-        self.memo.extend(added)
-        return pa.Table.from_batches([*known.to_batches(), *added], _MEMO_SCHEMA)
+        data, offsets = flat_bytes(distinct)
+        slots = (hash_spans(data, offsets[:-1], np.diff(offsets)) % _MEMO_SLOTS).astype(np.int32)
+        is_asked = np.zeros(_MEMO_SLOTS, bool)
+        is_asked[slots] = True
+        known = pa.Table.from_batches(self.memo, _MEMO_SCHEMA)
+        known = known.filter(is_asked[known["slot"].to_numpy()])
+
+        found = known["ids"].chunks
+        places = np.array(pc.index_in(distinct, known["piece"]).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        new_texts = distinct.take(new).view(pa.string())
+        is_word = np.array(pc.match_substring_regex(new_texts, r"^ \pL+$"), bool)
+        for some, encode in (new[is_word], self._encode_words), (new[~is_word], self._encode_apart):
+            places[some] = sum(map(len, found)) + np.arange(len(some))
+            pieces = distinct.take(some)
+            found.append(binary_column(*encode(pieces)))
+            if len(some):
+                self.memo.append(pa.record_batch([slots[some], pieces, found[-1]], _MEMO_SCHEMA))
+        return pa.concat_arrays(found).cast(pa.large_binary()).take(places)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode plain words as running text, which takes half as long, and cut between them."""

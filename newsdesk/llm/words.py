@@ -35,7 +35,7 @@ class Words:
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
         joined[offsets] = False
-        self._data = np.concatenate([data, np.zeros(8, np.uint8)])
+        self._data = data
         self._in_word = in_word
         self._starts = np.flatnonzero(in_word & ~joined[:-1])
         self._hashes: np.ndarray | None = None
@@ -47,20 +47,8 @@ class Words:
         return len(self._starts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, which are taken eight at a time."""
         if self._hashes is None:
-            eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-            head = eights[self._starts] & _LOW_BYTES[np.minimum(self.n_bytes, 8)]
-            hashes = scramble(head ^ self.n_bytes.astype(np.uint64) * _GOLDEN)
-            longer = np.flatnonzero(self.n_bytes > 8)
-            for done in range(8, _LONG_WORD_BYTES, 8):
-                left = self.n_bytes[longer] - done
-                part = eights[self._starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-                hashes[longer] = scramble(hashes[longer] ^ part)
-                longer = longer[left > 8]
-            for word, start in zip(longer, self._starts[longer]):
-                hashes[word] = xxhash.xxh3_64_intdigest(self._data[start:][: self.n_bytes[word]])
-            self._hashes = hashes
+            self._hashes = hash_spans(self._data, self._starts, self.n_bytes)
         return self._hashes
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +75,29 @@ class Words:
         stream = np.full(spaces[-1] + 1, SPACE, np.uint8)
         is_letter = np.ones(len(stream), bool)
         is_letter[spaces] = False
-        stream[is_letter] = self._data[:-8][self._in_word]
+        stream[is_letter] = self._data[self._in_word]
         return stream, spaces
 
     def total_per_text(self, per_word: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(per_word)[self.bounds])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, which are taken eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    head = eights[starts] & _LOW_BYTES[np.minimum(n_bytes, 8)]
+    hashes = scramble(head ^ n_bytes.astype(np.uint64) * _GOLDEN)
+    longer = np.flatnonzero(n_bytes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = n_bytes[longer] - done
+        part = eights[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = scramble(hashes[longer] ^ part)
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] :][: n_bytes[span]])
+    return hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly. Different values stay different."""
     values = (values ^ values >> np.uint64(30)) * _MIX_1
