@@ -16,14 +16,14 @@ shingle, so an intersection is off only if two shingles of the same two texts co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.graph.components import connected_components
@@ -39,6 +39,9 @@ _SETS_SCHEMA = """
     text_id binary, twin_id binary, n_shingles long, anchor long, n_prefix long, tokens array<long>
 """
 
+# A family is named after one of its nodes, which are never negative.
+_NO_FAMILY = -1
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -72,7 +75,7 @@ def near_duplicate_components(
     another. A row without an id links like any other but never names a component, which is null if
     none of its rows has an id. Other columns are ignored.
     """
-    return _classify(docs, settings).select(
+    return _classify(docs, settings, _all_links).select(
         "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links"
     )
 
@@ -83,10 +86,11 @@ def drop_near_duplicates(
     """Keep one row of every component, the one with the smallest id, with all its columns.
 
     Of rows that agree in id and text, the first in column order stays. Wordless rows all stay.
+    The components are those of :func:`near_duplicate_components`, but found without counting links.
     """
     own, keeper = _row_key("doc_id", "text_id"), _row_key("keeper.doc_id", "keeper.text_id")
     disputed = materialize(
-        _classify(docs, settings)
+        _classify(docs, settings, _connecting_links)
         .where("n_links > 0")
         .groupBy(own.alias("row_key"), (own == keeper).alias("is_keeper"))
         .count()
@@ -102,7 +106,11 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _classify(
+    docs: DataFrame,
+    settings: JaccardSettings,
+    link: Callable[[DataFrame, DataFrame, JaccardSettings], DataFrame],
+) -> DataFrame:
     """``doc_id, text_id, n_shingles, n_links`` per row, and the ``keeper`` of its component."""
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows, measured = materialize_and_measure(
@@ -126,7 +134,8 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         )
         .where("anchor IS NOT NULL OR n_copies > 1")
     )
-    links = materialize(_links(materialize(_groups(sets, nodes, settings)), settings.ratio))
+    members = nodes.dropna(subset="anchor").withColumn("family", F.lit(_NO_FAMILY).cast("long"))
+    links = link(sets, members, settings)
     return (
         Lookup.of(_components(nodes, links))
         .join_to(rows, ["twin_id"], "left")
@@ -190,25 +199,99 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _groups(sets: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The matrix. Texts with one anchor form a group, or several if they are many or long."""
-    members = nodes.where(F.col("anchor").isNotNull())
+def _all_links(sets: DataFrame, members: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Count every link between ``members``, except those inside a known ``family``."""
+    groups = _groups(sets, Lookup.of(_places(members, settings)))
+    within = groups.where(F.col("family") == _NO_FAMILY)
+    return _links(groups, within, _candidate_pairs(groups, settings), settings.ratio)
+
+
+def _connecting_links(sets: DataFrame, members: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Enough links to connect all that is connected. Their counts only tell whether there is any.
+
+    Where one anchor fills several groups, each is first compared with just one other, along a
+    binary tree. What that joins into a large *family* needs no further comparison with itself, so
+    a crowd of near copies costs in proportion to its size. All other candidates are still tried.
+    """
+    crowds = Lookup.of(_places(members, settings).where("is_crowded"))
+    if not crowds.n_bytes:
+        return _all_links(sets, members, settings)
+    groups = _groups(sets, crowds)
+    children = groups.where("part > 0").selectExpr(
+        "group_id AS queries_id", "anchor", "(part - 1) DIV 2 AS part"
+    )
+    branches = children.join(by_shuffle(groups), ["anchor", "part"])
+    roots = _candidate_pairs(groups.where("part = 0"), settings)
+    known = _links(groups, groups, roots.union(branches.select(roots.columns)), settings.ratio)
+
+    joined = materialize(_connect(known)).toDF("node", "family")
+    large = joined.groupBy("family").count().where(F.col("count") > settings.group_members)
+    families = Lookup.of(large).join_to(joined, ["family"], "left_semi")
+    members = members.drop("family").join(by_shuffle(families), "node", "left")
+    return known.union(_all_links(sets, members.fillna({"family": _NO_FAMILY}), settings))
+
+
+def _places(members: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Texts with one anchor and family form a group, or several parts if they are many or long."""
+    key = ["anchor", "family"]
     fullness = F.greatest(
         F.count("*") / settings.group_members, F.sum("n_shingles") / settings.group_tokens
     )
-    crowded = members.groupBy("anchor").agg(F.ceil(fullness).alias("n_parts")).where("n_parts > 1")
+    crowded = members.groupBy(key).agg(F.ceil(fullness).alias("n_parts")).where("n_parts > 1")
     part = F.zeroifnull(F.pmod(F.xxhash64("twin_id"), "n_parts")).alias("part")
-    places = Lookup.of(crowded).join_to(members, ["anchor"], "left")
     return (
-        Lookup.of(places.select("node", "n_copies", part))
-        .join_to(sets.dropna(subset="anchor").drop("text_id", "twin_id"), ["node"])
-        .groupBy("anchor", "part")
+        Lookup.of(crowded)
+        .join_to(members, key, "left")
+        .select("node", "n_copies", "family", part, F.isnotnull("n_parts").alias("is_crowded"))
+    )
+
+
+def _groups(sets: DataFrame, places: Lookup) -> DataFrame:
+    """The matrix, with one stored row for each group."""
+    return materialize(
+        places.join_to(sets.dropna(subset="anchor").drop("text_id", "twin_id"), ["node"])
+        .groupBy(*token_groups.GROUP_KEY)
         .applyInArrow(token_groups.build_group, token_groups.GROUP_SCHEMA)
     )
 
 
-def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Query each group with its own members, and with those of groups that share a prefix token."""
+def _candidate_pairs(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """``queries_id, group_id`` of groups that share a prefix token and fit in size, once each.
+
+    A token's groups are cut into blocks by family, and a group asks for whole blocks. So the pairs
+    of a common token are formed in many tasks, and those inside a family are never formed.
+    """
+    token = F.explode("prefixes").alias("token")
+    of_token = Window.partitionBy("token")
+    rank = F.row_number().over(of_token.orderBy("family", "group_id"))
+    columns = materialize(
+        groups.select("group_id", "family", "smallest", "largest", token)
+        .withColumns({"rank": rank, "n_groups": F.count("*").over(of_token)})
+        .where("n_groups > 1")
+        .withColumn("block", F.floor(F.col("rank") / settings.group_members))
+        .drop("n_groups")
+    )
+    block = ["token", "family", "block"]
+    blocks = columns.groupBy(block).agg(F.max("rank").alias("last_rank"))
+    num, den = settings.ratio.numerator, settings.ratio.denominator
+    return (
+        columns.select("token", F.struct("*").alias("q"))
+        .join(by_shuffle(blocks), "token")
+        .where("q.rank < last_rank")
+        .where((F.col("q.family") != F.col("family")) | (F.col("family") == _NO_FAMILY))
+        .join(by_shuffle(columns), block)
+        .where("q.rank < rank")
+        .where(F.col("q.largest") * den >= F.col("smallest") * num)
+        .where(F.col("largest") * den >= F.col("q.smallest") * num)
+        .select(F.col("q.group_id").alias("queries_id"), "group_id")
+        .distinct()
+    )
+
+
+def _links(
+    groups: DataFrame, within: DataFrame, pairs: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Query the groups ``within`` with their own members, and those of ``pairs`` with another's."""
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,34 +302,29 @@ def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
                 found.append(summarize_links(queries, group, find_links(queries, group, threshold)))
             yield pa.record_batch(list(np.vstack(found).T), ["node", "root", "n_links"])
 
-    columns = groups.select("group_id", "smallest", "largest", F.explode("prefixes").alias("token"))
-    num, den = threshold.numerator, threshold.denominator
-    pairs = (
-        columns.alias("q")
-        .join(by_shuffle(columns.alias("g")), "token")
-        .where("q.group_id < g.group_id")
-        .where(F.col("q.largest") * den >= F.col("g.smallest") * num)
-        .where(F.col("g.largest") * den >= F.col("q.smallest") * num)
-        .select(F.col("q.group_id").alias("queries_id"), "g.group_id")
-        .distinct()
-    )
-    contents = groups.select("group_id", F.struct(*token_groups.GROUP_CONTENT).alias("group"))
+    content = F.struct(*token_groups.GROUP_CONTENT)
+    contents = groups.select("group_id", content.alias("group"))
     as_queries = contents.toDF("queries_id", "queries")
     across = pairs.join(by_shuffle(as_queries), "queries_id").join(by_shuffle(contents), "group_id")
-    within = as_queries.where(F.size("queries.nodes") > 1)
-    return (
-        across.unionByName(within, allowMissingColumns=True)
+    alone = within.where(F.size("nodes") > 1).select(content.alias("queries"))
+    return materialize(
+        across.unionByName(alone, allowMissingColumns=True)
         .select("queries", "group")
         .mapInArrow(open_groups, token_groups.LINKS_SCHEMA)
     )
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node with a link."""
+    forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(forest.distinct())
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``twin_id, n_links, keeper`` for every node."""
-    forest = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = materialize(
-        connected_components(forest.distinct())
+        _connect(links)
         .join(by_shuffle(degrees), "node")
         .join(by_shuffle(nodes.select("node", "first")), "node")
     )

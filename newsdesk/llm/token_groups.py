@@ -16,8 +16,10 @@ from newsdesk.llm.arrays import flat_values, list_sizes, offsets_of, ranges
 
 GROUP_SCHEMA = """
     group_id bigint, smallest bigint, largest bigint, prefixes array<bigint>, tokens array<bigint>,
-    nodes array<bigint>, sizes array<bigint>, copies array<bigint>, bits binary
+    nodes array<bigint>, sizes array<bigint>, copies array<bigint>, bits binary,
+    anchor bigint, family bigint, part bigint
 """
+GROUP_KEY = ("anchor", "family", "part")
 GROUP_CONTENT = ("tokens", "nodes", "sizes", "copies", "bits")
 LINKS_SCHEMA = "node bigint, root bigint, n_links bigint"
 
@@ -44,6 +46,7 @@ def build_group(members: pa.Table) -> pa.Table:
         "sizes": sizes,
         "copies": members["n_copies"].to_numpy(),
         "bits": bits.tobytes(),
+        **{name: members[name][0].as_py() for name in GROUP_KEY},
     }
     return pa.table({name: [value] for name, value in row.items()})
 

@@ -70,9 +70,9 @@ def test_a_vocabulary_so_small_that_every_token_is_common(spark):
 def test_many_texts_that_differ_in_one_word_of_their_own_form_one_set(spark, monkeypatch):
     sizes, links = [], jaccard_join._links
 
-    def measuring(groups, threshold):
+    def measuring(groups, *others):
         sizes.extend(len(group.nodes) for group in groups.collect())
-        return links(groups, threshold)
+        return links(groups, *others)
 
     monkeypatch.setattr(jaccard_join, "_links", measuring)
     rows = [(n, f"{prose('form', 60)} number{n}") for n in range(3000)]
@@ -105,6 +105,26 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     )
 
 
+def test_dropping_keeps_what_brute_force_keeps_when_families_span_many_groups(spark):
+    rows = families()
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(group_members=4))
+    assert bag(kept, "doc_id") == {(least,): 1 for _, _, least, _ in brute_force(rows)}
+
+
+def test_dropping_does_not_compare_all_groups_of_a_crowd_with_each_other(spark, monkeypatch):
+    n_pairs, links = [], jaccard_join._links
+
+    def counting(groups, within, pairs, threshold):
+        n_pairs.append(pairs.count())
+        return links(groups, within, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    rows = [(n, f"from{n % 40} {prose('form', 200)} to{n // 40}") for n in range(1600)]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(group_members=16))
+    assert bag(kept, "doc_id") == {(0,): 1}
+    assert sum(n_pairs) < 2 * len(rows) / 16
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not drop_near_duplicates(documents(spark, [])).count()
 
