@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import inspect
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,26 @@ import pyarrow.compute as pc
 # Work arrays take some twenty times the bytes of the texts that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_Result = TypeVar("_Result")
+
+
+def releasing_memory(work: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Make ``work`` hand its freed arrays back to the system when it returns.
+
+    Spark keeps idle Python workers for later stages, and each would stay as large as at its peak.
+    """
+
+    @wraps(work)
+    def release_after(*arguments: object) -> _Result:
+        result = work(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
+
+    # Spark counts a function's parameters to tell whether it wants its group's key.
+    release_after.__signature__ = inspect.signature(work)
+    return release_after
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""

@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import flat_values, list_column, text_spans
+from newsdesk.llm.arrays import flat_values, list_column, releasing_memory, text_spans
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], sql_type: str, text: Column | str) -> Column:
     """Apply ``compute`` to a few megabytes of text at a time. Other columns stay in the JVM."""
 
+    @releasing_memory
     def over_slices(texts: pa.Array) -> pa.Array:
         spans = list(text_spans(texts)) or [(0, 0)]
         return pa.concat_arrays([compute(texts[low:high]) for low, high in spans])

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import starts_run
+from newsdesk.llm.arrays import releasing_memory, starts_run
 from newsdesk.session import task_count
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -54,11 +54,13 @@ class Sharding:
         count may be too high but is never too low. Read the answers with :meth:`occurrences`.
         """
 
+        @releasing_memory
         def count_in_shard(shard: pa.Table) -> pa.Table:
             keys, counts = np.unique(self._short(hashes_of(shard)), return_counts=True)
             contents = {"tags": keys.astype(np.uint32), "counts": counts}
             return parcels(shard, "shard", "bucket", keys >> _TAG_BITS, contents)
 
+        @releasing_memory
         def count_in_bucket(received: pa.Table) -> pa.Table:
             tags = unpack(received, "tags")
             order = np.argsort(tags)
@@ -87,7 +89,8 @@ def per_shard(
     rows: DataFrame, mail: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run ``work`` on the rows of each shard together with what was sent to that shard."""
-    return rows.groupBy("shard").cogroup(mail.groupBy("shard")).applyInArrow(work, schema)
+    together = rows.groupBy("shard").cogroup(mail.groupBy("shard"))
+    return together.applyInArrow(releasing_memory(work), schema)
 
 
 def parcels(

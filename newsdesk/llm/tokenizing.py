@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from newsdesk.llm.arrays import binary_column, flat_bytes, offsets_of
+from newsdesk.llm.arrays import binary_column, flat_bytes, offsets_of, releasing_memory
 from newsdesk.llm.words import hash_spans
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -59,6 +59,7 @@ class TextEncoder:
         # A worker keeps its copy of a broadcast between tasks, and with it what the memo gathers.
         self._parts = spark.sparkContext.broadcast(vars(by_pieces))
 
+    @releasing_memory
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where those of each text start. A null text is an empty one."""
         encoder = _PieceEncoder(**self._parts.value)
