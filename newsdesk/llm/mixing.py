@@ -10,6 +10,7 @@ those vectors therefore determines every rate, and applying the fit needs no joi
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,8 +26,6 @@ from newsdesk.llm.per_text import per_text
 from newsdesk.llm.words import Words
 from newsdesk.operators.staging import materialize
 
-MAX_RATE = 4.0
-
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -46,9 +45,10 @@ class Mixture:
     steps: tuple[list[float], ...]
     expected: dict[str, float]
     targets: dict[str, float]
+    scale: float = 1.0
 
     def rate(self, posteriors: Column) -> Column:
-        return _descend(F.lit(self.first_rate), posteriors, self.steps, self.max_rate)
+        return _descend(F.lit(self.first_rate), posteriors, self.steps, self.max_rate) * self.scale
 
 
 def memberships(
@@ -73,16 +73,20 @@ def fit_mixture(
     domains: tuple[str, ...],
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` for rows of ``n_tokens, posteriors``.
+    """Fit nonnegative rates for rows of ``n_tokens, posteriors``.
 
     The domains share ``total_tokens``, by default the corpus's own size, in proportion to their
     ``weights``. A domain's squared error counts in inverse proportion to its supply, and gradients
     are taken per token. The curvature is then at most 1, so a full step always descends.
 
+    Rates have no upper limit unless ``max_rate`` sets one. If the targets are not met under that
+    cap, rates are fitted without it and all scaled down until the highest obeys it. The weights
+    then still hold, and a warning tells of the lower total.
+
     Fitting stops once every total is within ``tolerance`` of its target, as a share of all tokens,
     or no longer moves. It warns if the steps run out or the targets cannot be met.
     """
@@ -102,22 +106,38 @@ def fit_mixture(
 
     total_tokens = supply.sum() if total_tokens is None else total_tokens
     targets, slack = shares / shares.sum() * total_tokens, tolerance * total_tokens
-    first_rate = float(min(total_tokens / supply.sum(), max_rate))
-    state = members.select("n_tokens", "posteriors", F.lit(first_rate).alias("rate"))
-    steps, n_stored, totals, moved = [], 0, supply * first_rate, np.inf
-    while np.abs(totals - targets).max() > slack and moved > slack / 100 and len(steps) < max_steps:
-        steps.append(((totals - targets) / np.maximum(supply, np.finfo(float).eps)).tolist())
-        rate = _descend(F.col("rate"), F.col("posteriors"), steps[n_stored:], max_rate)
-        if len(steps) - n_stored == _STEPS_PER_CHECKPOINT:
-            state = materialize(state.withColumn("rate", rate))
-            rate, n_stored = F.col("rate"), len(steps)
-        totals, before = domain_totals(state, rate), totals
-        moved = np.abs(totals - before).max()
+
+    def fit_under(cap: float) -> tuple[float, list[list[float]], np.ndarray]:
+        first_rate = float(min(total_tokens / supply.sum(), cap))
+        state = members.select("n_tokens", "posteriors", F.lit(first_rate).alias("rate"))
+        steps, n_stored, totals = [], 0, supply * first_rate
+        while np.abs(totals - targets).max() > slack and len(steps) < max_steps:
+            steps.append(((totals - targets) / np.maximum(supply, np.finfo(float).eps)).tolist())
+            rate = _descend(F.col("rate"), F.col("posteriors"), steps[n_stored:], cap)
+            if len(steps) - n_stored == _STEPS_PER_CHECKPOINT:
+                state = materialize(state.withColumn("rate", rate))
+                rate, n_stored = F.col("rate"), len(steps)
+            totals, before = domain_totals(state, rate), totals
+            if np.abs(totals - before).max() <= slack / 100:
+                break
+        return first_rate, steps, totals
+
+    cap, scale = max_rate, 1.0
+    first_rate, steps, totals = fit_under(cap)
+    if cap < math.inf and np.abs(totals - targets).max() > slack:
+        cap = math.inf
+        first_rate, steps, totals = fit_under(cap)
+        rate = _descend(F.lit(first_rate), F.col("posteriors"), steps, cap)
+        if (highest := members.agg(F.max(rate)).first()[0]) > max_rate:
+            scale = math.nextafter(max_rate / highest, 0)
+            sizes = f"from {total_tokens:.0f} to {total_tokens * scale:.0f} tokens"
+            warnings.warn(f"max_rate lowers the mix {sizes}", RuntimeWarning, stacklevel=2)
+            totals, targets, slack = totals * scale, targets * scale, slack * scale
     if (miss := np.abs(totals - targets).max()) > slack:
         message = f"after {len(steps)} steps a domain is still {miss:.0f} tokens off its target"
         warnings.warn(message, RuntimeWarning, stacklevel=2)
     by_domain = (dict(zip(domains, values.tolist())) for values in (totals, targets))
-    return Mixture(first_rate, max_rate, tuple(steps), *by_domain)
+    return Mixture(first_rate, cap, tuple(steps), *by_domain, scale)
 
 
 def n_copies(rate: Column, draw: Column) -> Column:
@@ -130,7 +150,7 @@ def mix_documents(
     examples: DataFrame,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     count_tokens: Callable[[Column], Column] = count_words,
     seed: int = 0,
 ) -> DataFrame:

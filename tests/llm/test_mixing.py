@@ -43,22 +43,49 @@ def test_a_text_in_two_languages_belongs_to_both(spark, examples):
     assert found[2] == pytest.approx([0, 0.5, 0.5], abs=0.15)
 
 
-def test_rates_meet_the_targets_although_memberships_are_soft(spark):
+@pytest.mark.parametrize("max_rate", [4, np.inf])
+def test_rates_meet_the_targets_although_memberships_are_soft(spark, max_rate):
     members, weights = soft_members(spark, sharpness=9), {"a": 2, "b": 5, "c": 3}
-    mixture = mixing.fit_mixture(members, ("a", "b", "c"), weights, total_tokens=80_000)
+    mixture = mixing.fit_mixture(members, ("a", "b", "c"), weights, 80_000, max_rate)
     rated = members.select("*", mixture.rate(F.col("posteriors"))).collect()
     tokens, posteriors, rates = map(np.array, zip(*rated))
     assert (rates * tokens) @ posteriors == pytest.approx([16_000, 40_000, 24_000], abs=8.1)
-    assert rates.min() == 0 and rates.max() <= mixing.MAX_RATE
+    assert rates.min() == 0 and rates.max() <= max_rate
     assert len(mixture.steps) > 10
 
 
-def test_a_target_out_of_reach_takes_all_there_is_and_warns(spark):
+def test_a_cap_lowers_the_total_and_keeps_the_weights(spark):
     rows = [(90, [1.0, 0.0]), (10, [0.0, 1.0])]
     members = spark.createDataFrame(rows, MEMBER_SCHEMA)
-    with pytest.warns(RuntimeWarning, match="30 tokens off"):
+    with pytest.warns(RuntimeWarning, match="from 100 to 40 tokens"):
         mixture = mixing.fit_mixture(members, ("a", "b"), {"a": 1, "b": 1}, max_rate=2)
-    assert mixture.expected == pytest.approx({"a": 50, "b": 20})
+    assert mixture.expected == pytest.approx({"a": 20, "b": 20})
+
+
+def test_a_cap_keeps_the_weights_although_memberships_are_soft(spark):
+    members, weights = soft_members(spark, sharpness=90), {"a": 2, "b": 5, "c": 3}
+    with pytest.warns(RuntimeWarning, match="lowers the mix"):
+        mixture = mixing.fit_mixture(members, ("a", "b", "c"), weights, max_rate=2)
+    rated = members.select("*", mixture.rate(F.col("posteriors"))).collect()
+    tokens, posteriors, rates = map(np.array, zip(*rated))
+    totals = (rates * tokens) @ posteriors
+    assert totals / totals.sum() == pytest.approx([0.2, 0.5, 0.3], abs=3e-4)
+    assert 2 - 1e-9 < rates.max() <= 2
+
+
+def test_weights_that_no_rates_can_meet_are_warned_of(spark):
+    members = spark.createDataFrame([(100, [0.8, 0.2])], MEMBER_SCHEMA)
+    with pytest.warns(RuntimeWarning, match="30 tokens off"):
+        mixing.fit_mixture(members, ("a", "b"), {"a": 1, "b": 1})
+
+
+def test_a_language_with_a_fiftieth_of_the_tokens_reaches_a_fifth(spark):
+    sources = ["north"] * 35 + ["south"] * 14 + ["east"]
+    rows = [(n, speak(sources[n % 50], n), sources[n % 50]) for n in range(3000)]
+    docs = spark.createDataFrame(rows, f"doc_id long, {EXAMPLE_SCHEMA}")
+    weights = {"north": 0.4, "south": 0.4, "east": 0.2}
+    drawn = Counter(row.domain for row in mixing.mix_documents(docs, docs, weights).collect())
+    assert {name: n / len(rows) for name, n in drawn.items()} == pytest.approx(weights, abs=0.02)
 
 
 def test_the_drawn_mix_has_the_target_shares_and_all_columns(spark, examples):
