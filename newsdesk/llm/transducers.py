@@ -10,6 +10,9 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
+from newsdesk.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterable[Edit]]
@@ -35,8 +38,12 @@ DIGIT_NAMES = (
 AT_NAMES = ("at", "apenstaartje", "arobase", "arroba")
 DOT_NAMES = ("dot", "punt", "punkt", "point", "punto")
 
-# An address that is spelled out in plain words must end in one of these.
+# An address in plain words may end in any top-level domain, but many of those are words too. Where
+# it also reads as English ("at one point it", "at this dot in"), it needs a common ending or a
+# country code that is no word.
 COMMON_ENDINGS = "com org net edu gov info io eu nl be de fr es uk".split()
+WORDLIKE_CODES = "ad ai al am as at by do id im in is it me mr ms my no pm re so st to tv us".split()
+DETERMINERS = "this that each every any some one no which what another his her its their".split()
 # These start no domain, and are not the digit 1 where no other digit is spelled out.
 ARTICLES = ("a", "an", "the", "een", "un")
 
@@ -51,6 +58,12 @@ def _any_of(names: Iterable[str]) -> str:
     return "(?:" + "|".join(sorted(names, key=len, reverse=True)) + ")"
 
 
+def _any_of_many(names: Iterable[str]) -> str:
+    """Branch on the first letter, so that a long list is not tried name by name."""
+    groups = groupby(sorted(names), key=lambda name: name[0])
+    return _any_of(first + _any_of(name[1:] for name in group) for first, group in groups)
+
+
 def _bracketed(inner: str) -> str:
     return rf"[\[({{<] ?{inner} ?[\])}}>]"
 
@@ -70,9 +83,15 @@ _NUMBER_PART = re.compile(rf" ?{_DOT_MARK} ?| ?({_any_of(_SPOKEN)}) ?|(?<=\+) ",
 _AT_MARK = _bracketed(_any_of([*AT_NAMES, "@"]))
 _SPOKEN_DOT = rf"(?: {_any_of(DOT_NAMES)} | ?{_DOT_MARK} ?)"
 _LABEL = r"[a-z0-9-]{1,63}"
+_LABELS = rf"(?!{_any_of(ARTICLES)} ){_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}"
+_CLEAR_CODE = _any_of_many(
+    name for name in TOP_LEVEL_DOMAINS if len(name) == 2 and name not in WORDLIKE_CODES
+)
+_CLEAR_ENDING = rf"{_SPOKEN_DOT}(?:{_any_of(COMMON_ENDINGS)}|{_CLEAR_CODE}(?!-\w))\b"
+_ANY_ENDING = rf"{_SPOKEN_DOT}{_any_of_many(TOP_LEVEL_DOMAINS)}\b"
 _SPOKEN_DOMAIN = (
-    rf"(?!{_any_of(ARTICLES)} ){_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}"
-    rf"{_SPOKEN_DOT}{_any_of(COMMON_ENDINGS)}\b"
+    rf"{_LABELS}{_CLEAR_ENDING}|(?<! at ){_LABELS}{_ANY_ENDING}"
+    rf"|(?!{_any_of(DETERMINERS)} \w){_LABELS}(?! point ){_ANY_ENDING}"
 )
 _ADDRESS = re.compile(
     rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_SPOKEN_DOT}[\w%+-]{{1,64}}){{0,4}}"

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsdesk.llm import pii
+from newsdesk.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from newsdesk.llm.transducers import MAY_BE_DISGUISED, Rewriting
 from tests.llm.corpus import bag, documents, odd_rows
 
@@ -27,6 +28,13 @@ DISGUISED = [
     ("email", "jo @ example.org"),
     ("email", "jо​.b＠exаmple．org"),
     ("email", "jo apenstaartje example punt nl"),
+    ("email", "jo at example dot ch"),
+    ("email", "jo at example dot it"),
+    ("email", "jo at example dot ca"),
+    ("email", "jo at example dot co dot za"),
+    ("email", "jo at example dot museum"),
+    ("email", "jo at example point ch"),
+    ("email", "jo arobase example point paris"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "１９２。０。２。１７"),
@@ -70,11 +78,18 @@ def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, written):
     assert pii.redact(text) == text.replace(written, f"[{kind.upper()}]")
 
 
+def test_a_spelled_address_may_end_in_any_top_level_domain():
+    assert {pii.redact(f"jo at example dot {name}") for name in TOP_LEVEL_DOMAINS} == {"[EMAIL]"}
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Meet us at example.org, or at noon. Look at this.",
         "They stood at one point near the door, at some point later.",
+        "And at one point it rained, so at some point today we stop.",
+        "Water at boiling point is hot, and at that point co-workers left.",
+        "Look at this dot in the corner.",
         "She worked at the dot com firm for one or two years.",
         "one two three four five, once I caught a fish alive",
         "Обычный текст без адресов. Ελληνικό κείμενο.",
@@ -100,7 +115,7 @@ def test_alignments_keep_order_and_the_shortcut_skips_no_rewrite(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "7", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]"]
+    "unit", ["a", "7", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]", "b at b dot "]
 )
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
