@@ -37,9 +37,15 @@ class Winnowing:
         """The marks of a text as ``array<struct<position, hash>>``; positions count words from 0.
 
         A text with fewer than ``k`` words is hashed whole, and one with fewer than ``window``
-        hashes keeps their least. Only a null text or one without words has no mark.
+        hashes keeps their least. In a text without words, all characters but white space together
+        count as one word. Only a null or blank text has no mark.
         """
-        words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+        lowered = F.lower(F.coalesce(text, F.lit("")))
+        symbols = F.array_remove(F.array(F.regexp_replace(lowered, r"\s+", "")), "")
+        words = let(
+            F.regexp_extract_all(lowered, F.lit(WORD), 0),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(symbols),
+        )
         word_hashes = F.transform(words, lambda word: F.xxhash64(word))
         return let(let(word_hashes, self._rolling_hashes), self._marks)
 

@@ -49,10 +49,18 @@ def test_eight_shared_words_always_leave_a_mark_at_their_place(spark):
 def test_likeness_follows_the_share_of_common_text(spark):
     one, two, three = (prose(seed, 2000) for seed in range(3))
     rows = [(one, one.upper()), (one + two, one + three), (one, two), (None, "?"), ("", one)]
+    rows += [(None, ""), ("!!!", "### $$$"), ("### $$$", "###\n$$$")]
     first, second = (Winnowing().fingerprint(F.col(name)) for name in ("first", "second"))
     pairs = spark.createDataFrame(rows, "first string, second string")
     found = [value for (value,) in pairs.select(likeness(first, second)).collect()]
-    assert found == [1, pytest.approx(1 / 3, abs=0.03), 0, 1, 0]
+    assert found == [1, pytest.approx(1 / 3, abs=0.03), 0, 0, 0, 1, 0, 1]
+
+
+def test_a_text_of_symbols_alone_has_one_mark_of_its_own(spark):
+    texts = ["!!!", "### $$$", "😀", "-" * 5000 + "!", "-" * 5000 + "?"]
+    marked = fingerprint_documents(documents(spark, list(enumerate(texts)))).collect()
+    assert [[mark.position for mark in row.fingerprint] for row in marked] == [[0]] * len(texts)
+    assert len({row.fingerprint[0].hash for row in marked}) == len(texts)
 
 
 def test_documents_are_fingerprinted_in_place_without_python(spark, capsys):
