@@ -56,6 +56,11 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first appear."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Mark those of ``size`` positions that lie in at least one interval."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm import mixing, packing, pii, quality, token_files, warc
 from newsdesk.llm.domains import DomainClassifier
+from newsdesk.llm.embedding_dedup import near_duplicate_vectors
 from newsdesk.llm.jaccard_join import near_duplicate_components
+from newsdesk.llm.lexical_search import StratifiedIndex, write_index
 from newsdesk.llm.line_rules import LineRules
+from newsdesk.llm.periodic_runs import collapse_runs, most_repeated
 from newsdesk.llm.repeated_phrases import remove_repeated_phrases
-from newsdesk.llm.tables import DOCUMENTS, LABELS, PAGES
+from newsdesk.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from newsdesk.llm.tokenizing import tokenizer_file
 from newsdesk.operators.staging import materialize
 from newsdesk.session import work_folder
@@ -128,6 +131,36 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(read_table(spark, data_dir, DOCUMENTS))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus, and find the 20 documents that score highest for each benchmark item."""
+    folder = work_folder(spark, "index")
+    write_index(_documents(spark, data_dir), folder)
+    return StratifiedIndex.open(spark, folder).search(read_table(spark, data_dir, BENCHMARK))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates, at a cosine of 0.9, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, EMBEDDINGS))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of its collapsed text."""
+    runs, best = F.col("runs"), F.col("best")
+    lines = F.transform(runs, lambda r: F.format_string("%s,%s,%s\n", r.start, r.length, r.period))
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("best", most_repeated(runs))
+        .select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            *[best[name].alias(name) for name in ("start", "length", "period")],
+            F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The place of each piece, with a checksum for its ids, so that those are never shuffled."""
     pieces = packing.cut_pieces(spread(docs), tokenizer_file("word_bpe_49k.json"), end_id=2)

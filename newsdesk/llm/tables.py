@@ -14,3 +14,7 @@ DOCUMENTS = TableSpec(
 )
 LABELS = TableSpec("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = TableSpec("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+BENCHMARK = TableSpec("benchmark", {"item_id": "bigint", "text": "string"})
+EMBEDDINGS = TableSpec(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}
+)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from newsdesk.llm.arrays import covered, flat_bytes, offsets_of, ranges, starts_run
+from newsdesk.llm.arrays import binary_column, covered, flat_bytes, offsets_of, ranges, starts_run
 
 SPACE = ord(" ")
 
@@ -31,7 +31,7 @@ class Words:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, lower_ascii: bool = False) -> None:
         data, offsets = flat_bytes(pc.ascii_lower(texts) if lower_ascii else texts)
-        in_word = (data != SPACE) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+        in_word = self._is_in_word(data)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
         joined[offsets] = False
@@ -46,6 +46,10 @@ class Words:
     def __len__(self) -> int:
         return len(self._starts)
 
+    def strings(self) -> pa.Array:
+        """The bytes of each word."""
+        return binary_column(self._data[self._in_word], offsets_of(self.n_bytes))
+
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
             self._hashes = hash_spans(self._data, self._starts, self.n_bytes)
@@ -81,6 +85,10 @@ class Words:
     def total_per_text(self, per_word: np.ndarray) -> np.ndarray:
         return np.diff(offsets_of(per_word)[self.bounds])
 
+    @staticmethod
+    def _is_in_word(data: np.ndarray) -> np.ndarray:
+        return (data != SPACE) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which are taken eight at a time."""

@@ -7,13 +7,13 @@ import pytest
 
 import corpus_pipeline
 from newsdesk.llm import pii, queries
-from newsdesk.llm.tables import DOCUMENTS, LABELS, PAGES
+from newsdesk.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from newsdesk.sources.dataset import read_table
 from newsdesk.sql_definitions import definition
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import odd_rows, prose, with_clashes, words_of
 
-WITH_SQL = ["warc_round_trip", "repeated_phrase_removal", "jaccard_components"]
+WITH_SQL = ["warc_round_trip", "repeated_phrase_removal", "jaccard_components", "benchmark_matches"]
 WITHOUT_SQL = [
     "language_mixing_rates",
     "personal_data_spans",
@@ -28,6 +28,7 @@ def write_dataset(spark, folder, rows):
         (DOCUMENTS, [(*row, ["en", None][n % 2], None, None) for n, row in enumerate(rows)]),
         (LABELS, [(doc_id, int(doc_id not in (32, 911, 912)), None) for doc_id, _ in rows]),
         (PAGES, [(doc_id, None, text) for doc_id, text in rows]),
+        (BENCHMARK, rows[25:]),
     ]
     for spec, table in tables:
         frame = with_clashes(spark.createDataFrame(table, spec.ddl))
