@@ -3,52 +3,61 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 MAGIC = b"\x1f\x8b\x08"
 
-# Deflate keeps incompressible data as it is, in blocks of at most this many bytes.
+# Deflate keeps incompressible data as it is, in blocks of at most this many bytes. Each follows
+# its length and that length's complement, as 16-bit numbers.
 _STORED_BLOCK_BYTES = 65_535
+_STORED_HEADER_BYTES = 4
+_TRAILER_BYTES = 8
 _READ_BYTES = 1024 * 1024
 _FEED_BYTES = 8 * 1024
+# A member with more content is checked first and then inflated again, piece by piece.
+_KEPT_BYTES = 4 * 1024 * 1024
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 
 class GzipMembers:
     """The members of a file whose contents each begin with ``prefix``.
 
-    The magic bytes also turn up by chance, and a payload may itself be such a file. A candidate is
-    therefore only trusted if it decodes to ``prefix``, passes its checksum, and is followed by more
-    of the kind up to the file's end or for longer than any stored block. A nested file cannot do
-    that, because the headers of the blocks around it break its chain.
+    A member is *sound* if it decodes to ``prefix`` and passes its checksum. But a payload may
+    itself be such a file. So a reader starts only at a *trusted* member, which is followed by sound
+    ones up to the file's end or for longer than any stored block. A nested file cannot do that,
+    because the headers of the blocks around it break its chain.
+
+    From there it takes every sound member. After damage it goes on at the next one, unless that
+    lies in a stored block of the damaged member.
     """
 
     def __init__(self, source: pa.NativeFile, prefix: bytes) -> None:
         self._source, self._prefix, self._size = source, prefix, source.size()
         self._window, self._window_start = b"", 0
 
-    def owned_by(self, start: int, end: int) -> Iterator[tuple[int, int, bytes]]:
+    def owned_by(self, start: int, end: int) -> Iterator[tuple[int, int, Iterable[bytes]]]:
         """``offset, stop, content`` from a range's first trusted member up to the next range's.
 
-        Adjoining ranges thus yield each byte once. Unreadable bytes come with empty content, and
-        reach to the next trusted member.
+        Adjoining ranges thus yield each byte once. Content comes in pieces of bounded size.
+        Unreadable bytes have none, and reach to the next member that can be read.
         """
-        at = self._next_trusted(start, end) if start else 0
+        trusted = filter(self._is_trusted, self._candidates(start, end))
+        at = next(trusted, self._size) if start else 0
         while at < self._size and (at < end or not self._is_trusted(at)):
-            stop, content = self._member_at(at) or (self._next_trusted(at + 1, self._size), b"")
+            stop, content = self._member_at(at) or (self._end_of_damage(at), [])
             yield at, stop, content
             at = stop
 
-    def _next_trusted(self, at: int, end: int) -> int:
-        """The first trusted member from ``at`` to before ``end``, or else the file's size."""
+    def _candidates(self, at: int, end: int) -> Iterator[int]:
+        """Where the magic bytes start, from ``at`` to before ``end``."""
         while at < min(end, self._size):
             found = self._bytes_at(at, _FEED_BYTES + len(MAGIC) - 1).find(MAGIC)
-            if found >= 0 and at + found < end and self._is_trusted(at + found):
-                return at + found
+            if 0 <= found < end - at:
+                yield at + found
             at += found + 1 if found >= 0 else _FEED_BYTES
-        return self._size
 
     def _is_trusted(self, start: int) -> bool:
         at = start
@@ -58,19 +67,78 @@ class GzipMembers:
             at, _ = member
         return True
 
-    def _member_at(self, at: int) -> tuple[int, bytes] | None:
+    def _end_of_damage(self, damaged: int) -> int:
+        for at in self._candidates(damaged + 1, self._size):
+            if self._member_at(at) and (not self._is_nested(at, damaged) or self._is_trusted(at)):
+                return at
+        return self._size
+
+    def _is_nested(self, at: int, damaged: int) -> bool:
+        """Whether a stored block that starts after ``damaged`` holds the member at ``at``.
+
+        Other bytes can look like a block's header, so the data must decode either up to the
+        block's end or on from there. A block that lost its end would reach into a sound member.
+        """
+        first = max(damaged, at - _STORED_BLOCK_BYTES - _STORED_HEADER_BYTES)
+        data = np.frombuffer(self._bytes_at(first, at - first), np.uint8).astype(np.int64)
+        lengths = data[:-1] | data[1:] << 8
+        headers = np.flatnonzero(lengths[:-2] + lengths[2:] == _STORED_BLOCK_BYTES)
+        ends = first + headers + _STORED_HEADER_BYTES + lengths[headers]
+        for end in ends[ends > at].tolist():
+            if self._decodes_up_to(damaged, end) or self._decodes_on_from(end):
+                members = filter(None, map(self._member_at, self._candidates(at, end)))
+                if all(stop <= end for stop, _ in members):
+                    return True
+        return False
+
+    def _decodes_up_to(self, start: int, end: int) -> bool:
+        try:
+            for _ in self._inflate(start, end):
+                pass
+        except (EOFError, zlib.error) as fault:
+            return isinstance(fault, EOFError)
+        return False
+
+    def _decodes_on_from(self, at: int) -> bool:
+        """Whether a member's trailer follows here, or further blocks of one."""
+
+        def is_trailer(start: int) -> bool:
+            stop = start + _TRAILER_BYTES
+            return stop == self._size or any(self._candidates(stop, stop + 1))
+
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS, zdict=bytes(1 << zlib.MAX_WBITS))
+        following = self._bytes_at(min(at, self._size), _FEED_BYTES)
+        try:
+            inflater.decompress(following)
+        except zlib.error:
+            return is_trailer(at)
+        n_read = len(following) - len(inflater.unused_data)
+        return is_trailer(at) or n_read == _FEED_BYTES or is_trailer(at + n_read)
+
+    def _member_at(self, start: int) -> tuple[int, Iterable[bytes]] | None:
         """Where the member that starts here stops, and its content, if it is a sound one."""
-        inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-        while not inflater.eof and at < self._size:
-            chunk = self._bytes_at(at, _FEED_BYTES)
-            try:
-                content += inflater.decompress(chunk)
-            except zlib.error:
-                return None
-            if not self._prefix.startswith(content[: len(self._prefix)]):
-                return None
+        kept = bytearray()
+        try:
+            for piece, stop in self._inflate(start, self._size):
+                if len(kept) <= _KEPT_BYTES:
+                    kept += piece
+                if not self._prefix.startswith(kept[: len(self._prefix)]):
+                    return None
+        except (EOFError, zlib.error):
+            return None
+        if len(kept) > _KEPT_BYTES:
+            return stop, (piece for piece, _ in self._inflate(start, self._size))
+        return (stop, [kept]) if kept.startswith(self._prefix) else None
+
+    def _inflate(self, at: int, end: int) -> Iterator[tuple[bytes, int]]:
+        """Each piece of a member's content, and how far the file has been read for it."""
+        inflater = zlib.decompressobj(_GZIP_FORMAT)
+        while not inflater.eof:
+            if not (chunk := self._bytes_at(at, min(_FEED_BYTES, end - at))):
+                raise EOFError
+            piece = inflater.decompress(chunk)
             at += len(chunk) - len(inflater.unused_data)
-        return (at, bytes(content)) if inflater.eof and content.startswith(self._prefix) else None
+            yield piece, at
 
     def _bytes_at(self, at: int, count: int) -> bytes:
         stop = min(at + count, self._size)

@@ -12,7 +12,7 @@ import hashlib
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain
 from typing import Any
@@ -117,7 +117,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
     The columns are those of ``RECORD_SCHEMA``, then ``page_id`` and ``refers_to``. ``headers`` has
     lower-case names. A revisit has no ``payload``, and reports the size and digest that it states
-    for the full one. Bytes that cannot be read give a row of type ``damaged`` that spans them.
+    for the full one. Bytes that cannot be read give a row of type ``damaged`` that spans them,
+    and cost no record beyond them. A task holds one record at a time, however long a member is.
     """
 
     def read_splits(batches: Batches) -> Batches:
@@ -195,25 +196,32 @@ def _records_in(path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
                 yield {"path": path, "offset": offset, "n_bytes": stop - offset, **record}
 
 
-def _parse_records(content: bytes) -> Iterator[dict[str, Any]]:
-    """The records of one member. That is a single one, unless they were compressed together."""
-    at = 0
-    while True:
-        headers, block_at = _parse_head(content, at)
-        length = _content_length(headers)
-        is_record = content.startswith(_VERSION_PREFIX, at) and length is not None
-        if not is_record or not content.startswith(_BLANK_LINE, block_at + length):
-            yield {"record_type": "damaged"}
-            return
-        yield _describe(headers, content[block_at : block_at + length])
-        at = block_at + length + len(_BLANK_LINE)
-        if at == len(content):
-            return
+def _parse_records(content: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    """The records of one member, of which only one is held at a time.
+
+    A member has a single record, unless they were compressed together.
+    """
+    unread, n_needed, is_whole = bytearray(), 0, False
+    for piece in content:
+        unread += piece
+        while len(unread) >= n_needed and _BLANK_LINE in unread:
+            headers, block_at = _parse_head(unread)
+            length = _content_length(headers) if unread.startswith(_VERSION_PREFIX) else None
+            if (n_needed := block_at + (length or 0) + len(_BLANK_LINE)) > len(unread):
+                break
+            if length is None or not unread.startswith(_BLANK_LINE, block_at + length):
+                yield {"record_type": "damaged"}
+                return
+            yield _describe(headers, bytes(unread[block_at : block_at + length]))
+            del unread[:n_needed]
+            n_needed, is_whole = 0, True
+    if unread or not is_whole:
+        yield {"record_type": "damaged"}
 
 
 def _describe(headers: dict[str, str], block: bytes) -> dict[str, Any]:
     is_http = headers.get("content-type", "").startswith("application/http")
-    http_headers, payload_at = _parse_head(block, 0) if is_http else ({}, 0)
+    http_headers, payload_at = _parse_head(block) if is_http else ({}, 0)
     record = {
         "record_type": headers.get("warc-type"),
         "url": headers.get("warc-target-uri"),
@@ -228,12 +236,12 @@ def _describe(headers: dict[str, str], block: bytes) -> dict[str, Any]:
     return {**record, "payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
-def _parse_head(content: bytes, at: int) -> tuple[dict[str, str], int]:
+def _parse_head(content: bytes) -> tuple[dict[str, str], int]:
     """The fields between a first line and a blank one, and the position after them."""
-    end = content.find(_BLANK_LINE, at)
+    end = content.find(_BLANK_LINE)
     if end < 0:
-        return {}, at
-    unfolded = re.sub(r"\r\n[ \t]+", " ", content[at:end].decode(errors="replace"))
+        return {}, 0
+    unfolded = re.sub(r"\r\n[ \t]+", " ", content[:end].decode(errors="replace"))
     fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, end + len(_BLANK_LINE)
 

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -23,7 +24,13 @@ def member(block, level=6):
 def read_in_splits(archive, split):
     members = GzipMembers(pa.BufferReader(archive), b"WARC/1.")
     starts = range(0, len(archive), split)
-    return [found for start in starts for found in members.owned_by(start, start + split)]
+    found = (member for start in starts for member in members.owned_by(start, start + split))
+    return [(offset, stop, b"".join(content)) for offset, stop, content in found]
+
+
+def flipped(data, at):
+    """Deliberately corrupted: one byte is inverted."""
+    return data[:at] + bytes([data[at] ^ 0xFF]) + data[at:][1:]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +63,43 @@ def test_damage_is_reported_and_reading_goes_on(members, split):
     assert [n for n, (_, _, content) in enumerate(found) if not content] == [10, len(members)]
 
 
+@pytest.mark.parametrize("split", [997, 70_000, 10**9])
+@pytest.mark.parametrize("damaged", [[100, 200], [300], [0, 2, 397], range(1, 398, 2)])
+@pytest.mark.parametrize("at", [0, 50, -6])
+def test_every_sound_record_between_nearby_faults_is_read(split, damaged, at):
+    sound = [member(prose(n, 60).encode()) for n in range(400)]
+    broken = [flipped(data, at) if n in damaged else data for n, data in enumerate(sound)]
+    found = read_in_splits(b"".join(broken)[:-20], split)
+    expected = [b"" if n in [*damaged, 399] else gzip.decompress(sound[n]) for n in range(400)]
+    assert [content for _, _, content in found] == expected
+
+
+@pytest.mark.parametrize("n_nested", [3, 39])
+@pytest.mark.parametrize("at", [0, 40, 5000, -6])
+def test_an_archive_inside_a_damaged_record_is_not_read_as_records(members, n_nested, at):
+    outer = member(b"".join(members[:n_nested]), level=0)
+    broken = [members[1], flipped(outer, at), members[2], outer[:-900]]
+    found = read_in_splits(b"".join(broken), 20_000)
+    assert [stop - offset for offset, stop, _ in found] == [*map(len, broken)]
+
+
+def test_records_after_a_stored_block_that_lost_its_end_are_read(members):
+    broken = [member(bytes(9000), level=0)[:500], *members[:8], members[8][:-9]]
+    found = read_in_splits(b"".join(broken), 10**9)
+    assert [stop - offset for offset, stop, _ in found] == [*map(len, broken)]
+
+
+def test_a_member_with_many_records_is_never_held_whole(tmp_path):
+    record = gzip.decompress(member(random.Random(1).randbytes(50_000)))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record * 800 + b"rest", 0))
+    tracemalloc.start()
+    records = warc._records_in(f"file:{tmp_path}/whole.warc.gz", 0, 1)
+    kinds = Counter(found["record_type"] for found in records)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {"resource": 800, "damaged": 1} and peak < 200 * len(record)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["1000000", "-1"])
 def test_pages_come_back_with_revisits_for_repeats(spark, tmp_path, configure, broadcast_limit):
     configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
