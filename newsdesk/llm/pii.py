@@ -85,7 +85,8 @@ def personal_spans(text: Column | str) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become one.
 
-    Every row stays, with its other columns. A null text stays null.
+    Every row stays, with its other columns. A null text stays null and an empty table empty. A text
+    of any length is held whole in its task, and takes time in proportion to that length.
     """
 
     def redacted(texts: pa.Array) -> pa.Array:

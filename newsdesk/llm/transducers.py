@@ -50,6 +50,8 @@ ARTICLES = ("a", "an", "the", "een", "un")
 # No identifier has fewer digits than the shortest IP address.
 MIN_DIGITS = 4
 
+_SPACE = r"[ \t-\r]"
+_PAUSE = r"[ \t-\r,]"
 _DIGITS = {name: str(value) for names in DIGIT_NAMES for value, name in enumerate(names.split())}
 _SPOKEN = {**_DIGITS, "plus": "+", "dash": "-", **dict.fromkeys(DOT_NAMES, ".")}
 
@@ -65,7 +67,7 @@ def _any_of_many(names: Iterable[str]) -> str:
 
 
 def _bracketed(inner: str) -> str:
-    return rf"[\[({{<] ?{inner} ?[\])}}>]"
+    return rf"[\[({{<]{_SPACE}*{inner}{_SPACE}*[\])}}>]"
 
 
 # Accented Latin letters are spelling, not disguise.
@@ -74,39 +76,55 @@ _VARIANT_SELECTORS = range(0xFE00, 0xFE10)
 
 _DIGIT = rf"(?:[0-9]|(?<![^\W\d]){_any_of(_DIGITS)}(?![^\W\d]))"
 _DOT_MARK = _bracketed(_any_of([*DOT_NAMES, r"\."]))
-_DIGIT_GAP = rf"(?: ?{_DOT_MARK} ?| {_any_of([*DOT_NAMES, 'dash'])} |[ ().-]{{0,3}})"
+_DIGIT_GAP = (
+    rf"(?:{_SPACE}*{_DOT_MARK}{_SPACE}*|{_PAUSE}+{_any_of([*DOT_NAMES, 'dash'])}{_PAUSE}+"
+    r"|[ \t-\r,().-]*)"
+)
 _NUMBER = re.compile(
-    rf"(?:\bplus ?|\+ )?{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{{MIN_DIGITS - 1},}}", re.I
+    rf"(?:\bplus{_SPACE}*|\+{_SPACE}+)?{_DIGIT}(?:{_DIGIT_GAP}{_DIGIT}){{{MIN_DIGITS - 1},}}", re.I
+)
+# A part takes the pause before it only from that pause's start, which keeps the search linear.
+_NUMBER_PART = re.compile(
+    rf"(?:(?<!{_PAUSE}){_PAUSE}+)?(?:{_DOT_MARK}|({_any_of(_SPOKEN)})){_PAUSE}*|(?<=\+){_SPACE}+",
+    re.I,
 )
-_NUMBER_PART = re.compile(rf" ?{_DOT_MARK} ?| ?({_any_of(_SPOKEN)}) ?|(?<=\+) ", re.I)
 
 _AT_MARK = _bracketed(_any_of([*AT_NAMES, "@"]))
-_SPOKEN_DOT = rf"(?: {_any_of(DOT_NAMES)} | ?{_DOT_MARK} ?)"
-_LABEL = r"[a-z0-9-]{1,63}"
-_LABELS = rf"(?!{_any_of(ARTICLES)} ){_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL}){{0,8}}"
+_SPOKEN_DOT = rf"(?:{_SPACE}+{_any_of(DOT_NAMES)}{_SPACE}+|{_SPACE}*{_DOT_MARK}{_SPACE}*)"
+_LABEL = r"[a-z0-9-]+"
+_LABELS = rf"(?!{_any_of(ARTICLES)}{_SPACE}){_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL})*"
 _CLEAR_CODE = _any_of_many(
     name for name in TOP_LEVEL_DOMAINS if len(name) == 2 and name not in WORDLIKE_CODES
 )
 _CLEAR_ENDING = rf"{_SPOKEN_DOT}(?:{_any_of(COMMON_ENDINGS)}|{_CLEAR_CODE}(?!-\w))\b"
 _ANY_ENDING = rf"{_SPOKEN_DOT}{_any_of_many(TOP_LEVEL_DOMAINS)}\b"
-_SPOKEN_DOMAIN = (
-    rf"{_LABELS}{_CLEAR_ENDING}|(?<! at ){_LABELS}{_ANY_ENDING}"
-    rf"|(?!{_any_of(DETERMINERS)} \w){_LABELS}(?! point ){_ANY_ENDING}"
+_AFTER_ENGLISH_AT = (
+    rf"{_LABELS}{_CLEAR_ENDING}"
+    rf"|(?!{_any_of(DETERMINERS)}{_SPACE}+\w){_LABELS}(?!{_SPACE}+point{_SPACE}){_ANY_ENDING}"
 )
-_ADDRESS = re.compile(
-    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_SPOKEN_DOT}[\w%+-]{{1,64}}){{0,4}}"
-    rf"(?P<at>(?: ?{_AT_MARK} ?| @ |@)(?={_LABEL}(?:\.\w|{_SPOKEN_DOT}))"
-    rf"| {_any_of(AT_NAMES)} (?={_SPOKEN_DOMAIN}))"
+_AT_AND_DOMAIN = re.compile(
+    rf"(?P<at>{_AT_MARK}{_SPACE}*|(?<!{_SPACE})@|(?<={_SPACE})(?:@{_SPACE}+"
+    rf"|at{_SPACE}+(?={_AFTER_ENGLISH_AT})"
+    rf"|(?!at){_any_of(AT_NAMES)}{_SPACE}+(?={_LABELS}{_ANY_ENDING})))"
     rf"{_LABEL}(?:(?:\.|{_SPOKEN_DOT}){_LABEL})+",
     re.I,
 )
+# These two read the text backwards, from an at sign to the start of its address.
+_DOT_NAME_BACKWARDS = _any_of(name[::-1] for name in DOT_NAMES)
+_LOCAL_PART_BACKWARDS = re.compile(
+    rf"(?P<gap>{_SPACE}*)(?:[\w%+-][\w.%+-]*(?:{_SPACE}+{_DOT_NAME_BACKWARDS}{_SPACE}+"
+    rf"|{_SPACE}*[\])}}>]{_SPACE}*(?:{_DOT_NAME_BACKWARDS}|\.){_SPACE}*[\[({{<]{_SPACE}*))*"
+    r"[\w.%+-]+",
+    re.I,
+)
 _ADDRESS_DOT = re.compile(_SPOKEN_DOT, re.I)
 
 # Whatever the last two transducers rewrite also matches this, in RE2's syntax. Without a match and
 # without unusual characters, a text can skip them all.
 MAY_BE_DISGUISED = (
-    rf"[^\x00-\x7F\x{{C0}}-\x{{17F}}]|(?i:[0-9@]|{_AT_MARK}|{_DOT_MARK}| {_any_of(DOT_NAMES)} "
-    rf"|{_any_of(_DIGITS)}(?:[ ().-]+| dash ){_any_of(_DIGITS)})"
+    rf"[^\x00-\x7F\x{{C0}}-\x{{17F}}]|(?i:[0-9@]|{_AT_MARK}|{_DOT_MARK}"
+    rf"|{_PAUSE}{_any_of([*DOT_NAMES, 'dash'])}{_PAUSE}"
+    rf"|{_any_of(_DIGITS)}[ \t-\r,().-]+{_any_of(_DIGITS)})"
 )
 
 
@@ -140,10 +158,17 @@ def write_at_and_dot(text: str) -> Iterator[Edit]:
 
     "at" and "dot" are also ordinary words. Bare, they only count in the shape of a whole address
     whose domain has a disguised dot too, so "meet us at example.org" stays as it is.
+
+    The search starts at each at sign and goes outwards, so an address may have any length.
     """
-    for address in _ADDRESS.finditer(text):
+    backwards, free_from = text[::-1], 0
+    for address in _AT_AND_DOMAIN.finditer(text):
         at_start, at_end = address.span("at")
-        for dot in _ADDRESS_DOT.finditer(text, address.start(), at_start):
+        local = _LOCAL_PART_BACKWARDS.match(backwards, len(text) - at_start, len(text) - free_from)
+        if not local:
+            continue
+        at_start, free_from = at_start - len(local["gap"]), address.end()
+        for dot in _ADDRESS_DOT.finditer(text, len(text) - local.end(), at_start):
             yield *dot.span(), "."
         if address["at"] != "@":
             yield at_start, at_end, "@"

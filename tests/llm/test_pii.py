@@ -35,6 +35,12 @@ DISGUISED = [
     ("email", "jo at example dot museum"),
     ("email", "jo at example point ch"),
     ("email", "jo arobase example point paris"),
+    ("email", "a dot b dot c dot d dot e dot f at example dot com"),
+    ("email", "j" * 70 + " [at] " + "example" * 10 + " [dot] com"),
+    ("email", "jo at " + "mail dot " * 10 + "example dot com"),
+    ("email", "jo  at  example  dot  com"),
+    ("email", "jo ( dot ) b.c [at]\r\nexample\tdot\norg"),
+    ("phone", "plus three, two, four, seven, zero, one,\ntwo,  three, four, five, six"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "１９２。０。２。１７"),
@@ -106,7 +112,7 @@ def test_a_plain_identifier_is_not_found_again_or_widened():
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*"ab.- ", *SPOKEN]), min_size=6).map("".join))
+@given(st.lists(st.sampled_from([*"ab.- ,\n", *SPOKEN]), min_size=6).map("".join))
 def test_alignments_keep_order_and_the_shortcut_skips_no_rewrite(text):
     plain = Rewriting(text)
     spans = [plain.source_span(at, at + 1) for at in range(len(plain.text))]
@@ -114,12 +120,14 @@ def test_alignments_keep_order_and_the_shortcut_skips_no_rewrite(text):
     assert plain.text == text or pc.match_substring_regex(pa.scalar(text), MAY_BE_DISGUISED).as_py()
 
 
+@pytest.mark.parametrize("lead", ["", "one ", "jo at b"])
 @pytest.mark.parametrize(
-    "unit", ["a", "7", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]", "b at b dot "]
+    "unit",
+    [*"a7 ,", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]", "b at b dot ", "at dot dot "],
 )
-def test_long_runs_take_linear_time(unit):
+def test_long_runs_take_linear_time(lead, unit):
     started = time.process_time()
-    pii.find_spans(unit * 100_000 + " jo@example.org")
+    pii.find_spans(lead + unit * 100_000 + "1 2 3 jo@example.org")
     assert time.process_time() - started < 10
 
 
