@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from newsdesk.graph.components import connected_components
 from newsdesk.llm import token_groups
 from newsdesk.llm.arrays import list_column, offsets_of, ranges
-from newsdesk.llm.shards import SHARD_BYTES, Sharding, per_shard
+from newsdesk.llm.shards import CENSUS, SHARD_BYTES, Sharding, per_shard
 from newsdesk.llm.token_groups import Group, find_links, summarize_links
 from newsdesk.llm.words import Words, repeats_within_text
 from newsdesk.operators.lookup import BYTES_PER_FIELD, Lookup, by_shuffle
@@ -161,7 +161,7 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
 
     def describe_sets(shard: pa.Table, answers: pa.Table) -> pa.Table:
         texts, hashes = shingles(shard)
-        holders = sharding.occurrences(hashes, answers)
+        holders = sharding.outcome(CENSUS, sharding.tally(hashes), answers)["counts"]
         sizes = np.bincount(texts, minlength=shard.num_rows)
         least_overlap = -(-sizes * ratio.numerator // ratio.denominator)
         n_shared = np.bincount(texts[holders > 1], minlength=shard.num_rows)
@@ -194,7 +194,7 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
         .agg(F.collect_set("text").alias("texts"))
         .select("shard", F.explode_outer("texts").alias("text"))
     )
-    answers = sharding.census(shards, lambda shard: shingles(shard)[1])
+    answers = sharding.ask(CENSUS, shards, lambda shard: sharding.tally(shingles(shard)[1]))
     sets = per_shard(shards.select("*", _text_id()), answers, describe_sets, _SETS_SCHEMA)
     return sets.withColumn("node", F.monotonically_increasing_id())
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.llm.arrays import covered, offsets_of, spans_within, starts_run
-from newsdesk.llm.shards import SHARD_BYTES, Sharding, parcel_schema, parcels, per_shard, unpack
+from newsdesk.llm.shards import CENSUS, SHARD_BYTES, Entries, Poll, Sharding, per_shard
 from newsdesk.llm.words import Words, repeats_within_text, scramble
 from newsdesk.operators.lookup import by_shuffle
 from newsdesk.session import task_count
@@ -46,7 +46,8 @@ def remove_repeated_phrases(
 
     A null text has no words and comes back empty. Repeats within a document stay, and so do those
     between rows with equal ids. A row without an id neither loses words nor takes any from others.
-    Other columns are ignored. The two sizes change the cost but no result.
+    Other columns are ignored, and an empty table gives no rows. A text longer than a shard stays
+    whole, and needs about 40 times its size in its task. The two sizes change no result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -68,28 +69,26 @@ def _suspect_stretches(shards: DataFrame, sharding: Sharding, window: int) -> Da
     """``shard, stretch, doc_id, text``: runs of windows whose seeds another row has too."""
     seed_words = (window + 1) // 2
 
-    def seeds_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def named(shard: pa.Table) -> pa.Table:
+        return shard.filter(shard["doc_id"].is_valid())
+
+    def seeds_of(words: Words) -> tuple[Entries, np.ndarray]:
+        """An entry for each run of windows with one seed, and the entry of each window."""
         texts, firsts = words.windows(window)
         least = words.ngram_hashes(seed_words)
         for _ in range(window - seed_words):
             least = np.minimum(least[:-1], least[1:])
-        return texts, firsts, least[firsts]
-
-    def distinct_seeds(shard: pa.Table) -> np.ndarray:
-        texts, _, seeds = seeds_of(Words(shard["text"]))
-        changes = starts_run(seeds) | starts_run(texts)
-        distinct, _ = repeats_within_text(texts[changes], seeds[changes])
-        return scramble(seeds[changes][distinct])
+        changes = starts_run(least[firsts]) | starts_run(texts)
+        seeds = least[firsts[changes]]
+        distinct, _ = repeats_within_text(texts[changes], seeds)
+        return sharding.tally(scramble(seeds), distinct), np.cumsum(changes) - 1
 
     def cut_stretches(shard: pa.Table, answers: pa.Table) -> pa.Table:
         # The order makes a repeated task number the stretches as the first attempt did.
-        order = [("doc_id", "ascending"), ("text", "ascending")]
-        shard = shard.filter(shard["doc_id"].is_valid()).sort_by(order)
+        shard = named(shard).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         words = Words(shard["text"])
-        texts, firsts, seeds = seeds_of(words)
-        changes = starts_run(seeds)
-        recurs = sharding.occurrences(scramble(seeds[changes]), answers) > 1
-        suspect = recurs[np.cumsum(changes) - 1]
+        (texts, firsts), (seeds, seed_of) = words.windows(window), seeds_of(words)
+        suspect = sharding.outcome(CENSUS, seeds, answers)["counts"][seed_of] > 1
         texts, firsts = texts[suspect], firsts[suspect]
         opens = starts_run(firsts - np.arange(len(firsts))) | starts_run(texts)
         stream, spaces = words.spaced()
@@ -99,7 +98,7 @@ def _suspect_stretches(shards: DataFrame, sharding: Sharding, window: int) -> Da
         numbers = pa.array(np.arange(len(stretches)))
         return owners.append_column("stretch", numbers).append_column("text", stretches)
 
-    answers = sharding.census(shards, distinct_seeds)
+    answers = sharding.ask(CENSUS, shards, lambda shard: seeds_of(Words(named(shard)["text"]))[0])
     # A join filters nullable keys, and would then not share this step with its other readers.
     schema = "shard int not null, doc_id long, stretch long not null, text binary"
     return per_shard(shards, answers, cut_stretches, schema)
@@ -129,24 +128,26 @@ def _recurring_phrases(stretches: DataFrame, sharding: Sharding, window: int) ->
     Windows are told apart by their bucket and an independent 64-bit hash, so the chance that one is
     traced to the wrong source is about one in 10^13 at any size of the corpus.
     """
+    poll = Poll(("doc_ids", "sources", "places"), ("sources", "places"), _first_occurrences)
 
-    def post_windows(shard: pa.Table) -> pa.Table:
+    def windows_of(shard: pa.Table) -> tuple[_Windows, Entries]:
         found = _Windows(shard, window)
         sent = found.distinct
-        buckets = sharding.bucket_of(found.words.ngram_hashes(window, seed=1)[found.firsts[sent]])
-        contents = {"keys": found.keys, "doc_ids": found.doc_ids, "places": found.places}
-        contents = {name: values[sent] for name, values in contents.items()}
-        return parcels(shard, "shard", "bucket", buckets, contents)
-
-    def name_phrases(shard: pa.Table, traced: pa.Table) -> pa.Table:
-        return _phrases_wanted(_Windows(shard, window), shard["shard"][0].as_py(), traced)
-
-    traced = (
-        stretches.groupBy("shard")
-        .applyInArrow(post_windows, parcel_schema("keys", "doc_ids", "places"))
-        .groupBy("bucket")
-        .applyInArrow(_trace_windows, parcel_schema("places", "sources", "source_places"))
-    )
+        other_hashes = found.words.ngram_hashes(window, seed=1)[found.firsts[sent]]
+        return found, {
+            "keys": found.keys[sent],
+            "buckets": sharding.bucket_of(other_hashes),
+            "doc_ids": found.doc_ids[sent],
+            "sources": np.full(len(sent), shard["shard"][0].as_py()),
+            "places": found.places[sent],
+        }
+
+    def name_phrases(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        found, entries = windows_of(shard)
+        traced = sharding.outcome(poll, entries, answers)
+        return _phrases_wanted(found, shard["shard"][0].as_py(), traced)
+
+    traced = sharding.ask(poll, stretches, lambda shard: windows_of(shard)[1])
     schema = "shard int, source int, stretch long, start long, n_bytes long"
     return _read_phrases(per_shard(stretches, traced, name_phrases, schema), stretches)
 
@@ -169,24 +170,16 @@ def _read_phrases(wanted: DataFrame, stretches: DataFrame) -> DataFrame:
     )
 
 
-def _trace_windows(received: pa.Table) -> pa.Table:
-    """Tell the shards that hold a window, other than the first, where it occurs first."""
-    keys = unpack(received, "keys")
-    order = np.lexsort([unpack(received, "doc_ids"), keys])
-    opens = starts_run(keys[order])
-    sources = np.empty(len(keys), np.int64)
-    sources[order] = order[opens][np.cumsum(opens) - 1]
-    later = np.flatnonzero(sources != np.arange(len(keys)))
-    shards, places = unpack(received, "shard"), unpack(received, "places")
-    contents = {
-        "places": places[later],
-        "sources": shards[sources[later]],
-        "source_places": places[sources[later]],
-    }
-    return parcels(received, "bucket", "shard", shards[later], contents)
-
-
-def _phrases_wanted(found: _Windows, shard: int, traced: pa.Table) -> pa.Table:
+def _first_occurrences(values: Entries, firsts: np.ndarray) -> Entries:
+    """Of the entries for each window, one with the smallest ``doc_id``."""
+    ids = values["doc_ids"]
+    least = np.repeat(np.minimum.reduceat(ids, firsts), np.diff(firsts, append=len(ids)))
+    earliest = np.flatnonzero(ids == least)
+    chosen = earliest[np.searchsorted(earliest, firsts)]
+    return {name: column[chosen] for name, column in values.items()}
+
+
+def _phrases_wanted(found: _Windows, shard: int, traced: Entries) -> pa.Table:
     """Join a shard's recurring windows into phrases, each named by where it occurs first.
 
     A phrase ends wherever any of its occurrences in the shard stops following the source. So every
@@ -195,9 +188,8 @@ def _phrases_wanted(found: _Windows, shard: int, traced: pa.Table) -> pa.Table:
     sources, places = np.full(len(found.keys), shard, np.int32), found.places.copy()
     is_wanted = np.zeros(len(found.keys), bool)
     is_wanted[found.earliest[found.doc_ids > found.doc_ids[found.earliest]]] = True
-    told = np.searchsorted(found.places, unpack(traced, "places"))
-    sources[told], places[told] = unpack(traced, "sources"), unpack(traced, "source_places")
-    is_wanted[told] = True
+    sources[found.distinct], places[found.distinct] = traced["sources"], traced["places"]
+    is_wanted[sources != shard] = True
 
     kinds = found.earliest
     breaks = starts_run(found.places >> _PLACE_BITS) | starts_run(is_wanted[kinds])

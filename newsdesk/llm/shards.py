@@ -1,8 +1,12 @@
 """Corpus-wide questions about n-grams, without a shuffled row for each of them.
 
 Texts are dealt to *shards* of a few megabytes and n-gram hashes to *buckets*. Both numbers grow
-with the corpus, so either fits in a task. A shard sums up its own hashes and sends each bucket one
-*parcel*, a row of arrays. However common an n-gram is, its bucket hears of it once per shard.
+with the corpus, so either fits in a task. A shard merges its own entries by key and sends them on
+in *parcels*, which are rows of arrays. The buckets merge what they get, and answers go back.
+
+No task sends more than ``MAX_FAN_OUT`` parcels, so parcels stay full at any size. Where there are
+more buckets than that, *relays* stand in between, and each merges the entries of some shards for a
+range of buckets. However common an n-gram is, a task thus hears of it a bounded number of times.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,71 +22,155 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import releasing_memory, starts_run
+from newsdesk.llm.arrays import offsets_of, ranges, releasing_memory, starts_run
 from newsdesk.session import task_count
 
 SHARD_BYTES = 4 * 1024 * 1024
+MAX_FAN_OUT = 4096
 
 _SHARDS_PER_BUCKET = 3
 _TAG_BITS = 32
 _NUMBER = np.dtype("<i8")
 
+Entries = dict[str, np.ndarray]
+"""Arrays of 64-bit numbers: each entry's key in ``keys``, its bucket in ``buckets``, and values."""
+
+
+@dataclass(frozen=True)
+class Poll:
+    """The values that are ``sent`` with each key, and those of them that are ``returned``.
+
+    ``merge`` takes values in the order of their keys and where each key starts, and gives one set
+    of values per key. Merging in steps must give the same as merging at once.
+    """
+
+    sent: tuple[str, ...]
+    returned: tuple[str, ...]
+    merge: Callable[[Entries, np.ndarray], Entries]
+
+    def merged(self, entries: Entries) -> tuple[Entries, np.ndarray]:
+        """One entry per key and bucket, and for each given entry the place of its merged one."""
+        order = np.argsort(entries["keys"])
+        keys, buckets = entries["keys"][order], entries["buckets"][order]
+        opens = starts_run(keys) | starts_run(buckets)
+        firsts, places = np.flatnonzero(opens), np.empty_like(order)
+        places[order] = np.cumsum(opens) - 1
+        values = self.merge({name: entries[name][order] for name in self.sent}, firsts)
+        return {"keys": keys[firsts], "buckets": buckets[firsts], **values}, places
+
+
+def _sum_counts(values: Entries, firsts: np.ndarray) -> Entries:
+    return {"counts": np.add.reduceat(values["counts"], firsts)}
+
+
+CENSUS = Poll(("counts",), ("counts",), _sum_counts)
+
 
 @dataclass(frozen=True)
 class Sharding:
-    n_shards: int
+    """A bucket's number has ``n_hops`` digits in base ``fan_out``, and each hop settles one."""
+
     n_buckets: int
+    n_hops: int
+    fan_out: int
 
     @classmethod
     def plan(cls, docs: DataFrame, n_bytes: int, shard_bytes: int) -> Sharding:
         """Enough shards for ``n_bytes`` of text, and for every task to have some."""
         needed = math.ceil(n_bytes / shard_bytes / _SHARDS_PER_BUCKET)
         n_buckets = max(needed, task_count(docs.sparkSession))
-        return cls(n_buckets * _SHARDS_PER_BUCKET, n_buckets)
+        n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_buckets)
+        return cls(n_buckets, n_hops, next(n for n in count(1) if n**n_hops >= n_buckets))
 
     def shard_of(self, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(self.n_shards)).cast("int").alias("shard")
+        n_shards = F.lit(self.n_buckets * _SHARDS_PER_BUCKET)
+        return F.pmod(F.xxhash64(*columns), n_shards).cast("int").alias("shard")
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> _TAG_BITS) * np.uint64(self.n_buckets) >> _TAG_BITS
+        return ((hashes >> _TAG_BITS) * np.uint64(self.n_buckets) >> _TAG_BITS).view(np.int64)
+
+    def tally(self, hashes: np.ndarray, counts: np.ndarray | int = 1) -> Entries:
+        """Entries for the ``CENSUS``, which tells how often the corpus holds each hash.
+
+        Only its bucket and 32 bits of a hash travel. Hashes that agree in those are counted
+        together, so a count may be too high but is never too low.
+        """
+        buckets = self.bucket_of(hashes)
+        keys = buckets << _TAG_BITS | hashes.astype(np.uint32)
+        return {"keys": keys, "buckets": buckets, "counts": np.full(len(keys), counts, np.int64)}
 
-    def census(self, rows: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Tell every shard which of its hashes occur more than once in the corpus, and how often.
+    def ask(
+        self, poll: Poll, rows: DataFrame, entries_of: Callable[[pa.Table], Entries]
+    ) -> DataFrame:
+        """Merge the entries of all shards, and tell each shard which of its own that changed.
 
-        ``rows`` have a ``shard`` column, and ``hashes_of`` lists the hashes of one shard. Only 32
-        bits of a hash travel. Hashes of one bucket that agree in those are counted together, so a
-        count may be too high but is never too low. Read the answers with :meth:`occurrences`.
+        ``rows`` have a ``shard`` column. Read a shard's answers with :meth:`outcome`.
         """
 
         @releasing_memory
-        def count_in_shard(shard: pa.Table) -> pa.Table:
-            keys, counts = np.unique(self._short(hashes_of(shard)), return_counts=True)
-            contents = {"tags": keys.astype(np.uint32), "counts": counts}
-            return parcels(shard, "shard", "bucket", keys >> _TAG_BITS, contents)
+        def post(shard: pa.Table) -> pa.Table:
+            return self._forward(poll, entries_of(shard), shard["shard"][0].as_py(), hop=1)
+
+        sent = rows.groupBy("shard").applyInArrow(post, _schema(self._carried(poll, hop=1)))
+        return self._answers(poll, sent, hop=1).withColumnRenamed("receiver", "shard")
+
+    def outcome(self, poll: Poll, entries: Entries, answers: pa.Table, hop: int = 1) -> Entries:
+        """The corpus-wide values for each of the ``entries`` that a shard or relay sent."""
+        merged, places = poll.merged(entries)
+        if answers.num_rows:
+            digits = self._digits(merged["buckets"], hop)
+            starts = offsets_of(np.bincount(digits))[answers["sender"].to_numpy() % self.fan_out]
+            in_parcels = np.repeat(starts, _sizes(answers)) + _unpack(answers, "entry_numbers")
+            changed = np.argsort(digits, kind="stable")[in_parcels]
+            for name in poll.returned:
+                merged[name][changed] = _unpack(answers, name)
+        return {name: merged[name][places] for name in poll.returned}
+
+    def _answers(self, poll: Poll, parcels: DataFrame, hop: int) -> DataFrame:
+        """What the receivers of one hop send back, once those of all further hops have answered."""
+
+        def opened(received: pa.Table) -> Entries:
+            entries = {name: _unpack(received, name) for name in self._carried(poll, hop)}
+            return {"buckets": np.zeros(len(entries["keys"]), np.int8), **entries}
+
+        @releasing_memory
+        def relay(received: pa.Table) -> pa.Table:
+            entries = opened(received.sort_by("sender"))
+            return self._forward(poll, entries, received["receiver"][0].as_py(), hop + 1)
 
         @releasing_memory
-        def count_in_bucket(received: pa.Table) -> pa.Table:
-            tags = unpack(received, "tags")
-            order = np.argsort(tags)
-            firsts = np.flatnonzero(starts_run(tags[order]))
-            totals = np.add.reduceat(unpack(received, "counts")[order], firsts)
-            totals = np.repeat(totals, np.diff(firsts, append=len(tags)))
-            told = order[totals > 1]
-            contents = {"tags": tags[told], "counts": totals[totals > 1]}
-            return parcels(received, "bucket", "shard", unpack(received, "shard")[told], contents)
-
-        schema = parcel_schema("tags", "counts")
-        sent = rows.groupBy("shard").applyInArrow(count_in_shard, schema)
-        return sent.groupBy("bucket").applyInArrow(count_in_bucket, schema)
-
-    def occurrences(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The corpus-wide count of each of a shard's hashes, from its part of the census."""
-        known = unpack(answers, "bucket") << _TAG_BITS | unpack(answers, "tags")
-        found = pc.index_in(self._short(hashes), pa.array(known.view(np.uint64)))
-        return pa.array(unpack(answers, "counts")).take(found).fill_null(1).to_numpy()
-
-    def _short(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bucket_of(hashes) << _TAG_BITS | hashes.astype(np.uint32)
+        def reply(received: pa.Table, answers: pa.Table) -> pa.Table:
+            received = received.sort_by("sender")
+            entries, sizes = opened(received), _sizes(received)
+            final = self.outcome(poll, entries, answers, hop + 1)
+            told = np.flatnonzero(np.any([final[name] != entries[name] for name in final], axis=0))
+            contents = {"entry_numbers": ranges(np.zeros_like(sizes), sizes), **final}
+            askers = np.repeat(received["sender"].to_numpy(), sizes)[told]
+            own = received["receiver"][0].as_py()
+            return _pack(own, askers, {name: values[told] for name, values in contents.items()})
+
+        received, schema = parcels.groupBy("receiver"), _schema(("entry_numbers", *poll.returned))
+        if hop == self.n_hops:
+            return received.applyInArrow(lambda last: reply(last, last[:0]), schema)
+        relayed = received.applyInArrow(relay, _schema(self._carried(poll, hop + 1)))
+        further = self._answers(poll, relayed, hop + 1).groupBy("receiver")
+        return received.cogroup(further).applyInArrow(reply, schema)
+
+    def _forward(self, poll: Poll, entries: Entries, sender: int, hop: int) -> pa.Table:
+        """A receiver's number is that of its group of senders, and then the digits settled."""
+        merged, _ = poll.merged(entries)
+        digits, n_ranges = self._digits(merged["buckets"], hop), self.fan_out ** (hop - 1)
+        order = np.argsort(digits, kind="stable")
+        group, settled = divmod(sender // _SHARDS_PER_BUCKET if hop == 1 else sender, n_ranges)
+        first = (group // self.fan_out * n_ranges + settled) * self.fan_out
+        contents = {name: merged[name][order] for name in self._carried(poll, hop)}
+        return _pack(sender, first + digits[order].astype(np.int32), contents)
+
+    def _digits(self, buckets: np.ndarray, hop: int) -> np.ndarray:
+        return (buckets // self.fan_out ** (self.n_hops - hop) % self.fan_out).astype(np.uint16)
+
+    def _carried(self, poll: Poll, hop: int) -> tuple[str, ...]:
+        return ("keys", *poll.sent) if hop == self.n_hops else ("keys", "buckets", *poll.sent)
 
 
 def per_shard(
@@ -93,44 +181,38 @@ def per_shard(
     return together.applyInArrow(releasing_memory(work), schema)
 
 
-def parcels(
-    group: pa.Table,
-    sender: str,
-    receiver: str,
-    addresses: np.ndarray,
-    contents: dict[str, np.ndarray],
-) -> pa.Table:
-    """One row per distinct address, with the sending group's number and its share of each array.
+def _pack(sender: int, receivers: np.ndarray, contents: Entries) -> pa.Table:
+    """One parcel for each run of equal ``receivers``, with its share of each array.
 
     A share holds the first bytes of all its numbers, then their second bytes, and so on. The
     shuffle's compression then removes the high bytes, which are mostly alike.
     """
-    order = np.argsort(addresses, kind="stable")
-    firsts = np.flatnonzero(starts_run(addresses[order]))
-    spans = list(pairwise([*firsts.tolist(), len(order)]))
+    firsts = np.flatnonzero(starts_run(receivers))
+    spans = list(pairwise([*firsts.tolist(), len(receivers)]))
 
     def shares(values: np.ndarray) -> pa.Array:
-        planes = values[order].astype(_NUMBER).view(np.uint8).reshape(-1, _NUMBER.itemsize).T
+        planes = values.astype(_NUMBER, copy=False).view(np.uint8).reshape(-1, _NUMBER.itemsize).T
         return pa.array([planes[:, low:high].tobytes() for low, high in spans], pa.binary())
 
     return pa.table(
         {
-            sender: pa.repeat(group[sender][0], len(firsts)),
-            receiver: addresses[order[firsts]].astype(np.int32),
+            "sender": np.full(len(firsts), sender, np.int32),
+            "receiver": receivers[firsts],
             **{name: shares(values) for name, values in contents.items()},
         }
     )
 
 
-def parcel_schema(*contents: str) -> str:
-    return ", ".join(["shard int", "bucket int", *(f"{name} binary" for name in contents)])
-
-
-def unpack(received: pa.Table, column: str) -> np.ndarray:
-    """One of the arrays of all parcels together, or each item's ``shard`` or ``bucket``."""
-    if column in ("shard", "bucket"):
-        n_bytes = pc.binary_length(received.columns[-1]).to_numpy()
-        return np.repeat(received[column].to_numpy().astype(_NUMBER), n_bytes // _NUMBER.itemsize)
-    shares = (np.frombuffer(share, np.uint8) for share in [b"", *received[column].to_pylist()])
+def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
+    """One of the arrays of all parcels together."""
+    shares = (np.frombuffer(share, np.uint8) for share in [b"", *parcels[name].to_pylist()])
     planes = np.hstack([share.reshape(_NUMBER.itemsize, -1) for share in shares])
     return planes.T.ravel().view(_NUMBER)
+
+
+def _sizes(parcels: pa.Table) -> np.ndarray:
+    return pc.binary_length(parcels.columns[-1]).to_numpy() // _NUMBER.itemsize
+
+
+def _schema(contents: tuple[str, ...]) -> str:
+    return ", ".join(["sender int", "receiver int", *(f"{name} binary" for name in contents)])

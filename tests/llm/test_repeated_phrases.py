@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from newsdesk.llm import shards
 from newsdesk.llm.repeated_phrases import remove_repeated_phrases
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
 
@@ -36,7 +37,8 @@ def quotations():
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 5000, "automaton_bytes": 20_000}])
-def test_the_result_equals_brute_force_however_it_is_sharded(spark, sizes):
+def test_the_result_equals_brute_force_however_it_is_sharded(spark, monkeypatch, sizes):
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", 6 if sizes else shards.MAX_FAN_OUT)
     rows = quotations() + odd_rows()
     assert bag(remove_repeated_phrases(documents(spark, rows), **sizes)) == brute_force(rows)
 
