@@ -23,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.graph.components import connected_components
@@ -63,20 +63,23 @@ class JaccardSettings:
 
 
 def near_duplicate_components(
-    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), count_links: bool = False
 ) -> DataFrame:
-    """Give ``doc_id, n_shingles, component_id, n_links`` for every row of ``doc_id, text``.
+    """Give ``doc_id, n_shingles, component_id, has_link`` for every row of ``doc_id, text``.
 
     A document's set holds its distinct shingles, with A to Z in lower case; a text with too few
-    words is one shingle. ``component_id`` is the smallest id that links lead to, its own included,
-    and ``n_links`` counts the rows that it links with directly.
+    words is one shingle. ``component_id`` is the smallest id that links lead to, its own included.
+    A crowd of near copies costs in proportion to its size. With ``count_links`` the last column is
+    ``n_links``, the number of rows linked directly, and a crowd costs the square of its size.
 
     A null or wordless text has an empty set and links with nothing. Repeated rows are copies of one
     another. A row without an id links like any other but never names a component, which is null if
-    none of its rows has an id. Other columns are ignored.
+    none of its rows has an id. Other columns are ignored, and an empty table gives no rows. A text
+    longer than a shard stays whole, and needs about 40 times its size in its task.
     """
-    return _classify(docs, settings, _all_links).select(
-        "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links"
+    links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("has_link")
+    return _classify(docs, settings, _all_links if count_links else _connecting_links).select(
+        "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), links
     )
 
 
@@ -86,7 +89,7 @@ def drop_near_duplicates(
     """Keep one row of every component, the one with the smallest id, with all its columns.
 
     Of rows that agree in id and text, the first in column order stays. Wordless rows all stay.
-    The components are those of :func:`near_duplicate_components`, but found without counting links.
+    The components are those of :func:`near_duplicate_components`.
     """
     own, keeper = _row_key("doc_id", "text_id"), _row_key("keeper.doc_id", "keeper.text_id")
     disputed = materialize(
@@ -258,29 +261,24 @@ def _groups(sets: DataFrame, places: Lookup) -> DataFrame:
 def _candidate_pairs(groups: DataFrame, settings: JaccardSettings) -> DataFrame:
     """``queries_id, group_id`` of groups that share a prefix token and fit in size, once each.
 
-    A token's groups are cut into blocks by family, and a group asks for whole blocks. So the pairs
-    of a common token are formed in many tasks, and those inside a family are never formed.
+    A token's groups are counted and then hashed to blocks, family by family, and a group asks for
+    whole blocks. So no task gets all groups of a common token, and no pair inside a family forms.
     """
     token = F.explode("prefixes").alias("token")
-    of_token = Window.partitionBy("token")
-    rank = F.row_number().over(of_token.orderBy("family", "group_id"))
-    columns = materialize(
-        groups.select("group_id", "family", "smallest", "largest", token)
-        .withColumns({"rank": rank, "n_groups": F.count("*").over(of_token)})
-        .where("n_groups > 1")
-        .withColumn("block", F.floor(F.col("rank") / settings.group_members))
-        .drop("n_groups")
-    )
-    block = ["token", "family", "block"]
-    blocks = columns.groupBy(block).agg(F.max("rank").alias("last_rank"))
+    columns = groups.select("group_id", "family", "smallest", "largest", token)
+    shared = Lookup.of(columns.groupBy("token").count().where("count > 1").select("token"))
+    columns = materialize(shared.join_to(columns, ["token"], "left_semi"))
+    n_blocks = F.ceil(F.count("*") / settings.group_members).alias("n_blocks")
+    blocks = Lookup.of(columns.groupBy("token", "family").agg(n_blocks))
+    own_block = F.pmod(F.xxhash64("group_id"), "n_blocks")
+    asked = blocks.join_to(columns, ["token", "family"]).withColumn("block", own_block)
     num, den = settings.ratio.numerator, settings.ratio.denominator
     return (
-        columns.select("token", F.struct("*").alias("q"))
-        .join(by_shuffle(blocks), "token")
-        .where("q.rank < last_rank")
+        blocks.join_to(columns.select("token", F.struct("*").alias("q")), ["token"])
         .where((F.col("q.family") != F.col("family")) | (F.col("family") == _NO_FAMILY))
-        .join(by_shuffle(columns), block)
-        .where("q.rank < rank")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .join(by_shuffle(asked), ["token", "family", "block"])
+        .where("q.group_id < group_id")
         .where(F.col("q.largest") * den >= F.col("smallest") * num)
         .where(F.col("largest") * den >= F.col("q.smallest") * num)
         .select(F.col("q.group_id").alias("queries_id"), "group_id")

@@ -22,5 +22,5 @@ reached AS (
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE row_no = texts.row_no) AS n_shingles,
        (SELECT min(doc_id) FROM reached WHERE row_no = texts.row_no) AS component_id,
-       (SELECT count(*) FROM links WHERE row_no = texts.row_no) AS n_links
+       row_no IN (SELECT row_no FROM links) AS has_link
 FROM texts

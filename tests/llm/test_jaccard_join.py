@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from newsdesk.llm import jaccard_join
+from newsdesk.llm import jaccard_join, shards
 from newsdesk.llm.jaccard_join import (
     JaccardSettings,
     drop_near_duplicates,
@@ -16,6 +17,8 @@ from newsdesk.llm.token_groups import Group, find_links
 from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, words_of
 
+with_link_counts = partial(near_duplicate_components, count_links=True)
+
 
 def brute_force(rows, size=5, percent=80):
     sets = []
@@ -49,13 +52,14 @@ def families():
 
 def test_components_and_link_counts_equal_brute_force(spark):
     rows = families() + odd_rows()
-    assert bag(near_duplicate_components(documents(spark, rows))) == brute_force(rows)
+    assert bag(with_link_counts(documents(spark, rows))) == brute_force(rows)
 
 
-def test_tiny_groups_and_shards_without_broadcasts_change_nothing(spark, configure):
+def test_tiny_groups_and_shards_without_broadcasts_change_nothing(spark, configure, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", 6)
     configure({BROADCAST_LIMIT_SETTING: "-1"})
     settings = JaccardSettings(group_members=4, group_tokens=300, shard_bytes=1500)
-    found = near_duplicate_components(documents(spark, families()), settings)
+    found = with_link_counts(documents(spark, families()), settings)
     assert bag(found) == brute_force(families())
 
 
@@ -63,7 +67,7 @@ def test_a_vocabulary_so_small_that_every_token_is_common(spark):
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("abcde", k=draw.randrange(14)))) for n in range(250)]
     settings = JaccardSettings(shingle_words=2, threshold=0.6, group_members=16)
-    found = near_duplicate_components(documents(spark, rows), settings)
+    found = with_link_counts(documents(spark, rows), settings)
     assert bag(found) == brute_force(rows, size=2, percent=60)
 
 
@@ -76,7 +80,7 @@ def test_many_texts_that_differ_in_one_word_of_their_own_form_one_set(spark, mon
 
     monkeypatch.setattr(jaccard_join, "_links", measuring)
     rows = [(n, f"{prose('form', 60)} number{n}") for n in range(3000)]
-    found = near_duplicate_components(documents(spark, rows))
+    found = with_link_counts(documents(spark, rows))
     assert bag(found, "component_id", "n_links") == {(0, 2999): 3000} and sizes == [1]
 
 
@@ -85,7 +89,7 @@ def test_exactly_four_fifths_links_and_just_under_does_not(spark):
         return " ".join(f"{word}{n}" for n in range(n_shingles + 4))
 
     texts = [counting("a", 100), counting("a", 80), counting("b", 100), counting("b", 79)]
-    found = near_duplicate_components(documents(spark, list(enumerate(texts))))
+    found = with_link_counts(documents(spark, list(enumerate(texts))))
     assert dict(bag(found, "doc_id", "component_id").keys()) == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
@@ -105,13 +109,13 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     )
 
 
-def test_dropping_keeps_what_brute_force_keeps_when_families_span_many_groups(spark):
+def test_uncounted_components_equal_brute_force_when_families_span_many_groups(spark):
     rows = families()
-    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(group_members=4))
-    assert bag(kept, "doc_id") == {(least,): 1 for _, _, least, _ in brute_force(rows)}
+    found = near_duplicate_components(documents(spark, rows), JaccardSettings(group_members=4))
+    assert bag(found) == {(*row[:3], row[3] > 0): 1 for row in brute_force(rows)}
 
 
-def test_dropping_does_not_compare_all_groups_of_a_crowd_with_each_other(spark, monkeypatch):
+def test_the_group_pairs_of_a_crowd_grow_with_its_size_and_not_with_the_square(spark, monkeypatch):
     n_pairs, links = [], jaccard_join._links
 
     def counting(groups, within, pairs, threshold):
@@ -120,8 +124,8 @@ def test_dropping_does_not_compare_all_groups_of_a_crowd_with_each_other(spark,
 
     monkeypatch.setattr(jaccard_join, "_links", counting)
     rows = [(n, f"from{n % 40} {prose('form', 200)} to{n // 40}") for n in range(1600)]
-    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(group_members=16))
-    assert bag(kept, "doc_id") == {(0,): 1}
+    found = near_duplicate_components(documents(spark, rows), JaccardSettings(group_members=16))
+    assert bag(found, "component_id", "has_link") == {(0, True): len(rows)}
     assert sum(n_pairs) < 2 * len(rows) / 16
 
 
