@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newsdesk.llm.arrays import binary_column, ranges, text_spans
 from newsdesk.llm.cutting_stock import Plan, plan_bins
@@ -25,14 +26,38 @@ SEQUENCE_TOKENS = 4096
 LENGTH_CLASSES = 512
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    pad_id: int = 0,
+    capacity: int = SEQUENCE_TOKENS,
+) -> DataFrame:
+    """Cut, place and assemble: from ``doc_id, text`` to training sequences.
+
+    ``id_bytes`` tells how wide the ids are, which is no more than the vocabulary needs. With 16
+    bits they take about the room of the text, and are stored once and shuffled twice.
+    """
+    vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab()
+    id_type = np.dtype("<u2") if max(*vocabulary.values(), end_id, pad_id) < 2**16 else ID_TYPE
+    placed = place_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity, id_type), capacity)
+    sequences = assemble_sequences(placed, pad_id, capacity, id_type)
+    return sequences.withColumn("id_bytes", F.lit(id_type.itemsize))
+
+
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Tokenize ``doc_id, text`` into ``doc_id, start, length, doc_tokens, ids``.
 
-    A document's ids, closed by ``end_id``, are cut every ``capacity``. ``ids`` holds little-endian
-    32-bit numbers. A null or empty text is its end id alone. Every row is a document of its own,
-    also if its id is null or repeated. Other columns are ignored.
+    A document's ids, closed by ``end_id``, are cut every ``capacity``. ``ids`` holds numbers of
+    ``id_type``. A null or empty text is its end id alone, and a long one is tokenized whole in its
+    task. Every row is a document of its own, also if its id is null or repeated. Other columns are
+    ignored.
     """
     encoder = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
 
@@ -50,7 +75,7 @@ def cut_pieces(
                         "start": starts,
                         "length": np.diff(cuts),
                         "doc_tokens": np.diff(bounds)[owners],
-                        "ids": binary_column(ids, cuts),
+                        "ids": binary_column(ids.astype(id_type, copy=False), cuts),
                     }
                 )
 
@@ -97,27 +122,28 @@ def place_pieces(
 
 
 def assemble_sequences(
-    placed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS
+    placed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS, id_type: np.dtype = ID_TYPE
 ) -> DataFrame:
-    """Join placed pieces into ``sequence_id, n_tokens, offsets, doc_ids, ids``.
+    """Join placed pieces into ``sequence_id, n_tokens, offsets, doc_ids, starts, ids``.
 
     ``ids`` is padded to ``capacity``, unless ``n_tokens`` is a power of two. ``offsets`` tells
-    where each piece starts, for attention masks.
+    where each piece starts, for attention masks, and ``starts`` where it does in its document.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
     n_tokens = F.col("n_tokens")
     n_padded = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padding = F.lit(np.array(pad_id, id_type).tobytes())
     return (
         placed.groupBy("sequence_id")
-        .agg(F.sum("length").alias("n_tokens"), parts)
+        .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
         .select(
             "sequence_id",
             "n_tokens",
             F.col("parts.offset").alias("offsets"),
             F.col("parts.doc_id").alias("doc_ids"),
-            F.rpad(joined, (n_padded * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
+            F.col("parts.start").alias("starts"),
+            F.rpad(joined, (n_padded * id_type.itemsize).cast("int"), padding).alias("ids"),
         )
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from newsdesk.llm.embedding_dedup import near_duplicate_vectors
 from newsdesk.llm.jaccard_join import near_duplicate_components
 from newsdesk.llm.lexical_search import StratifiedIndex, write_index
 from newsdesk.llm.line_rules import LineRules
+from newsdesk.llm.neighbours import with_next
 from newsdesk.llm.periodic_runs import collapse_runs, most_repeated
 from newsdesk.llm.repeated_phrases import remove_repeated_phrases
 from newsdesk.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from newsdesk.llm.tokenizing import tokenizer_file
+from newsdesk.llm.winnowing import as_text, fingerprint_documents, likeness
 from newsdesk.operators.staging import materialize
 from newsdesk.session import work_folder
 from newsdesk.sources.dataset import read_table, spread
@@ -22,6 +26,9 @@ from newsdesk.sources.dataset import read_table, spread
 # The share of all tokens that each language should have in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING_END_ID = 2
+
 
 def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the languages get their target shares of tokens."""
@@ -99,6 +106,25 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_fingerprints(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each document's fingerprint against the next one's, and against that of an edited text.
+
+    ``edit`` makes that text from the document's own and the next. A null text is an empty one.
+    """
+    marks, edited_marks = F.col("fingerprint"), F.col("edited_marks")
+    pairs = with_next(docs.fillna({"text": ""}), fingerprint_documents)
+    edited = pairs.withColumn("edited", edit(F.col("text"), F.col("next.text")))
+    return fingerprint_documents(edited, "edited", "edited_marks").select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(marks).alias("fingerprint"),
+        as_text(edited_marks).alias("edited_fingerprint"),
+        likeness(marks, edited_marks).alias("near_edited"),
+        likeness(marks, F.col("next.fingerprint")).alias("near_next"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a ranker that never saw the labels of the held-out fifth."""
     docs, labels = _documents(spark, data_dir), training_labels(spark, data_dir)
@@ -123,7 +149,10 @@ def repeated_phrase_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
-    return packing_layout(read_table(spark, data_dir, DOCUMENTS))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    pieces = packing.cut_pieces(_documents(spark, data_dir), tokenizer, PACKING_END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,11 +190,9 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The place of each piece, with a checksum for its ids, so that those are never shuffled."""
-    pieces = packing.cut_pieces(spread(docs), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The training sequences that :func:`packed_pieces` lays out, with their token ids."""
+    return packing.pack_documents(spread(docs), tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
 def language_examples(docs: DataFrame) -> DataFrame:

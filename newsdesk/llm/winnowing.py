@@ -96,7 +96,7 @@ def fingerprint_documents(
     """Add, or replace, a column with the fingerprint of each whole text. Nothing is shuffled.
 
     Equal texts have equal fingerprints, and a null text has an empty one. All rows and other
-    columns stay.
+    columns stay, so an empty table stays empty. A text is held whole in its task, with its words.
     """
     return docs.withColumn(into, winnowing.fingerprint(F.col(text)))
 

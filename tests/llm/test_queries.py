@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from newsdesk.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from newsdesk.sources.dataset import read_table
 from newsdesk.sql_definitions import definition
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import odd_rows, prose, with_clashes, words_of
+from tests.llm.corpus import bag, odd_rows, prose, with_clashes, words_of
 
 WITH_SQL = ["warc_round_trip", "repeated_phrase_removal", "jaccard_components", "benchmark_matches"]
 WITHOUT_SQL = [
@@ -36,6 +37,16 @@ def write_dataset(spark, folder, rows):
     return str(folder)
 
 
+def pieces_in(sequences):
+    """``doc_id, start, length, ids_crc32`` of the pieces that stored sequences hold."""
+    pieces = Counter()
+    for row in sequences:
+        ids = np.frombuffer(row.ids, f"<u{row.id_bytes}")[: row.n_tokens].astype("<u4")
+        for doc_id, start, piece in zip(row.doc_ids, row.starts, np.split(ids, row.offsets[1:])):
+            pieces[doc_id, start, len(piece), zlib.crc32(piece)] += 1
+    return pieces
+
+
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):
     rows = [(n, prose(n % 20, 60)) for n in range(30)] + [(32, "more " * 200)] + odd_rows()
@@ -113,11 +124,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     words = Counter(row.lang for row in kept["mixing"] for _ in words_of(row.text))
     shares = {name: n_words / words.total() for name, n_words in words.items()}
     assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.05)
-    packed = Counter(row.doc_id for row in kept["packing"] if row.start == 0)
-    assert packed == Counter(row.doc_id for row in kept["mixing"])
+    spark.read.parquet(f"{tmp_path}/mixing").write.parquet(f"{tmp_path}/documents.parquet")
+    layout = queries.packed_pieces(spark, str(tmp_path))
+    assert pieces_in(kept["packing"]) == bag(layout, "doc_id", "start", "length", "ids_crc32")
 
 
 def test_the_pipeline_takes_odd_rows_and_none(spark, odd_dir, empty_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, odd_dir).collect()}
+    packed = {piece[0] for piece in pieces_in(corpus_pipeline.run(spark, odd_dir).collect())}
     assert packed & set(range(30)) == set(range(20)) and not packed & {909, 911}
     assert not corpus_pipeline.run(spark, empty_dir).count()

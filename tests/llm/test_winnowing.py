@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk.llm import neighbours
+from newsdesk.llm.queries import compare_fingerprints
 from newsdesk.llm.winnowing import WORD, Winnowing, fingerprint_documents, likeness, shared_marks
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
 def brute_force(word_hashes, k, window):
@@ -22,13 +25,17 @@ def brute_force(word_hashes, k, window):
     return [(at, hashes[at]) for at in sorted(chosen)]
 
 
+def word_hashes_of(text):
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 @pytest.mark.parametrize(("k", "window"), [(5, 4), (1, 1), (2, 9)])
 def test_marks_equal_brute_force_also_on_ties(spark, k, window):
     draw = random.Random(k)
     rows = [(n, " ".join(draw.choices("ab", k=n))) for n in range(70)] + odd_rows()
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
     found = documents(spark, rows).select(
-        F.transform(words, lambda word: F.xxhash64(word)),
+        word_hashes_of("text"),
         Winnowing(k, window).fingerprint(F.col("text")),
     )
     for word_hashes, marks in found.collect():
@@ -72,3 +79,23 @@ def test_documents_are_fingerprinted_in_place_without_python(spark, capsys):
     assert marks[900] == marks[901] == marks[902] == []
     assert marks[903] == marks[904] != [] != marks[906] == marks[907]
     assert not fingerprint_documents(documents(spark, [])).collect()
+
+
+RING = [(n**3, prose(n // 3, 20 + n % 7)) for n in range(-300, 300)] + odd_rows()
+
+
+@pytest.mark.parametrize("rows", [RING, [(None, "a"), (None, "b")], [(5, "alone")], []], ids=len)
+def test_likeness_to_the_next_and_to_an_edited_text_equals_brute_force(spark, monkeypatch, rows):
+    def alike(*texts):
+        first, second = ({value for _, value in brute_force(words, 5, 4)} for words in texts)
+        return len(first & second) / len(first | second) if first | second else 1
+
+    monkeypatch.setattr(neighbours, "_TASK_BYTES", 50_000)
+    docs = documents(spark, rows)
+    ordered = docs.fillna({"text": ""}).orderBy(F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+    ring = ordered.select("doc_id", word_hashes_of("text")).collect()
+    found = compare_fingerprints(docs, lambda own, following: F.concat_ws(" ", own, following))
+    assert bag(found, "doc_id", "near_edited", "near_next") == Counter(
+        (doc_id, alike(own, own + following), alike(own, following))
+        for (doc_id, own), (_, following) in zip(ring, ring[1:] + ring[:1])
+    )
