@@ -44,8 +44,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece its place in a sequence, once for each copy that mixing made."""
-    return queries.packing_layout(docs)
+    """Tokenize the documents and fill sequences with them, once for each copy that mixing made."""
+    return queries.packed_sequences(docs)
 
 
 STAGES = [
