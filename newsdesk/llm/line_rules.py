@@ -157,7 +157,8 @@ class LineRules:
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows that the rules keep, with their failing lines removed from ``text``.
 
-    Each row is judged alone, so repeated rows fare alike. Other columns stay as they are.
+    Each row is judged alone, so repeated rows fare alike. Other columns stay as they are, and an
+    empty table stays empty. A text of any length is held whole in its task, with its work arrays.
     """
     wrapped = docs.selectExpr("struct(*) AS row")
     judged = evaluate_once(wrapped, "verdict", rules.verdict("row.text")).where("verdict.kept")

@@ -57,7 +57,11 @@ def memberships(
     count_tokens: Callable[[Column], Column] = count_words,
     seed: int = 0,
 ) -> DataFrame:
-    """Store ``doc_id, n_tokens, posteriors, draw`` for every row; ``draw`` rounds its rate."""
+    """Store ``doc_id, n_tokens, posteriors, draw`` for every row; ``draw`` rounds its rate.
+
+    A null text is an empty one and has no tokens. Repeated rows and rows without an id are all
+    kept, other columns are ignored, and an empty table gives no rows.
+    """
     return materialize(
         docs.select(
             "doc_id",
@@ -159,7 +163,8 @@ def mix_documents(
     ``examples`` holds ``text, domain``. Weights of domains without examples are shared out among
     the others, and with no examples at all, or no tokens, every row stays once. A null or empty
     text has no tokens but gets a rate like any other. Rows equal in id and text get equal numbers
-    of copies, and a null id is no different from another value.
+    of copies, and a null id is no different from another value. An empty table stays empty, and a
+    text of any length is held whole in its task, at some twenty times its size.
     """
     classifier = DomainClassifier.fit(examples, list(weights))
     members = memberships(docs, classifier, count_tokens, seed)

@@ -86,7 +86,8 @@ def keep_good_documents(
 
     Equal texts get the same verdict, whatever their ids. Without both a good and a bad label
     nothing is learned and every row stays. Texts are scored once for the cut and once to apply it,
-    which costs less than storing the corpus in between.
+    which costs less than storing the corpus in between. A null text is an empty one, and an empty
+    table stays empty. A text of any length is held whole in its task, at some 30 times its size.
     """
     strength = fit_ranker(docs, preference_pairs(labels)).strength("text")
     cut = quantile_cut(docs.select("doc_id", strength.alias("strength")), labels, reject_share)

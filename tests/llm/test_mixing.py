@@ -54,6 +54,17 @@ def test_rates_meet_the_targets_although_memberships_are_soft(spark, max_rate):
     assert len(mixture.steps) > 10
 
 
+def test_rates_equal_those_of_a_projected_gradient_on_each_document(spark):
+    members, targets = soft_members(spark, sharpness=9), np.array([16_000, 40_000, 24_000])
+    mixture = mixing.fit_mixture(members, ("a", "b", "c"), {"a": 2, "b": 5, "c": 3}, 80_000)
+    rated = members.select("*", mixture.rate(F.col("posteriors"))).collect()
+    tokens, posteriors, found = map(np.array, zip(*rated))
+    rates = np.full(len(tokens), targets.sum() / tokens.sum())
+    while np.abs(errors := (rates * tokens) @ posteriors - targets).max() > 8:
+        rates = np.maximum(rates - posteriors @ (errors / (tokens @ posteriors)), 0)
+    assert found == pytest.approx(rates, abs=1e-9)
+
+
 def test_a_cap_lowers_the_total_and_keeps_the_weights(spark):
     rows = [(90, [1.0, 0.0]), (10, [0.0, 1.0])]
     members = spark.createDataFrame(rows, MEMBER_SCHEMA)

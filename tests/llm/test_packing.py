@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pytest
@@ -28,6 +28,21 @@ def test_a_plan_meets_the_demand_exactly_and_stays_close_to_the_relaxation(deman
     assert sum(count for _, count in plan) <= solve_relaxation(demand)[1].sum() * (1 + 2e-6) + 3
 
 
+@settings(max_examples=40)
+@given(st.lists(st.integers(0, 60), min_size=2, max_size=6))
+def test_generated_columns_reach_the_optimum_over_all_patterns(demand):
+    capacity, sizes = len(demand), np.arange(len(demand)) + 1
+    counts = product(*(range(capacity // size + 1) for size in sizes))
+    # Any pattern can be filled up with items of size 1, and a surplus of any size is allowed.
+    full = [pattern for pattern in counts if pattern @ sizes == capacity]
+    planes, limits = np.vstack([full, -np.eye(capacity)]), np.r_[[1] * len(full), [0] * capacity]
+    corners = np.array([*combinations(range(len(planes)), capacity)])
+    corners = corners[np.abs(np.linalg.det(planes[corners])) > 0.5]
+    prices = np.linalg.solve(planes[corners], limits[corners, None])[..., 0]
+    best = (prices[(prices @ planes.T <= limits + 1e-9).all(axis=1)] @ demand).max()
+    assert solve_relaxation(np.array(demand))[1].sum() == pytest.approx(best, abs=1e-3)
+
+
 def test_the_relaxation_of_a_textbook_problem():
     _, amounts = solve_relaxation(histogram(100, {45: 97, 36: 610, 31: 395, 14: 211}))
     assert amounts.sum() == pytest.approx(452.25)

@@ -123,7 +123,8 @@ def test_alignments_keep_order_and_the_shortcut_skips_no_rewrite(text):
 @pytest.mark.parametrize("lead", ["", "one ", "jo at b"])
 @pytest.mark.parametrize(
     "unit",
-    [*"a7 ,", "7.", "a@", "@a", "+1(", "one ", "a dot ", "a.", "[at]", "b at b dot ", "at dot dot "],
+    [*"a7 ,", "7.", "a@", "@a", "+1(", "one ", "a.", "[at]"]
+    + ["a dot ", "b at b dot ", "at dot dot "],
 )
 def test_long_runs_take_linear_time(lead, unit):
     started = time.process_time()

@@ -1,8 +1,14 @@
+import math
+from collections import Counter
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.llm import quality
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose, words_of
 
 LABEL_SCHEMA = "doc_id long, quality int"
 SPOILERS = (
@@ -19,6 +25,53 @@ def graded(n_rows):
     return [(n, text if n % 5 else SPOILERS[n // 5 % 4](text)) for n, text in enumerate(texts)]
 
 
+def plain_features(text):
+    data, words = (text or "").encode(), [word.encode().lower() for word in words_of(text)]
+    listed = [sum(map(data.count, members.encode())) for members in quality.CHARACTER_CLASSES]
+
+    def share(count):
+        return count / max(len(words), 1)
+
+    def repeated(size):
+        windows = [*zip(*(words[ahead:] for ahead in range(size)))]
+        counts = Counter(windows)
+        return {at + n for at, gram in enumerate(windows) if counts[gram] > 1 for n in range(size)}
+
+    return [
+        *(math.sqrt(count / max(len(data), 1)) for count in [len(data) - sum(listed), *listed]),
+        math.log1p(len(words)),
+        math.log1p(share(sum(map(len, words)))),
+        share(sum(len(word) <= 3 for word in words)),
+        share(sum(len(word) > 20 for word in words)),
+        share(len(set(words))),
+        share(sum(first == second for first, second in pairwise(words))),
+        *(share(len(repeated(size))) for size in (2, 8)),
+    ]
+
+
+def test_features_equal_those_counted_text_by_text():
+    texts = [text for _, text in graded(40) + odd_rows()]
+    expected = np.array([*map(plain_features, texts)])
+    assert quality.text_features(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_strengths_equal_those_of_a_plain_newton_fit_to_the_preferences(spark):
+    rows = graded(60)
+    pairs = [(n, (n * step + 1) % 60) for n in range(60) for step in (5, 7, 11, 13)]
+    features = np.array([plain_features(text) for _, text in rows])
+    scaled = (features - features.mean(axis=0)) / np.maximum(features.std(axis=0), 0.02)
+    leads, weights = np.array([scaled[a] - scaled[b] for a, b in pairs]), 0 * scaled[0]
+    for _ in range(30):
+        upsets, penalty = 1 / (1 + np.exp(leads @ weights)), 1e-4 * len(pairs)
+        curvature = leads.T * upsets * (1 - upsets) @ leads + penalty * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, upsets @ leads - penalty * weights)
+
+    docs = documents(spark, rows)
+    ranker = quality.fit_ranker(docs, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
+    found = sorted(docs.select("doc_id", ranker.strength("text")).collect())
+    assert [strength for _, strength in found] == pytest.approx(scaled @ weights, abs=1e-3)
+
+
 def test_unlabelled_junk_goes_and_clean_rows_stay_with_their_columns(spark):
     odd_labels = [(None, 0), (1, None), (2, 7), (3, 0), (4, 1), (4, 1), (12345, 0), (900, 0)]
     labels = [(n, int(n % 5 > 0)) for n in range(150)] + odd_labels
