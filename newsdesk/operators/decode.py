@@ -77,7 +77,8 @@ def _media_text() -> Column:
     """A variant sorts keys and writes 2.0 as 2, so media is copied from the payload if present.
 
     Only a bare string comes from the variant, because the copy would lose its quotes. The copy also
-    rounds fractions to doubles, so where there are any, numbers make the trip as marked strings.
+    rounds fractions to doubles, so where there may be any, numbers make the trip as marked strings.
+    Values of mixed types show only as ``VARIANT``, and may hide one.
     """
 
     def copied(payload: Column) -> Column:
@@ -90,7 +91,7 @@ def _media_text() -> Column:
     return (
         F.when(F.is_variant_null(media), None)
         .when(kind == "STRING", F.to_json(media))
-        .when(kind.rlike("DECIMAL|DOUBLE"), exact)
+        .when(kind.rlike("DECIMAL|DOUBLE|VARIANT"), exact)
         .otherwise(copied(payload))
     )
 

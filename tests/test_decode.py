@@ -1,4 +1,8 @@
 import json
+from decimal import Decimal
+
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from newsdesk.operators.decode import accepted_posts, decode_lines, rejected_lines
 from newsdesk.schemas import LANDED_POSTS
@@ -106,3 +110,25 @@ def test_media_keeps_numbers_that_no_double_can_hold(spark):
     texts.append(r'[{"a 1.5 \"2\"":-0.10,"b":[7,"-3e9\\",true,1.00000000000000000001]}]')
     posts = accepted_posts(decode(spark, [with_raw("media", text) for text in texts]))
     assert tuples(posts, "line_id", "media") == list(enumerate(texts))
+
+
+def containers(values):
+    members = st.dictionaries(st.sampled_from(["w", "type", "1.5", "media"]), values, max_size=3)
+    objects = members.map(lambda found: ", ".join(f'"{key}": {found[key]}' for key in found))
+    arrays = st.lists(values, max_size=4).map(" ,".join)
+    return objects.map("{{{}}}".format) | arrays.map("[{}]".format)
+
+
+NUMBER = r"-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,3})?"
+PLAIN_VALUES = (st.none() | st.booleans() | st.text('a1.e-"\\ \né😀')).map(json.dumps)
+JSON_TEXTS = st.recursive(st.from_regex(NUMBER, fullmatch=True) | PLAIN_VALUES, containers)
+
+
+@settings(max_examples=3)
+@given(st.lists(JSON_TEXTS, min_size=60))
+@example(['[{"w":9007199254740993.0},{"w":"auto"}]', '[1e400,"x"]', f"[{10**45 + 1},[]]"])
+def test_media_of_any_nesting_and_mix_of_types_comes_back_equal(spark, texts):
+    posts = accepted_posts(decode(spark, [with_raw("media", text) for text in texts]))
+    found = [media or "null" for _, media in tuples(posts, "line_id", "media")]
+    exactly = json.JSONDecoder(parse_float=Decimal).decode
+    assert [*map(exactly, found)] == [*map(exactly, texts)]
