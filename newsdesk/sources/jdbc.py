@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -105,26 +106,41 @@ class Database:
         return self.append(missing, spec)
 
     def count(self, spec: TableSpec) -> int:
-        with self._connect() as connection:
-            found = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{spec.name}"')
-            found.next()
-            return found.getLong(1)
+        return self._number(f'SELECT COUNT(*) FROM "{spec.name}"')
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Read a table, over several connections if its key is a number."""
-        reader = self._reader().option("dbtable", f'"{spec.name}"')
-        key = spec.key[0]
-        if spec.columns[key] == "bigint":
-            bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM "{spec.name}"'
-            low, high = self._reader().option("query", bounds).load().first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=key,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.connections,
-                )
-        return reader.load().select(*spec.columns)
+        """Read a table. If its key is a number, each connection gets an equal share of the rows."""
+        table, key = f'"{spec.name}"', f'"{spec.key[0]}"'
+        cuts = self._key_quantiles(spec) if spec.columns[spec.key[0]] in ("bigint", "int") else []
+        ranges = [
+            *(f"{key} < {first} OR {key} IS NULL" for first in cuts[:1]),
+            *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)),
+            *(f"{key} >= {last}" for last in cuts[-1:]),
+        ]
+        return self._reader().jdbc(self.url, table, predicates=ranges or None).select(*spec.columns)
+
+    def _key_quantiles(self, spec: TableSpec) -> list[int]:
+        """The keys that cut a table into equal parts, however unevenly its keys are spread.
+
+        Each is found by skipping ahead from the one before, so the database walks its index once.
+        """
+        key, cuts = f'"{spec.key[0]}"', []
+        step = -(-self.count(spec) // self.connections)
+        for _ in range(self.connections - 1):
+            later = f"> {cuts[-1]}" if cuts else "IS NOT NULL"
+            cut = self._number(
+                f'SELECT {key} FROM "{spec.name}" WHERE {key} {later} ORDER BY {key}'
+                f" OFFSET {step - bool(cuts)} ROWS FETCH FIRST 1 ROW ONLY"
+            )
+            if cut is None:
+                break
+            cuts.append(cut)
+        return cuts
+
+    def _number(self, query: str) -> int | None:
+        with self._connect() as connection:
+            found = connection.createStatement().executeQuery(query)
+            return found.getLong(1) if found.next() else None
 
     def _fill(self, rows: DataFrame, staging: TableSpec) -> None:
         """A task that is repeated after its commit runs into the key, so the rest is sent anew."""
@@ -163,8 +179,7 @@ class Database:
         writer.jdbc(self.url, f'"{spec.name}"', mode="append", properties=self.properties)
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            url=self.url,
+        return self.spark.read.options(
             fetchsize=ROWS_PER_ROUND_TRIP,
             # Derby cannot compare its long texts, so Spark has to apply any filter itself.
             pushDownPredicate=not self.url.startswith("jdbc:derby:"),

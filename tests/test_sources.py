@@ -115,6 +115,15 @@ def test_headlines_survive_the_database(spark, database):
     assert stored.where("media = ''").count() == 1
 
 
+@pytest.mark.parametrize(("n_rows", "sizes"), [(80, [10] * 8), (75, [10] * 7 + [5]), (3, [1] * 3)])
+def test_connections_read_equal_shares_despite_outlying_ids(spark, database, n_rows, sizes):
+    ids = [-(2**63), *range(n_rows - 2), 2**63 - 1]
+    database.append(flat(spark, map(headline, ids)), LEGACY_HEADLINES)
+    read = database.read(LEGACY_HEADLINES)
+    assert tuples(read, "id") == [(id,) for id in ids]
+    assert tuples(read.groupBy(F.spark_partition_id()).count()) == list(enumerate(sizes))
+
+
 def test_a_bad_row_keeps_the_whole_batch_out_of_the_database(spark, database):
     with pytest.raises(ConstraintViolation):
         database.append_new(flat(spark, [headline(1), headline(2, text=None)]), LEGACY_HEADLINES)
