@@ -19,7 +19,7 @@ def learn_lemma_rules(marks: DataFrame) -> DataFrame:
     rewrites the last letters of an unknown one, such as a plural, if most known names with that
     label and ending agree on it.
     """
-    marks = marks.dropna(subset="lemma")
+    marks = marks.where(F.col("lemma") != "")
     whole = _majorities(marks.select("label", "surface", "lemma"), min_votes=1)
     stem = F.left("surface", F.length("surface") - ENDING_LENGTH)
     new_ending = F.when(F.startswith("lemma", stem), F.substr("lemma", F.length(stem) + 1))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,20 @@ def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     return _fit(examples, fitting, fit, untrained="CAST(NULL AS STRING)")
 
 
+def with_scores(model: PipelineModel, rows: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Add ``scores``: a classifier's log-probability of each target, plus a constant per row.
+
+    A target that no example had scores minus infinity.
+    """
+    scored, namer = model.transform(rows), model.stages[-1]
+    known = namer.getLabels() if isinstance(namer, IndexToString) else []
+    if known:
+        scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
+    places = {target: F.col("scores")[place] for place, target in enumerate(known)}
+    scores = F.array(*[places.get(target, F.lit(-math.inf)) for target in targets])
+    return scored.select(*rows.columns, scores.alias("scores"))
+
+
 def fit_regressor(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a ridge regression to a numeric target. Without examples it predicts zero."""
 

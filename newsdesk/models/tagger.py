@@ -1,35 +1,44 @@
 """A name tagger learned from hand-marked headlines, which also finds names that nobody listed.
 
-It works in two steps. One classifier tells for each token whether it begins a name, continues one
-or lies outside. A second gives each resulting span its label. Both go by the words, their endings
-and their shape, such as ``Xx`` for a capitalised word, and by the same of their neighbours.
+It works in three steps. One classifier scores each token as beginning a name, continuing one or
+lying outside. The best sequence of those roles is then decoded for the whole text, and a second
+classifier gives each resulting span its label. Both go by the words, their endings and their shape,
+such as ``Xx`` for a capitalised word, and by the same of their neighbours.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
-from newsdesk.models.linear import Fitting, feature, fit_classifier
+from newsdesk.models.linear import Fitting, feature, fit_classifier, with_scores
+from newsdesk.models.viterbi import best_states
 from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.staging import materialize
 from newsdesk.operators.tokens import token_rows
 from newsdesk.schemas import ENTITY_LABELS
+from newsdesk.sources.files import FileSystem
 
 BOUNDARY_FITTING = Fitting(penalty=3.0)
 LABEL_FITTING = Fitting(penalty=1.0)
+# A token's scores reflect its neighbours already, so the order of roles counts only in part.
+TRANSITION_WEIGHT = 0.5
 
-_BEGIN, _INSIDE, _OUTSIDE = "begin", "inside", "outside"
+ROLES = _BEGIN, _INSIDE, _OUTSIDE = ["begin", "inside", "outside"]
+_SPAN_CONTEXT = ("word", "shape", "word_before_1", "word_before_2", "word_after_1")
 
 
 @dataclass(frozen=True)
 class NameTagger:
     boundaries: PipelineModel
+    transitions: list[list[float]]
     labels: PipelineModel
     lemma_rules: Lookup
 
@@ -45,17 +54,17 @@ class NameTagger:
         )
         spans = _describe_spans(tokens, key, F.min("label").alias("target"))
         labels = fit_classifier(spans, LABEL_FITTING)
-        return cls(boundaries, labels, Lookup.of(learn_lemma_rules(marks)))
+        before = F.lag("role", 1, _OUTSIDE).over(Window.partitionBy(*key).orderBy("pos"))
+        steps = tokens.select(before.alias("before"), "role").groupBy("before", "role").count()
+        lemma_rules = Lookup.of(learn_lemma_rules(marks))
+        return cls(boundaries, _transitions(steps.collect()), labels, lemma_rules)
 
     def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
         """Add ``entities``, the names found in ``headline``. ``key`` must identify a row.
 
         They are ``start_pos, end_pos, label, lemma`` structs in text order and do not overlap.
         """
-        tokens = _describe_tokens(rows, key)
-        scored = self.boundaries.transform(tokens.withColumn("terms", _token_terms()))
-        roles = scored.select(*tokens.columns, F.col("predicted").alias("role"))
-        spans = _describe_spans(roles, key)
+        spans = _describe_spans(self._with_roles(_describe_tokens(rows, key), key), key)
         labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
         labelled = labelled.select(*key, "start_pos", "end_pos", "label", "surface")
         names = add_lemmas(labelled, self.lemma_rules)
@@ -69,15 +78,44 @@ class NameTagger:
         self.boundaries.save(f"{folder}/boundaries")
         self.labels.save(f"{folder}/labels")
         self.lemma_rules.rows.write.parquet(f"{folder}/lemma_rules")
+        files = FileSystem(self.lemma_rules.rows.sparkSession, folder)
+        files.write_lines(f"{folder}/transitions", map(json.dumps, self.transitions))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NameTagger:
+        """A tagger that was saved without transitions only keeps names from starting midway."""
+        files, path = FileSystem(spark, folder), f"{folder}/transitions"
         return cls(
             PipelineModel.load(f"{folder}/boundaries"),
+            [*map(json.loads, files.lines(path))] if files.exists(path) else _transitions([]),
             PipelineModel.load(f"{folder}/labels"),
             Lookup.of(spark.read.parquet(f"{folder}/lemma_rules")),
         )
 
+    def _with_roles(self, tokens: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Decode each text's roles together. Its tokens lie in one task, so nothing is shuffled."""
+        scored = with_scores(self.boundaries, tokens.withColumn("terms", _token_terms()), ROLES)
+        step = F.struct("pos", "start_pos", "end_pos", "space", "token", *_SPAN_CONTEXT, "scores")
+        states = best_states(F.col("steps.scores"), self.transitions, ROLES.index(_OUTSIDE))
+        return (
+            scored.groupBy(*key)
+            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .withColumn("state", states)
+            .select(*key, F.inline(F.arrays_zip("steps", "state")))
+            .select(*key, "steps.*", F.lit(ROLES)[F.col("state")].alias("role"))
+        )
+
+
+def _transitions(counted: Sequence[tuple[str, str, int]]) -> list[list[float]]:
+    """How much likelier than by chance each role follows each, as a weighted logarithm."""
+    counts = np.ones((len(ROLES), len(ROLES)))
+    for before, role, count in counted:
+        counts[ROLES.index(before), ROLES.index(role)] += count
+    by_chance = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+    scores = TRANSITION_WEIGHT * np.log(counts / by_chance)
+    scores[ROLES.index(_OUTSIDE), ROLES.index(_INSIDE)] = -np.inf
+    return scores.tolist()
+
 
 def _usable_marks(examples: DataFrame) -> DataFrame:
     """``example_id, start_pos, end_pos, label, lemma, surface`` of the marks fit to learn from."""
@@ -171,11 +209,7 @@ def _describe_spans(tokens: DataFrame, key: Sequence[str], *extra: Column) -> Da
     """Join tokens into spans by their ``role``, with the ``terms`` that tell a span's label."""
     in_order = Window.partitionBy(*key).orderBy("pos")
     span_no = F.count_if(F.col("role") != _INSIDE).over(in_order)
-    member = F.struct(
-        "pos",
-        F.concat("space", "token").alias("text"),
-        *["word", "shape", "word_before_1", "word_before_2", "word_after_1"],
-    )
+    member = F.struct("pos", F.concat("space", "token").alias("text"), *_SPAN_CONTEXT)
     spans = (
         tokens.withColumn("span_no", span_no)
         .where(F.col("role") != _OUTSIDE)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -14,11 +15,23 @@ from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
 from newsdesk.models.linear import Fitting, fit_classifier
 from newsdesk.models.tagger import NameTagger
 from newsdesk.models.topics import NO_TOPIC, TopicModel
+from newsdesk.models.viterbi import best_states
 from newsdesk.operators.lookup import Lookup
 from newsdesk.schemas import ANNOTATED_HEADLINES, ENTITY_LABELS, HEADLINES
 from tests.awkward import write_dataset
 from tests.compare import run_sql
-from tests.rows import NAMES, at, frame, headline, marked_examples, outlet, records, table, tuples
+from tests.rows import (
+    NAMES,
+    at,
+    evaluate,
+    frame,
+    headline,
+    marked_examples,
+    outlet,
+    records,
+    table,
+    tuples,
+)
 
 ODD_TEXTS = ["", " ", "😀", "!?", "woord " * 3000]
 SUBJECTS = {
@@ -84,6 +97,37 @@ def held_out_f1(spark, data_dir):
     return 2 * len(found & marked) / (len(found) + len(marked))
 
 
+def decoded(spark, texts, *model):
+    return evaluate(spark, lambda text: best_states(text, *model), texts, "array<array<double>>")
+
+
+@pytest.mark.parametrize("n_states", [2, 3])
+def test_decoding_equals_an_exhaustive_search_also_on_ties(spark, n_states):
+    chance, states = random.Random(n_states), range(n_states)
+
+    def scores():
+        return [float(chance.randint(-3, 3)) for _ in states]
+
+    def search(steps):
+        def total(path):
+            moves = zip([1, *path], path, steps)
+            return sum(transitions[before][state] + step[state] for before, state, step in moves)
+
+        return list(max(product(states, repeat=len(steps)), key=lambda path: (total(path), path)))
+
+    transitions = [scores() for _ in states]
+    transitions[1][0] = -math.inf
+    texts = [[scores() for _ in range(n % 8)] for n in range(160)]
+    assert decoded(spark, texts, transitions, 1) == [*map(search, texts)]
+
+
+def test_a_sure_continuation_pulls_a_doubtful_beginning_into_the_name(spark):
+    begin, inside, outside = range(3)
+    transitions = [[0.0] * 3, [0.0] * 3, [0.0, -math.inf, 0.0]]
+    text = [[0.0, -9.0, 0.5], [-5.0, 0.0, -5.0], [-9.0, -9.0, 0.0]] * 2000
+    assert decoded(spark, [text], transitions, outside) == [[begin, inside, outside] * 2000]
+
+
 def test_the_tagger_finds_names_that_it_never_saw(spark, data_dir):
     assert held_out_f1(spark, data_dir) > 0.95
 
@@ -102,7 +146,9 @@ def test_the_learned_tagger_beats_a_gazetteer_that_lacks_the_names(spark, data_d
 def test_a_saved_tagger_fills_the_lists_without_learning_again(
     spark, data_dir, posts, tmp_path, monkeypatch
 ):
-    NameTagger.fit(frame(spark, ANNOTATED_HEADLINES, marked_examples(200))).save(str(tmp_path))
+    tagger = NameTagger.fit(frame(spark, ANNOTATED_HEADLINES, marked_examples(200)))
+    tagger.save(str(tmp_path))
+    assert NameTagger.load(spark, str(tmp_path)).transitions == tagger.transitions
     monkeypatch.delattr(NameTagger, "fit")
     tagged = queries.tag_entities_with_model(spark, data_dir, str(tmp_path))
     locations = dict(tuples(tagged, "id", "locations"))
@@ -129,6 +175,7 @@ def test_a_tagger_without_examples_finds_nothing(spark):
 def test_lemmas_come_from_the_majority_and_from_shared_endings(spark):
     marks = [("NORP", f"{stem}ezen", f"{stem}ees") for stem in ("Chin", "Malt", "Sudan")]
     marks += [("GPE", "A'dam", "Amsterdam")] * 2 + [("GPE", "A'dam", "Adam"), ("GPE", "Ee", None)]
+    marks += [("GPE", "Ee", "")]
     rules = learn_lemma_rules(table(spark, "label string, surface string, lemma string", marks))
     expected = [
         ("GPE", "A'dam", "Amsterdam"),
