@@ -17,7 +17,8 @@ NOTE = r"\[[^\]]*+\]|(\[[^\]]*+)"
 # Words that the social site adds to a shared post, and ASCII smileys. Both must stand alone.
 RESERVED_WORDS = "RT|FAV"
 SMILEY = r"[:;=]-?[)(DPpOo/]++"
-MENTION = r"@[A-Za-z0-9_]+"
+_HANDLE = "[A-Za-z0-9_]"
+MENTION = f"@{_HANDLE}+"
 
 # A link starts with a scheme or "www.", or is a bare host with a path. The bare host is tried only
 # at the start of a run of host characters, which keeps the search linear on a very long word.
@@ -109,6 +110,16 @@ def hashtags(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?:^|[^{tag}])#([{tag}]+)"), 1)
 
 
+def cited_handles(text: Column) -> Column:
+    """List the handles after each ``@`` that follows no part of a handle, as in an address."""
+    return F.regexp_extract_all(text, F.lit(f"@(?<!{_HANDLE}@)({_HANDLE}+)"), 1)
+
+
+def reposted_handle(text: Column) -> Column:
+    """The handle in a text's leading ``RT @handle``, or else the empty text."""
+    return F.regexp_extract(text, rf"\ART @({_HANDLE}+)", 1)
+
+
 def ascii_lower(text: Column) -> Column:
     """Put A to Z in lower case and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

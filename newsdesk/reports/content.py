@@ -1,19 +1,23 @@
-"""What headlines say: hashtags, search terms, and copy or links that run more than once."""
+"""What headlines say: hashtags, terms, wording, and copy or links that run more than once."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import hashtags, words
+from newsdesk.functions.text import hashtags, lower_words, words
 from newsdesk.functions.times import week_start
+from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.ranking import top_per_group
 from newsdesk.operators.staging import evaluate_once
 
+# Chance alone gives a word this score once in a thousand times.
+MIN_KEYNESS = 10.83
+
 
 def top_hashtags_by_week(headlines: DataFrame, k: int = 20) -> DataFrame:
     """Each UTC week's ``k`` hashtags in most headlines, whatever their case."""
@@ -49,6 +53,35 @@ def keyword_share_by_week(
     )
 
 
+def distinctive_words(
+    headlines: DataFrame, min_headlines: int = 3, min_score: float = MIN_KEYNESS
+) -> DataFrame:
+    """The words that each account uses more than the others do, by log-likelihood (Dunning, 1993).
+
+    A word counts once per headline, whatever its case. ``expected`` is the account's count if the
+    word were spread over all headlines evenly. The window sees one row per account for any word.
+    """
+    sizes = Lookup.of(headlines.groupBy("account").agg(F.count("*").alias("size")))
+    word = F.explode(F.array_distinct(lower_words(F.col("headline")))).alias("word")
+    counts = headlines.select("account", word).groupBy("account", "word").count()
+    counts = counts.withColumn("total", F.sum("count").over(Window.partitionBy("word")))
+    here, total = F.col("count"), F.col("total")
+    expected = total * (F.col("size") / sizes.rows.agg(F.sum("size")).scalar())
+    rest = F.when(here < total, (total - here) * F.ln((total - here) / (total - expected)))
+    return (
+        sizes.join_to(counts.where(here >= min_headlines), ["account"], sizes=sizes.rows)
+        .select(
+            "account",
+            "word",
+            here.alias("n_headlines"),
+            (total - here).alias("n_elsewhere"),
+            expected.alias("expected"),
+            (2 * (here * F.ln(here / expected) + F.zeroifnull(rest))).alias("score"),
+        )
+        .where((F.col("n_headlines") > F.col("expected")) & (F.col("score") >= min_score))
+    )
+
+
 def syndicated_headlines(headlines: DataFrame, min_words: int = 4) -> DataFrame:
     """Wordings that several accounts ran, ignoring case and punctuation, and who ran each first."""
     worded = evaluate_once(headlines, "words", words(F.col("headline")))

@@ -11,6 +11,7 @@ from newsdesk.operators.outlets import join_outlets
 from newsdesk.operators.tagging import Gazetteer
 from newsdesk.reports import (
     audits,
+    citations,
     content,
     engagement,
     entities,
@@ -300,3 +301,20 @@ def unify_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the spellings and labels of each name to a main form, and count them together."""
     headlines = read_table(spark, data_dir, HEADLINES)
     return names.unify_entity_names(headlines, read_table(spark, data_dir, GAZETTEER))
+
+
+def outlet_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which accounts mention and repost which others, within and across countries."""
+    fetched = spread(read_table(spark, data_dir, FETCHED_POSTS))
+    return citations.outlet_citations(fetched, read_table(spark, data_dir, OUTLETS))
+
+
+def distinctive_words_by_outlet(
+    spark: SparkSession,
+    data_dir: str,
+    min_headlines: int = 3,
+    min_score: float = content.MIN_KEYNESS,
+) -> DataFrame:
+    """Find the words that each account uses at a markedly higher rate than the rest."""
+    headlines = spread(read_table(spark, data_dir, HEADLINES))
+    return content.distinctive_words(headlines, min_headlines, min_score)

@@ -7,7 +7,7 @@ import pytest
 from newsdesk.reports import queries
 from newsdesk.schemas import ENTITY_LABELS
 from tests.awkward import write_dataset
-from tests.rows import at, headline, line, outlet, payload, tuples
+from tests.rows import NAMES, at, headline, line, outlet, payload, records, tuples
 
 
 @pytest.fixture
@@ -174,3 +174,187 @@ def test_variants_meet_unless_the_gazetteer_is_in_two_minds(report):
         ("persons", "A.B.", 1, "a b", "persons", "A.B.", 1),
         ("persons", "belgen", 2, "belg", "groups", "belgen", 2),
     ]
+
+
+def test_only_nulls_in_required_fields_are_violations(report):
+    whole = {"url": "", "rendered_content": " "}
+    rows = [fetched(1, 1, 1, at(), **whole), fetched(1, 2, 2, **whole), *[fetched(1, 3, None)] * 2]
+    assert report(queries.check_required_fields, fetched_posts=rows) == [
+        (1, 2, "krant", 2, ["date"]),
+        (1, 3, "krant", None, ["id", "url", "date", "rendered_content"]),
+    ]
+
+
+def test_an_id_is_a_duplicate_only_within_one_cycle(report):
+    rows = [fetched(1, 1, 7, rendered_content="a"), fetched(1, 2, 7, rendered_content="A")]
+    rows += [fetched(2, 1, 7, account="Krant"), fetched(2, 2, 8), fetched(3, 1, 8, cycle_no=2)]
+    rows += [fetched(4, 1, 9), fetched(4, 2, None)] * 2
+    found = report(queries.duplicate_post_ids, fetched_posts=rows)
+    assert found == [(1, 7, 3, 2, 2, 2), (1, 9, 2, 1, 1, 0)]
+
+
+def test_an_id_is_known_under_any_account_and_new_each_time(report):
+    rows = [*[fetched(1, 1, 1)] * 2, fetched(1, 2, 2), fetched(2, 1, 2), fetched(2, 2, None)]
+    assert report(queries.split_known_ids, fetched_posts=rows, headlines=[headline(1, "tv")]) == [
+        (1, 1, 1, "known", "tv"),
+        (1, 2, 2, "new", None),
+        (2, 1, 2, "new", None),
+        (2, 2, None, "no_id", None),
+    ]
+
+
+def test_a_preview_counts_a_new_id_for_each_account_but_once_in_total(report):
+    stored = [headline(1, "krant"), headline(2, "tv"), headline(3, "stil", at(days=-1))]
+    posts = [(2, at()), (7, at()), (7, at()), (None, at()), (8, None), (9, at(microseconds=-1))]
+    rows = [fetched(1, n, *post) for n, post in enumerate(posts)]
+    rows += [fetched(2, 1, 7, at(), "tv"), fetched(2, 2, 6, at(), "tv"), fetched(3, 1, 5, at(), "x")]
+    assert report(queries.new_posts_per_account, fetched_posts=rows, headlines=stored) == [
+        ("krant", at(), 4, 1, 2),
+        ("stil", at(days=-1), 0, 0, 2),
+        ("tv", at(), 2, 2, 2),
+    ]
+
+
+def test_the_newest_headline_has_the_latest_date_and_then_the_greatest_id(spark, tmp_path):
+    rows = [headline(9, "a", at(microseconds=-1)), headline(2, "a"), headline(1, "a", text="x")]
+    data_dir = write_dataset(spark, tmp_path, {"headlines": [*rows, headline(3, "Z", text="z")]})
+    found = records(queries.newest_headline_per_account(spark, data_dir))
+    assert [[*row.values()] for row in found] == [["Z", 3, at(), "u3", "z"], ["a", 2, at(), "u2", ""]]
+
+
+def test_the_history_follows_daylight_saving_and_looks_back_six_calendar_days(report):
+    dates = [at(days=-9, hours=22), at(days=-8, hours=22), at(days=-2), at(days=-2), at()]
+    rows = [headline(n, "ab"[n % 2], date) for n, date in enumerate(dates)] + [headline(9, "A")]
+    found = report(queries.daily_country_history, headlines=rows, outlets=[*map(outlet, "ab")])
+    assert [(str(day), *counts) for day, _, *counts in found] == [
+        ("2024-03-30", 1, 1, 1),
+        ("2024-04-01", 1, 1, 2),
+        ("2024-04-06", 2, 2, 3),
+        ("2024-04-08", 1, 1, 3),
+    ]
+
+
+def test_names_pair_up_from_two_shared_headlines_on(report):
+    rows = [headline(n, persons=["b", "b", None], events=["z"]) for n in range(2)]
+    rows += [headline(2, persons=["b", "B"]), *map(headline, range(3, 6))]
+    found = report(queries.entity_co_mentions, headlines=rows)
+    assert found == [("events", "z", "persons", "b", 2, 2, 3, 2.0)]
+
+
+def test_a_names_likes_are_measured_against_each_accounts_mean(report):
+    posts = [("a", 2), ("a", 2), ("a", 4), ("a", None), ("b", 50), ("b", 150), ("unliked", 0)]
+    rows = [headline(n, by, likes=likes, places=["Zee"] * 2) for n, (by, likes) in enumerate(posts)]
+    found = report(queries.entity_engagement, headlines=[*rows, headline(9, "a", likes=0)])
+    assert found == [("places", "Zee", 5, 208, pytest.approx((1 + 1 + 2 + 0.5 + 1.5) / 5))]
+
+
+def test_outlets_with_equal_engagement_share_a_rank(report):
+    most, april = 2**31 - 1, at().date().replace(day=1)
+    rows = [headline(1, "a", likes=most), headline(2, "a", likes=most), headline(3, "a")]
+    rows += [headline(4, "b", replies=most, quotes=most), headline(5, "c", retweets=1, likes=0)]
+    assert report(queries.engagement_by_outlet, headlines=rows, outlets=[*map(outlet, "abc")]) == [
+        (april, "a", "A", "noord", 3, 0, 0, 2 * most, 0, most, 1),
+        (april, "b", "B", "noord", 1, most, 0, 0, most, None, 1),
+        (april, "c", "C", "noord", 1, 0, 1, 0, 0, 0, 3),
+    ]
+
+
+def test_a_posts_media_type_is_that_of_its_first_item(report):
+    photos = ['[{"type": "photo"}, {"type": "video"}]', *['[{"type": "photo"}]'] * 3]
+    media = [*photos, None, "null", "[]", "[", "[1]"]
+    likes = [1, 2, 5, 100, 3, None, None, None, None]
+    rows = [headline(n, media=media[n], likes=likes[n]) for n in range(len(media))]
+    assert report(queries.engagement_by_media_type, headlines=rows, outlets=[outlet("krant")]) == [
+        ("daily", "none", 3, 0, 3, 3),
+        ("daily", "other", 2, 1, None, None),
+        ("daily", "photo", 4, 5, 27, 3.5),
+    ]
+
+
+def test_a_thread_consists_of_its_posts_as_last_fetched(report):
+    posts = [(1, at(), 1, 5), (2, None, 1, None), (3, at(days=9), 1, 1), (1, at(), 1, 8)]
+    posts += [(3, at(), None, 1), (5, at(hours=1), 4, 1), (6, at(hours=2), 4, 1), (7, at(), 7, 1)]
+    rows = [
+        fetched(n, 1, id, date, conversation_id=thread, like_count=likes)
+        for n, (id, date, thread, likes) in enumerate(posts)
+    ]
+    found = report(queries.thread_summary, fetched_posts=rows)
+    assert found == [(1, 2, at(), at(), 8, True), (4, 2, at(hours=1), at(hours=2), 2, False)]
+
+
+def test_agency_copy_needs_four_words_and_two_accounts(report):
+    rows = [
+        headline(3, "b", at(), "Dijk, breekt: bij GENT!"),
+        headline(2, "a", at(), "dijk breekt bij gent"),
+        headline(1, "a", at(hours=1), "Dijk  breekt-bij Gent"),
+        *[headline(n, "c", at(), "dijk bréékt bij gent") for n in (4, 5)],
+        *[headline(n, str(n), at(), "dijk breekt door") for n in (6, 7)],
+    ]
+    found = report(queries.syndicated_headlines, headlines=rows)
+    assert found == [("dijk breekt bij gent", 3, 2, 2, "a", at(), at(hours=1))]
+
+
+def test_a_reposted_links_first_post_is_left_out_of_the_later_mean(report):
+    rows = [
+        headline(2, "a", at(), "x", links=["l", "l", None], likes=90),
+        headline(3, "a", at(), "X", links=["l", "m", "L"], likes=None),
+        headline(1, "b", at(hours=1), "x", links=["l", "m", None], likes=4),
+    ]
+    found = report(queries.reposted_links, headlines=rows)
+    assert found == [("l", 3, 2, 2, 2, 90, 4), ("m", 2, 2, 2, 3, None, 4)]
+
+
+def test_a_gap_is_a_name_of_two_accounts_that_is_not_listed_under_its_label(report):
+    names = {"locations": ["Gent", "Ee", "Ee"], "persons": ["Gent"], "groups": ["Belg", "Belgen"]}
+    rows = [headline(1, "a", **names, places=["Zee"]), headline(2, "A", **names)]
+    assert report(queries.gazetteer_gaps, headlines=rows, gazetteer=NAMES) == [
+        ("groups", "Belgen", 2, 2, True),
+        ("locations", "Ee", 2, 2, False),
+        ("persons", "Gent", 2, 2, True),
+    ]
+
+
+def test_a_first_sighting_is_the_earliest_line_over_all_cycles_and_accounts(report):
+    lines = [line(1, "a", payload(7), cycle_no=2), line(2, "b", payload(7)), line(3, "b", None)]
+    lines += [line(4, "b", payload(7, text="edited")), line(5, "a", payload(8), cycle_no=2)]
+    found = report(queries.landing_quality_by_cycle, landed_posts=lines)
+    assert found == [(1, "b", 3, 1, 1, 1), (2, "a", 2, 0, 1, 1)]
+
+
+def test_damaged_words_are_those_that_lose_a_marker_but_not_everything(report):
+    texts = ["LIVE: Oliver [Liveblogs] @olivetti www.olive.example", "Oliver", "Oliver2 lilivevE"]
+    rows = [fetched(n, 1, n // 2, account=str(n), rendered_content=texts[n]) for n in range(3)]
+    assert report(queries.marker_damage_audit, fetched_posts=rows) == [
+        ("Liveblogs", "s", 1, 1),
+        ("Oliver", "Or", 2, 3),
+        ("lilivevE", "livE", 1, 1),
+    ]
+
+
+def test_citations_come_from_first_sightings_and_not_from_links_or_addresses(report):
+    posts = [
+        (1, "a", None),
+        (1, "a", "RT @b: zie @b, @@B en @a"),
+        (1, "a", "@later"),
+        (2, "a", " RT @b jo@c https://t.example/@d"),
+        (3, "b", "RT @a_1 é@a@e"),
+        (None, "b", "@a"),
+    ]
+    rows = [fetched(n, 1, id, None, by, rendered_content=t) for n, (id, by, t) in enumerate(posts)]
+    outlets = [outlet("a"), outlet("b", "zuid")]
+    assert report(queries.outlet_citations, fetched_posts=rows * 2, outlets=outlets) == [
+        ("a", "B", "noord", None, 1, 0, 0),
+        ("a", "b", "noord", "zuid", 2, 1, 1),
+        ("b", "a", "zuid", "noord", 1, 0, 2),
+        ("b", "a_1", "zuid", None, 1, 1, 0),
+    ]
+
+
+def test_a_word_is_distinctive_by_its_headlines_against_the_accounts_share(report):
+    own = [headline(n, "a", text=f"Storm STORM de {'één' * (n < 2)}") for n in range(4)]
+    others = [headline(n, "b", text="de" * (n < 5)) for n in range(4, 16)]
+    storm = ("a", "storm", 4, 0, 1, pytest.approx(8 * math.log(4)))
+    de = ("a", "de", 4, 1, 1.25, pytest.approx(8 * math.log(3.2) + 2 * math.log(1 / 3.75)))
+    assert report(queries.distinctive_words_by_outlet, headlines=own + others) == [storm]
+    assert report(queries.distinctive_words_by_outlet, 3, 0, headlines=own + others) == [de, storm]
+    assert report(queries.distinctive_words_by_outlet, 1, 0, headlines=own) == []
