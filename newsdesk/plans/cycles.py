@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+import re
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.operators.staging import materialize_and_measure
 from newsdesk.operators.tagging import Tagger
 from newsdesk.plans.delivery import Delivery
-from newsdesk.plans.load import commit_batch, load_increment, prepare_increment
+from newsdesk.plans.load import Added, load_increment, load_once, prepare_increment
 from newsdesk.plans.store import Store
 from newsdesk.reports.volume import daily_country_report
 
@@ -22,41 +26,45 @@ def run_cycles(store: Store, lines: DataFrame, outlets: DataFrame, tagger: Tagge
     Marks move between cycles, never within one. Returns the store's cycle reports: per cycle the
     rows it added and, as they stood right after it, the country counts of the UTC day it ended on.
 
-    A cycle is finished once its report is stored, and a restart goes on from there. A label also
-    counts the lines up to its cycle. If more have landed in finished cycles since, those cycles are
-    first loaded again as one increment, which adds only what is new and changes no report.
+    A cycle is finished once its report is stored, and a restart goes on from there. A ledger keeps
+    each cycle's line count and checksum. Finished cycles that no longer match it, and only those,
+    are first loaded again as one increment, which adds what is new and changes no report. Finished
+    cycles that ``lines`` no longer holds are not missed.
     """
     store.create_tables()
-    n_lines = 0
-    if finished := store.cycle_reports.labels():
-        last_cycle, n_seen = map(int, finished[-1].removeprefix("cycle-").split("-lines-"))
-        earlier = lines.where(F.col("cycle_no") <= last_cycle)
-        if (n_lines := earlier.count()) != n_seen:
-            log.warning("finished cycles had %d lines and now have %d", n_seen, n_lines)
-            load_increment(store, earlier, outlets, tagger)
-        lines = lines.where(F.col("cycle_no") > last_cycle)
-    for cycle_no, delivery in Delivery.per_cycle(lines):
-        n_lines += delivery.n_lines
-        label = f"cycle-{cycle_no}-lines-{n_lines}"
-        _, report = load_and_report(store, delivery, outlets, tagger, label)
+    is_finished = _is_finished(store)
+    changes, measured = materialize_and_measure(
+        _tally_cycles(lines).exceptAll(store.cycle_ledger.read()),
+        late=F.collect_list(F.when(is_finished, F.col("cycle_no"))),
+    )
+    if late := sorted(measured["late"]):
+        log.warning("the lines of finished cycles have changed: %s", late)
+        load_increment(store, lines.where(F.col("cycle_no").isin(late)), outlets, tagger)
+    if measured["n_rows"]:
+        # An entry counts only once its cycle is finished, so those to come can be written now.
+        store.cycle_ledger.append(changes)
+    for cycle_no, delivery in Delivery.per_cycle(lines.where(~is_finished)):
+        label = f"cycle-{cycle_no}-lines-{delivery.n_lines}"
+        inputs = {"delivery": delivery, "outlets": outlets, "tagger": tagger, "label": label}
+        added = load_once(store, label, partial(prepare_increment, **inputs))
+        report = report_after(store, added, outlets, delivery.fetched_on)
         store.cycle_reports.append(report.withColumn("cycle_no", F.lit(cycle_no)), label)
     return store.cycle_reports.read()
 
 
-def load_and_report(
-    store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str
-) -> tuple[int, DataFrame]:
-    """Load a delivery, unless a run that was cut short did so under the same label.
+def report_after(store: Store, added: Added, outlets: DataFrame, day: date) -> DataFrame:
+    """``country, n_headlines, day, n_added`` for a UTC day, as the store stood after a load."""
+    report = daily_country_report(store.headlines.read_around(day, at=added.snapshot), outlets, day)
+    return report.withColumns({"day": F.lit(day), "n_added": F.lit(added.n_rows)})
 
-    Returns the number of rows that it added, and ``country, n_headlines, day, n_added`` for the UTC
-    day of its latest fetch.
-    """
-    stored = store.headlines.summary()
-    if label in stored.source.labels:
-        n_added, snapshot = store.headlines.read_batches(label).count(), stored.source
-    else:
-        batch = commit_batch(store, prepare_increment(stored, delivery, outlets, tagger, label))
-        n_added, snapshot = batch.n_added, batch.snapshot
-    day = delivery.fetched_on
-    report = daily_country_report(store.headlines.read_around(day, at=snapshot), outlets, day)
-    return n_added, report.withColumns({"day": F.lit(day), "n_added": F.lit(n_added)})
+
+def _is_finished(store: Store) -> Column:
+    if not (labels := store.cycle_reports.labels()):
+        return F.lit(False)
+    return F.col("cycle_no") <= int(re.match(r"cycle-(-?\d+)", labels[-1])[1])
+
+
+def _tally_cycles(lines: DataFrame) -> DataFrame:
+    """The ledger's entries. A line is known by its id and time, so no payload is looked at."""
+    checksum = F.bit_xor(F.xxhash64("line_id", "fetched_at")).alias("checksum")
+    return lines.groupBy("cycle_no").agg(F.count("*").alias("n_lines"), checksum)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions.times import calendar_day
 from newsdesk.operators.decode import decode_lines
 from newsdesk.operators.staging import materialize
+from newsdesk.schemas import LANDING_ORDER
 from newsdesk.session import work_folder
 
 
@@ -27,6 +28,11 @@ class Delivery:
     id_ranges: Sequence[Sequence[int]]
     """The lowest and the highest id among posts of about the same age: a few dozen at most."""
 
+    @property
+    def landing_order(self) -> list[str]:
+        """The columns by which the first of several lines wins."""
+        return ["cycle_no", LANDING_ORDER if LANDING_ORDER in self.decoded.columns else "line_id"]
+
     @classmethod
     def of(cls, lines: DataFrame) -> Delivery:
         """All of ``lines`` as one delivery."""

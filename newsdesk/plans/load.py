@@ -14,6 +14,7 @@ import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from newsdesk.operators.ranking import first_per_group
 from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.store import Store
-from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, LANDING_ORDER, OUTLETS
+from newsdesk.schemas import GAZETTEER, HEADLINES, LANDED_POSTS, OUTLETS
 from newsdesk.sources.dataset import read_table, spread
-from newsdesk.sources.headline_table import Summary
+from newsdesk.sources.headline_table import MAX_PROBED_IDS, Summary
 from newsdesk.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,33 @@ class Batch:
         added = self.rows.select("account", F.lit(1).alias("n"))
         return polled.union(added).groupBy("account").agg(F.sum("n").alias("n_added"))
 
+    def counts_per_account(self) -> DataFrame:
+        """``account, since, n_lines, n_rejected, n_added`` for every polled account."""
+        lines = self.delivery.decoded.select("account", "line_id", "reason")
+        return (
+            self.accounts.rows.withColumn("is_polled", F.lit(True))
+            .unionByName(lines, allowMissingColumns=True)
+            .unionByName(self.rows.select("account", "id"), allowMissingColumns=True)
+            .groupBy("account")
+            .agg(
+                F.max("since").alias("since"),
+                F.count("line_id").alias("n_lines"),
+                F.count("reason").alias("n_rejected"),
+                F.count("id").alias("n_added"),
+                F.bool_or("is_polled").alias("is_polled"),
+            )
+            .where("is_polled")
+            .drop("is_polled")
+        )
+
+
+class Added(NamedTuple):
+    """The rows that a load stored, and the table as it stood afterwards."""
+
+    rows: DataFrame
+    n_rows: int
+    snapshot: Snapshot
+
 
 def read_load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Gazetteer]:
     """A dataset's landed lines, outlets and gazetteer, in the order in which loads take them."""
@@ -122,19 +150,45 @@ def prepare_batch(
     """
     label = label or f"load-{uuid.uuid4().hex[:12]}"
     posts = accepted_posts(delivery.decoded)
-    known = stored.ids_near(delivery.id_ranges)
-    own_ids = Lookup(posts.select("id"), delivery.n_lines * BYTES_PER_FIELD)
-    if own_ids.is_small:
-        # The ids of a small batch go to the store, so that the store's need not be shuffled.
-        known = own_ids.join_to(known, ["id"], "left_semi")
-    order = ["cycle_no", LANDING_ORDER if LANDING_ORDER in posts.columns else "line_id"]
-    first_seen = first_per_group(admit(posts, accounts), ["id"], order)
-    _, new = split_known_keys(first_seen, known, ["id"])
+    first_seen = first_per_group(admit(posts, accounts), ["id"], delivery.landing_order)
+    _, new = split_known_keys(first_seen, known_ids(stored, delivery), ["id"])
     staged = stored.headlines.stage(enrich_posts(new, tagger))
     n_added = check(stored.headlines.read_staged(staged), HEADLINES)
     return Batch(label, delivery, accounts, staged, n_added, stored.source)
 
 
+def known_ids(stored: Summary, delivery: Delivery) -> DataFrame:
+    """At least those ids of a delivery that the store has. The fewer it has, the less is read."""
+    own = accepted_posts(delivery.decoded).select("id")
+    if delivery.n_lines <= MAX_PROBED_IDS:
+        return stored.ids_among([row.id for row in own.collect()])
+    near = stored.ids_near(delivery.id_ranges)
+    own_ids = Lookup(own, delivery.n_lines * BYTES_PER_FIELD)
+    # The ids of a modest batch go to the store, so that the store's need not be shuffled.
+    return own_ids.join_to(near, ["id"], "left_semi") if own_ids.is_small else near
+
+
+def load_once(store: Store, label: str, prepare: Callable[[Summary], Batch]) -> Added:
+    """Prepare and commit a batch, unless a run that was cut short did so under the same label."""
+    stored = store.headlines.summary()
+    if label in stored.source.labels:
+        rows = store.headlines.read_batches(label)
+        return Added(rows, rows.count(), stored.source)
+    batch = commit_batch(store, prepare(stored))
+    return Added(batch.rows, batch.n_added, batch.snapshot)
+
+
+def log_accounts(store: Store, batch: Batch, update_no: int | None = None) -> Batch:
+    """Log the counts of a batch that is about to be committed, for every polled account.
+
+    The commit moves the marks that the log tells, so the log comes first. If the commit fails,
+    the entries of the next attempt take the place of these.
+    """
+    context = {"label": F.lit(batch.label), "update_no": F.lit(update_no)}
+    store.account_log.append(batch.counts_per_account().withColumns(context), batch.label)
+    return batch
+
+
 def commit_batch(store: Store, batch: Batch) -> Batch:
     """Quarantine the bad lines and publish the rows.
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdesk.schemas import OUTLETS, QUARANTINE, TableSpec
 from newsdesk.session import work_folder
 from newsdesk.sources.headline_table import HeadlineTable
 from newsdesk.sources.table import Table, UpsertTable
 
+LINE_COUNTS = dict.fromkeys(["n_lines", "n_rejected", "n_added"], "bigint")
+
 REFUSED_LISTS = TableSpec(
     "refused_lists", {"path": "string", "reason": "string"}, key=("path", "reason")
 )
@@ -29,11 +32,27 @@ UPDATE_REPORTS = TableSpec(
         "country": "string",
         "day": "date",
         "n_headlines": "bigint",
-        "n_lines": "bigint",
-        "n_rejected": "bigint",
-        "n_added": "bigint",
+        **LINE_COUNTS,
     },
 )
+CYCLE_LEDGER = TableSpec(
+    "cycle_ledger",
+    {"cycle_no": "int", "n_lines": "bigint", "checksum": "bigint"},
+    key=("cycle_no",),
+)
+# ``update_no`` and ``since`` are null for a stream, which has neither reports nor marks.
+ACCOUNT_LOG = TableSpec(
+    "account_log",
+    {
+        "label": "string",
+        "update_no": "int",
+        "account": "string",
+        "since": "timestamp",
+        **LINE_COUNTS,
+    },
+    key=("label", "account"),
+)
+LOADED_FILES = TableSpec("loaded_files", {"path": "string", **LINE_COUNTS}, key=("path",))
 
 
 class Store:
@@ -48,6 +67,13 @@ class Store:
         self.refused_lists = Table(spark, root, REFUSED_LISTS)
         self.cycle_reports = Table(spark, root, CYCLE_REPORTS)
         self.update_reports = Table(spark, root, UPDATE_REPORTS)
+        self.cycle_ledger = UpsertTable(spark, root, CYCLE_LEDGER)
+        self.account_log = UpsertTable(spark, root, ACCOUNT_LOG)
+        self.loaded_files = Table(spark, root, LOADED_FILES)
+
+    @property
+    def tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table)]
 
     @classmethod
     def scratch(cls, spark: SparkSession, headlines: DataFrame | None = None) -> Store:
@@ -62,6 +88,10 @@ class Store:
         self.headlines.create()
         self.outlets.create()
 
+    def account_counts(self, label: str) -> DataFrame:
+        """``account, since, n_lines, n_rejected, n_added`` as logged for one load."""
+        return self.account_log.read().where(F.col("label") == label).drop("label", "update_no")
+
     def compact(self) -> None:
         """Rewrite the headlines and the quarantine in few files. No load may run meanwhile."""
         self.headlines.compact()

@@ -2,12 +2,14 @@
 
 A load asks two things of the store: each account's latest date, and which of some ids it holds.
 A rollup by batch, day and account answers the first and narrows the second to a few folders, so
-the cost of a load follows its own size and not the store's.
+the cost of a load follows its own size and not the store's. Where ids do not rise with time, the
+files' Bloom filters narrow it instead. The rollup also tells a report which batches hold its day.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -21,6 +23,8 @@ from newsdesk.schemas import HEADLINES, TableSpec
 from newsdesk.sources.table import Snapshot, Table, batch_name
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
+# So many ids can be looked up by value before most Bloom filters would let one of them through.
+MAX_PROBED_IDS = 2000
 
 SUMMARY = TableSpec(
     "summary",
@@ -39,6 +43,15 @@ SUMMARY = TableSpec(
 class HeadlineTable(Table):
     """The headlines in ``<root>/headlines``, with one summary per version in ``_summary``."""
 
+    # Each row group gets the smallest filter, from 1 KB to 4 MB, that is enough for its ids.
+    parquet_options = {
+        "parquet.bloom.filter.enabled#id": "true",
+        "parquet.bloom.filter.fpp#id": "0.00001",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.candidates.number#id": "13",
+        "parquet.bloom.filter.max.bytes": str(4 * 1024 * 1024),
+    }
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, HEADLINES)
 
@@ -54,10 +67,31 @@ class HeadlineTable(Table):
         """The rows of the UTC days that a local day touches, without listing any other's files."""
         start, end = day_bounds(day, zone)
         touched = {instant.date() for instant in (start, end - timedelta.resolution)}
-        batches = (at or self.snapshot()).batches
-        folders = [f"{batch}/day={name}" for batch in batches for name in touched]
-        found = [folder for folder in folders if self._files.exists(f"{self.path}/{folder}")]
-        return self._resolve(self.read_with_partitions(found))
+        folders = self._folders_of(sorted(map(str, touched)), at or self.snapshot())
+        return self._resolve(self.read_with_partitions(folders))
+
+    def rollup(self, version: int) -> Table:
+        """A version's summary as the last load left it. Opening it so writes nothing."""
+        spec = SUMMARY.named(f"of-version-{version}")
+        return Table(self.spark, f"{self.path}/_summary", spec, self.max_batches)
+
+    def _folders_of(self, days: Sequence[str], at: Snapshot) -> list[str]:
+        """Among many batches, the rollup knows those with some days. The rest are asked in turn."""
+        known, unknown = [], at.batches
+        if len(at.batches) > self.max_batches:
+            rollup = self.rollup(at.version)
+            state = rollup.snapshot()
+            # A rollup that is ahead of the snapshot may have skipped batches that were merged.
+            if (covered := _last_covered(state)) <= at.numbers[-1]:
+                n_covered = bisect_right(at.numbers, covered)
+                by_name = {batch_name(folder): folder for folder in at.batches[:n_covered]}
+                rows = rollup.read_with_partitions(state.batches)
+                wanted = rows.where(F.col("day").isin([*map(date.fromisoformat, days)]))
+                found = wanted.select("source_batch", "day").distinct().collect()
+                known = [f"{by_name[name]}/day={day}" for name, day in found if name in by_name]
+                unknown = at.batches[n_covered:]
+        asked = (f"{batch}/day={day}" for batch in unknown for day in days)
+        return known + [folder for folder in asked if self._files.exists(f"{self.path}/{folder}")]
 
     def _stage_compacted(self, snapshot: Snapshot) -> str:
         """Write one file per day, or several full ones, and check it against the summary."""
@@ -69,7 +103,8 @@ class HeadlineTable(Table):
             .repartition("day", F.pmod(F.xxhash64("id"), "n_files"))
             .select(*HEADLINES.columns, "day")
             .sortWithinPartitions("day", "id")
-            .write.partitionBy("day")
+            .write.options(**self.parquet_options)
+            .partitionBy("day")
             .parquet(staged)
         )
         written = self.read_staged(staged).groupBy(calendar_day("date"), "account")
@@ -87,13 +122,13 @@ class Summary(Table):
     """
 
     def __init__(self, headlines: HeadlineTable, source: Snapshot) -> None:
-        spec = SUMMARY.named(f"of-version-{source.version}")
+        spec = headlines.rollup(source.version).spec
         super().__init__(headlines.spark, f"{headlines.path}/_summary", spec, headlines.max_batches)
         self.headlines = headlines
         self.source = source
         self._folders = {batch_name(folder): folder for folder in source.batches}
         own = self.snapshot()
-        covered = max(map(int, own.labels), default=0)
+        covered = _last_covered(own)
         numbered = zip(source.batches, source.numbers)
         if lacking := [folder for folder, number in numbered if number > covered]:
             own = self.append(self._roll_up(lacking), str(source.numbers[-1]), own)
@@ -130,9 +165,19 @@ class Summary(Table):
         near = self.headlines.read_with_partitions(folders).select("id")
         return near.where(F.col("id").between(min(lows), max(highs)))
 
+    def ids_among(self, ids: Sequence[int]) -> DataFrame:
+        """Those of at most ``MAX_PROBED_IDS`` ids that are stored, in whatever order ids come.
+
+        The values reach the Parquet reader, which skips each row group whose Bloom filter has none
+        of them. A filter can only err towards reading, so the answer is exact.
+        """
+        near = self.ids_near([(value, value) for value in set(ids)])
+        return near.where(_is_among("id", ids))
+
     def _resolve(self, batches: DataFrame) -> DataFrame:
         """Forget the batches that were merged; their copy has a rollup of its own."""
-        return super()._resolve(batches).where(F.col("source_batch").isin(*self._folders))
+        number = "bigint(substring_index(source_batch, '-', 1))"
+        return super()._resolve(batches).where(_is_among(number, self.source.numbers))
 
     def _roll_up(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.headlines.path}/{folder}" for folder in folders]
@@ -143,3 +188,13 @@ class Summary(Table):
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
         )
+
+
+def _last_covered(rollup: Snapshot) -> int:
+    return max(map(int, rollup.labels), default=0)
+
+
+def _is_among(expression: str, numbers: Sequence[int]) -> str:
+    """Written as SQL, a long list reaches the JVM in one call and not in one per number."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return f"{expression} IN ({listed})" if numbers else "false"

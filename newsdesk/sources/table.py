@@ -18,7 +18,7 @@ changed meanwhile.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -75,6 +75,8 @@ class Snapshot(NamedTuple):
 class Table:
     """An append-only table in the folder ``<root>/<spec.name>``."""
 
+    parquet_options: Mapping[str, str] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -86,6 +88,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self.max_batches = max_batches
+        self.observers: list[Callable[[Table], None]] = []
         self._files = FileSystem(spark, self.path)
 
     def snapshot(self) -> Snapshot:
@@ -192,7 +195,7 @@ class Table:
             # Files sorted by key let a search for a range of keys skip most of their pages.
             dated = typed.withColumn("day", calendar_day(self.spec.day_of)).hint("rebalance", "day")
             ordered = dated.sortWithinPartitions("day", *self.spec.key)
-            ordered.write.partitionBy("day").parquet(staged)
+            ordered.write.options(**self.parquet_options).partitionBy("day").parquet(staged)
         else:
             typed.write.parquet(staged)
         return staged
@@ -204,7 +207,7 @@ class Table:
     def publish(self, staged: str, label: str, based_on: Snapshot | None = None) -> Snapshot:
         """Make a folder that :meth:`stage` returned the table's next batch."""
         before = self._unchanged_since(based_on)
-        self._files.move(staged, f"{self.path}/{before.next_folder(label)}")
+        self._reveal(staged, before.next_folder(label))
         after = before._replace(batches=(*before.batches, before.next_folder(label)))
         n_own = sum(folder.startswith(after.segment_folder) for folder in after.batches)
         return self._start_segment(after) if n_own >= self.max_batches else after
@@ -253,7 +256,12 @@ class Table:
 
     def _publish_version(self, staged: str, label: str, based_on: Snapshot) -> None:
         version = Snapshot(self._unchanged_since(based_on).version + 1)
-        self._files.move(staged, f"{self.path}/{version.next_folder(label)}")
+        self._reveal(staged, version.next_folder(label))
+
+    def _reveal(self, staged: str, folder: str) -> None:
+        self._files.move(staged, f"{self.path}/{folder}")
+        for tell in self.observers:
+            tell(self)
 
     def _unchanged_since(self, earlier: Snapshot | None) -> Snapshot:
         current = self.snapshot()

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.tagging import Tagger
+from newsdesk.plans.archive import load_and_archive
 from newsdesk.plans.delivery import Delivery
-from newsdesk.plans.load import commit_batch, polled_marks, prepare_batch
+from newsdesk.plans.load import Added, Batch, load_once, log_accounts, polled_marks, prepare_batch
 from newsdesk.plans.store import Store
 from newsdesk.schemas import TableSpec
+from newsdesk.sources.headline_table import Summary
+from newsdesk.sources.landing import LandingFolder
 from newsdesk.sources.table import Table
 from newsdesk.sources.timelines import as_landed_lines
 from newsdesk.streaming import runner
@@ -18,32 +24,59 @@ from newsdesk.streaming import runner
 POLLED_ACCOUNTS = TableSpec("polled_accounts", {"account": "string"}, key=("account",))
 
 
-def start_ingest(
-    store: Store,
-    outlets: DataFrame,
-    tagger: Tagger,
-    lines: DataFrame,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each post of a polled account once, however often and however late it lands.
+class Ingest:
+    """Appends each post of a polled account once, however often and however late it lands.
 
     Marks play no role, since a timeline that spans two batches would lose its older half to them.
-    The stored ids alone decide what is new, which also makes a replayed batch harmless.
+    The stored ids alone decide what is new.
 
-    The polled accounts are fixed at the first start and kept with the checkpoint. Otherwise a
-    restart would drop the outlets that a first, partial batch happened not to hold.
+    The polled accounts are fixed at the first start and kept in ``checkpoint``. Otherwise a
+    restart would drop the outlets that a first, partial batch happened not to hold. Each one's
+    counts of each batch go to ``store.account_log``, and then to ``report``.
     """
-    polled = Table(store.spark, checkpoint, POLLED_ACCOUNTS)
-    if not polled.exists():
-        polled.append(polled_marks(store.headlines.summary(), outlets).rows)
-    accounts = Lookup.of(polled.read())
 
-    def load(arrived: DataFrame, label: str) -> None:
-        stored, delivery = store.headlines.summary(), Delivery.of(as_landed_lines(arrived))
-        commit_batch(store, prepare_batch(stored, delivery, accounts, tagger, _polled, label))
+    def __init__(
+        self,
+        store: Store,
+        outlets: DataFrame,
+        tagger: Tagger,
+        checkpoint: str,
+        report: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        self.store, self.tagger, self.checkpoint, self.report = store, tagger, checkpoint, report
+        polled = Table(store.spark, checkpoint, POLLED_ACCOUNTS)
+        if not polled.exists():
+            polled.append(polled_marks(store.headlines.summary(), outlets).rows)
+        self._accounts = Lookup.of(polled.read().withColumn("since", F.lit(None).cast("timestamp")))
+
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of landed lines, whose files stay where they are."""
+
+        def load(arrived: DataFrame, label: str) -> None:
+            self._load(Delivery.of(as_landed_lines(arrived)), label)
+
+        return runner.start(lines, load, self.checkpoint, every)
 
-    return runner.start(lines, load, checkpoint, every)
+    def work_off(self, landing: LandingFolder) -> None:
+        """Load the files that have landed by now, and move them to the archive."""
+        load_and_archive(self.store, landing, self._load)
+
+    def _load(self, delivery: Delivery, label: str) -> Added:
+        def prepare(stored: Summary) -> Batch:
+            batch = prepare_batch(stored, delivery, self._accounts, self.tagger, _polled, label)
+            return log_accounts(self.store, batch)
+
+        added = load_once(self.store, label, prepare)
+        if self.report:
+            self.report(self.store.account_counts(label))
+        return added
+
+
+def start_ingest(
+    store: Store, outlets: DataFrame, tagger: Tagger, lines: DataFrame, checkpoint: str
+) -> StreamingQuery:
+    """Start an :class:`Ingest` that works off the lines which have arrived, and then stops."""
+    return Ingest(store, outlets, tagger, checkpoint).start(lines)
 
 
 def _polled(posts: DataFrame, accounts: Lookup) -> DataFrame:

@@ -33,11 +33,6 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def batch_number(label: str) -> int:
-    """Which of its stream's batches a label stands for, counted from 0."""
-    return int(label.rpartition("-")[2])
-
-
 def await_all(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = streams

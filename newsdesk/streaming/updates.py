@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.tagging import Tagger
-from newsdesk.plans.cycles import load_and_report
+from newsdesk.plans.archive import load_and_archive
+from newsdesk.plans.cycles import report_after
 from newsdesk.plans.delivery import Delivery
-from newsdesk.plans.store import Store
+from newsdesk.plans.load import (
+    Added,
+    Batch,
+    load_once,
+    log_accounts,
+    polled_marks,
+    prepare_increment,
+)
+from newsdesk.plans.store import LINE_COUNTS, Store
 from newsdesk.reports.volume import daily_country_report
+from newsdesk.sources.headline_table import Summary
+from newsdesk.sources.landing import LandingFolder
 from newsdesk.sources.timelines import as_landed_lines
 from newsdesk.streaming import runner
 
@@ -23,10 +34,13 @@ PAUSE = timedelta(seconds=10)
 
 @dataclass(frozen=True)
 class Update:
-    """One turn of the loop: its totals, and ``country, n_headlines`` for its ``day``."""
+    """One turn of the loop, with its totals."""
 
     day: date
     countries: DataFrame
+    """``country, n_headlines`` for the day."""
+    accounts: DataFrame
+    """``account, since, n_lines, n_rejected, n_added`` for every polled account."""
     n_lines: int = 0
     n_rejected: int = 0
     n_added: int = 0
@@ -34,28 +48,39 @@ class Update:
 
 def keep_updating(
     store: Store,
-    lines: DataFrame,
+    landed: DataFrame | LandingFolder,
     read_outlets: Callable[[], DataFrame],
     tagger: Tagger,
     pause: timedelta | None = PAUSE,
 ) -> Iterator[Update]:
-    """Follow a file stream of landed lines for as long as the caller takes updates.
+    """Follow landed lines for as long as the caller takes updates.
 
     Each turn loads the files that are new, whatever their cycle, as one increment against the marks
-    of that moment. Its report is also kept in ``store.update_reports``. A turn without new lines
-    stores nothing and reports on today. Without a ``pause`` there is only one turn.
+    of that moment. Its report is also kept in ``store.update_reports``, and each polled account's
+    counts in ``store.account_log``. A turn without new lines stores nothing, and reports on today
+    with zeros. Without a ``pause`` there is only one turn.
 
-    Which files were loaded is noted in the store, so a restart neither skips nor repeats a line.
+    A restart neither skips nor repeats a line. For a file stream, the store notes every file that
+    was loaded. A landing folder is emptied into its archive instead, so turns do not slow with age.
     """
     store.create_tables()
     made: list[Update] = []
 
-    def load(arrived: DataFrame, label: str) -> None:
+    def load(delivery: Delivery, label: str) -> Added:
+        added, update = _load_delivery(store, delivery, read_outlets(), tagger, label)
+        made.append(update)
+        return added
+
+    def load_streamed(arrived: DataFrame, label: str) -> None:
         if (delivery := Delivery.of(as_landed_lines(arrived))).n_lines:
-            made.append(_load_delivery(store, delivery, read_outlets(), tagger, label))
+            load(delivery, label)
 
     while True:
-        runner.await_all([runner.start(lines, load, f"{store.root}/_update_progress")])
+        if isinstance(landed, LandingFolder):
+            load_and_archive(store, landed, load)
+        else:
+            progress = f"{store.root}/_update_progress"
+            runner.await_all([runner.start(landed, load_streamed, progress)])
         yield from made or [_idle_update(store, read_outlets())]
         if pause is None:
             return
@@ -65,24 +90,43 @@ def keep_updating(
 
 def _load_delivery(
     store: Store, delivery: Delivery, outlets: DataFrame, tagger: Tagger, label: str
-) -> Update:
+) -> tuple[Added, Update]:
     """A report without countries is stored as one row, so that its totals are not lost."""
-    n_added, report = load_and_report(store, delivery, outlets, tagger, label)
+    update_no = _update_number(store, label)
+
+    def prepare(stored: Summary) -> Batch:
+        batch = prepare_increment(stored, delivery, outlets, tagger, label)
+        return log_accounts(store, batch, update_no)
+
+    added = load_once(store, label, prepare)
     totals = {
         "day": delivery.fetched_on,
         "n_lines": delivery.n_lines,
         "n_rejected": delivery.n_rejected,
-        "n_added": n_added,
+        "n_added": added.n_rows,
     }
-    context = {**totals, "update_no": runner.batch_number(label) + 1}
+    context = {**totals, "update_no": update_no}
+    report = report_after(store, added, outlets, delivery.fetched_on)
     at_least_one = report.agg(F.collect_list(F.struct("country", "n_headlines")).alias("all"))
     rows = at_least_one.select(F.inline_outer("all")).fillna({"n_headlines": 0})
     rows = rows.withColumns({name: F.lit(value) for name, value in context.items()})
     store.update_reports.append_once(rows, label)
-    stored = store.update_reports.read_batches(label)
-    return Update(countries=stored.select("country", "n_headlines").dropna(), **totals)
+    stored = store.update_reports.read().where(F.col("update_no") == update_no)
+    countries = stored.select("country", "n_headlines").dropna()
+    return added, Update(countries=countries, accounts=store.account_counts(label), **totals)
+
+
+def _update_number(store: Store, label: str) -> int:
+    """One more than that of the last stored report, unless that is this very update's."""
+    reports = store.update_reports.snapshot()
+    newest = store.update_reports.read_with_partitions(reports.batches[-1:])
+    last = newest.coalesce(1).agg(F.zeroifnull(F.max("update_no"))).first()[0]
+    return last if label in reports.labels else last + 1
 
 
 def _idle_update(store: Store, outlets: DataFrame) -> Update:
     today = datetime.now(timezone.utc).date()
-    return Update(today, daily_country_report(store.headlines.read_around(today), outlets, today))
+    countries = daily_country_report(store.headlines.read_around(today), outlets, today)
+    polled = polled_marks(store.headlines.summary(), outlets).rows
+    zeros = dict.fromkeys(LINE_COUNTS, F.lit(0).cast("bigint"))
+    return Update(today, countries, polled.withColumns(zeros))

@@ -40,6 +40,13 @@ def tuples(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_scanned(result):
+    """How many rows the file readers hand over to compute a result that needs no shuffle."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def evaluate(spark, function, values, sql_type="string"):
     """Apply a column function to values, keeping their order."""
     rows = table(spark, f"n int, value {sql_type}", list(enumerate(values)))

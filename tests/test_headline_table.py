@@ -1,15 +1,20 @@
 """A load reads little of a large store, and still misses nothing in it."""
 
+import random
+import shutil
 from datetime import date
 
 import pytest
 
 from newsdesk.operators.constraints import ConstraintViolation
+from newsdesk.plans.delivery import Delivery
+from newsdesk.plans.load import known_ids
 from newsdesk.reports import queries
-from newsdesk.schemas import HEADLINES, OUTLETS
+from newsdesk.schemas import HEADLINES, LANDED_POSTS, OUTLETS
+from newsdesk.sources.files import FileSystem
 from newsdesk.sources.headline_table import HeadlineTable
 from newsdesk.sources.table import Table
-from tests.rows import at, frame, headline, outlet, tuples
+from tests.rows import at, frame, headline, line, outlet, payload, rows_scanned, tuples
 
 
 @pytest.fixture
@@ -39,6 +44,39 @@ def test_a_day_report_reads_only_the_days_that_its_zone_touches(headlines):
     assert headlines.read_around(date(2030, 1, 1)).isEmpty()
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_small_load_reads_few_rows_although_ids_come_in_any_order(spark, headlines, compacted):
+    ids = random.Random(4).sample(range(1000, 2**62), 20_200)
+    rows = [headline(id, date=at(days=n % 20)) for n, id in enumerate(ids[:20_000])]
+    headlines.append(frame(spark, HEADLINES, rows))
+    if compacted:
+        headlines.compact()
+    lines = [line(n, "krant", payload(id)) for n, id in enumerate([ids[7], *ids[20_000:]])]
+    known = known_ids(headlines.summary(), Delivery.of(frame(spark, LANDED_POSTS, lines)))
+    assert tuples(known) == [(ids[7],)]
+    assert len(days_read(known)) == 20 and rows_scanned(known) == 1000
+
+
+def test_a_day_report_does_not_ask_every_batch_of_an_old_store(spark, headlines, monkeypatch):
+    snapshot = headlines.append(frame(spark, HEADLINES, [headline(70, date=at(days=30))]))
+    for _ in range(60):
+        copy = snapshot.next_folder("copy")
+        shutil.copytree(f"{headlines.path}/{snapshot.batches[-1]}", f"{headlines.path}/{copy}")
+        snapshot = snapshot._replace(batches=(*snapshot.batches, copy))
+    headlines.summary()
+    latest = Table(spark, headlines.path.removesuffix("/headlines"), HEADLINES, max_batches=99)
+    latest.append(frame(spark, HEADLINES, [headline(71, date=at(days=4))]))
+    asked, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda *call: asked.append(call[1]) or exists(*call))
+
+    that_day = [(id,) for id in range(40, 50)]
+    assert tuples(headlines.read_around(at(days=4).date()), "id") == [*that_day, (71,)]
+    assert sum("/day=" in path for path in asked) == 1 and len(asked) < 12
+    assert headlines.rollup(0).labels() == ["62"]
+    headlines.summary()
+    assert tuples(headlines.read_around(at(days=4).date(), at=snapshot), "id") == that_day
+
+
 def test_marks_come_from_the_summary_and_follow_every_kind_of_write(spark, headlines):
     assert tuples(headlines.summary().marks()) == [("krant", at(days=4)), ("oud", at(days=-7))]
     headlines.append(frame(spark, HEADLINES, [headline(901, "oud", at(days=9))]))

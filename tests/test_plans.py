@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.enrich import enrich_posts
-from newsdesk.plans import load
+from newsdesk.plans import delivery, load
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import backfill, commit_batch, load_increment, prepare_increment
@@ -104,7 +104,9 @@ def test_tasks_that_are_lost_and_run_again_change_no_row_and_no_count(store, inp
     assert batch.n_added == 4 and ids(store) == [1, 2, 3, 5, 6, 8]
 
 
-def test_a_stored_id_is_known_under_any_account_and_date(spark, store, inputs):
+@pytest.mark.parametrize("probed", [0, load.MAX_PROBED_IDS])
+def test_a_stored_id_is_known_under_any_account_and_date(spark, store, inputs, monkeypatch, probed):
+    monkeypatch.setattr(load, "MAX_PROBED_IDS", probed)
     lines = frame(spark, LANDED_POSTS, [line(1, "krant", payload(2, at(days=400)))])
     assert load_increment(store, lines, *inputs[1:]).n_added == 0
 
@@ -146,6 +148,40 @@ def test_lines_that_land_in_a_finished_cycle_are_still_judged(spark, store, inpu
     assert tuples(store.quarantine.read(), "line_id") == [(7,), (11,)]
 
 
+def test_only_the_cycle_that_got_a_late_line_is_decoded_again(spark, store, inputs, monkeypatch):
+    lines, *others = inputs
+    run_cycles(store, *inputs)
+    decode, decoded = delivery.decode_lines, []
+
+    def recording(rows):
+        decoded.extend(row.line_id for row in rows.collect())
+        return decode(rows)
+
+    def decoded_by_restart(*more, without=0):
+        decoded.clear()
+        landed = lines.where(F.col("line_id") != without).union(frame(spark, LANDED_POSTS, more))
+        run_cycles(Store(spark, store.root), landed, *others)
+        return sorted(decoded)
+
+    monkeypatch.setattr(delivery, "decode_lines", recording)
+    late, swapped = (line(n, "stil", payload(n, at(hours=n)), cycle_no=2) for n in (11, 12))
+    assert decoded_by_restart(late) == [4, 5, 8, 11]
+    assert decoded_by_restart(late) == []
+    assert decoded_by_restart(late, swapped, without=4) == [5, 8, 11, 12]
+    assert ids(store) == [1, 2, 3, 5, 8, 11, 12]
+
+
+def test_a_late_line_is_not_forgotten_when_its_load_fails(spark, store, inputs, monkeypatch):
+    lines, *others = inputs
+    run_cycles(store, lines.where("cycle_no = 1"), *others)
+    late = frame(spark, LANDED_POSTS, [line(10, "stil", payload(9, at(hours=11)), cycle_no=0)])
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(type(store.headlines), "summary")
+        run_cycles(store, late, *others)
+    run_cycles(store, late, *others)
+    assert ids(store) == [1, 2, 3, 5, 9]
+
+
 def test_a_load_lists_little_of_a_store_with_many_batches(spark, store, inputs, monkeypatch):
     store.headlines.max_batches = 3
     for n in range(100, 112):

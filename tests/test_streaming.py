@@ -169,7 +169,12 @@ def test_the_update_loop_judges_each_line_once_across_a_crash(
     spark, tmp_path, gazetteer, monkeypatch
 ):
     store, inbox = Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
-    outlets = frame(spark, OUTLETS, [outlet("krant")])
+    outlets = frame(spark, OUTLETS, [outlet("krant"), outlet("stil")])
+    logged = [
+        (1, "krant", BEGINNING, 2, 1, 1),
+        (1, "stil", BEGINNING, 0, 0, 0),
+        (2, "krant", at(days=-1), 2, 0, 1),
+    ]
 
     def land(*lines):
         frame(spark, LANDED_POSTS, lines).coalesce(1).write.mode("append").parquet(inbox)
@@ -186,13 +191,16 @@ def test_the_update_loop_judges_each_line_once_across_a_crash(
     with pytest.raises(StreamingQueryException, match="power cut"):
         next(loop(store))
     updates = loop(Store(spark, store.root))
-    assert [next(updates).n_lines for _ in range(2)] == [2, 0]
+    replayed, idle = next(updates), next(updates)
+    assert (replayed.n_lines, tuples(replayed.accounts)) == (2, [row[1:] for row in logged[:2]])
+    assert (idle.n_lines, tuples(idle.accounts)) == (0, [("krant", at(days=-1), 0, 0, 0)])
     land(line(3, "krant", payload(2, at(hours=1))), line(4, "krant", payload(3, at(days=-2))))
     assert tuples(next(updates).countries) == [("noord", 1)]
     assert tuples(store.update_reports.read()) == [
         (1, None, at().date(), 0, 2, 1, 1),
         (2, "noord", at().date(), 1, 2, 0, 1),
     ]
+    assert tuples(store.account_log.read().drop("label")) == logged
 
 
 def bursts_by_brute_force(posts):
