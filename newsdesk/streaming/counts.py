@@ -6,6 +6,8 @@ a row counts however late it comes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +56,7 @@ def start_daily_counts(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the number of headlines per UTC day and outlet country."""
+    """Keep the number of headlines per UTC day and country, for outlets that never change."""
     counts = (
         join_outlets(headlines, outlets, "country")
         .groupBy(calendar_day("date").alias("day"), "country")
@@ -115,12 +117,13 @@ def start_latest_engagement(
     return _start_upserts(latest, table, checkpoint, every)
 
 
+def upsert_batch(table: UpsertTable, changed: DataFrame, label: str) -> None:
+    if not table.append_once(changed, label):
+        # The table has this replayed batch, but Spark's state advances only if it is computed.
+        changed.write.format("noop").mode("append").save()
+
+
 def _start_upserts(
     totals: DataFrame, table: UpsertTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    def upsert(changed: DataFrame, label: str) -> None:
-        if not table.append_once(changed, label):
-            # The table has this replayed batch, but Spark's state advances only if it is computed.
-            changed.write.format("noop").mode("append").save()
-
-    return runner.start(totals, upsert, checkpoint, every)
+    return runner.start(totals, partial(upsert_batch, table), checkpoint, every)

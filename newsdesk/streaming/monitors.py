@@ -8,6 +8,7 @@ from newsdesk.plans.store import Store
 from newsdesk.sources.table import UpsertTable
 from newsdesk.streaming import counts
 from newsdesk.streaming.bursts import BurstDetector
+from newsdesk.streaming.country_report import CountryReport
 
 
 class Monitors:
@@ -22,17 +23,15 @@ class Monitors:
         self.store = store
         self.version = store.headlines.snapshot().version
         self.root = f"{store.root}/monitors/of-version-{self.version}"
-        self.daily_counts = UpsertTable(spark, self.root, counts.DAILY_COUNTS)
+        self.daily_counts = CountryReport(store.outlets, self.root)
         self.entity_windows = UpsertTable(spark, self.root, counts.ENTITY_WINDOWS)
         self.burst_detector = BurstDetector(spark, self.root)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         headlines = self.store.headlines.read_stream(self.version)
-        outlets, progress = self.store.outlets.read(), f"{self.root}/checkpoints"
+        progress = f"{self.root}/checkpoints"
         return [
-            counts.start_daily_counts(
-                self.daily_counts, outlets, headlines, f"{progress}/daily_counts", every
-            ),
+            self.daily_counts.start(headlines, f"{progress}/country_report", every),
             counts.start_entity_windows(
                 self.entity_windows, headlines, f"{progress}/entity_windows", every
             ),

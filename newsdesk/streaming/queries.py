@@ -6,6 +6,7 @@ job's own table is returned as the last delivery left it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,22 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.marks import latest_per_account
 from newsdesk.plans.load import read_load_inputs
+from newsdesk.plans.outlet_lists import merge_outlet_lists
 from newsdesk.plans.store import Store
-from newsdesk.schemas import FETCHED_POSTS, HEADLINES, OUTLETS
+from newsdesk.schemas import FETCHED_POSTS, HEADLINES, OUTLET_FILES, OUTLETS
 from newsdesk.session import work_folder
+from newsdesk.sources.csv_tree import read_packed_outlet_lists
 from newsdesk.sources.dataset import read_table
 from newsdesk.sources.table import UpsertTable
 from newsdesk.streaming import counts
 from newsdesk.streaming.bursts import BurstDetector
+from newsdesk.streaming.country_report import CountryReport
 from newsdesk.streaming.ingest import start_ingest
-from newsdesk.streaming.replay import replay
+from newsdesk.streaming.replay import Inbox, replay
 from newsdesk.streaming.since_mark import MarkFilter
 
+LISTS_MERGED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
+
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines into a copy of the store and return the rows that were added."""
@@ -53,6 +59,35 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_report_current_outlets(
+    spark: SparkSession, data_dir: str, merged_at: datetime = LISTS_MERGED_AT
+) -> DataFrame:
+    """Keep the country report true while the delivered outlet lists are merged in.
+
+    One stream runs throughout. Stage 1 is its report on the headlines before ``merged_at``, and
+    stage 2 that after the merge and all the other headlines.
+    """
+    store = Store.scratch(spark)
+    store.outlets.append(read_table(spark, data_dir, OUTLETS), "copy")
+    lists = read_packed_outlet_lists(read_table(spark, data_dir, OUTLET_FILES))
+    headlines = read_table(spark, data_dir, HEADLINES).select("account", "date")
+    inbox = Inbox(headlines, F.when(F.col("date") < merged_at, 1).otherwise(2))
+    report = CountryReport(store.outlets, f"{store.root}/report")
+    stream = report.start(inbox.stream, f"{inbox.folder}/checkpoint", every="200 milliseconds")
+
+    def published(stage_no: int) -> DataFrame:
+        inbox.land(stage_no)
+        stream.processAllAvailable()
+        return report.read().select(F.lit(stage_no).alias("stage_no"), "*")
+
+    try:
+        before = published(1)
+        merge_outlet_lists(store, lists)
+        return before.union(published(2))
+    finally:
+        stream.stop()
+
+
 def stream_entity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch which names are in the news, over sliding six-hour windows."""
     table = UpsertTable(spark, work_folder(spark, "windows"), counts.ENTITY_WINDOWS)

@@ -29,10 +29,15 @@ class Inbox:
         """Land one delivery after the other, giving each one's number."""
         waiting = self._files.names(f"{self.folder}/waiting", "delivery=")
         for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
-            name = f"delivery={number}"
-            self._files.move(f"{self.folder}/waiting/{name}", f"{self.folder}/inbox/{name}")
+            self.land(number)
             yield number
 
+    def land(self, number: int) -> None:
+        """Land all rows of one delivery at once, if it has any."""
+        waiting = f"{self.folder}/waiting/delivery={number}"
+        if self._files.exists(waiting):
+            self._files.move(waiting, f"{self.folder}/inbox/delivery={number}")
+
 
 def replay(
     rows: DataFrame,
