@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from time import sleep
 from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.load import Batch, backfill, load_increment
 from newsdesk.plans.maintenance import import_legacy, retag
+from newsdesk.plans.named_tables import NamedTables
 from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
 from newsdesk.plans.store import Store
 from newsdesk.reports.volume import daily_country_report
@@ -31,13 +33,14 @@ from newsdesk.sources.csv_tree import read_outlet_lists
 from newsdesk.sources.dataset import spread
 from newsdesk.sources.flat_csv import write_flat_headlines
 from newsdesk.sources.jdbc import Database
-from newsdesk.sources.timelines import read_timelines, stream_timelines
-from newsdesk.streaming.ingest import start_ingest
+from newsdesk.sources.landing import LandingFolder, read_landed
+from newsdesk.sources.timelines import stream_timelines
+from newsdesk.streaming.ingest import Ingest
 from newsdesk.streaming.monitors import Monitors
 from newsdesk.streaming.runner import await_all
 from newsdesk.streaming.updates import keep_updating
 
-_QUERY_OPTIONS = ("day", "zone", "terms", "trained", "training_end")
+_QUERY_OPTIONS = ("day", "zone", "terms", "trained", "training_end", "statement")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -64,9 +67,10 @@ def _outlets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what has landed since the last update, then show the total and the day's report."""
     store, pause = _open(spark, args), args.every and _duration(args.every)
-    lines, tagger = _follow_landed(spark, args), _tagger(spark, args)
-    for update in keep_updating(store, lines, store.outlets.read, tagger, pause):
+    landed = _landing_folder(spark, args) if args.archive else _follow_landed(spark, args)
+    for update in keep_updating(store, landed, store.outlets.read, _tagger(spark, args), pause):
         print(f"{update.n_added} headlines added, {update.n_rejected} lines rejected")
+        _show_accounts(update.accounts)
         print(f"headlines of {update.day}:")
         update.countries.orderBy("country").show(args.show)
 
@@ -88,11 +92,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the landing folder and append posts as they arrive."""
-    store = _open(spark, args)
-    options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
-    lines, tagger = _follow_landed(spark, args, **options), _tagger(spark, args)
-    query = start_ingest(store, store.outlets.read(), tagger, lines, args.checkpoint, args.every)
-    query.awaitTermination()
+    store, tagger = _open(spark, args), _tagger(spark, args)
+    ingest = Ingest(store, store.outlets.read(), tagger, args.checkpoint, _show_accounts)
+    if not args.archive:
+        options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+        ingest.start(_follow_landed(spark, args, **options), args.every).awaitTermination()
+        return
+    landing = _landing_folder(spark, args, args.files_per_batch)
+    ingest.work_off(landing)
+    while args.every:
+        sleep(_duration(args.every).total_seconds())
+        ingest.work_off(landing)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -159,13 +169,29 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     given = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise SystemExit(f"{args.name} takes no {', '.join(unknown)}")
-    result = query(spark, args.data, **given)
+    return _written_or_shown(query(spark, args.data, **given), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run an SQL statement on a store's tables: headlines, outlets and the jobs' records."""
+    parameters = dict(parameter.partition("=")[::2] for parameter in args.set)
+    with NamedTables(_open(spark, args)) as tables:
+        return _written_or_shown(tables.sql(args.statement, parameters), args)
+
+
+def _written_or_shown(result: DataFrame, args: argparse.Namespace) -> DataFrame | None:
     if not args.output:
         return result
     result.write.parquet(args.output)
     return None
 
 
+def _show_accounts(counts: DataFrame) -> None:
+    """One line for every polled account, however many there are."""
+    for row in counts.orderBy("account").toLocalIterator():
+        print(f"  {row.account}: {row.n_added} added, {row.n_rejected} of {row.n_lines} rejected")
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> Store:
     store = Store(spark, args.store)
     if not store.headlines.exists():
@@ -187,14 +213,16 @@ def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Databa
 def _load_inputs(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[Store, DataFrame, DataFrame, Tagger]:
-    store = _open(spark, args)
-    if args.format == "timelines":
-        lines = read_timelines(spark, [args.landed])
-    else:
-        lines = spark.read.schema(LANDED_POSTS.ddl).parquet(args.landed)
+    store, lines = _open(spark, args), read_landed(spark, args.landed, args.format).drop("path")
     return store, spread(lines), store.outlets.read(), _tagger(spark, args)
 
 
+def _landing_folder(
+    spark: SparkSession, args: argparse.Namespace, files_per_load: int | None = None
+) -> LandingFolder:
+    return LandingFolder(spark, args.landed, args.archive, args.format, files_per_load)
+
+
 def _follow_landed(spark: SparkSession, args: argparse.Namespace, **options: str) -> DataFrame:
     # Spark would ignore a file that is moved in with a time a week older than the newest one's.
     options["maxFileAge"] = "36500d"
@@ -225,8 +253,8 @@ def _instant(day: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    store, lists, landed, names, table, pace = shared
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
+    store, lists, landed, names, table, pace, archive, output = shared
     store.add_argument("store", help="folder of the store")
     lists.add_argument("lists", nargs="+", help="CSV files, or folders to search for them")
     lists.add_argument("--quote", default="'", help="quote character (default: %(default)s)")
@@ -243,6 +271,8 @@ def _parser() -> argparse.ArgumentParser:
         const="10 seconds",
         help='keep going at this pace (if none is named: "%(const)s"); otherwise catch up and stop',
     )
+    archive.add_argument("--archive", help="move files to this folder once they are loaded")
+    output.add_argument("--output", help="write the result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="newsdesk")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -257,11 +287,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, store, lists)
     command(_outlets, store, lists)
-    command(_update, store, landed, names, pace)
+    command(_update, store, landed, names, pace, archive)
     command(_cycles, store, landed, names)
     command(_load, store, landed, names)
     command(_backfill, store, landed, names)
-    stream = command(_stream, store, landed, names, pace)
+    stream = command(_stream, store, landed, names, pace, archive)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     command(_watch, store, pace)
@@ -275,10 +305,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, store)
     command(_import, store, table).add_argument("source", help="JDBC address or Parquet path")
     command(_export, store, table).add_argument("target", help="JDBC address or new folder")
-    query = command(_query)
+    sql = command(_sql, store, output)
+    sql.add_argument("statement", help='such as "SELECT count(*) FROM headlines WHERE id > :low"')
+    sql.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="a parameter")
+    query = command(_query, output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("data", help="folder that holds the tables")
-    query.add_argument("--output", help="write the result to this new Parquet folder")
+    query.add_argument("--statement", help="for query_store_by_name")
     query.add_argument("--day", type=date.fromisoformat, help="for reports on one day")
     query.add_argument("--zone", type=_zone, help="for reports by local day or hour")
     query.add_argument("--terms", nargs="+", help="for keyword_share_by_week and search_headlines")

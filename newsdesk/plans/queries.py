@@ -15,6 +15,7 @@ from newsdesk.plans.checked_append import POSTS, append_fetches
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.load import backfill, load_increment, read_load_inputs
 from newsdesk.plans.maintenance import MENTIONS, build_mention_index, import_legacy, retag
+from newsdesk.plans.named_tables import COUNTRY_HISTORY, NamedTables
 from newsdesk.plans.outlet_lists import merge_outlet_lists, set_up
 from newsdesk.plans.store import Store
 from newsdesk.schemas import (
@@ -72,6 +73,25 @@ def run_update_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cycles(store, *read_load_inputs(spark, data_dir))
 
 
+def query_store_by_name(
+    spark: SparkSession, data_dir: str, statement: str = COUNTRY_HISTORY
+) -> DataFrame:
+    """Run one SQL statement on a store when it is opened, after a load and after compacting it."""
+    store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))
+    lines, outlets, gazetteer = read_load_inputs(spark, data_dir)
+    store.outlets.append(outlets, "copy")
+    with NamedTables(store) as tables:
+
+        def answer(stage: str) -> DataFrame:
+            return tables.sql(statement).select(F.lit(stage).alias("stage"), "*")
+
+        opened = answer("opened")
+        load_increment(store, lines, outlets, gazetteer)
+        loaded = answer("loaded")
+        store.compact()
+        return opened.union(loaded).union(answer("compacted"))
+
+
 def backfill_new_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history of listed outlets that have no stored rows, and sum it up per account."""
     store = Store.scratch(spark, read_table(spark, data_dir, HEADLINES))

@@ -1,5 +1,6 @@
 """A store's life through the command line, from set-up to export."""
 
+import shlex
 import uuid
 from datetime import datetime, timezone
 
@@ -13,7 +14,17 @@ from newsdesk.sources.jdbc import Database
 from newsdesk.streaming import updates
 from newsdesk.streaming.monitors import Monitors
 from tests.awkward import HEADER
-from tests.rows import NAMES, at, frame, headline, marked_examples, payload, tuples, write_files
+from tests.rows import (
+    NAMES,
+    at,
+    frame,
+    headline,
+    marked_examples,
+    outlet,
+    payload,
+    tuples,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -21,7 +32,7 @@ def run(spark, tmp_path, capsys):
     """Run a command in which ``@`` stands for the test's folder, and return what it printed."""
 
     def command(line):
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+        main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)], spark)
         return capsys.readouterr().out
 
     return command
@@ -79,6 +90,20 @@ def test_updates_go_on_until_stopped_and_take_late_lines(tmp_path, store, run, m
     assert store.quarantine.read().count() == 2
 
 
+@pytest.mark.parametrize("command", ["update", "stream --checkpoint @progress"])
+def test_loading_with_an_archive_shows_every_account_and_sql_finds_the_rows(
+    spark, tmp_path, store, run, command
+):
+    store.outlets.append(frame(spark, OUTLETS, [outlet("stil")]))
+    land(tmp_path, 1, "krant", payload(1, text="Gent"), "{")
+    shown = run(f"{command} @store @landed --gazetteer @names --archive @archive")
+    assert "  krant: 1 added, 1 of 2 rejected\n  stil: 0 added, 0 of 0 rejected\n" in shown
+    (moved,) = tmp_path.rglob("*.jsonl")
+    assert moved.is_relative_to(tmp_path / "archive")
+    statement = "SELECT country FROM headlines JOIN outlets USING (account) WHERE headline = :text"
+    assert "|  noord|" in run(f"sql @store '{statement}' --set text=Gent")
+
+
 def test_a_stream_is_exported_and_imported_again(spark, tmp_path, store, run):
     land(tmp_path, 1, "krant", payload(1, text="Den Haag"))
     land(tmp_path, 2, "krant", payload(2, text="Gent"))
