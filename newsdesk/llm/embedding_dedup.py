@@ -145,7 +145,7 @@ def _sorted_blocks(nodes: DataFrame, grid: Grid, settings: GridSettings) -> Data
             for row_group, part in enumerate(chain([first], parts)):
                 writer.write_table(part, row_group_size=part.num_rows)
                 at = {"name": name, "task": TaskContext.get().partitionId(), "row_group": row_group}
-                yield pa.RecordBatch.from_pylist([{**at, **_describe(Block(part, grid))}])
+                yield pa.RecordBatch.from_pylist([{**at, **_describe(part, grid)}])
 
     def grid_order(vectors: pa.Array) -> pa.Array:
         return grid.order_keys(vectors)
@@ -172,13 +172,17 @@ def _cut(batches: Batches, size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _describe(block: Block) -> dict[str, object]:
-    """The width is one more axis of the box, stretched so that different widths are distant."""
+def _describe(rows: pa.Table, grid: Grid) -> dict[str, object]:
+    """The width is one more axis of the box, stretched so that different widths are distant.
+
+    Only a ball that is tight enough to lie close to another has a centre, which its pairs carry.
+    """
+    block = Block(rows, grid)
     (centre, radius), width = block.ball(), 3.0 * block.vectors.shape[1]
     return {
         "low": np.append(width, block.whole.low),
         "high": np.append(width, block.whole.high),
-        "centre": centre,
+        "centre": centre if radius < grid.epsilon else centre[:0],
         "radius": radius,
         "n_rows": block.n_copies.sum(),
         "nodes": block.nodes,
@@ -238,7 +242,7 @@ def _links(blocks: DataFrame, grid: Grid, settings: GridSettings) -> DataFrame:
     pairs, measured = materialize_and_measure(
         near.join(by_shuffle(balls.toDF("a", "ours")), "a")
         .join(by_shuffle(balls.toDF("b", "theirs")), "b")
-        .select("ours.address", "theirs.address", is_close)
+        .select("ours.address", "theirs.address", is_close.eqNullSafe(True))
         .toDF("a", "b", "is_close"),
         n_open=F.count_if(~F.col("is_close")),
     )
