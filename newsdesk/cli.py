@@ -20,6 +20,7 @@ from newsdesk.functions.times import day_bounds
 from newsdesk.models.tagger import NameTagger
 from newsdesk.operators.flat_form import flatten_list_columns
 from newsdesk.operators.tagging import Gazetteer, Tagger
+from newsdesk.plans.archive import run_cycles_and_archive
 from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.load import Batch, backfill, load_increment
 from newsdesk.plans.maintenance import import_legacy, retag
@@ -77,7 +78,12 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cycles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the unfinished poll cycles one by one and show their country reports."""
-    return run_cycles(*_load_inputs(spark, args)).orderBy(F.desc("cycle_no"), "country")
+    if args.archive:
+        store, landing = _open(spark, args), _landing_folder(spark, args)
+        reports = run_cycles_and_archive(store, landing, store.outlets.read(), _tagger(spark, args))
+    else:
+        reports = run_cycles(*_load_inputs(spark, args))
+    return reports.orderBy(F.desc("cycle_no"), "country")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -288,7 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_setup, store, lists)
     command(_outlets, store, lists)
     command(_update, store, landed, names, pace, archive)
-    command(_cycles, store, landed, names)
+    command(_cycles, store, landed, names, archive)
     command(_load, store, landed, names)
     command(_backfill, store, landed, names)
     stream = command(_stream, store, landed, names, pace, archive)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.ranking import first_per_group
+from newsdesk.operators.tagging import Tagger
+from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import Added
 from newsdesk.plans.store import Store
@@ -35,6 +37,16 @@ def load_and_archive(
         landing.move_to_archive(label)
 
 
+def run_cycles_and_archive(
+    store: Store, landing: LandingFolder, outlets: DataFrame, tagger: Tagger
+) -> DataFrame:
+    """Like :func:`run_cycles`, but no later run reads the lines of a finished cycle again."""
+    for label in landing.claims():
+        run_cycles(store, landing.read(label).drop("path"), outlets, tagger)
+        landing.move_to_archive(label)
+    return store.cycle_reports.read()
+
+
 def _counts_per_file(delivery: Delivery, added: DataFrame) -> DataFrame:
     """``path, n_lines, n_rejected, n_added``, crediting each row to the file of its winning line.
 

@@ -93,6 +93,10 @@ class HeadlineTable(Table):
         asked = (f"{batch}/day={day}" for batch in unknown for day in days)
         return known + [folder for folder in asked if self._files.exists(f"{self.path}/{folder}")]
 
+    def _start_segment(self, full: Snapshot) -> Snapshot:
+        """Also bring the rollup up to date, so that it never lacks more than one segment."""
+        return Summary(self, super()._start_segment(full)).source
+
     def _stage_compacted(self, snapshot: Snapshot) -> str:
         """Write one file per day, or several full ones, and check it against the summary."""
         totals, staged = Summary(self, snapshot).per_day_and_account(), self._new_staging_folder()

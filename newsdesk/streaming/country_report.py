@@ -70,7 +70,9 @@ class CountryReport:
         history = self.account_counts.read_with_partitions(counted.batches)
         if any(last.endswith(by_outlets) for last in self.day_reports.labels()[-1:]):
             touched = self.account_counts.read_with_partitions(counted.batches[-1:])
-            history = history.join(touched.select("day"), "day", "left_semi")
+            # Unlike the join, the bound lets the reader skip the files of earlier days.
+            recent = history.where(F.col("day") >= touched.agg(F.min("day")).scalar())
+            history = recent.join(touched.select("day"), "day", "left_semi")
         outlets = self.outlets.read_with_partitions(listed.batches)
         country = F.when(F.col("country").isNotNull(), F.struct("country", "n_headlines"))
         days = (

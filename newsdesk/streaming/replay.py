@@ -18,12 +18,13 @@ class Inbox:
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         spark = rows.sparkSession
         self.folder = work_folder(spark, "replay")
+        self.landed = f"{self.folder}/inbox"
         self._files = FileSystem(spark, self.folder)
         numbered = rows.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(f"{self.folder}/waiting")
-        self._files.make_folder(f"{self.folder}/inbox")
+        self._files.make_folder(self.landed)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self.folder}/inbox")
+        self.stream = reader.parquet(self.landed)
 
     def deliver(self) -> Iterator[int]:
         """Land one delivery after the other, giving each one's number."""
@@ -36,7 +37,7 @@ class Inbox:
         """Land all rows of one delivery at once, if it has any."""
         waiting = f"{self.folder}/waiting/delivery={number}"
         if self._files.exists(waiting):
-            self._files.move(waiting, f"{self.folder}/inbox/delivery={number}")
+            self._files.move(waiting, f"{self.landed}/delivery={number}")
 
 
 def replay(

@@ -5,6 +5,8 @@ from datetime import timedelta
 
 import pytest
 
+from newsdesk.plans import delivery
+from newsdesk.plans.archive import run_cycles_and_archive
 from newsdesk.plans.store import Store
 from newsdesk.schemas import LANDED_POSTS, OUTLETS
 from newsdesk.sources.files import FileSystem
@@ -159,3 +161,20 @@ def test_the_update_loop_archives_a_partitioned_parquet_table(
     assert tuples(store.headlines.read(), "headline") == [("first",)]
     assert not list((tmp_path / "landed").rglob("*.parquet"))
     assert len(list((tmp_path / "archive").rglob("*.parquet"))) == 2
+
+
+def test_archived_cycles_are_not_read_again_for_a_late_line(
+    spark, tmp_path, landing, outlets, gazetteer, monkeypatch
+):
+    store, decode, n_decoded = Store(spark, f"{tmp_path}/store"), delivery.decode_lines, []
+
+    def counting(lines):
+        n_decoded.append(lines.count())
+        return decode(lines)
+
+    monkeypatch.setattr(delivery, "decode_lines", counting)
+    for ids in ([1, 2, 3], [4]):
+        write_files(tmp_path, {"landed/cycle_no=1/account=krant/a": "\n".join(map(payload, ids))})
+        run_cycles_and_archive(store, landing, outlets, gazetteer)
+    assert sum(n_decoded) == store.headlines.read().count() == 4
+    assert len(store.cycle_reports.labels()) == 1 and len(archived(tmp_path)) == 2

@@ -36,16 +36,19 @@ def empty_dir(spark, tmp_path_factory):
     [
         "bootstrap_tables",
         "database_round_trip",
+        "distinctive_words_by_outlet",
         "evaluate_gazetteer",
         "export_flat_headlines",
         "fetch_lag_by_account",
         "ingest_increment",
         "outlet_agenda_similarity",
         "outlet_volume_rollup",
+        "query_store_by_name",
         "run_update_cycles",
         "search_headlines",
         "story_clusters",
         "stream_ingest",
+        "stream_report_current_outlets",
         "unify_entity_names",
     ],
 )

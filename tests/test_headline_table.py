@@ -11,6 +11,7 @@ from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import known_ids
 from newsdesk.reports import queries
 from newsdesk.schemas import HEADLINES, LANDED_POSTS, OUTLETS
+from newsdesk.sources import table
 from newsdesk.sources.files import FileSystem
 from newsdesk.sources.headline_table import HeadlineTable
 from newsdesk.sources.table import Table
@@ -77,6 +78,15 @@ def test_a_day_report_does_not_ask_every_batch_of_an_old_store(spark, headlines,
     assert tuples(headlines.read_around(at(days=4).date(), at=snapshot), "id") == that_day
 
 
+def test_plain_appends_keep_the_rollup_within_a_segment_of_the_table(spark, headlines, monkeypatch):
+    monkeypatch.setattr(table, "LARGE_BATCH_BYTES", 0)
+    headlines.max_batches = 2
+    for id in range(60, 64):
+        headlines.append(frame(spark, HEADLINES, [headline(id, date=at(days=20 + id % 2))]))
+    assert headlines.rollup(0).labels() == ["2", "4"]
+    assert tuples(headlines.read_around(at(days=21).date()), "id") == [(61,), (63,)]
+
+
 def test_marks_come_from_the_summary_and_follow_every_kind_of_write(spark, headlines):
     assert tuples(headlines.summary().marks()) == [("krant", at(days=4)), ("oud", at(days=-7))]
     headlines.append(frame(spark, HEADLINES, [headline(901, "oud", at(days=9))]))
