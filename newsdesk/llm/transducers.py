@@ -146,7 +146,7 @@ def write_digits(text: str) -> Iterator[Edit]:
     """Turn "plus three two four 7 one" into "+32471", where enough digits follow one another."""
     for number in _NUMBER.finditer(text):
         parts = list(_NUMBER_PART.finditer(text, *number.span()))
-        if len(parts) == 1 and parts[0][0].strip().lower() in ARTICLES:
+        if len(parts) == 1 and (parts[0][1] or "").lower() in ARTICLES:
             continue
         for part in parts:
             unnamed = "." if part[0].strip() else ""

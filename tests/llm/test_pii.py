@@ -109,6 +109,7 @@ def test_a_plain_identifier_is_not_found_again_or_widened():
     text = "Ｗrite at jo.72@mail.example.com or look at 192.0.2.17; +1 202 555 0123 un jour"
     assert pii.redact(text) == "Ｗrite at [EMAIL] or look at [IP]; [PHONE] un jour"
     assert len(pii.find_spans(text)) == 3
+    assert pii.redact("+1 202 555 0123,\nun jour") == "[PHONE],\nun jour"
 
 
 @settings(max_examples=1000)
