@@ -78,7 +78,7 @@ class HeadlineTable(Table):
     def _folders_of(self, days: Sequence[str], at: Snapshot) -> list[str]:
         """Among many batches, the rollup knows those with some days. The rest are asked in turn."""
         known, unknown = [], at.batches
-        if len(at.batches) > self.max_batches:
+        if len(at.batches) > 2 * self.max_batches:
             rollup = self.rollup(at.version)
             state = rollup.snapshot()
             # A rollup that is ahead of the snapshot may have skipped batches that were merged.
