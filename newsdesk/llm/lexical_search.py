@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -141,9 +142,10 @@ class StratifiedIndex:
 
         def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leaders = Leaders(len(queries), k)
-            for batch in batches:
-                rows = batch.to_struct_array()
-                leaders.visit([Block(row, queries, saturation_tenths) for row in rows])
+            blocks = (Block(row, queries, saturation_tenths) for row in _rows(batches))
+            while held := list(islice(blocks, _BLOCKS_PER_TASK)):
+                leaders.visit(held)
+                held.clear()
             hits = leaders.hits
             yield from hits.append_column("item_id", item_ids.take(hits["query"])).to_batches()
 
@@ -160,9 +162,8 @@ class StratifiedIndex:
 
         def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_holders = np.zeros(len(vocabulary), np.int64)
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    n_holders += Dictionary(row, vocabulary).n_holders
+            for row in _rows(batches):
+                n_holders += Dictionary(row, vocabulary).n_holders
             held = np.flatnonzero(n_holders)
             yield pa.record_batch({"term": held, "n_holders": n_holders[held]})
 
@@ -177,3 +178,7 @@ class StratifiedIndex:
         weights = np.zeros(len(vocabulary), np.int64)
         weights[known["term"].to_numpy()] = known["weight"].to_numpy()
         return weights
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return chain.from_iterable(batch.to_struct_array() for batch in batches)
