@@ -39,6 +39,9 @@ QUERY_BATCH_BYTES = 1024 * 1024
 # A row counts as this many bytes beyond its text, which also bounds the number of rows.
 _ROW_BYTES = 256
 _BLOCKS_PER_TASK = 32
+# A small corpus gets smaller blocks, down to this size, so that every task has a few.
+_LEAST_BLOCK_BYTES = 64 * 1024
+_FEWEST_BLOCKS_PER_TASK = 2
 # Rows of megabytes need small row groups, and a check of their size after each row.
 _WRITE_OPTIONS = {
     "compression": "zstd",
@@ -76,17 +79,20 @@ def write_index(
     )
     scaled = f"CAST(n_terms AS DECIMAL(18)) * {length_percent * corpus['n_docs']}"
     normaliser = F.expr(f"{100 - length_percent} + {scaled} DIV {max(corpus['n_terms'], 1)}")
+    needed = math.ceil(corpus["size"] / BLOCK_BYTES / _BLOCKS_PER_TASK)
+    n_tasks = max(needed, task_count(docs.sparkSession))
+    even_share = corpus["size"] // (n_tasks * _FEWEST_BLOCKS_PER_TASK)
+    block_bytes = min(block_bytes, max(even_share, _LEAST_BLOCK_BYTES))
     crowded = Lookup.of(
         lengths.groupBy(normaliser.alias("normaliser"))
         .agg(F.ceil(F.sum("size") / block_bytes).alias("n_blocks"))
         .where("n_blocks > 1")
     )
-    needed = math.ceil(corpus["size"] / BLOCK_BYTES / _BLOCKS_PER_TASK)
     (
         crowded.join_to(sized.withColumn("normaliser", normaliser), ["normaliser"], "left")
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "n_blocks"))
         .select("normaliser", "block", "doc_id", "text")
-        .repartition(max(needed, task_count(docs.sparkSession)), "normaliser", "block")
+        .repartition(n_tasks, "normaliser", "block")
         .groupBy("normaliser", "block")
         .applyInArrow(releasing_memory(strata.build_block), strata.BLOCK_SCHEMA)
         .write.options(**_WRITE_OPTIONS)
