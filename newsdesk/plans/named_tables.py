@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -26,8 +27,8 @@ class NamedTables:
     ``headlines_by_day`` also has the UTC ``day``, and a filter on that opens no other day's files.
 
     A view lists the batches of one published state. It thus never shows an unfinished load or a
-    row twice, and a running statement is not disturbed by writes. Views move on whenever ``store``
-    is written to, so plain ``spark.sql`` stays current. :meth:`sql` also sees other writers.
+    row twice, and a running statement is not disturbed by writes. Views move on whenever this
+    process writes, so plain ``spark.sql`` stays current. :meth:`sql` also sees other processes.
     """
 
     def __init__(self, store: Store, prefix: str = "") -> None:
@@ -35,9 +36,10 @@ class NamedTables:
         self._shown: dict[Table, Snapshot] = {}
         self._covered: dict[str, DataFrame | None] = {}
         self._lock = Lock()
+        self._observers = {table: partial(self._show, table) for table in store.tables}
         self.refresh()
-        for table in store.tables:
-            table.observers.append(self._show)
+        for table, observer in self._observers.items():
+            table.observers.append(observer)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a statement on the store as it is now. ``:name`` in it stands for a parameter."""
@@ -51,8 +53,8 @@ class NamedTables:
 
     def close(self) -> None:
         """Give the names back to any views that had them. Results taken so far stay readable."""
-        for table in self.store.tables:
-            table.observers.remove(self._show)
+        for table, observer in self._observers.items():
+            table.observers.remove(observer)
         for name, earlier in self._covered.items():
             self.store.spark.catalog.dropTempView(name)
             if earlier is not None:

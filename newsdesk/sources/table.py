@@ -38,6 +38,7 @@ ONE_TASK_BYTES = 8 * 1024 * 1024
 
 _MERGED = "_merged/"
 _EARLIER_BATCHES = "_earlier_batches"
+_OBSERVERS_BY_PATH: dict[str, list[Callable[[], None]]] = {}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -88,9 +89,13 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self.max_batches = max_batches
-        self.observers: list[Callable[[Table], None]] = []
         self._files = FileSystem(spark, self.path)
 
+    @property
+    def observers(self) -> list[Callable[[], None]]:
+        """What to call whenever this process publishes to the table's folder."""
+        return _OBSERVERS_BY_PATH.setdefault(self._files.qualified(self.path), [])
+
     def snapshot(self) -> Snapshot:
         """The newest version that has any batch."""
         for name in reversed(self._files.names(self.path, "version=")):
@@ -261,7 +266,7 @@ class Table:
     def _reveal(self, staged: str, folder: str) -> None:
         self._files.move(staged, f"{self.path}/{folder}")
         for tell in self.observers:
-            tell(self)
+            tell()
 
     def _unchanged_since(self, earlier: Snapshot | None) -> Snapshot:
         current = self.snapshot()

@@ -7,6 +7,7 @@ from newsdesk.plans.load import load_increment
 from newsdesk.plans.named_tables import COUNTRY_HISTORY, NamedTables
 from newsdesk.plans.store import Store
 from newsdesk.schemas import HEADLINES, LANDED_POSTS, OUTLETS
+from newsdesk.sources.headline_table import HeadlineTable
 from tests.rows import at, frame, headline, line, outlet, payload, rows_scanned, tuples
 
 IDS = "SELECT id FROM headlines"
@@ -31,14 +32,17 @@ def test_plain_sql_stays_current_through_a_load_and_a_compaction(spark, store, g
         load_increment(store, lines, store.outlets.read(), gazetteer)
         assert tuples(spark.sql(COUNTRY_HISTORY)) == report(2)
         assert tuples(spark.sql("SELECT reason FROM quarantine")) == [("bad_json",)]
-        store.compact()
+        Store(spark, f"file:{store.root}").compact()
         assert tuples(spark.sql(COUNTRY_HISTORY)) == report(2)
         assert len(spark.table("headlines").inputFiles()) == 2
     assert tuples(opened) == report(1)
 
 
-def test_another_writers_rows_show_once_and_only_when_they_are_published(spark, store):
-    other = Store(spark, store.root).headlines
+def test_rows_of_another_process_show_once_and_only_when_they_are_published(spark, store):
+    class Unheard(HeadlineTable):
+        observers = []
+
+    other = Unheard(spark, store.root)
     other.max_batches = 2
     with NamedTables(store) as tables:
         staged = other.stage(frame(spark, HEADLINES, [headline(4)]))

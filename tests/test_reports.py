@@ -207,7 +207,8 @@ def test_a_preview_counts_a_new_id_for_each_account_but_once_in_total(report):
     stored = [headline(1, "krant"), headline(2, "tv"), headline(3, "stil", at(days=-1))]
     posts = [(2, at()), (7, at()), (7, at()), (None, at()), (8, None), (9, at(microseconds=-1))]
     rows = [fetched(1, n, *post) for n, post in enumerate(posts)]
-    rows += [fetched(2, 1, 7, at(), "tv"), fetched(2, 2, 6, at(), "tv"), fetched(3, 1, 5, at(), "x")]
+    rows += [fetched(2, 1, 7, at(), "tv"), fetched(2, 2, 6, at(), "tv")]
+    rows += [fetched(3, 1, 5, at(), "unstored")]
     assert report(queries.new_posts_per_account, fetched_posts=rows, headlines=stored) == [
         ("krant", at(), 4, 1, 2),
         ("stil", at(days=-1), 0, 0, 2),
@@ -218,8 +219,9 @@ def test_a_preview_counts_a_new_id_for_each_account_but_once_in_total(report):
 def test_the_newest_headline_has_the_latest_date_and_then_the_greatest_id(spark, tmp_path):
     rows = [headline(9, "a", at(microseconds=-1)), headline(2, "a"), headline(1, "a", text="x")]
     data_dir = write_dataset(spark, tmp_path, {"headlines": [*rows, headline(3, "Z", text="z")]})
-    found = records(queries.newest_headline_per_account(spark, data_dir))
-    assert [[*row.values()] for row in found] == [["Z", 3, at(), "u3", "z"], ["a", 2, at(), "u2", ""]]
+    newest = queries.newest_headline_per_account(spark, data_dir)
+    found = [[*row.values()] for row in records(newest)]
+    assert found == [["Z", 3, at(), "u3", "z"], ["a", 2, at(), "u2", ""]]
 
 
 def test_the_history_follows_daylight_saving_and_looks_back_six_calendar_days(report):
