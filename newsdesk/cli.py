@@ -37,8 +37,7 @@ from newsdesk.sources.jdbc import Database
 from newsdesk.sources.landing import LandingFolder, read_landed
 from newsdesk.sources.timelines import stream_timelines
 from newsdesk.streaming.ingest import Ingest
-from newsdesk.streaming.monitors import Monitors
-from newsdesk.streaming.runner import await_all
+from newsdesk.streaming.monitors import watch
 from newsdesk.streaming.updates import keep_updating
 
 _QUERY_OPTIONS = ("day", "zone", "terms", "trained", "training_end", "statement")
@@ -113,8 +112,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep tables of daily counts, names in the news and posting bursts up to date."""
-    monitors = Monitors(_open(spark, args))
-    await_all(monitors.start(args.every))
+    monitors = watch(_open(spark, args), args.every)
     print(f"the tables in {monitors.root} are up to date")
     return monitors.daily_counts.read().orderBy(F.desc("day"), "country")
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.plans.store import Store
 from newsdesk.sources.table import UpsertTable
-from newsdesk.streaming import counts
+from newsdesk.streaming import counts, runner
 from newsdesk.streaming.bursts import BurstDetector
 from newsdesk.streaming.country_report import CountryReport
 
@@ -27,6 +27,9 @@ class Monitors:
         self.entity_windows = UpsertTable(spark, self.root, counts.ENTITY_WINDOWS)
         self.burst_detector = BurstDetector(spark, self.root)
 
+    def is_outdated(self) -> bool:
+        return self.store.headlines.snapshot().version != self.version
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         headlines = self.store.headlines.read_stream(self.version)
         progress = f"{self.root}/checkpoints"
@@ -37,3 +40,15 @@ class Monitors:
             ),
             self.burst_detector.start(headlines, f"{progress}/bursts", every),
         ]
+
+
+def watch(store: Store, every: str | None = None) -> Monitors:
+    """Run the monitors, and move on to new ones whenever the headline table gets a new version.
+
+    Without ``every``, return the monitors of the newest version once they have caught up.
+    """
+    while True:
+        monitors = Monitors(store)
+        runner.await_all(monitors.start(every), give_up=monitors.is_outdated)
+        if not monitors.is_outdated():
+            return monitors

@@ -33,11 +33,16 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+def await_all(
+    streams: Sequence[StreamingQuery], give_up: Callable[[], bool] = lambda: False
+) -> None:
+    """Wait until all streams have ended, or stop them once it is time to ``give_up``.
+
+    If one fails, stop the others and raise its error.
+    """
     running = streams
     try:
-        while running:
+        while running and not give_up():
             running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:

@@ -149,6 +149,22 @@ def test_the_monitors_follow_the_store_also_across_a_compaction(spark, store, ru
     assert tuples(monitors.burst_detector.bursts()) == [("krant", at(), at(), 3)]
 
 
+def test_running_monitors_move_on_to_the_compacted_table(spark, store, run, monkeypatch):
+    start = Monitors.start
+
+    def start_and_compact(monitors, every):
+        if monitors.version:
+            return start(monitors)
+        streams = start(monitors, every)
+        store.compact()
+        store.headlines.append(frame(spark, HEADLINES, [headline(2)]))
+        return streams
+
+    store.headlines.append(frame(spark, HEADLINES, [headline(1)]))
+    monkeypatch.setattr(Monitors, "start", start_and_compact)
+    assert "|2024-04-08|  noord|          2|" in run("watch @store --every")
+
+
 def test_a_query_takes_the_options_that_it_has_and_no_others(awkward_dir, run):
     assert "|noordzee|" in run(f"query keyword_share_by_week {awkward_dir} --terms noordzee")
     with pytest.raises(SystemExit, match="takes no training_end"):
