@@ -14,7 +14,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,7 @@ class LandingFolder:
         self.spark, self._files = spark, FileSystem(spark, root)
         self.root, self.archive = self._files.qualified(root), self._files.qualified(archive)
         self.file_format, self.files_per_load = file_format, files_per_load
+        self._gathered = self._claimed("gathering")
         outer, inner = sorted([f"{self.root}/", f"{self.archive}/"], key=len)
         if inner.startswith(outer):
             raise ValueError("the landing folder and the archive must not hold one another")
@@ -66,14 +69,19 @@ class LandingFolder:
     def claims(self) -> Iterator[str]:
         """Set aside what has landed by now, for one load after the other, and give their labels.
 
-        A claim that a crash left behind comes first, with the same label and the same files.
+        A claim that a crash left behind comes first, with the same label and the same files. Files
+        get their label together, once all are gathered, so no crash splits them over two loads.
         """
-        yield from self._files.names(f"{self.root}/{_LOADING}")
-        for entries in self._portions():
-            label = f"landed-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+        yield from self._files.names(f"{self.root}/{_LOADING}", "landed-")
+        for entries in chain(self._portions(), [[]]):
             for entry in entries:
-                self._files.move(f"{self.root}/{entry}", f"{self._claimed(label)}/{entry}")
-            yield label
+                # A name that was gathered before a crash and has landed again waits for its turn.
+                with suppress(FileExistsError):
+                    self._files.move(f"{self.root}/{entry}", f"{self._gathered}/{entry}")
+            if self._files.exists(self._gathered):
+                label = _new_label()
+                self._files.move(self._gathered, self._claimed(label))
+                yield label
 
     def read(self, label: str) -> DataFrame:
         """The lines of a claim. ``path`` is where in the archive their file is going to lie."""
@@ -97,11 +105,12 @@ class LandingFolder:
         names.sort(key=_by_number)
         entries, n_files = [], 0
         for name in names:
-            found = self._files.files_under(f"{self.root}/{name}")
+            found = sorted(self._files.files_under(f"{self.root}/{name}"))
             paths = [path.removeprefix(f"{self.root}/") for path in found]
             paths = [path for path in paths if not path.endswith(_FINISHED_MARK)]
             landed = [path for path in paths if not _HIDDEN.search(path)]
-            entries += landed if name == names[-1] or landed != paths else [name]
+            is_begun = self._files.exists(f"{self._gathered}/{name}")
+            entries += landed if name == names[-1] or landed != paths or is_begun else [name]
             n_files += len(landed)
             if self.files_per_load and n_files >= self.files_per_load:
                 yield entries
@@ -110,6 +119,11 @@ class LandingFolder:
             yield entries
 
 
+def _new_label() -> str:
+    """Labels sort by time, and are unique without a look at the archive."""
+    return f"landed-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def _by_number(name: str) -> tuple[int, str]:
     number = re.search(r"=(-?\d+)$", name)
     return int(number[1]) if number else 0, name

@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from itertools import chain
 
 import pytest
 
@@ -104,12 +105,28 @@ def test_a_crash_at_any_step_loses_no_file_and_doubles_no_row(
     assert logged == [("_radio", 1, 0, 1), ("krant", 2, 1, 1), ("é tv", 0, 0, 0)]
 
 
+@pytest.mark.parametrize("n_moved", [1, 2])
+def test_a_crash_while_claiming_does_not_split_a_delivery(tmp_path, landing, monkeypatch, n_moved):
+    first, second, newer = "cycle_no=1/account=a/1", "cycle_no=1/account=a/2", "cycle_no=2/3"
+    write_files(tmp_path / "landed", {first: "one", second: "two"})
+    moves = [FileSystem.move] * n_moved
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(FileSystem, "move", lambda *call: moves.pop()(*call))
+        next(landing.claims())
+    write_files(tmp_path / "landed", {first: "one again", newer: "three"})
+    loads = []
+    for label in chain(landing.claims(), landing.claims()):
+        loads.append(sorted(contents(tmp_path / "landed/_loading").values()))
+        landing.move_to_archive(label)
+    assert loads == [["one", "three", "two"], ["one again"]]
+
+
 def test_the_hundredth_load_lists_no_more_than_the_second(tmp_path, landing, monkeypatch):
     listed, n_listed = [], []
     for method in (FileSystem.names, FileSystem.files_under):
 
-        def counting(files, folder, method=method):
-            found = list(method(files, folder))
+        def counting(files, folder, *prefix, method=method):
+            found = list(method(files, folder, *prefix))
             listed.extend([folder, *found])
             return found
 
