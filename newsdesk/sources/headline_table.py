@@ -16,6 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.functions.numbers import is_among
 from newsdesk.functions.times import calendar_day, day_bounds
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.lookup import Lookup
@@ -176,12 +177,12 @@ class Summary(Table):
         of them. A filter can only err towards reading, so the answer is exact.
         """
         near = self.ids_near([(value, value) for value in set(ids)])
-        return near.where(_is_among("id", ids))
+        return near.where(is_among("id", ids))
 
     def _resolve(self, batches: DataFrame) -> DataFrame:
         """Forget the batches that were merged; their copy has a rollup of its own."""
         number = "bigint(substring_index(source_batch, '-', 1))"
-        return super()._resolve(batches).where(_is_among(number, self.source.numbers))
+        return super()._resolve(batches).where(is_among(number, self.source.numbers))
 
     def _roll_up(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.headlines.path}/{folder}" for folder in folders]
@@ -196,9 +197,3 @@ class Summary(Table):
 
 def _last_covered(rollup: Snapshot) -> int:
     return max(map(int, rollup.labels), default=0)
-
-
-def _is_among(expression: str, numbers: Sequence[int]) -> str:
-    """Written as SQL, a long list reaches the JVM in one call and not in one per number."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
-    return f"{expression} IN ({listed})" if numbers else "false"
