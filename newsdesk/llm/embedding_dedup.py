@@ -14,7 +14,7 @@ data: vectors spread evenly in many dimensions leave no block distant, and then
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -197,7 +197,7 @@ def near_pairs(boxes: DataFrame, n_places: int, epsilon: float, fan_out: int) ->
     are joined in the same way first, and only the parts of near ones are looked at.
     """
 
-    def outermost(side: str, pick) -> Column:
+    def outermost(side: str, pick: Callable[..., Column]) -> Column:
         sides = F.col(f"parts.{side}")
         wider = F.aggregate(sides, sides[0], lambda x, y: F.zip_with(x, y, lambda u, v: pick(u, v)))
         return wider.alias(side)
