@@ -44,13 +44,15 @@ SUMMARY = TableSpec(
 class HeadlineTable(Table):
     """The headlines in ``<root>/headlines``, with one summary per version in ``_summary``."""
 
-    # Each row group gets the smallest filter, from 1 KB to 4 MB, that is enough for its ids.
+    # Each row group gets the smallest filter, from 1 to 512 KB, that is enough for its ids. A
+    # writer fills all ten sizes at once, so it is cheaper to limit the rows than to allow more.
     parquet_options = {
+        "parquet.block.row.count.limit": "140000",
         "parquet.bloom.filter.enabled#id": "true",
         "parquet.bloom.filter.fpp#id": "0.00001",
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.bloom.filter.candidates.number#id": "13",
-        "parquet.bloom.filter.max.bytes": str(4 * 1024 * 1024),
+        "parquet.bloom.filter.candidates.number#id": "10",
+        "parquet.bloom.filter.max.bytes": str(512 * 1024),
     }
 
     def __init__(self, spark: SparkSession, root: str) -> None:
