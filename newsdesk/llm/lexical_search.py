@@ -9,12 +9,16 @@ Of N documents with terms, L terms in all, let one have n. With the default sett
 Its score is the sum of weight times impact over a query's terms, repeats included. Documents with
 the same normaliser form a *stratum*, which is stored in blocks of bounded size. A very common term
 or length thus fills many blocks and no single task. :mod:`newsdesk.llm.strata` has the blocks.
+
+Each block bounds the score of its documents. A query first visits the blocks with the highest
+bounds of the whole index. What it finds there is a floor, and all blocks bounded below that are
+skipped. Each task takes the others by falling bound, raising the floor as it goes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, islice
@@ -24,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.functions.numbers import is_among
 from newsdesk.llm import strata
 from newsdesk.llm.arrays import releasing_memory
 from newsdesk.llm.per_text import per_text
@@ -46,6 +51,8 @@ _FEWEST_BLOCKS_PER_TASK = 2
 _WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.bloom.filter.enabled#block_id": True,
+    "parquet.bloom.filter.expected.ndv#block_id": 1000,
     "parquet.enable.dictionary": False,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -88,12 +95,12 @@ def write_index(
         .agg(F.ceil(F.sum("size") / block_bytes).alias("n_blocks"))
         .where("n_blocks > 1")
     )
+    part = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "n_blocks")
     (
         crowded.join_to(sized.withColumn("normaliser", normaliser), ["normaliser"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "n_blocks"))
-        .select("normaliser", "block", "doc_id", "text")
-        .repartition(n_tasks, "normaliser", "block")
-        .groupBy("normaliser", "block")
+        .select(F.xxhash64("normaliser", part).alias("block_id"), "normaliser", "doc_id", "text")
+        .repartition(n_tasks, "block_id")
+        .groupBy("block_id", "normaliser")
         .applyInArrow(releasing_memory(strata.build_block), strata.BLOCK_SCHEMA)
         .write.options(**_WRITE_OPTIONS)
         .parquet(folder)
@@ -128,7 +135,7 @@ class StratifiedIndex:
         last. Every row is ranked on its own, also if its id is null or repeated.
 
         Items travel to the blocks in batches of about ``batch_bytes``, and each batch reads the
-        index once more. Only each task's best ``k`` per item are shuffled.
+        index anew. Only each task's best ``k`` per item are shuffled.
         """
         if k < 1:
             raise ValueError("a search must ask for at least one document")
@@ -143,25 +150,66 @@ class StratifiedIndex:
         return reduce(DataFrame.union, map(materialize, ranked))
 
     def _rank(self, items: pa.Table, k: int, saturation_tenths: int) -> DataFrame:
-        queries, item_ids = Queries.parse(items["text"]), items["item_id"]
+        queries = Queries.parse(items["text"], saturation_tenths)
         queries = queries.weighted(self._weights(queries.vocabulary))
+        item_ids, floors = items["item_id"], np.ones(len(queries), np.int64)
+        trial = self._visit(queries, item_ids, k, floors, self._most_promising(queries, k))
+        last = trial.where(F.col("rank_no") == k).toArrow()
+        floors[last["query"].to_numpy()] = last["score"].to_numpy()
+        hits = self._visit(queries, item_ids, k, floors)
+        return hits.select("item_id", F.col("rank_no").alias("rank"), "doc_id", "score")
+
+    def _most_promising(self, queries: Queries, k: int) -> dict[int, list[int]]:
+        """The queries that have each block among their ``k`` highest bounds."""
+
+        def bound_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (Block(row, queries) for row in _rows(batches)):
+                asking = np.flatnonzero(block.bounds)
+                columns = [asking, np.full(len(asking), block.block_id), block.bounds[asking]]
+                yield pa.record_batch(columns, ["query", "block_id", "score"])
+
+        without_postings = self.blocks.drop("doc_ids", "postings")
+        bounds = without_postings.mapInArrow(bound_blocks, "query long, block_id long, score long")
+        highest = self._best(bounds, k, "block_id")
+        return dict(highest.groupBy("block_id").agg(F.collect_list("query")).collect())
+
+    def _visit(
+        self,
+        queries: Queries,
+        item_ids: pa.ChunkedArray,
+        k: int,
+        floors: np.ndarray,
+        visitors: Mapping[int, list[int]] | None = None,
+    ) -> DataFrame:
+        """Each query's best hits in all blocks, or in those that have it among their visitors."""
+
+        def opened(row: pa.StructScalar) -> Block:
+            block = Block(row, queries)
+            if visitors is not None:
+                block.bounds *= np.isin(np.arange(len(queries)), visitors[block.block_id])
+            return block
 
         def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            leaders = Leaders(len(queries), k)
-            blocks = (Block(row, queries, saturation_tenths) for row in _rows(batches))
+            leaders, blocks = Leaders(floors, k), map(opened, _rows(batches))
             while held := list(islice(blocks, _BLOCKS_PER_TASK)):
                 leaders.visit(held)
                 held.clear()
             hits = leaders.hits
             yield from hits.append_column("item_id", item_ids.take(hits["query"])).to_batches()
 
+        rows = self.blocks
+        if visitors is not None:
+            rows = rows.where(is_among("block_id", visitors))
         schema = "query long, doc_id long, score long, item_id long"
-        # Merging in two steps keeps an item's hits from a million tasks out of any one of them.
-        heat = F.spark_partition_id() % (math.isqrt(self.n_blocks // _BLOCKS_PER_TASK) + 1)
-        hits = self.blocks.mapInArrow(best_of_task, schema).withColumn("heat", heat)
+        return self._best(rows.mapInArrow(best_of_task, schema), k, "doc_id")
+
+    def _best(self, rows: DataFrame, k: int, ties: str) -> DataFrame:
+        """Merge in two steps, which keeps a query's rows from a million tasks out of any one."""
+        n_heats = math.isqrt(self.n_blocks // _BLOCKS_PER_TASK) + 1
+        rows = rows.withColumn("heat", F.spark_partition_id() % n_heats)
         for group in (["query", "heat"], ["query"]):
-            hits = top_per_group(hits, group, [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        return hits.select("item_id", F.col("rank_no").alias("rank"), "doc_id", "score")
+            rows = top_per_group(rows, group, [F.desc("score"), F.asc_nulls_last(ties)], k)
+        return rows
 
     def _weights(self, vocabulary: pa.Array) -> np.ndarray:
         """Each term's weight, from its holders in all blocks. No postings are read for it."""

@@ -21,8 +21,8 @@ from newsdesk.llm.words import Words
 # has ``n_groups`` groups of postings, highest count first. A group has a place in ``counts`` and a
 # size, and a posting is a place in ``doc_ids``.
 BLOCK_SCHEMA = """
-    normaliser bigint, doc_ids array<bigint>, counts array<bigint>, terms binary, n_groups binary,
-    group_counts binary, group_sizes binary, postings binary
+    block_id bigint, normaliser bigint, doc_ids array<bigint>, counts array<bigint>, terms binary,
+    n_groups binary, group_counts binary, group_sizes binary, postings binary
 """
 HIT_SCHEMA = pa.schema({"query": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
 
@@ -55,7 +55,7 @@ class Terms(Words):
 
 
 def build_block(docs: pa.Table) -> pa.Table:
-    """The row of ``BLOCK_SCHEMA`` for ``doc_id, text`` with one ``normaliser``."""
+    """The row of ``BLOCK_SCHEMA`` for ``doc_id, text`` with one ``block_id, normaliser``."""
     vocabulary, texts, terms, counts = Terms(docs["text"]).tally()
     distinct = np.flatnonzero(np.bincount(counts))[::-1]
     groups = terms * len(distinct) + np.searchsorted(-distinct, -counts)
@@ -70,6 +70,7 @@ def build_block(docs: pa.Table) -> pa.Table:
     }
     return pa.table(
         {
+            "block_id": docs["block_id"][:1],
             "normaliser": docs["normaliser"][:1],
             "doc_ids": _as_one_list(docs["doc_id"].combine_chunks()),
             "counts": _as_one_list(pa.array(distinct)),
@@ -87,12 +88,14 @@ class Queries:
     bounds: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
+    saturation_tenths: int
 
     @classmethod
-    def parse(cls, texts: pa.ChunkedArray) -> Queries:
+    def parse(cls, texts: pa.ChunkedArray, saturation_tenths: int) -> Queries:
         """A term weighs as much as its query repeats it."""
         vocabulary, owners, terms, counts = Terms(texts).tally()
-        return cls(vocabulary, np.searchsorted(owners, np.arange(len(texts) + 1)), terms, counts)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return cls(vocabulary, bounds, terms, counts, saturation_tenths)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -123,11 +126,11 @@ class Dictionary:
 class Block:
     """A block opened for some queries. None of its documents scores above a query's ``bounds``."""
 
-    def __init__(self, row: pa.StructScalar, queries: Queries, saturation_tenths: int) -> None:
-        self._queries, self._found = queries, Dictionary(row, queries.vocabulary)
-        self._doc_ids, self._postings = row["doc_ids"].values, _numbers(row["postings"])
+    def __init__(self, row: pa.StructScalar, queries: Queries) -> None:
+        self.block_id = row["block_id"].as_py()
+        self._row, self._queries, self._found = row, queries, Dictionary(row, queries.vocabulary)
         self._group_counts, counts = _numbers(row["group_counts"]), row["counts"].values.to_numpy()
-        damping = saturation_tenths * row["normaliser"].as_py()
+        damping = queries.saturation_tenths * row["normaliser"].as_py()
         self._impacts = 10**9 * counts // (1000 * counts + damping)
         highest = self._impacts[self._group_counts[self._found.first_group]]
         highest[self._found.n_groups == 0] = 0
@@ -135,17 +138,17 @@ class Block:
 
     def hits(self, asking: np.ndarray, least: np.ndarray, k: int) -> Iterator[pa.Table]:
         """For some queries, the block's best ``k`` and their ties, if they score ``least``."""
-        n_docs = len(self._doc_ids)
+        doc_ids, n_docs = self._row["doc_ids"].values, len(self._row["doc_ids"])
         costs = self._queries.totals(self._found.n_holders[self._queries.terms])[asking] + n_docs
         for low, high in spans_within(costs, _POSTINGS_AT_ONCE):
             some = asking[low:high]
             scores, last = self._scores(some), max(n_docs - k, 0)
             needed = np.maximum(least[some], np.partition(scores, last)[:, last])
             rows, docs = np.nonzero(scores >= needed[:, None])
-            yield pa.table([some[rows], self._doc_ids.take(docs), scores[rows, docs]], HIT_SCHEMA)
+            yield pa.table([some[rows], doc_ids.take(docs), scores[rows, docs]], HIT_SCHEMA)
 
     def _scores(self, asking: np.ndarray) -> np.ndarray:
-        queries, found, n_docs = self._queries, self._found, len(self._doc_ids)
+        queries, found, n_docs = self._queries, self._found, len(self._row["doc_ids"])
         n_terms = np.diff(queries.bounds)[asking]
         entries = ranges(queries.bounds[asking], n_terms)
         terms = queries.terms[entries]
@@ -153,19 +156,19 @@ class Block:
         weights = np.repeat(queries.weights[entries], found.n_groups[terms])
         gains = weights * self._impacts[self._group_counts[groups]]
         rows = np.repeat(np.arange(len(asking)) * n_docs, n_terms)
-        docs = self._postings[ranges(found.first_posting[terms], found.n_holders[terms])]
-        cells = np.repeat(rows, found.n_holders[terms]) + docs
+        postings = ranges(found.first_posting[terms], found.n_holders[terms])
+        cells = np.repeat(rows, found.n_holders[terms]) + _numbers(self._row["postings"])[postings]
         scores = np.zeros(len(asking) * n_docs, np.int64)
         np.add.at(scores, cells, np.repeat(gains, found.group_sizes[groups]))
         return scores.reshape(-1, n_docs)
 
 
 class Leaders:
-    """Each query's best ``k`` documents among the blocks visited so far."""
+    """Each query's best ``k`` documents among the blocks visited so far, from its ``floors`` up."""
 
-    def __init__(self, n_queries: int, k: int) -> None:
+    def __init__(self, floors: np.ndarray, k: int) -> None:
         self.hits = HIT_SCHEMA.empty_table()
-        self._k, self._least = k, np.ones(n_queries, np.int64)
+        self._k, self._least = k, floors.copy()
 
     def visit(self, blocks: Sequence[Block]) -> int:
         """Take each query through blocks by falling bound, as long as one can change its best.

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk.llm import lexical_search
 from newsdesk.llm.lexical_search import StratifiedIndex, write_index
 from newsdesk.llm.strata import Block, Leaders, Queries, build_block
 from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -89,15 +90,30 @@ def test_nothing_is_found_without_terms(spark, tmp_path, docs):
 
 
 def test_strata_are_visited_by_falling_bound_and_hopeless_ones_are_skipped():
-    queries = Queries.parse(pa.chunked_array([["rare", "common"]])).weighted(np.array([900, 5]))
+    queries = Queries.parse(pa.chunked_array([["rare", "common"]]), 12).weighted(np.array([900, 5]))
 
     def block(normaliser, doc_id, text):
-        docs = pa.table({"normaliser": [normaliser], "doc_id": [doc_id], "text": [text]})
-        return Block(build_block(docs).to_struct_array()[0], queries, 12)
+        doc = {"block_id": doc_id, "normaliser": normaliser, "doc_id": doc_id, "text": text}
+        return Block(build_block(pa.Table.from_pylist([doc])).to_struct_array()[0], queries)
 
-    leaders = Leaders(len(queries), k=1)
+    leaders = Leaders(np.ones(len(queries), int), k=1)
     blocks = [block(100 + n, n, "rare common") for n in range(8, 0, -1)] + [block(80, 9, "common")]
     assert leaders.visit(blocks) == 2
     assert leaders.hits["doc_id"].to_pylist() == [1, 9]
     assert leaders.visit([block(101, 0, "rare")]) == 1
     assert leaders.hits["doc_id"].to_pylist() == [0, 9]
+
+
+def test_no_task_scores_a_block_that_is_bounded_below_the_best_of_others(
+    spark, tmp_path, monkeypatch
+):
+    class Guarded(Block):
+        def _scores(self, asking):
+            assert b"needle" in self._row["terms"].as_py()
+            return super()._scores(asking)
+
+    docs = [(n, "hay " * n + "needle" * (n % 20 == 0) + " straw" * (n % 2)) for n in range(1, 61)]
+    monkeypatch.setattr(lexical_search, "Block", Guarded)
+    asked = [(1, "needle straw")]
+    found = index_of(spark, tmp_path, docs).search(items(spark, asked), k=3)
+    assert bag(found) == rank_all(docs, asked, k=3)
