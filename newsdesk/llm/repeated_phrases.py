@@ -128,7 +128,8 @@ def _recurring_phrases(stretches: DataFrame, sharding: Sharding, window: int) ->
     Windows are told apart by their bucket and an independent 64-bit hash, so the chance that one is
     traced to the wrong source is about one in 10^13 at any size of the corpus.
     """
-    poll = Poll(("doc_ids", "sources", "places"), ("sources", "places"), _first_occurrences)
+    origin = ("sources", "places")
+    poll = Poll(("doc_ids", *origin), origin, _first_occurrences, sort_by="places")
 
     def windows_of(shard: pa.Table) -> tuple[_Windows, Entries]:
         found = _Windows(shard, window)

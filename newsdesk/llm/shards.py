@@ -41,22 +41,31 @@ class Poll:
     """The values that are ``sent`` with each key, and those of them that are ``returned``.
 
     ``merge`` takes values in the order of their keys and where each key starts, and gives one set
-    of values per key. Merging in steps must give the same as merging at once.
+    of values per key. Merging in steps must give the same as merging at once. Entries travel in
+    the order of their keys, or of the value ``sort_by`` if that lets them compress better.
     """
 
     sent: tuple[str, ...]
     returned: tuple[str, ...]
     merge: Callable[[Entries, np.ndarray], Entries]
+    sort_by: str | None = None
 
     def merged(self, entries: Entries) -> tuple[Entries, np.ndarray]:
-        """One entry per key and bucket, and for each given entry the place of its merged one."""
-        order = np.argsort(entries["keys"])
+        """One entry per key and bucket, and for each given entry the place of its merged one.
+
+        Answers name entries by their place, so the order must be the same on every machine.
+        """
+        order = np.argsort(entries["keys"], stable=bool(self.sort_by))
         keys, buckets = entries["keys"][order], entries["buckets"][order]
         opens = starts_run(keys) | starts_run(buckets)
         firsts, places = np.flatnonzero(opens), np.empty_like(order)
         places[order] = np.cumsum(opens) - 1
         values = self.merge({name: entries[name][order] for name in self.sent}, firsts)
-        return {"keys": keys[firsts], "buckets": buckets[firsts], **values}, places
+        merged = {"keys": keys[firsts], "buckets": buckets[firsts], **values}
+        if not self.sort_by:
+            return merged, places
+        order = np.argsort(merged[self.sort_by], stable=True)
+        return {name: column[order] for name, column in merged.items()}, np.argsort(order)[places]
 
 
 def _sum_counts(values: Entries, firsts: np.ndarray) -> Entries:
