@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.graph.components import connected_components
 from newsdesk.llm import token_groups
-from newsdesk.llm.arrays import list_column, offsets_of, ranges
+from newsdesk.llm.arrays import list_column, offsets_of, ranges, text_spans
 from newsdesk.llm.shards import CENSUS, SHARD_BYTES, Sharding, per_shard
 from newsdesk.llm.token_groups import Group, find_links, summarize_links
 from newsdesk.llm.words import Words, repeats_within_text
@@ -41,6 +41,8 @@ _SETS_SCHEMA = """
 
 # A family is named after one of its nodes, which are never negative.
 _NO_FAMILY = -1
+# Hashing takes far more memory than the hashes do, so a shard is hashed in slices.
+_SLICE_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -154,13 +156,18 @@ def _shingle_sets(docs: DataFrame, sharding: Sharding, settings: JaccardSettings
     """
     size, ratio = settings.shingle_words, settings.ratio
 
-    def shingles(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(shard["text"], lower_ascii=True)
+    def hash_slice(texts: pa.ChunkedArray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts[low:high], lower_ascii=True)
         per_text = np.maximum(words.counts - size + 1, words.counts > 0)
-        texts = np.repeat(np.arange(shard.num_rows), per_text)
+        owners = np.repeat(np.arange(low, high, dtype=np.int32), per_text)
         hashes = words.ngram_hashes(size)[ranges(words.bounds[:-1], per_text)]
-        distinct, _ = repeats_within_text(texts, hashes)
-        return texts[distinct], hashes[distinct]
+        distinct, _ = repeats_within_text(owners, hashes)
+        return owners[distinct], hashes[distinct]
+
+    def shingles(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        spans = list(text_spans(shard["text"], _SLICE_BYTES)) or [(0, 0)]
+        owners, hashes = zip(*(hash_slice(shard["text"], *span) for span in spans))
+        return np.concatenate(owners), np.concatenate(hashes)
 
     def describe_sets(shard: pa.Table, answers: pa.Table) -> pa.Table:
         texts, hashes = shingles(shard)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.arrays import offsets_of, ranges, releasing_memory, starts_run
+from newsdesk.llm.arrays import offsets_of, releasing_memory, starts_run
 from newsdesk.session import task_count
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -56,12 +56,12 @@ class Poll:
         Answers name entries by their place, so the order must be the same on every machine.
         """
         order = np.argsort(entries["keys"], stable=bool(self.sort_by))
-        keys, buckets = entries["keys"][order], entries["buckets"][order]
-        opens = starts_run(keys) | starts_run(buckets)
-        firsts, places = np.flatnonzero(opens), np.empty_like(order)
-        places[order] = np.cumsum(opens) - 1
-        values = self.merge({name: entries[name][order] for name in self.sent}, firsts)
-        merged = {"keys": keys[firsts], "buckets": buckets[firsts], **values}
+        opens = starts_run(entries["keys"][order]) | starts_run(entries["buckets"][order])
+        places = np.empty(len(order), np.int32)
+        places[order] = np.cumsum(opens, dtype=np.int32) - 1
+        merged = self.merge({name: entries[name][order] for name in self.sent}, opens.nonzero()[0])
+        order = order[opens]
+        merged |= {name: entries[name][order] for name in ("keys", "buckets")}
         if not self.sort_by:
             return merged, places
         order = np.argsort(merged[self.sort_by], stable=True)
@@ -149,14 +149,16 @@ class Sharding:
 
         @releasing_memory
         def reply(received: pa.Table, answers: pa.Table) -> pa.Table:
-            received = received.sort_by("sender")
-            entries, sizes = opened(received), _sizes(received)
+            if hop < self.n_hops:
+                received = received.sort_by("sender")
+            entries, starts = opened(received), offsets_of(_sizes(received))
             final = self.outcome(poll, entries, answers, hop + 1)
             told = np.flatnonzero(np.any([final[name] != entries[name] for name in final], axis=0))
-            contents = {"entry_numbers": ranges(np.zeros_like(sizes), sizes), **final}
-            askers = np.repeat(received["sender"].to_numpy(), sizes)[told]
-            own = received["receiver"][0].as_py()
-            return _pack(own, askers, {name: values[told] for name, values in contents.items()})
+            parcel = np.searchsorted(starts, told, "right") - 1
+            contents = {"entry_numbers": told - starts[parcel]}
+            contents |= {name: values[told] for name, values in final.items()}
+            askers = received["sender"].to_numpy()[parcel]
+            return _pack(received["receiver"][0].as_py(), askers, contents)
 
         received, schema = parcels.groupBy("receiver"), _schema(("entry_numbers", *poll.returned))
         if hop == self.n_hops:
