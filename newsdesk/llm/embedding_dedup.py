@@ -6,9 +6,10 @@
 4. Two blocks that lie provably close link throughout and are only counted, so a tight crowd costs
    no comparisons. The other pairs go to tasks, where the recursion continues down to small tiles.
 
-Tasks read blocks from the shared folder, so no vector is shuffled once for each partner. Links
-leave a task as a spanning forest with counts, never as pairs. How much is skipped depends on the
-data: vectors spread evenly in many dimensions leave no block distant, and then all are compared.
+Tasks read blocks from the shared folder, so no vector is shuffled once for each partner. Each holds
+a *band* of consecutive blocks and reads their partners once for all of them. Links leave a task as
+a spanning forest with counts, never as pairs. How much is skipped depends on the data: vectors
+spread evenly in many dimensions leave no block distant, and then all their sketches are compared.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ from newsdesk.operators.staging import materialize, materialize_and_measure
 from newsdesk.session import task_count, work_folder
 
 _BLOCKS_SCHEMA = """
-    name string, task long, row_group long, low array<double>, high array<double>,
+    name string, task long, row_group long, n_bytes long, low array<double>, high array<double>,
     centre array<double>, radius double, n_rows long, nodes array<long>, n_copies array<long>
 """
 _BLOCK_PAIRS_PER_TASK = 1024
+# The stored size of a band. Opened, it takes about three times as much.
+_BAND_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -126,8 +129,8 @@ def _fit_grid(nodes: DataFrame, width: int, settings: GridSettings) -> Grid:
     moments.flat[cells.to_numpy()] = totals.to_numpy()
     moments /= max(moments[0, 0], 1)
     centre = moments[1:, 0]
-    _, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(centre, centre), UPLO="L")
-    return Grid(centre, axes[:, ::-1][:, : settings.n_axes].copy(), settings.threshold)
+    covariance = moments[1:, 1:] - np.outer(centre, centre)
+    return Grid.fit(centre, covariance, settings.n_axes, settings.threshold)
 
 
 def _sorted_blocks(nodes: DataFrame, grid: Grid, settings: GridSettings) -> DataFrame:
@@ -180,6 +183,7 @@ def _describe(rows: pa.Table, grid: Grid) -> dict[str, object]:
     block = Block(rows, grid)
     (centre, radius), width = block.ball(), 3.0 * block.vectors.shape[1]
     return {
+        "n_bytes": rows.nbytes,
         "low": np.append(width, block.whole.low),
         "high": np.append(width, block.whole.high),
         "centre": centre if radius < grid.epsilon else centre[:0],
@@ -231,7 +235,8 @@ def near_pairs(boxes: DataFrame, n_places: int, epsilon: float, fan_out: int) ->
 
 def _links(blocks: DataFrame, grid: Grid, settings: GridSettings) -> DataFrame:
     """``node, root, n_links``: a forest that connects all that links, and counts that add up."""
-    last_task, last_group = blocks.agg(F.max("task"), F.max("row_group")).fillna(0).first()
+    highest = blocks.agg(*map(F.max, ["task", "row_group", "n_bytes"])).fillna(0)
+    last_task, last_group, block_bytes = highest.first()
     blocks = blocks.withColumn("place", F.col("task") * (last_group + 1) + F.col("row_group"))
     near = near_pairs(blocks, (last_task + 1) * (last_group + 1), grid.epsilon, settings.fan_out)
 
@@ -248,23 +253,29 @@ def _links(blocks: DataFrame, grid: Grid, settings: GridSettings) -> DataFrame:
     )
     needed = math.ceil(measured["n_open"] / _BLOCK_PAIRS_PER_TASK)
     n_tasks = max(needed, blocks.sparkSession.sparkContext.defaultParallelism)
-    dealt = pairs.where("NOT is_close").repartitionByRange(n_tasks, "a.place", "b.place")
-    links = _compare(dealt.sortWithinPartitions("a.place"), grid, settings)
+    band_blocks = min(_BAND_BYTES // max(block_bytes, 1), math.isqrt(_BLOCK_PAIRS_PER_TASK)) or 1
+    order = [F.expr(f"a.place DIV {band_blocks}"), "b.place", "a.place"]
+    dealt = pairs.where("NOT is_close").repartitionByRange(n_tasks, *order)
+    links = _compare(dealt.sortWithinPartitions(*order), band_blocks, grid, settings)
     if measured["n_open"] < measured["n_rows"]:
         links = links.union(_link_throughout(pairs.where("is_close"), blocks))
     return materialize(links.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
 
 
-def _compare(pairs: DataFrame, grid: Grid, settings: GridSettings) -> DataFrame:
-    def compare_blocks(batches: Batches) -> Batches:
-        @lru_cache(maxsize=2)
-        def read(path: str, row_group: int) -> Block:
-            with open_file(path) as source:
-                rows = pq.ParquetFile(source).read_row_group(row_group, use_threads=False)
-            return Block(rows, grid)
+def _compare(pairs: DataFrame, band_blocks: int, grid: Grid, settings: GridSettings) -> DataFrame:
+    """Join pairs of blocks that come by the band of ``a``, and within a band by ``b``."""
+
+    def read(path: str, row_group: int) -> Block:
+        with open_file(path) as source:
+            rows = pq.ParquetFile(source).read_row_group(row_group, use_threads=False)
+        return Block(rows, grid)
 
+    def compare_blocks(batches: Batches) -> Batches:
+        in_band, partner = lru_cache(band_blocks)(read), lru_cache(1)(read)
         for pair in chain.from_iterable(batch.to_pylist() for batch in batches):
-            left, right = (read(side["path"], side["row_group"]) for side in pair.values())
+            a, b = ((side["path"], side["row_group"]) for side in pair.values())
+            left = in_band(*a)
+            right = left if a == b else partner(*b)
             found = join_blocks(left, right, grid, settings.leaf_vectors)
             yield pa.record_batch(list(found), ["node", "root", "n_links"])
 

@@ -3,6 +3,10 @@
 Vectors are ordered by their grid cells on the leading principal axes. An interval of that order
 lies in a box on those axes. Projecting never lengthens a distance, so two intervals whose boxes are
 more than epsilon apart hold no link, and neither do any of their parts.
+
+Where boxes overlap, single vectors are still mostly distant on some more of the leading axes. A
+vector's *sketch* has its coordinates on those and the length of the rest. The product of two
+sketches is never below the cosine, so only vectors whose sketch has a link are compared in full.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ SLACK = 1e-6
 # Cells are at least this wide, so that a byte can number them.
 _NARROWEST_CELL = 1 / 63
 _HALVINGS_OF_A_CELL = 4
+# Unrelated vectors should lie this many deviations beyond epsilon on the axes of a sketch.
+_SKETCH_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,16 @@ class Grid:
     centre: np.ndarray
     axes: np.ndarray
     threshold: float
+    sketch_axes: np.ndarray | None = None
+
+    @classmethod
+    def fit(cls, centre: np.ndarray, covariance: np.ndarray, n_axes: int, threshold: float) -> Grid:
+        """The grid on the principal axes, with sketches if those save at least half of the work."""
+        variances, axes = np.linalg.eigh(covariance, UPLO="L")
+        variances, axes = variances[::-1], axes[:, ::-1]
+        enough = np.flatnonzero(_tell_apart(variances[: len(axes) // 2], 2 - 2 * threshold))
+        sketch_axes = axes[:, : enough[0] + 1].copy() if len(enough) else None
+        return cls(centre, axes[:, :n_axes].copy(), threshold, sketch_axes)
 
     @property
     def epsilon(self) -> float:
@@ -40,8 +56,15 @@ class Grid:
         return math.sqrt(2 - 2 * self.threshold)
 
     def project(self, units: np.ndarray) -> np.ndarray:
-        shared = min(units.shape[1], len(self.axes))
-        return units[:, :shared] @ self.axes[:shared] - self.centre @ self.axes
+        return _coordinates(units, self.axes) - self.centre @ self.axes
+
+    def rough_forms(self, units: np.ndarray) -> list[np.ndarray]:
+        """Any sketches and then the unit vectors themselves, in single precision."""
+        if self.sketch_axes is None:
+            return [units.astype(np.float32)]
+        leading = _coordinates(units, self.sketch_axes)
+        rest = np.sqrt(np.maximum(1 - np.vecdot(leading, leading), 0))
+        return [np.column_stack([leading, rest]).astype(np.float32), units.astype(np.float32)]
 
     def order_keys(self, vectors: pa.Array) -> pa.Array:
         """Bytes that sort by cell, and inside a cell by ever finer halves of it."""
@@ -64,7 +87,7 @@ class Block:
         self.nodes, self.n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
         self.vectors = column_matrix(rows["vector"], len(rows["vector"][0]))
         units = unit_rows(self.vectors)
-        self.rough = units.astype(np.float32)
+        self.rough_forms = grid.rough_forms(units)
         self.whole = Interval(grid.project(units), 0)
 
     def ball(self) -> tuple[np.ndarray, float]:
@@ -143,12 +166,14 @@ def _links(
     Single precision decides the clear cases. Pairs within its error of the threshold are computed
     again in double precision, from the vectors as given.
     """
-    cosines = left.rough[ours.start : ours.stop] @ right.rough[theirs.start : theirs.stop].T
-    if ours is theirs:
-        cosines[np.tri(len(ours), dtype=bool)] = -np.inf
-    error = (left.rough.shape[1] + 8) * float(np.finfo(np.float32).eps)
-    here = np.flatnonzero(cosines.max(axis=1) >= threshold - error)
-    cosines, here = cosines[here], ours.start + here
+    here = np.arange(ours.start, ours.stop)
+    for some, others in zip(left.rough_forms, right.rough_forms):
+        cosines = some[here] @ others[theirs.start : theirs.stop].T
+        if ours is theirs:
+            cosines[here[:, None] >= np.arange(ours.start, ours.stop)] = -np.inf
+        error = (some.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        may_link = cosines.max(axis=1) >= threshold - error
+        cosines, here = cosines[may_link], here[may_link]
     linked = cosines >= threshold - error
     doubtful = linked & (cosines < threshold + error)
     for row in np.flatnonzero(doubtful.any(axis=1)):
@@ -159,6 +184,24 @@ def _links(
     return here, linked
 
 
+def _tell_apart(variances: np.ndarray, squared_epsilon: float) -> np.ndarray:
+    """For each number of leading axes, whether nearly all unrelated pairs are distant on them.
+
+    Their squared distance is about chi-squared, and its cube root about normal (Wilson and
+    Hilferty, 1931). A wrong guess costs time and no link.
+    """
+    variances = np.maximum(variances, SLACK**2)
+    mean = 2 * np.cumsum(variances)
+    spread = 8 * np.cumsum(variances**2) / (3 * mean) ** 2
+    return np.cbrt(squared_epsilon / mean) <= 1 - spread - _SKETCH_DEVIATIONS * np.sqrt(spread)
+
+
+def _coordinates(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Where vectors and axes differ in width, the narrower count as filled up with zeros."""
+    shared = min(units.shape[1], len(axes))
+    return units[:, :shared] @ axes[:shared]
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles whose squares cannot overflow. Scaling by a power of two rounds nothing."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1))

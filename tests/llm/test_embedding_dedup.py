@@ -83,6 +83,44 @@ def test_the_threshold_is_met_in_double_precision(spark):
     assert [row.component_id for row in sorted(found.collect())] == [1, 1, 3, 4, 5, 5]
 
 
+def test_sketches_bound_every_cosine_and_rule_out_unrelated_vectors():
+    draw = np.random.default_rng(8)
+    units = unit_rows(draw.normal(size=(1000, 96)))
+    grid = Grid.fit(units.mean(axis=0), np.cov(units.T), 16, 0.9)
+    sketches, _ = grid.rough_forms(units)
+    assert sketches.shape[1] < 40 and np.triu(sketches @ sketches.T >= 0.9, 1).sum() < 100
+    for width in (1, 20, 96, 150):
+        others = unit_rows(draw.normal(size=(200, width)))
+        sketches, _ = grid.rough_forms(others)
+        assert (sketches @ sketches.T >= others @ others.T - 1e-6).all()
+
+
+def test_sketches_lose_no_link_at_the_threshold_and_bands_spare_reads(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    some, aside = unit_rows(draw.normal(size=(320, 96))), draw.normal(size=(320, 96))
+    aside = unit_rows(aside - some * np.vecdot(some, aside)[:, None])
+    cosines = 0.9 + draw.choice([-1e-2, -1e-6, -1e-10, 1e-10, 1e-6, 1e-2], (320, 1))
+    both = np.vstack([some, some * cosines + aside * np.sqrt(1 - cosines**2)])
+    frame = vectors(spark, list(enumerate(both.tolist())), pa.float64())
+    compare, open_file = embedding_dedup._compare, embedding_dedup.open_file
+    n_pairs, n_reads = [], spark.sparkContext.accumulator(0)
+
+    def in_one_task(pairs, band_blocks, grid, settings):
+        assert grid.sketch_axes is not None
+        n_pairs.append(pairs.count())
+        return compare(pairs.coalesce(1), band_blocks, grid, settings)
+
+    def counting(path):
+        n_reads.add(1)
+        return open_file(path)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", in_one_task)
+    monkeypatch.setattr(embedding_dedup, "open_file", counting)
+    found = near_duplicate_vectors(frame, GridSettings(block_vectors=20, leaf_vectors=8))
+    assert bag(found) == compare_all(frame)
+    assert 0 < n_reads.value < n_pairs[0] / 4
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_vectors(spark, monkeypatch):
     compare, compared = embedding_dedup._compare, []
 
