@@ -20,8 +20,7 @@ from newsdesk.functions.times import day_bounds
 from newsdesk.models.tagger import NameTagger
 from newsdesk.operators.flat_form import flatten_list_columns
 from newsdesk.operators.tagging import Gazetteer, Tagger
-from newsdesk.plans.archive import run_cycles_and_archive
-from newsdesk.plans.cycles import run_cycles
+from newsdesk.plans.archive import run_claimed_cycles
 from newsdesk.plans.load import Batch, backfill, load_increment
 from newsdesk.plans.maintenance import import_legacy, retag
 from newsdesk.plans.named_tables import NamedTables
@@ -34,7 +33,8 @@ from newsdesk.sources.csv_tree import read_outlet_lists
 from newsdesk.sources.dataset import spread
 from newsdesk.sources.flat_csv import write_flat_headlines
 from newsdesk.sources.jdbc import Database
-from newsdesk.sources.landing import LandingFolder, read_landed
+from newsdesk.sources.kept_files import KeptFolder
+from newsdesk.sources.landing import Landing, LandingFolder, read_landed
 from newsdesk.sources.timelines import stream_timelines
 from newsdesk.streaming.ingest import Ingest
 from newsdesk.streaming.monitors import watch
@@ -67,7 +67,7 @@ def _outlets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what has landed since the last update, then show the total and the day's report."""
     store, pause = _open(spark, args), args.every and _duration(args.every)
-    landed = _landing_folder(spark, args) if args.archive else _follow_landed(spark, args)
+    landed = _landing(spark, args)
     for update in keep_updating(store, landed, store.outlets.read, _tagger(spark, args), pause):
         print(f"{update.n_added} headlines added, {update.n_rejected} lines rejected")
         _show_accounts(update.accounts)
@@ -77,11 +77,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cycles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the unfinished poll cycles one by one and show their country reports."""
-    if args.archive:
-        store, landing = _open(spark, args), _landing_folder(spark, args)
-        reports = run_cycles_and_archive(store, landing, store.outlets.read(), _tagger(spark, args))
-    else:
-        reports = run_cycles(*_load_inputs(spark, args))
+    store, landing = _open(spark, args), _landing(spark, args)
+    reports = run_claimed_cycles(store, landing, store.outlets.read(), _tagger(spark, args))
     return reports.orderBy(F.desc("cycle_no"), "country")
 
 
@@ -99,11 +96,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the landing folder and append posts as they arrive."""
     store, tagger = _open(spark, args), _tagger(spark, args)
     ingest = Ingest(store, store.outlets.read(), tagger, args.checkpoint, _show_accounts)
-    if not args.archive:
+    if not (args.archive or args.ledger):
         options = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
         ingest.start(_follow_landed(spark, args, **options), args.every).awaitTermination()
         return
-    landing = _landing_folder(spark, args, args.files_per_batch)
+    landing = _landing(spark, args, args.checkpoint, args.files_per_batch)
     ingest.work_off(landing)
     while args.every:
         sleep(_duration(args.every).total_seconds())
@@ -221,10 +218,17 @@ def _load_inputs(
     return store, spread(lines), store.outlets.read(), _tagger(spark, args)
 
 
-def _landing_folder(
-    spark: SparkSession, args: argparse.Namespace, files_per_load: int | None = None
-) -> LandingFolder:
-    return LandingFolder(spark, args.landed, args.archive, args.format, files_per_load)
+def _landing(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    progress: str | None = None,
+    files_per_load: int | None = None,
+) -> Landing:
+    """By default the ledger is the store's, so that updates go on where a backlog ended."""
+    if args.archive:
+        return LandingFolder(spark, args.landed, args.archive, args.format, files_per_load)
+    progress = progress or f"{args.store}/_landing"
+    return KeptFolder(spark, args.landed, progress, args.format, files_per_load)
 
 
 def _follow_landed(spark: SparkSession, args: argparse.Namespace, **options: str) -> DataFrame:
@@ -298,6 +302,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, store, landed, names, pace, archive)
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
+    stream.add_argument(
+        "--ledger",
+        action="store_true",
+        help="without an archive: let tasks find new files, and keep the loaded ones in a table",
+    )
     command(_watch, store, pace)
     report = command(_report, store)
     report.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")

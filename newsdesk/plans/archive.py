@@ -1,6 +1,6 @@
-"""Loading the files of a landing folder and moving them to its archive.
+"""Loading the files of a landing folder and moving them to its archive, or noting them in a ledger.
 
-    claim -> load -> record what each file gave -> archive
+    claim -> load -> record what each file gave -> archive or note
 
 Each step can be repeated under the claim's label, so a restart at any point loses no file and
 doubles no row. A load costs what its own files cost, however many are in the archive.
@@ -20,30 +20,28 @@ from newsdesk.plans.cycles import run_cycles
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import Added
 from newsdesk.plans.store import Store
-from newsdesk.sources.landing import LandingFolder
+from newsdesk.sources.landing import Landing
 
 
-def load_and_archive(
-    store: Store, landing: LandingFolder, load: Callable[[Delivery, str], Added]
-) -> None:
+def load_claims(store: Store, landing: Landing, load: Callable[[Delivery, str], Added]) -> None:
     """Work off all that has landed. ``load`` must store a delivery once under a given label.
 
-    ``store.loaded_files`` gets a row for every file with a line, by its path in the archive.
+    ``store.loaded_files`` gets a row for every file with a line, by the path where it ends up.
     """
     for label in landing.claims():
         if (delivery := Delivery.of(landing.read(label))).n_lines:
             added = load(delivery, label)
             store.loaded_files.append_once(_counts_per_file(delivery, added.rows), label)
-        landing.move_to_archive(label)
+        landing.finish(label)
 
 
-def run_cycles_and_archive(
-    store: Store, landing: LandingFolder, outlets: DataFrame, tagger: Tagger
+def run_claimed_cycles(
+    store: Store, landing: Landing, outlets: DataFrame, tagger: Tagger
 ) -> DataFrame:
-    """Like :func:`run_cycles`, but no later run reads the lines of a finished cycle again."""
+    """Like :func:`run_cycles`, but each file is read by one run, so a late one costs only itself."""
     for label in landing.claims():
         run_cycles(store, landing.read(label).drop("path"), outlets, tagger)
-        landing.move_to_archive(label)
+        landing.finish(label)
     return store.cycle_reports.read()
 
 

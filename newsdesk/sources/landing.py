@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from datetime import datetime, timezone
 from itertools import chain
-from typing import Literal
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +25,42 @@ from pyspark.sql import functions as F
 from newsdesk.functions.text import percent_decode
 from newsdesk.schemas import LANDED_POSTS, LANDING_ORDER
 from newsdesk.sources.files import FileSystem
-from newsdesk.sources.timelines import read_timelines
+from newsdesk.sources.timelines import read_timeline_files, read_timelines
 
 LandedFormat = Literal["timelines", "parquet"]
 
 _LOADING = "_loading"
 # The names that Spark's readers skip, and that writers therefore give to unfinished files.
-_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
 _FINISHED_MARK = "/_SUCCESS"
+_GLOB_SIGNS = re.compile(r"[\\{}\[\]*?]")
 
 
-def read_landed(spark: SparkSession, folder: str, file_format: LandedFormat) -> DataFrame:
-    """The landed lines under a folder, each with the ``path`` of its file."""
+class Landing(Protocol):
+    """A source that hands each landed file to one load, also across restarts."""
+
+    def claims(self) -> Iterator[str]:
+        """The labels of the loads that are due. Each must be finished before the next is taken."""
+
+    def read(self, label: str) -> DataFrame:
+        """The lines of a claim, each with the ``path`` of its file."""
+
+    def finish(self, label: str) -> None:
+        """Note that a claim's lines are stored, so that its files do not come again."""
+
+
+def read_landed(
+    spark: SparkSession, folder: str, file_format: LandedFormat, only: Sequence[str] = ()
+) -> DataFrame:
+    """The landed lines under a folder, or ``only`` of some files in it, each with its ``path``."""
+    files = [_GLOB_SIGNS.sub(r"\\\g<0>", f"{folder}/{name}") for name in only]
     if file_format == "timelines":
-        lines, address = read_timelines(spark, [folder]), F.col(f"{LANDING_ORDER}.path")
-        return lines.withColumn("path", percent_decode(address))
+        lines = read_timeline_files(spark, files) if files else read_timelines(spark, [folder])
+        return lines.withColumn("path", percent_decode(F.col(f"{LANDING_ORDER}.path")))
+    reader = spark.read.schema(LANDED_POSTS.ddl)
+    rows = reader.option("basePath", folder).parquet(*files) if files else reader.parquet(folder)
     path = percent_decode(F.col("_metadata.file_path")).alias("path")
-    return spark.read.schema(LANDED_POSTS.ddl).parquet(folder).select(*LANDED_POSTS.columns, path)
+    return rows.select(*LANDED_POSTS.columns, path)
 
 
 class LandingFolder:
@@ -79,7 +98,7 @@ class LandingFolder:
                 with suppress(FileExistsError):
                     self._files.move(f"{self.root}/{entry}", f"{self._gathered}/{entry}")
             if self._files.exists(self._gathered):
-                label = _new_label()
+                label = new_label()
                 self._files.move(self._gathered, self._claimed(label))
                 yield label
 
@@ -88,7 +107,7 @@ class LandingFolder:
         lines = read_landed(self.spark, self._claimed(label), self.file_format)
         return lines.withColumn("path", F.substring_index("path", f"/{_LOADING}/", -1))
 
-    def move_to_archive(self, label: str) -> None:
+    def finish(self, label: str) -> None:
         """Archive all files of a claim in one step."""
         self._files.move(self._claimed(label), f"{self.archive}/{label}")
 
@@ -101,14 +120,14 @@ class LandingFolder:
         A cycle's folder moves whole, so no empty ones pile up. Only where the poller may be at
         work, in the newest cycle or beside a hidden file, do the files move one by one.
         """
-        names = [name for name in self._files.names(self.root) if not _HIDDEN.search(name)]
-        names.sort(key=_by_number)
+        names = [name for name in self._files.names(self.root) if not HIDDEN.search(name)]
+        names.sort(key=cycle_order)
         entries, n_files = [], 0
         for name in names:
             found = sorted(self._files.files_under(f"{self.root}/{name}"))
             paths = [path.removeprefix(f"{self.root}/") for path in found]
             paths = [path for path in paths if not path.endswith(_FINISHED_MARK)]
-            landed = [path for path in paths if not _HIDDEN.search(path)]
+            landed = [path for path in paths if not HIDDEN.search(path)]
             is_begun = self._files.exists(f"{self._gathered}/{name}")
             entries += landed if name == names[-1] or landed != paths or is_begun else [name]
             n_files += len(landed)
@@ -119,11 +138,12 @@ class LandingFolder:
             yield entries
 
 
-def _new_label() -> str:
+def new_label() -> str:
     """Labels sort by time, and are unique without a look at the archive."""
     return f"landed-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
-def _by_number(name: str) -> tuple[int, str]:
+def cycle_order(name: str) -> tuple[int, str]:
+    """Sorts ``cycle_no=9`` before ``cycle_no=10``."""
     number = re.search(r"=(-?\d+)$", name)
     return int(number[1]) if number else 0, name

@@ -22,6 +22,11 @@ def read_timelines(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(as_landed_lines, scans))
 
 
+def read_timeline_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read any number of single files in one scan, without listing their folders."""
+    return as_landed_lines(_with_origin(spark.read.text(list(paths), recursiveFileLookup=True)))
+
+
 def stream_timelines(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Follow the timelines under a root. Each batch must go through :func:`as_landed_lines`."""
     return _with_origin(spark.readStream.options(**options).text(root, recursiveFileLookup=True))

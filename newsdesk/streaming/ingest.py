@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.tagging import Tagger
-from newsdesk.plans.archive import load_and_archive
+from newsdesk.plans.archive import load_claims
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import Added, Batch, load_once, log_accounts, polled_marks, prepare_batch
 from newsdesk.plans.store import Store
 from newsdesk.schemas import TableSpec
 from newsdesk.sources.headline_table import Summary
-from newsdesk.sources.landing import LandingFolder
+from newsdesk.sources.landing import Landing
 from newsdesk.sources.table import Table
 from newsdesk.sources.timelines import as_landed_lines
 from newsdesk.streaming import runner
@@ -57,9 +57,9 @@ class Ingest:
 
         return runner.start(lines, load, self.checkpoint, every)
 
-    def work_off(self, landing: LandingFolder) -> None:
-        """Load the files that have landed by now, and move them to the archive."""
-        load_and_archive(self.store, landing, self._load)
+    def work_off(self, landing: Landing) -> None:
+        """Load the files that have landed by now, and archive them or note them in a ledger."""
+        load_claims(self.store, landing, self._load)
 
     def _load(self, delivery: Delivery, label: str) -> Added:
         def prepare(stored: Summary) -> Batch:

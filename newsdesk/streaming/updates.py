@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.tagging import Tagger
-from newsdesk.plans.archive import load_and_archive
+from newsdesk.plans.archive import load_claims
 from newsdesk.plans.cycles import report_after
 from newsdesk.plans.delivery import Delivery
 from newsdesk.plans.load import (
@@ -25,7 +25,7 @@ from newsdesk.plans.load import (
 from newsdesk.plans.store import LINE_COUNTS, Store
 from newsdesk.reports.volume import daily_country_report
 from newsdesk.sources.headline_table import Summary
-from newsdesk.sources.landing import LandingFolder
+from newsdesk.sources.landing import Landing
 from newsdesk.sources.timelines import as_landed_lines
 from newsdesk.streaming import runner
 
@@ -48,7 +48,7 @@ class Update:
 
 def keep_updating(
     store: Store,
-    landed: DataFrame | LandingFolder,
+    landed: DataFrame | Landing,
     read_outlets: Callable[[], DataFrame],
     tagger: Tagger,
     pause: timedelta | None = PAUSE,
@@ -60,8 +60,8 @@ def keep_updating(
     counts in ``store.account_log``. A turn without new lines stores nothing, and reports on today
     with zeros. Without a ``pause`` there is only one turn.
 
-    A restart neither skips nor repeats a line. For a file stream, the store notes every file that
-    was loaded. A landing folder is emptied into its archive instead, so turns do not slow with age.
+    A restart neither skips nor repeats a line. For a stream, its progress is kept in the store. A
+    :class:`Landing` keeps its own, and if it archives its files, turns do not slow with age.
     """
     store.create_tables()
     made: list[Update] = []
@@ -76,11 +76,11 @@ def keep_updating(
             load(delivery, label)
 
     while True:
-        if isinstance(landed, LandingFolder):
-            load_and_archive(store, landed, load)
-        else:
+        if isinstance(landed, DataFrame):
             progress = f"{store.root}/_update_progress"
             runner.await_all([runner.start(landed, load_streamed, progress)])
+        else:
+            load_claims(store, landed, load)
         yield from made or [_idle_update(store, read_outlets())]
         if pause is None:
             return

@@ -7,7 +7,7 @@ from itertools import chain
 import pytest
 
 from newsdesk.plans import delivery
-from newsdesk.plans.archive import run_cycles_and_archive
+from newsdesk.plans.archive import run_claimed_cycles
 from newsdesk.plans.store import Store
 from newsdesk.schemas import LANDED_POSTS, OUTLETS
 from newsdesk.sources.files import FileSystem
@@ -117,7 +117,7 @@ def test_a_crash_while_claiming_does_not_split_a_delivery(tmp_path, landing, mon
     loads = []
     for label in chain(landing.claims(), landing.claims()):
         loads.append(sorted(contents(tmp_path / "landed/_loading").values()))
-        landing.move_to_archive(label)
+        landing.finish(label)
     assert loads == [["one", "three", "two"], ["one again"]]
 
 
@@ -134,7 +134,7 @@ def test_the_hundredth_load_lists_no_more_than_the_second(tmp_path, landing, mon
     for cycle_no in range(100):
         write_files(tmp_path, {f"landed/cycle_no={cycle_no}/account={n}/a": "{" for n in "ab"})
         for label in landing.claims():
-            landing.move_to_archive(label)
+            landing.finish(label)
         n_listed.append(len(listed) - sum(n_listed))
     assert set(n_listed[1:]) == {n_listed[1]} and len(archived(tmp_path)) == 200
     assert not any(landing.archive in path for path in listed)
@@ -146,7 +146,7 @@ def test_unfinished_files_and_the_folders_of_the_newest_cycle_stay(tmp_path, lan
     write_files(tmp_path / "landed", dict.fromkeys([*unfinished, *ready], "{"))
     for label in landing.claims():
         write_files(tmp_path / "landed", {"cycle_no=10/account=b/during": "{"})
-        landing.move_to_archive(label)
+        landing.finish(label)
     assert [name for name, _ in archived(tmp_path)] == ready
     assert contents(tmp_path / "landed").keys() == {*unfinished, "cycle_no=10/account=b/during"}
     assert (tmp_path / "landed/cycle_no=10/account=a").is_dir()
@@ -157,7 +157,7 @@ def test_a_backlog_is_claimed_in_whole_cycles_from_the_oldest_on(tmp_path, landi
     landing.files_per_load, loads = 2, []
     for label in landing.claims():
         loads.append(sorted(contents(tmp_path / "landed/_loading").values()))
-        landing.move_to_archive(label)
+        landing.finish(label)
     assert loads == [["-1", "2"], ["10", "9"], ["11"]]
 
 
@@ -192,6 +192,6 @@ def test_archived_cycles_are_not_read_again_for_a_late_line(
     monkeypatch.setattr(delivery, "decode_lines", counting)
     for ids in ([1, 2, 3], [4]):
         write_files(tmp_path, {"landed/cycle_no=1/account=krant/a": "\n".join(map(payload, ids))})
-        run_cycles_and_archive(store, landing, outlets, gazetteer)
+        run_claimed_cycles(store, landing, outlets, gazetteer)
     assert sum(n_decoded) == store.headlines.read().count() == 4
     assert len(store.cycle_reports.labels()) == 1 and len(archived(tmp_path)) == 2

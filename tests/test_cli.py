@@ -104,6 +104,15 @@ def test_loading_with_an_archive_shows_every_account_and_sql_finds_the_rows(
     assert "|  noord|" in run(f"sql @store '{statement}' --set text=Gent")
 
 
+def test_a_stream_with_a_ledger_loads_a_file_once_and_leaves_it(tmp_path, store, run):
+    land(tmp_path, 1, "krant", payload(1), "{")
+    command = "stream @store @landed --gazetteer @names --checkpoint @progress --ledger"
+    assert [run(command), run(command)] == ["  krant: 1 added, 1 of 2 rejected\n", ""]
+    (kept,) = (tmp_path / "landed").rglob("*.jsonl")
+    ((path, *counts),) = tuples(store.loaded_files.read())
+    assert path.endswith(str(kept)) and counts == [2, 1, 1]
+
+
 def test_a_stream_is_exported_and_imported_again(spark, tmp_path, store, run):
     land(tmp_path, 1, "krant", payload(1, text="Den Haag"))
     land(tmp_path, 2, "krant", payload(2, text="Gent"))
