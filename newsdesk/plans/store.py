@@ -90,9 +90,23 @@ class Store:
 
     def account_counts(self, label: str) -> DataFrame:
         """``account, since, n_lines, n_rejected, n_added`` as logged for one load."""
-        return self.account_log.read().where(F.col("label") == label).drop("label", "update_no")
+        logged = _rows_around(self.account_log, label)
+        return logged.where(F.col("label") == label).drop("label", "update_no")
+
+    def country_counts(self, label: str, update_no: int) -> DataFrame:
+        """``country, n_headlines`` as reported after one update."""
+        reported = _rows_around(self.update_reports, label).where(F.col("update_no") == update_no)
+        return reported.select("country", "n_headlines").dropna()
 
     def compact(self) -> None:
         """Rewrite the headlines and the quarantine in few files. No load may run meanwhile."""
         self.headlines.compact()
         self.quarantine.compact()
+
+
+def _rows_around(table: Table, label: str) -> DataFrame:
+    """At least the rows of one load. For the latest that is one batch, however long the log is."""
+    now = table.snapshot()
+    if now.labels[-1:] != [label]:
+        return table.read()
+    return table.read_with_partitions(now.batches[-1:]).select(*table.spec.columns)

@@ -111,8 +111,7 @@ def _load_delivery(
     rows = at_least_one.select(F.inline_outer("all")).fillna({"n_headlines": 0})
     rows = rows.withColumns({name: F.lit(value) for name, value in context.items()})
     store.update_reports.append_once(rows, label)
-    stored = store.update_reports.read().where(F.col("update_no") == update_no)
-    countries = stored.select("country", "n_headlines").dropna()
+    countries = store.country_counts(label, update_no)
     return added, Update(countries=countries, accounts=store.account_counts(label), **totals)
 
 

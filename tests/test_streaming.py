@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsdesk.operators.marks import BEGINNING
-from newsdesk.plans.store import Store
+from newsdesk.plans.store import ACCOUNT_LOG, Store
 from newsdesk.schemas import FETCHED_POSTS, HEADLINES, LANDED_POSTS, OUTLETS
 from newsdesk.session import STATE_SETTINGS
 from newsdesk.sources.table import UpsertTable
@@ -19,7 +19,7 @@ from newsdesk.streaming.ingest import start_ingest
 from newsdesk.streaming.replay import replay
 from newsdesk.streaming.since_mark import MarkFilter
 from newsdesk.streaming.updates import keep_updating
-from tests.rows import at, frame, headline, line, outlet, payload, table, tuples
+from tests.rows import at, frame, headline, line, outlet, payload, rows_scanned, table, tuples
 
 
 @pytest.fixture
@@ -203,6 +203,18 @@ def test_the_update_loop_judges_each_line_once_across_a_crash(
     assert tuples(store.account_log.read().drop("label")) == logged
 
 
+def test_showing_the_counts_of_a_load_does_not_read_those_of_all_earlier_ones(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.account_log.max_batches = 3
+    for n_added, label in enumerate(["first", "retried", "retried", "last"]):
+        entries = [{"label": label, "account": name, "n_added": n_added} for name in "ab"]
+        store.account_log.append(frame(spark, ACCOUNT_LOG, entries), label)
+        shown = store.account_counts(label)
+        assert tuples(shown, "account", "n_added") == [("a", n_added), ("b", n_added)]
+    assert rows_scanned(shown) == 2 and all("-last/" in path for path in shown.inputFiles())
+    assert tuples(store.account_counts("first"), "n_added") == [(0,), (0,)]
+
+
 def bursts_by_brute_force(posts):
     runs = []
     for (account, date), n in sorted(Counter(posts).items()):
