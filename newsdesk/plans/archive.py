@@ -38,7 +38,7 @@ def load_claims(store: Store, landing: Landing, load: Callable[[Delivery, str],
 def run_claimed_cycles(
     store: Store, landing: Landing, outlets: DataFrame, tagger: Tagger
 ) -> DataFrame:
-    """Like :func:`run_cycles`, but each file is read by one run, so a late one costs only itself."""
+    """Like :func:`run_cycles`, but only one run reads a file, so a late one costs just itself."""
     for label in landing.claims():
         run_cycles(store, landing.read(label).drop("path"), outlets, tagger)
         landing.finish(label)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.staging import materialize_and_measure
 from newsdesk.schemas import TableSpec
+from newsdesk.session import task_count, unless_set
 from newsdesk.sources.files import FileSystem, locate
 from newsdesk.sources.landing import HIDDEN, LandedFormat, cycle_order, new_label, read_landed
 from newsdesk.sources.table import Table
@@ -31,6 +32,8 @@ FILE_LEDGER = TableSpec(
     "file_ledger", {"path": "string", "n_bytes": "bigint", "modified_ns": "bigint"}
 )
 _LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
+# Unless this is set, Spark starts a task for each file that a scan names, just to learn its size.
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class KeptFolder:
@@ -73,8 +76,10 @@ class KeptFolder:
 
     def read(self, label: str) -> DataFrame:
         """The lines of a claim, each with the full ``path`` of its file."""
-        claimed = self.ledger.read_staged(self._claimed(label)).select("path").collect()
-        return read_landed(self.spark, self.root, self.file_format, [path for (path,) in claimed])
+        claimed = self.ledger.read_staged(self._claimed(label))
+        paths = [row.path for row in claimed.select("path").collect()]
+        with unless_set(self.spark, {_LOOKUP_TASKS: str(task_count(self.spark))}):
+            return read_landed(self.spark, self.root, self.file_format, paths)
 
     def finish(self, label: str) -> None:
         """Enter all files of a claim in the ledger in one step."""

@@ -9,7 +9,7 @@ from newsdesk.plans.store import Store
 from newsdesk.schemas import LANDED_POSTS, OUTLETS
 from newsdesk.sources.files import FileSystem
 from newsdesk.sources.kept_files import KeptFolder
-from tests.rows import frame, line, outlet, payload, tuples, write_files
+from tests.rows import at, frame, line, outlet, payload, tuples, write_files
 
 KRANT = "cycle_no=1/account=krant"
 
@@ -90,6 +90,7 @@ def test_a_late_file_of_a_finished_cycle_is_the_only_one_read(
     monkeypatch.setattr(archive, "run_cycles", counting)
     for name, ids in {"a": [1, 2, 3], "late": [4]}.items():
         land({f"{KRANT}/{name}": "\n".join(map(payload, ids))})
+        os.utime(tmp_path / "landed é" / KRANT / name, (at(hours=12).timestamp(),) * 2)
         reports = archive.run_claimed_cycles(store, restart(), outlets, gazetteer)
     assert n_read == [3, 1] and store.headlines.read().count() == 4
     assert tuples(reports, "cycle_no", "n_added") == [(1, 3)]
