@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.operators.staging import materialize, materialize_and_measure
+from newsdesk.models.blockwise import Examples, Loss, fit_blockwise, log_loss, squared_loss
+from newsdesk.operators.staging import evaluate_once, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +43,8 @@ class Fitting:
     """Fitting ends once twenty steps together gain less than this share of the first loss."""
     max_steps: int = 300
     """A fit that is still gaining after this many steps ends with a warning."""
+    max_driver_coefficients: int = 1 << 18
+    """A model with more is fitted in blocks on the cluster, which leads to the same model."""
 
 
 def feature(name: str, *values: Column | str) -> Column:
@@ -49,15 +55,24 @@ def feature(name: str, *values: Column | str) -> Column:
 def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a logistic regression to a string target. Without examples it predicts null."""
 
-    def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
-        indexer = StringIndexer(inputCol="target", outputCol="label").fit(vectors)
+    def fit(training: _Training) -> list[Transformer]:
+        rows = training.examples.rows
+        indexer = StringIndexer(inputCol="target", outputCol="label").fit(rows)
+        namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         # A two-class model holds on to the session, which Spark 4.1 cannot send to a task once it
         # has observed a metric. Declaring a third class, which is never predicted, avoids that.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(indexer.labels), 3)}}
-        labelled = indexer.transform(vectors).withMetadata("label", classes)
-        regression = LogisticRegression(family="multinomial", **settings)
-        namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-        return [regression.fit(labelled), namer]
+        n_classes = max(len(indexer.labels), 3)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+        labelled = indexer.transform(rows).withMetadata("label", classes)
+        # A single class takes no steps, however many terms there are.
+        if training.is_narrow(n_classes) or len(indexer.labels) == 1:
+            return [training.on_driver(labelled, LogisticRegression(family="multinomial")), namer]
+        priors = np.log1p([n for _, n in sorted(labelled.groupBy("label").count().collect())])
+        start = np.pad(priors - priors.mean(), (0, n_classes - len(priors)))
+        weights, intercepts = training.in_blocks(labelled, log_loss, start)
+        matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+        centred = DenseVector(intercepts - intercepts.mean())
+        return [_model(LogisticRegressionModel, matrix, centred, n_classes, True), namer]
 
     return _fit(examples, fitting, fit, untrained="CAST(NULL AS STRING)")
 
@@ -79,43 +94,101 @@ def with_scores(model: PipelineModel, rows: DataFrame, targets: Sequence[str]) -
 def fit_regressor(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a ridge regression to a numeric target. Without examples it predicts zero."""
 
-    def fit(vectors: DataFrame, settings: dict) -> list[Transformer]:
-        regression = LinearRegression(
-            labelCol="target", predictionCol="predicted", solver="l-bfgs", **settings
-        )
-        return [regression.fit(vectors)]
+    def fit(training: _Training) -> list[Transformer]:
+        rows, target = training.examples.rows, F.col("target").cast("double")
+        if not training.is_narrow(1):
+            mean, deviation = rows.agg(F.mean(target), F.stddev(target)).first()
+            # A constant target takes no steps, however many terms there are.
+            if deviation:
+                labelled = rows.withColumn("label", (target - mean) / deviation)
+                start = np.zeros(1)
+                (weights,), (shift,) = training.in_blocks(labelled, squared_loss, start, deviation)
+                fitted = DenseVector(weights * deviation), float(mean + shift * deviation)
+                return [_model(LinearRegressionModel, *fitted).setPredictionCol("predicted")]
+        regression = LinearRegression(labelCol="target", predictionCol="predicted", solver="l-bfgs")
+        return [training.on_driver(rows, regression)]
 
     return _fit(examples, fitting, fit, untrained="CAST(0 AS DOUBLE)")
 
 
+@dataclass(frozen=True)
+class _Training:
+    """Hashed examples, and the two ways to fit coefficients for the ``vectorizer``'s features."""
+
+    examples: Examples
+    vectorizer: Transformer
+    fitting: Fitting
+
+    def is_narrow(self, n_scores: int) -> bool:
+        return n_scores * len(self.examples.slots) <= self.fitting.max_driver_coefficients
+
+    def on_driver(self, rows: DataFrame, regression: Estimator) -> Transformer:
+        """Spark ML's own fit: tasks find the gradient, and the driver gets it in every step."""
+        named = rows.withColumn("slots", F.col("slots").cast("array<string>"))
+        vectors = materialize(self.vectorizer.transform(named).drop("slots"))
+        model = regression.setParams(
+            regParam=self.fitting.penalty / self.examples.n_rows,
+            standardization=False,
+            tol=self.fitting.tolerance,
+            maxIter=self.fitting.max_steps,
+        ).fit(vectors.coalesce(self.examples.n_tasks))
+        self._check_steps(model.summary.totalIterations)
+        return model
+
+    def in_blocks(
+        self, rows: DataFrame, loss: Loss, start: np.ndarray, unit: float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where labels were divided by a ``unit``, Spark ML divides the penalty too."""
+        examples, fitting = self.examples._replace(rows=rows), self.fitting
+        weights, intercepts, n_steps = fit_blockwise(
+            examples, loss, start, fitting.penalty / unit, fitting.tolerance, fitting.max_steps
+        )
+        self._check_steps(n_steps)
+        places = np.zeros(fitting.n_slots, np.int32)
+        places[examples.slots] = np.arange(len(examples.slots))
+        return weights[:, places[_slots_of(self.vectorizer)]], intercepts
+
+    def _check_steps(self, n_steps: int) -> None:
+        if n_steps >= self.fitting.max_steps:
+            log.warning("the fit did not converge in %d steps", self.fitting.max_steps)
+
+
 def _fit(
     examples: DataFrame,
     fitting: Fitting,
-    fit: Callable[[DataFrame, dict], list[Transformer]],
+    fit: Callable[[_Training], list[Transformer]],
     untrained: str,
 ) -> PipelineModel:
-    slot = f"CAST(pmod(xxhash64(term), {fitting.n_slots}) AS STRING)"
-    hasher = _adding(f"transform(terms, term -> {slot}) AS slots")
-    rows, measured = materialize_and_measure(hasher.transform(examples).select("slots", "target"))
+    slot = f"pmod(xxhash64(term), {fitting.n_slots})"
+    hasher = _adding(f"transform(terms, term -> CAST({slot} AS STRING)) AS slots")
+    slots = F.expr(f"array_distinct(transform(terms, term -> CAST({slot} AS INT))) AS slots")
+    # Inside ``transform``, the terms' own expressions would be interpreted and not compiled.
+    termed = evaluate_once(examples, "terms", F.col("terms"))
+    rows, measured = materialize_and_measure(termed.select(slots, "target"))
     n_rows = measured["n_rows"]
     if not n_rows:
         log.warning("there are no examples to learn from; the model predicts a constant")
         return PipelineModel([_adding(f"{untrained} AS predicted")])
+    used = materialize(rows.select(F.explode("slots").alias("slot")).groupBy("slot").count())
     # This only closes the gaps between the slots in use, so that a small model is quick to fit.
     vectorizer = CountVectorizer(
         inputCol="slots", outputCol="features", vocabSize=fitting.n_slots, binary=True
-    ).fit(rows)
-    vectors = materialize(vectorizer.transform(rows).select("features", "target"))
-    settings = {
-        "regParam": fitting.penalty / n_rows,
-        "standardization": False,
-        "tol": fitting.tolerance,
-        "maxIter": fitting.max_steps,
-    }
-    model, *rest = fit(vectors.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)), settings)
-    if model.summary.totalIterations >= fitting.max_steps:
-        log.warning("the fit did not converge in %d steps", fitting.max_steps)
-    return PipelineModel([hasher, vectorizer, model, *rest])
+    ).fit(used.select(F.array(F.col("slot").cast("string")).alias("slots")))
+    # Side by side, the coefficients of frequent slots stay in the processor's cache.
+    counted = used.toArrow().sort_by([("count", "descending"), ("slot", "ascending")])
+    n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+    hashed = Examples(rows, n_rows, n_tasks, *[column.to_numpy() for column in counted.columns])
+    return PipelineModel([hasher, vectorizer, *fit(_Training(hashed, vectorizer, fitting))])
+
+
+def _slots_of(vectorizer: Transformer) -> np.ndarray:
+    return np.fromiter(map(int, vectorizer.vocabulary), np.intp)
+
+
+def _model(kind: type[Transformer], *fitted: object) -> Transformer:
+    """A Spark ML model with given coefficients, for which PySpark has no constructor of its own."""
+    name = f"{kind.__module__.replace('pyspark', 'org.apache.spark')}.{kind.__name__}"
+    return kind(kind._new_java_obj(name, f"{kind.__name__}_{uuid.uuid4().hex[:12]}", *fitted))
 
 
 def _adding(column: str) -> SQLTransformer:
