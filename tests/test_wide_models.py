@@ -8,11 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from newsdesk.models import linear
+from newsdesk.models import linear, queries
 from newsdesk.models.headlines import fit_country_model, place_unlisted
 from newsdesk.models.linear import Fitting, fit_classifier, fit_regressor
 from newsdesk.schemas import HEADLINES, OUTLETS
-from tests.rows import frame, headline, outlet, tuples
+from tests.awkward import write_dataset
+from tests.rows import at, frame, headline, outlet, tuples
 
 
 def examples(spark, target):
@@ -70,3 +71,18 @@ def test_accounts_are_placed_by_many_words_without_collecting_gradients(
     model = fit_country_model(*wordy)
     placed = place_unlisted(model, *wordy)
     assert tuples(placed) == [("new", "zuid", 1, 1.0), ("other", "noord", 1, 1.0)]
+
+
+def test_countries_are_told_by_many_words_without_collecting_gradients(
+    spark, tmp_path, no_gradient_on_the_driver
+):
+    accounts = [f"krant{n}" for n in range(8)]
+
+    def post(n):
+        text = " ".join([f"stad{n % 8}", *(f"w{n}x{k}" for k in range(50))])
+        return headline(n, accounts[n % 8], at(days=-20 if n >= 8 else 0), text)
+
+    outlets = [outlet(account, f"land{n}") for n, account in enumerate(accounts)]
+    tables = {"headlines": [*map(post, range(800))], "outlets": outlets}
+    guesses = queries.classify_headline_country(spark, write_dataset(spark, tmp_path, tables))
+    assert tuples(guesses) == [(n, f"land{n}", f"land{n}") for n in range(8)]
