@@ -1,6 +1,7 @@
 """Models with many terms. The words, headlines and names that are built here are made up."""
 
 from dataclasses import replace
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from newsdesk.models.headlines import fit_country_model, place_unlisted
 from newsdesk.models.linear import Fitting, fit_classifier, fit_regressor
 from newsdesk.schemas import HEADLINES, OUTLETS
 from tests.awkward import write_dataset
-from tests.rows import at, frame, headline, outlet, tuples
+from tests.rows import NAMES, at, frame, headline, marked_examples, outlet, tuples
 
 
 def examples(spark, target):
@@ -86,3 +87,37 @@ def test_countries_are_told_by_many_words_without_collecting_gradients(
     tables = {"headlines": [*map(post, range(800))], "outlets": outlets}
     guesses = queries.classify_headline_country(spark, write_dataset(spark, tmp_path, tables))
     assert tuples(guesses) == [(n, f"land{n}", f"land{n}") for n in range(8)]
+
+
+@pytest.fixture(scope="module")
+def wordy_marks_dir(spark, tmp_path_factory):
+    """Marked names, and texts without any whose 9,000 words all differ."""
+    texts = [" ".join(f"w{n}x{k}" for k in range(60)) for n in range(150)]
+    plain = [
+        {"example_id": 1000 + n, "held_out": False, "headline": text, "spans": []}
+        for n, text in enumerate(texts)
+    ]
+    tables = {"annotated_headlines": marked_examples(400) + plain, "gazetteer": NAMES}
+    return write_dataset(spark, tmp_path_factory.mktemp("marks"), tables)
+
+
+@pytest.fixture
+def only_small_gradients_on_the_driver(monkeypatch):
+    fit = LogisticRegression.fit
+
+    def checked(regression, rows):
+        assert rows.first().features.size < 10_000
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", checked)
+
+
+def test_a_tagger_learns_from_many_words_without_collecting_large_gradients(
+    spark, wordy_marks_dir, only_small_gradients_on_the_driver
+):
+    found = queries.train_entity_tagger(spark, wordy_marks_dir).collect()
+    assert {example_id: [*map(tuple, spans)] for example_id, spans in found} == {
+        row["example_id"]: [*map(itemgetter("start_pos", "end_pos", "label"), row["spans"])]
+        for row in marked_examples(400)
+        if row["held_out"]
+    }
