@@ -121,3 +121,11 @@ def test_a_tagger_learns_from_many_words_without_collecting_large_gradients(
         for row in marked_examples(400)
         if row["held_out"]
     }
+
+
+def test_taggers_are_compared_without_collecting_large_gradients(
+    spark, wordy_marks_dir, only_small_gradients_on_the_driver
+):
+    scores = queries.compare_taggers(spark, wordy_marks_dir).where("label = 'GPE'")
+    f1 = dict(tuples(scores, "tagger", "f1_score"))
+    assert 0 < f1["gazetteer"] < 0.5 and f1["learned"] > 0.95
