@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -77,18 +78,28 @@ def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     return _fit(examples, fitting, fit, untrained="CAST(NULL AS STRING)")
 
 
-def with_scores(model: PipelineModel, rows: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Add ``scores``: a classifier's log-probability of each target, plus a constant per row.
-
-    A target that no example had scores minus infinity.
-    """
-    scored, namer = model.transform(rows), model.stages[-1]
-    known = namer.getLabels() if isinstance(namer, IndexToString) else []
-    if known:
-        scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
-    places = {target: F.col("scores")[place] for place, target in enumerate(known)}
-    scores = F.array(*[places.get(target, F.lit(-math.inf)) for target in targets])
-    return scored.select(*rows.columns, scores.alias("scores"))
+class Coefficients(NamedTuple):
+    """A classifier's numbers. ``weights`` has a row per target and a column per slot in use."""
+
+    n_slots: int
+    slots: np.ndarray
+    targets: list[str]
+    weights: np.ndarray
+    intercepts: np.ndarray
+
+
+def coefficients_of(classifier: PipelineModel) -> Coefficients:
+    """Take apart a fitted or loaded classifier. One that had no examples has no targets."""
+    if not isinstance(classifier.stages[-1], IndexToString):
+        return Coefficients(1, np.zeros(0, np.intp), [], np.zeros((0, 0)), np.zeros(0))
+    hasher, vectorizer, regression, namer = classifier.stages
+    return Coefficients(
+        int(re.search(r"xxhash64\(term\), (\d+)", hasher.getStatement())[1]),
+        _slots_of(vectorizer),
+        namer.getLabels(),
+        regression.coefficientMatrix.toArray(),
+        regression.interceptVector.toArray(),
+    )
 
 
 def fit_regressor(examples: DataFrame, fitting: Fitting) -> PipelineModel:

@@ -9,20 +9,23 @@ such as ``Xx`` for a capitalised word, and by the same of their neighbours.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.models.lemmas import add_lemmas, learn_lemma_rules
-from newsdesk.models.linear import Fitting, feature, fit_classifier, with_scores
-from newsdesk.models.viterbi import best_states
+from newsdesk.models.linear import Fitting, feature, fit_classifier
+from newsdesk.models.scoring import Scorer
+from newsdesk.models.viterbi import decode
 from newsdesk.operators.lookup import Lookup, by_shuffle
 from newsdesk.operators.staging import materialize
-from newsdesk.operators.tokens import token_rows
+from newsdesk.operators.tokens import token_lists
 from newsdesk.schemas import ENTITY_LABELS
 from newsdesk.sources.files import FileSystem
 
@@ -52,8 +55,8 @@ class NameTagger:
         boundaries = fit_classifier(
             tokens.withColumns({"terms": _token_terms(), "target": F.col("role")}), BOUNDARY_FITTING
         )
-        spans = _describe_spans(tokens, key, F.min("label").alias("target"))
-        labels = fit_classifier(spans, LABEL_FITTING)
+        spans = _marked_spans(tokens, key, F.min("label").alias("target"))
+        labels = fit_classifier(spans.withColumn("terms", _span_terms()), LABEL_FITTING)
         before = F.lag("role", 1, _OUTSIDE).over(Window.partitionBy(*key).orderBy("pos"))
         steps = tokens.select(before.alias("before"), "role").groupBy("before", "role").count()
         lemma_rules = Lookup.of(learn_lemma_rules(marks))
@@ -64,9 +67,14 @@ class NameTagger:
 
         They are ``start_pos, end_pos, label, lemma`` structs in text order and do not overlap.
         """
-        spans = _describe_spans(self._with_roles(_describe_tokens(rows, key), key), key)
-        labelled = self.labels.transform(spans).withColumnRenamed("predicted", "label")
-        labelled = labelled.select(*key, "start_pos", "end_pos", "label", "surface")
+        labels = Scorer.of(rows.sparkSession, self.labels)
+        labelled = self._find_spans(rows, key).select(
+            *key,
+            F.element_at("members", 1)["start_pos"].alias("start_pos"),
+            F.element_at("members", -1)["end_pos"].alias("end_pos"),
+            labels.best_target(_span_terms(F.xxhash64)).alias("label"),
+            F.ltrim(F.array_join("members.text", "")).alias("surface"),
+        )
         names = add_lemmas(labelled, self.lemma_rules)
         name = F.struct("start_pos", "end_pos", "label", "lemma")
         found = names.groupBy(*key).agg(F.sort_array(F.collect_list(name)).alias("entities"))
@@ -92,20 +100,50 @@ class NameTagger:
             Lookup.of(spark.read.parquet(f"{folder}/lemma_rules")),
         )
 
-    def _with_roles(self, tokens: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Decode each text's roles together. Its tokens lie in one task, so nothing is shuffled."""
-        scored = with_scores(self.boundaries, tokens.withColumn("terms", _token_terms()), ROLES)
-        step = F.struct("pos", "start_pos", "end_pos", "space", "token", *_SPAN_CONTEXT, "scores")
-        states = best_states(F.col("steps.scores"), self.transitions, ROLES.index(_OUTSIDE))
-        return (
-            scored.groupBy(*key)
-            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-            .withColumn("state", states)
-            .select(*key, F.inline(F.arrays_zip("steps", "state")))
-            .select(*key, "steps.*", F.lit(ROLES)[F.col("state")].alias("role"))
+    def _find_spans(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``key, members`` for each name. Tokens are scored and decoded as they are unfolded."""
+        roles = Scorer.of(texts.sparkSession, self.boundaries, ROLES)
+        tokens = _describe_tokens(texts, key).select(
+            *key, "pos", _member().alias("member"), _token_terms(F.xxhash64).alias("hashes")
+        )
+        schema = tokens.select(*key, F.array("member").alias("members")).schema
+        return tokens.mapInArrow(partial(_decode_spans, roles, self.transitions), schema)
+
+
+def _decode_spans(
+    scorer: Scorer, transitions: list[list[float]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Decode each text's roles together, and gather the tokens of each name."""
+    inside, outside = ROLES.index(_INSIDE), ROLES.index(_OUTSIDE)
+    for tokens in _whole_texts(batches):
+        *key, pos, member, hashes = tokens.columns
+        is_first = pos.to_numpy() == 0
+        lengths = np.diff(np.flatnonzero(is_first), append=len(tokens))
+        roles = decode(scorer.scores(hashes), lengths, transitions, outside)
+        continues = (roles == inside) & (np.roll(roles, 1) != outside) & ~is_first
+        named = np.flatnonzero(roles != outside)
+        starts = np.flatnonzero(~continues[named])
+        offsets = pa.array(np.append(starts, len(named)), pa.int32())
+        members = pa.ListArray.from_arrays(offsets, member.take(named))
+        yield pa.record_batch(
+            [*(column.take(named[starts]) for column in key), members],
+            [*tokens.schema.names[: len(key)], "members"],
         )
 
 
+def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between batches of tokens to where a text begins."""
+    waiting = []
+    for batch in filter(len, batches):
+        if len(firsts := np.flatnonzero(batch["pos"].to_numpy() == 0)):
+            if len(finished := pa.concat_batches([*waiting, batch.slice(0, firsts[-1])])):
+                yield finished
+            waiting, batch = [], batch.slice(firsts[-1])
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _transitions(counted: Sequence[tuple[str, str, int]]) -> list[list[float]]:
     """How much likelier than by chance each role follows each, as a weighted logarithm."""
     counts = np.ones((len(ROLES), len(ROLES)))
@@ -148,9 +186,36 @@ def _with_marks(tokens: DataFrame, marks: DataFrame) -> DataFrame:
 
 def _describe_tokens(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per token, with the ``word`` and ``shape`` of itself and of two neighbours a side."""
-    in_order = Window.partitionBy(*key).orderBy("pos")
-    token = F.col("token")
-    shape = (
+
+    def space(token: Column, pos: Column) -> Column:
+        return F.when((pos > 0) & (token == F.col("pieces")[pos]), "").otherwise(" ")
+
+    def padded(values: Column) -> Column:
+        return F.concat(F.lit(["", ""]), values, F.lit(["", ""]))
+
+    shapes = F.zip_with("spaces", "tokens", lambda space, token: F.concat(space, _shape(token)))
+    lists = (
+        token_lists(texts, key)
+        .withColumn("spaces", F.transform("tokens", space))
+        .withColumn("words", padded(F.transform("tokens", lambda token: F.lower(token))))
+        .withColumn("shapes", padded(shapes))
+    )
+    shifted = [
+        F.slice(f"{column}s", start, F.size("tokens")).alias(f"{column}{place}")
+        for column in ("word", "shape")
+        for start, place in enumerate(["_before_2", "_before_1", "", "_after_1", "_after_2"], 1)
+    ]
+    own = {"tokens": "token", "spaces": "space", "ends": "end_pos"}
+    described = F.arrays_zip(*[F.col(name).alias(one) for name, one in own.items()], *shifted)
+    return (
+        lists.select(*key, F.posexplode(described).alias("pos", "described"))
+        .select(*key, "pos", "described.*")
+        .withColumn("start_pos", F.col("end_pos") - F.length("token"))
+    )
+
+
+def _shape(token: Column) -> Column:
+    return (
         F.when(token.rlike(r"\A\p{Ll}"), "x")
         .when(token.rlike(r"\A\p{Lu}\z"), "X")
         .when(token.rlike(r"\A\p{Lu}\P{Ll}+\z"), "XX")
@@ -158,24 +223,9 @@ def _describe_tokens(texts: DataFrame, key: Sequence[str]) -> DataFrame:
         .when(token.rlike(r"\A\p{N}"), "9")
         .otherwise(token)
     )
-    is_glued = F.col("start_pos").eqNullSafe(F.lag("end_pos").over(in_order))
-    described = (
-        token_rows(texts, key)
-        .withColumns({"word": F.lower(token), "space": F.when(is_glued, "").otherwise(" ")})
-        .withColumn("shape", F.concat("space", shape))
-    )
-    sides = {"before": F.lag, "after": F.lead}
-    return described.withColumns(
-        {
-            f"{column}_{side}_{distance}": look(column, distance, "").over(in_order)
-            for column in ("word", "shape")
-            for side, look in sides.items()
-            for distance in (1, 2)
-        }
-    )
 
 
-def _token_terms() -> Column:
+def _token_terms(encode: Callable[[Column], Column] = lambda term: term) -> Column:
     combinations = [
         ["word"],
         ["word_before_1"],
@@ -193,7 +243,7 @@ def _token_terms() -> Column:
         ["shape_before_2", "word_before_1", "shape"],
         ["shape_before_1", "word", "shape_after_1"],
     ]
-    return F.array(
+    terms = [
         *[feature("+".join(columns), *columns) for columns in combinations],
         *[feature("ending", _ending("word", length)) for length in (2, 3, 4)],
         feature("ending_before", _ending("word_before_1")),
@@ -202,27 +252,32 @@ def _token_terms() -> Column:
         feature("word+ending_after", "word", _ending("word_after_1")),
         feature("word_before+ending", "word_before_1", _ending("word")),
         feature("two_before", _ending("word_before_2"), "word_before_1"),
-    )
+    ]
+    return F.array(*map(encode, terms))
+
 
+def _member() -> Column:
+    """What a span keeps of each of its tokens. These sort in text order."""
+    text = F.concat("space", "token").alias("text")
+    return F.struct("start_pos", "end_pos", text, *_SPAN_CONTEXT)
 
-def _describe_spans(tokens: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
-    """Join tokens into spans by their ``role``, with the ``terms`` that tell a span's label."""
+
+def _marked_spans(tokens: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
+    """Join tokens into the ``members`` of spans by their ``role``."""
     in_order = Window.partitionBy(*key).orderBy("pos")
     span_no = F.count_if(F.col("role") != _INSIDE).over(in_order)
-    member = F.struct("pos", F.concat("space", "token").alias("text"), *_SPAN_CONTEXT)
-    spans = (
+    return (
         tokens.withColumn("span_no", span_no)
         .where(F.col("role") != _OUTSIDE)
         .groupBy(*key, "span_no")
-        .agg(
-            F.min("start_pos").alias("start_pos"),
-            F.max("end_pos").alias("end_pos"),
-            F.sort_array(F.collect_list(member)).alias("members"),
-            *extra,
-        )
+        .agg(F.sort_array(F.collect_list(_member())).alias("members"), *extra)
     )
+
+
+def _span_terms(encode: Callable[[Column], Column] = lambda term: term) -> Column:
+    """The terms that tell a span's label."""
     first, last = F.element_at("members", 1), F.element_at("members", -1)
-    terms = F.array(
+    terms = [
         feature("words", "members.word"),
         feature("shapes", "members.shape"),
         feature("first", first["word"]),
@@ -231,10 +286,9 @@ def _describe_spans(tokens: DataFrame, key: Sequence[str], *extra: Column) -> Da
         feature("after", last["word_after_1"]),
         *[feature("first_ending", _ending(first["word"], length)) for length in (2, 3, 4)],
         *[feature("last_ending", _ending(last["word"], length)) for length in (1, 2, 3, 4, 5)],
-    )
-    inner_words = F.transform("members.word", lambda word: feature("word", word))
-    surface = F.ltrim(F.array_join("members.text", ""))
-    return spans.withColumns({"terms": F.concat(terms, inner_words), "surface": surface})
+    ]
+    inner_words = F.transform("members.word", lambda word: encode(feature("word", word)))
+    return F.concat(F.array(*map(encode, terms)), inner_words)
 
 
 def _ending(word: Column | str, length: int = 3) -> Column:

@@ -1,9 +1,11 @@
-"""The best sequence of states for a sequence of scores (Viterbi, 1967), in built-in expressions."""
+"""The best sequence of states for a sequence of scores (Viterbi, 1967), for many at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,26 +13,37 @@ from pyspark.sql import functions as F
 def best_states(scores: Column, transitions: Sequence[Sequence[float]], start: int) -> Column:
     """The state at each step, such that their scores and transitions have the greatest sum.
 
-    ``scores`` holds an array for each step, with a number for each of up to ten states. Going from
-    state a to b adds ``transitions[a][b]``, and minus infinity forbids it. The first step comes
-    from ``start``. Of equally good sequences, that with the higher states first wins.
+    ``scores`` holds an array for each step, with a number for each state. Going from state a to b
+    adds ``transitions[a][b]``, and minus infinity forbids it. The first step comes from ``start``.
+    Of equally good sequences, that with the higher states first wins.
     """
-    states = range(len(transitions))
 
-    def ending(total: Column, path: Column) -> Column:
-        return F.struct(total.alias("total"), path.alias("path"))
-
-    def advance(best: Column, step: Column) -> Column:
-        """The best way to end in each state. A path is a string, with one digit per step."""
-
-        def into(state: int) -> Column:
-            gains = [F.lit(transitions[earlier][state]) + step[state] for earlier in states]
-            paths = [F.concat(best[earlier]["path"], F.lit(str(state))) for earlier in states]
-            return F.greatest(*[ending(best[n]["total"] + gains[n], paths[n]) for n in states])
-
-        return F.array(*map(into, states))
-
-    totals = [0.0 if state == start else float("-inf") for state in states]
-    before = F.array(*[ending(F.lit(total), F.lit("")) for total in totals])
-    path = F.array_max(F.aggregate(scores, before, advance))["path"]
-    return F.regexp_extract_all(path, F.lit("."), 0).cast("array<int>")
+    @F.arrow_udf("array<int>")
+    def states(sequences: pa.Array) -> pa.Array:
+        lengths = sequences.value_lengths().fill_null(0).to_numpy()
+        steps = sequences.flatten().flatten().to_numpy().reshape(-1, len(transitions))
+        offsets = pa.array(np.append(0, lengths.cumsum()), pa.int32())
+        found = decode(steps, lengths, transitions, start)
+        return pa.ListArray.from_arrays(offsets, found, mask=sequences.is_null())
+
+    return states(scores)
+
+
+def decode(
+    scores: np.ndarray, lengths: np.ndarray, transitions: Sequence[Sequence[float]], start: int
+) -> np.ndarray:
+    """:func:`best_states` inside a task, for sequences whose steps follow one another as rows."""
+    moves, longest_first = np.array(transitions), np.argsort(-lengths)
+    firsts = (lengths.cumsum() - lengths)[longest_first]
+    n_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
+    # The most that a step in each state and all later steps can add.
+    ahead = np.array(scores, float)
+    for step in range(len(n_running) - 1, 0, -1):
+        rows = firsts[: n_running[step]] + step
+        ahead[rows - 1] += (moves.T[:, None] + ahead[rows].T[:, :, None]).max(axis=0)
+    states, before = np.empty(len(scores), np.int32), np.full(len(lengths), start)
+    for step, count in enumerate(n_running):
+        rows = firsts[:count] + step
+        totals = moves[before[:count]] + ahead[rows]
+        states[rows] = before = len(moves) - 1 - totals[:, ::-1].argmax(axis=1)
+    return states

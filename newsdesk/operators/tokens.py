@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import TOKEN, spaced_tokens
+from newsdesk.functions.text import TOKEN, spaced_tokens, tokens
 from newsdesk.session import task_count
 
 
@@ -26,3 +26,19 @@ def token_rows(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     end_pos = F.sum(F.length("piece")).over(Window.partitionBy(*key).orderBy("pos")).cast("int")
     ended = pieces.select(*key, "pos", token.alias("token"), end_pos.alias("end_pos"))
     return ended.withColumn("start_pos", F.col("end_pos") - F.length("token"))
+
+
+def token_lists(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The tokens of :func:`token_rows` as one row per text: ``key, tokens, pieces, ends``.
+
+    A piece is a token with the spacing before it. Neighbours can be read off without a window.
+    """
+    headline = F.col("headline")
+    cut = (
+        texts.select(*key, "headline")
+        .repartition(task_count(texts.sparkSession), *key)
+        .select(*key, tokens(headline).alias("tokens"), spaced_tokens(headline).alias("pieces"))
+    )
+    countdowns = F.transform("pieces", lambda piece: F.sequence(F.length(piece), F.lit(1)))
+    ends = F.transform(F.flatten(countdowns), lambda n_left, at: F.when(n_left == 1, at + 1))
+    return cut.withColumn("ends", F.array_compact(ends))
