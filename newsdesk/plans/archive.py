@@ -29,7 +29,7 @@ def load_claims(store: Store, landing: Landing, load: Callable[[Delivery, str],
     ``store.loaded_files`` gets a row for every file with a line, by the path where it ends up.
     """
     for label in landing.claims():
-        if (delivery := Delivery.of(landing.read(label))).n_lines:
+        if (delivery := Delivery.of_files(landing.read(label))).n_lines:
             added = load(delivery, label)
             store.loaded_files.append_once(_counts_per_file(delivery, added.rows), label)
         landing.finish(label)

@@ -39,6 +39,16 @@ class Delivery:
         decoded = materialize(decode_lines(lines))
         return cls._described(decoded, _describe(decoded).first())
 
+    @classmethod
+    def of_files(cls, scanned: DataFrame) -> Delivery:
+        """The lines of landed files as one delivery, dealt out evenly before they are decoded.
+
+        Decoding a line costs far more than shuffling it. The number of files says nothing, since
+        one Parquet row group or compressed file among them can hold nearly all lines.
+        """
+        cores = scanned.sparkSession.sparkContext.defaultParallelism
+        return cls.of(scanned.repartition(cores))
+
     @classmethod
     def per_cycle(cls, lines: DataFrame) -> Iterator[tuple[int, Delivery]]:
         """One delivery for each poll cycle, in ascending order.

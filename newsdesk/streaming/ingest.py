@@ -53,7 +53,7 @@ class Ingest:
         """Follow a stream of landed lines, whose files stay where they are."""
 
         def load(arrived: DataFrame, label: str) -> None:
-            self._load(Delivery.of(as_landed_lines(arrived)), label)
+            self._load(Delivery.of_files(as_landed_lines(arrived)), label)
 
         return runner.start(lines, load, self.checkpoint, every)
 

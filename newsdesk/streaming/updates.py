@@ -72,7 +72,7 @@ def keep_updating(
         return added
 
     def load_streamed(arrived: DataFrame, label: str) -> None:
-        if (delivery := Delivery.of(as_landed_lines(arrived))).n_lines:
+        if (delivery := Delivery.of_files(as_landed_lines(arrived))).n_lines:
             load(delivery, label)
 
     while True:
