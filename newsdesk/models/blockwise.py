@@ -2,8 +2,8 @@
 
 Spark ML brings the whole gradient to the driver in every step. Here the features are cut into
 blocks. Tasks work out their examples' part of the gradient, a shuffle adds those up by block, and
-each block is kept in the shared folder. The driver gets a few inner products per block and step,
-and the coefficients once at the end.
+each block is kept in the shared folder. The driver gets a few inner products per block and step.
+The fitted coefficients stay in the shared folder too, for the tasks that apply them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from newsdesk.models.descent import Position, descend
 from newsdesk.session import work_folder
@@ -57,6 +57,19 @@ class Examples(NamedTuple):
     """How many rows have each of them."""
 
 
+class StoredFit(NamedTuple):
+    """The files in the shared folder that hold the result of a fit."""
+
+    folder: str
+    slots_file: str
+    weights_file: str
+
+    def read(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slots in use, a row of their coefficients per score, and the intercepts."""
+        weights = _read(self.folder, self.weights_file)
+        return _read(self.folder, self.slots_file), weights[:, :-1], weights[:, -1]
+
+
 def fit_blockwise(
     examples: Examples,
     loss: Loss,
@@ -64,14 +77,14 @@ def fit_blockwise(
     penalty: float,
     tolerance: float,
     max_steps: int,
-) -> tuple[np.ndarray, np.ndarray, int]:
+) -> tuple[StoredFit, int]:
     """Fit the column ``label``, starting from ``intercepts`` alone, of which each score has one.
 
-    Returns a row of coefficients per score, the intercepts and the number of steps. As in Spark ML,
-    the descent sees centred and scaled features, and the penalty applies to the plain coefficients.
+    Returns where the result is kept, and the number of steps. As in Spark ML, the descent sees
+    centred and scaled features, and the penalty applies to the plain coefficients.
     """
     spark = examples.rows.sparkSession
-    context, folder = spark.sparkContext, work_folder(spark, "fit")
+    context = spark.sparkContext
     n_tasks = min(examples.n_tasks, context.defaultParallelism)
     chunks = (
         examples.rows.select("slots", "label")
@@ -80,7 +93,7 @@ def fit_blockwise(
         .rdd.persist(StorageLevel.MEMORY_AND_DISK)
     )
     blocks = _Blocks(
-        folder=FileSystem(spark, folder).qualified(folder),
+        folder=_new_folder(spark, "fit"),
         n_blocks=n_tasks,
         n_rows=examples.n_rows,
         scaling=context.broadcast(_scaling(examples.counts, examples.n_rows)),
@@ -88,20 +101,41 @@ def fit_blockwise(
         penalty=penalty,
     )
     files, own_folder = locate(blocks.folder)
-    files.create_dir(own_folder)
     try:
         objective = _Objective(chunks, blocks)
         start = objective.store(partial(blocks.start, intercepts))
         best, n_steps = descend(objective.evaluate, objective.vector(start), tolerance, max_steps)
-        point = np.hstack(objective.numbers.map(partial(blocks.combine, best.shares)).collect())
-        weights = blocks.unscaled(point)
-        return weights[:, :-1], weights[:, -1], n_steps
+        kept = _new_folder(spark, "coefficients")
+        weights = context.parallelize([best.shares], 1).map(blocks.coefficients)
+        (weights_file,) = weights.map(partial(_write, kept)).collect()
+        return StoredFit(kept, _write(kept, examples.slots), weights_file), n_steps
     finally:
         chunks.unpersist()
         blocks.scaling.unpersist()
         files.delete_dir(own_folder)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    folder = work_folder(spark, purpose)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    return files.qualified(folder)
+
+
+def _write(folder: str, values: np.ndarray) -> str:
+    """Every attempt of a task takes a new name, so a failed one spoils nothing."""
+    (files, path), name = locate(folder), uuid.uuid4().hex
+    with files.open_output_stream(f"{path}/{name}") as stream:
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(values), stream)
+    return name
+
+
+def _read(folder: str, name: str) -> np.ndarray:
+    files, path = locate(folder)
+    with files.open_input_file(f"{path}/{name}") as stream:
+        return pa.ipc.read_tensor(stream).to_numpy()
+
+
 def _scaling(counts: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each column's mean and inverse deviation. The last is the intercept's, and stays as it is."""
     means = counts / n_rows
@@ -141,6 +175,9 @@ class _Blocks:
     def combine(self, shares: dict[_Stored, float], block: int) -> np.ndarray:
         return sum(share * self._read(stored[block]) for stored, share in shares.items())
 
+    def coefficients(self, shares: dict[_Stored, float]) -> np.ndarray:
+        return self.unscaled(np.hstack([self.combine(shares, n) for n in range(self.n_blocks)]))
+
     def unscaled(self, point: np.ndarray) -> np.ndarray:
         means, scales = self.scaling.value
         weights = point * scales
@@ -186,16 +223,10 @@ class _Blocks:
         return block, self.write(gradient), loss / self.n_rows, table
 
     def write(self, values: np.ndarray) -> str:
-        """Every attempt of a task takes a new name, so a failed one spoils nothing."""
-        (files, folder), name = locate(self.folder), uuid.uuid4().hex
-        with files.open_output_stream(f"{folder}/{name}") as stream:
-            pa.ipc.write_tensor(pa.Tensor.from_numpy(values), stream)
-        return name
+        return _write(self.folder, values)
 
     def _read(self, name: str) -> np.ndarray:
-        files, folder = locate(self.folder)
-        with files.open_input_file(f"{folder}/{name}") as stream:
-            return pa.ipc.read_tensor(stream).to_numpy()
+        return _read(self.folder, name)
 
     def _cut(self, values: np.ndarray) -> list[np.ndarray]:
         return np.split(values, np.arange(1, self.n_blocks) * values.shape[-1] // self.n_blocks, -1)

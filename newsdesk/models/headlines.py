@@ -10,6 +10,7 @@ from newsdesk.functions.entities import entity_keys
 from newsdesk.functions.text import words
 from newsdesk.functions.times import calendar_day, hour_of_day
 from newsdesk.models.linear import Fitting, feature, fit_classifier, fit_regressor
+from newsdesk.models.scoring import classify
 from newsdesk.operators.outlets import join_outlets
 
 LIKES_FITTING = Fitting(penalty=10.0)
@@ -39,7 +40,7 @@ def fit_country_model(
 
 def predict_country(model: PipelineModel, headlines: DataFrame, outlets: DataFrame) -> DataFrame:
     """``id, country, predicted_country``; ``country`` is null for an unlisted account."""
-    scored = model.transform(headlines.withColumn("terms", _content_terms()))
+    scored = classify(model, headlines.withColumn("terms", _content_terms()))
     located = join_outlets(scored, outlets, "country", how="left")
     return located.select("id", "country", F.col("predicted").alias("predicted_country"))
 
@@ -50,7 +51,7 @@ def place_unlisted(model: PipelineModel, headlines: DataFrame, outlets: DataFram
     ``share`` is the part of its ``n_headlines`` that agree; a low one calls for a human look.
     """
     unlisted = headlines.join(outlets.select("account"), "account", "left_anti")
-    scored = model.transform(unlisted.withColumn("terms", _content_terms()))
+    scored = classify(model, unlisted.withColumn("terms", _content_terms()))
     votes = scored.groupBy("account", "predicted").agg(F.count("*").alias("n"))
     return votes.groupBy("account").agg(
         F.min_by("predicted", F.struct(-F.col("n"), "predicted")).alias("country"),

@@ -1,7 +1,7 @@
 """Linear models over sets of string features.
 
 Training rows have ``terms``, an array of strings, and ``target``. A fitted model takes ``terms``
-and adds ``predicted``; it is a plain Spark ML model that can be saved and loaded.
+and adds ``predicted``; it is a Spark ML model that can be saved and loaded.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.linalg import DenseMatrix, DenseVector
@@ -23,7 +24,14 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.models.blockwise import Examples, Loss, fit_blockwise, log_loss, squared_loss
+from newsdesk.models.blockwise import (
+    Examples,
+    Loss,
+    StoredFit,
+    fit_blockwise,
+    log_loss,
+    squared_loss,
+)
 from newsdesk.operators.staging import evaluate_once, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -56,7 +64,7 @@ def feature(name: str, *values: Column | str) -> Column:
 def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a logistic regression to a string target. Without examples it predicts null."""
 
-    def fit(training: _Training) -> list[Transformer]:
+    def fit(training: _Training) -> PipelineModel:
         rows = training.examples.rows
         indexer = StringIndexer(inputCol="target", outputCol="label").fit(rows)
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -67,13 +75,13 @@ def fit_classifier(examples: DataFrame, fitting: Fitting) -> PipelineModel:
         labelled = indexer.transform(rows).withMetadata("label", classes)
         # A single class takes no steps, however many terms there are.
         if training.is_narrow(n_classes) or len(indexer.labels) == 1:
-            return [training.on_driver(labelled, LogisticRegression(family="multinomial")), namer]
+            regression = training.on_driver(labelled, LogisticRegression(family="multinomial"))
+            return training.features.followed_by(regression, namer)
         priors = np.log1p([n for _, n in sorted(labelled.groupBy("label").count().collect())])
         start = np.pad(priors - priors.mean(), (0, n_classes - len(priors)))
-        weights, intercepts = training.in_blocks(labelled, log_loss, start)
-        matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
-        centred = DenseVector(intercepts - intercepts.mean())
-        return [_model(LogisticRegressionModel, matrix, centred, n_classes, True), namer]
+        fitted = training.in_blocks(labelled, log_loss, start)
+        stored = StoredCoefficients(fitting.n_slots, indexer.labels, fitted)
+        return StoredClassifier(training.features, stored, namer)
 
     return _fit(examples, fitting, fit, untrained="CAST(NULL AS STRING)")
 
@@ -88,6 +96,39 @@ class Coefficients(NamedTuple):
     intercepts: np.ndarray
 
 
+class StoredCoefficients(NamedTuple):
+    """A small stand-in for :class:`Coefficients`, by which any task can read them."""
+
+    n_slots: int
+    targets: list[str]
+    fitted: StoredFit
+
+    def read(self) -> Coefficients:
+        slots, weights, intercepts = self.fitted.read()
+        centred = intercepts - intercepts.mean()
+        return Coefficients(self.n_slots, slots, self.targets, weights, centred)
+
+
+class StoredClassifier(PipelineModel):
+    """A wide classifier, whose coefficients lie in the shared folder for tasks to score with.
+
+    The driver reads them only when Spark ML needs the ``stages``, as ``save`` and ``transform`` do.
+    """
+
+    def __init__(self, features: _Features, stored: StoredCoefficients, namer: Transformer) -> None:
+        Model.__init__(self)
+        self._features, self.stored, self._namer = features, stored, namer
+
+    @cached_property
+    def stages(self) -> list[Transformer]:
+        fitted = self.stored.read()
+        weights = self._features.in_order(fitted.slots, fitted.weights)
+        matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+        intercepts = DenseVector(fitted.intercepts)
+        regression = _model(LogisticRegressionModel, matrix, intercepts, len(intercepts), True)
+        return self._features.followed_by(regression, self._namer).stages
+
+
 def coefficients_of(classifier: PipelineModel) -> Coefficients:
     """Take apart a fitted or loaded classifier. One that had no examples has no targets."""
     if not isinstance(classifier.stages[-1], IndexToString):
@@ -105,29 +146,48 @@ def coefficients_of(classifier: PipelineModel) -> Coefficients:
 def fit_regressor(examples: DataFrame, fitting: Fitting) -> PipelineModel:
     """Fit a ridge regression to a numeric target. Without examples it predicts zero."""
 
-    def fit(training: _Training) -> list[Transformer]:
+    def fit(training: _Training) -> PipelineModel:
         rows, target = training.examples.rows, F.col("target").cast("double")
         if not training.is_narrow(1):
             mean, deviation = rows.agg(F.mean(target), F.stddev(target)).first()
             # A constant target takes no steps, however many terms there are.
             if deviation:
                 labelled = rows.withColumn("label", (target - mean) / deviation)
-                start = np.zeros(1)
-                (weights,), (shift,) = training.in_blocks(labelled, squared_loss, start, deviation)
+                stored = training.in_blocks(labelled, squared_loss, np.zeros(1), deviation)
+                slots, by_slot, (shift,) = stored.read()
+                (weights,) = training.features.in_order(slots, by_slot)
                 fitted = DenseVector(weights * deviation), float(mean + shift * deviation)
-                return [_model(LinearRegressionModel, *fitted).setPredictionCol("predicted")]
+                regression = _model(LinearRegressionModel, *fitted).setPredictionCol("predicted")
+                return training.features.followed_by(regression)
         regression = LinearRegression(labelCol="target", predictionCol="predicted", solver="l-bfgs")
-        return [training.on_driver(rows, regression)]
+        return training.features.followed_by(training.on_driver(rows, regression))
 
     return _fit(examples, fitting, fit, untrained="CAST(0 AS DOUBLE)")
 
 
+@dataclass(frozen=True)
+class _Features:
+    """The Spark ML stages that turn terms into a vector."""
+
+    hasher: Transformer
+    vectorizer: Transformer
+
+    def followed_by(self, *stages: Transformer) -> PipelineModel:
+        return PipelineModel([self.hasher, self.vectorizer, *stages])
+
+    def in_order(self, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Arrange the columns of ``weights``, one for each of ``slots``, as the vector has them."""
+        places = np.zeros(slots.max(initial=0) + 1, np.int32)
+        places[slots] = np.arange(len(slots))
+        return weights[:, places[_slots_of(self.vectorizer)]]
+
+
 @dataclass(frozen=True)
 class _Training:
-    """Hashed examples, and the two ways to fit coefficients for the ``vectorizer``'s features."""
+    """Hashed examples, and the two ways to fit coefficients for their ``features``."""
 
     examples: Examples
-    vectorizer: Transformer
+    features: _Features
     fitting: Fitting
 
     def is_narrow(self, n_scores: int) -> bool:
@@ -136,7 +196,7 @@ class _Training:
     def on_driver(self, rows: DataFrame, regression: Estimator) -> Transformer:
         """Spark ML's own fit: tasks find the gradient, and the driver gets it in every step."""
         named = rows.withColumn("slots", F.col("slots").cast("array<string>"))
-        vectors = materialize(self.vectorizer.transform(named).drop("slots"))
+        vectors = materialize(self.features.vectorizer.transform(named).drop("slots"))
         model = regression.setParams(
             regParam=self.fitting.penalty / self.examples.n_rows,
             standardization=False,
@@ -148,16 +208,14 @@ class _Training:
 
     def in_blocks(
         self, rows: DataFrame, loss: Loss, start: np.ndarray, unit: float = 1.0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> StoredFit:
         """Where labels were divided by a ``unit``, Spark ML divides the penalty too."""
         examples, fitting = self.examples._replace(rows=rows), self.fitting
-        weights, intercepts, n_steps = fit_blockwise(
+        fitted, n_steps = fit_blockwise(
             examples, loss, start, fitting.penalty / unit, fitting.tolerance, fitting.max_steps
         )
         self._check_steps(n_steps)
-        places = np.zeros(fitting.n_slots, np.int32)
-        places[examples.slots] = np.arange(len(examples.slots))
-        return weights[:, places[_slots_of(self.vectorizer)]], intercepts
+        return fitted
 
     def _check_steps(self, n_steps: int) -> None:
         if n_steps >= self.fitting.max_steps:
@@ -167,7 +225,7 @@ class _Training:
 def _fit(
     examples: DataFrame,
     fitting: Fitting,
-    fit: Callable[[_Training], list[Transformer]],
+    fit: Callable[[_Training], PipelineModel],
     untrained: str,
 ) -> PipelineModel:
     slot = f"pmod(xxhash64(term), {fitting.n_slots})"
@@ -189,7 +247,7 @@ def _fit(
     counted = used.toArrow().sort_by([("count", "descending"), ("slot", "ascending")])
     n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
     hashed = Examples(rows, n_rows, n_tasks, *[column.to_numpy() for column in counted.columns])
-    return PipelineModel([hasher, vectorizer, *fit(_Training(hashed, vectorizer, fitting))])
+    return fit(_Training(hashed, _Features(hasher, vectorizer), fitting))
 
 
 def _slots_of(vectorizer: Transformer) -> np.ndarray:

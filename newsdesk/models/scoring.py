@@ -9,19 +9,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.models.linear import coefficients_of
+from newsdesk.models.linear import (
+    Coefficients,
+    StoredClassifier,
+    StoredCoefficients,
+    coefficients_of,
+)
+
+_Table = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted`` to rows with ``terms``. Stored coefficients are read by tasks alone."""
+    if not isinstance(model, StoredClassifier):
+        return model.transform(rows)
+    hashes = F.transform("terms", lambda term: F.xxhash64(term))
+    return rows.withColumn("predicted", Scorer.of(rows.sparkSession, model).best_target(hashes))
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Spark hashes the terms, and tasks add up the broadcast coefficients of their slots."""
+    """Spark hashes the terms, and tasks add up the coefficients of their slots."""
 
     targets: list[str]
     n_slots: int
-    table: Broadcast
+    table: Broadcast | _StoredTable
     """Each slot's column, a row of coefficients per target, and the intercepts."""
 
     @classmethod
@@ -29,19 +44,12 @@ class Scorer:
         cls, spark: SparkSession, model: PipelineModel, targets: Sequence[str] | None = None
     ) -> Scorer:
         """A scorer for the model's own targets, or for given ones."""
+        if isinstance(model, StoredClassifier):
+            targets = list(model.stored.targets if targets is None else targets)
+            return cls(targets, model.stored.n_slots, _StoredTable(model.stored, targets))
         fitted = coefficients_of(model)
         targets = list(fitted.targets if targets is None else targets)
-        # Column 0 holds zeros, for the slots that no example had.
-        places = np.zeros(fitted.n_slots, np.int32)
-        places[fitted.slots] = np.arange(len(fitted.slots)) + 1
-        weights = np.zeros((len(targets), len(fitted.slots) + 1))
-        intercepts = np.full(len(targets), -np.inf)
-        for target, own, intercept in zip(fitted.targets, fitted.weights, fitted.intercepts):
-            if target in targets:
-                weights[targets.index(target), 1:] = own
-                # A model that knows only one target gives it an infinite intercept.
-                intercepts[targets.index(target)] = np.nan_to_num(intercept, posinf=0)
-        table = spark.sparkContext.broadcast((places, weights, intercepts))
+        table = spark.sparkContext.broadcast(_table(fitted, targets))
         return cls(targets, fitted.n_slots, table)
 
     def scores(self, hashes: pa.Array) -> np.ndarray:
@@ -66,3 +74,31 @@ class Scorer:
             return pa.array(self.targets).take(self.scores(lists).argmax(axis=1))
 
         return best(hashes) if self.targets else F.lit(None).cast("string")
+
+
+@dataclass
+class _StoredTable:
+    """A scorer's table that a task reads from the shared folder when it first needs it."""
+
+    stored: StoredCoefficients
+    targets: list[str]
+    loaded: _Table | None = None
+
+    @property
+    def value(self) -> _Table:
+        self.loaded = self.loaded or _table(self.stored.read(), self.targets)
+        return self.loaded
+
+
+def _table(fitted: Coefficients, targets: list[str]) -> _Table:
+    # Column 0 holds zeros, for the slots that no example had.
+    places = np.zeros(fitted.n_slots, np.int32)
+    places[fitted.slots] = np.arange(len(fitted.slots)) + 1
+    weights = np.zeros((len(targets), len(fitted.slots) + 1))
+    intercepts = np.full(len(targets), -np.inf)
+    for target, own, intercept in zip(fitted.targets, fitted.weights, fitted.intercepts):
+        if target in targets:
+            weights[targets.index(target), 1:] = own
+            # A model that knows only one target gives it an infinite intercept.
+            intercepts[targets.index(target)] = np.nan_to_num(intercept, posinf=0)
+    return places, weights, intercepts

@@ -1,17 +1,22 @@
 """Models with many terms. The words, headlines and names that are built here are made up."""
 
+import os
+import pickle
 from dataclasses import replace
 from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from newsdesk.models import linear, queries
-from newsdesk.models.headlines import fit_country_model, place_unlisted
+from newsdesk.models.blockwise import StoredFit
+from newsdesk.models.headlines import fit_country_model, place_unlisted, predict_country
 from newsdesk.models.linear import Fitting, fit_classifier, fit_regressor
+from newsdesk.models.scoring import classify
 from newsdesk.schemas import HEADLINES, OUTLETS
 from tests.awkward import write_dataset
 from tests.rows import NAMES, at, frame, headline, marked_examples, outlet, tuples
@@ -89,6 +94,42 @@ def test_countries_are_told_by_many_words_without_collecting_gradients(
     assert tuples(guesses) == [(n, f"land{n}", f"land{n}") for n in range(8)]
 
 
+@pytest.fixture
+def no_coefficients_on_the_driver(monkeypatch):
+    collect, read, driver = RDD.collect, StoredFit.read, os.getpid()
+
+    def checked(rdd):
+        found = collect(rdd)
+        assert len(pickle.dumps(found)) < 20_000
+        return found
+
+    def read_in_a_task(fitted):
+        if os.getpid() == driver:
+            pytest.fail("read on the driver")
+        return read(fitted)
+
+    monkeypatch.setattr(RDD, "collect", checked)
+    monkeypatch.setattr(StoredFit, "read", read_in_a_task)
+
+
+def test_countries_are_predicted_without_collecting_the_coefficients(
+    wordy, no_coefficients_on_the_driver
+):
+    guesses = predict_country(fit_country_model(*wordy), *wordy)
+    listed = [(n, country, country) for n, country in enumerate(["noord", "zuid"] * 1000)]
+    assert sorted(guesses.collect()) == [(-2, None, "noord"), (-1, None, "zuid"), *listed]
+
+
+def test_stored_coefficients_predict_what_the_spark_ml_stages_do(spark):
+    rows = examples(spark, lambda n: n.cast("string"))
+    model = fit_classifier(rows, Fitting(penalty=3.0, max_steps=3, max_driver_coefficients=0))
+    odd = [(-1, [], ""), (-2, ["unseen"], ""), (-3, ["4:1", "4:2", "4:2", "2:1"], "")]
+    rows = rows.union(spark.createDataFrame(odd, rows.schema))
+    found = tuples(classify(model, rows), "id", "predicted")
+    assert found == tuples(model.transform(rows), "id", "predicted")
+    assert {predicted for _, predicted in found} == {"0", "1", "2", "3"}
+
+
 @pytest.fixture(scope="module")
 def wordy_marks_dir(spark, tmp_path_factory):
     """Marked names, and texts without any whose 9,000 words all differ."""
