@@ -170,7 +170,19 @@ class _Features:
     """The Spark ML stages that turn terms into a vector."""
 
     hasher: Transformer
-    vectorizer: Transformer
+    used: DataFrame
+    """Each ``slot`` that some example has."""
+    n_slots: int
+
+    @cached_property
+    def vectorizer(self) -> Transformer:
+        """This only closes the gaps between the slots in use, so a small model is quick to fit.
+
+        It brings them all to the driver as strings, and so is made only when Spark ML needs it.
+        """
+        return CountVectorizer(
+            inputCol="slots", outputCol="features", vocabSize=self.n_slots, binary=True
+        ).fit(self.used.select(F.array(F.col("slot").cast("string")).alias("slots")))
 
     def followed_by(self, *stages: Transformer) -> PipelineModel:
         return PipelineModel([self.hasher, self.vectorizer, *stages])
@@ -239,15 +251,11 @@ def _fit(
         log.warning("there are no examples to learn from; the model predicts a constant")
         return PipelineModel([_adding(f"{untrained} AS predicted")])
     used = materialize(rows.select(F.explode("slots").alias("slot")).groupBy("slot").count())
-    # This only closes the gaps between the slots in use, so that a small model is quick to fit.
-    vectorizer = CountVectorizer(
-        inputCol="slots", outputCol="features", vocabSize=fitting.n_slots, binary=True
-    ).fit(used.select(F.array(F.col("slot").cast("string")).alias("slots")))
     # Side by side, the coefficients of frequent slots stay in the processor's cache.
     counted = used.toArrow().sort_by([("count", "descending"), ("slot", "ascending")])
     n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
     hashed = Examples(rows, n_rows, n_tasks, *[column.to_numpy() for column in counted.columns])
-    return fit(_Training(hashed, _Features(hasher, vectorizer), fitting))
+    return fit(_Training(hashed, _Features(hasher, used, fitting.n_slots), fitting))
 
 
 def _slots_of(vectorizer: Transformer) -> np.ndarray:

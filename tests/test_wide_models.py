@@ -10,6 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from newsdesk.models import linear, queries
@@ -170,3 +171,17 @@ def test_taggers_are_compared_without_collecting_large_gradients(
     scores = queries.compare_taggers(spark, wordy_marks_dir).where("label = 'GPE'")
     f1 = dict(tuples(scores, "tagger", "f1_score"))
     assert 0 < f1["gazetteer"] < 0.5 and f1["learned"] > 0.95
+
+
+def test_taggers_are_compared_without_collecting_a_large_vocabulary(
+    spark, wordy_marks_dir, monkeypatch
+):
+    fit = CountVectorizer.fit
+
+    def checked(vectorizer, slots):
+        assert slots.count() < 10_000
+        return fit(vectorizer, slots)
+
+    monkeypatch.setattr(CountVectorizer, "fit", checked)
+    scores = queries.compare_taggers(spark, wordy_marks_dir)
+    assert scores.where("tagger = 'learned' AND label = 'GPE'").first().f1_score > 0.95
