@@ -185,3 +185,15 @@ def test_taggers_are_compared_without_collecting_a_large_vocabulary(
     monkeypatch.setattr(CountVectorizer, "fit", checked)
     scores = queries.compare_taggers(spark, wordy_marks_dir)
     assert scores.where("tagger = 'learned' AND label = 'GPE'").first().f1_score > 0.95
+
+
+def test_a_tagger_is_learned_and_applied_without_collecting_the_coefficients(
+    spark, wordy_marks_dir, no_coefficients_on_the_driver
+):
+    found = queries.train_entity_tagger(spark, wordy_marks_dir)
+    assert sorted(found.select("example_id", F.inline("spans")).collect()) == sorted(
+        (row["example_id"], span["start_pos"], span["end_pos"], span["label"])
+        for row in marked_examples(400)
+        if row["held_out"]
+        for span in row["spans"]
+    )
