@@ -3,13 +3,14 @@
 Spark ML brings the whole gradient to the driver in every step. Here the features are cut into
 blocks. Tasks work out their examples' part of the gradient, a shuffle adds those up by block, and
 each block is kept in the shared folder. The driver gets a few inner products per block and step.
-The fitted coefficients stay in the shared folder too, for the tasks that apply them.
+The slots in use and the fitted coefficients stay in the shared folder too, where tasks read them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from newsdesk.models.descent import Position, descend
@@ -51,10 +52,9 @@ class Examples(NamedTuple):
     """``slots``, the distinct numbers of a row's features, and what is to be predicted."""
     n_rows: int
     n_tasks: int
-    slots: np.ndarray
-    """The slots in use, in the order of the coefficients."""
-    counts: np.ndarray
-    """How many rows have each of them."""
+    used: DataFrame
+    """Each ``slot`` in use, and the ``count`` of rows that have it."""
+    n_used: int
 
 
 class StoredFit(NamedTuple):
@@ -86,33 +86,32 @@ def fit_blockwise(
     spark = examples.rows.sparkSession
     context = spark.sparkContext
     n_tasks = min(examples.n_tasks, context.defaultParallelism)
-    chunks = (
-        examples.rows.select("slots", "label")
-        .mapInArrow(partial(_pack, examples.slots), "columns binary, sizes binary, labels binary")
-        .repartition(n_tasks)
-        .rdd.persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    blocks = _Blocks(
-        folder=_new_folder(spark, "fit"),
-        n_blocks=n_tasks,
-        n_rows=examples.n_rows,
-        scaling=context.broadcast(_scaling(examples.counts, examples.n_rows)),
-        loss=loss,
-        penalty=penalty,
-    )
-    files, own_folder = locate(blocks.folder)
-    try:
+    kept, scratch = _new_folder(spark, "coefficients"), _new_folder(spark, "fit")
+    files, own_folder = locate(scratch)
+    with ExitStack() as cleanup:
+        cleanup.callback(files.delete_dir, own_folder)
+        lay_out = partial(_lay_out, kept, scratch, n_tasks, examples.n_rows)
+        # Hashing bounds these rows: there is one per column of the model, which every task holds.
+        ((slots_file, scaling),) = (
+            examples.used.repartition(1)
+            .mapInArrow(lay_out, "slots string, scaling array<string>")
+            .collect()
+        )
+        pack = partial(_pack, kept, slots_file)
+        chunks = (
+            examples.rows.select("slots", "label")
+            .mapInArrow(pack, "columns binary, sizes binary, labels binary")
+            .repartition(n_tasks)
+            .rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        cleanup.callback(chunks.unpersist)
+        blocks = _Blocks(scratch, n_tasks, examples.n_rows, tuple(scaling), loss, penalty)
         objective = _Objective(chunks, blocks)
         start = objective.store(partial(blocks.start, intercepts))
         best, n_steps = descend(objective.evaluate, objective.vector(start), tolerance, max_steps)
-        kept = _new_folder(spark, "coefficients")
         weights = context.parallelize([best.shares], 1).map(blocks.coefficients)
         (weights_file,) = weights.map(partial(_write, kept)).collect()
-        return StoredFit(kept, _write(kept, examples.slots), weights_file), n_steps
-    finally:
-        chunks.unpersist()
-        blocks.scaling.unpersist()
-        files.delete_dir(own_folder)
+        return StoredFit(kept, slots_file, weights_file), n_steps
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
@@ -136,6 +135,23 @@ def _read(folder: str, name: str) -> np.ndarray:
         return pa.ipc.read_tensor(stream).to_numpy()
 
 
+def _cut(values: np.ndarray, n_blocks: int) -> list[np.ndarray]:
+    return np.split(values, np.arange(1, n_blocks) * values.shape[-1] // n_blocks, -1)
+
+
+def _lay_out(
+    kept: str, scratch: str, n_blocks: int, n_rows: int, used: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Store the slots in the order of the coefficients, and their scaling by block."""
+    # Side by side, the coefficients of frequent slots stay in the processor's cache.
+    counted = pa.Table.from_batches(used).sort_by([("count", "descending"), ("slot", "ascending")])
+    means, scales = _scaling(counted["count"].to_numpy(), n_rows)
+    parts = zip(_cut(means, n_blocks), _cut(scales, n_blocks))
+    scaling = [_write(scratch, np.stack(part)) for part in parts]
+    slots_file = _write(kept, counted["slot"].to_numpy())
+    yield pa.record_batch([[slots_file], [scaling]], ["slots", "scaling"])
+
+
 def _scaling(counts: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each column's mean and inverse deviation. The last is the intercept's, and stays as it is."""
     means = counts / n_rows
@@ -144,8 +160,11 @@ def _scaling(counts: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(means, 0), np.append(scales, 1)
 
 
-def _pack(slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    folder: str, slots_file: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per batch of examples. Each example also gets the intercept's column."""
+    slots = _read(folder, slots_file)
     places = np.zeros(slots.max(initial=0) + 1, np.int32)
     places[slots] = np.arange(len(slots))
     for batch in filter(len, batches):
@@ -162,12 +181,13 @@ class _Blocks:
     folder: str
     n_blocks: int
     n_rows: int
-    scaling: Broadcast
+    scaling: _Stored
+    """A row of means and one of inverse deviations."""
     loss: Loss
     penalty: float
 
     def start(self, intercepts: np.ndarray, block: int) -> np.ndarray:
-        values = np.zeros((len(intercepts), len(self._cut(self.scaling.value[0])[block])))
+        values = np.zeros((len(intercepts), self._read(self.scaling[block]).shape[1]))
         if block == self.n_blocks - 1:
             values[:, -1] = intercepts
         return values
@@ -179,7 +199,7 @@ class _Blocks:
         return self.unscaled(np.hstack([self.combine(shares, n) for n in range(self.n_blocks)]))
 
     def unscaled(self, point: np.ndarray) -> np.ndarray:
-        means, scales = self.scaling.value
+        means, scales = np.hstack([*map(self._read, self.scaling)])
         weights = point * scales
         weights[:, -1] -= np.einsum("ij,j->i", weights, means)
         return weights
@@ -197,7 +217,7 @@ class _Blocks:
             total += loss
             for row, slope in zip(sums, slopes):
                 np.add.at(row, columns, slope.repeat(sizes))
-        for block, part in enumerate(self._cut(sums)):
+        for block, part in enumerate(_cut(sums, self.n_blocks)):
             yield block, (0.0 if block else total, part, sums[:, -1])
 
     def finish(self, point: _Stored, others: list[_Stored], summed: tuple[int, tuple]) -> tuple:
@@ -206,7 +226,7 @@ class _Blocks:
         Those are of ``others``, the point and the gradient with each of the last two.
         """
         block, (loss, sums, intercept_sums) = summed
-        means, scales = (self._cut(values)[block] for values in self.scaling.value)
+        means, scales = self._read(self.scaling[block])
         own = self._read(point[block])
         weights = own * scales
         if block == self.n_blocks - 1:
@@ -228,9 +248,6 @@ class _Blocks:
     def _read(self, name: str) -> np.ndarray:
         return _read(self.folder, name)
 
-    def _cut(self, values: np.ndarray) -> list[np.ndarray]:
-        return np.split(values, np.arange(1, self.n_blocks) * values.shape[-1] // self.n_blocks, -1)
-
 
 @dataclass(frozen=True)
 class _Vector:

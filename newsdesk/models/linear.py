@@ -203,7 +203,7 @@ class _Training:
     fitting: Fitting
 
     def is_narrow(self, n_scores: int) -> bool:
-        return n_scores * len(self.examples.slots) <= self.fitting.max_driver_coefficients
+        return n_scores * self.examples.n_used <= self.fitting.max_driver_coefficients
 
     def on_driver(self, rows: DataFrame, regression: Estimator) -> Transformer:
         """Spark ML's own fit: tasks find the gradient, and the driver gets it in every step."""
@@ -251,10 +251,8 @@ def _fit(
         log.warning("there are no examples to learn from; the model predicts a constant")
         return PipelineModel([_adding(f"{untrained} AS predicted")])
     used = materialize(rows.select(F.explode("slots").alias("slot")).groupBy("slot").count())
-    # Side by side, the coefficients of frequent slots stay in the processor's cache.
-    counted = used.toArrow().sort_by([("count", "descending"), ("slot", "ascending")])
     n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
-    hashed = Examples(rows, n_rows, n_tasks, *[column.to_numpy() for column in counted.columns])
+    hashed = Examples(rows, n_rows, n_tasks, used, used.count())
     return fit(_Training(hashed, _Features(hasher, used, fitting.n_slots), fitting))
 
 

@@ -197,3 +197,40 @@ def test_a_tagger_is_learned_and_applied_without_collecting_the_coefficients(
         if row["held_out"]
         for span in row["spans"]
     )
+
+
+@pytest.fixture
+def only_small_tables_on_the_driver(spark, monkeypatch):
+    def checked(fetch):
+        def fetch_few(rows):
+            found = fetch(rows)
+            assert len(found) < 1000
+            return found
+
+        return fetch_few
+
+    kind = type(spark.range(0))
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(kind, name, checked(getattr(kind, name)))
+
+
+def test_a_tagger_is_learned_without_collecting_the_slots_in_use(
+    spark, wordy_marks_dir, only_small_tables_on_the_driver, no_coefficients_on_the_driver
+):
+    found = queries.train_entity_tagger(spark, wordy_marks_dir)
+    assert sorted(found.select("example_id", F.inline("spans")).collect()) == sorted(
+        (row["example_id"], span["start_pos"], span["end_pos"], span["label"])
+        for row in marked_examples(400)
+        if row["held_out"]
+        for span in row["spans"]
+    )
+
+
+def test_a_fit_may_have_more_blocks_than_slots(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MIN_ROWS_PER_TASK", 150)
+    rows = examples(spark, lambda n: n.cast("string"))
+    rows = rows.withColumn("terms", F.array_intersect("terms", F.lit(["2:0"])))
+    fitting = Fitting(penalty=3.0, max_steps=3)
+    in_blocks = fit_classifier(rows, replace(fitting, max_driver_coefficients=0))
+    expected = outputs(fit_classifier(rows, fitting), rows, "rawPrediction")
+    assert outputs(in_blocks, rows, "rawPrediction") == pytest.approx(expected, abs=1e-7)
