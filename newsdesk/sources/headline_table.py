@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_right
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from newsdesk.functions.times import calendar_day, day_bounds
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.lookup import Lookup
 from newsdesk.schemas import HEADLINES, TableSpec
-from newsdesk.sources.table import Snapshot, Table, batch_name
+from newsdesk.sources.table import ConcurrentWrite, Snapshot, Table, batch_name
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
 # So many ids can be looked up by value before most Bloom filters would let one of them through.
@@ -100,9 +101,22 @@ class HeadlineTable(Table):
         """Also bring the rollup up to date, so that it never lacks more than one segment."""
         return Summary(self, super()._start_segment(full)).source
 
-    def _stage_compacted(self, snapshot: Snapshot) -> str:
+    def _compact(self, snapshot: Snapshot) -> None:
+        """The rows stay the same, so the old summary's totals become the new version's summary."""
+        label, version = snapshot.labels[-1], Snapshot(snapshot.version + 1)
+        batch, rollup = batch_name(version.next_folder(label)), self.rollup(version.version)
+        totals = Summary(self, snapshot).per_day_and_account()
+        carried = rollup.stage(totals.withColumn("source_batch", F.lit(batch)))
+        staged = self._stage_compacted(snapshot, rollup.read_staged(carried))
+        self._publish_version(staged, label, snapshot)
+        # The summary goes last: if it is missing, whoever opens it first builds it from the rows.
+        with suppress(ConcurrentWrite):
+            rollup.publish(carried, "1", based_on=Snapshot())
+
+    def _stage_compacted(self, snapshot: Snapshot, summary: DataFrame) -> str:
         """Write one file per day, or several full ones, and check it against the summary."""
-        totals, staged = Summary(self, snapshot).per_day_and_account(), self._new_staging_folder()
+        totals = summary.select("day", "account", "n_headlines", "latest")
+        staged = self._new_staging_folder()
         n_files = F.ceil(F.sum("n_headlines") / ROWS_PER_COMPACTED_FILE).alias("n_files")
         days = Lookup.of(totals.groupBy("day").agg(n_files))
         (
@@ -149,7 +163,10 @@ class Summary(Table):
 
     def per_day_and_account(self) -> DataFrame:
         return self._rows.groupBy("day", "account").agg(
-            F.sum("n_headlines").alias("n_headlines"), F.max("latest").alias("latest")
+            F.sum("n_headlines").alias("n_headlines"),
+            F.max("latest").alias("latest"),
+            F.min("min_id").alias("min_id"),
+            F.max("max_id").alias("max_id"),
         )
 
     def ids_near(self, ranges: Sequence[Sequence[int]]) -> DataFrame:

@@ -13,7 +13,7 @@ from newsdesk.reports import queries
 from newsdesk.schemas import HEADLINES, LANDED_POSTS, OUTLETS
 from newsdesk.sources import table
 from newsdesk.sources.files import FileSystem
-from newsdesk.sources.headline_table import HeadlineTable
+from newsdesk.sources.headline_table import HeadlineTable, Summary
 from newsdesk.sources.table import Table
 from tests.rows import at, frame, headline, line, outlet, payload, rows_scanned, tuples
 
@@ -124,3 +124,44 @@ def test_a_compaction_that_lost_a_row_is_not_published(spark, headlines, monkeyp
     with pytest.raises(ConstraintViolation, match="krant on 2024-04-08"):
         headlines.compact()
     assert headlines.snapshot() == before
+
+
+def test_compacting_leaves_the_summary_that_reading_the_rows_would_give(spark, tmp_path, headlines):
+    odd = [headline(7), headline(7), headline(None), headline(61, None), headline(62, date=None)]
+    headlines.append(frame(spark, HEADLINES, odd), "odd")
+    headlines.compact()
+    copy = HeadlineTable(spark, str(tmp_path / "copy"))
+    copy.replace(headlines.read(), "odd")
+    copy.summary()
+    assert tuples(headlines.rollup(1).read()) == tuples(copy.rollup(1).read())
+
+    headlines.append(frame(spark, HEADLINES, [headline(901, "oud", at(days=9))]))
+    summary = headlines.summary()
+    assert headlines.rollup(1).labels() == ["1", "2"]
+    assert tuples(summary.marks()) == [(None, at()), ("krant", at(days=4)), ("oud", at(days=9))]
+    assert tuples(summary.ids_among([7, 45, 60, 901])) == [(7,), (7,), (7,), (45,), (901,)]
+
+
+def test_the_marks_of_a_compacted_store_need_no_pass_over_its_rows(spark, headlines, monkeypatch):
+    headlines.append(frame(spark, HEADLINES, [headline(100)]))
+    headlines.compact()
+    monkeypatch.setattr(Summary, "_roll_up", lambda *_: pytest.fail("the rows were read again"))
+    assert tuples(headlines.summary().marks()) == [("krant", at(days=4)), ("oud", at(days=-7))]
+
+
+def test_a_compaction_that_was_cut_short_leaves_no_summary_for_other_rows(
+    spark, headlines, monkeypatch
+):
+    headlines.append(frame(spark, HEADLINES, [headline(100)]), "more")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(headlines, "_publish_version", lambda *_: 1 / 0)
+        headlines.compact()
+    headlines.replace(headlines.read().where("id < 10"), "more")
+    assert tuples(headlines.summary().marks()) == [("krant", at())]
+
+
+def test_a_summary_opened_while_a_compaction_ends_counts_each_row_once(spark, headlines):
+    headlines.append(frame(spark, HEADLINES, [headline(100)]))
+    headlines.observers.append(headlines.summary)
+    headlines.compact()
+    assert sum(n for (n,) in tuples(headlines.summary().per_day_and_account(), "n_headlines")) == 52
