Tag and rewrite the store in one shuffle, for retag_stored_headlines

Symptom: Retagging 0.03 GB of headlines wrote and read 278 MB of shuffle.
Evidence: Whole rows moved twice, by id with their matches (119 MB) and by day for the write (98 MB); comparing old and new lists took 60 MB.
Fix: Deal the rows once into even ranges of day and id, then tag and write them in place. First tokens are joined by hash, so that the combined task needs no more memory. Null or repeated ids, a gazetteer too large to broadcast and other taggers keep the former plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 588 s, shuffle 2.77 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.81 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1787 -> 1588 s, shuffle 16.70 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 4.39 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 235 -> 386 MB; with hot keys, at 1 GB of input CPU 643 -> 648 s, shuffle 2.77 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.81 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -36,8 +36,14 @@ class Gazetteer:
     phrases: DataFrame
     """``phrase, n_tokens, label, lemma``, where a phrase is a name's tokens joined by spaces."""
     openers: DataFrame
-    """``token, n_tokens``: for each token that starts a name, the lengths of such names."""
+    """``token_hash, n_tokens``: for each token that starts a name, the lengths of such names.
+
+    A number takes less memory to join on than a text. Tokens that share a hash only get more
+    candidates, which ``phrases`` then rejects.
+    """
     longest: int
+    is_broadcast: bool
+    """If so, rows that are partitioned by their key are tagged where they lie."""
 
     @classmethod
     def index(cls, entries: DataFrame) -> Gazetteer:
@@ -53,11 +59,14 @@ class Gazetteer:
         phrases, measured = materialize_and_measure(
             named, n_bytes=total_bytes(named), longest=F.max("n_tokens")
         )
-        openers = phrases.select(F.substring_index("phrase", " ", 1).alias("token"), "n_tokens")
+        first_token = F.substring_index("phrase", " ", 1)
+        openers = phrases.select(F.xxhash64(first_token).alias("token_hash"), "n_tokens")
+        names = Lookup(phrases, measured["n_bytes"])
         return cls(
-            phrases=Lookup(phrases, measured["n_bytes"]).hinted(),
+            phrases=names.hinted(),
             openers=Lookup(openers.distinct(), measured["n_bytes"]).hinted(),
             longest=measured["longest"] or 1,
+            is_broadcast=names.is_small,
         )
 
     def tag(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
@@ -83,13 +92,13 @@ class Gazetteer:
                 *key,
                 F.when(F.zeroifnull("pos") == 0, F.col("rider")).alias("rider"),
                 "pos",
-                "token",
+                F.xxhash64("token").alias("token_hash"),
                 F.slice("tokens", F.col("pos") + 1, self.longest).alias("ahead"),
             )
         )
         has_rider, is_match = F.col("rider").isNotNull(), F.col("label").isNotNull()
         matched = (
-            starts.join(self.openers, "token", "left")
+            starts.join(self.openers, "token_hash", "left")
             .where(F.col("n_tokens").isNotNull() | has_rider)
             .withColumn("phrase", F.array_join(F.slice("ahead", 1, F.col("n_tokens")), " "))
             .join(self.phrases, ["phrase", "n_tokens"], "left")

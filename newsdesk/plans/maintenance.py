@@ -15,9 +15,10 @@ from newsdesk.operators.flat_form import count_unreadable_lists, restore_list_co
 from newsdesk.operators.lookup import by_shuffle
 from newsdesk.operators.mentions import positioned_mentions
 from newsdesk.operators.outlets import join_outlets
-from newsdesk.operators.tagging import Tagger
+from newsdesk.operators.tagging import Gazetteer, Tagger
 from newsdesk.plans.store import Store
 from newsdesk.schemas import ENTITY_LABELS, HEADLINES, TableSpec
+from newsdesk.session import task_count
 from newsdesk.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,12 @@ def retag(store: Store, tagger: Tagger, source: DataFrame | None = None) -> Data
     """
     based_on = store.headlines.snapshot()
     old = store.headlines.read() if source is None else source
-    store.headlines.replace(with_entity_lists(old, tagger), "retag", based_on)
+    if isinstance(tagger, Gazetteer) and tagger.is_broadcast and (n_rows := _count_if_keyed(old)):
+        # Grouping by day and id is then grouping by id, so one shuffle serves tagging and writing.
+        tagged = with_entity_lists(store.headlines.deal_by_day(old, n_rows), tagger, ["day", "id"])
+        store.headlines.replace_dealt(tagged, "retag", based_on)
+    else:
+        store.headlines.replace(with_entity_lists(old, tagger), "retag", based_on)
     lists = F.struct(*ENTITY_LABELS)
     compared = store.headlines.read().join(by_shuffle(old.select("id", lists.alias("old"))), "id")
     return compared.select("id", *ENTITY_LABELS, (lists != F.col("old")).alias("changed"))
@@ -80,3 +86,10 @@ def build_mention_index(index: Table, headlines: DataFrame, outlets: DataFrame)
     located = join_outlets(headlines, outlets, "country", how="left")
     mentions = positioned_mentions(located, "id", "account", "date", "country")
     index.replace(mentions.repartitionByRange("lemma", "id").sortWithinPartitions("lemma", "id"))
+
+
+def _count_if_keyed(rows: DataFrame) -> int | None:
+    """The number of rows, unless an id is null or repeated. Only the ids are read."""
+    ids = rows.select("id").repartition(task_count(rows.sparkSession), "id")
+    n_rows, n_ids = ids.agg(F.count("*"), F.count_distinct("id")).first()
+    return n_rows if n_rows == n_ids else None

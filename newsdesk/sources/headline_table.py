@@ -22,9 +22,13 @@ from newsdesk.functions.times import calendar_day, day_bounds
 from newsdesk.operators.constraints import ConstraintViolation
 from newsdesk.operators.lookup import Lookup
 from newsdesk.schemas import HEADLINES, TableSpec
+from newsdesk.session import task_count
 from newsdesk.sources.table import ConcurrentWrite, Snapshot, Table, batch_name
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
+# Bounds on a task's share of the rows that are dealt out by day.
+FEWEST_DEALT_ROWS = 2_000
+MOST_DEALT_ROWS = 100_000
 # So many ids can be looked up by value before most Bloom filters would let one of them through.
 MAX_PROBED_IDS = 2000
 
@@ -79,6 +83,25 @@ class HeadlineTable(Table):
         spec = SUMMARY.named(f"of-version-{version}")
         return Table(self.spark, f"{self.path}/_summary", spec, self.max_batches)
 
+    def deal_by_day(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Add ``day``, and give each task an even range of days and ids, which splits a busy day.
+
+        Work that groups by both can follow, and then :meth:`replace_dealt`, without any shuffle.
+        """
+        # More tasks than usual, because each holds the memory of both the work and the write.
+        n_busy = min(3 * task_count(self.spark), n_rows // FEWEST_DEALT_ROWS)
+        n_tasks = max(n_busy, n_rows // MOST_DEALT_ROWS + 1)
+        dated = rows.withColumn("day", calendar_day(F.col("date").cast("timestamp")))
+        return dated.repartitionByRange(n_tasks, "day", "id")
+
+    def replace_dealt(self, rows: DataFrame, label: str, based_on: Snapshot) -> None:
+        """Like :meth:`replace`, for rows that still lie where :meth:`deal_by_day` put them."""
+        staged = self._new_staging_folder()
+        typed = [F.col(name).cast(sql_type) for name, sql_type in self.spec.columns.items()]
+        ordered = rows.select(*typed, "day").sortWithinPartitions("day", "id")
+        ordered.write.options(**self.parquet_options).partitionBy("day").parquet(staged)
+        self._publish_version(staged, label, based_on)
+
     def _folders_of(self, days: Sequence[str], at: Snapshot) -> list[str]:
         """Among many batches, the rollup knows those with some days. The rest are asked in turn."""
         known, unknown = [], at.batches

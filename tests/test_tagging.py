@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsdesk.operators.enrich import enrich_posts
 from newsdesk.operators.tagging import Gazetteer
@@ -81,3 +82,11 @@ def test_token_offsets_count_code_points(spark):
         (8, 9, "-"),
         (9, 12, "Jan"),
     ]
+
+
+def test_tokens_that_share_a_hash_are_not_taken_for_each_other(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda token: F.length(token).cast("long"))
+    names = table(spark, GAZETTEER.ddl, [("Den Haag", "GPE", "a"), ("Ede", "GPE", "b")])
+    rows = table(spark, "id int, headline string", [(1, "Een Haag"), (2, "Ede Den Haag Den")])
+    found = Gazetteer.index(names).find(rows)
+    assert tuples(found, "id", "pos", "lemma") == [(2, 0, "b"), (2, 1, "a")]
