@@ -32,7 +32,7 @@ from newsdesk.functions.numbers import is_among
 from newsdesk.llm import strata
 from newsdesk.llm.arrays import releasing_memory
 from newsdesk.llm.per_text import per_text
-from newsdesk.llm.strata import Block, Dictionary, Leaders, Queries, Terms
+from newsdesk.llm.strata import Block, Dictionary, Leaders, Queries, count_terms
 from newsdesk.operators.lookup import Lookup
 from newsdesk.operators.ranking import top_per_group
 from newsdesk.operators.staging import materialize, materialize_and_measure
@@ -69,10 +69,6 @@ def write_index(
     text longer than a block stays whole, and needs about 30 times its size in its task. Other
     columns are ignored, and an empty table gives an index in which nothing is found.
     """
-
-    def count_terms(texts: pa.Array) -> pa.Array:
-        return pa.array(Terms(texts).counts)
-
     sized = docs.where(F.col("text").rlike(strata.TERM_PATTERN)).select(
         F.col("doc_id").cast("long"), "text", per_text(count_terms, "long", "text").alias("n_terms")
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from newsdesk.llm.arrays import offsets_of, ranges, spans_within, starts_run
+from newsdesk.llm.arrays import flat_bytes, offsets_of, ranges, spans_within, starts_run
 from newsdesk.llm.words import Words
 
 # ``terms`` has a space between terms, and the other binary columns hold 32-bit numbers. Each term
@@ -28,7 +28,6 @@ HIT_SCHEMA = pa.schema({"query": pa.int64(), "doc_id": pa.int64(), "score": pa.i
 
 # A term is a run of ASCII letters, ASCII digits and characters outside ASCII.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_IS_TERM_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
 _NUMBER = np.dtype("<u4")
 _POSTINGS_AT_ONCE = 1 << 19
@@ -51,7 +50,19 @@ class Terms(Words):
 
     @staticmethod
     def _is_in_word(data: np.ndarray) -> np.ndarray:
-        return _IS_TERM_BYTE[data]
+        return _is_in_term(data)
+
+
+def count_terms(texts: pa.Array) -> pa.Array:
+    """How many terms each text has. Unlike :class:`Terms`, this lowers and locates none of them."""
+    data, offsets = flat_bytes(texts)
+    in_term, has_bytes = _is_in_term(data), np.diff(offsets) > 0
+    firsts = offsets[:-1][has_bytes]
+    opens_term = in_term & starts_run(in_term)
+    opens_term[firsts] = in_term[firsts]
+    counts = np.zeros(len(texts), np.int64)
+    counts[has_bytes] = np.add.reduceat(opens_term, firsts, dtype=np.int32)
+    return pa.array(counts)
 
 
 def build_block(docs: pa.Table) -> pa.Table:
@@ -194,6 +205,14 @@ class Leaders:
             self.hits = ordered.filter(ranks <= self._k)
 
 
+def _is_in_term(data: np.ndarray) -> np.ndarray:
+    """Comparing bytes with ranges is several times quicker than looking each up in a table."""
+    in_term = data > 0x7F
+    for low, high in (b"09", b"AZ", b"az"):
+        in_term |= (data >= low) & (data <= high)
+    return in_term
+
+
 def _numbers(packed: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), _NUMBER)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm import lexical_search
 from newsdesk.llm.lexical_search import StratifiedIndex, write_index
-from newsdesk.llm.strata import Block, Leaders, Queries, build_block
+from newsdesk.llm.strata import Block, Leaders, Queries, Terms, build_block, count_terms
 from newsdesk.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
@@ -89,6 +89,21 @@ def test_nothing_is_found_without_terms(spark, tmp_path, docs):
     assert not index_of(spark, tmp_path, docs).search(items(spark, ITEMS[:3])).count()
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [],
+        [None, ""],
+        ["ends in a term", "starts with one", None, "", "x", "x", " ", "?", "é", "last", None],
+        [f"a{chr(code)}b {chr(code)}" for code in range(300)],
+        [text for _, text in DOCS],
+    ],
+)
+def test_terms_are_counted_as_they_are_indexed(texts):
+    column, expected = pa.array(["before", *texts])[1:], [len(terms_of(text)) for text in texts]
+    assert count_terms(column).to_pylist() == Terms(column).counts.tolist() == expected
+
+
 def test_strata_are_visited_by_falling_bound_and_hopeless_ones_are_skipped():
     queries = Queries.parse(pa.chunked_array([["rare", "common"]]), 12).weighted(np.array([900, 5]))
 
